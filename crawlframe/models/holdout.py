@@ -1,0 +1,14 @@
+"""Splitting a table by time, so that a model is judged on rows it could not have seen."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crawlframe.functions.times import utc_day
+
+
+def in_last_days(rows: DataFrame, time: str, days: int) -> Column:
+    """Whether a row's `time` lies in the `days` UTC days that end with the latest one of `rows`."""
+    last_day = rows.agg(utc_day(F.max(time))).first()[0]
+    return F.datediff(F.lit(last_day), utc_day(time)) < days
