@@ -81,13 +81,13 @@ def to_json(headers: ColumnOrName) -> Column:
 
 
 def from_json(text: ColumnOrName) -> Column:
-    """The header list of the log's encoding; empty if the text is malformed."""
+    """The header list of the log's encoding, in its order; empty if the text is malformed."""
 
     def entries(field: Column) -> Column:
         values = strict_json.texts_at(field["value"])
         return F.transform(values, lambda value: _entry(field["key"], value))
 
-    return tidy(F.flatten(F.transform(strict_json.fields_at(strict_json.parse(text)), entries)))
+    return tidy(F.flatten(F.transform(strict_json.fields_in_order(text), entries)))
 
 
 def logged_value(text: ColumnOrName, name: str) -> Column:

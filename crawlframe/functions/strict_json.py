@@ -69,6 +69,12 @@ def fields_at(value: ColumnOrName, path: str = "$") -> Column:
     return F.map_entries(F.try_variant_get(value, path, "map<string,variant>"))
 
 
+def fields_in_order(text: ColumnOrName) -> Column:
+    """The (key, value) pairs of an object's text as they are written, not sorted by key."""
+    well_formed = F.when(is_object(parse(text)), as_column(text))
+    return F.map_entries(F.from_json(well_formed, "map<string,variant>"))
+
+
 def is_object(value: ColumnOrName) -> Column:
     """Whether a parsed value is an object."""
     return fields_at(value).isNotNull()

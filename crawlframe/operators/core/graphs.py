@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplified(edges)
-    while not merges or row_count(edges):
+    while not merges or not edges.isEmpty():
         ends = F.array("src", "dst")
         closed = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         closed = closed.select("node", F.explode("ends").alias("near"))

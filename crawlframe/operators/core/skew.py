@@ -24,9 +24,17 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 16
 
+# A table that is no larger than one slice of rows of this size needs no counting.
+_SMALL_ROW_BYTES = 64
+
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, from the sizes of the files that are read. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def row_count(rows: DataFrame) -> int:
     """The number of rows, counted once per DataFrame. For a Parquet scan this reads footers."""
     if rows not in _row_counts:
@@ -34,12 +42,6 @@ def row_count(rows: DataFrame) -> int:
     return _row_counts[rows]
 
 
-def slice_rows(rows: DataFrame) -> int:
-    """About how many rows of one key a task should take."""
-    configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    return max(configured, math.ceil(row_count(rows) / MAX_SLICES))
-
-
 class Sample(NamedTuple):
     """Sampled rows, of which every `stride` stand for one slice of the table."""
 
@@ -49,9 +51,10 @@ class Sample(NamedTuple):
 
 def sample_slices(rows: DataFrame) -> Sample | None:
     """A sample that reveals the hot keys; None if the whole table is no larger than one slice."""
-    size = slice_rows(rows)
-    if row_count(rows) <= size:
+    size = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if estimated_bytes(rows) <= size * _SMALL_ROW_BYTES or row_count(rows) <= size:
         return None
+    size = max(size, math.ceil(row_count(rows) / MAX_SLICES))
     stride = min(_SAMPLES_PER_SLICE, size)
     return Sample(rows.sample(fraction=stride / size, seed=1), stride)
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from crawlframe.functions.columns import ColumnOrName, as_column, bind, or_else
 from crawlframe.operators.core.skew import sample_slices
+from crawlframe.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -133,6 +134,10 @@ class Timeline:
         found = bind(position, lambda bound: _count_up_to(bound, F.sort_array(table), len(cuts)))
         return F.when(key_hash.isin(list({cut.key_hash for cut in cuts})), found)
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that are costly to compute for `scan`, which with hot keys reads twice."""
+        return rows if self.slice_number is None else materialize(rows)
+
     def scan(self, rows: DataFrame, then_by: Sequence[str] = (), **values: Running) -> DataFrame:
         """Add one column per running aggregate. `then_by` orders rows that would otherwise tie."""
         order = [*self.order, *then_by]

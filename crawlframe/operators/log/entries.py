@@ -47,17 +47,23 @@ def _logged_response() -> dict[str, Column]:
 
 
 def log_entries(
-    answered: DataFrame, pools: Identities, settings: ProxySettings = DEFAULT_SETTINGS
+    answered: DataFrame,
+    snapshots: DataFrame | None,
+    pools: Identities,
+    settings: ProxySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Log rows for requests with their outcome and content, except the intercepted ones.
 
-    A miss is logged as it went out, with any columns of `session_snapshots` that it has. A hit
-    never went out, so it gets neither a user agent nor a session.
+    A miss is logged as it went out, with its row of `session_snapshots` if it has one. A hit never
+    went out, so it gets neither a user agent nor a session.
     """
     no_text = F.lit(None).cast("string")
     rows = answered.where(F.col("outcome") != "intercepted")
-    if "session_json" not in rows.columns:
-        rows = rows.withColumns(dict.fromkeys(("user_agent", "cookie", "session_json"), no_text))
+    of_session = ("user_agent", "cookie", "session_json")
+    if snapshots is None:
+        rows = rows.withColumns(dict.fromkeys(of_session, no_text))
+    else:
+        rows = rows.join(snapshots.select("rid", *of_session), "rid", "left")
     hit = F.col("outcome") == "hit"
     agent = F.coalesce("user_agent", draw_agent(pools.agents, settings.seed))
     sent = sent_headers(settings, F.when(F.col("force_ua") & ~hit, agent), F.col("cookie"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from crawlframe.functions.markup import Element
 from crawlframe.functions.selectors import Selector
 from crawlframe.functions.urls import host_of
 from crawlframe.operators.core.graphs import follow_chains
-from crawlframe.operators.core.skew import Lookup, row_count
+from crawlframe.operators.core.skew import Lookup
+from crawlframe.operators.core.versions import oldest
 from crawlframe.operators.pages.link_graph import link_edges
 from crawlframe.operators.pages.parsing import current_pages, link_target, map_pages, readable_pages
 from crawlframe.operators.pages.records import detail_records
@@ -25,61 +27,70 @@ from crawlframe.sources.tables import Table
 LISTED_ITEM = "ul[class=repo-list] > div h3 > a"
 NEXT_PAGE = "a[class=next_page]"
 
+_LEVELS_PER_WRITE = 3
+
+
+def _next_levels(
+    level: DataFrame, step: Callable[[DataFrame], DataFrame], key: Sequence[str], levels: int
+) -> DataFrame:
+    """Take several steps in one plan, which then shuffles the links once for all of them."""
+    reached = []
+    for _ in range(levels):
+        level = step(level)
+        reached.append(level)
+    return oldest(reduce(DataFrame.unionByName, reached), key, ["depth"])
+
 
 def crawl_sites(starts: DataFrame, pages: DataFrame, progress: Table) -> DataFrame:
     """Every URL that each crawl reaches within its allowed hosts, with its least `depth`.
 
-    All crawls advance together, one level per join. Each level is a commit of `progress`, so a
-    stopped crawl goes on from its last finished level.
+    All crawls advance together, one level per join. Every few levels are a commit of `progress`,
+    so a stopped crawl goes on from the last of these.
     """
-
-    def is_allowed(url: str) -> Column:
-        unrestricted = or_else(F.array_size("allowed_hosts"), 0) == 0
-        return unrestricted | F.array_contains("allowed_hosts", host_of(url))
-
+    key = ["crawl_id", "url"]
+    hosts = F.col("allowed_hosts")
+    is_allowed = (or_else(F.array_size(hosts), 0) == 0) | F.array_contains(hosts, host_of("dst_url"))
+    visit = ["crawl_id", F.col("dst_url").alias("url"), hosts, (F.col("depth") + 1).alias("depth")]
     edges = link_edges(pages, follow_redirects=True).withColumnRenamed("src_url", "url")
-    reached = starts.where(is_allowed("start_url")).withColumnRenamed("start_url", "url")
-    for depth in count():
-        level = reached.select("crawl_id", "allowed_hosts", "url", F.lit(depth).alias("depth"))
-        progress.append(level, f"depth{depth}")
-        level = progress.read_label(f"depth{depth}")
-        if not row_count(level):
+
+    def step(level: DataFrame, visited: DataFrame) -> DataFrame:
+        # Both sides of this join are plain shuffles, so adaptive execution splits a hot URL.
+        reached = level.join(edges, "url").where(is_allowed).select(visit).distinct()
+        return reached.join(visited, key, "anti")
+
+    seeds = starts.withColumns({"dst_url": F.col("start_url"), "depth": F.lit(-1)})
+    progress.append(seeds.where(is_allowed).select(visit), "depth0")
+    for depth in count(0, _LEVELS_PER_WRITE):
+        visited = progress.read()
+        level = progress.read_label(f"depth{depth}").where(F.col("depth") == depth)
+        if level.isEmpty():
             break
-        reached = (
-            Lookup(level, ["url"])
-            .join(level, edges, "inner", spread_by="crawl_id")
-            .where(is_allowed("dst_url"))
-            .select("crawl_id", "allowed_hosts", F.col("dst_url").alias("url"))
-            .distinct()
-            .join(progress.read(), ["crawl_id", "url"], "anti")
-        )
-
-    visited = progress.read()
+        onward = _next_levels(level, partial(step, visited=visited), key, _LEVELS_PER_WRITE)
+        progress.append(onward, f"depth{depth + _LEVELS_PER_WRITE}")
+
     joined = Lookup(visited, ["url"]).join(visited, current_pages(pages), spread_by="crawl_id")
-    return joined.select("crawl_id", "url", "depth", "status_code")
+    return joined.select(*key, "depth", "status_code")
 
 
 def find_frontier(starts: DataFrame, pages: DataFrame, max_depth: int = 6) -> DataFrame:
     """The allowed URLs within `max_depth` links of any seed that were never fetched."""
-    hosts = allowed_hosts(starts)
-
-    def allowed(rows: DataFrame) -> DataFrame:
-        located = rows.withColumn("host", host_of("url"))
-        return Lookup(located, ["host"]).join(located, hosts, "semi", spread_by="*").drop("host")
-
-    edges = materialize(allowed(link_edges(pages).toDF("parent_url", "url")))
-    seeds = starts.select("crawl_id", F.col("start_url").alias("url"))
-    level = allowed(seeds).select("url", F.lit(0).alias("depth")).distinct()
-    reached = level = materialize(level.withColumn("parent_url", F.lit(None).cast("string")))
-    for depth in range(1, max_depth + 1):
-        level = materialize(
-            edges.join(level.select(F.col("url").alias("parent_url")), "parent_url", "semi")
-            .groupBy("url")
-            .agg(F.lit(depth).alias("depth"), F.min("parent_url").alias("parent_url"))
-            .join(reached, "url", "anti")
-        )
-        reached = reached.unionByName(level)
-    return reached.join(pages.select("url").distinct(), "url", "anti")
+    seeds = starts.select(F.lit(None).cast("string").alias("parent_url"), F.col("start_url").alias("url"))
+    links = seeds.union(link_edges(pages)).withColumn("host", host_of("url"))
+    allowed = Lookup(links, ["host"]).join(links, allowed_hosts(starts), "semi", spread_by="*")
+    edges = materialize(allowed.drop("host"))
+
+    def step(level: DataFrame, visited: DataFrame) -> DataFrame:
+        parents = level.select(F.col("url").alias("parent_url"), (F.col("depth") + 1).alias("depth"))
+        reached = edges.join(parents, "parent_url")
+        return oldest(reached, ["url"], ["parent_url"]).join(visited, "url", "anti")
+
+    visited = edges.where(F.col("parent_url").isNull()).distinct().withColumn("depth", F.lit(0))
+    for depth in range(0, max_depth, _LEVELS_PER_WRITE):
+        level, levels = visited.where(F.col("depth") == depth), min(_LEVELS_PER_WRITE, max_depth - depth)
+        onward = _next_levels(level, partial(step, visited=visited), ["url"], levels)
+        visited = materialize(onward).unionByName(visited)
+    unvisited = visited.join(pages.select("url").distinct(), "url", "anti")
+    return unvisited.select("url", "depth", "parent_url")
 
 
 def scrape_listings(

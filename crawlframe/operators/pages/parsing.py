@@ -16,8 +16,11 @@ from crawlframe.functions.columns import all_of, bind
 from crawlframe.functions.markup import Element, parse_html
 from crawlframe.functions.selectors import Field, Selector
 from crawlframe.keys import PAGE_ORDER
+from crawlframe.operators.core.skew import estimated_bytes
 from crawlframe.operators.core.versions import newest
 
+_BYTES_PER_CORE = 16 * 2**20
+
 
 def current_pages(pages: DataFrame, *details: str | Column) -> DataFrame:
     """The newest fetch of each `url`, with its status and the given details."""
@@ -67,10 +70,9 @@ def map_pages(
 
 
 def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so pages from a few files are worth spreading out."""
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.isStreaming or len(pages.inputFiles()) >= cores:
+    """Parsing costs far more than reading, so a table of a few splits is worth spreading out."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming or estimated_bytes(pages) > cores * _BYTES_PER_CORE:
         return pages
     return pages.repartition(cores)
 

@@ -128,19 +128,16 @@ def attach_browser_cookies(
         F.col("url").ilike("https:%").alias("encrypted"),
     )
     exchanges = materialize(cookies.with_set_cookies(users, results))
-    pairs = cookies.cookies_in_force(
-        exchanges.drop("set_cookies"),
-        _scoped_writes(exchanges),
-        jar=_SITE_JAR,
-        cookie_key=("domain", "path", "name"),
+    found = cookies.cookies_in_force(
+        exchanges.drop("set_cookies"), _scoped_writes(exchanges), _SITE_JAR, ("domain", "path", "name")
     )
-    ranked = F.struct(-F.length("cookie.path"), "cookie.name", "cookie.value")
-    sent = (
-        pairs.where(_is_sent(F.col("cookie")))
-        .groupBy("rid")
-        .agg(F.sort_array(F.collect_list(ranked)).alias("cookies"))
-    )
-    return exchanges.join(sent, "rid", "left").select(
+
+    def ranked(cookie: Column) -> Column:
+        named = (cookie[field].alias(field) for field in ("name", "value"))
+        return F.struct(-F.length(cookie["path"]), *named)
+
+    sent = F.sort_array(F.transform(F.filter("cookies", _is_sent), ranked))
+    return found.withColumn("cookies", sent).select(
         "rid",
         *_SITE_JAR,
         cookies.cookie_header("cookies").alias("cookie"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import headers
-from crawlframe.functions.columns import any_of, non_empty, or_else
+from crawlframe.functions.columns import any_of, bind, or_else
 from crawlframe.functions.responses import body_digest
 from crawlframe.functions.times import floor_div
 from crawlframe.functions.urls import host_of
@@ -101,18 +101,24 @@ def read_options(requests: DataFrame, settings: ProxySettings = DEFAULT_SETTINGS
     freshness that is neither a known word nor a number accepts any age.
     """
     names = {option: getattr(settings.headers, option).lower() for option in _OPTION_READERS}
-    values = [non_empty(headers.first_value("headers", name)).alias(o) for o, name in names.items()]
-    sent = F.col("_sent")
+    controls = F.filter("headers", lambda header: F.lower(header["name"]).isin(*names.values()))
+
+    def first_values(listed: Column) -> Column:
+        values = {option: headers.first_value(listed, name) for option, name in names.items()}
+        return F.struct(*(value.alias(option) for option, value in values.items()))
+
+    sent = {option: F.col("_sent")[option] for option in names}
     options = {name: F.lit(getattr(settings.defaults, name)) for name in ("force_ua", "use_proxy")}
     for option, read in _OPTION_READERS.items():
         default = getattr(settings.defaults, option)
-        options[option] = F.when(sent[option].isNotNull(), read(sent[option])).otherwise(default)
+        options[option] = F.when(sent[option] != "", read(sent[option])).otherwise(default)
+
+    def was_used(header: Column) -> Column:
+        return or_else(any_of((header == names[o]) & (sent[o] != "") for o in names), False)
 
-    used = F.array(*(F.when(sent[option].isNotNull(), name) for option, name in names.items()))
-    rest = headers.without("headers", lambda name: or_else(F.array_contains(used, name), False))
     return (
-        requests.withColumn("_sent", F.struct(*values))
-        .withColumns({**options, "headers": rest})
+        requests.withColumn("_sent", bind(controls, first_values))
+        .withColumns({**options, "headers": headers.without("headers", was_used)})
         .drop("_sent")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import headers
-from crawlframe.functions.columns import ColumnOrName, bind
+from crawlframe.functions.columns import ColumnOrName, bind, or_else
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.timeline import Timeline, count_after, count_before, first_after
 from crawlframe.operators.core.versions import newest
@@ -35,10 +35,14 @@ def uses_jar() -> Column:
     return has_session() & F.col("sticky_cookies")
 
 
+def set_cookies() -> Column:
+    """The Set-Cookie values of a row's response, as the column `set_cookies`."""
+    return headers.values_of("response_headers", "Set-Cookie").alias("set_cookies")
+
+
 def with_set_cookies(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The distinct requests, with the Set-Cookie values of their responses as `set_cookies`."""
-    values = headers.values_of("response_headers", "Set-Cookie").alias("set_cookies")
-    responses = first_responses(results, values).select("rid", "set_cookies")
+    responses = first_responses(results, set_cookies()).select("rid", "set_cookies")
     return requests.distinct().join(responses, "rid", "left")
 
 
@@ -76,46 +80,63 @@ def live_cookies(writes: DataFrame) -> DataFrame:
 def cookies_in_force(
     requests: DataFrame, writes: DataFrame, jar: Sequence[str], cookie_key: Sequence[str]
 ) -> DataFrame:
-    """Pair each request with every `cookie` that strictly earlier requests left in its jar.
+    """Add to distinct requests the `cookies` that strictly earlier requests left in their jar.
 
-    The requests of a jar are numbered, which gives each write the range of requests that see it.
-    Ranges and requests then meet in small groups of consecutive numbers, so even the busiest
+    The requests of a jar are numbered, which gives each write the span of requests that see it.
+    Spans and requests then meet in small groups of consecutive numbers, so even the busiest
     session is spread over many tasks and the work stays in proportion to the result.
     """
-    cookie = F.struct(*(name for name in writes.columns if name not in jar)).alias("cookie")
-    events = requests.unionByName(writes.select(*jar, *WRITE_ORDER, cookie), True)
+    cookie = F.struct(*(name for name in writes.columns if name not in (*jar, *WRITE_ORDER)))
+    events = requests.select(*jar, *REQUEST_ORDER, F.struct("*").alias("request")).unionByName(
+        writes.select(*jar, *WRITE_ORDER, *cookie_key, cookie.alias("cookie")), True
+    )
     # A request has no `pos`, which sorts it before the writes of its own response.
-    is_request = F.col("pos").isNull()
-    numbered = materialize(
-        Timeline(requests, jar, REQUEST_ORDER).scan(
-            events, then_by=["pos"], number=count_before(is_request), left=count_after(is_request)
-        )
+    is_request, number = F.col("pos").isNull(), F.col("number")
+    by_jar = Timeline(events, jar, REQUEST_ORDER)
+    numbered = by_jar.scan(
+        events, then_by=["pos"], number=count_before(is_request), left=count_after(is_request)
     )
-
-    which = F.struct(*(f"cookie.{name}" for name in cookie_key))
-    written = numbered.where(~is_request).withColumn("which", which)
-    until = F.coalesce("replaced", F.col("number") + F.col("left"))
+    by_cookie = Timeline(events, [*jar, *cookie_key], WRITE_ORDER)
+    last = F.when(is_request, number).otherwise(F.coalesce("replaced", number + F.col("left")) - 1)
     spans = (
-        Timeline(written, [*jar, "which"], WRITE_ORDER)
-        .scan(written, replaced=first_after("number"))
-        .select(*jar, "cookie", F.col("number").alias("first"), (until - 1).alias("last"))
-        .where(~F.col("cookie.deletes") & (F.col("first") <= F.col("last")))
+        by_cookie.scan(by_cookie.settled(numbered), replaced=first_after("number"))
+        .select(*jar, "request", "cookie", number.alias("first"), last.alias("last"))
+        .where(~or_else("cookie.deletes", False) & (F.col("first") <= F.col("last")))
     )
-    groups = F.sequence(F.shiftright("first", _GROUP_BITS), F.shiftright("last", _GROUP_BITS))
+    if by_jar.slice_number is not None:
+        spans = _split_spans(spans, 3 * _GROUP_BITS).repartition(*jar, "group")
+
+    def is_seen(span: Column) -> Column:
+        return F.col("first").between(span["first"], span["last"])
+
+    is_write = F.col("request").isNull()
     return (
-        numbered.where(is_request)
-        .select(*requests.columns, "number", F.shiftright("number", _GROUP_BITS).alias("group"))
-        .join(spans.withColumn("group", F.explode(groups)), [*jar, "group"])
-        .where(F.col("number").between(F.col("first"), F.col("last")))
-        .select(*requests.columns, "cookie")
+        _split_spans(spans, _GROUP_BITS)
+        .groupBy(*jar, "group")
+        .agg(
+            F.collect_list(F.when(~is_write, F.struct("request", "first"))).alias("requests"),
+            F.collect_list(F.when(is_write, F.struct("cookie", "first", "last"))).alias("spans"),
+        )
+        .select("spans", F.inline("requests"))
+        .select("request.*", F.filter("spans", is_seen)["cookie"].alias("cookies"))
+    )
+
+
+def _split_spans(spans: DataFrame, bits: int) -> DataFrame:
+    """Cut spans of request numbers into one piece per `group` of 2**`bits` numbers."""
+    groups = F.sequence(F.shiftright("first", bits), F.shiftright("last", bits))
+    start = F.shiftleft("group", bits)
+    return spans.withColumn("group", F.explode(groups)).withColumns(
+        {"first": F.greatest("first", start), "last": F.least("last", start + 2**bits - 1)}
     )
 
 
-def jars_before(requests: DataFrame, writes: DataFrame) -> DataFrame:
-    """The (name, value) `cookies`, by name, that each rid finds for its host; no row if none."""
-    pairs = cookies_in_force(requests.select(*JAR_KEY, *REQUEST_ORDER), writes, JAR_KEY, ["name"])
-    cookies = F.sort_array(F.collect_list(F.struct("cookie.name", "cookie.value")))
-    return pairs.groupBy("rid").agg(cookies.alias("cookies"))
+def with_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add to distinct requests the (name, value) `cookies`, by name, that they find for their host."""
+    pairs = F.transform("cookies", lambda cookie: cookie.dropFields("deletes"))
+    ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "deletes")
+    found = cookies_in_force(requests, ordered, JAR_KEY, ["name"])
+    return found.withColumn("cookies", F.sort_array(pairs))
 
 
 def jar_after(before: ColumnOrName) -> Column:
@@ -157,14 +178,10 @@ def final_jars(requests: DataFrame, results: DataFrame) -> DataFrame:
 def attach_cookies(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The Cookie header that each request is sent with."""
     exchanges = materialize(_jar_exchanges(requests, results))
-    jars = jars_before(exchanges, cookie_writes(exchanges))
-    return (
-        requests.select("rid")
-        .distinct()
-        .join(jars, "rid", "left")
-        .select(
-            "rid",
-            cookie_header("cookies").alias("cookie"),
-            F.coalesce(F.array_size("cookies"), F.lit(0)).alias("cookie_count"),
-        )
+    users = with_jars(exchanges.select(*JAR_KEY, *REQUEST_ORDER), cookie_writes(exchanges))
+    others = requests.where(~uses_jar()).select("rid").distinct()
+    return users.unionByName(others, allowMissingColumns=True).select(
+        "rid",
+        cookie_header("cookies").alias("cookie"),
+        or_else(F.array_size("cookies"), 0).alias("cookie_count"),
     )

@@ -26,6 +26,7 @@ from crawlframe.sources.scratch import materialize
 IDENTITY_OPTIONS = ("force_ua", "ua_type", "sticky_ua", "use_proxy")
 EXCHANGE_COLUMNS = (*cookies.JAR_KEY, *REQUEST_ORDER, *IDENTITY_OPTIONS, "sticky_cookies")
 
+_MISSED = ("fetched", "no_response")
 _IDENTITY = ("creator_rid", "created_at", "user_agent", "proxy_url")
 
 
@@ -118,12 +119,18 @@ def as_state(restored: DataFrame) -> SessionState:
 
 def missed_exchanges(outcomes: DataFrame, requests: DataFrame, results: DataFrame) -> DataFrame:
     """The cache misses that have a session, materialized as input for `advance_state`."""
-    missed = outcomes.where(F.col("outcome").isin("fetched", "no_response")).select("rid", "outcome")
+    missed = outcomes.where(F.col("outcome").isin(*_MISSED)).select("rid", "outcome")
     exchanges = cookies.with_set_cookies(requests.where(has_session()).select(*EXCHANGE_COLUMNS), results)
     received = F.when(F.col("outcome") == "fetched", F.col("set_cookies")).alias("set_cookies")
     return materialize(exchanges.join(missed, "rid").select(*EXCHANGE_COLUMNS, received))
 
 
+def replied_exchanges(replies: DataFrame) -> DataFrame:
+    """Like `missed_exchanges`, from stored rows that have the request, outcome and response."""
+    missed = replies.where(F.col("outcome").isin(*_MISSED) & has_session())
+    return missed.select(*EXCHANGE_COLUMNS, cookies.set_cookies())
+
+
 def advance_state(
     exchanges: DataFrame, saved: SessionState | None, pools: Identities, seed: int
 ) -> SessionState:
@@ -161,11 +168,11 @@ def in_sessions(exchanges: DataFrame, state: SessionState) -> DataFrame:
 
     `state` is what `advance_state` gave for these exchanges.
     """
-    numbered = Timeline(exchanges, SESSION_KEY, REQUEST_ORDER).scan(exchanges, later=count_after())
+    timeline = Timeline(exchanges, SESSION_KEY, REQUEST_ORDER)
+    with_cookies = timeline.settled(cookies.with_jars(exchanges, state.cookies))
     return (
         Lookup(exchanges, SESSION_KEY)
-        .join(numbered, state.identities, "inner")
-        .join(cookies.jars_before(exchanges, state.cookies), "rid", "left")
+        .join(timeline.scan(with_cookies, later=count_after()), state.identities, "inner")
         .withColumn("seq", F.col("requests") - F.col("later"))
         .drop("requests", "later")
     )
@@ -183,7 +190,7 @@ def sent_cookie() -> Column:
 
 
 def session_snapshots(exchanges: DataFrame, state: SessionState) -> DataFrame:
-    """Per rid: its session's identity, the `cookie` it sends and its `session_json` for the log.
+    """Like `in_sessions`, with the `cookie` that each request sends and its `session_json`.
 
     The last request of a session lists the cookies of all hosts, which is what `restore_sessions`
     reads. Earlier ones list those of their own host: a session that roams over many hosts would
@@ -220,10 +227,9 @@ def session_snapshots(exchanges: DataFrame, state: SessionState) -> DataFrame:
         in_sessions(exchanges, state)
         .join(whole_jars, "rid", "left")
         .select(
-            "rid",
+            *exchanges.columns,
             *_IDENTITY,
             "seq",
-            "set_cookies",
             sent_cookie().alias("cookie"),
             F.to_json(snapshot).alias("session_json"),
         )

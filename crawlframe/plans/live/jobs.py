@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from crawlframe.sources.config import Identities, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.tables import Table
 from crawlframe.streaming import aggregates
-from crawlframe.streaming.backfill import backfill, backfill_in_order
+from crawlframe.streaming.backfill import Backfill
 from crawlframe.streaming.cache import CurrentEntries, LiveCache
 from crawlframe.streaming.pairing import ResponsePairing
 from crawlframe.streaming.proxy import ProxyJob
@@ -25,6 +26,19 @@ from crawlframe.streaming.sessions import LiveSessions
 from crawlframe.streaming.sinks import LiveTable
 
 
+def _filled(
+    spark: SparkSession,
+    table: LiveTable,
+    data_dir: str,
+    source: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A live table once it has followed an aggregate over the whole of one input table."""
+    backfill = Backfill(spark, data_dir, table.output_dir)
+    backfill.in_any_order(source, lambda stream: table.follow(aggregate(stream)))
+    return table.read()
+
+
 def stream_serve_requests(
     spark: SparkSession,
     data_dir: str,
@@ -37,33 +51,28 @@ def stream_serve_requests(
     out = output_folder(spark, output_dir)
     job = ProxyJob(spark, out, load_rules(rules), pools or Identities(), settings)
     results = partial(read_table, spark, data_dir, "fetch_results")
-    backfill_in_order(
-        spark,
-        data_dir,
-        {"raw_requests": captures.capture_time()},
-        lambda captured: job.follow(captured, versions, results),
-    )
+    follow = partial(job.follow, versions=versions, read_results=results)
+    times = {"raw_requests": captures.capture_time()}
+    Backfill(spark, data_dir, out).in_order(times, follow, versions, results())
     return job.totals()
 
 
 def stream_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each arriving request a hit or a miss against a cache that starts from the stored one."""
-    cache = LiveCache(spark, output_folder(spark, output_dir))
-    versions = read_table(spark, data_dir, "cache_versions")
+    out, versions = output_folder(spark, output_dir), read_table(spark, data_dir, "cache_versions")
+    cache = LiveCache(spark, out)
     results = partial(read_table, spark, data_dir, "fetch_results")
-    backfill_in_order(
-        spark,
-        data_dir,
-        {"queued_requests": F.col("ts")},
-        lambda requests: cache.follow(requests, versions, results),
-    )
+    follow = partial(cache.follow, versions=versions, read_results=results)
+    times = {"queued_requests": F.col("ts")}
+    Backfill(spark, data_dir, out).in_order(times, follow, versions, results())
     return cache.verdicts.read().select("rid", *CACHE_KEY, "verdict", "entry_rid")
 
 
 def stream_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of current cache entries from stored responses that arrive late and twice."""
-    entries = CurrentEntries(spark, output_folder(spark, output_dir))
-    backfill(spark, data_dir, "cache_versions", entries.follow)
+    out = output_folder(spark, output_dir)
+    entries = CurrentEntries(spark, out)
+    Backfill(spark, data_dir, out).in_any_order("cache_versions", entries.follow)
     return entries.table.read().select(
         *CACHE_KEY,
         "rid",
@@ -80,14 +89,11 @@ def stream_sessions(
 ) -> DataFrame:
     """Carry each session's identity and cookies across batches of live traffic."""
     pools = load_identities(read_table(spark, data_dir, "config_lines"))
-    sessions = LiveSessions(spark, output_folder(spark, output_dir), pools, seed)
+    out = output_folder(spark, output_dir)
+    sessions = LiveSessions(spark, out, pools, seed)
     results = partial(read_table, spark, data_dir, "fetch_results")
-    backfill_in_order(
-        spark,
-        data_dir,
-        {"queued_requests": F.col("ts")},
-        lambda requests: sessions.follow(requests, results),
-    )
+    follow = partial(sessions.follow, read_results=results)
+    Backfill(spark, data_dir, out).in_order({"queued_requests": F.col("ts")}, follow, results())
     proxy_host = host_of("proxy_url").alias("proxy_host")
     return sessions.requests.read().select(
         "rid", *SESSION_KEY, "seq", "creator_rid", "created_at", "cookie", proxy_host
@@ -96,10 +102,11 @@ def stream_sessions(
 
 def stream_log_attach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair live requests with their responses, or give them up after the client's timeout."""
-    pairing = ResponsePairing(spark, output_folder(spark, output_dir))
+    out = output_folder(spark, output_dir)
+    pairing = ResponsePairing(spark, out)
     times = {"queued_requests": F.col("ts"), "fetch_results": F.col("response_ts")}
     if not pairing.is_closed():
-        backfill_in_order(spark, data_dir, times, pairing.follow)
+        Backfill(spark, data_dir, out).in_order(times, pairing.follow)
         pairing.close(*read_tables(spark, data_dir, *times))
     return pairing.pairs.read()
 
@@ -109,8 +116,7 @@ def stream_counter_deltas(
 ) -> DataFrame:
     """Emit each instance's counters for every five seconds of event time that had traffic."""
     deltas = LiveTable(spark, output_folder(spark, output_dir), ["instance", "window_end"])
-    backfill(spark, data_dir, "request_log", lambda log: deltas.follow(aggregates.counter_deltas(log)))
-    return deltas.read()
+    return _filled(spark, deltas, data_dir, "request_log", aggregates.counter_deltas)
 
 
 def stream_counter_totals(
@@ -122,21 +128,15 @@ def stream_counter_totals(
     start.append(counters.current_snapshots(counters.parse_snapshots(feed)), "start")
     snapshots = start.read()
     totals.table.upsert(snapshots.select("instance", *counters.COUNTERS), "start")
-    backfill(
-        spark,
-        data_dir,
-        "request_log",
-        lambda log: totals.follow(aggregates.counter_totals(log, snapshots)),
-    )
-    return totals.read()
+    aggregate = partial(aggregates.counter_totals, snapshots=snapshots)
+    return _filled(spark, totals, data_dir, "request_log", aggregate)
 
 
 def stream_block_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of the ten-minute windows in which a site blocked most of an instance's fetches."""
     key = ["instance", "host", "window_start"]
     alerts = LiveTable(spark, output_folder(spark, output_dir), key)
-    backfill(spark, data_dir, "request_log", lambda log: alerts.follow(aggregates.block_alerts(log)))
-    return alerts.read()
+    return _filled(spark, alerts, data_dir, "request_log", aggregates.block_alerts)
 
 
 def stream_link_discovery(
@@ -144,5 +144,4 @@ def stream_link_discovery(
 ) -> DataFrame:
     """Keep a queue of the URLs that arriving pages link to and that nobody has fetched."""
     queue = LiveTable(spark, output_folder(spark, output_dir), ["url"])
-    backfill(spark, data_dir, "crawled_pages", lambda pages: queue.follow(aggregates.link_queue(pages)))
-    return queue.read()
+    return _filled(spark, queue, data_dir, "crawled_pages", aggregates.link_queue)

@@ -164,10 +164,10 @@ def request_log_write(
     state = sessions.advance_state(exchanges, sessions.as_state(restored), pools, settings.seed)
     content = outcomes.attach_content(decided, restart.rules, restart.versions, results)
     answered = outcomes.with_requests(content, restart.requests)
-    answered = answered.join(sessions.session_snapshots(exchanges, state), "rid", "left")
+    snapshots = sessions.session_snapshots(exchanges, state)
 
     logged = earlier.select("rid", F.lit(True).alias("logged")).distinct()
-    entries = log_entries(answered, pools, settings).join(logged, "rid", "anti")
+    entries = log_entries(answered, snapshots, pools, settings).join(logged, "rid", "anti")
     log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
     log.append_new(earlier.unionByName(entries))
     return (

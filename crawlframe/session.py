@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch of the streaming proxy job needs more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import is_answered, is_blocked, is_fetch
 from crawlframe.keys import PAGE_ORDER
-from crawlframe.operators.core.skew import row_count, slice_rows
+from crawlframe.operators.core.skew import sample_slices
 from crawlframe.operators.pages.parsing import extract_links
 from crawlframe.operators.proxy.counters import COUNTERS, count_outcomes, logged_outcome
 from crawlframe.streaming.sinks import DELETED
@@ -44,7 +44,7 @@ def counter_totals(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     # Spark broadcasts a small table of snapshots. A large one is shuffled, and then copies of it
     # keep a busy instance's rows out of a single task.
-    copies = 1 if row_count(snapshots) <= slice_rows(snapshots) else _SNAPSHOT_COPIES
+    copies = 1 if sample_slices(snapshots) is None else _SNAPSHOT_COPIES
     bases = snapshots.select(
         "instance",
         "updated_at",

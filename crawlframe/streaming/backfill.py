@@ -5,17 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.operators.core.skew import estimated_bytes
 from crawlframe.sources.inputs import read_files, read_table, stream_files
-from crawlframe.sources.scratch import scratch_folder
-from crawlframe.sources.tables import run_together
+from crawlframe.sources.tables import Table, run_together
 
-BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 2**20
+_END_OF_TIME = 2**63 - 1
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -23,48 +24,64 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    batches: int = BATCHES,
-) -> None:
-    """Stream a table through a job in no particular order.
-
-    A table of many files is streamed where it lies. One of too few is first split into more.
-    """
-    rows, inbox = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    if len(rows.inputFiles()) < batches:
-        inbox = f"{scratch_folder(spark)}/{name}"
-        rows.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(inbox)
-    files = len(read_files(spark, inbox, name).inputFiles())
-    drain(job(stream_files(spark, inbox, name, files_per_batch=math.ceil(files / batches))))
-
-
-def backfill_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    times: Mapping[str, Column],
-    job: Callable[..., DataStreamWriter],
-    batches: int = BATCHES,
-) -> None:
-    """Stream tables through a job in order of time. `times` has each table's name and time.
-
-    The first table is cut into spans of about equal size. Every span is delivered as files and then
-    drained, so the job also stops and resumes from its checkpoint between spans.
-    """
-    tables = {name: read_table(spark, data_dir, name) for name in times}
-    micros = {name: F.unix_micros(time) for name, time in times.items()}
-    inboxes = {name: scratch_folder(spark) for name in times}
-    leader = next(iter(times))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = tables[leader].select(micros[leader].alias("at")).approxQuantile("at", shares, 0.01)
-
-    writer = job(*(stream_files(spark, inboxes[name], name) for name in times))
-    for number, (start, end) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
-        spans = {name: rows.where((micros[name] > start) & (micros[name] <= end)) for name, rows in tables.items()}
-        run_together(
-            spark, *(partial(rows.write.parquet, f"{inboxes[name]}/{number}") for name, rows in spans.items())
-        )
-        drain(writer)
+class Backfill:
+    """Delivers the tables of a folder to streaming jobs. A stopped backfill can be run again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, batches: int = 3) -> None:
+        self.spark, self.data_dir, self.output_dir, self.batches = spark, data_dir, output_dir, batches
+
+    def in_any_order(self, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+        """Stream a table through a job: where it lies, or split first if it has too few files."""
+        path = f"{self.data_dir}/{name}.parquet"
+        rows = read_files(self.spark, path, name)
+        partitions = self._partitions(rows)
+        if len(rows.inputFiles()) < self.batches:
+            inbox = self._inbox(name)
+            inbox.append(rows.repartition(self.batches * partitions), "whole")
+            path = inbox.path_of(inbox.commits()[-1])
+        per_batch = math.ceil(len(read_files(self.spark, path, name).inputFiles()) / self.batches)
+        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)), partitions)
+
+    def in_order(
+        self, times: Mapping[str, Column], job: Callable[..., DataStreamWriter], *joined: DataFrame
+    ) -> None:
+        """Stream tables through a job in order of time. `times` has each table's name and time.
+
+        The first table is cut into spans of about equal size. Every span is delivered as files and
+        then drained, so the job also stops and resumes between spans. `joined` are any large tables
+        that the job reads besides the streams.
+        """
+        tables = {name: read_table(self.spark, self.data_dir, name) for name in times}
+        partitions = self._partitions(*tables.values(), *joined)
+        leader = next(iter(times))
+        shares = [number / self.batches for number in range(1, self.batches)]
+        instants = tables[leader].select(F.unix_micros(times[leader]).alias("at"))
+        for end in [*map(int, instants.approxQuantile("at", shares, 0.01)), _END_OF_TIME]:
+            spans = (partial(self._deliver, name, tables[name], times[name], end) for name in times)
+            run_together(self.spark, *spans)
+            streams = (stream_files(self.spark, self._inbox(name).folder.path, name) for name in times)
+            self._drain(job(*streams), partitions)
+
+    def _inbox(self, name: str) -> Table:
+        return Table(self.spark, f"{self.output_dir}/inbox/{name}")
+
+    def _deliver(self, name: str, rows: DataFrame, time: Column, end: int) -> None:
+        """Deliver the rows up to `end`, in epoch microseconds. Labels tell what has been so far."""
+        inbox = self._inbox(name)
+        start = max((int(commit.label) for commit in inbox.commits()), default=-_END_OF_TIME)
+        if start < end:
+            inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), str(end))
+
+    def _partitions(self, *tables: DataFrame) -> int:
+        """Spark never merges the partitions of a stream's state, so small inputs get fewer."""
+        useful = math.ceil(sum(map(estimated_bytes, tables)) / _BYTES_PER_PARTITION)
+        return min(max(useful, 2), int(self.spark.conf.get(_PARTITIONS)))
+
+    def _drain(self, writer: DataStreamWriter, partitions: int) -> None:
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions)
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+        query.awaitTermination()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.functions.columns import or_else
+from crawlframe.keys import CACHE_KEY
 from crawlframe.operators.log.entries import log_entries
 from crawlframe.operators.proxy import cache, captures, counters, outcomes, sessions
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
@@ -47,6 +48,7 @@ class ProxyJob:
         self.log = RequestLog(spark, f"{output_dir}/request_log")
         self.cache = Table(spark, f"{output_dir}/cache_versions")
         self.sessions = SessionStore(spark, f"{output_dir}/sessions")
+        self.session_requests = Table(spark, f"{output_dir}/session_requests")
         self.counters = Table(spark, f"{output_dir}/counters")
 
     def serve(self, captured: DataFrame, versions: DataFrame, results: DataFrame) -> None:
@@ -86,33 +88,44 @@ class ProxyJob:
         decided = materialize(outcomes.serve_in_order(asking, self.rules, entries, results))
 
         stored = versions if own is None else versions.unionByName(own)
-        answered = outcomes.with_requests(outcomes.attach_content(decided, self.rules, stored, results), requests)
-        if self.settings.sessions_enabled:
-            exchanges = sessions.missed_exchanges(decided, requests, results)
-            state = sessions.advance_state(exchanges, self.sessions.read(), self.pools, self.settings.seed)
-            answered = answered.join(sessions.session_snapshots(exchanges, state), "rid", "left")
-        self.replies.append(outcomes.as_replies(answered, self.settings))
+        answered = outcomes.attach_content(decided, self.rules, stored, results)
+        replies = requests.join(answered.drop(*CACHE_KEY), "rid")
+        self.replies.append(outcomes.as_replies(replies, self.settings))
 
     def _record_replies(self) -> None:
         # Counters are written last, so their labels show which commits are fully recorded.
         recorded = {commit.label for commit in self.counters.commits()}
         for commit in self.replies.commits():
             if _label(commit) not in recorded:
-                self._record(self.replies.read([commit]), _label(commit))
-
-    def _record(self, replies: DataFrame, label: str) -> None:
-        settings, writes = self.settings, []
-        if settings.log_enabled:
-            writes.append(partial(self.log.append, log_entries(replies, self.pools, settings), label))
-        if settings.cache_enabled:
+                replies, label = self.replies.read([commit]), _label(commit)
+                steps = (self._store_fetched, self._log_with_sessions)
+                run_together(self.spark, *(partial(step, replies, label) for step in steps))
+                caching = self.settings.cache_enabled
+                counted = counters.count_outcomes(replies, "instance", cache_enabled=caching)
+                self.counters.append(counted, label)
+
+    def _store_fetched(self, replies: DataFrame, label: str) -> None:
+        if self.settings.cache_enabled:
             fetched = replies.where(F.col("outcome") == "fetched")
-            writes.append(partial(self.cache.append, cache.as_versions(fetched, "ts"), label))
-        if settings.sessions_enabled:
-            in_session = replies.where(F.col("seq").isNotNull())
-            writes.append(partial(self.sessions.save, sessions.state_after(in_session), label))
+            self.cache.append(cache.as_versions(fetched, "ts"), label)
+
+    def _log_with_sessions(self, replies: DataFrame, label: str) -> None:
+        snapshots, writes = None, []
+        if self.settings.sessions_enabled:
+            snapshots = self._session_snapshots(replies, label)
+            writes.append(partial(self.sessions.save, sessions.state_after(snapshots), label))
+        if self.settings.log_enabled:
+            entries = log_entries(replies, snapshots, self.pools, self.settings)
+            writes.append(partial(self.log.append, entries, label))
         run_together(self.spark, *writes)
-        counted = counters.count_outcomes(replies, "instance", cache_enabled=settings.cache_enabled)
-        self.counters.append(counted, label)
+
+    def _session_snapshots(self, replies: DataFrame, label: str) -> DataFrame:
+        """Written before the saved sessions move on, after which they could not be worked out."""
+        if not self.session_requests.has(label):
+            exchanges, saved = sessions.replied_exchanges(replies), self.sessions.read()
+            state = sessions.advance_state(exchanges, saved, self.pools, self.settings.seed)
+            self.session_requests.append(sessions.session_snapshots(exchanges, state), label)
+        return self.session_requests.read_label(label)
 
 
 def _label(commit: Commit) -> str:
