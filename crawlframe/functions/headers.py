@@ -63,7 +63,9 @@ def grouped(headers: ColumnOrName, spell: Callable[[Column], Column] = F.lower)
 
 def joined(headers: ColumnOrName) -> Column:
     """One entry per lower-cased name, with its values joined by commas."""
-    return F.transform(grouped(headers), lambda h: _entry(h["name"], F.array_join(h["values"], ",")))
+    return F.transform(
+        grouped(headers), lambda h: _entry(h["name"], F.array_join(h["values"], ","))
+    )
 
 
 def as_lines(headers: ColumnOrName) -> Column:

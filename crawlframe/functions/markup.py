@@ -21,7 +21,8 @@ _TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
 _SCOPES = set("applet caption html marquee object table td template th".split())
 _BLOCKS = _HEADINGS | set(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
-    figure footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
+    figure footer form header hgroup hr li main menu nav ol p pre section summary table
+    ul""".split()
 )
 _SPECIAL = _BLOCKS | _TABLE_PARTS | _SCOPES | {"body", "button", "head", "select"}
 
@@ -37,7 +38,8 @@ _ENDED_BY = {
 }
 
 _TOKEN = re.compile(
-    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+) )*+) >
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+)        # a tag, whose quoted values may hold a '>'
+             ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+) )*+) >
            | !--(?: -?> | .*?(?:--!?>|\Z) )  # a comment
            | /?[a-zA-Z].*                    # a tag that the end of the text cuts off
            | [!?/][^>]*>?                    # a doctype or other declaration

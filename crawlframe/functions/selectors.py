@@ -67,7 +67,9 @@ class Selector:
         if not found or "".join(step[0] for step in found) != text:
             raise ConfigError(f"invalid selector: {text!r}")
         self.steps = [
-            _Step(">" in joint, tag.lower() or "*", [_read_test(t) for t in re.finditer(_TEST, tests)])
+            _Step(
+                ">" in joint, tag.lower() or "*", [_read_test(t) for t in re.finditer(_TEST, tests)]
+            )
             for joint, tag, tests in (step.group(1, 2, 3) for step in found)
         ]
 

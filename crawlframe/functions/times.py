@@ -15,6 +15,9 @@ RFC_3339 = (
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
 )
 
+# Options with which `to_json` and `from_json` keep microseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 # The start of the year 3001 in epoch seconds. Larger epoch numbers are taken as milliseconds.
 _MILLISECONDS_FROM = 32_535_216_000
 

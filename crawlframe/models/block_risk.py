@@ -19,7 +19,7 @@ from crawlframe.operators.reports.blocking import logged_agent, logged_proxy
 from crawlframe.sources.scratch import materialize
 
 _SITE = ("instance", "host")
-_LABELS = ["host", "agent", "proxy", "proxy_on_host"]
+_LABELS = ["agent", "proxy"]
 _NUMBERS = ["past_rate", "just_blocked", "just_served", "lately_blocked"]
 
 
@@ -64,12 +64,14 @@ def fetch_features(log: DataFrame) -> DataFrame:
         (just_now * (1 - share)).alias("just_served"),
         _recency(F.col("last_block"), 600).alias("lately_blocked"),
     )
-    joined = Lookup(fetches, [*_SITE, "ts"]).join(fetches, signs, "inner")
-    return materialize(joined.withColumn("proxy_on_host", F.concat("proxy", F.lit(" "), "host")))
+    return materialize(Lookup(fetches, [*_SITE, "ts"]).join(fetches, signs, "inner"))
 
 
-def fit_block_risk(features: DataFrame, width: int = 2**15) -> PipelineModel:
-    """A logistic regression on `fetch_features`, hashed into `width` columns."""
+def fit_block_risk(features: DataFrame, width: int = 2**12) -> PipelineModel:
+    """A logistic regression on `fetch_features`, hashed into `width` columns.
+
+    Hosts enter only through their history, so the model's size does not grow with their number.
+    """
     # One featureless example of each outcome keeps the fit defined on a log that lacks one.
     priors = features.sparkSession.range(2).select(F.col("id").cast("boolean").alias("blocked"))
     examples = features.unionByName(priors.coalesce(1), allowMissingColumns=True)

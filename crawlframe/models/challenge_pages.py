@@ -21,7 +21,9 @@ def fit_challenge_classifier(pages: DataFrame, width: int = 2**15) -> PipelineMo
     labelled = pages.where(F.col("is_challenge").isNotNull()).dropDuplicates(["page_id"])
     # One empty page of each label keeps the fit defined if the pages lack a label.
     priors = pages.sparkSession.range(0, 2, 1, 1).select(F.lit(""), F.col("id").cast("boolean"))
-    examples = materialize(labelled.select(or_else("body", "").alias("body"), "is_challenge").union(priors))
+    examples = materialize(
+        labelled.select(or_else("body", "").alias("body"), "is_challenge").union(priors)
+    )
     sizes = dict(examples.groupBy("is_challenge").count().collect())
     weighted = examples.select(
         "body",
@@ -29,7 +31,9 @@ def fit_challenge_classifier(pages: DataFrame, width: int = 2**15) -> PipelineMo
         F.when(F.col("is_challenge"), sizes[False] / sizes[True]).otherwise(1.0).alias("weight"),
     )
     stages = [
-        RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"<?\p{L}[\p{L}\p{N}]*", gaps=False),
+        RegexTokenizer(
+            inputCol="body", outputCol="tokens", pattern=r"<?\p{L}[\p{L}\p{N}]*", gaps=False
+        ),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True),
         LogisticRegression(
             weightCol="weight", regParam=0.05, standardization=False, maxIter=30, tol=1e-4

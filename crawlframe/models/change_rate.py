@@ -34,7 +34,7 @@ def _total(bins: Column, term: Callable[[Column], Column]) -> Column:
 
 
 def _most_likely_rate() -> Column:
-    """Bisect the logarithm of the rate between bounds that 1/r - g/2 <= g/(e^rg - 1) <= 1/r gives."""
+    """Bisect the rate's logarithm. The bounds follow from 1/r - g/2 <= g/(e^rg - 1) <= 1/r."""
     bins, unchanged = F.col("bins"), F.col("unchanged_days")
 
     def halve(bounds: Column, _: Column) -> Column:
@@ -48,7 +48,7 @@ def _most_likely_rate() -> Column:
 
 
 def change_rates(versions: DataFrame, unchanged_chance: float = 0.9) -> DataFrame:
-    """Each host's changes per day, and the age at which content is unchanged with a given chance."""
+    """Each host's changes per day, and the age that content survives with a given chance."""
     paired = Timeline(versions, CACHE_KEY, VERSION_ORDER).scan(
         content_versions(versions), before=last_before(F.struct("stored_at", "body_sha256"))
     )
@@ -58,7 +58,9 @@ def change_rates(versions: DataFrame, unchanged_chance: float = 0.9) -> DataFram
     hosts = (
         paired.where(gap > 0)
         .groupBy("host", F.when(differs, F.floor(F.log(gap) * _BINS_PER_E)).alias("bin"))
-        .agg(F.count("*").alias("pairs"), F.avg(gap).alias("mean"), F.stddev_pop(gap).alias("spread"))
+        .agg(
+            F.count("*").alias("pairs"), F.avg(gap).alias("mean"), F.stddev_pop(gap).alias("spread")
+        )
         .groupBy("host")
         .agg(
             F.sum("pairs").alias("pairs"),
@@ -67,7 +69,8 @@ def change_rates(versions: DataFrame, unchanged_chance: float = 0.9) -> DataFram
             F.collect_list(F.when(changed, F.struct("pairs", "mean", "spread"))).alias("bins"),
         )
     )
-    rate = F.when(F.col("changed") == 0, 0.0).when(F.col("changed") < F.col("pairs"), _most_likely_rate())
+    some_unchanged = F.col("changed") < F.col("pairs")
+    rate = F.when(F.col("changed") == 0, 0.0).when(some_unchanged, _most_likely_rate())
     max_age = F.try_divide(F.lit(-math.log(unchanged_chance) * DAY_S), "changes_per_day")
     rates = hosts.select("host", "pairs", "changed", rate.alias("changes_per_day"))
     return rates.withColumn("max_age_s", max_age)

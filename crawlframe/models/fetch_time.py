@@ -21,17 +21,19 @@ _FACTORS = ("overall", "host", "kind")
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:
-    """The distinct requests with their level of each factor. `kind` is method and file extension."""
+    """The distinct requests with their `host` and `kind`, which is method and file extension."""
     extension = F.lower(F.regexp_extract(urls.path_of("url"), r"\.([A-Za-z0-9]{1,5})\z", 1))
     kind = F.concat_ws(" ", "method", extension).alias("kind")
     return requests.select("rid", "ts", "host", kind).distinct()
 
 
 def with_latency(described: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `actual_s`, the seconds until the response; null unless above 0 and within the timeout."""
+    """Add `actual_s`, the seconds until the response, if above 0 and within the timeout."""
     seconds = micros_between("ts", "response_ts") / SECOND_US
     usable = F.when((seconds > 0) & (seconds <= FETCH_TIMEOUT_S), seconds).alias("actual_s")
-    return described.join(first_responses(results), "rid", "left").select(*described.columns, usable)
+    return described.join(first_responses(results), "rid", "left").select(
+        *described.columns, usable
+    )
 
 
 def _effect(rows: DataFrame, source: DataFrame, model: DataFrame, factor: str) -> DataFrame:

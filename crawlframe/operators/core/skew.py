@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.sources.folders import input_bytes
+
 SLICE_ROWS_SETTING = "spark.crawlframe.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -30,11 +32,6 @@ _SMALL_ROW_BYTES = 64
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, from the sizes of the files that are read. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def row_count(rows: DataFrame) -> int:
     """The number of rows, counted once per DataFrame. For a Parquet scan this reads footers."""
     if rows not in _row_counts:
@@ -52,7 +49,7 @@ class Sample(NamedTuple):
 def sample_slices(rows: DataFrame) -> Sample | None:
     """A sample that reveals the hot keys; None if the whole table is no larger than one slice."""
     size = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if estimated_bytes(rows) <= size * _SMALL_ROW_BYTES or row_count(rows) <= size:
+    if input_bytes(rows) <= size * _SMALL_ROW_BYTES or row_count(rows) <= size:
         return None
     size = max(size, math.ceil(row_count(rows) / MAX_SLICES))
     stride = min(_SAMPLES_PER_SLICE, size)
@@ -97,14 +94,17 @@ class Lookup:
         if self._salts is None:
             return rows.join(table, self.key, how)
         salts = F.coalesce("_salts", F.lit(1))
+        # Equal values of different types hash differently, so both sides hash the rows' types.
+        types = rows.schema.toNullable()
+        key_hash = F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in self.key))
         hashed = rows.withColumn("_salt", F.xxhash64(spread_by))
-        salted = self._with_salt(hashed, F.pmod("_salt", salts))
-        copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = self._with_salt(hashed, key_hash, F.pmod("_salt", salts))
+        copies = self._with_salt(table, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
 
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, key_hash: Column, salt: Column) -> DataFrame:
         return (
-            rows.withColumn("_key_hash", F.xxhash64(*self.key))
+            rows.withColumn("_key_hash", key_hash)
             .join(self._salts, "_key_hash", "left")
             .withColumn("_salt", salt)
             .drop("_key_hash", "_salts")

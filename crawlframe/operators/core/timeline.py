@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crawlframe.functions.columns import ColumnOrName, as_column, bind, or_else
+from crawlframe.functions.times import EXACT_JSON_TIMES
 from crawlframe.operators.core.skew import sample_slices
 from crawlframe.sources.scratch import materialize
 
 SLICE = "_slice"
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -124,13 +124,13 @@ class Timeline:
         cuts = (
             sampled.withColumn("rank", rank)
             .where((F.col("rank") > 1) & ((F.col("rank") - 1) % sample.stride == 0))
-            .select("cut.key_hash", F.to_json("cut", _EXACT_TIMES).alias("text"))
+            .select("cut.key_hash", F.to_json("cut", EXACT_JSON_TIMES).alias("text"))
             .collect()
         )
         if not cuts:
             return None
         listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
-        table = F.from_json(listed, ArrayType(sampled.schema["cut"].dataType), _EXACT_TIMES)
+        table = F.from_json(listed, ArrayType(sampled.schema["cut"].dataType), EXACT_JSON_TIMES)
         found = bind(position, lambda bound: _count_up_to(bound, F.sort_array(table), len(cuts)))
         return F.when(key_hash.isin(list({cut.key_hash for cut in cuts})), found)
 

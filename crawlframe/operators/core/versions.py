@@ -78,5 +78,5 @@ def number_runs(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
     neighbours = timeline.scan(
         rows, previous=last_before(value), next_at=first_after(timeline.order[0])
     ).withColumn("starts_run", ~F.col(value).eqNullSafe(F.col("previous")))
-    counted = timeline.scan(neighbours, run_no=count_before(F.col("starts_run")))
+    counted = timeline.scan(timeline.settled(neighbours), run_no=count_before(F.col("starts_run")))
     return counted.withColumn("run_no", F.col("run_no") + F.col("starts_run").cast("int"))

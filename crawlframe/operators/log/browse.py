@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from crawlframe.functions.columns import non_empty, or_else
-from crawlframe.functions.times import floor_div
-from crawlframe.operators.core.skew import Lookup, row_count
+from crawlframe.functions.responses import body_digest
+from crawlframe.functions.times import EXACT_JSON_TIMES, floor_div
+from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_before, max_before, min_after
 from crawlframe.operators.log.search import FILTER_NAMES, PAGE_SIZE, passes
 from crawlframe.sources.scratch import materialize
 
-_SEARCHED = "instance rid ts url gid session_id cache_hit method status_code response_length".split()
+_SEARCHED = "rid ts url gid session_id cache_hit method status_code response_length".split()
 _SHELF = ("instance", "shelf")
 _STRIDE_GROWTH = 8
+_GRAM = 6
+_MAX_GRAMS = 20_000
 _LOWER_BOUND, _EXTREME, _UPPER_BOUND = range(3)
 
 
@@ -44,13 +47,22 @@ def browse(
         values["start_after"].isNotNull().alias("upward"),
     )
 
-    rows = log.select(*_SEARCHED)
+    rows = log.select("instance", *_SEARCHED)
     crowded = searches.groupBy("instance").count().where(F.col("count") > one_pass_up_to)
     if crowded.isEmpty():
-        found = _matches(Lookup(rows, ["instance"]).join(rows.distinct(), searches, "inner"))
-    else:
-        found = _scan_outward(searches, rows, size + 1, block_rows)
+        pairs = Lookup(rows, ["instance"]).join(rows.distinct(), searches, "inner")
+        return _pages(_matches(pairs), size)
 
+    # Equal searches are run once, under a checksum of the search as their id.
+    checksum = body_digest(F.to_json(F.struct("instance", "filters"), EXACT_JSON_TIMES))
+    askers = searches.select(F.col("lookup_id").alias("asker"), checksum.alias("lookup_id"))
+    different = searches.withColumn("lookup_id", checksum).distinct()
+    pages = _pages(_scan_outward(different, rows, size + 1, block_rows), size)
+    answered = Lookup(askers, ["lookup_id"]).join(askers, pages, "inner", spread_by="asker")
+    return answered.withColumn("lookup_id", F.col("asker")).select(pages.columns)
+
+
+def _pages(found: DataFrame, size: int) -> DataFrame:
     # At most `size` + 1 rows per search are left for these windows.
     of_search = Window.partitionBy("lookup_id")
     return (
@@ -77,25 +89,55 @@ def _nearest(found: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _shelves(gid: Column, session_id: Column, code: Column, method: Column) -> Column:
+def _shelves(gid: Column, session: Column, grams: Column, code: Column, method: Column) -> Column:
     """The subsets of an instance's log that hold all rows with these values, smallest first."""
+
+    def named(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{name}:"), value)
+
     rare_code = F.when((code != "200") & ~code.startswith("!"), code)
-    values = {"gid": gid, "session": session_id, "code": rare_code}
-    values["method"] = F.nullif(method, F.lit("GET"))
-    named = [F.concat(F.lit(f"{name}:"), value) for name, value in values.items()]
-    return F.array_compact(F.array(*named, F.lit("all")))
+    rare_method = F.when(method != "GET", method)
+    shelves = F.concat(
+        F.array(named("gid", gid), named("session", session)),
+        F.transform(grams, lambda gram: named("text", gram)),
+        F.array(named("code", rare_code), named("method", rare_method), F.lit("all")),
+    )
+    return F.array_compact(shelves)
+
+
+def _shelve(searches: DataFrame) -> tuple[DataFrame, Column]:
+    """The searches with the `shelf` that each reads, and the shelves that a log row belongs on.
+
+    A search for part of a URL reads the rows whose URL has the few characters from its middle.
+    """
+    asked, url = F.col("filters"), F.col("url")
+    middle = F.shiftright(F.length(asked["url"]) - _GRAM, 1) + 1
+    gram = F.when(middle > 0, F.substring(asked["url"], middle, _GRAM))
+    listed = searches.select(gram.alias("gram")).dropna().distinct().limit(_MAX_GRAMS).collect()
+
+    def indexed(grams: Column) -> Column:
+        # A search whose gram found no room in the list just reads a larger shelf.
+        return F.array_distinct(F.filter(grams, lambda text: text.isin([row[0] for row in listed])))
+
+    starts = F.sequence(F.lit(1), F.length(url))
+    in_url = indexed(F.transform(starts, lambda start: F.substring(url, start, _GRAM)))
+    code = F.col("status_code").cast("string")
+    of_row = _shelves(F.col("gid"), F.col("session_id"), in_url, code, F.col("method"))
+    of_search = _shelves(
+        asked["gid"], asked["session_id"], indexed(F.array(gram)), asked["code"], asked["method"]
+    )
+    return materialize(searches.withColumn("shelf", of_search[0])), of_row
 
 
 def _scan_outward(searches: DataFrame, log: DataFrame, wanted: int, block_rows: int) -> DataFrame:
     """At least the `wanted` matches nearest to each search's cursor, or all that it has."""
-    asked = (F.col("filters")[name] for name in ("gid", "session_id", "code", "method"))
-    searches = searches.withColumn("shelf", _shelves(*asked)[0])
-    blocks = _cut_into_blocks(log, searches.select(*_SHELF).distinct(), block_rows)
+    searches, shelves = _shelve(searches)
+    blocks = _cut_into_blocks(log.withColumn("shelf", F.explode(shelves)), searches, block_rows)
     pending = materialize(_with_block_range(searches, blocks).withColumn("missing", F.lit(wanted)))
 
     upward, first, last = F.col("upward"), F.col("first"), F.col("last")
     found, stride = [], 2
-    while not found or row_count(pending):
+    while not found or not pending.isEmpty():
         low = F.when(upward, first).otherwise(F.greatest(first, last - stride + 1))
         high = F.when(upward, F.least(last, first + stride - 1)).otherwise(last)
         probes = pending.withColumn("block", F.explode(F.sequence(low, high)))
@@ -112,14 +154,14 @@ def _scan_outward(searches: DataFrame, log: DataFrame, wanted: int, block_rows:
     return reduce(DataFrame.unionByName, found)
 
 
-def _cut_into_blocks(log: DataFrame, shelves: DataFrame, block_rows: int) -> DataFrame:
-    """The rows of each shelf, numbered by `block` in rid order."""
-    code = F.col("status_code").cast("string")
-    own = _shelves(F.col("gid"), F.col("session_id"), code, F.col("method"))
-    shelved = log.withColumn("shelf", F.explode(own))
-    needed = Lookup(shelved, _SHELF).join(shelved.distinct(), shelves, "semi")
-    numbered = Timeline(shelved, _SHELF, ["rid"]).scan(needed, block=count_before())
-    return materialize(numbered.withColumn("block", floor_div("block", block_rows)))
+def _cut_into_blocks(shelved: DataFrame, searches: DataFrame, block_rows: int) -> DataFrame:
+    """The rows of each shelf that is read, numbered by `block` in rid order."""
+    read = searches.select(*_SHELF).distinct()
+    needed = materialize(Lookup(shelved, _SHELF).join(shelved, read, "semi").distinct())
+    numbered = Timeline(needed, _SHELF, ["rid"]).scan(needed, block=count_before())
+    blocks = numbered.withColumn("block", floor_div("block", block_rows))
+    # Scattering the blocks spreads the much-read ones of a busy instance over all files and tasks.
+    return materialize(blocks.repartition(*_SHELF, "block"))
 
 
 def _marks(tie: int, rid: Column, time: Column) -> list[Column]:

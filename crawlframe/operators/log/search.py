@@ -20,10 +20,11 @@ PAGE_SIZE = 100
 
 
 def _has_code(code: Column) -> Column:
-    digits = F.regexp_replace(code, r"\A!", "")
-    number = F.when(digits.try_cast("int").cast("string") == digits, digits.try_cast("int"))
-    equal = F.col("status_code").eqNullSafe(number)
-    return is_answered() & F.when(code.startswith("!"), ~equal).otherwise(equal)
+    negated = code.startswith("!")
+    digits = F.when(negated, F.substr(code, F.lit(2))).otherwise(code)
+    number = digits.try_cast("int")
+    equal = F.col("status_code").eqNullSafe(number) & (number.cast("string") == digits)
+    return is_answered() & F.when(negated, ~equal).otherwise(equal)
 
 
 # How each filter tests a log row. Ranges include their ends, and the two cursors do not.
@@ -115,7 +116,7 @@ def fetch_page(
     end_before: str | None = None,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One page, newest first: the rows just newer than `start_after`, or older than `end_before`."""
+    """One page, newest first: just newer than `start_after`, or just older than `end_before`."""
     cursors = _set_values({"start_after": start_after, "end_before": end_before})
     within = log.where(passes(cursors))
     nearest = F.asc("rid") if start_after else F.desc("rid")

@@ -71,12 +71,41 @@ def decode(log: DataFrame) -> DataFrame:
 def details(lookups: DataFrame, log: DataFrame) -> DataFrame:
     """The decoded log row of every lookup that has a rid, if it is `found` in its instance."""
     asked = lookups.where(F.col("rid").isNotNull()).select("lookup_id", *_ROW_KEY)
-    decoded = decode(log.dropDuplicates(_ROW_KEY).join(asked, _ROW_KEY, "semi"))
+    wanted = asked.select(_ROW_KEY).distinct()
+    decoded = decode(log.dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY, "semi"))
     joined = Lookup(asked, _ROW_KEY).join(asked, decoded, spread_by="lookup_id")
     found = F.col("url").isNotNull().alias("found")
     return joined.select("lookup_id", "rid", found, *decoded.columns[len(_ROW_KEY) :])
 
 
+def header_rows(lookups: DataFrame, log: DataFrame) -> DataFrame:
+    """Every request header, response header and session cookie of the rids that are looked up."""
+
+    def entries(part: str, listed: Column) -> Column:
+        return F.transform(
+            listed,
+            lambda entry, index: F.struct(
+                F.lit(part).alias("part"),
+                (index + 1).alias("pos"),
+                entry["name"].alias("name"),
+                entry["value"].alias("value"),
+            ),
+        )
+
+    cookies = F.transform(
+        snapshot_cookies(strict_json.parse("session_json")),
+        lambda cookie: cookie.withField("name", F.concat_ws(" ", cookie["host"], cookie["name"])),
+    )
+    listed = F.concat(
+        entries("request", headers.from_json("request_headers")),
+        entries("response", headers.from_json("response_headers")),
+        entries("cookie", cookies),
+    )
+    wanted = lookups.select(_ROW_KEY).dropna().distinct()
+    found = log.dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY, "semi")
+    return found.select("rid", "instance", F.inline(listed))
+
+
 def select_responses(lookups: DataFrame, log: DataFrame) -> DataFrame:
     """For each rid or gid that a lookup `asked` for, the `rid` of its newest response, or null."""
     answered = log.where(is_answered())
@@ -85,7 +114,8 @@ def select_responses(lookups: DataFrame, log: DataFrame) -> DataFrame:
         key = ["instance", "asked"]
         asked = lookups.select("lookup_id", "instance", F.col(kind).alias("asked")).dropna()
         candidates = answered.select("instance", F.col(kind).alias("asked"), *REQUEST_ORDER)
-        found = newest(candidates, key, REQUEST_ORDER).join(asked.select(key), key, "semi")
+        wanted = asked.select(key).distinct()
+        found = newest(candidates, key, REQUEST_ORDER).join(wanted, key, "semi")
         joined = Lookup(asked, key).join(asked, found, spread_by="lookup_id")
         return joined.select("lookup_id", "instance", F.lit(kind).alias("kind"), "asked", "rid")
 
@@ -150,8 +180,9 @@ def history(log: DataFrame) -> DataFrame:
     rows = Timeline(log, CACHE_KEY, REQUEST_ORDER).scan(
         rows, attempts=count_before(), attempt=last_before(own)
     )
-    rows = Timeline(log, SESSION_KEY, REQUEST_ORDER).scan(
-        rows, steps=count_before(), step=last_before(F.when(has_session(), own))
+    by_session = Timeline(log, SESSION_KEY, REQUEST_ORDER)
+    rows = by_session.scan(
+        by_session.settled(rows), steps=count_before(), step=last_before(F.when(has_session(), own))
     )
     return rows.select(
         "rid",

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import or_else
@@ -49,7 +49,8 @@ def crawl_sites(starts: DataFrame, pages: DataFrame, progress: Table) -> DataFra
     """
     key = ["crawl_id", "url"]
     hosts = F.col("allowed_hosts")
-    is_allowed = (or_else(F.array_size(hosts), 0) == 0) | F.array_contains(hosts, host_of("dst_url"))
+    unrestricted = or_else(F.array_size(hosts), 0) == 0
+    is_allowed = unrestricted | F.array_contains(hosts, host_of("dst_url"))
     visit = ["crawl_id", F.col("dst_url").alias("url"), hosts, (F.col("depth") + 1).alias("depth")]
     edges = link_edges(pages, follow_redirects=True).withColumnRenamed("src_url", "url")
 
@@ -74,19 +75,24 @@ def crawl_sites(starts: DataFrame, pages: DataFrame, progress: Table) -> DataFra
 
 def find_frontier(starts: DataFrame, pages: DataFrame, max_depth: int = 6) -> DataFrame:
     """The allowed URLs within `max_depth` links of any seed that were never fetched."""
-    seeds = starts.select(F.lit(None).cast("string").alias("parent_url"), F.col("start_url").alias("url"))
+    seeds = starts.select(
+        F.lit(None).cast("string").alias("parent_url"), F.col("start_url").alias("url")
+    )
     links = seeds.union(link_edges(pages)).withColumn("host", host_of("url"))
     allowed = Lookup(links, ["host"]).join(links, allowed_hosts(starts), "semi", spread_by="*")
     edges = materialize(allowed.drop("host"))
 
     def step(level: DataFrame, visited: DataFrame) -> DataFrame:
-        parents = level.select(F.col("url").alias("parent_url"), (F.col("depth") + 1).alias("depth"))
+        parents = level.select(
+            F.col("url").alias("parent_url"), (F.col("depth") + 1).alias("depth")
+        )
         reached = edges.join(parents, "parent_url")
         return oldest(reached, ["url"], ["parent_url"]).join(visited, "url", "anti")
 
     visited = edges.where(F.col("parent_url").isNull()).distinct().withColumn("depth", F.lit(0))
     for depth in range(0, max_depth, _LEVELS_PER_WRITE):
-        level, levels = visited.where(F.col("depth") == depth), min(_LEVELS_PER_WRITE, max_depth - depth)
+        level = visited.where(F.col("depth") == depth)
+        levels = min(_LEVELS_PER_WRITE, max_depth - depth)
         onward = _next_levels(level, partial(step, visited=visited), ["url"], levels)
         visited = materialize(onward).unionByName(visited)
     unvisited = visited.join(pages.select("url").distinct(), "url", "anti")
@@ -110,7 +116,9 @@ def scrape_listings(
     readable = readable_pages(pages)
     hrefs = map_pages(readable, read, "is_next boolean, href string")
     links = materialize(
-        hrefs.select("is_next", F.col("url").alias("node"), link_target("url", "href").alias("next"))
+        hrefs.select(
+            "is_next", F.col("url").alias("node"), link_target("url", "href").alias("next")
+        )
     ).dropna()
     listings = follow_chains(
         starts.select("crawl_id", F.col("start_url").alias("node")),

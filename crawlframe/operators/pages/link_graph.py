@@ -29,8 +29,12 @@ def _numbered_graph(pages: DataFrame, edges: DataFrame) -> tuple[DataFrame, Data
     """The stored URLs with a number `node` each, and the (src, dst) edges between them."""
     urls = pages.select("url").distinct()
     # Sorting makes the numbers the same if a task has to run again.
-    nodes = materialize(urls.sortWithinPartitions("url").withColumn("node", F.monotonically_increasing_id()))
-    targeted = Lookup(edges, ["dst_url"]).join(edges, nodes.toDF("dst_url", "dst"), "inner", "src_url")
+    nodes = materialize(
+        urls.sortWithinPartitions("url").withColumn("node", F.monotonically_increasing_id())
+    )
+    targeted = Lookup(edges, ["dst_url"]).join(
+        edges, nodes.toDF("dst_url", "dst"), "inner", "src_url"
+    )
     return nodes, targeted.join(nodes.toDF("src_url", "src"), "src_url").select("src", "dst")
 
 

@@ -16,8 +16,8 @@ from crawlframe.functions.columns import all_of, bind
 from crawlframe.functions.markup import Element, parse_html
 from crawlframe.functions.selectors import Field, Selector
 from crawlframe.keys import PAGE_ORDER
-from crawlframe.operators.core.skew import estimated_bytes
 from crawlframe.operators.core.versions import newest
+from crawlframe.sources.folders import input_bytes
 
 _BYTES_PER_CORE = 16 * 2**20
 
@@ -55,7 +55,8 @@ def map_pages(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, positions, rows = [], [], []
-            for source, (url, body) in enumerate(zip(batch["url"], batch["body"].cast(pa.binary()))):
+            bodies = batch["body"].cast(pa.binary())
+            for source, (url, body) in enumerate(zip(batch["url"], bodies)):
                 document = parse_html((body.as_py() or b"").decode(errors="replace"))
                 for position, row in enumerate(read(url.as_py(), document), start=1):
                     sources.append(source)
@@ -72,7 +73,7 @@ def map_pages(
 def _on_all_cores(pages: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so a table of a few splits is worth spreading out."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or estimated_bytes(pages) > cores * _BYTES_PER_CORE:
+    if pages.isStreaming or input_bytes(pages) > cores * _BYTES_PER_CORE:
         return pages
     return pages.repartition(cores)
 
@@ -108,7 +109,7 @@ def extract_blocks(pages: DataFrame, each: str, fields: Sequence[Field]) -> Data
 
 
 def extract_links(pages: DataFrame, with_anchor: bool = False) -> DataFrame:
-    """One row per link: the page as `src_url`, `pos`, `dst_url` and, if wanted, the `anchor` text."""
+    """One row per link: `src_url`, `pos`, `dst_url` and, if wanted, the `anchor` text."""
 
     def read(url: str, document: Element) -> Iterator[tuple]:
         for element in document.descendants("a"):
@@ -151,19 +152,18 @@ def run_callback(
     """
     record_type = to_arrow_type(StructType.fromDDL(record_schema))
 
+    def as_row(result: Mapping | Follow) -> Mapping:
+        if isinstance(result, Mapping):
+            return {"kind": "record", "record": result}
+        return {"kind": "follow", "href": result.href and str(result.href)}
+
     def read(url: str, document: Element) -> list[Mapping]:
         try:
-            results = list(callback(Page(url, document)) or ())
-            records = [result for result in results if not isinstance(result, Follow)]
-            pa.array(records, record_type)
+            rows = [as_row(result) for result in callback(Page(url, document)) or ()]
+            pa.array([row.get("record") for row in rows], record_type)
         except Exception as error:
             return [{"kind": "error", "error": f"{type(error).__name__}: {error}"}]
-        return [
-            {"kind": "follow", "href": str(result.href)}
-            if isinstance(result, Follow)
-            else {"kind": "record", "record": result}
-            for result in results
-        ]
+        return rows
 
     schema = f"kind string, record struct<{record_schema}>, href string, error string"
     rows = map_pages(pages, read, schema).withColumn("follow_url", link_target("url", "href"))

@@ -67,7 +67,8 @@ def join_lists(records: DataFrame) -> DataFrame:
 
 def detail_records(pages: DataFrame) -> DataFrame:
     """The record of each page that is a detail page, with its URL as `repo_url`."""
-    return extract_records(pages, DETAIL_FIELDS, required=_NAME).withColumnRenamed("url", "repo_url")
+    records = extract_records(pages, DETAIL_FIELDS, required=_NAME)
+    return records.withColumnRenamed("url", "repo_url")
 
 
 def fetched_records(pages: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def record_history(records: DataFrame) -> DataFrame:
     rows = records.select("repo_url", *PAGE_ORDER, F.struct(*DETAIL_NAMES).alias("record"))
     runs = number_runs(Timeline(records, ["repo_url"], PAGE_ORDER), rows, "record")
     changed = [
-        F.when(F.col("record")[name] != F.col("previous")[name], name) for name in sorted(DETAIL_NAMES)
+        F.when(F.col("record")[name] != F.col("previous")[name], name)
+        for name in sorted(DETAIL_NAMES)
     ]
     return (
         runs.groupBy("repo_url", F.col("run_no").cast("int").alias("version_no"), "record")
@@ -106,7 +108,9 @@ def selector_drift(records: DataFrame, min_empty: int = 5) -> DataFrame:
     watched = [name for name in DETAIL_NAMES if name != "repo_name"]
     place = F.struct(*PAGE_ORDER)
     last_filled = [
-        F.struct(F.lit(name).alias("field"), F.max(F.when(F.col(name) != "", place)).alias("filled"))
+        F.struct(
+            F.lit(name).alias("field"), F.max(F.when(F.col(name) != "", place)).alias("filled")
+        )
         for name in watched
     ]
     hosts = records.groupBy("host").agg(F.array(*last_filled).alias("fields"))
@@ -126,7 +130,7 @@ def selector_drift(records: DataFrame, min_empty: int = 5) -> DataFrame:
 
 
 def numbered_page_files(pages: DataFrame) -> DataFrame:
-    """The `folder`, `name` and `body` of a file for each host's '/page/N/', the last fetch winning."""
+    """The `folder`, `name` and `body` of a file for the last fetch of each host's '/page/N/'."""
     number = F.regexp_extract("url", r"/page/([0-9]+)/\z", 1)
     fetches = pages.where((F.col("status_code") == 200) & (number != "")).select(
         F.col("host").alias("folder"),

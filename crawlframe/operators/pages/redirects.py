@@ -22,7 +22,9 @@ def _redirects() -> Column:
 def page_states(pages: DataFrame) -> DataFrame:
     """Each `url` with its current `status_code` and, if it redirects somewhere, its `next_url`."""
     next_url = F.when(_redirects(), urls.resolve("url", non_empty("redirect_to")))
-    return current_pages(pages, "redirect_to").select("url", "status_code", next_url.alias("next_url"))
+    return current_pages(pages, "redirect_to").select(
+        "url", "status_code", next_url.alias("next_url")
+    )
 
 
 def resolve_redirects(states: DataFrame, max_requests: int = MAX_REQUESTS) -> DataFrame:
@@ -34,7 +36,9 @@ def resolve_redirects(states: DataFrame, max_requests: int = MAX_REQUESTS) -> Da
     chains = hops.select("url", F.array_compact(F.array("url", "next_url")).alias("chain"))
     for _ in range((max_requests - 1).bit_length()):
         ending = chains.withColumn("last", F.element_at("chain", -1))
-        onward = chains.select(F.col("url").alias("last"), F.slice("chain", 2, max_requests).alias("rest"))
+        onward = chains.select(
+            F.col("url").alias("last"), F.slice("chain", 2, max_requests).alias("rest")
+        )
         longer = F.slice(F.coalesce(F.concat("chain", "rest"), "chain"), 1, max_requests + 1)
         joined = Lookup(ending, ["last"]).join(ending, onward, spread_by="url")
         chains = materialize(joined.select("url", longer.alias("chain")))
@@ -42,7 +46,8 @@ def resolve_redirects(states: DataFrame, max_requests: int = MAX_REQUESTS) -> Da
     # A chain that has met itself only repeats from then on.
     different = F.size(F.array_distinct("chain"))
     requests = F.least(different, F.lit(max_requests))
-    cut_short = F.when(different < F.size("chain"), "loop").when(different > max_requests, "too_long")
+    loops = different < F.size("chain")
+    cut_short = F.when(loops, "loop").when(different > max_requests, "too_long")
     ends = chains.select(
         "url",
         cut_short.alias("result"),
@@ -77,7 +82,9 @@ def broken_links(pages: DataFrame) -> DataFrame:
     bad_targets = (
         resolve_redirects(states)
         .unionByName(direct, allowMissingColumns=True)
-        .select(F.col("url").alias("dst_url"), problem.alias("problem"), "final_url", "final_status")
+        .select(
+            F.col("url").alias("dst_url"), problem.alias("problem"), "final_url", "final_status"
+        )
         .where(F.col("problem").isNotNull())
     )
     links = materialize(extract_links(readable_pages(pages)).select("src_url", "dst_url"))

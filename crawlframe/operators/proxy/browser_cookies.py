@@ -91,7 +91,9 @@ def _scoped_writes(exchanges: DataFrame) -> DataFrame:
             domain.isNull().alias("host_only"),
             F.when(path.startswith("/"), path).otherwise(folder).alias("path"),
             F.col("text").rlike(r"(?i);[ \t]*secure[ \t]*(;|=|\z)").alias("secure"),
-            F.coalesce(now + max_age * SECOND_US, _cookie_date(_attribute("expires"))).alias("ends"),
+            F.coalesce(
+                now + max_age * SECOND_US, _cookie_date(_attribute("expires"))
+            ).alias("ends"),
         )
     )
     expired = or_else(F.col("ends") <= now, False)
@@ -129,7 +131,10 @@ def attach_browser_cookies(
     )
     exchanges = materialize(cookies.with_set_cookies(users, results))
     found = cookies.cookies_in_force(
-        exchanges.drop("set_cookies"), _scoped_writes(exchanges), _SITE_JAR, ("domain", "path", "name")
+        exchanges.drop("set_cookies"),
+        _scoped_writes(exchanges),
+        _SITE_JAR,
+        ("domain", "path", "name"),
     )
 
     def ranked(cookie: Column) -> Column:

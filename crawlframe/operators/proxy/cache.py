@@ -44,7 +44,7 @@ def current_entries(versions: DataFrame, *details: str) -> DataFrame:
 
 
 def entries_for(requests: DataFrame, versions: DataFrame, own: DataFrame | None) -> DataFrame:
-    """The `entry` of each requested key. What a running job stored itself, its `own`, comes first."""
+    """The `entry` of each requested key. A running job's `own` versions beat the stored ones."""
     columns = [*CACHE_KEY, *VERSION_ORDER, "status_code"]
     known = versions.select(*columns, F.lit(False).alias("is_own"))
     if own is not None:

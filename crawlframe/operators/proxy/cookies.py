@@ -132,7 +132,7 @@ def _split_spans(spans: DataFrame, bits: int) -> DataFrame:
 
 
 def with_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
-    """Add to distinct requests the (name, value) `cookies`, by name, that they find for their host."""
+    """Add to distinct requests the sorted (name, value) `cookies` they find for their host."""
     pairs = F.transform("cookies", lambda cookie: cookie.dropFields("deletes"))
     ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "deletes")
     found = cookies_in_force(requests, ordered, JAR_KEY, ["name"])

@@ -24,7 +24,11 @@ COUNTERS = (
 
 def logged_outcome() -> Column:
     """The outcome of a log row. Intercepted requests are never logged."""
-    return F.when(~is_answered(), "no_response").when(F.col("cache_hit"), "hit").otherwise("fetched")
+    return (
+        F.when(~is_answered(), "no_response")
+        .when(F.col("cache_hit"), "hit")
+        .otherwise("fetched")
+    )
 
 
 def count_outcomes(outcomes: DataFrame, *by: ColumnOrName, cache_enabled: bool = True) -> DataFrame:

@@ -43,9 +43,7 @@ def prepare_fetches(
     A restored session keeps its user agent, proxy and cookies. A new one keeps its first proxy
     and, if that draw was sticky, its first user agent of each type.
     """
-    saved = sessions.select(
-        *SESSION_KEY, F.struct("user_agent", "proxy_url").alias("saved")
-    )
+    saved = sessions.select(*SESSION_KEY, F.struct("user_agent", "proxy_url").alias("saved"))
     jars = (
         sessions.select(*SESSION_KEY, F.inline("cookies"))
         .groupBy(*JAR_KEY)
@@ -61,7 +59,9 @@ def prepare_fetches(
         F.when(F.col("saved").isNull(), F.col("pinned_agent")).otherwise(F.col("saved.user_agent")),
         identity.draw_agent(pools.agents, settings.seed),
     )
-    proxy = F.coalesce("saved.proxy_url", identity.draw_proxy(pools.proxies, settings.seed)["entry"])
+    proxy = F.coalesce(
+        "saved.proxy_url", identity.draw_proxy(pools.proxies, settings.seed)["entry"]
+    )
     return rows.select(
         "rid",
         "instance",

@@ -40,7 +40,7 @@ def _is_miss() -> Column:
 
 
 def resume_report(requests: DataFrame, rules: Sequence[Rule], versions: DataFrame) -> DataFrame:
-    """Per host, how many requests are stubbed, missed (by reason) or cached, and the bytes saved."""
+    """Per host, the requests that are stubbed, missed or cached, and the bytes saved."""
     looked_up = cache.look_up(_narrow(requests, rules, "host"), versions, "response_length")
     verdict = F.when(F.col("rule_no").isNull(), F.col("verdict"))
     return looked_up.groupBy("host").agg(
@@ -162,8 +162,8 @@ def attach_content(
     def needed(responses: DataFrame, from_cache: bool) -> DataFrame:
         # When few responses are needed, Spark picks them out before any body is shuffled.
         sources = outcomes.where(F.col("from_cache") == from_cache)
-        picked = responses.join(sources.select(F.col("source_rid").alias("rid")), "rid", "semi")
-        return picked.select(
+        rids = sources.select(F.col("source_rid").alias("rid")).distinct()
+        return responses.join(rids, "rid", "semi").select(
             F.col("rid").alias("source_rid"), F.lit(from_cache).alias("from_cache"), *cache.CONTENT
         )
 

@@ -12,7 +12,7 @@ from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import newest
 
 _FILE = "/robots.txt"
-_LINE = r"(?is)\A﻿?\s*(user-agent|allow|disallow)\s*:\s*([^#]*[^#\s])?"
+_LINE = r"(?is)\A\uFEFF?\s*(user-agent|allow|disallow)\s*:\s*([^#]*[^#\s])?"
 
 
 def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:

@@ -30,17 +30,13 @@ def winning_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*positions, F.lit(None).cast("int"))
 
 
-def _as_array(rules: Sequence[Rule]) -> Column:
+def stub_of(rules: Sequence[Rule]) -> Column:
+    """The rule at position `rule_no`, with its stub response, as a struct."""
     rows = [
         {**asdict(rule), "response_body": b64encode(rule.response_body or b"").decode()}
         for rule in rules
     ]
-    return constant(rows, f"array<struct<{SCHEMAS['intercept_rules']}>>")
-
-
-def stub_of(rules: Sequence[Rule]) -> Column:
-    """The rule at position `rule_no`, with its stub response, as a struct."""
-    return F.get(_as_array(rules), F.col("rule_no"))
+    return F.get(constant(rows, f"array<struct<{SCHEMAS['intercept_rules']}>>"), "rule_no")
 
 
 def rule_usage(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:

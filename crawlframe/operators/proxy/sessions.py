@@ -120,7 +120,9 @@ def as_state(restored: DataFrame) -> SessionState:
 def missed_exchanges(outcomes: DataFrame, requests: DataFrame, results: DataFrame) -> DataFrame:
     """The cache misses that have a session, materialized as input for `advance_state`."""
     missed = outcomes.where(F.col("outcome").isin(*_MISSED)).select("rid", "outcome")
-    exchanges = cookies.with_set_cookies(requests.where(has_session()).select(*EXCHANGE_COLUMNS), results)
+    exchanges = cookies.with_set_cookies(
+        requests.where(has_session()).select(*EXCHANGE_COLUMNS), results
+    )
     received = F.when(F.col("outcome") == "fetched", F.col("set_cookies")).alias("set_cookies")
     return materialize(exchanges.join(missed, "rid").select(*EXCHANGE_COLUMNS, received))
 
@@ -154,8 +156,8 @@ def advance_state(
         return SessionState(identities, writes)
 
     touched = exchanges.select(*SESSION_KEY).distinct()
-    known = saved.identities.join(touched, list(SESSION_KEY), "semi").withColumn("new", F.lit(False))
-    both = known.unionByName(identities.withColumn("new", F.lit(True)))
+    known = saved.identities.join(touched, list(SESSION_KEY), "semi")
+    both = known.withColumn("new", F.lit(0)).unionByName(identities.withColumn("new", F.lit(1)))
     merged = oldest(both, SESSION_KEY, ["new"], F.sum("requests").alias("total"))
     return SessionState(
         merged.withColumn("requests", F.col("total")).drop("new", "total"),

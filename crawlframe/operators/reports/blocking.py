@@ -60,7 +60,9 @@ def proxy_bans(log: DataFrame, min_streak: int = 3) -> DataFrame:
         .distinct()
     )
     rows = fetches.where(F.col("proxy_host").isNotNull())
-    rows = Timeline(fetches, ["host"], REQUEST_ORDER).scan(rows, successes=count_after(is_success()))
+    rows = Timeline(fetches, ["host"], REQUEST_ORDER).scan(
+        rows, successes=count_after(is_success())
+    )
     rows = Timeline(fetches, pair, REQUEST_ORDER).scan(rows, unblocked=count_after(~is_blocked()))
     # All of a proxy's own fetches in its final streak are blocked, so any success is another's.
     return (
@@ -160,7 +162,9 @@ def host_peak_rate(log: DataFrame, window_s: int = 60, fast_above: int = 10) ->
     # An attempt raises the load at its own time and lowers it again one window later.
     steps = attempts.distinct().withColumn("step", F.explode(F.lit([1, -1])))
     arrives = F.col("step") > 0
-    time = F.timestamp_micros(F.unix_micros("ts") + F.when(arrives, 0).otherwise(window_s * SECOND_US))
+    time = F.timestamp_micros(
+        F.unix_micros("ts") + F.when(arrives, 0).otherwise(window_s * SECOND_US)
+    )
     instants = steps.groupBy("host", time.alias("ts")).agg(
         F.sum("step").alias("change"),
         F.count_if(arrives).alias("attempts"),

@@ -22,7 +22,7 @@ from crawlframe.sources.scratch import materialize
 
 
 def freshness_sweep(log: DataFrame, limits_s: Sequence[int]) -> DataFrame:
-    """The hits and bytes that each age limit would have saved each instance on its logged traffic."""
+    """The hits and bytes that each age limit would have saved each instance."""
     limits = F.explode(F.lit(list(limits_s)).cast("array<bigint>")).alias("max_age_s")
     response = as_entry("ts", "response_length").alias("response")
     answered = log.where(is_answered()).select(*CACHE_KEY, *REQUEST_ORDER, response)

@@ -31,7 +31,9 @@ def retry_queue(log: DataFrame, settings: ProxySettings = DEFAULT_SETTINGS) -> D
         F.min(F.when(~is_success(), F.col("ts"))).alias("failing_since"),
         F.max(F.when(is_success(), F.col("ts"))).alias("last_success_at"),
     ).where(F.col("failures") > 0)
-    sent = log.where(~is_success()).select("rid", "method", "url", "request_headers", "request_body")
+    sent = log.where(~is_success()).select(
+        "rid", "method", "url", "request_headers", "request_body"
+    )
     logged_headers = headers.from_json("request_headers")
     return failing.join(sent.distinct(), "rid").select(
         *CACHE_KEY,
@@ -42,7 +44,9 @@ def retry_queue(log: DataFrame, settings: ProxySettings = DEFAULT_SETTINGS) -> D
         "failures",
         "failing_since",
         "last_success_at",
-        headers.with_header(logged_headers, settings.headers.max_age_s, F.lit("now")).alias("headers"),
+        headers.with_header(
+            logged_headers, settings.headers.max_age_s, F.lit("now")
+        ).alias("headers"),
         F.col("request_body").alias("body"),
     )
 
@@ -109,7 +113,8 @@ def failure_sample(log: DataFrame, per_group: int = 5, seed: int = 0) -> DataFra
     failed = failed.distinct()
     # Spark applies this limit in every task before the shuffle, so a large group stays spread out.
     lottery = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "rid"), "rid")
-    drawn = failed.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_group)
+    ranked = failed.withColumn("draw", F.row_number().over(lottery))
+    drawn = ranked.where(F.col("draw") <= per_group)
     sizes = failed.groupBy(*group).agg(F.count("*").alias("group_size"))
     return drawn.join(sizes, group).select("rid", *group, "url", "group_size")
 

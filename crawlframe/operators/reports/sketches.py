@@ -80,7 +80,9 @@ def _filter_place(words: int) -> list[Column]:
     picks = F.xxhash64(F.lit("bits"), *CACHE_KEY)
     bits = [
         F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright(picks, 6 * n).bitwiseAND(63).cast("int")
+            "shiftleft",
+            F.lit(1).cast("long"),
+            F.shiftright(picks, 6 * n).bitwiseAND(63).cast("int"),
         )
         for n in range(_BITS_SET)
     ]
@@ -92,7 +94,7 @@ def _filter_place(words: int) -> list[Column]:
 
 
 def build_key_filter(versions: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the cache's keys, as (shard, words) rows that no task holds whole."""
+    """A blocked Bloom filter of the cache's keys, as (shard, words) rows of bounded size."""
     keys = materialize(versions.select(*CACHE_KEY).distinct())
     words = math.ceil(row_count(keys) * _BITS_PER_KEY / 64) + 1
     blank = versions.sparkSession.range(words).select(
@@ -134,7 +136,9 @@ def instance_overlap(log: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     joined = pairs
     for side, other in (("a", "b"), ("b", "a")):
         named = signatures.toDF(*(f"{name}_{side}" for name in signatures.columns))
-        joined = Lookup(pairs, [f"instance_{side}"]).join(joined, named, "inner", f"instance_{other}")
+        joined = Lookup(pairs, [f"instance_{side}"]).join(
+            joined, named, "inner", f"instance_{other}"
+        )
 
     limit = F.least("limit_a", "limit_b")
     either = F.filter(F.array_union("hashes_a", "hashes_b"), lambda value: value <= limit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import headers
 from crawlframe.functions.columns import all_of, non_empty, or_else, sum_if
-from crawlframe.functions.responses import is_answered, is_success, known_bytes
+from crawlframe.functions.responses import is_answered, known_bytes
 from crawlframe.functions.times import SECOND_US, micros_between, utc_day
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, sum_after, sum_before
@@ -104,7 +104,9 @@ def fetch_timing(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Exact latency percentiles per host, and the most fetches that were in flight at once."""
     answered = requests.select("rid", "host", "ts").distinct().join(first_responses(results), "rid")
     latency = micros_between("ts", "response_ts").alias("latency")
-    fetches = materialize(answered.select("host", "ts", "response_ts", latency).where("latency > 0"))
+    fetches = materialize(
+        answered.select("host", "ts", "response_ts", latency).where("latency > 0")
+    )
     return _latency_percentiles(fetches).join(_peak_in_flight(fetches), "host")
 
 

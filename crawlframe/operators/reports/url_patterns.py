@@ -62,8 +62,12 @@ def _templates(paths: DataFrame, min_variety: int) -> DataFrame:
     counted = Lookup(segments, [*place, "word"]).join(segments, uses, "inner", spread_by="path")
     counted = Lookup(segments, place).join(counted, variety, "inner", spread_by="path")
 
-    varies = (F.col("variety") >= min_variety) & (F.col("uses") < min_variety) & (F.col("word") != "")
-    fixed = F.when(varies, F.regexp_extract("word", r"\.[A-Za-z0]{1,5}\z", 0)).otherwise(F.col("word"))
+    varies = (
+        (F.col("variety") >= min_variety) & (F.col("uses") < min_variety) & (F.col("word") != "")
+    )
+    fixed = F.when(
+        varies, F.regexp_extract("word", r"\.[A-Za-z0]{1,5}\z", 0)
+    ).otherwise(F.col("word"))
     piece = F.struct(
         "pos",
         F.concat_ws("", F.when(varies, "{name}"), F.replace(fixed, F.lit("0"), F.lit("{n}"))),

@@ -1,6 +1,7 @@
 -- The items in the cache entries that are well-formed JSON with status 200.
 WITH bodies AS (
-    SELECT instance, gid, rid, try_cast(try(decode(response_body)) AS JSON) -> '$.items[*]' AS items,
+    SELECT instance, gid, rid,
+        try_cast(try(decode(response_body)) AS JSON) -> '$.items[*]' AS items,
         [h.value FOR h IN response_headers IF lower(h.name) = 'content-type'][1] AS content_type
     FROM ${current_entries}
     WHERE status_code = 200

@@ -19,7 +19,11 @@ from crawlframe.sources.tables import Table
 
 
 def cache_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each queued request against the cache, under its own freshness and failure options."""
+    """Tell for each queued request whether the stored cache can serve it, or why not.
+
+    Only a key's newest version counts, and each request sets its own age limit and says whether a
+    cached failure will do.
+    """
     requests, versions = read_tables(spark, data_dir, "queued_requests", "cache_versions")
     found = cache.look_up(requests.select(*cache.LOOKUP_COLUMNS), versions)
     entry_rid = F.col("entry.rid").alias("entry_rid")
@@ -27,12 +31,19 @@ def cache_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the response that the cache held for a fingerprint at a given time."""
+    """Travel back to what the cache held when a scraper went wrong.
+
+    Each lookup with a gid gets the version in force at its time, and when the next one came.
+    """
     return cache.look_up_as_of(*read_tables(spark, data_dir, "log_lookups", "cache_versions"))
 
 
 def cache_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add fetched responses to a written copy of the cache. Storing them again adds nothing."""
+    """Store fetched responses as new versions in a written copy of the cache.
+
+    Older versions stay, and storing a response twice adds nothing. The result has each key's entry
+    and whether it is new, replaced or as before.
+    """
     versions, requests, results = read_tables(
         spark, data_dir, "cache_versions", "queued_requests", "fetch_results"
     )
@@ -46,49 +57,83 @@ def cache_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def cache_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_days: int = 7
 ) -> DataFrame:
-    """Write a smaller cache table that still answers every lookup of its last `keep_days` days."""
+    """Write a smaller cache that still answers any lookup of its last `keep_days` days.
+
+    Every key keeps at least one version, and the input table is left alone. The result lists the
+    versions that were kept.
+    """
     table = Table(spark, f"{output_folder(spark, output_dir)}/compacted_cache")
     kept = table.replace(cache.compact(read_table(spark, data_dir, "cache_versions"), keep_days))
-    sized = kept.select("rid", *CACHE_KEY, "stored_at", body_size("response_body").alias("body_bytes"))
+    sized = kept.select(
+        "rid", *CACHE_KEY, "stored_at", body_size("response_body").alias("body_bytes")
+    )
     counted = Timeline(kept, CACHE_KEY, VERSION_ORDER).scan(sized, newer=count_after())
     is_current = (F.col("newer") == 0).alias("is_current")
     return counted.select("rid", *CACHE_KEY, "stored_at", is_current, "body_bytes")
 
 
 def fresh_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate a crawl archive: drop each request that the last kept response would serve."""
-    return outcomes.drop_fresh_repeats(*read_tables(spark, data_dir, "queued_requests", "fetch_results"))
+    """Find the fetches in a crawl archive that a cache would have spared.
+
+    A request is dropped, and pointed at its source, if the last kept response of its fingerprint
+    was still good enough for it.
+    """
+    return outcomes.drop_fresh_repeats(
+        *read_tables(spark, data_dir, "queued_requests", "fetch_results")
+    )
 
 
 def freshness_sweep(
     spark: SparkSession, data_dir: str, limits_s: Sequence[int] = (60, 3_600, 86_400, 604_800)
 ) -> DataFrame:
-    """Compare freshness limits by the hits and bytes each would have saved on logged traffic."""
+    """Help choose an age limit by rerunning logged traffic under several.
+
+    One row per instance and limit has the hits and the bytes saved.
+    """
     return caching.freshness_sweep(read_table(spark, data_dir, "request_log"), limits_s)
 
 
 def fingerprint_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find requests that miss the cache only because their headers or agent type vary."""
+    """Explain why equal-looking requests do not share a cache entry.
+
+    One row per method, URL and body with several fingerprints names the headers that differ.
+    """
     return caching.fingerprint_splits(read_table(spark, data_dir, "queued_requests"))
 
 
 def cross_session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cache hits that handed one session's response to another caller."""
+    """Reveal where the shared cache leaked one session's response to someone else.
+
+    Each such hit comes with the fetch it got and the number of cookies that it exposed.
+    """
     return caching.cross_session_hits(read_table(spark, data_dir, "request_log"))
 
 
 def content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn cache versions into periods in which a response stayed the same."""
+    """Show when each cached page really changed.
+
+    One row per stretch of equal bodies has its time span and the bytes that refetching it wasted.
+    """
     return caching.content_changes(read_table(spark, data_dir, "cache_versions"))
 
 
 def cache_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the cache and the log against each other after a crash."""
+    """List the damage after a crash: where the cache and the log contradict each other.
+
+    Findings are fetches never stored, versions never logged, and hits with no entry or a different
+    one.
+    """
     return caching.audit(*read_tables(spark, data_dir, "request_log", "cache_versions"))
 
 
-def api_items_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten cached JSON answers into one row per item, and quarantine the unreadable ones."""
+def api_items_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Get the items of JSON endpoints out of the cache instead of calling them again.
+
+    There is one row per element of `items` in each current entry. Bodies that cannot be read are
+    written to a quarantine.
+    """
     responses = materialize(caching.json_responses(read_table(spark, data_dir, "cache_versions")))
     quarantine = Table(spark, f"{output_folder(spark, output_dir)}/unreadable_responses")
     quarantine.replace(caching.unreadable_json(responses))

@@ -18,8 +18,8 @@ SELECT instance, dt,
     coalesce(logged.failed, 0) AS logged_failed,
     coalesce(reported.hits, 0)::BIGINT AS reported_hits,
     coalesce(logged.hits, 0) AS logged_hits,
-    (reported_requests, reported_failed, reported_hits) = (logged_requests, logged_failed, logged_hits)
-        AS agrees,
+    (reported_requests, reported_failed, reported_hits)
+        = (logged_requests, logged_failed, logged_hits) AS agrees,
     (sum(reported_requests - logged_requests) OVER (PARTITION BY instance ORDER BY dt))::BIGINT
         AS running_gap
 FROM reported FULL JOIN logged USING (instance, dt)

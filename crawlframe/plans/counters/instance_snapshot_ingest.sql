@@ -5,8 +5,9 @@ WITH fields AS (
         try_cast(if(field.type LIKE '%BIGINT', field.value, NULL) AS BIGINT) AS number,
         coalesce(
             try(make_timestamptz(number * if(number >= 32535216000, 1000, 1000000))),
-            try_cast(regexp_extract(text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$')
-                AS TIMESTAMPTZ)
+            try_cast(regexp_extract(
+                text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$'
+            ) AS TIMESTAMPTZ)
         ) AS instant
     FROM instance_feed, json_each(try_cast(payload AS JSON)) AS field
 ), snapshots AS (

@@ -18,11 +18,17 @@ from crawlframe.sources.tables import Table, UpsertTable, run_together
 def instance_snapshot_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert each instance's newest counter snapshot, and quarantine unusable payloads."""
+    """Keep a table of instances with their lifetime counters, from a feed of JSON snapshots.
+
+    Times may be epoch seconds, milliseconds or RFC 3339 text. The newest snapshot wins whenever it
+    arrives, and unusable payloads are quarantined.
+    """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "instance_feed")
     instances = UpsertTable(spark, f"{out}/instances", counters.newest_snapshots)
     parsed = counters.parse_snapshots(feed)
-    unusable = parsed.where(F.col("reject_reason").isNotNull()).select(*feed.columns, "reject_reason")
+    unusable = parsed.where(F.col("reject_reason").isNotNull()).select(
+        *feed.columns, "reject_reason"
+    )
     run_together(
         spark,
         partial(instances.upsert, counters.current_snapshots(parsed)),
@@ -32,27 +38,44 @@ def instance_snapshot_ingest(
 
 
 def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the dashboard totals: each instance's last snapshot plus the counts that came after."""
+    """Bring each instance's counters up to date for the dashboard.
+
+    Flushes after the last snapshot are added to it, without counting a resent one twice.
+    """
     feed, flushes = read_tables(spark, data_dir, "instance_feed", "counter_flushes")
     snapshots = materialize(counters.current_snapshots(counters.parse_snapshots(feed)))
     return counters.dashboard_totals(snapshots, flushes)
 
 
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the counts that instances reported with the counts in the log, day by day."""
-    return traffic.reconcile_counters(*read_tables(spark, data_dir, "counter_flushes", "request_log"))
+    """Check the counters that instances reported against their own logs.
+
+    One row per instance and day has both sides and the gap that has built up.
+    """
+    return traffic.reconcile_counters(
+        *read_tables(spark, data_dir, "counter_flushes", "request_log")
+    )
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report logged traffic by instance, host and day, with subtotals and a grand total."""
+    """Sum up logged traffic at four levels: day, host, instance and everything.
+
+    Distinct fingerprints are exact at every level.
+    """
     return traffic.traffic_rollup(read_table(spark, data_dir, "request_log"))
 
 
 def bandwidth_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of content cost each instance its bandwidth, and what the cache saved."""
+    """Show where each instance's bandwidth goes, by media type.
+
+    Bytes that were fetched stand next to those that the cache saved.
+    """
     return traffic.bandwidth_report(read_table(spark, data_dir, "request_log"))
 
 
 def fetch_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per host how long fetches take and how many are in flight at once."""
+    """Profile the speed of each host and the load that the crawl puts on it.
+
+    One row per host has exact latency percentiles, timeouts and the most concurrent fetches.
+    """
     return traffic.fetch_timing(*read_tables(spark, data_dir, "queued_requests", "fetch_results"))

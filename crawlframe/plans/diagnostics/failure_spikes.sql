@@ -9,7 +9,8 @@ WITH codes AS (
 )
 SELECT today.host, today.dt, today.attempts, today.bad, sum(base.attempts)::BIGINT AS base_attempts,
     sum(base.bad)::BIGINT AS base_bad, today.top_code
-FROM days AS today JOIN days AS base ON base.host = today.host AND today.dt - base.dt BETWEEN 1 AND 7
+FROM days AS today JOIN days AS base
+    ON base.host = today.host AND today.dt - base.dt BETWEEN 1 AND 7
 GROUP BY ALL
 HAVING today.attempts >= 5 AND base_attempts >= 10
     AND 4 * today.bad * base_attempts >= today.attempts * (4 * base_bad + base_attempts)

@@ -1,7 +1,8 @@
 -- The attempts on each host by how many fell into the minute that ends with them.
 WITH loads AS (
     SELECT host, ts, status_code = 429 AS throttled,
-        count(*) OVER (PARTITION BY host ORDER BY epoch_us(ts) RANGE 59999999 PRECEDING) AS in_minute
+        count(*) OVER (PARTITION BY host ORDER BY epoch_us(ts) RANGE 59999999 PRECEDING)
+            AS in_minute
     FROM ${attempts}
     WHERE NOT cache_hit
 )

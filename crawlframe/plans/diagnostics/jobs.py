@@ -13,33 +13,46 @@ from crawlframe.sources.tables import Table
 
 
 def block_episodes(spark: SparkSession, data_dir: str, min_fetches: int = 3) -> DataFrame:
-    """Find the stretches in which a site blocked or throttled an instance."""
+    """List the times when a host kept answering an instance with 403 or 429.
+
+    An episode is an unbroken run of `min_fetches` or more, and comes with the time of recovery.
+    """
     return blocking.block_episodes(read_table(spark, data_dir, "request_log"), min_fetches)
 
 
 def proxy_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each upstream proxy by how its attempts ended, to find the ones worth replacing."""
+    """Score every upstream proxy, listed or merely seen, by how its attempts ended."""
     log, lines = read_tables(spark, data_dir, "request_log", "config_lines")
     return blocking.proxy_health(log, list_entries(lines, "proxies").toDF("proxy_url"))
 
 
 def proxy_bans(spark: SparkSession, data_dir: str, min_streak: int = 3) -> DataFrame:
-    """Find proxies that a site keeps refusing while it goes on serving others."""
+    """Spot the proxies that a host has singled out.
+
+    The host has refused the proxy's last `min_streak` or more fetches, and served another since.
+    """
     return blocking.proxy_bans(read_table(spark, data_dir, "request_log"), min_streak)
 
 
 def user_agent_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which user agents get blocked more often than the sites they visit would explain."""
+    """Spot the user agents that attract blocks.
+
+    Blocks are set against those expected from the hosts that the agent went to, so a ratio above 1
+    points at the agent itself.
+    """
     return blocking.user_agent_health(read_table(spark, data_dir, "request_log"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each named session, and show whether it kept one proxy and one user agent."""
+    """Describe each session's traffic, and flag those whose proxy or user agent drifted."""
     return blocking.session_summary(read_table(spark, data_dir, "request_log"))
 
 
 def host_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hardest minute that each site was hit, to tune request rates."""
+    """Show whether crawling a host fast gets the crawler throttled.
+
+    One row per host has its busiest minute, and the 429s among fast and among slow attempts.
+    """
     return blocking.host_peak_rate(read_table(spark, data_dir, "request_log"))
 
 
@@ -49,27 +62,43 @@ def retry_queue(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Write out the requests whose last attempt went wrong, ready to be sent again."""
+    """Queue up every request whose latest attempt failed.
+
+    The written queue has headers and bodies, and asks the proxy to skip the cache.
+    """
     queue = failures.retry_queue(read_table(spark, data_dir, "request_log"), settings)
     table = Table(spark, f"{output_folder(spark, output_dir)}/retry_queue")
     return table.replace(queue).drop("headers", "body")
 
 
 def failure_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every failed attempt, find the last good cached response and the next success."""
-    return failures.failure_postmortem(*read_tables(spark, data_dir, "request_log", "cache_versions"))
+    """Frame each failed attempt by the last good response and the next successful fetch.
+
+    That shows what the page used to look like, and how long the trouble lasted.
+    """
+    return failures.failure_postmortem(
+        *read_tables(spark, data_dir, "request_log", "cache_versions")
+    )
 
 
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a host failed far more often than in the week before."""
+    """Point out the days when a host's failure share jumped above that of the week before.
+
+    Each comes with its most common bad status.
+    """
     return failures.failure_spikes(read_table(spark, data_dir, "request_log"))
 
 
-def failure_sample(spark: SparkSession, data_dir: str, per_group: int = 5, seed: int = 0) -> DataFrame:
-    """Draw a fair, repeatable sample of each kind of failure on each host, to look at by hand."""
+def failure_sample(
+    spark: SparkSession, data_dir: str, per_group: int = 5, seed: int = 0
+) -> DataFrame:
+    """Pick a few failed attempts of every host and status to look at by hand.
+
+    Each attempt has the same chance, and the same `seed` picks the same ones.
+    """
     return failures.failure_sample(read_table(spark, data_dir, "request_log"), per_group, seed)
 
 
 def crawl_week_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the last week's crawl with the week before."""
+    """Tell which requests appeared, vanished, broke, recovered or changed in the last week."""
     return failures.week_diff(read_table(spark, data_dir, "request_log"))

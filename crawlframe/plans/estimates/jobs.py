@@ -20,44 +20,61 @@ from crawlframe.sources.tables import Table
 def approx_distinct_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each instance's different requests per day, week and so far, from saved summaries."""
+    """Estimate the variety of each instance's requests per day, per week and to date.
+
+    A small summary per day is saved, and longer spans are merged from these without the log.
+    """
     summaries = sketches.daily_summaries(read_table(spark, data_dir, "request_log"))
     table = Table(spark, f"{output_folder(spark, output_dir)}/daily_summaries")
     return sketches.distinct_requests(table.replace(summaries))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual and extreme response sizes per host."""
+    """Estimate each host's median, 90th and 99th percentile of response size."""
     return sketches.size_quantiles(read_table(spark, data_dir, "request_log"))
 
 
 def hot_urls(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
-    """Find the URLs that take a large share of all traffic, as candidates for stubbing."""
+    """List the URLs with at least one in `one_in` of all attempts, which stubs would help most."""
     return sketches.hot_urls(read_table(spark, data_dir, "request_log"), one_in)
 
 
 def cache_membership_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a compact filter of the cache's keys, and ask it which queued requests may be cached."""
+    """Save a Bloom filter of the cache's keys, and ask it about the queued requests.
+
+    At under two bytes per key, it lets fetchers skip the cache for requests that are surely not in
+    it.
+    """
     versions, requests = read_tables(spark, data_dir, "cache_versions", "queued_requests")
     table = Table(spark, f"{output_folder(spark, output_dir)}/key_filter")
     return sketches.probe_key_filter(requests, table.replace(sketches.build_key_filter(versions)))
 
 
 def instance_overlap(spark: SparkSession, data_dir: str, min_overlap: float = 0.1) -> DataFrame:
-    """Estimate which instances crawl the same URLs and would gain from sharing a cache."""
+    """Find pairs of instances that visit the same URLs, and so could share a cache."""
     return sketches.instance_overlap(read_table(spark, data_dir, "request_log"), min_overlap)
 
 
 def url_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each site's URL templates, and propose rules for those that waste bytes or always fail."""
+    """Suggest new rules from the URL templates in the log.
+
+    One row per site and template has its traffic, a matching pattern, and whether to stub, deny or
+    keep it.
+    """
     log, rules = read_tables(spark, data_dir, "request_log", "intercept_rules")
     return url_patterns.discover_url_patterns(log, load_rules(rules))
 
 
-def block_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn how likely a fetch is to be blocked, save the model and score the last week's fetches."""
+def block_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict which fetches will be blocked, from who sends them and what just happened.
+
+    The model is fitted on all but the log's last seven days and saved. The result scores those
+    days.
+    """
     log = read_table(spark, data_dir, "request_log")
     features, held_out = block_risk.fetch_features(log), in_last_days(log, "ts", 7)
     model = block_risk.fit_block_risk(features.where(~held_out))
@@ -68,9 +85,10 @@ def block_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def challenge_page_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from hand labels to spot bot checks, save the model and score all pages with status 200.
+    """Recognize bot checks that hide behind status 200.
 
-    The last week's pages are held out from fitting.
+    The model is fitted on hand-labelled pages from before the last seven days and saved. The result
+    scores every page with that status.
     """
     pages = read_table(spark, data_dir, "crawled_pages")
     served = pages.where(F.col("status_code") == 200)
@@ -81,8 +99,14 @@ def challenge_page_classifier(
     return challenge_pages.score_challenges(model, shown).distinct()
 
 
-def fetch_time_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn how long fetches take, save the model and predict the last day's requests."""
+def fetch_time_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict how long queued requests will take.
+
+    The model is fitted on all but the last day and saved. The result has that day's predictions
+    next to the real times.
+    """
     requests, results = read_tables(spark, data_dir, "queued_requests", "fetch_results")
     timed = materialize(fetch_time.with_latency(fetch_time.describe_requests(requests), results))
     held_out = in_last_days(requests, "ts", 1)
@@ -93,15 +117,18 @@ def fetch_time_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def change_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how often each host's content changes, and the freshness limit that suits it."""
+    """Estimate how many times a day each host's content changes.
+
+    `max_age_s` is the age limit under which nine in ten cached responses are still current.
+    """
     return change_rate.change_rates(read_table(spark, data_dir, "cache_versions"))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each instance's daily fetches for the next week, to budget proxies."""
+    """Project each instance's fetches over the next seven days, to plan proxy capacity."""
     return forecast.forecast_fetches(read_table(spark, data_dir, "request_log"))
 
 
 def host_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Group hosts by how they treat the crawler, so that each group can share its settings."""
+    """Sort hosts into groups that behave alike and can share retry and cache settings."""
     return cluster_hosts(read_table(spark, data_dir, "request_log"), clusters)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,20 @@ def stream_serve_requests(
     data_dir: str,
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
-    pools: Identities | None = None,
+    with_sessions: bool = False,
 ) -> DataFrame:
-    """Run the whole proxy job on a stream of captures, and give each instance's final counters."""
+    """Run the proxy on captures as they arrive, and return each instance's counters.
+
+    What one batch fetches serves the later ones. `with_sessions` also loads the configured proxies
+    and user agents and keeps sessions, as `serve_requests` does.
+    """
     rules, versions = read_tables(spark, data_dir, "intercept_rules", "cache_versions")
     out = output_folder(spark, output_dir)
-    job = ProxyJob(spark, out, load_rules(rules), pools or Identities(), settings)
+    if with_sessions:
+        pools = load_identities(read_table(spark, data_dir, "config_lines"))
+    else:
+        pools, settings = Identities(), replace(settings, sessions_enabled=False)
+    job = ProxyJob(spark, out, load_rules(rules), pools, settings)
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(job.follow, versions=versions, read_results=results)
     times = {"raw_requests": captures.capture_time()}
@@ -58,7 +67,10 @@ def stream_serve_requests(
 
 
 def stream_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label each arriving request a hit or a miss against a cache that starts from the stored one."""
+    """Judge arriving requests against a cache that their own misses keep filling.
+
+    It starts as the stored cache. There is one verdict per rid.
+    """
     out, versions = output_folder(spark, output_dir), read_table(spark, data_dir, "cache_versions")
     cache = LiveCache(spark, out)
     results = partial(read_table, spark, data_dir, "fetch_results")
@@ -68,8 +80,13 @@ def stream_cache(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return cache.verdicts.read().select("rid", *CACHE_KEY, "verdict", "entry_rid")
 
 
-def stream_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of current cache entries from stored responses that arrive late and twice."""
+def stream_cache_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Maintain the newest version of every cache key while versions stream in.
+
+    Order and repeats make no difference to the table.
+    """
     out = output_folder(spark, output_dir)
     entries = CurrentEntries(spark, out)
     Backfill(spark, data_dir, out).in_any_order("cache_versions", entries.follow)
@@ -87,7 +104,7 @@ def stream_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Carry each session's identity and cookies across batches of live traffic."""
+    """Give arriving requests the proxy and cookies of their session, across batches."""
     pools = load_identities(read_table(spark, data_dir, "config_lines"))
     out = output_folder(spark, output_dir)
     sessions = LiveSessions(spark, out, pools, seed)
@@ -100,8 +117,13 @@ def stream_sessions(
     )
 
 
-def stream_log_attach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pair live requests with their responses, or give them up after the client's timeout."""
+def stream_log_attach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join the stream of requests to the stream of fetch results.
+
+    Every request is logged once: with its first response within 120 seconds, or as timed out.
+    """
     out = output_folder(spark, output_dir)
     pairing = ResponsePairing(spark, out)
     times = {"queued_requests": F.col("ts"), "fetch_results": F.col("response_ts")}
@@ -114,7 +136,10 @@ def stream_log_attach(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_counter_deltas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Emit each instance's counters for every five seconds of event time that had traffic."""
+    """Count arriving log rows per instance in five-second windows of their own time.
+
+    A late row corrects the window it belongs to.
+    """
     deltas = LiveTable(spark, output_folder(spark, output_dir), ["instance", "window_end"])
     return _filled(spark, deltas, data_dir, "request_log", aggregates.counter_deltas)
 
@@ -122,7 +147,10 @@ def stream_counter_deltas(
 def stream_counter_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep running totals per instance on top of the snapshots that the first run started from."""
+    """Keep each instance's lifetime counters current as log rows arrive.
+
+    They build on the snapshots that the first run started from.
+    """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "instance_feed")
     start, totals = Table(spark, f"{out}/starting_snapshots"), LiveTable(spark, out, ["instance"])
     start.append(counters.current_snapshots(counters.parse_snapshots(feed)), "start")
@@ -132,8 +160,13 @@ def stream_counter_totals(
     return _filled(spark, totals, data_dir, "request_log", aggregate)
 
 
-def stream_block_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of the ten-minute windows in which a site blocked most of an instance's fetches."""
+def stream_block_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Alert while a host is blocking most of an instance's fetches.
+
+    Windows are ten minutes long and overlap by half. Late rows can withdraw an alert.
+    """
     key = ["instance", "host", "window_start"]
     alerts = LiveTable(spark, output_folder(spark, output_dir), key)
     return _filled(spark, alerts, data_dir, "request_log", aggregates.block_alerts)
@@ -142,6 +175,9 @@ def stream_block_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_link_discovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a queue of the URLs that arriving pages link to and that nobody has fetched."""
+    """Grow a to-do list of URLs from the links on arriving pages.
+
+    A URL leaves the list when its own page comes in.
+    """
     queue = LiveTable(spark, output_folder(spark, output_dir), ["url"])
     return _filled(spark, queue, data_dir, "crawled_pages", aggregates.link_queue)

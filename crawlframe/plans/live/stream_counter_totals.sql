@@ -5,7 +5,8 @@ WITH joined AS (
 )
 SELECT instance,
     coalesce(max(requests), 0) + count(*) FILTER (counts) AS requests,
-    coalesce(max(successful_requests), 0) + count(*) FILTER (counts AND good) AS successful_requests,
+    coalesce(max(successful_requests), 0) + count(*) FILTER (counts AND good)
+        AS successful_requests,
     coalesce(max(failed_requests), 0) + count(*) FILTER (counts AND NOT good) AS failed_requests,
     coalesce(max(intercepted_requests), 0) AS intercepted_requests,
     coalesce(max(cache_hits), 0) + count(*) FILTER (counts AND cache_hit) AS cache_hits,

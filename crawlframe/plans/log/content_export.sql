@@ -1,6 +1,7 @@
 -- The answered log rows that a lookup names by rid, or as the newest of a gid.
 WITH answered AS (
-    SELECT *, row_number() OVER (PARTITION BY instance, gid ORDER BY ts DESC, rid DESC) = 1 AS newest
+    SELECT *,
+        row_number() OVER (PARTITION BY instance, gid ORDER BY ts DESC, rid DESC) = 1 AS newest
     FROM (SELECT DISTINCT * FROM request_log WHERE status_code IS NOT NULL)
 ), selected AS (
     SELECT * FROM answered SEMI JOIN log_lookups USING (instance, rid)

@@ -40,7 +40,10 @@ def _working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def log_search(spark: SparkSession, data_dir: str, filters: LogFilter = WIKI_FETCHES) -> DataFrame:
-    """Filter the log by any mix of size, time, URL, status, fingerprint, session, cache and method."""
+    """Return all logged attempts that pass a `LogFilter`.
+
+    The filters are pushed down to the files, and the result is not limited.
+    """
     found = search.search(read_table(spark, data_dir, "request_log"), filters)
     return found.select("rid", "instance", "ts", "url", "status_code", "response_length").distinct()
 
@@ -48,29 +51,57 @@ def log_search(spark: SparkSession, data_dir: str, filters: LogFilter = WIKI_FET
 def log_page(
     spark: SparkSession, data_dir: str, filters: LogFilter = MISSES, size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Cut each instance's filtered log into pages, with the cursors that `fetch_page` takes."""
-    return search.page_index(search.search(read_table(spark, data_dir, "request_log"), filters), size)
+    """Index the pages of each instance's filtered log, newest first.
+
+    Every page comes with the cursors by which `fetch_page` gets its neighbours.
+    """
+    return search.page_index(
+        search.search(read_table(spark, data_dir, "request_log"), filters), size
+    )
 
 
 def log_browse(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Answer a table of log searches, each with its own filters and cursor, with one page each."""
+    """Serve many users' log searches at once, one page each.
+
+    A search has its own filters and cursor, and `has_more` tells whether another page follows.
+    """
     return browse.browse(*read_tables(spark, data_dir, "log_lookups", "request_log"), size)
 
 
 def log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the readable log report, with one line per attempt."""
+    """Format the log for people to read.
+
+    Every attempt gets a short name, a short fingerprint, a readable size and time, and a summary
+    line.
+    """
     return views.listing(read_table(spark, data_dir, "request_log"))
 
 
 def log_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up request ids in the log and decode their headers, options and session."""
+    """Open single attempts by rid, with the main facts decoded from their JSON.
+
+    Damaged JSON gives empty values rather than an error, and an unknown rid is marked as not found.
+    """
     return views.details(*read_tables(spark, data_dir, "log_lookups", "request_log"))
 
 
+def log_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all headers and session cookies of the attempts that are looked up by rid.
+
+    There is one row per value, which is what it takes to compare a blocked request with one that
+    got through. A cookie's name is preceded by its host.
+    """
+    return views.header_rows(*read_tables(spark, data_dir, "log_lookups", "request_log"))
+
+
 def log_triage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, only_2xx: bool = False
 ) -> DataFrame:
-    """Show per host what went wrong and when, and write out the attempts that did."""
+    """Break the log down by host and status, to see what needs attention first.
+
+    The failed and unanswered attempts are also written out. With `only_2xx`, redirects and 404
+    count as failures too.
+    """
     log = read_table(spark, data_dir, "request_log")
     problems = Table(spark, f"{output_folder(spark, output_dir)}/problem_attempts")
     problems.replace(views.problem_attempts(log, only_2xx))
@@ -78,12 +109,19 @@ def log_triage(
 
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the timeline of every fingerprint and session."""
+    """Put every attempt in context: what happened just before it.
+
+    Its number, the previous status and the pause are given within its fingerprint and its session.
+    """
     return views.history(read_table(spark, data_dir, "request_log"))
 
 
 def content_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the stored responses that users ask for, and list the lookups that found none."""
+    """Hand out stored responses, byte for byte, so that a failed scrape can be reproduced.
+
+    A lookup names an attempt, or a fingerprint for its newest response. Lookups that find nothing
+    are written to a list of their own.
+    """
     out = output_folder(spark, output_dir)
     lookups, log = read_tables(spark, data_dir, "log_lookups", "request_log")
     selected, found = materialize(views.select_responses(lookups, log)), F.col("rid").isNotNull()
@@ -99,7 +137,11 @@ def content_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 def log_attach_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Complete the rows of a written copy of the log whose response came after they were logged."""
+    """Fill in the responses that arrived after their attempt was logged.
+
+    This works on a written copy of the log and never changes an answered row. The result says for
+    each rid whether it was kept, completed, failed or is still pending.
+    """
     earlier, results = read_tables(spark, data_dir, "request_log", "fetch_results")
     log = _working_copy(spark, data_dir, output_dir)
     completed = materialize(entries.completed_rows(log.read(), results))
@@ -111,7 +153,11 @@ def log_attach_responses(
 def log_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_days: int = 14
 ) -> DataFrame:
-    """Expire all but the last `keep_days` days of a written copy of the log, keeping their counts."""
+    """Drop all but the last `keep_days` days from a written copy of the log.
+
+    The counts of an expired day are saved for good. The result has every day with its counts and
+    the rows that can still be read.
+    """
     log = _working_copy(spark, data_dir, output_dir)
     log.expire(keep_days)
     days = daily_counts(log.read()).withColumn("rows_left", F.col("attempts"))

@@ -1,7 +1,8 @@
 -- One readable line per attempt.
 WITH parts AS (
     SELECT *, if(cache_hit, 'HIT', 'MISS') AS cache,
-        regexp_extract(url, '(?s)^\w+://(?:[^/?#]*@)?([^/?#]*)(?:.*/)?(.*)', ['site', 'tail']) AS part,
+        regexp_extract(url, '(?s)^\w+://(?:[^/?#]*@)?([^/?#]*)(?:.*/)?(.*)', ['site', 'tail'])
+            AS part,
         (length(response_length::VARCHAR) - 1) // 3 AS unit,
         (response_length::HUGEINT * 1000 // (1000 ** unit)::HUGEINT + 5) // 10 AS hundredths
     FROM ${attempts}
@@ -14,5 +15,6 @@ SELECT rid, status_code, method, session_id,
         hundredths // 100 || '.' || right(hundredths::VARCHAR, 2) || ' ' || 'kMGTPE'[unit] || 'B')
         AS size_text,
     strftime(timezone('UTC', ts), '%Y-%m-%d %H:%M:%S') AS time_text,
-    rpad(cache, 4, ' ') || ' ' || gid || ' ' || method || ' ' || url || ' ' || status_code AS summary
+    rpad(cache, 4, ' ') || ' ' || gid || ' ' || method || ' ' || url || ' ' || status_code
+        AS summary
 FROM parts

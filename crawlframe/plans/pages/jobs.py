@@ -24,7 +24,10 @@ def _readable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every link of the current pages with its anchor text and absolute URL."""
+    """List the links on the current pages, in order, with their text and absolute target.
+
+    A link to a place on the same page, or off the web, has no target.
+    """
     return parsing.extract_links(_readable_pages(spark, data_dir), with_anchor=True)
 
 
@@ -34,19 +37,22 @@ def record_extract(
     output_dir: str | None = None,
     fields: Sequence[Field] = records.OUTLINE_FIELDS,
 ) -> DataFrame:
-    """Turn each raw web page into one record of the given fields, and save the records as JSON."""
+    """Scrape one record from each raw page by a list of `Field` selectors.
+
+    The records are saved as JSON. In the result, list fields are joined by '|'.
+    """
     pages = read_table(spark, data_dir, "pages").withColumnRenamed("html", "body")
     table = Table(spark, f"{output_folder(spark, output_dir)}/page_records", file_format="json")
     return records.join_lists(table.replace(parsing.extract_records(pages, fields)))
 
 
 def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the nine-field record of every current detail page."""
+    """Scrape owner, name, description, tags, counts and last commit from project pages."""
     return records.join_lists(records.detail_records(_readable_pages(spark, data_dir)))
 
 
 def quote_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract each quotation of the current pages with its author and tags, and save them as JSON."""
+    """Scrape each quotation block of the current pages as a record, and save them as JSON."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/quotes", file_format="json")
     return records.join_lists(table.replace(records.quotes(_readable_pages(spark, data_dir))))
 
@@ -57,15 +63,20 @@ def custom_page_parser(
     callback: Callable[[parsing.Page], Iterable] = records.parse_paragraphs,
     record_schema: str = records.PARAGRAPH_SCHEMA,
 ) -> DataFrame:
-    """Run a scraper's own parse callback, yielding records and follow-ups, over current pages."""
+    """Try a scraper's own parse callback on stored pages, with no network.
+
+    The callback gets a `Page` and yields mappings of `record_schema` and `Follow` requests. The
+    result has a row for each, or an error row for a page on which it failed.
+    """
     results = parsing.run_callback(_readable_pages(spark, data_dir), callback, record_schema)
     return results.select("url", "pos", "kind", "record.*", "follow_url", "error")
 
 
 def record_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a history table of scraped records, with a new version whenever a page's fields change.
+    """Track how the record of each project page changed from fetch to fetch.
 
-    Each fetch is parsed once and its record kept, so a late one can still split an old version.
+    Each fetch is parsed once and its record kept, so one that comes late can still split an old
+    version. The written history has all fields.
     """
     out, pages = output_folder(spark, output_dir), read_table(spark, data_dir, "crawled_pages")
     fetches = Table(spark, f"{out}/fetched_records")
@@ -74,18 +85,31 @@ def record_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     fetches.append(records.fetched_records(pages))
     history = Table(spark, f"{out}/record_history").replace(records.record_history(fetches.read()))
     return history.select(
-        "repo_url", "version_no", "valid_from", "valid_to", "fetches", "star_count", "changed_fields"
+        "repo_url",
+        "version_no",
+        "valid_from",
+        "valid_to",
+        "fetches",
+        "star_count",
+        "changed_fields",
     )
 
 
 def selector_drift(spark: SparkSession, data_dir: str, min_empty: int = 5) -> DataFrame:
-    """Detect when a site's layout changed so that a scraped field went empty for good."""
+    """Warn of selectors that a site's redesign has broken.
+
+    A host and field are listed once `min_empty` records in a row, up to the newest, lack a value
+    that earlier ones had.
+    """
     fetched = materialize(records.fetched_records(read_table(spark, data_dir, "crawled_pages")))
     return records.selector_drift(fetched, min_empty)
 
 
 def page_files_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the bodies of numbered pages as HTML files named after their URL."""
+    """Write each host's numbered pages to HTML files, one per page number.
+
+    The newest fetch wins. The result describes the files.
+    """
     files = materialize(records.numbered_page_files(read_table(spark, data_dir, "crawled_pages")))
     write_files(files, f"{output_folder(spark, output_dir)}/page_files")
     return files.select(
@@ -99,9 +123,10 @@ def page_files_save(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def site_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """From each seed, visit every reachable URL within its allowed hosts once.
+    """Crawl whole sites from their seeds, following links and redirects among stored pages.
 
-    Progress is saved under `output_dir`, and a run with the same folder resumes it.
+    The result has each crawl's URLs with their depth. Progress is saved under `output_dir`, and a
+    run with the same folder resumes it.
     """
     out = output_folder(spark, output_dir)
     starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
@@ -111,7 +136,10 @@ def site_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def listing_scrape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow paged listings, save each listed item's record as JSON, and list the items with none."""
+    """Walk paged listings and scrape the project page of every item on them.
+
+    Records are saved as JSON, once each, and items that gave none are listed separately.
+    """
     out = output_folder(spark, output_dir)
     starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
     items = materialize(crawlers.scrape_listings(starts.where(F.col("kind") == "listing"), pages))
@@ -128,7 +156,10 @@ def listing_scrape(spark: SparkSession, data_dir: str, output_dir: str | None =
 def crawl_frontier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 6
 ) -> DataFrame:
-    """Find the unvisited URLs near any seed, and write them as the next batch of requests."""
+    """Decide what to fetch next: the missing pages within `max_depth` links of a seed.
+
+    They are written as a batch of requests, each with its depth and the page that leads to it.
+    """
     starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
     frontier = crawlers.find_frontier(starts, pages, max_depth)
     requests = frontier.withColumns({"method": F.lit("GET"), "host": host_of("url")})
@@ -139,21 +170,28 @@ def crawl_frontier(
 def redirect_resolve(
     spark: SparkSession, data_dir: str, max_requests: int = redirects.MAX_REQUESTS
 ) -> DataFrame:
-    """Follow recorded redirects to their end, flagging loops, overlong chains and missing pages."""
+    """Tell where each redirecting URL ends up, as a client would find.
+
+    A chain is resolved, or ends at a missing page, without a location, in a loop or after
+    `max_requests` requests.
+    """
     states = materialize(redirects.page_states(read_table(spark, data_dir, "crawled_pages")))
     return redirects.resolve_redirects(states, max_requests)
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the links that end, after any redirects, in an error page, a loop or an overlong chain."""
+    """Find the links that would leave a visitor with an error, and the pages they are on.
+
+    A link to a page that was merely never fetched is not broken.
+    """
     return redirects.broken_links(read_table(spark, data_dir, "crawled_pages"))
 
 
 def link_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank stored pages by the links that lead to them, to decide which to refresh first."""
+    """Score stored pages by PageRank, so that the important ones can be refreshed first."""
     return link_graph.link_rank(read_table(spark, data_dir, "crawled_pages"), iterations)
 
 
 def link_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stored pages into islands joined by links or redirects, and show which have no seed."""
+    """Find the connected parts of the stored web, and those that no seed leads into."""
     return link_graph.link_islands(*read_tables(spark, data_dir, "crawled_pages", "crawl_starts"))

@@ -20,9 +20,10 @@ from crawlframe.sources.tables import Table, run_together
 def request_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Load captured requests into a checked table, and quarantine bad captures with a reason.
+    """Sort captures into sendable requests and a quarantine that says what was wrong.
 
-    Reads `raw_requests.parquet` or `raw_requests.json`. Loading the same files again adds nothing.
+    Reads `raw_requests.parquet` or `raw_requests.json`, and returns one row per capture from the
+    two written tables. Loading the same files again adds nothing.
     """
     out = output_folder(spark, output_dir)
     path = f"{data_dir}/raw_requests.{file_format}"
@@ -43,7 +44,11 @@ def request_ingest(
 def request_options(
     spark: SparkSession, data_dir: str, settings: ProxySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Read each capture's control headers over the defaults, and count the headers that are left."""
+    """Show how each capture steers the proxy.
+
+    One row per rid has the options after control headers have overridden the defaults, and the
+    number of headers that remain.
+    """
     captured = read_table(spark, data_dir, "raw_requests")
     options = "ua_type session_id sticky_ua sticky_cookies serve_failures max_age_s".split()
     read = captures.read_options(captured, settings)
@@ -53,25 +58,41 @@ def request_options(
 def request_fingerprint(
     spark: SparkSession, data_dir: str, settings: ProxySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Give every good capture the fingerprint under which it is cached and searched."""
+    """Compute the cache key of each good capture.
+
+    The `gid` covers method, URL, type of user agent, headers and body, so equal requests share it
+    whatever their session.
+    """
     checked = captures.check_captures(read_table(spark, data_dir, "raw_requests"))
     return captures.identify(checked, settings).select("rid", "instance", "gid").distinct()
 
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep queued requests within the allowed hosts or patterns, and drop the denied ones."""
+    """Hold a crawl to its allowed hosts and URL patterns.
+
+    Returns the queued requests that may go on, and what allowed each. A deny pattern beats both.
+    """
     requests, starts, lines = read_tables(
         spark, data_dir, "queued_requests", "crawl_starts", "config_lines"
     )
     allow, deny = load_pools(lines, "allow", "deny")
     return rules.keep_in_scope(
-        requests.select("rid", "host", "url"), rules.allowed_hosts(starts), allow.entries, deny.entries
+        requests.select("rid", "host", "url"),
+        rules.allowed_hosts(starts),
+        allow.entries,
+        deny.entries,
     )
 
 
 def robots_filter(spark: SparkSession, data_dir: str, agent: str = "*") -> DataFrame:
-    """Check each queued request against its site's stored robots.txt."""
-    return robots.check_robots(*read_tables(spark, data_dir, "queued_requests", "crawled_pages"), agent)
+    """Tell which queued requests their site's robots.txt permits.
+
+    One row per rid has the answer and the rule that decided it. A site without a readable file
+    permits everything.
+    """
+    return robots.check_robots(
+        *read_tables(spark, data_dir, "queued_requests", "crawled_pages"), agent
+    )
 
 
 def intercept_requests(
@@ -80,7 +101,10 @@ def intercept_requests(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Answer each queued request that matches an interception rule with that rule's stub."""
+    """Stub out the queued requests that should never reach a site.
+
+    Returns each matching request with the rule that wins, and writes the stub replies.
+    """
     requests, rule_table = read_tables(spark, data_dir, "queued_requests", "intercept_rules")
     stubs = outcomes.as_replies(outcomes.intercept(requests, load_rules(rule_table)), settings)
     written = Table(spark, f"{output_folder(spark, output_dir)}/stub_replies").replace(stubs)
@@ -89,6 +113,10 @@ def intercept_requests(
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the interception rules on past traffic, to see which save bytes and which never apply."""
+    """Judge the interception rules by what they would have done to logged traffic.
+
+    One row per rule shows its matches, wins and spared bytes, which exposes dead and shadowed
+    rules.
+    """
     log, rule_table = read_tables(spark, data_dir, "request_log", "intercept_rules")
     return rules.rule_usage(log, load_rules(rule_table))

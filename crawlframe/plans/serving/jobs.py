@@ -45,9 +45,11 @@ def serve_requests(
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
 ) -> DataFrame:
-    """Run the whole proxy on captured requests: answer each, then log, store and count.
+    """Take captured requests all the way through the proxy.
 
-    Writes replies, quarantine, log, new cache versions, sessions and counters; see `ProxyJob`.
+    Each good capture gets one outcome: a rule's stub, a cached response, its own fetch or nothing.
+    A fetched response serves the requests after it. Replies, rejected captures, log rows, new cache
+    versions, sessions and counters are written; see `ProxyJob`.
     """
     rules, lines = read_tables(spark, data_dir, "intercept_rules", "config_lines")
     checked = load_rules(rules), load_identities(lines, proxy_file)
@@ -57,13 +59,22 @@ def serve_requests(
 
 
 def resume_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell per host how much of a restarted crawl is stubbed, cached or left to fetch."""
+    """Show what restarting a stopped crawl would cost, host by host.
+
+    Queued requests are counted as stubbed, as hits, or by the reason they miss the cache, next to
+    the bytes that the hits spare. The report is also written as a table.
+    """
     report = outcomes.resume_report(*_read_restart(spark, data_dir))
     return Table(spark, f"{output_folder(spark, output_dir)}/resume_report").replace(report)
 
 
 def resume_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List what a restarted crawl must fetch, with repeats folded. A rerun replaces the plan."""
+    """Work out the fewest fetches that finish a stopped crawl.
+
+    Of the requests that no rule or cache entry answers, this keeps the first of each fingerprint
+    and any that refuse the cache, and counts the others as folded. A rerun replaces the written
+    plan.
+    """
     plan = outcomes.resume_plan(*_read_restart(spark, data_dir))
     return Table(spark, f"{output_folder(spark, output_dir)}/resume_plan").replace(plan)
 
@@ -75,10 +86,11 @@ def outbound_requests(
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
 ) -> DataFrame:
-    """Build the table that fetchers consume after a restart, with sessions restored from the log.
+    """Turn the plan of a restart into requests that fetchers can send.
 
-    The written table has bodies and full proxy URLs; the result has no credentials. Requests for an
-    unknown type of user agent are quarantined.
+    Control headers are removed, and user agent, proxy and cookies come from the sessions in the log
+    or from a repeatable draw. The written table has bodies and full proxy URLs; the result has no
+    credentials. Requests for an unknown type of user agent are set aside.
     """
     out, restart = output_folder(spark, output_dir), _read_restart(spark, data_dir)
     log, lines = read_tables(spark, data_dir, "request_log", "config_lines")
@@ -115,9 +127,10 @@ def crawl_replay(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Replay a restarted crawl from rules, the stored cache and the fetched plan.
+    """Answer every queued request of a restart once its plan has been fetched.
 
-    Writes the replies, and the requests without one as input for the next plan.
+    There is one outcome per rid. The replies are written with their content, and the requests left
+    without one are written as the input of the next plan.
     """
     out, restart = output_folder(spark, output_dir), _read_restart(spark, data_dir)
     results = read_table(spark, data_dir, "fetch_results")
@@ -136,7 +149,10 @@ def crawl_replay(
 
 
 def traffic_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count a replayed crawl's requests, successes, failures, stubs, hits and sets per instance."""
+    """Total the six counters of a replayed crawl for each instance.
+
+    Stubs count only as intercepted, and unanswered requests count nowhere.
+    """
     results = read_table(spark, data_dir, "fetch_results")
     decided = outcomes.replay(*_read_restart(spark, data_dir), results)
     return counters.count_outcomes(decided, "instance").drop("unanswered")
@@ -149,9 +165,10 @@ def request_log_write(
     settings: ProxySettings = DEFAULT_SETTINGS,
     pools: Identities | None = None,
 ) -> DataFrame:
-    """Append a replayed crawl's hits and fetch attempts to the log, and sum up its days.
+    """Carry the log on with a replayed crawl, in folders by instance and day.
 
-    Sessions go on from their last snapshot in the log. New ones draw from `pools`, if given.
+    Sessions continue from their last snapshot, and new ones draw from `pools` if given. No rid is
+    logged twice. The result sums up each day of the written log.
     """
     restart, pools = _read_restart(spark, data_dir), pools or Identities()
     results, earlier = read_tables(spark, data_dir, "fetch_results", "request_log")

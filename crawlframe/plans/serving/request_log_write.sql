@@ -3,7 +3,8 @@ WITH whole_log AS (
     SELECT rid, instance, ts, cache_hit, status_code, false AS added FROM request_log
     UNION
     SELECT rid, instance, ts, outcome = 'hit', status_code, true
-    FROM ${crawl_replay} JOIN queued_requests USING (rid, instance) ANTI JOIN request_log USING (rid)
+    FROM ${crawl_replay} JOIN queued_requests USING (rid, instance)
+    ANTI JOIN request_log USING (rid)
     WHERE outcome <> 'intercepted'
 )
 SELECT instance, timezone('UTC', ts)::DATE AS dt, count(*) AS attempts,

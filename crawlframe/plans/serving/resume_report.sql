@@ -1,7 +1,8 @@
 -- Per host, the queued requests by rule and cache verdict.
 WITH judged AS (
     SELECT request.host, greatest(entry.response_length, 0) AS bytes,
-        if(request.rid IN (SELECT rid FROM ${intercept_requests}), 'intercepted', verdict) AS verdict
+        if(request.rid IN (SELECT rid FROM ${intercept_requests}), 'intercepted', verdict)
+            AS verdict
     FROM (SELECT DISTINCT rid, host FROM queued_requests) AS request
     JOIN ${cache_lookup} USING (rid)
     LEFT JOIN ${current_entries} AS entry USING (instance, gid)

@@ -18,7 +18,7 @@ from crawlframe.sources.tables import Table
 def proxy_assign(
     spark: SparkSession, data_dir: str, proxy_file: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Rotate queued requests evenly over the proxies, keeping one proxy per session.
+    """Spread queued requests over the upstream proxies, a whole session at a time.
 
     The proxies are the lines of `proxy_file`, or else of the configured list 'proxies'. An empty
     list is refused, and without any list no request gets a proxy.
@@ -33,40 +33,64 @@ def proxy_assign(
 
 
 def user_agent_assign(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Give queued requests a desktop or mobile user agent, kept within sticky sessions."""
+    """Decide which browser each queued request claims to be.
+
+    The agent is the caller's own, one drawn for its type, or the one that its session's first
+    request pinned. An unknown type is marked as rejected.
+    """
     requests, lines = read_tables(spark, data_dir, "queued_requests", "config_lines")
     return identity.assign_user_agents(requests, load_pools(lines, *UA_TYPES), seed)
 
 
 def sticky_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cache miss that creates each session and fixes its identity for later misses."""
-    return sessions.find_creators(*read_tables(spark, data_dir, "queued_requests", "cache_versions"))
+    """Trace each cache miss to the request that opened its session.
+
+    That first miss fixes the session's proxy and perhaps its user agent. Hits never touch a
+    session.
+    """
+    return sessions.find_creators(
+        *read_tables(spark, data_dir, "queued_requests", "cache_versions")
+    )
 
 
 def cookie_jar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each session's final cookie jar from the responses it received."""
+    """List the cookies that each session is left with, per host.
+
+    The last write of a name wins, and one that expires at once removes it.
+    """
     return cookies.final_jars(*read_tables(spark, data_dir, "queued_requests", "fetch_results"))
 
 
 def cookie_attach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request the cookies that earlier responses in its session set for its host."""
+    """Work out the Cookie header of every queued request.
+
+    A request sees what the responses to earlier requests of its session set for the same host.
+    """
     return cookies.attach_cookies(*read_tables(spark, data_dir, "queued_requests", "fetch_results"))
 
 
 def cookie_jar_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request with sticky cookies those that a browser would send with it."""
+    """Work out the Cookie header that a real browser would send.
+
+    Unlike `cookie_attach`, this honours domains, paths, expiry, the secure flag and public
+    suffixes. There is one row per request with sticky cookies and a session.
+    """
     requests, results = read_tables(spark, data_dir, "queued_requests", "fetch_results")
     return browser_cookies.attach_browser_cookies(requests, results)
 
 
 def session_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the session table from the log. Only the written table has proxy credentials."""
+    """Recover the sessions from the log, so that a restart stays signed in.
+
+    Each session is taken from its newest readable snapshot. Only the written table has the proxy's
+    credentials.
+    """
     restored = sessions.restore_sessions(read_table(spark, data_dir, "request_log"))
-    written = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions").replace(restored)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions")
     lines = F.transform(
         "cookies", lambda c: F.concat(c["host"], F.lit(" "), c["name"], F.lit("="), c["value"])
     )
-    return written.select(
+    return table.replace(restored).select(
         *SESSION_KEY,
         "last_rid",
         "user_agent",

@@ -4,7 +4,8 @@ WITH latest AS (
     WHERE session_id <> '' AND json_type(snapshot) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY instance, session_id ORDER BY ts DESC, rid DESC) = 1
 ), lines AS (
-    SELECT rid, jar.key || ' ' || (cookie.value ->> 'Name') || '=' || (cookie.value ->> 'Value') AS line
+    SELECT rid,
+        jar.key || ' ' || (cookie.value ->> 'Name') || '=' || (cookie.value ->> 'Value') AS line
     FROM latest, json_each(snapshot, '$.Cookies') AS jar, json_each(jar.value) AS cookie
 )
 SELECT instance, session_id, rid AS last_rid, nullif(snapshot ->> 'UserAgent', '') AS user_agent,

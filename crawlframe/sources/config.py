@@ -125,7 +125,9 @@ class Pool:
 def list_entries(config_lines: DataFrame, name: str) -> DataFrame:
     """The non-blank, trimmed entries of one list as a table."""
     entry = F.btrim("entry", F.lit(_ASCII_SPACE))
-    return config_lines.where((F.col("list_name") == name) & (entry != "")).select(entry.alias("entry"))
+    return config_lines.where((F.col("list_name") == name) & (entry != "")).select(
+        entry.alias("entry")
+    )
 
 
 def load_pools(config_lines: DataFrame, *names: str) -> list[Pool]:

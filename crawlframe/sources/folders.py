@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FILES_WORTH_MEASURING = 64
 
 
 class Folder:
@@ -44,3 +48,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that rows are read from, without copying all their names to Python."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that rows are read from; infinite if there are none or very many."""
+    if not 0 < input_file_count(rows) <= _FILES_WORTH_MEASURING:
+        return math.inf
+    spark = rows.sparkSession
+    to_uri, to_path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsc.hadoopConfiguration()
+    paths = [to_path(to_uri(name)) for name in rows.inputFiles()]
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)

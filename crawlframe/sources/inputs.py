@@ -69,7 +69,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Parquet or JSON-lines files with the schema of table `name`. In JSON, bytes are base64."""
     return _declare(spark.read, name, file_format).load(path)
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import is_answered, is_success
 from crawlframe.functions.times import utc_day
+from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import COMMIT, Table
 
 DAY_KEY = ("instance", "dt")
 
-_COMPLETIONS = "completions"
-
 
 def daily_counts(log: DataFrame) -> DataFrame:
     """What is remembered of each instance's day after its rows expire."""
@@ -31,16 +30,19 @@ class RequestLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.rows = Table(spark, path, partition_by=DAY_KEY)
+        self.completions = Table(spark, f"{path}_completions", partition_by=["dt"])
         self.expired_counts = Table(spark, f"{path}_expired_counts")
 
     def read(self) -> DataFrame:
         """The rows that have not expired, with their day `dt`."""
         stored = self._stored().where(~self._is_expired()).drop(COMMIT)
-        completions = [c for c in self.rows.commits() if c.label.startswith(_COMPLETIONS)]
-        if not completions:
+        if not self.completions.exists():
             return stored
-        waiting = stored.where(~is_answered()).join(self.rows.read(completions), "rid", "anti")
-        return stored.where(is_answered()).unionByName(waiting)
+        whole_row = F.struct(*stored.columns)
+        completed = self.completions.read().select("rid", whole_row.alias("completed"))
+        waiting = stored.where(~is_answered()).join(completed, "rid", "left")
+        settled = waiting.select(F.coalesce("completed", whole_row).alias("row")).select("row.*")
+        return stored.where(is_answered()).unionByName(settled)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add distinct rows. A labelled write happens once."""
@@ -55,7 +57,7 @@ class RequestLog:
 
     def complete(self, rows: DataFrame) -> None:
         """Put answered rows in the place of the unanswered ones with the same rid."""
-        self.append(rows, f"{_COMPLETIONS}{len(self.rows.commits())}")
+        self.completions.append(rows.withColumn("dt", utc_day("ts")).hint("rebalance", "dt"))
 
     def expire(self, keep_days: int) -> None:
         """Take all but the log's last `keep_days` days out of it, keeping their daily counts.
@@ -64,12 +66,12 @@ class RequestLog:
         that it covers. So a stop at any point neither loses nor doubles a count, and rows that
         arrive for an expired day stay visible until the next run has counted them.
         """
-        last_commit, live = self.rows.commits()[-1], self.read()
-        last_day = live.agg(F.max("dt")).first()[0]
+        last_commit, days = self.rows.commits()[-1], materialize(daily_counts(self.read()))
+        last_day = days.agg(F.max("dt")).first()[0]
         if last_day is None:
             return
         first_kept = max(last_day - timedelta(days=keep_days - 1), self._horizon()[1])
-        counts = daily_counts(live.where(F.col("dt") < first_kept))
+        counts = days.where(F.col("dt") < first_kept)
         self.expired_counts.append(counts, f"{last_commit.number}_{first_kept}")
 
     def expired_files(self) -> DataFrame:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.settings import ConfigError
 from crawlframe.sources.folders import Folder
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,14 +27,38 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that goes when the application ends."""
+def _make_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, f"{_shared_folder(spark)}/crawlframe-{uuid.uuid4().hex}")
     folder.file_system.mkdirs(folder.location)
-    folder.file_system.deleteOnExit(folder.location)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
+    folder, made_in_scope = _make_folder(spark), _made_in_scope.get()
+    if made_in_scope is None:
+        folder.file_system.deleteOnExit(folder.location)
+    else:
+        made_in_scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes, so that a long-running job leaves no trail."""
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.file_system.delete(folder.location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to a scratch folder.
 

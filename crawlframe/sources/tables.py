@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -50,9 +51,12 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table now, oldest first."""
-        finished = self._finished()
-        start = max((at for at, commit in enumerate(finished) if commit.replaces), default=0)
-        return finished[start:]
+        live = []
+        for commit in filter(self._is_finished, reversed(self._started())):
+            live.append(commit)
+            if commit.replaces:
+                break
+        return live[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -60,7 +64,7 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(self._is_finished(commit) for commit in self._started() if commit.label == label)
+        return bool(self._labelled(label))
 
     def path_of(self, commit: Commit) -> str:
         """The folder of one commit."""
@@ -78,7 +82,7 @@ class Table:
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self.read([commit for commit in self._finished() if commit.label == label])
+        return self.read(self._labelled(label))
 
     def read_with_commit(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """Like `read`, with the name of each row's commit in the column `commit`."""
@@ -122,8 +126,8 @@ class Table:
     def _is_finished(self, commit: Commit) -> bool:
         return self.folder.has(f"{COMMIT}={commit.name}/_SUCCESS")
 
-    def _finished(self) -> list[Commit]:
-        return list(filter(self._is_finished, self._started()))
+    def _labelled(self, label: str) -> list[Commit]:
+        return [c for c in self._started() if c.label == label and self._is_finished(c)]
 
 
 class UpsertTable:
@@ -162,5 +166,6 @@ class UpsertTable:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, wait for all and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

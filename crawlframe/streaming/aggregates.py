@@ -29,7 +29,9 @@ def _outcomes(log: DataFrame) -> DataFrame:
     return log.select("rid", "instance", "ts", "status_code", logged_outcome().alias("outcome"))
 
 
-def counter_deltas(log: DataFrame, period: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+def counter_deltas(
+    log: DataFrame, period: str = "5 seconds", lateness: str | None = None
+) -> DataFrame:
     """Each instance's counters per period of event time. Quiet periods have no row."""
     outcomes = _once(_outcomes(log.where(is_answered())), lateness)
     counted = count_outcomes(outcomes, "instance", F.window("ts", period))
@@ -54,8 +56,12 @@ def counter_totals(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     outcomes = _once(_outcomes(log), None).withColumn("copy", F.pmod(F.hash("rid"), F.lit(copies)))
     counts = or_else(F.col("ts") > F.col("updated_at"), True)
     joined = outcomes.join(bases, ["instance", "copy"], "left")
-    added = count_outcomes(joined.withColumn("outcome", F.when(counts, F.col("outcome"))), "instance", "base")
-    return added.select("instance", *((or_else(f"base.{c}", 0) + F.col(c)).alias(c) for c in COUNTERS))
+    added = count_outcomes(
+        joined.withColumn("outcome", F.when(counts, F.col("outcome"))), "instance", "base"
+    )
+    return added.select(
+        "instance", *((or_else(f"base.{c}", 0) + F.col(c)).alias(c) for c in COUNTERS)
+    )
 
 
 def block_alerts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from crawlframe.operators.core.skew import estimated_bytes
+from crawlframe.sources.folders import input_bytes, input_file_count
 from crawlframe.sources.inputs import read_files, read_table, stream_files
 from crawlframe.sources.tables import Table, run_together
 
@@ -27,20 +27,25 @@ def drain(writer: DataStreamWriter) -> None:
 class Backfill:
     """Delivers the tables of a folder to streaming jobs. A stopped backfill can be run again."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, batches: int = 3) -> None:
-        self.spark, self.data_dir, self.output_dir, self.batches = spark, data_dir, output_dir, batches
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, batches: int = 3
+    ) -> None:
+        self.spark, self.batches = spark, batches
+        self.data_dir, self.output_dir = data_dir, output_dir
 
     def in_any_order(self, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
         """Stream a table through a job: where it lies, or split first if it has too few files."""
         path = f"{self.data_dir}/{name}.parquet"
         rows = read_files(self.spark, path, name)
         partitions = self._partitions(rows)
-        if len(rows.inputFiles()) < self.batches:
+        if input_file_count(rows) < self.batches:
             inbox = self._inbox(name)
             inbox.append(rows.repartition(self.batches * partitions), "whole")
             path = inbox.path_of(inbox.commits()[-1])
-        per_batch = math.ceil(len(read_files(self.spark, path, name).inputFiles()) / self.batches)
-        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)), partitions)
+        per_batch = math.ceil(input_file_count(read_files(self.spark, path, name)) / self.batches)
+        self._drain(
+            job(stream_files(self.spark, path, name, files_per_batch=per_batch)), partitions
+        )
 
     def in_order(
         self, times: Mapping[str, Column], job: Callable[..., DataStreamWriter], *joined: DataFrame
@@ -59,7 +64,9 @@ class Backfill:
         for end in [*map(int, instants.approxQuantile("at", shares, 0.01)), _END_OF_TIME]:
             spans = (partial(self._deliver, name, tables[name], times[name], end) for name in times)
             run_together(self.spark, *spans)
-            streams = (stream_files(self.spark, self._inbox(name).folder.path, name) for name in times)
+            streams = (
+                stream_files(self.spark, self._inbox(name).folder.path, name) for name in times
+            )
             self._drain(job(*streams), partitions)
 
     def _inbox(self, name: str) -> Table:
@@ -74,8 +81,8 @@ class Backfill:
 
     def _partitions(self, *tables: DataFrame) -> int:
         """Spark never merges the partitions of a stream's state, so small inputs get fewer."""
-        useful = math.ceil(sum(map(estimated_bytes, tables)) / _BYTES_PER_PARTITION)
-        return min(max(useful, 2), int(self.spark.conf.get(_PARTITIONS)))
+        useful = max(sum(map(input_bytes, tables)) / _BYTES_PER_PARTITION, 2)
+        return math.ceil(min(useful, int(self.spark.conf.get(_PARTITIONS))))
 
     def _drain(self, writer: DataStreamWriter, partitions: int) -> None:
         usual = self.spark.conf.get(_PARTITIONS)

@@ -54,7 +54,7 @@ class LiveCache:
     def follow(
         self, requests: DataFrame, versions: DataFrame, read_results: Callable[[], DataFrame]
     ) -> DataStreamWriter:
-        """A writer that starts from the stored `versions` and reads fetch results anew per batch."""
+        """A writer that starts from the stored `versions` and reads results anew per batch."""
 
         def handle(batch: DataFrame, label: str) -> None:
             if not self.verdicts.has(label):

@@ -20,7 +20,9 @@ _CLOSING = "closing"
 class ResponsePairing:
     """A log table with one row per request: its earliest response in time, or `timed_out`."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, timeout_s: int = FETCH_TIMEOUT_S) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, timeout_s: int = FETCH_TIMEOUT_S
+    ) -> None:
         self.output_dir = output_dir
         self.pairs = Table(spark, f"{output_dir}/pairs")
         self.timeout = timedelta(seconds=timeout_s)

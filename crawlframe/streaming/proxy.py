@@ -60,7 +60,9 @@ class ProxyJob:
         checked = captures.check_captures(captured)
         run_together(
             self.spark,
-            partial(self.quarantine.append_new, captures.rejected_captures(checked), ["capture_id"]),
+            partial(
+                self.quarantine.append_new, captures.rejected_captures(checked), ["capture_id"]
+            ),
             partial(self._reply, captures.identify(checked, self.settings), versions, results),
         )
         self._record_replies()
@@ -74,17 +76,21 @@ class ProxyJob:
         )
 
     def totals(self) -> DataFrame:
-        """Per instance, the six counters and the numbers of `unanswered` and `rejected` requests."""
+        """Per instance, the six counters and the `unanswered` and `rejected` requests."""
         rejected = self.quarantine.read().select("instance", F.lit(1).alias("rejected"))
         names = [*counters.COUNTERS, "unanswered", "rejected"]
         both = self.counters.read().unionByName(rejected, allowMissingColumns=True)
-        return both.groupBy("instance").agg(*(or_else(F.sum(name), 0).alias(name) for name in names))
+        return both.groupBy("instance").agg(
+            *(or_else(F.sum(name), 0).alias(name) for name in names)
+        )
 
     def _reply(self, identified: DataFrame, versions: DataFrame, results: DataFrame) -> None:
         requests = unseen(identified, self.replies)
         own = self.cache.read() if self.cache.exists() else None
         entries = cache.entries_for(requests, versions, own)
-        asking = requests if self.settings.cache_enabled else requests.withColumn("max_age_s", F.lit(0))
+        asking = (
+            requests if self.settings.cache_enabled else requests.withColumn("max_age_s", F.lit(0))
+        )
         decided = materialize(outcomes.serve_in_order(asking, self.rules, entries, results))
 
         stored = versions if own is None else versions.unionByName(own)

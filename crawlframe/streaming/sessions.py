@@ -22,12 +22,16 @@ class LiveSessions:
     a busy session through one task.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, pools: Identities, seed: int = 0) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, pools: Identities, seed: int = 0
+    ) -> None:
         self.output_dir, self.pools, self.seed = output_dir, pools, seed
         self.requests = Table(spark, f"{output_dir}/requests")
         self.store = SessionStore(spark, f"{output_dir}/sessions")
 
-    def follow(self, requests: DataFrame, read_results: Callable[[], DataFrame]) -> DataStreamWriter:
+    def follow(
+        self, requests: DataFrame, read_results: Callable[[], DataFrame]
+    ) -> DataStreamWriter:
         """A writer for the requests that have a session. Fetch results are read anew per batch."""
 
         def handle(batch: DataFrame, label: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.operators.core.versions import newest
-from crawlframe.sources.scratch import materialize
+from crawlframe.sources.scratch import materialize, scratch_scope
 from crawlframe.sources.tables import COMMIT, Table, UpsertTable
 
 DELETED = "deleted"
@@ -18,29 +18,34 @@ DELETED = "deleted"
 def each_batch(
     stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that calls `handle(rows, label)` per batch. The caller picks a trigger and starts it.
+    """A writer that calls `handle(rows, label)` per batch. The caller has to start it.
 
     A batch that is run again after a failure has the same label, so labelled writes happen once.
     """
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(rows, f"batch{number}")
+
     writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
-    return writer.foreachBatch(lambda rows, number: handle(rows, f"batch{number}"))
+    return writer.foreachBatch(handle_batch)
 
 
 def consume(rows: DataFrame) -> None:
-    """Run a batch whose output is already written: its stateful steps must still save their state."""
+    """Run a batch whose output is already written, so that it still saves its state."""
     rows.write.format("noop").mode("append").save()
 
 
 def unseen(requests: DataFrame, done: Table) -> DataFrame:
     """One row for each request whose rid is not in a table yet, materialized.
 
-    Copies have the same `ts`, so only the table's rows from the requests' span of time are compared.
+    Copies have the same `ts`, so only rows from the requests' span of time are compared.
     """
-    fresh = materialize(requests.dropDuplicates(["rid"]))
-    if not done.exists():
-        return fresh
-    first, last = (fresh.agg(extreme("ts")).scalar() for extreme in (F.min, F.max))
-    return materialize(fresh.join(done.read().where(F.col("ts").between(first, last)), "rid", "anti"))
+    fresh = requests.dropDuplicates(["rid"])
+    if done.exists():
+        first, last = (requests.agg(extreme("ts")).scalar() for extreme in (F.min, F.max))
+        fresh = fresh.join(done.read().where(F.col("ts").between(first, last)), "rid", "anti")
+    return materialize(fresh)
 
 
 class LiveTable:

@@ -78,7 +78,9 @@ class Web:
         self.fetches = [row | {"document": read(row["body"])} for row in ordered]
         self.served = [row for row in self.fetches if row["status_code"] == 200]
         self.pages = {row["url"]: row for row in self.fetches}
-        self.documents = {u: p["document"] for u, p in self.pages.items() if p["status_code"] == 200}
+        self.documents = {
+            u: p["document"] for u, p in self.pages.items() if p["status_code"] == 200
+        }
 
     def status(self, url):
         return self.pages.get(url, {}).get("status_code")
@@ -123,5 +125,7 @@ def breadth_first(seeds, leads_to, hosts):
             if url not in reached and (not hosts or urlsplit(url).hostname in hosts):
                 reached[url] = (depth, parent)
                 fresh.append(url)
-        level, depth = [(url, parent) for parent in sorted(fresh) for url in leads_to(parent)], depth + 1
+        level, depth = [
+            (url, parent) for parent in sorted(fresh) for url in leads_to(parent)
+        ], depth + 1
     return reached

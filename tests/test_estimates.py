@@ -48,18 +48,26 @@ def test_size_quantiles_are_lengths_of_nearly_the_right_rank(spark, messy_dir, a
     assert set(found) == set(lengths)
     for host, row in found.items():
         sizes = sorted(lengths[host])
-        assert (row["responses"], row["min_bytes"], row["max_bytes"]) == (len(sizes), sizes[0], sizes[-1])
+        assert (row["responses"], row["min_bytes"], row["max_bytes"]) == (
+            len(sizes), sizes[0], sizes[-1]
+        )
         for percent in (50, 90, 99):
             ranks = [rank for rank, size in enumerate(sizes, 1) if size == row[f"p{percent}_bytes"]]
-            assert min(abs(rank - len(sizes) * percent / 100) for rank in ranks) <= len(sizes) / 100 + 1
+            assert min(
+                abs(rank - len(sizes) * percent / 100) for rank in ranks
+            ) <= len(sizes) / 100 + 1
 
 
 @pytest.mark.parametrize("keys", [3, 2_000, 60_000])
 def test_the_key_filter_is_small_and_never_denies_a_cached_key(spark, tmp_path, keys):
-    asked = spark.range(2 * keys).selectExpr("id AS rid", "string(id % 2) AS instance", "string(id div 2) AS gid")
+    asked = spark.range(2 * keys).selectExpr(
+        "id AS rid", "string(id % 2) AS instance", "string(id div 2) AS gid"
+    )
     built = sketches.build_key_filter(asked.where(F.col("instance") == "0"))
     answers = sketches.probe_key_filter(asked, Table(spark, str(tmp_path)).replace(built))
-    passed = by_key(answers.groupBy("instance").agg(F.count_if("maybe_cached").alias("n")), "instance", "n")
+    passed = by_key(
+        answers.groupBy("instance").agg(F.count_if("maybe_cached").alias("n")), "instance", "n"
+    )
     assert passed["0"] == keys and passed["1"] <= 0.02 * keys + 3
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) <= 2 * keys + 1024
 
@@ -86,7 +94,9 @@ def test_instance_overlap_of_tiny_and_of_sampled_sets(spark):
     visited = {f"span{n}": set(range(*span)) for n, span in enumerate(spans)}
     visited |= {f"few{n}": {0, *chance.sample(range(90), chance.randrange(30))} for n in range(30)}
     rows = [{"instance": name, "url": str(url)} for name, urls in visited.items() for url in urls]
-    assert_overlaps(sketches.instance_overlap(frame(spark, "instance string, url string", rows)), visited)
+    assert_overlaps(
+        sketches.instance_overlap(frame(spark, "instance string, url string", rows)), visited
+    )
 
 
 def test_url_templates_get_proposals_and_matching_patterns(spark):
@@ -102,7 +112,9 @@ def test_url_templates_get_proposals_and_matching_patterns(spark):
         for template in kinds
         for name in ("ash", "birch", "cedar", "elm", "hawthorn")
     }
-    log = frame(spark, "request_log", [attempt(url, url=url, **kinds[t][1]) for url, t in urls.items()] * 2)
+    log = frame(
+        spark, "request_log", [attempt(url, url=url, **kinds[t][1]) for url, t in urls.items()] * 2
+    )
     found = by_key(discover_url_patterns(log, [Rule(1, "ads", "/ads/")]), "template")
     assert {t: (row["proposal"], row["attempts"]) for t, row in found.items()} == {
         template: (proposal, 5) for template, (proposal, _) in kinds.items()
@@ -111,10 +123,14 @@ def test_url_templates_get_proposals_and_matching_patterns(spark):
         assert [t for t, row in found.items() if re.search(row["url_regex"], url)] == [template]
 
 
-def test_blocked_fetches_outrank_the_others_in_the_held_out_week(spark, messy_dir, attempts, tmp_path):
+def test_blocked_fetches_outrank_the_others_in_the_held_out_week(
+    spark, messy_dir, attempts, tmp_path
+):
     scored = by_key(jobs.block_risk_model(spark, messy_dir, str(tmp_path)))
     last_day = max(row["dt"] for row in attempts)
-    assert set(scored) == {r["rid"] for r in attempts if r["fetched"] and (last_day - r["dt"]).days < 7}
+    assert set(scored) == {
+        r["rid"] for r in attempts if r["fetched"] and (last_day - r["dt"]).days < 7
+    }
     assert all(0 <= row["risk"] <= 1 for row in scored.values())
     others = sorted(row["risk"] for row in scored.values() if not row["blocked"])
     risks = [row["risk"] for row in scored.values() if row["blocked"]]
@@ -133,17 +149,23 @@ def test_blocked_fetches_outrank_the_others_in_the_held_out_week(spark, messy_di
 
 
 def test_bot_checks_are_spotted_in_the_held_out_week(spark, data_dir, tmp_path):
-    pages = {p["page_id"]: p for p in stored_rows(data_dir, "crawled_pages") if p["status_code"] == 200}
+    pages = {
+        p["page_id"]: p for p in stored_rows(data_dir, "crawled_pages") if p["status_code"] == 200
+    }
     scored = by_key(jobs.challenge_page_classifier(spark, data_dir, str(tmp_path)), "page_id")
     assert set(scored) == set(pages)
     right = defaultdict(list)
     for page_id, row in scored.items():
         if row["held_out"]:
-            right[pages[page_id]["is_challenge"]].append(row["flagged"] == pages[page_id]["is_challenge"])
+            right[pages[page_id]["is_challenge"]].append(
+                row["flagged"] == pages[page_id]["is_challenge"]
+            )
     assert (statistics.mean(right[True]) + statistics.mean(right[False])) / 2 >= 0.85
 
     blank = frame(spark, "body string", [{"body": None}, {"body": ""}])
-    first, second = records(score_challenges(load_model(spark, f"{tmp_path}/challenge_page_model"), blank))
+    first, second = records(
+        score_challenges(load_model(spark, f"{tmp_path}/challenge_page_model"), blank)
+    )
     assert first == second
 
 
@@ -153,9 +175,13 @@ def test_fetch_times_beat_the_median_on_the_held_out_day(spark, data_dir):
     requests = stored_rows(data_dir, "queued_requests")
     last_day = max(row["ts"] for row in requests).date()
     assert set(predicted) == {row["rid"] for row in requests if row["ts"].date() == last_day}
-    seconds = {r["rid"]: (answered.get(r["rid"], r["ts"]) - r["ts"]).total_seconds() for r in requests}
+    seconds = {
+        r["rid"]: (answered.get(r["rid"], r["ts"]) - r["ts"]).total_seconds() for r in requests
+    }
     usable = {rid: latency for rid, latency in seconds.items() if 0 < latency <= 120}
-    assert all(r["actual_s"] == usable.get(rid) and r["predicted_s"] > 0 for rid, r in predicted.items())
+    assert all(
+        r["actual_s"] == usable.get(rid) and r["predicted_s"] > 0 for rid, r in predicted.items()
+    )
     median = statistics.median(latency for rid, latency in usable.items() if rid not in predicted)
     tested = [row for row in predicted.values() if row["actual_s"]]
     error = sum(abs(math.log(row["predicted_s"] / row["actual_s"])) for row in tested)
@@ -169,7 +195,9 @@ def test_change_rates_are_the_most_likely_ones(spark, messy_dir, small_slices):
     for old, new in pairwise(served):
         gap = (new["stored_at"] - old["stored_at"]) / timedelta(days=1)
         if (old["instance"], old["gid"]) == (new["instance"], new["gid"]) and gap > 0:
-            gaps[new["host"]][(old["response_body"] or b"") != (new["response_body"] or b"")].append(gap)
+            gaps[new["host"]][
+                (old["response_body"] or b"") != (new["response_body"] or b"")
+            ].append(gap)
 
     found = by_key(jobs.change_rate_model(spark, messy_dir), "host")
     assert set(found) == set(gaps)
@@ -187,12 +215,18 @@ def test_change_rates_are_the_most_likely_ones(spark, messy_dir, small_slices):
 def test_the_forecast_is_the_least_squares_fit(spark, messy_dir, attempts):
     first, last = min(row["dt"] for row in attempts), max(row["dt"] for row in attempts)
     span = (last - first).days + 1
-    counts = Counter((r["instance"], (r["dt"] - first).days) for r in attempts if not r["cache_hit"])
-    design = np.array([[day, *(day % 7 == weekday for weekday in range(7))] for day in range(span + 7)])
+    counts = Counter(
+        (r["instance"], (r["dt"] - first).days) for r in attempts if not r["cache_hit"]
+    )
+    design = np.array(
+        [[day, *(day % 7 == weekday for weekday in range(7))] for day in range(span + 7)]
+    )
     forecasts = records(jobs.traffic_forecast(spark, messy_dir))
     assert len(forecasts) == 7 * len({row["instance"] for row in attempts})
     for row in forecasts:
-        fit = np.linalg.lstsq(design[:span], [counts[row["instance"], day] for day in range(span)])[0]
+        fit = np.linalg.lstsq(
+            design[:span], [counts[row["instance"], day] for day in range(span)]
+        )[0]
         expected = max(design[span:][(row["dt"] - last).days - 1] @ fit, 0), fit[0]
         assert (row["forecast"], row["slope"]) == pytest.approx(expected, abs=1e-6)
 
@@ -202,12 +236,20 @@ def test_host_clusters_are_tight(spark, messy_dir, attempts):
     traits = defaultdict(list)
     for row in attempts:
         status = row["status_code"] or 0
-        traits[row["host"]].append((row["cache_hit"], row["refused"], status // 100 == 5, not status))
-    assert {host["host"]: host["attempts"] for host in hosts} == {h: len(t) for h, t in traits.items()}
+        traits[row["host"]].append(
+            (row["cache_hit"], row["refused"], status // 100 == 5, not status)
+        )
+    assert {host["host"]: host["attempts"] for host in hosts} == {
+        h: len(t) for h, t in traits.items()
+    }
     points = np.array([list(host.values())[2:6] for host in hosts])
-    assert points == pytest.approx(np.array([np.mean(traits[host["host"]], axis=0) for host in hosts]))
+    assert points == pytest.approx(
+        np.array([np.mean(traits[host["host"]], axis=0) for host in hosts])
+    )
     labels = np.array([host["cluster"] for host in hosts])
     centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - centres[labels]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels]) ** 2).sum() <= 0.6 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()

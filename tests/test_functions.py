@@ -136,10 +136,14 @@ def test_times_are_read_and_written_in_utc(check):
     check(
         times.from_rfc_3339,
         {"2024-01-01T01:00:00+01:00": new_year, "2024-01-01T00:00:00.0000009Z": new_year}
-        | dict.fromkeys(["2024-01-01", "2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "1704067200"]),
+        | dict.fromkeys(
+            ["2024-01-01", "2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "1704067200"]
+        ),
     )
     numbers = {1_704_067_200: new_year, 1_704_067_200_000: new_year, 2**62: None}
     check(times.from_epoch_number, numbers, "bigint")
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
-    check(times.utc_day, {before_epoch: date(1969, 12, 31), new_year: date(2024, 1, 1)}, "timestamp")
+    check(
+        times.utc_day, {before_epoch: date(1969, 12, 31), new_year: date(2024, 1, 1)}, "timestamp"
+    )
     check(times.utc_text, {before_epoch: "1969-12-31 23:59:59"}, "timestamp")

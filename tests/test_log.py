@@ -38,7 +38,9 @@ DAY = 86_400
 
 
 def test_every_malformed_filter_is_refused():
-    bad = {"to_length": "5kB", "from_time": "2024-03-01", "code": "!", "cache": "hit", "colour": "red"}
+    bad = {
+        "to_length": "5kB", "from_time": "2024-03-01", "code": "!", "cache": "hit", "colour": "red"
+    }
     with pytest.raises(ConfigError) as refusal:
         LogFilter.parse(**bad, to_time="2024-02-30T00:00:00Z", url="%", gid="")
     assert all(name in str(refusal.value) for name in [*bad, "to_time"])
@@ -71,7 +73,9 @@ def test_any_page_can_be_fetched_from_either_neighbour(spark, messy_dir):
     log = read_table(spark, messy_dir, "request_log").where(F.col("instance") == "default")
     pages = by_key(page_index(log), "page_no")
     second = sorted({row["rid"] for row in records(log.select("rid"))}, reverse=True)[100:200]
-    for cursor in ({"end_before": pages[1]["end_before"]}, {"start_after": pages[3]["start_after"]}):
+    for cursor in (
+        {"end_before": pages[1]["end_before"]}, {"start_after": pages[3]["start_after"]}
+    ):
         assert [row["rid"] for row in records(fetch_page(log, **cursor))] == second
 
 
@@ -99,7 +103,9 @@ def test_exported_bodies_are_unchanged_and_misses_are_listed(spark, tmp_path):
 
 def test_triage_can_narrow_success_to_2xx(spark, tmp_path):
     rows = [attempt(str(code), status_code=code) for code in (200, 404, None)]
-    jobs.log_triage(spark, write_tables(tmp_path / "in", request_log=rows), str(tmp_path), only_2xx=True)
+    jobs.log_triage(
+        spark, write_tables(tmp_path / "in", request_log=rows), str(tmp_path), only_2xx=True
+    )
     problems = Table(spark, f"{tmp_path}/problem_attempts").read()
     assert by_key(problems, value="label") == {"404": "failure", "None": "no_response"}
 
@@ -107,11 +113,13 @@ def test_triage_can_narrow_success_to_2xx(spark, tmp_path):
 def test_merging_responses_survives_a_stop_and_happens_once(spark, tmp_path, monkeypatch):
     data = write_tables(
         tmp_path / "in",
-        request_log=[attempt("done"), *(attempt(rid, status_code=None) for rid in ("open", "lost"))],
+        request_log=[
+            attempt("done"), *(attempt(rid, status_code=None) for rid in ("open", "lost"))
+        ],
         fetch_results=[result("open", 1, "a=1", status_code=201), result("done", status_code=500)],
     )
     log = RequestLog(spark, f"{tmp_path}/out/request_log")
-    with stopping(monkeypatch, "request_log", on_write=2):
+    with stopping(monkeypatch, "request_log_completions"):
         jobs.log_attach_responses(spark, data, f"{tmp_path}/out")
     assert by_key(log.read(), value="status_code") == {"done": 200, "open": None, "lost": None}
 
@@ -132,7 +140,9 @@ def test_retention_loses_and_doubles_no_counts(spark, tmp_path, monkeypatch):
     files = {path: path.stat().st_mtime_ns for path in out.glob("request_log/**/*.parquet")}
     for _ in range(2):
         days = records(jobs.log_retention(spark, data, str(out)).orderBy("dt"))
-        assert [(day["attempts"], day["rows_left"]) for day in days] == [(1, 0), (1, 0), (1, 1), (1, 1)]
+        assert [(day["attempts"], day["rows_left"]) for day in days] == [
+            (1, 0), (1, 0), (1, 1), (1, 1)
+        ]
     assert files == {path: path.stat().st_mtime_ns for path in out.glob("request_log/**/*.parquet")}
 
 
@@ -159,17 +169,27 @@ def test_unreadable_json_answers_are_quarantined(spark, tmp_path):
         "none": None,
     }
     json_type = header_list(("content-type", " Application/JSON; charset=utf-8"))
-    versions = [version(n, gid=n, response_headers=json_type, response_body=b) for n, b in bodies.items()]
+    versions = [
+        version(n, gid=n, response_headers=json_type, response_body=b) for n, b in bodies.items()
+    ]
     data = write_tables(tmp_path / "in", cache_versions=versions)
-    items = cache_jobs.api_items_extract(spark, data, str(tmp_path)).select("pos", "sku", "cents", "tags")
-    assert as_bag(records(items)) == as_bag([(1, None, None, ""), (2, None, None, ""), (3, "a", 1, "x|y")])
-    assert set(by_key(Table(spark, f"{tmp_path}/unreadable_responses").read())) == {"cut", "binary", "none"}
+    items = cache_jobs.api_items_extract(spark, data, str(tmp_path)).select(
+        "pos", "sku", "cents", "tags"
+    )
+    assert as_bag(records(items)) == as_bag(
+        [(1, None, None, ""), (2, None, None, ""), (3, "a", 1, "x|y")]
+    )
+    assert set(by_key(Table(spark, f"{tmp_path}/unreadable_responses").read())) == {
+        "cut", "binary", "none"
+    }
 
 
 def test_an_older_snapshot_never_replaces_a_newer_one(spark, tmp_path):
     for number, updated_at in enumerate((2_000, 1_000, "2024-01-01")):
         payload = json.dumps({"name": "main", "updated_at": updated_at, "requests": number})
-        data = write_tables(tmp_path / str(number), instance_feed=[{"feed_id": number, "payload": payload}])
+        data = write_tables(
+            tmp_path / str(number), instance_feed=[{"feed_id": number, "payload": payload}]
+        )
         instances = instance_snapshot_ingest(spark, data, str(tmp_path))
     assert by_key(instances, "instance", "feed_id") == {"main": 0}
     unusable = Table(spark, f"{tmp_path}/unusable_payloads").read()

@@ -124,13 +124,20 @@ def records_by(web, key):
 def test_record_history_is_the_same_when_fetches_come_late(spark, messy_dir, web, tmp_path):
     expected = []
     for url, fetches in records_by(web, "url").items():
-        runs = [(r, [row["fetched_at"] for _, row in run]) for r, run in groupby(fetches, lambda f: f[0])]
+        runs = [
+            (r, [row["fetched_at"] for _, row in run])
+            for r, run in groupby(fetches, lambda f: f[0])
+        ]
         ends = [times[0] for _, times in runs[1:]] + [None]
         for number, (record, times) in enumerate(runs):
             before = runs[max(number - 1, 0)][0]
             changed = ",".join(sorted(name for name in record if record[name] != before[name]))
-            expected.append((url, number + 1, times[0], ends[number], len(times), record["star_count"], changed))
-    half = write_tables(tmp_path / "half", crawled_pages=stored_rows(messy_dir, "crawled_pages")[::2])
+            expected.append(
+                (url, number + 1, times[0], ends[number], len(times), record["star_count"], changed)
+            )
+    half = write_tables(
+        tmp_path / "half", crawled_pages=stored_rows(messy_dir, "crawled_pages")[::2]
+    )
     jobs.record_history(spark, half, str(tmp_path))
     assert_rows(jobs.record_history(spark, messy_dir, str(tmp_path)), expected)
 
@@ -142,7 +149,9 @@ def test_selector_drift(spark, messy_dir, web, small_slices):
             filled = [place for place, (record, _) in enumerate(fetches) if record[field]]
             if filled and len(empty := fetches[filled[-1] + 1 :]) >= 5:
                 last, first = fetches[filled[-1]][1], empty[0][1]
-                expected.append((host, field, last["fetched_at"], first["fetched_at"], len(empty), first["url"]))
+                expected.append(
+                    (host, field, last["fetched_at"], first["fetched_at"], len(empty), first["url"])
+                )
     assert_rows(jobs.selector_drift(spark, messy_dir), expected)
 
 
@@ -193,7 +202,9 @@ def test_a_stopped_site_crawl_resumes(spark, messy_dir, web, starts, tmp_path, m
         (start["crawl_id"], url, depth, web.status(url))
         for start in starts
         if start["kind"] == "site"
-        for url, (depth, _) in breadth_first([start["start_url"]], web.leads_to, start["allowed_hosts"]).items()
+        for url, (depth, _) in breadth_first(
+            [start["start_url"]], web.leads_to, start["allowed_hosts"]
+        ).items()
     ]
     with stopping(monkeypatch, "crawl_progress", on_write=3):
         jobs.site_crawl(spark, messy_dir, str(tmp_path))
@@ -228,7 +239,9 @@ def test_listings_are_scraped_and_saved_once(spark, messy_dir, web, starts, tmp_
     expected, without_record = [], []
     for start in (start for start in starts if start["kind"] == "listing"):
         listed = {}
-        chain = breadth_first([start["start_url"]], lambda u: web.links(u, ".//a[@class='next_page']")[:1], [])
+        chain = breadth_first(
+            [start["start_url"]], lambda u: web.links(u, ".//a[@class='next_page']")[:1], []
+        )
         for url, (depth, _) in chain.items():
             for item in web.links(url, ".//ul[@class='repo-list']/div//h3/a"):
                 listed.setdefault(item, depth + 1)
@@ -239,7 +252,9 @@ def test_listings_are_scraped_and_saved_once(spark, messy_dir, web, starts, tmp_
                 without_record.append((start["crawl_id"], url, page_no))
     for _ in range(2):
         assert_rows(jobs.listing_scrape(spark, messy_dir, str(tmp_path)), expected)
-    assert Table(spark, f"{tmp_path}/listed_records", file_format="json").read().count() == len(expected)
+    assert Table(
+        spark, f"{tmp_path}/listed_records", file_format="json"
+    ).read().count() == len(expected)
     assert_rows(Table(spark, f"{tmp_path}/items_without_record").read(), without_record)
 
 
@@ -253,9 +268,13 @@ def test_link_rank(spark, messy_dir, web):
             for url in linked:
                 scores[url] += 0.85 * before[source] / len(linked)
     in_links = Counter(url for linked in targets.values() for url in linked)
-    found = {url: tuple(row.values())[1:] for url, row in by_key(jobs.link_rank(spark, messy_dir), "url").items()}
+    found = {
+        url: tuple(row.values())[1:]
+        for url, row in by_key(jobs.link_rank(spark, messy_dir), "url").items()
+    }
     assert found == {
-        url: (pytest.approx(scores[url], rel=1e-10), in_links[url], len(targets[url])) for url in targets
+        url: (pytest.approx(scores[url], rel=1e-10), in_links[url], len(targets[url]))
+        for url in targets
     }
 
 

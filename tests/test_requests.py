@@ -1,4 +1,4 @@
-"""Captures, options, fingerprints, rules and robots.txt. Corrupted input is made up for the tests."""
+"""Captures, options, fingerprints and rules. Corrupted input is made up for the tests."""
 
 import json
 
@@ -46,7 +46,9 @@ def test_only_a_control_header_with_a_first_value_counts_and_is_removed(spark):
             capture("empty", 0, (sticky, None), (sticky, "0"), (fresh, "week")),
         ],
     )
-    found = {rid: (r["sticky_cookies"], r["max_age_s"], len(r["headers"])) for rid, r in rows.items()}
+    found = {
+        rid: (r["sticky_cookies"], r["max_age_s"], len(r["headers"])) for rid, r in rows.items()
+    }
     assert found == {"true": (True, 7, 0), "other": (False, None, 0), "empty": (True, 604_800, 2)}
 
 
@@ -87,7 +89,9 @@ def test_json_lines_are_loaded_once_and_bad_lines_quarantined(spark, tmp_path):
     (tmp_path / "raw_requests.json").write_text(text)
     for _ in range(2):
         loaded = jobs.request_ingest(spark, str(tmp_path), f"{tmp_path}/out", file_format="json")
-    assert by_key(loaded, value="reject_reason") == {"good": None, "bad": "method", None: "unreadable"}
+    assert by_key(loaded, value="reject_reason") == {
+        "good": None, "bad": "method", None: "unreadable"
+    }
     (stored,) = records(Table(spark, f"{tmp_path}/out/requests").read())
     assert (stored["headers"], stored["body"]) == (header_list(("A", "1"), ("a", "2")), b"{}")
 
@@ -110,8 +114,12 @@ def test_a_stub_reply_has_the_rules_content_and_the_gid(spark, tmp_path):
     stub = {"response_headers": header_list(("A", "1")), "response_body": b"\xff\x00"}
     data = write_tables(
         tmp_path / "in",
-        intercept_rules=[rule(2, "rest", "shop"), rule(1, "posts", "x{3}", method="POST", negate=True, **stub)],
-        queued_requests=[request("post", method="POST"), request("get"), request("free", url="http://a/")],
+        intercept_rules=[
+            rule(2, "rest", "shop"), rule(1, "posts", "x{3}", method="POST", negate=True, **stub)
+        ],
+        queued_requests=[
+            request("post", method="POST"), request("get"), request("free", url="http://a/")
+        ],
     )
     matched = jobs.intercept_requests(spark, data, f"{tmp_path}/out")
     assert by_key(matched, value="rule_name") == {"post": "posts", "get": "rest"}
@@ -121,7 +129,7 @@ def test_a_stub_reply_has_the_rules_content_and_the_gid(spark, tmp_path):
 
 
 def test_the_longest_robots_rule_of_the_catch_all_groups_decides(spark):
-    robots = """﻿User-agent: * # everybody
+    robots = """\ufeffUser-agent: * # everybody
         user-agent: other\rDISALLOW: /a\r
         Allow: /a/*.html$
         Disallow: /tie

@@ -30,7 +30,9 @@ from tests.support import (
 )
 
 SESSION = ("X-CP-Session-ID", "s")
-STUB = {"priority": 1, "rule_name": "images", "url_regex": "png$", "negate": False, "status_code": 204}
+STUB = {
+    "priority": 1, "rule_name": "images", "url_regex": "png$", "negate": False, "status_code": 204
+}
 
 
 @pytest.fixture
@@ -56,7 +58,9 @@ def small_crawl(spark, tmp_path):
     )
 
 
-def test_a_stopped_job_goes_on_without_doing_anything_twice(spark, small_crawl, tmp_path, monkeypatch):
+def test_a_stopped_job_goes_on_without_doing_anything_twice(
+    spark, small_crawl, tmp_path, monkeypatch
+):
     out = f"{tmp_path}/out"
     with stopping(monkeypatch, "request_log"):
         jobs.serve_requests(spark, small_crawl, out)
@@ -75,13 +79,17 @@ def test_a_stopped_job_goes_on_without_doing_anything_twice(spark, small_crawl,
     assert hit["reply_headers"] == header_list(("set-cookie", "sid=1"), ("X-CP-GID", hit["gid"]))
     assert by_key(job.quarantine.read(), value="reject_reason") == {"broken": "target"}
     assert set(by_key(job.cache.read())) == {"login", "other", "cart"}
-    assert [tuple(row.values()) for row in records(job.totals())] == [("main", 4, 3, 1, 1, 1, 3, 1, 1)]
+    assert [tuple(row.values()) for row in records(job.totals())] == [
+        ("main", 4, 3, 1, 1, 1, 3, 1, 1)
+    ]
 
     saved = job.sessions.read()
     (session,) = records(saved.identities)
     assert (session["creator_rid"], session["requests"]) == ("login", 3)
     assert session["user_agent"].startswith("desktop") and "@px" in session["proxy_url"]
-    assert by_key(live_cookies(saved.cookies), "name", "value") == {"sid": "1", "far": "2", "cart": "3"}
+    assert by_key(live_cookies(saved.cookies), "name", "value") == {
+        "sid": "1", "far": "2", "cart": "3"
+    }
 
     log = by_key(job.log.read())
     assert {rid for rid, row in log.items() if not row["session_json"]} == {"again", "lost"}
@@ -154,7 +162,9 @@ def test_a_replay_is_logged_once_and_continues_logged_sessions(spark, restart, t
 
 def test_outbound_requests_keep_saved_and_new_sessions(spark, messy_dir, tmp_path, small_slices):
     queued = {row["rid"]: row for row in stored_rows(messy_dir, "queued_requests")}
-    sessions = {(s["instance"], s["session_id"]): s for s in stated_rows(messy_dir, "session_restore")}
+    sessions = {
+        (s["instance"], s["session_id"]): s for s in stated_rows(messy_dir, "session_restore")
+    }
     pools = defaultdict(set)
     for line in stated_rows(messy_dir, "list_entries"):
         pools[line["list_name"]].add(line["value"])

@@ -39,7 +39,9 @@ def assert_drawn_evenly(draws, pool):
 
 
 def test_proxies_rotate_evenly_and_stay_with_a_session(spark, messy_dir):
-    assigned, pool, draws = by_key(jobs.proxy_assign(spark, messy_dir)), pool_lines(messy_dir, "proxies"), {}
+    assigned, pool, draws = by_key(jobs.proxy_assign(spark, messy_dir)), pool_lines(
+        messy_dir, "proxies"
+    ), {}
     for row in stored_rows(messy_dir, "queued_requests"):
         _, basis, line_id, host = assigned.pop(row["rid"]).values()
         if not row["use_proxy"]:
@@ -47,7 +49,9 @@ def test_proxies_rotate_evenly_and_stay_with_a_session(spark, messy_dir):
             continue
         assert basis == ("session" if row["session_id"] else "request")
         assert host == urlsplit(pool[line_id]).hostname
-        assert line_id == draws.setdefault((row["instance"], row["session_id"] or row["rid"]), line_id)
+        assert line_id == draws.setdefault(
+            (row["instance"], row["session_id"] or row["rid"]), line_id
+        )
     assert not assigned
     assert_drawn_evenly(draws.values(), list(pool))
 
@@ -63,7 +67,9 @@ def test_a_proxy_file_is_read_by_line_and_must_not_be_empty(spark, tmp_path):
         jobs.proxy_assign(spark, data, f"{tmp_path}/none.txt")
 
 
-def test_user_agents_are_drawn_by_type_and_pinned_by_the_first_request(spark, messy_dir, small_slices):
+def test_user_agents_are_drawn_by_type_and_pinned_by_the_first_request(
+    spark, messy_dir, small_slices
+):
     assigned = by_key(jobs.user_agent_assign(spark, messy_dir))
     assert assigned == by_key(jobs.user_agent_assign(spark, messy_dir))
     draws, pinned = {"desktop": [], "mobile": []}, {}
@@ -92,7 +98,9 @@ def test_only_a_needed_pool_of_agents_must_have_entries(spark, tmp_path):
     assert jobs.user_agent_assign(spark, fine).count() == 1
     needy = [request("r", ua_type="mobile")]
     with pytest.raises(ConfigError, match="mobile"):
-        jobs.user_agent_assign(spark, write_tables(tmp_path / "b", config_lines=lines, queued_requests=needy))
+        jobs.user_agent_assign(
+            spark, write_tables(tmp_path / "b", config_lines=lines, queued_requests=needy)
+        )
 
 
 def test_only_the_written_sessions_have_proxy_credentials(spark, data_dir, tmp_path):
@@ -112,7 +120,9 @@ def test_cookies_are_set_replaced_and_deleted_by_earlier_responses(spark):
     ]
     requests = [request(str(n), session_id="s", **step[0]) for n, step in enumerate(steps)]
     results = [result(str(n), 99 - n, *step[1]) for n, step in enumerate(steps)]
-    attached = attach_cookies(frame(spark, "queued_requests", requests), frame(spark, "fetch_results", results))
+    attached = attach_cookies(
+        frame(spark, "queued_requests", requests), frame(spark, "fetch_results", results)
+    )
     assert by_key(attached, value="cookie") == {str(n): step[2] for n, step in enumerate(steps)}
 
 
@@ -168,7 +178,9 @@ def test_a_browser_sends_only_cookies_that_the_session_received_earlier(spark, m
         cookie = (write["instance"], write["session_id"], f"{write['name']}={write['value']}")
         received.setdefault(cookie, (write["ts"], write["rid"]))
     attached = by_key(jobs.cookie_jar_full(spark, messy_dir))
-    assert set(attached) == {r for r, row in requests.items() if row["session_id"] and row["sticky_cookies"]}
+    assert set(attached) == {
+        r for r, row in requests.items() if row["session_id"] and row["sticky_cookies"]
+    }
     assert any(row["cookie"] for row in attached.values())
     for rid, row in attached.items():
         for cookie in filter(None, row["cookie"].split("; ")):

@@ -59,8 +59,13 @@ def few_state_partitions(spark):
 
 @pytest.mark.parametrize("finished", [False, True], ids=["failed flush", "repeated flush"])
 def test_totals_lose_and_double_nothing(spark, tmp_path, monkeypatch, finished):
-    log, totals = Inbox(spark, tmp_path, "request_log"), LiveTable(spark, str(tmp_path), ["instance"])
-    start = [{"instance": name, "updated_at": at(0)} | dict.fromkeys(COUNTERS, 10) for name in ("main", "b")]
+    log, totals = Inbox(spark, tmp_path, "request_log"), LiveTable(
+        spark, str(tmp_path), ["instance"]
+    )
+    start = [
+        {"instance": name, "updated_at": at(0)} | dict.fromkeys(COUNTERS, 10)
+        for name in ("main", "b")
+    ]
     schema = "instance string, updated_at timestamp, " + ", ".join(f"{c} bigint" for c in COUNTERS)
     with configured(spark, {SLICE_ROWS_SETTING: 1}):
         writer = totals.follow(aggregates.counter_totals(log.stream(), frame(spark, schema, start)))
@@ -69,14 +74,18 @@ def test_totals_lose_and_double_nothing(spark, tmp_path, monkeypatch, finished):
         drain(writer)
     log.deliver(attempt("a", 9), attempt("b", 1, cache_hit=True, status_code=500))
     drain(writer)
-    assert [tuple(row.values()) for row in records(totals.read())] == [("main", 12, 11, 11, 10, 11, 11)]
+    assert [tuple(row.values()) for row in records(totals.read())] == [
+        ("main", 12, 11, 11, 10, 11, 11)
+    ]
 
 
 def test_late_rows_overturn_an_alert(spark, tmp_path):
     log = Inbox(spark, tmp_path, "request_log")
     alerts = LiveTable(spark, str(tmp_path), ["instance", "host", "window_start"])
     writer = alerts.follow(aggregates.block_alerts(log.stream(), lateness="3 days"))
-    log.deliver(attempt("tomorrow", 86_400), *(attempt(f"no{n}", n, status_code=429) for n in range(5)))
+    log.deliver(
+        attempt("tomorrow", 86_400), *(attempt(f"no{n}", n, status_code=429) for n in range(5))
+    )
     drain(writer)
     assert alerts.read().count() == 2
     log.deliver(*(attempt(f"yes{n}", 400) for n in range(6)))
@@ -93,7 +102,9 @@ def test_a_backfill_can_be_stopped_and_run_again(spark, tmp_path, monkeypatch):
 
 
 def test_pairs_are_appended_once_their_timeout_has_passed(spark, tmp_path, monkeypatch):
-    requests, results = (Inbox(spark, tmp_path, name) for name in ("queued_requests", "fetch_results"))
+    requests, results = (
+        Inbox(spark, tmp_path, name) for name in ("queued_requests", "fetch_results")
+    )
     pairing = ResponsePairing(spark, str(tmp_path))
     writer = pairing.follow(requests.stream(), results.stream())
     requests.deliver(request("slow"), request("slow"), request("too-slow"))
@@ -120,16 +131,24 @@ def test_a_late_request_never_overwrites_a_newer_entry(spark, tmp_path, monkeypa
     requests.deliver(request("new", 50, max_age_s=0))
     with stopping(monkeypatch, "entries"):
         drain(writer)
-    for rows in ([request("late", 10, max_age_s=0), request("new", 50, max_age_s=0)], [request("last", 60)]):
+    for rows in (
+        [request("late", 10, max_age_s=0), request("new", 50, max_age_s=0)], [request("last", 60)]
+    ):
         requests.deliver(*rows)
         drain(writer)
-    assert by_key(cache.verdicts.read(), value="entry_rid") == {"new": "stored", "late": "new", "last": "new"}
+    assert by_key(cache.verdicts.read(), value="entry_rid") == {
+        "new": "stored", "late": "new", "last": "new"
+    }
 
 
 def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, monkeypatch):
     requests = Inbox(spark, tmp_path, "queued_requests")
-    live = LiveSessions(spark, str(tmp_path), load_identities(frame(spark, "config_lines", CONFIG_LINES)))
-    answers = [result("new", 0, "a=new", "b=; Max-Age=0"), result("late", 0, "a=old", "b=old", "c=old")]
+    live = LiveSessions(
+        spark, str(tmp_path), load_identities(frame(spark, "config_lines", CONFIG_LINES))
+    )
+    answers = [
+        result("new", 0, "a=new", "b=; Max-Age=0"), result("late", 0, "a=old", "b=old", "c=old")
+    ]
     writer = live.follow(requests.stream(), lambda: frame(spark, "fetch_results", answers))
     requests.deliver(request("new", 50, session_id="s"))
     with stopping(monkeypatch, "cookies"):
@@ -140,7 +159,9 @@ def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, mo
     rows = by_key(live.requests.read())
     assert [rows[rid]["seq"] for rid in ("new", "late", "last")] == [1, 2, 3]
     assert rows["last"]["cookie"] == "a=new; c=old"
-    ((creator, agent, proxy),) = {(r["creator_rid"], r["user_agent"], r["proxy_url"]) for r in rows.values()}
+    ((creator, agent, proxy),) = {
+        (r["creator_rid"], r["user_agent"], r["proxy_url"]) for r in rows.values()
+    }
     assert creator == "new" and agent and proxy
 
 
@@ -148,7 +169,9 @@ def test_streamed_sessions_equal_the_batch_result(spark, messy_dir):
     streamed = records(jobs.stream_sessions(spark, messy_dir))
     requests = {row["rid"]: row for row in stored_rows(messy_dir, "queued_requests")}
     listed = stated_rows(messy_dir, "list_entries")
-    pool, kept = {urlsplit(line["value"]).hostname for line in listed if line["list_name"] == "proxies"}, {}
+    pool, kept = {
+        urlsplit(line["value"]).hostname for line in listed if line["list_name"] == "proxies"
+    }, {}
     for row in streamed:
         proxy = row.pop("proxy_host")
         assert proxy == kept.setdefault(row["creator_rid"], proxy)
