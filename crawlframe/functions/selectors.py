@@ -13,6 +13,10 @@ from crawlframe.settings import ConfigError
 _TEST = r"""([.#])([\w-]+)|\[([\w-]+)(?:=([^\]]*))?\]|:(contains|nth-of-type)\(([^)]*)\)"""
 _STEP = re.compile(rf"(\s*>\s*|\s+|\A)(?=\S)([\w-]+|\*|(?=[.#\[:]))((?:{_TEST})*)")
 
+# A word of an attribute value stands in the page as it is, unless one of its letters is an entity.
+_PLAIN_WORD = re.compile(r"[A-Za-z]{3,}")
+_ESCAPED_LETTER = r"(?i)&(#0*([6-9]\d|1[0-2]\d)(?!\d)|#x0*[4-7][\da-f](?![\da-f])|fjlig)"
+
 # Unicode white space. Python's \s also matches four separator controls, which are not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -73,11 +77,13 @@ class Selector:
             for joint, tag, tests in (step.group(1, 2, 3) for step in found)
         ]
 
-    def required_words(self) -> list[str]:
-        """Tag and attribute names that the text of any page with a match must contain."""
-        tags = {f"<{step.tag}" for step in self.steps if step.tag not in ("*", "html")}
-        names = {kind for step in self.steps for kind, _ in step.tests if kind[0] not in ".:"}
-        return sorted(tags | names)
+    def required_patterns(self) -> list[str]:
+        """Regular expressions that are found in the text of every page that has a match."""
+        tags = {f"(?i)<{step.tag}" for step in self.steps if step.tag not in ("*", "html")}
+        tests = [test for step in self.steps for test in step.tests if test[0][0] != ":"]
+        names = {f"(?i){name}" for name, _ in tests if name != "."}
+        words = {word for _, value in tests for word in _PLAIN_WORD.findall(value or "")}
+        return [*(f"{word}|{_ESCAPED_LETTER}" for word in sorted(words)), *sorted(tags | names)]
 
     def select(self, scope: Element) -> list[Element]:
         """The matching elements inside `scope`, in document order."""

@@ -11,9 +11,8 @@ SECOND_US = 1_000_000
 DAY_S = 86_400
 DAY_US = DAY_S * SECOND_US
 
-RFC_3339 = (
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
-)
+_LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+RFC_3339 = rf"({_LOCAL_TIME})(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 
 # Options with which `to_json` and `from_json` keep microseconds.
 EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -46,7 +45,11 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def from_rfc_3339(text: Column) -> Column:
     """The instant that RFC 3339 text names; null for any looser form, such as a bare date."""
-    return F.when(text.rlike(rf"\A{RFC_3339}\z"), text.try_cast("timestamp"))
+    local, offset = (F.regexp_extract(text, rf"\A{RFC_3339}\z", part) for part in (1, 2))
+    # A cast would refuse offsets beyond 18 hours.
+    ahead = F.replace(offset, F.lit("Z"), F.lit("0:0")).try_cast("interval hour to minute")
+    as_if_utc = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp"))
+    return F.timestamp_micros(as_if_utc - ahead.cast("long") * 60 * SECOND_US)
 
 
 def from_epoch_number(number: Column) -> Column:

@@ -50,7 +50,9 @@ def _most_likely_rate() -> Column:
 def change_rates(versions: DataFrame, unchanged_chance: float = 0.9) -> DataFrame:
     """Each host's changes per day, and the age that content survives with a given chance."""
     paired = Timeline(versions, CACHE_KEY, VERSION_ORDER).scan(
-        content_versions(versions), before=last_before(F.struct("stored_at", "body_sha256"))
+        content_versions(versions, "host"),
+        distinct=True,
+        before=last_before(F.struct("stored_at", "body_sha256")),
     )
     gap = micros_between("before.stored_at", "stored_at") / DAY_US
     differs = F.col("body_sha256") != F.col("before.body_sha256")

@@ -13,7 +13,7 @@ from crawlframe.functions import urls
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.times import SECOND_US, micros_between
 from crawlframe.operators.core.skew import Lookup
-from crawlframe.operators.proxy.cache import first_responses
+from crawlframe.operators.proxy.cache import with_responses
 from crawlframe.operators.reports.traffic import FETCH_TIMEOUT_S
 from crawlframe.sources.scratch import materialize
 
@@ -21,19 +21,17 @@ _FACTORS = ("overall", "host", "kind")
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:
-    """The distinct requests with their `host` and `kind`, which is method and file extension."""
+    """Requests with their `host` and `kind`, which is method and file extension."""
     extension = F.lower(F.regexp_extract(urls.path_of("url"), r"\.([A-Za-z0-9]{1,5})\z", 1))
     kind = F.concat_ws(" ", "method", extension).alias("kind")
-    return requests.select("rid", "ts", "host", kind).distinct()
+    return requests.select("rid", "ts", "host", kind)
 
 
 def with_latency(described: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `actual_s`, the seconds until the response, if above 0 and within the timeout."""
+    """Per rid, add `actual_s`: the seconds to the response, if above 0 and within the timeout."""
     seconds = micros_between("ts", "response_ts") / SECOND_US
     usable = F.when((seconds > 0) & (seconds <= FETCH_TIMEOUT_S), seconds).alias("actual_s")
-    return described.join(first_responses(results), "rid", "left").select(
-        *described.columns, usable
-    )
+    return with_responses(described, results).select(*described.columns, usable)
 
 
 def _effect(rows: DataFrame, source: DataFrame, model: DataFrame, factor: str) -> DataFrame:

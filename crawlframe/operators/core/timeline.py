@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from crawlframe.functions.columns import ColumnOrName, as_column, bind, or_else
 from crawlframe.functions.times import EXACT_JSON_TIMES
@@ -111,48 +110,46 @@ class Timeline:
     def __init__(self, source: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         self.key = list(key)
         self.order = list(order)
-        self.slice_number = self._number_slices(source)
-
-    def _number_slices(self, source: DataFrame) -> Column | None:
-        sample = sample_slices(source)
-        if sample is None:
-            return None
         key_hash = F.xxhash64(*self.key)
         position = F.struct(key_hash.alias("key_hash"), *self.order)
-        sampled = sample.rows.select(position.alias("cut"))
-        rank = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut"))
-        cuts = (
-            sampled.withColumn("rank", rank)
-            .where((F.col("rank") > 1) & ((F.col("rank") - 1) % sample.stride == 0))
-            .select("cut.key_hash", F.to_json("cut", EXACT_JSON_TIMES).alias("text"))
-            .collect()
-        )
-        if not cuts:
-            return None
-        listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
-        table = F.from_json(listed, ArrayType(sampled.schema["cut"].dataType), EXACT_JSON_TIMES)
-        found = bind(position, lambda bound: _count_up_to(bound, F.sort_array(table), len(cuts)))
-        return F.when(key_hash.isin(list({cut.key_hash for cut in cuts})), found)
+        cuts = _sample_cuts(source, position)
+        self._is_hot = key_hash.isin(list({cut.key_hash for cut in cuts}))
+        self._has_hot_copies = len(set(cuts)) < len(cuts)
+        self.slice_number: Column | None = None
+        if cuts:
+            listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
+            list_type = source.select(F.array(position)).schema[0].dataType
+            table = F.sort_array(F.from_json(listed, list_type, EXACT_JSON_TIMES))
+            found = bind(position, lambda bound: _count_up_to(bound, table, len(cuts)))
+            self.slice_number = F.when(self._is_hot, found)
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Prepare rows that are costly to compute for `scan`, which with hot keys reads twice."""
         return rows if self.slice_number is None else materialize(rows)
 
-    def scan(self, rows: DataFrame, then_by: Sequence[str] = (), **values: Running) -> DataFrame:
-        """Add one column per running aggregate. `then_by` orders rows that would otherwise tie."""
-        order = [*self.order, *then_by]
+    def scan(
+        self,
+        rows: DataFrame,
+        then_by: Sequence[str] = (),
+        distinct: bool = False,
+        **values: Running,
+    ) -> DataFrame:
+        """Add one column per running aggregate.
+
+        `then_by` orders rows that would otherwise tie. `distinct` first drops repeated rows, in the
+        window's own shuffle unless one row has so many copies that they need reducing before it.
+        """
+        order, part = [*self.order, *then_by], self.key
+        if self.slice_number is not None:
+            rows, part = rows.withColumn(SLICE, self.slice_number), [*self.key, SLICE]
+        if distinct:
+            rows = (rows if self._has_hot_copies else rows.repartition(*part)).distinct()
+        near = {name: running.over(running.value, part, order) for name, running in values.items()}
         if self.slice_number is None:
-            return rows.withColumns(
-                {
-                    name: running.combine(running.over(running.value, self.key, order), F.lit(None))
-                    for name, running in values.items()
-                }
-            )
+            return rows.withColumns({n: r.combine(near[n], F.lit(None)) for n, r in values.items()})
 
-        part = [*self.key, SLICE]
-        sliced = rows.withColumn(SLICE, self.slice_number)
         summaries = (
-            sliced.where(F.col(SLICE).isNotNull())
+            rows.where(self._is_hot)
             .groupBy(*part)
             .agg(*(running.summary(order).alias(name) for name, running in values.items()))
         )
@@ -160,7 +157,7 @@ class Timeline:
         # One row per slice of a hot key, so `MAX_SLICES` bounds this broadcast.
         carried = summaries.select(F.struct(*part).alias("_part"), F.struct(*beyond).alias("_far"))
         return (
-            sliced.withColumns({name: r.over(r.value, part, order) for name, r in values.items()})
+            rows.withColumns(near)
             .withColumn("_part", F.struct(*part))
             .join(F.broadcast(carried), "_part", "left")
             .withColumns(
@@ -170,6 +167,21 @@ class Timeline:
         )
 
 
+def _sample_cuts(source: DataFrame, position: Column) -> list[Row]:
+    """The positions at which slices of hot keys begin, as `key_hash` and JSON `text`."""
+    sample = sample_slices(source)
+    if sample is None:
+        return []
+    earlier = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut")) - 1
+    return (
+        sample.rows.select(position.alias("cut"))
+        .withColumn("earlier", earlier)
+        .where((F.col("earlier") > 0) & (F.col("earlier") % sample.stride == 0))
+        .select("cut.key_hash", F.to_json("cut", EXACT_JSON_TIMES).alias("text"))
+        .collect()
+    )
+
+
 def _count_up_to(value: Column, ordered: Column, size: int) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
     steps = F.lit([2**bit for bit in reversed(range(size.bit_length()))])

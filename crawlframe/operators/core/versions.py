@@ -70,13 +70,13 @@ def as_of(
 
 
 def number_runs(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
-    """Number, from 1 in each key, the runs of consecutive rows with an equal, non-null `value`.
+    """Number, from 1 in each key, the runs of distinct rows with an equal, non-null `value`.
 
     Adds `run_no`, `starts_run`, the row before's value as `previous`, and the time of the row after
     as `next_at`.
     """
     neighbours = timeline.scan(
-        rows, previous=last_before(value), next_at=first_after(timeline.order[0])
+        rows, distinct=True, previous=last_before(value), next_at=first_after(timeline.order[0])
     ).withColumn("starts_run", ~F.col(value).eqNullSafe(F.col("previous")))
     counted = timeline.scan(timeline.settled(neighbours), run_no=count_before(F.col("starts_run")))
     return counted.withColumn("run_no", F.col("run_no") + F.col("starts_run").cast("int"))

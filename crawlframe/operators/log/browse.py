@@ -110,7 +110,7 @@ def _shelve(searches: DataFrame) -> tuple[DataFrame, Column]:
 
     A search for part of a URL reads the rows whose URL has the few characters from its middle.
     """
-    asked, url = F.col("filters"), F.col("url")
+    asked = F.col("filters")
     middle = F.shiftright(F.length(asked["url"]) - _GRAM, 1) + 1
     gram = F.when(middle > 0, F.substring(asked["url"], middle, _GRAM))
     listed = searches.select(gram.alias("gram")).dropna().distinct().limit(_MAX_GRAMS).collect()
@@ -119,8 +119,7 @@ def _shelve(searches: DataFrame) -> tuple[DataFrame, Column]:
         # A search whose gram found no room in the list just reads a larger shelf.
         return F.array_distinct(F.filter(grams, lambda text: text.isin([row[0] for row in listed])))
 
-    starts = F.sequence(F.lit(1), F.length(url))
-    in_url = indexed(F.transform(starts, lambda start: F.substring(url, start, _GRAM)))
+    in_url = indexed(F.regexp_extract_all("url", F.lit(f"(?s)(?=(.{{{_GRAM}}}))")))
     code = F.col("status_code").cast("string")
     of_row = _shelves(F.col("gid"), F.col("session_id"), in_url, code, F.col("method"))
     of_search = _shelves(
@@ -156,8 +155,9 @@ def _scan_outward(searches: DataFrame, log: DataFrame, wanted: int, block_rows:
 
 def _cut_into_blocks(shelved: DataFrame, searches: DataFrame, block_rows: int) -> DataFrame:
     """The rows of each shelf that is read, numbered by `block` in rid order."""
-    read = searches.select(*_SHELF).distinct()
-    needed = materialize(Lookup(shelved, _SHELF).join(shelved, read, "semi").distinct())
+    read = materialize(searches.select(*_SHELF).distinct())
+    # Both sides of this join are plain shuffles, so adaptive execution splits a large shelf.
+    needed = materialize(shelved.distinct().join(read, list(_SHELF), "semi"))
     numbered = Timeline(needed, _SHELF, ["rid"]).scan(needed, block=count_before())
     blocks = numbered.withColumn("block", floor_div("block", block_rows))
     # Scattering the blocks spreads the much-read ones of a busy instance over all files and tasks.

@@ -95,7 +95,7 @@ def completion_report(log: DataFrame, results: DataFrame) -> DataFrame:
     best = oldest(narrow.withColumn("failed", ~is_answered()), ["rid"], ["failed", *RESULT_ORDER])
     rows = log.select("rid", "instance", "status_code", "response_length")
     state = F.when(is_answered(), "attached").when(F.col("failed"), "error").otherwise("pending")
-    waiting = rows.where(~is_answered()).select("rid", "instance").distinct()
+    waiting = rows.where(~is_answered()).select("rid", "instance").dropDuplicates(["rid"])
     unanswered = waiting.join(best, "rid", "left").select(
         "rid",
         "instance",

@@ -129,7 +129,7 @@ def page_index(log: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Every page of each instance's log, with the cursors to its newer and older neighbours."""
     rids = log.select("instance", "rid")
     numbered = Timeline(rids, ["instance"], ["rid"]).scan(
-        rids.distinct(), newer=count_after(), older=count_before()
+        rids, distinct=True, newer=count_after(), older=count_before()
     )
     page_no = (floor_div("newer", size) + 1).alias("page_no")
     return numbered.groupBy("instance", page_no).agg(

@@ -176,9 +176,9 @@ def triage(log: DataFrame, only_2xx: bool = False) -> DataFrame:
 def history(log: DataFrame) -> DataFrame:
     """Each attempt's number, previous status and pause, within its fingerprint and its session."""
     own = F.struct("ts", "status_code")
-    rows = log.select(*CACHE_KEY, "session_id", *REQUEST_ORDER, "status_code").distinct()
+    rows = log.select(*CACHE_KEY, "session_id", *REQUEST_ORDER, "status_code")
     rows = Timeline(log, CACHE_KEY, REQUEST_ORDER).scan(
-        rows, attempts=count_before(), attempt=last_before(own)
+        rows, distinct=True, attempts=count_before(), attempt=last_before(own)
     )
     by_session = Timeline(log, SESSION_KEY, REQUEST_ORDER)
     rows = by_session.scan(

@@ -18,7 +18,7 @@ from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import oldest
 from crawlframe.operators.pages.link_graph import link_edges
 from crawlframe.operators.pages.parsing import current_pages, link_target, map_pages, readable_pages
-from crawlframe.operators.pages.records import detail_records
+from crawlframe.operators.pages.records import DETAIL_NAME, detail_records
 from crawlframe.operators.proxy.rules import allowed_hosts
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table
@@ -113,8 +113,7 @@ def scrape_listings(
         found += [(True, element) for element in onward.select(document)[:1]]
         return [(is_next, element.attribute("href")) for is_next, element in found]
 
-    readable = readable_pages(pages)
-    hrefs = map_pages(readable, read, "is_next boolean, href string")
+    hrefs = map_pages(readable_pages(pages, item, next_page), read, "is_next boolean, href string")
     links = materialize(
         hrefs.select(
             "is_next", F.col("url").alias("node"), link_target("url", "href").alias("next")
@@ -130,7 +129,7 @@ def scrape_listings(
         .groupBy("crawl_id", F.col("next").alias("repo_url"))
         .agg((F.min("steps") + 1).cast("int").alias("page_no"))
     )
-    opened = readable.join(listed.select(F.col("repo_url").alias("url")).distinct(), "url", "semi")
-    records = detail_records(opened)
+    opened = listed.select(F.col("repo_url").alias("url")).distinct()
+    records = detail_records(readable_pages(pages, DETAIL_NAME).join(opened, "url", "semi"))
     joined = Lookup(listed, ["repo_url"]).join(listed, records, spread_by="crawl_id")
     return joined.select(*listed.columns, *records.columns[1:])

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crawlframe.functions import urls
-from crawlframe.functions.columns import all_of, bind
+from crawlframe.functions.columns import all_of, any_of, bind, or_else
 from crawlframe.functions.markup import Element, parse_html
 from crawlframe.functions.selectors import Field, Selector
 from crawlframe.keys import PAGE_ORDER
@@ -27,11 +27,22 @@ def current_pages(pages: DataFrame, *details: str | Column) -> DataFrame:
     return newest(pages.select("url", *PAGE_ORDER, "status_code", *details), ["url"], PAGE_ORDER)
 
 
-def readable_pages(pages: DataFrame) -> DataFrame:
-    """The `url` and `body` of the current pages that have status 200."""
-    served = F.col("status_code") == 200
-    current = current_pages(pages, F.when(served, F.col("body")).alias("body"))
-    return current.where(served).select("url", "body")
+def may_match(*selectors: str) -> Column:
+    """A cheap test on `body` that rules out pages which none of the selectors can match."""
+    return any_of(
+        all_of(map(F.col("body").rlike, Selector(selector).required_patterns()))
+        for selector in selectors
+    )
+
+
+def readable_pages(pages: DataFrame, *selectors: str) -> DataFrame:
+    """The `url` and `body` of the current pages that have status 200.
+
+    Given selectors, pages that cannot match any are left out, and their bodies never shuffled.
+    """
+    wanted = (F.col("status_code") == 200) & (may_match(*selectors) if selectors else True)
+    current = current_pages(pages, F.when(wanted, or_else("body", "")).alias("body"))
+    return current.where(F.col("body").isNotNull()).select("url", "body")
 
 
 def link_target(page_url: str, href: str) -> Column:
@@ -78,11 +89,6 @@ def _on_all_cores(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores)
 
 
-def may_match(selector: Selector) -> Column:
-    """A cheap test on `body` that spares parsing pages which cannot have a match."""
-    return all_of(F.col("body").rlike(f"(?i){word}") for word in selector.required_words())
-
-
 def extract_records(
     pages: DataFrame, fields: Sequence[Field], required: str | None = None
 ) -> DataFrame:
@@ -93,7 +99,7 @@ def extract_records(
         if condition is None or condition.select(document):
             yield tuple(field.read(document) for field in fields)
 
-    candidates = pages if condition is None else pages.where(may_match(condition))
+    candidates = pages if condition is None else pages.where(may_match(required))
     return map_pages(candidates, read, ", ".join(field.column for field in fields)).drop("pos")
 
 
@@ -105,7 +111,7 @@ def extract_blocks(pages: DataFrame, each: str, fields: Sequence[Field]) -> Data
         return [tuple(field.read(block) for field in fields) for block in blocks.select(document)]
 
     schema = ", ".join(field.column for field in fields)
-    return map_pages(pages.where(may_match(blocks)), read, schema)
+    return map_pages(pages.where(may_match(each)), read, schema)
 
 
 def extract_links(pages: DataFrame, with_anchor: bool = False) -> DataFrame:
@@ -118,7 +124,7 @@ def extract_links(pages: DataFrame, with_anchor: bool = False) -> DataFrame:
 
     schema = "anchor string, href string" if with_anchor else "href string"
     return (
-        map_pages(pages.where(may_match(Selector("a[href]"))), read, schema)
+        map_pages(pages.where(may_match("a[href]")), read, schema)
         .withColumn("dst_url", link_target("url", "href"))
         .withColumnRenamed("url", "src_url")
         .drop("href")

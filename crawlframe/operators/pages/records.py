@@ -14,13 +14,13 @@ from crawlframe.operators.core.timeline import Timeline
 from crawlframe.operators.core.versions import newest, number_runs
 from crawlframe.operators.pages.parsing import Follow, Page, extract_blocks, extract_records
 
-_NAME = "h1 > strong[itemprop=name] > a"
+DETAIL_NAME = "h1 > strong[itemprop=name] > a"
 _COUNT = "ul[class=pagehead-actions] > li:contains({}) > a:nth-of-type(2)"
 
 # The fields of a project's detail page.
 DETAIL_FIELDS = (
     Field("owner", "h1 a[rel=author]", take="all", keep_space=True),
-    Field("repo_name", _NAME, take="all", keep_space=True),
+    Field("repo_name", DETAIL_NAME, take="all", keep_space=True),
     Field("description", "span[itemprop=about]", take="all"),
     Field("tags", "div[id=topics-list-container] > div > a", take="list"),
     Field("watch_count", _COUNT.format("Watch"), take="all"),
@@ -28,9 +28,10 @@ DETAIL_FIELDS = (
     Field("fork_count", _COUNT.format("Fork"), take="all"),
     Field("last_commit", "span[itemprop=dateModified] > *", take="all", keep_space=True),
 )
-DETAIL_NAMES = tuple(field.name for field in DETAIL_FIELDS)
+_DETAIL_COLUMNS = tuple(field.name for field in DETAIL_FIELDS)
 
-# The fields inside each block of a page of quotations.
+# The blocks of a page of quotations, and the fields inside each.
+QUOTE_BLOCK = "div.quote"
 QUOTE_FIELDS = (
     Field("quote_text", "span.text", missing=None),
     Field("author", "small.author", missing=None),
@@ -67,7 +68,7 @@ def join_lists(records: DataFrame) -> DataFrame:
 
 def detail_records(pages: DataFrame) -> DataFrame:
     """The record of each page that is a detail page, with its URL as `repo_url`."""
-    records = extract_records(pages, DETAIL_FIELDS, required=_NAME)
+    records = extract_records(pages, DETAIL_FIELDS, required=DETAIL_NAME)
     return records.withColumnRenamed("url", "repo_url")
 
 
@@ -79,16 +80,16 @@ def fetched_records(pages: DataFrame) -> DataFrame:
 
 def quotes(pages: DataFrame) -> DataFrame:
     """One record per quotation on each page."""
-    return extract_blocks(pages, "div.quote", QUOTE_FIELDS)
+    return extract_blocks(pages, QUOTE_BLOCK, QUOTE_FIELDS)
 
 
 def record_history(records: DataFrame) -> DataFrame:
     """From `fetched_records`, one version per stretch in which a URL's record stayed the same."""
-    rows = records.select("repo_url", *PAGE_ORDER, F.struct(*DETAIL_NAMES).alias("record"))
+    rows = records.select("repo_url", *PAGE_ORDER, F.struct(*_DETAIL_COLUMNS).alias("record"))
     runs = number_runs(Timeline(records, ["repo_url"], PAGE_ORDER), rows, "record")
     changed = [
         F.when(F.col("record")[name] != F.col("previous")[name], name)
-        for name in sorted(DETAIL_NAMES)
+        for name in sorted(_DETAIL_COLUMNS)
     ]
     return (
         runs.groupBy("repo_url", F.col("run_no").cast("int").alias("version_no"), "record")
@@ -105,7 +106,7 @@ def record_history(records: DataFrame) -> DataFrame:
 
 def selector_drift(records: DataFrame, min_empty: int = 5) -> DataFrame:
     """From `fetched_records`, the fields that a host once filled and has left empty ever since."""
-    watched = [name for name in DETAIL_NAMES if name != "repo_name"]
+    watched = [name for name in _DETAIL_COLUMNS if name != "repo_name"]
     place = F.struct(*PAGE_ORDER)
     last_filled = [
         F.struct(

@@ -30,6 +30,12 @@ def first_responses(results: DataFrame, *details: ColumnOrName) -> DataFrame:
     return oldest(answered, ["rid"], RESULT_ORDER)
 
 
+def with_responses(requests: DataFrame, results: DataFrame, *details: ColumnOrName) -> DataFrame:
+    """One row per rid, with the columns of `first_responses`, which are null without a response."""
+    # Dropping repeats by rid leaves the rows partitioned and sorted as the join needs them.
+    return requests.dropDuplicates(["rid"]).join(first_responses(results, *details), "rid", "left")
+
+
 def as_entry(stored_at: str, *details: str) -> Column:
     """A row's response as a cache entry that is stored at the given time; null without one."""
     entry = F.struct("rid", F.col(stored_at).alias("stored_at"), "status_code", *details)
@@ -104,8 +110,8 @@ def as_versions(exchanges: DataFrame, stored_at: str) -> DataFrame:
 
 def fetched_versions(requests: DataFrame, results: DataFrame) -> DataFrame:
     """A version for every request that has a response, whatever its method or status."""
-    asked = requests.select("rid", *CACHE_KEY, "host").distinct()
-    return as_versions(asked.join(first_responses(results, *CONTENT), "rid"), "response_ts")
+    exchanges = with_responses(requests, results, *CONTENT)
+    return as_versions(exchanges.where(is_answered()), "response_ts")
 
 
 def store_report(before: DataFrame, after: DataFrame) -> DataFrame:

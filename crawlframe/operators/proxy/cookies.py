@@ -12,7 +12,7 @@ from crawlframe.functions.columns import ColumnOrName, bind, or_else
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.timeline import Timeline, count_after, count_before, first_after
 from crawlframe.operators.core.versions import newest
-from crawlframe.operators.proxy.cache import first_responses
+from crawlframe.operators.proxy.cache import with_responses
 from crawlframe.sources.scratch import materialize
 
 JAR_KEY = (*SESSION_KEY, "host")
@@ -42,8 +42,7 @@ def set_cookies() -> Column:
 
 def with_set_cookies(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The distinct requests, with the Set-Cookie values of their responses as `set_cookies`."""
-    responses = first_responses(results, set_cookies()).select("rid", "set_cookies")
-    return requests.distinct().join(responses, "rid", "left")
+    return with_responses(requests, results, set_cookies()).select(*requests.columns, "set_cookies")
 
 
 def parse_write(text: Column) -> Column:

@@ -163,7 +163,7 @@ def _link_exits(exits: DataFrame, key: list[str]) -> DataFrame:
     placed = rungs.unionByName(entries, allowMissingColumns=True)
     timeline = Timeline(placed, [*key, "kind"], ["at", "nth", "rid"])
     return (
-        timeline.scan(placed.distinct(), first=min_after("rung"))
+        timeline.scan(placed, distinct=True, first=min_after("rung"))
         .where(F.col("rid").isNotNull() & F.col("first").isNotNull())
         .select(F.struct(*key, "rid").alias("node"), F.struct(*key, "first.rid").alias("next"))
     )

@@ -31,7 +31,7 @@ def _narrow(requests: DataFrame, rules: Sequence[Rule], *details: str) -> DataFr
 
 
 def _with_response(requests: DataFrame, results: DataFrame, stored_at: str) -> DataFrame:
-    joined = requests.join(cache.first_responses(results), "rid", "left")
+    joined = cache.with_responses(requests, results)
     return joined.select(*requests.columns, cache.as_entry(stored_at).alias("response"))
 
 
@@ -105,11 +105,12 @@ def replay(
     The stored cache stays as it is. A folded request is a hit on the first miss of its key if that
     response passes its own cache test; otherwise it has no response and belongs in the next plan.
     """
-    looked_up = cache.look_up(_narrow(requests, rules), versions)
+    exchanges = _with_response(_narrow(requests, rules), results, "response_ts")
+    looked_up = Lookup(requests, CACHE_KEY).join(exchanges, cache.current_entries(versions))
+    timeline = Timeline(requests, CACHE_KEY, REQUEST_ORDER)
+    judged = timeline.settled(looked_up.withColumn("verdict", cache.verdict()))
     miss = F.when(_is_miss(), F.struct(*REQUEST_ORDER, "response"))
-    rows = Timeline(requests, CACHE_KEY, REQUEST_ORDER).scan(
-        _with_response(looked_up, results, "response_ts"), first=min_before(miss)
-    )
+    rows = timeline.scan(judged, first=min_before(miss))
     stored_hit = F.col("verdict") == "hit"
     folded_hit = cache.verdict("first.response") == "hit"
     served = F.when(stored_hit, F.col("entry")).when(folded_hit, F.col("first.response"))
@@ -127,7 +128,7 @@ def pass_through_cache(
 
     The cache starts with `entries`, kept as `first_entry`. Intercepted requests store nothing.
     """
-    rows = _with_response(_narrow(requests, rules).distinct(), results, "ts")
+    rows = _with_response(_narrow(requests, rules), results, "ts")
     rows = rows.withColumn("response", F.when(F.col("rule_no").isNull(), F.col("response")))
     if entries is not None:
         rows = Lookup(requests, CACHE_KEY).join(rows, entries)

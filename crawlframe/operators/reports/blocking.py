@@ -30,10 +30,11 @@ def logged_agent() -> Column:
 def block_episodes(log: DataFrame, min_fetches: int = 3) -> DataFrame:
     """Unbroken runs of blocked fetches of an instance on a host, and when the host recovered."""
     site = ("instance", "host")
-    fetches = log.where(is_fetch()).select(*site, *REQUEST_ORDER, "status_code").distinct()
+    fetches = log.where(is_fetch()).select(*site, *REQUEST_ORDER, "status_code")
     # The fetches of one run are followed by the same number of unblocked ones.
     scanned = Timeline(log, site, REQUEST_ORDER).scan(
         fetches,
+        distinct=True,
         run=count_after(~is_blocked()),
         recovered_at=first_after(F.when(is_success(), F.col("ts"))),
     )

@@ -86,7 +86,7 @@ def cross_session_hits(log: DataFrame) -> DataFrame:
     owner = F.col("source.session_id")
     return (
         Timeline(log, CACHE_KEY, REQUEST_ORDER)
-        .scan(rows.distinct(), source=last_before(fetch))
+        .scan(rows, distinct=True, source=last_before(fetch))
         .where(hit & owner.isNotNull() & ~owner.eqNullSafe(F.col("session_id")))
         .select(
             "rid",
@@ -100,18 +100,18 @@ def cross_session_hits(log: DataFrame) -> DataFrame:
     )
 
 
-def content_versions(versions: DataFrame) -> DataFrame:
-    """The distinct versions with status 200, their bodies reduced to `body_sha256`."""
+def content_versions(versions: DataFrame, *details: str) -> DataFrame:
+    """The versions with status 200, their bodies reduced to `body_sha256`."""
     digest = body_digest("response_body").alias("body_sha256")
     served = versions.where(F.col("status_code") == 200)
-    return served.select(*CACHE_KEY, *VERSION_ORDER, "host", "response_length", digest).distinct()
+    return served.select(*CACHE_KEY, *VERSION_ORDER, digest, *details)
 
 
 def content_changes(versions: DataFrame) -> DataFrame:
     """The periods in which a key's content stayed the same, and the bytes refetched in vain."""
     timeline = Timeline(versions, CACHE_KEY, VERSION_ORDER)
     return (
-        number_runs(timeline, content_versions(versions), "body_sha256")
+        number_runs(timeline, content_versions(versions, "response_length"), "body_sha256")
         .groupBy(*CACHE_KEY, F.col("run_no").alias("period_no"), "body_sha256")
         .agg(
             F.min("stored_at").alias("valid_from"),

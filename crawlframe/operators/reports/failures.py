@@ -10,6 +10,7 @@ from crawlframe.functions.columns import or_else, sum_if
 from crawlframe.functions.responses import body_digest, code_text, is_answered, is_success
 from crawlframe.functions.times import micros_between, utc_day
 from crawlframe.keys import CACHE_KEY, REQUEST_ORDER, VERSION_ORDER
+from crawlframe.operators.core.ranges import end_of_last_day, in_days_before
 from crawlframe.operators.core.timeline import Timeline, count_after, first_after, max_before
 from crawlframe.operators.core.versions import newest
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
@@ -17,10 +18,10 @@ from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 
 def retry_queue(log: DataFrame, settings: ProxySettings = DEFAULT_SETTINGS) -> DataFrame:
     """The keys whose last attempt went wrong, with that request marked to bypass the cache."""
-    attempts = log.select(*CACHE_KEY, *REQUEST_ORDER, "status_code").distinct()
+    attempts = log.select(*CACHE_KEY, *REQUEST_ORDER, "status_code")
     since_last_success = (
         Timeline(log, CACHE_KEY, REQUEST_ORDER)
-        .scan(attempts, successes=count_after(is_success()))
+        .scan(attempts, distinct=True, successes=count_after(is_success()))
         .where(F.col("successes") == 0)
     )
     failing = newest(
@@ -35,7 +36,7 @@ def retry_queue(log: DataFrame, settings: ProxySettings = DEFAULT_SETTINGS) -> D
         "rid", "method", "url", "request_headers", "request_body"
     )
     logged_headers = headers.from_json("request_headers")
-    return failing.join(sent.distinct(), "rid").select(
+    return failing.join(sent.dropDuplicates(["rid"]), "rid").select(
         *CACHE_KEY,
         F.col("rid").alias("last_rid"),
         "method",
@@ -62,7 +63,8 @@ def failure_postmortem(log: DataFrame, versions: DataFrame) -> DataFrame:
     )
     events = attempts.unionByName(good, allowMissingColumns=True)
     scanned = Timeline(events, CACHE_KEY, REQUEST_ORDER).scan(
-        events.distinct(),
+        events,
+        distinct=True,
         last_good=max_before("version"),
         recovery=first_after(F.when(is_success(), F.struct(*REQUEST_ORDER))),
     )
@@ -121,11 +123,13 @@ def failure_sample(log: DataFrame, per_group: int = 5, seed: int = 0) -> DataFra
 
 def week_diff(log: DataFrame) -> DataFrame:
     """The keys that are new, gone, broken, fixed or changed in the log's last seven days."""
-    days_ago = F.datediff(log.agg(utc_day(F.max("ts"))).scalar(), utc_day("ts"))
+    end = end_of_last_day(log, "ts")
     response = F.struct(*REQUEST_ORDER, "status_code", body_digest("response_body").alias("digest"))
     weeks = (
-        log.where(is_answered() & (days_ago < 14))
-        .select(*CACHE_KEY, (days_ago < 7).alias("is_new"), response.alias("response"))
+        log.where(is_answered() & in_days_before(end, "ts", 14))
+        .select(
+            *CACHE_KEY, in_days_before(end, "ts", 7).alias("is_new"), response.alias("response")
+        )
         .groupBy(*CACHE_KEY)
         .agg(
             F.max(F.when(~F.col("is_new"), F.col("response"))).alias("old"),

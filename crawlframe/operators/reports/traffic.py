@@ -11,7 +11,7 @@ from crawlframe.functions.responses import is_answered, known_bytes
 from crawlframe.functions.times import SECOND_US, micros_between, utc_day
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, sum_after, sum_before
-from crawlframe.operators.proxy.cache import first_responses
+from crawlframe.operators.proxy.cache import with_responses
 from crawlframe.operators.proxy.counters import count_outcomes, logged_outcome
 from crawlframe.sources.scratch import materialize
 
@@ -102,11 +102,9 @@ def reconcile_counters(flushes: DataFrame, log: DataFrame) -> DataFrame:
 
 def fetch_timing(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Exact latency percentiles per host, and the most fetches that were in flight at once."""
-    answered = requests.select("rid", "host", "ts").distinct().join(first_responses(results), "rid")
     latency = micros_between("ts", "response_ts").alias("latency")
-    fetches = materialize(
-        answered.select("host", "ts", "response_ts", latency).where("latency > 0")
-    )
+    timed = with_responses(requests, results).select("host", "ts", "response_ts", latency)
+    fetches = materialize(timed.where(F.col("latency") > 0))
     return _latency_percentiles(fetches).join(_peak_in_flight(fetches), "host")
 
 

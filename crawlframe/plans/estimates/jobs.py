@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.models import block_risk, challenge_pages, change_rate, fetch_time, forecast
-from crawlframe.models.holdout import in_last_days
 from crawlframe.models.host_clusters import cluster_hosts
+from crawlframe.operators.core.ranges import in_last_days
 from crawlframe.operators.reports import sketches, url_patterns
 from crawlframe.plans import output_folder
 from crawlframe.sources.config import load_rules

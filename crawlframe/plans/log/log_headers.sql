@@ -10,6 +10,7 @@ SELECT rid, instance, part,
     (row_number() OVER (PARTITION BY rid, part ORDER BY field.id, item.id))::INT AS pos,
     field.key AS name, item.value ->> '$' AS value
 FROM sides, json_each(fields) AS field, json_each(field.value) AS item
+WHERE field.type = 'ARRAY'
 UNION ALL
 SELECT rid, instance, 'cookie', (row_number() OVER (
         PARTITION BY rid ORDER BY jar.key, cookie.value ->> 'Name', cookie.value ->> 'Value'

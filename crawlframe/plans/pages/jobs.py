@@ -19,8 +19,8 @@ from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table, run_together
 
 
-def _readable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.readable_pages(read_table(spark, data_dir, "crawled_pages"))
+def _readable_pages(spark: SparkSession, data_dir: str, *selectors: str) -> DataFrame:
+    return parsing.readable_pages(read_table(spark, data_dir, "crawled_pages"), *selectors)
 
 
 def link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,15 @@ def record_extract(
 
 def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrape owner, name, description, tags, counts and last commit from project pages."""
-    return records.join_lists(records.detail_records(_readable_pages(spark, data_dir)))
+    pages = _readable_pages(spark, data_dir, records.DETAIL_NAME)
+    return records.join_lists(records.detail_records(pages))
 
 
 def quote_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scrape each quotation block of the current pages as a record, and save them as JSON."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/quotes", file_format="json")
-    return records.join_lists(table.replace(records.quotes(_readable_pages(spark, data_dir))))
+    pages = _readable_pages(spark, data_dir, records.QUOTE_BLOCK)
+    return records.join_lists(table.replace(records.quotes(pages)))
 
 
 def custom_page_parser(

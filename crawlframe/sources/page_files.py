@@ -4,34 +4,42 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from hashlib import sha256
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 
 from crawlframe.sources.folders import Folder
 
+_LONGEST_NAME = 255
+
 
 def _safe_name(name: str) -> str:
     """A single path segment that cannot lead out of its folder. Different names stay different."""
-    return quote(name, safe="") if name.strip(".") else f"%{name}"
+    quoted = quote(name, safe="") if name.strip(".") else f"%{name}"
+    return quoted if len(quoted) <= _LONGEST_NAME else f"%%{sha256(name.encode()).hexdigest()}"
 
 
 def write_files(files: DataFrame, output_dir: str) -> None:
     """Write each row's `body` as UTF-8 to `<output_dir>/<folder>/<name>`, from the executors.
 
-    Rows must have distinct paths. A retried task or a rerun then writes the same bytes again.
+    Rows must have distinct paths. A file gets its name only once it is whole, so retried tasks and
+    reruns end with the same files. PyArrow must be able to reach the file system.
     """
     target = Folder(files.sparkSession, output_dir)
-    uri = target.file_system.makeQualified(target.location).toUri().toASCIIString()
+    target.file_system.mkdirs(target.location)
+    uri = target.file_system.resolvePath(target.location).toUri().toASCIIString()
 
     def write(rows: Iterator[Row]) -> None:
         file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        unfinished = posixpath.join(root, f".unfinished-{uuid4().hex}")
         for row in rows:
             folder = posixpath.join(root, _safe_name(row.folder))
             file_system.create_dir(folder)
-            path = posixpath.join(folder, _safe_name(row.name))
-            with file_system.open_output_stream(path, compression=None) as stream:
+            with file_system.open_output_stream(unfinished) as stream:
                 stream.write((row.body or "").encode())
+            file_system.move(unfinished, posixpath.join(folder, _safe_name(row.name)))
 
     files.select("folder", "name", "body").foreachPartition(write)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crawlframe.keys import CACHE_KEY, VERSION_ORDER
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.proxy import cache, outcomes
+from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table, UpsertTable
 from crawlframe.streaming.sinks import each_batch, unseen
 
@@ -65,7 +66,8 @@ class LiveCache:
         return each_batch(requests.select(*cache.LOOKUP_COLUMNS), self.output_dir, handle)
 
     def _judge(self, batch: DataFrame, versions: DataFrame, results: DataFrame) -> DataFrame:
-        requests = unseen(batch, self.verdicts)
+        requests, results = unseen(batch, self.verdicts, results)
+        requests = materialize(requests)
         own = self.stored.read() if self.stored.exists() else None
         entries = cache.entries_for(requests, versions, own)
         return outcomes.pass_through_cache(requests, results, entries).select(

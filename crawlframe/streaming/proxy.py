@@ -85,7 +85,8 @@ class ProxyJob:
         )
 
     def _reply(self, identified: DataFrame, versions: DataFrame, results: DataFrame) -> None:
-        requests = unseen(identified, self.replies)
+        requests, results = unseen(identified, self.replies, results)
+        requests = materialize(requests)
         own = self.cache.read() if self.cache.exists() else None
         entries = cache.entries_for(requests, versions, own)
         asking = (

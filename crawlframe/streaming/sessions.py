@@ -43,7 +43,7 @@ class LiveSessions:
         return each_batch(narrow, self.output_dir, handle)
 
     def _carry(self, batch: DataFrame, results: DataFrame) -> DataFrame:
-        exchanges = materialize(cookies.with_set_cookies(unseen(batch, self.requests), results))
+        exchanges = materialize(cookies.with_set_cookies(*unseen(batch, self.requests, results)))
         state = sessions.advance_state(exchanges, self.store.read(), self.pools, self.seed)
         carried = sessions.in_sessions(exchanges, state)
         return carried.withColumn("cookie", sessions.sent_cookie()).drop("cookies")

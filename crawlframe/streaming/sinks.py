@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.operators.core.ranges import among_rids_of
 from crawlframe.operators.core.versions import newest
-from crawlframe.sources.scratch import materialize, scratch_scope
+from crawlframe.sources.scratch import scratch_scope
 from crawlframe.sources.tables import COMMIT, Table, UpsertTable
 
 DELETED = "deleted"
@@ -36,16 +37,12 @@ def consume(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def unseen(requests: DataFrame, done: Table) -> DataFrame:
-    """One row for each request whose rid is not in a table yet, materialized.
-
-    Copies have the same `ts`, so only rows from the requests' span of time are compared.
-    """
-    fresh = requests.dropDuplicates(["rid"])
+def unseen(batch: DataFrame, done: Table, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's requests that are not `done` yet, once each, and the fetch results near them."""
+    near, requests = among_rids_of(batch), batch.dropDuplicates(["rid"])
     if done.exists():
-        first, last = (requests.agg(extreme("ts")).scalar() for extreme in (F.min, F.max))
-        fresh = fresh.join(done.read().where(F.col("ts").between(first, last)), "rid", "anti")
-    return materialize(fresh)
+        requests = requests.join(done.read().where(near), "rid", "anti")
+    return requests, results.where(near)
 
 
 class LiveTable:

@@ -136,6 +136,7 @@ def test_times_are_read_and_written_in_utc(check):
     check(
         times.from_rfc_3339,
         {"2024-01-01T01:00:00+01:00": new_year, "2024-01-01T00:00:00.0000009Z": new_year}
+        | {"2023-12-31T00:01:00-23:59": new_year, "2023-12-31T23:30:00-00:30": new_year}
         | dict.fromkeys(
             ["2024-01-01", "2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "1704067200"]
         ),

@@ -89,6 +89,13 @@ def test_quotes(spark, messy_dir, web):
     assert_rows(jobs.quote_extract(spark, messy_dir), expected)
 
 
+def test_pages_are_not_skipped_for_spelling_a_class_with_entities(spark, tmp_path):
+    spellings = ["quote", "&#113;uote", "quot&#X65;", "Quote"]
+    pages = [page(n, f"/{n}", f'<DIV CLASS="{name}">') for n, name in enumerate(spellings)]
+    found = jobs.quote_extract(spark, write_tables(tmp_path / "in", crawled_pages=pages))
+    assert_rows(found, [(f"{SITE}/{n}", 1, None, None, "") for n in range(3)])
+
+
 def test_a_callback_yields_records_and_requests_and_may_fail_on_a_page(spark, tmp_path):
     def parse(fetched):
         for link in fetched.select("a"):
