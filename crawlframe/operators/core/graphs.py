@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.core.skew import Lookup, row_count
-from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import run_together
+from crawlframe.sources.scratch import materialize, materialize_together
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,13 +21,9 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     reached = materialize(starts.distinct().withColumn("steps", F.lit(0).cast("long")))
     for doublings in count():
         further = _follow(reached, "node", links).withColumn("steps", F.col("steps") + 2**doublings)
-        grown = reached.unionByName(further).groupBy(*starts.columns)
-        before = row_count(reached)
-        reached, links = run_together(
-            starts.sparkSession,
-            partial(materialize, grown.agg(F.min("steps").alias("steps"))),
-            partial(materialize, _follow(links, "next", links)),
-        )
+        walks = reached.unionByName(further).groupBy(*starts.columns)
+        before, grown = row_count(reached), walks.agg(F.min("steps").alias("steps"))
+        reached, links = materialize_together(grown, _follow(links, "next", links))
         if row_count(reached) == before:
             return reached
 
@@ -61,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     while merges:
-        components = materialize(_follow(merges.pop(), "next", components, "left"))
+        components = _follow(merges.pop(), "next", components, "left")
     return components.select("node", F.col("next").alias("component"))
 
 

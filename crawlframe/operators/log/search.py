@@ -18,6 +18,8 @@ from crawlframe.settings import refuse
 
 PAGE_SIZE = 100
 
+_CODE = r"!?[0-9]{3}"
+
 
 def _has_code(code: Column) -> Column:
     negated = code.startswith("!")
@@ -56,12 +58,20 @@ _PARAMETERS: dict[str, tuple[str, Callable[[str], object]]] = {
     "to_length": (r"-?[0-9]{1,18}", int),
     "from_time": (RFC_3339, datetime.fromisoformat),
     "to_time": (RFC_3339, datetime.fromisoformat),
-    "code": (r"!?[0-9]{3}", str),
+    "code": (_CODE, str),
     "cache": (r"HIT|MISS", lambda text: text == "HIT"),
     **{name: (r"(?s).*", str) for name in ("url", "gid", "session_id", "method")},
 }
 
 
+def _is_size(value: object) -> bool:
+    return type(value) is int
+
+
+def _is_instant(value: object) -> bool:
+    return isinstance(value, datetime) and value.tzinfo is not None
+
+
 @dataclass(frozen=True)
 class LogFilter:
     """Any mix of ten filters. `url` is a substring, and `code` is like '404' or '!404'."""
@@ -77,6 +87,21 @@ class LogFilter:
     cache_hit: bool | None = None
     method: str | None = None
 
+    def __post_init__(self) -> None:
+        checks = {
+            "from_length": _is_size,
+            "to_length": _is_size,
+            "from_time": _is_instant,
+            "to_time": _is_instant,
+            "code": lambda code: isinstance(code, str) and re.fullmatch(_CODE, code),
+            "cache_hit": lambda hit: isinstance(hit, bool),
+        }
+        given = {name: getattr(self, name) for name in checks}
+        bad = [
+            name for name, value in given.items() if value is not None and not checks[name](value)
+        ]
+        refuse("log filters", (f"{name} is malformed: {given[name]!r}" for name in bad))
+
     @classmethod
     def parse(cls, **parameters: str) -> LogFilter:
         """Read text parameters, with `cache` as HIT or MISS. Refuses every malformed one."""

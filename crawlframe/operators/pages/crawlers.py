@@ -41,18 +41,19 @@ def _next_levels(
     return oldest(reduce(DataFrame.unionByName, reached), key, ["depth"])
 
 
-def crawl_sites(starts: DataFrame, pages: DataFrame, progress: Table) -> DataFrame:
+def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Table) -> DataFrame:
     """Every URL that each crawl reaches within its allowed hosts, with its least `depth`.
 
-    All crawls advance together, one level per join. Every few levels are a commit of `progress`,
-    so a stopped crawl goes on from the last of these.
+    All crawls advance together, one level per join. The pages' `links` are saved once, and every
+    few levels are a commit of `progress`, so a stopped crawl goes on from the last of these.
     """
     key = ["crawl_id", "url"]
     hosts = F.col("allowed_hosts")
     unrestricted = or_else(F.array_size(hosts), 0) == 0
     is_allowed = unrestricted | F.array_contains(hosts, host_of("dst_url"))
     visit = ["crawl_id", F.col("dst_url").alias("url"), hosts, (F.col("depth") + 1).alias("depth")]
-    edges = link_edges(pages, follow_redirects=True).withColumnRenamed("src_url", "url")
+    links.append(link_edges(pages, follow_redirects=True), "links")
+    edges = links.read().withColumnRenamed("src_url", "url")
 
     def step(level: DataFrame, visited: DataFrame) -> DataFrame:
         # Both sides of this join are plain shuffles, so adaptive execution splits a hot URL.
@@ -78,7 +79,7 @@ def find_frontier(starts: DataFrame, pages: DataFrame, max_depth: int = 6) -> Da
     seeds = starts.select(
         F.lit(None).cast("string").alias("parent_url"), F.col("start_url").alias("url")
     )
-    links = seeds.union(link_edges(pages)).withColumn("host", host_of("url"))
+    links = seeds.union(materialize(link_edges(pages))).withColumn("host", host_of("url"))
     allowed = Lookup(links, ["host"]).join(links, allowed_hosts(starts), "semi", spread_by="*")
     edges = materialize(allowed.drop("host"))
 

@@ -12,7 +12,7 @@ from crawlframe.operators.core.graphs import connected_components
 from crawlframe.operators.core.skew import Lookup, row_count
 from crawlframe.operators.pages.parsing import extract_links, readable_pages
 from crawlframe.operators.pages.redirects import page_states
-from crawlframe.sources.scratch import materialize
+from crawlframe.sources.scratch import materialize, materialize_together
 
 _STEPS_PER_WRITE = 5
 
@@ -22,19 +22,19 @@ def link_edges(pages: DataFrame, follow_redirects: bool = False) -> DataFrame:
     edges = extract_links(readable_pages(pages)).select("src_url", "dst_url")
     if follow_redirects:
         edges = edges.union(page_states(pages).select("url", "next_url"))
-    return materialize(edges.distinct()).where(F.col("src_url") != F.col("dst_url"))
+    # Spark would resolve each URL anew for every mention in a filter, so a generator filters here.
+    elsewhere = F.filter(F.array("dst_url"), lambda url: url != F.col("src_url"))
+    return edges.select("src_url", F.explode(elsewhere).alias("dst_url")).distinct()
 
 
 def _numbered_graph(pages: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored URLs with a number `node` each, and the (src, dst) edges between them."""
-    urls = pages.select("url").distinct()
     # Sorting makes the numbers the same if a task has to run again.
-    nodes = materialize(
-        urls.sortWithinPartitions("url").withColumn("node", F.monotonically_increasing_id())
-    )
-    targeted = Lookup(edges, ["dst_url"]).join(
-        edges, nodes.toDF("dst_url", "dst"), "inner", "src_url"
-    )
+    urls = pages.select("url").distinct().sortWithinPartitions("url")
+    numbered = urls.withColumn("node", F.monotonically_increasing_id())
+    nodes, edges = materialize_together(numbered, edges)
+    targets = nodes.toDF("dst_url", "dst")
+    targeted = Lookup(edges, ["dst_url"]).join(edges, targets, "inner", spread_by="src_url")
     return nodes, targeted.join(nodes.toDF("src_url", "src"), "src_url").select("src", "dst")
 
 

@@ -51,25 +51,30 @@ def count_outcomes(outcomes: DataFrame, *by: ColumnOrName, cache_enabled: bool =
     return outcomes.groupBy(*by).agg(*(F.count_if(c).alias(name) for name, c in conditions.items()))
 
 
+def _time_at(value: ColumnOrName, path: str) -> Column:
+    number, text = strict_json.integer_at(value, path), strict_json.text_at(value, path)
+    return F.coalesce(from_epoch_number(number), from_rfc_3339(text))
+
+
+# The schema of a snapshot payload: each column with its JSON field and the reader of its type.
+_PAYLOAD_SCHEMA = {
+    "instance": ("name", strict_json.text_at),
+    "instance_id": ("id", strict_json.integer_at),
+    "description": ("description", strict_json.text_at),
+    "features": ("features", strict_json.texts_at),
+    "created_at": ("created_at", _time_at),
+    "updated_at": ("updated_at", _time_at),
+    **{name: (name, strict_json.integer_at) for name in COUNTERS},
+}
+
+
 def parse_snapshots(feed: DataFrame) -> DataFrame:
     """The typed fields of each JSON payload, and a `reject_reason` on those that are unusable."""
-
-    def time_at(path: str) -> Column:
-        number, text = strict_json.integer_at("json", path), strict_json.text_at("json", path)
-        return F.coalesce(from_epoch_number(number), from_rfc_3339(text))
-
-    fields = {
-        "instance": non_empty(strict_json.text_at("json", "$.name")),
-        "instance_id": strict_json.integer_at("json", "$.id"),
-        "description": strict_json.text_at("json", "$.description"),
-        "features": strict_json.texts_at("json", "$.features"),
-        "created_at": time_at("$.created_at"),
-        "updated_at": time_at("$.updated_at"),
-        **{name: or_else(strict_json.integer_at("json", f"$.{name}"), 0) for name in COUNTERS},
-    }
+    fields = {name: read("json", f"$.{field}") for name, (field, read) in _PAYLOAD_SCHEMA.items()}
+    fields |= {name: or_else(fields[name], 0) for name in COUNTERS}
     reason = (
         F.when(~strict_json.is_object("json"), "not a JSON object")
-        .when(F.col("instance").isNull(), "no name")
+        .when(non_empty("instance").isNull(), "no name")
         .when(F.col("updated_at").isNull(), "no readable updated_at")
     )
     parsed = strict_json.with_parsed(feed, json="payload").withColumns(fields)

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.operators.proxy import counters
 from crawlframe.operators.reports import traffic
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, UpsertTable, run_together
+from crawlframe.sources.tables import Table, UpsertTable
 
 
 def instance_snapshot_ingest(

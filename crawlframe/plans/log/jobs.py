@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import body_digest, body_size
 from crawlframe.operators.log import browse, entries, search, views
@@ -15,7 +16,7 @@ from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog, daily_counts
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, run_together
+from crawlframe.sources.tables import Table
 
 # The search that `log_search` runs unless it is given another: small wiki pages that were fetched.
 WIKI_FETCHES = LogFilter.parse(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.functions.responses import body_digest, body_size
 from crawlframe.functions.selectors import Field
 from crawlframe.functions.urls import host_of
@@ -15,8 +16,9 @@ from crawlframe.operators.pages import crawlers, link_graph, parsing, records, r
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.page_files import write_files
+from crawlframe.sources.record_store import RecordStore
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, run_together
+from crawlframe.sources.tables import Table
 
 
 def _readable_pages(spark: SparkSession, data_dir: str, *selectors: str) -> DataFrame:
@@ -80,13 +82,9 @@ def record_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each fetch is parsed once and its record kept, so one that comes late can still split an old
     version. The written history has all fields.
     """
-    out, pages = output_folder(spark, output_dir), read_table(spark, data_dir, "crawled_pages")
-    fetches = Table(spark, f"{out}/fetched_records")
-    if fetches.exists():
-        pages = pages.join(fetches.read(), "page_id", "anti")
-    fetches.append(records.fetched_records(pages))
-    history = Table(spark, f"{out}/record_history").replace(records.record_history(fetches.read()))
-    return history.select(
+    store = RecordStore(spark, output_folder(spark, output_dir))
+    store.merge(read_table(spark, data_dir, "crawled_pages"))
+    return store.versions.read().select(
         "repo_url",
         "version_no",
         "valid_from",
@@ -132,8 +130,8 @@ def site_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     out = output_folder(spark, output_dir)
     starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
-    progress = Table(spark, f"{out}/crawl_progress")
-    visited = crawlers.crawl_sites(starts.where(F.col("kind") == "site"), pages, progress)
+    links, progress = Table(spark, f"{out}/crawl_links"), Table(spark, f"{out}/crawl_progress")
+    visited = crawlers.crawl_sites(starts.where(F.col("kind") == "site"), pages, links, progress)
     return Table(spark, f"{out}/visited_urls").replace(visited)
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.functions import headers
 from crawlframe.functions.responses import body_size
 from crawlframe.operators.proxy import captures, outcomes, robots, rules
@@ -14,7 +15,7 @@ from crawlframe.plans import output_folder
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import load_pools, load_rules
 from crawlframe.sources.inputs import read_files, read_table, read_tables
-from crawlframe.sources.tables import Table, run_together
+from crawlframe.sources.tables import Table
 
 
 def request_ingest(

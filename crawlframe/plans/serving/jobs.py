@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.functions import headers
 from crawlframe.functions.responses import is_answered
 from crawlframe.functions.urls import host_of
@@ -18,8 +19,8 @@ from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Identities, Rule, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog
-from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, run_together
+from crawlframe.sources.scratch import materialize, materialize_together
+from crawlframe.sources.tables import Table
 from crawlframe.streaming.proxy import ProxyJob
 
 _OUTCOME = ("rid", "instance", "gid", "outcome", "status_code", "source_rid")
@@ -96,10 +97,8 @@ def outbound_requests(
     log, lines = read_tables(spark, data_dir, "request_log", "config_lines")
     pools = load_identities(lines, proxy_file)
     plan = outcomes.resume_plan(*restart).select("rid")
-    planned, saved = run_together(
-        spark,
-        partial(materialize, outcomes.with_requests(plan, restart.requests)),
-        partial(materialize, sessions.restore_sessions(log)),
+    planned, saved = materialize_together(
+        outcomes.with_requests(plan, restart.requests), sessions.restore_sessions(log)
     )
     unknown = identity.has_unknown_agent_type(pools.agents)
     fetches = outbound.prepare_fetches(planned.where(~unknown), saved, pools, settings)
@@ -172,10 +171,8 @@ def request_log_write(
     """
     restart, pools = _read_restart(spark, data_dir), pools or Identities()
     results, earlier = read_tables(spark, data_dir, "fetch_results", "request_log")
-    decided, restored = run_together(
-        spark,
-        partial(materialize, outcomes.replay(*restart, results)),
-        partial(materialize, sessions.restore_sessions(earlier)),
+    decided, restored = materialize_together(
+        outcomes.replay(*restart, results), sessions.restore_sessions(earlier)
     )
     exchanges = sessions.missed_exchanges(decided, restart.requests, results)
     state = sessions.advance_state(exchanges, sessions.as_state(restored), pools, settings.seed)

@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlframe.actions import run_together
 from crawlframe.settings import ConfigError
 from crawlframe.sources.folders import Folder
 
@@ -68,3 +70,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent DataFrames side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from crawlframe.actions import run_together
 from crawlframe.keys import SESSION_KEY
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.proxy.cookies import last_writes
 from crawlframe.operators.proxy.sessions import SessionState
-from crawlframe.sources.tables import UpsertTable, run_together
+from crawlframe.sources.tables import UpsertTable
 
 
 class SessionStore:

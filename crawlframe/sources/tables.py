@@ -10,11 +10,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -161,11 +158,3 @@ class UpsertTable:
         if len(self.changes.commits()) >= self.compact_after:
             self.changes.replace(self.read())
         self.changes.append(rows, label)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, wait for all and return their results."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-        running = [pool.submit(copy_context().run, action) for action in inheriting]
-        return [action.result() for action in running]

@@ -10,42 +10,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.actions import run_together
+from crawlframe.session import configured
 from crawlframe.sources.folders import input_bytes, input_file_count
 from crawlframe.sources.inputs import read_files, read_table, stream_files
-from crawlframe.sources.tables import Table, run_together
+from crawlframe.sources.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BYTES_PER_PARTITION = 2**20
 _END_OF_TIME = 2**63 - 1
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start or resume a streaming job, let it handle everything that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 class Backfill:
-    """Delivers the tables of a folder to streaming jobs. A stopped backfill can be run again."""
+    """Delivers the tables of a folder to streaming jobs. A stopped backfill can be run again.
+
+    With more than `heap_state_bytes` of input, state is kept on disk unless the session says where.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str, batches: int = 3
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str,
+        batches: int = 3,
+        heap_state_bytes: int = 2**30,
     ) -> None:
-        self.spark, self.batches = spark, batches
-        self.data_dir, self.output_dir = data_dir, output_dir
+        self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
+        self.batches, self.heap_state_bytes = batches, heap_state_bytes
 
     def in_any_order(self, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
         """Stream a table through a job: where it lies, or split first if it has too few files."""
         path = f"{self.data_dir}/{name}.parquet"
         rows = read_files(self.spark, path, name)
-        partitions = self._partitions(rows)
+        settings = self._settings_for(rows)
         if input_file_count(rows) < self.batches:
             inbox = self._inbox(name)
-            inbox.append(rows.repartition(self.batches * partitions), "whole")
-            path = inbox.path_of(inbox.commits()[-1])
-        per_batch = math.ceil(input_file_count(read_files(self.spark, path, name)) / self.batches)
-        self._drain(
-            job(stream_files(self.spark, path, name, files_per_batch=per_batch)), partitions
-        )
+            inbox.append(rows.repartition(self.batches * settings[_PARTITIONS]), "whole")
+            path, rows = inbox.path_of(inbox.commits()[-1]), inbox.read()
+        per_batch = math.ceil(input_file_count(rows) / self.batches)
+        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)), settings)
 
     def in_order(
         self, times: Mapping[str, Column], job: Callable[..., DataStreamWriter], *joined: DataFrame
@@ -57,38 +62,37 @@ class Backfill:
         that the job reads besides the streams.
         """
         tables = {name: read_table(self.spark, self.data_dir, name) for name in times}
-        partitions = self._partitions(*tables.values(), *joined)
+        inboxes = {name: self._inbox(name) for name in times}
+        settings = self._settings_for(*tables.values(), *joined)
         leader = next(iter(times))
         shares = [number / self.batches for number in range(1, self.batches)]
         instants = tables[leader].select(F.unix_micros(times[leader]).alias("at"))
         for end in [*map(int, instants.approxQuantile("at", shares, 0.01)), _END_OF_TIME]:
-            spans = (partial(self._deliver, name, tables[name], times[name], end) for name in times)
+            spans = (partial(_deliver, inboxes[n], tables[n], times[n], end) for n in times)
             run_together(self.spark, *spans)
-            streams = (
-                stream_files(self.spark, self._inbox(name).folder.path, name) for name in times
-            )
-            self._drain(job(*streams), partitions)
+            streams = (stream_files(self.spark, inboxes[n].folder.path, n) for n in times)
+            self._drain(job(*streams), settings)
 
     def _inbox(self, name: str) -> Table:
         return Table(self.spark, f"{self.output_dir}/inbox/{name}")
 
-    def _deliver(self, name: str, rows: DataFrame, time: Column, end: int) -> None:
-        """Deliver the rows up to `end`, in epoch microseconds. Labels tell what has been so far."""
-        inbox = self._inbox(name)
-        start = max((int(commit.label) for commit in inbox.commits()), default=-_END_OF_TIME)
-        if start < end:
-            inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), str(end))
-
-    def _partitions(self, *tables: DataFrame) -> int:
+    def _settings_for(self, *tables: DataFrame) -> dict[str, int | str]:
         """Spark never merges the partitions of a stream's state, so small inputs get fewer."""
-        useful = max(sum(map(input_bytes, tables)) / _BYTES_PER_PARTITION, 2)
-        return math.ceil(min(useful, int(self.spark.conf.get(_PARTITIONS))))
-
-    def _drain(self, writer: DataStreamWriter, partitions: int) -> None:
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions)
-        try:
+        size, usual = sum(map(input_bytes, tables)), int(self.spark.conf.get(_PARTITIONS))
+        settings = {_PARTITIONS: math.ceil(min(max(size / _BYTES_PER_PARTITION, 2), usual))}
+        if size > self.heap_state_bytes:
+            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ON_DISK)
+        return settings
+
+    def _drain(self, writer: DataStreamWriter, settings: Mapping[str, object]) -> None:
+        """Start or resume a job, which keeps the settings, and let it handle what has arrived."""
+        with configured(self.spark, settings):
             query = writer.trigger(availableNow=True).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
         query.awaitTermination()
+
+
+def _deliver(inbox: Table, rows: DataFrame, time: Column, end: int) -> None:
+    """Deliver the rows up to `end`, in epoch microseconds. Labels tell how far delivery has got."""
+    start = max((int(commit.label) for commit in inbox.commits()), default=-_END_OF_TIME)
+    if start < end:
+        inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), str(end))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.actions import run_together
 from crawlframe.functions.columns import or_else
 from crawlframe.keys import CACHE_KEY
 from crawlframe.operators.log.entries import log_entries
@@ -19,7 +20,7 @@ from crawlframe.sources.config import Identities, Rule
 from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.session_store import SessionStore
-from crawlframe.sources.tables import Commit, Table, run_together
+from crawlframe.sources.tables import Commit, Table
 from crawlframe.streaming.sinks import each_batch, unseen
 
 

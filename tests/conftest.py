@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
-from crawlframe.session import build_session
+from crawlframe.session import build_session, configured
 from crawlframe.sources.inputs import SCHEMAS
-from tests.support import configured
+from tests.odd_tables import write_odd_tables
 
 NULLABLE = {
     "raw_requests": "scheme host target method headers body",
@@ -38,6 +38,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -81,3 +82,14 @@ def messy_dir(data_dir, tmp_path_factory):
         chance.shuffle(rows)
         pq.write_table(table.take(rows), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd") / "tables")
+
+
+@pytest.fixture(scope="module", params=["odd_dir", "messy_dir"])
+def any_dir(request):
+    """The small hand-built tables, and then the messy ones."""
+    return request.getfixturevalue(request.param)

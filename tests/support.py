@@ -154,21 +154,6 @@ def stated_rows(data_dir, name):
     return run_sql(data_dir, result_sql(name)).to_pylist()
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for a crash."""
 

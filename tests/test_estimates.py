@@ -25,12 +25,12 @@ from tests.support import attempt, by_key, frame, records, stated_rows, stored_r
 
 
 @pytest.fixture(scope="module")
-def attempts(messy_dir):
-    return stated_rows(messy_dir, "attempts")
+def attempts(any_dir):
+    return stated_rows(any_dir, "attempts")
 
 
-def test_distinct_requests_are_close(spark, messy_dir, attempts):
-    estimates = records(jobs.approx_distinct_requests(spark, messy_dir))
+def test_distinct_requests_are_close(spark, any_dir, attempts):
+    estimates = records(jobs.approx_distinct_requests(spark, any_dir))
     assert len(estimates) == len({(row["instance"], row["dt"]) for row in attempts})
     for found in estimates:
         own = [row for row in attempts if row["instance"] == found["instance"]]
@@ -39,12 +39,12 @@ def test_distinct_requests_are_close(spark, messy_dir, attempts):
             assert found[name] == pytest.approx(len(exact), rel=0.05, abs=1)
 
 
-def test_size_quantiles_are_lengths_of_nearly_the_right_rank(spark, messy_dir, attempts):
+def test_size_quantiles_are_lengths_of_nearly_the_right_rank(spark, any_dir, attempts):
     lengths = defaultdict(list)
     for row in attempts:
         if row["fetched"] and row["response_length"] is not None and row["response_length"] >= 0:
             lengths[row["host"]].append(row["response_length"])
-    found = by_key(jobs.approx_size_quantiles(spark, messy_dir), "host")
+    found = by_key(jobs.approx_size_quantiles(spark, any_dir), "host")
     assert set(found) == set(lengths)
     for host, row in found.items():
         sizes = sorted(lengths[host])
@@ -81,11 +81,11 @@ def assert_overlaps(found, visited):
             assert exact >= 0.02 and estimates[a, b] == pytest.approx(exact, abs=0.04)
 
 
-def test_instance_overlap_on_the_log(spark, messy_dir, attempts):
+def test_instance_overlap_on_the_log(spark, any_dir, attempts):
     visited = defaultdict(set)
     for row in attempts:
         visited[row["instance"]].add(row["url"])
-    assert_overlaps(jobs.instance_overlap(spark, messy_dir), visited)
+    assert_overlaps(jobs.instance_overlap(spark, any_dir), visited)
 
 
 def test_instance_overlap_of_tiny_and_of_sampled_sets(spark):
@@ -124,9 +124,9 @@ def test_url_templates_get_proposals_and_matching_patterns(spark):
 
 
 def test_blocked_fetches_outrank_the_others_in_the_held_out_week(
-    spark, messy_dir, attempts, tmp_path
+    spark, any_dir, attempts, tmp_path
 ):
-    scored = by_key(jobs.block_risk_model(spark, messy_dir, str(tmp_path)))
+    scored = by_key(jobs.block_risk_model(spark, any_dir, str(tmp_path)))
     last_day = max(row["dt"] for row in attempts)
     assert set(scored) == {
         r["rid"] for r in attempts if r["fetched"] and (last_day - r["dt"]).days < 7
@@ -188,8 +188,8 @@ def test_fetch_times_beat_the_median_on_the_held_out_day(spark, data_dir):
     assert error <= 0.9 * sum(abs(math.log(median / row["actual_s"])) for row in tested)
 
 
-def test_change_rates_are_the_most_likely_ones(spark, messy_dir, small_slices):
-    served = [row for row in stored_rows(messy_dir, "cache_versions") if row["status_code"] == 200]
+def test_change_rates_are_the_most_likely_ones(spark, any_dir, small_slices):
+    served = [row for row in stored_rows(any_dir, "cache_versions") if row["status_code"] == 200]
     served.sort(key=lambda row: (row["instance"], row["gid"], row["stored_at"], row["rid"]))
     gaps = defaultdict(lambda: {True: [], False: []})
     for old, new in pairwise(served):
@@ -199,7 +199,7 @@ def test_change_rates_are_the_most_likely_ones(spark, messy_dir, small_slices):
                 (old["response_body"] or b"") != (new["response_body"] or b"")
             ].append(gap)
 
-    found = by_key(jobs.change_rate_model(spark, messy_dir), "host")
+    found = by_key(jobs.change_rate_model(spark, any_dir), "host")
     assert set(found) == set(gaps)
     for host, row in found.items():
         changed, same, rate = gaps[host][True], gaps[host][False], row["changes_per_day"]
@@ -212,7 +212,7 @@ def test_change_rates_are_the_most_likely_ones(spark, messy_dir, small_slices):
             assert (rate, row["max_age_s"]) == (0 if same else None, None)
 
 
-def test_the_forecast_is_the_least_squares_fit(spark, messy_dir, attempts):
+def test_the_forecast_is_the_least_squares_fit(spark, any_dir, attempts):
     first, last = min(row["dt"] for row in attempts), max(row["dt"] for row in attempts)
     span = (last - first).days + 1
     counts = Counter(
@@ -221,7 +221,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, messy_dir, attempts):
     design = np.array(
         [[day, *(day % 7 == weekday for weekday in range(7))] for day in range(span + 7)]
     )
-    forecasts = records(jobs.traffic_forecast(spark, messy_dir))
+    forecasts = records(jobs.traffic_forecast(spark, any_dir))
     assert len(forecasts) == 7 * len({row["instance"] for row in attempts})
     for row in forecasts:
         fit = np.linalg.lstsq(
@@ -231,8 +231,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, messy_dir, attempts):
         assert (row["forecast"], row["slope"]) == pytest.approx(expected, abs=1e-6)
 
 
-def test_host_clusters_are_tight(spark, messy_dir, attempts):
-    hosts = records(jobs.host_clusters(spark, messy_dir))
+def test_host_clusters_are_tight(spark, any_dir, attempts):
+    hosts = records(jobs.host_clusters(spark, any_dir))
     traits = defaultdict(list)
     for row in attempts:
         status = row["status_code"] or 0

@@ -4,6 +4,7 @@ import json
 import math
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from crawlframe.plans.cache import jobs as cache_jobs
 from crawlframe.plans.counters.jobs import instance_snapshot_ingest
 from crawlframe.plans.diagnostics.jobs import failure_sample, retry_queue
 from crawlframe.plans.log import jobs
+from crawlframe.session import configured
 from crawlframe.settings import ConfigError
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import RequestLog
@@ -22,7 +24,6 @@ from tests.support import (
     as_bag,
     attempt,
     by_key,
-    configured,
     frame,
     header_list,
     records,
@@ -47,6 +48,15 @@ def test_every_malformed_filter_is_refused():
     assert LogFilter.parse(cache="HIT", code="", from_length="-1") == LogFilter(-1, cache_hit=True)
 
 
+@pytest.mark.parametrize(
+    "given",
+    [{"code": "40x"}, {"to_length": "5"}, {"to_time": datetime(2024, 1, 1)}, {"cache_hit": 1}],
+)
+def test_filters_that_are_built_directly_are_checked_too(given):
+    with pytest.raises(ConfigError):
+        LogFilter(**given)
+
+
 def test_a_missing_status_passes_no_code_filter(spark):
     rows = [attempt(str(code), status_code=code) for code in (200, 404, None)]
     log = frame(spark, "request_log", rows)
@@ -204,10 +214,10 @@ def test_retries_keep_their_request_and_bypass_the_cache(spark, tmp_path):
     assert queued["body"] == b"{}"
 
 
-def test_failures_are_sampled_fairly_and_repeatably(spark, messy_dir):
-    groups, chosen = defaultdict(list), by_key(failure_sample(spark, messy_dir))
-    assert chosen == by_key(failure_sample(spark, messy_dir))
-    for row in sorted(stated_rows(messy_dir, "attempts"), key=lambda row: (row["ts"], row["rid"])):
+def test_failures_are_sampled_fairly_and_repeatably(spark, any_dir):
+    groups, chosen = defaultdict(list), by_key(failure_sample(spark, any_dir))
+    assert chosen == by_key(failure_sample(spark, any_dir))
+    for row in sorted(stated_rows(any_dir, "attempts"), key=lambda row: (row["ts"], row["rid"])):
         if not row["good"]:
             groups[row["host"], row["code"]].append(row["rid"])
     places = []

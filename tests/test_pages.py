@@ -10,25 +10,19 @@ from crawlframe.operators.pages.parsing import Follow
 from crawlframe.plans.live.jobs import stream_link_discovery
 from crawlframe.plans.pages import jobs
 from crawlframe.sources.tables import Table
+from tests.odd_tables import SITE, page
 from tests.plain_crawler import Web, breadth_first, detail_record, read, target, text, words
-from tests.support import as_bag, at, by_key, records, stopping, stored_rows, write_tables
-
-SITE = "http://site.example"
+from tests.support import as_bag, by_key, records, stopping, stored_rows, write_tables
 
 
 @pytest.fixture(scope="module")
-def web(messy_dir):
-    return Web(stored_rows(messy_dir, "crawled_pages"))
+def web(any_dir):
+    return Web(stored_rows(any_dir, "crawled_pages"))
 
 
 @pytest.fixture(scope="module")
-def starts(messy_dir):
-    return stored_rows(messy_dir, "crawl_starts")
-
-
-def page(page_id, path, body=None, **changes):
-    fixed = {"page_id": page_id, "url": SITE + path, "host": "site.example", "body": body}
-    return fixed | {"fetched_at": at(page_id), "status_code": 200} | changes
+def starts(any_dir):
+    return stored_rows(any_dir, "crawl_starts")
 
 
 def assert_rows(found, expected):
@@ -36,25 +30,25 @@ def assert_rows(found, expected):
     assert as_bag(records(found)) == as_bag(expected)
 
 
-def test_links(spark, messy_dir, web):
+def test_links(spark, any_dir, web):
     expected = [
         (url, pos, text(link), target(url, link))
         for url, document in web.documents.items()
         for pos, link in enumerate(document.findall(".//a[@href]"), 1)
     ]
-    assert_rows(jobs.link_extract(spark, messy_dir), expected)
+    assert_rows(jobs.link_extract(spark, any_dir), expected)
 
 
-def test_outline_records(spark, messy_dir):
+def test_outline_records(spark, any_dir):
     expected = []
-    for row in stored_rows(messy_dir, "pages"):
+    for row in stored_rows(any_dir, "pages"):
         document = read(row["html"])
         lang = "".join(root.get("lang", "") for root in document.findall("html"))
         paths = (".//title", ".//h1", ".//div[@class='ad']", ".//footer")
         texts = [words(*document.findall(path)[:1]) for path in paths]
         labels = "|".join(map(words, document.findall(".//nav//a")))
         expected.append((row["page_id"], row["url"], lang, *texts, labels))
-    assert_rows(jobs.record_extract(spark, messy_dir), expected)
+    assert_rows(jobs.record_extract(spark, any_dir), expected)
 
 
 def test_fields_are_parameters_and_lists_are_saved_as_lists(spark, tmp_path):
@@ -65,13 +59,13 @@ def test_fields_are_parameters_and_lists_are_saved_as_lists(spark, tmp_path):
     assert saved == '{"page_id":1,"images":["a","b"]}\n'
 
 
-def test_detail_records(spark, messy_dir, web):
+def test_detail_records(spark, any_dir, web):
     found = {url: detail_record(document) for url, document in web.documents.items()}
     expected = [(url, *record.values()) for url, record in found.items() if record]
-    assert_rows(jobs.detail_records(spark, messy_dir), expected)
+    assert_rows(jobs.detail_records(spark, any_dir), expected)
 
 
-def test_quotes(spark, messy_dir, web):
+def test_quotes(spark, any_dir, web):
     def having(scope, tag, name):
         return [element for element in scope.iter(tag) if name in element.get("class", "").split()]
 
@@ -86,7 +80,7 @@ def test_quotes(spark, messy_dir, web):
         for url, document in web.documents.items()
         for pos, block in enumerate(having(document, "div", "quote"), 1)
     ]
-    assert_rows(jobs.quote_extract(spark, messy_dir), expected)
+    assert_rows(jobs.quote_extract(spark, any_dir), expected)
 
 
 def test_pages_are_not_skipped_for_spelling_a_class_with_entities(spark, tmp_path):
@@ -128,7 +122,7 @@ def records_by(web, key):
     return grouped
 
 
-def test_record_history_is_the_same_when_fetches_come_late(spark, messy_dir, web, tmp_path):
+def test_record_history_is_the_same_when_fetches_come_late(spark, any_dir, web, tmp_path):
     expected = []
     for url, fetches in records_by(web, "url").items():
         runs = [
@@ -143,13 +137,13 @@ def test_record_history_is_the_same_when_fetches_come_late(spark, messy_dir, web
                 (url, number + 1, times[0], ends[number], len(times), record["star_count"], changed)
             )
     half = write_tables(
-        tmp_path / "half", crawled_pages=stored_rows(messy_dir, "crawled_pages")[::2]
+        tmp_path / "half", crawled_pages=stored_rows(any_dir, "crawled_pages")[::2]
     )
     jobs.record_history(spark, half, str(tmp_path))
-    assert_rows(jobs.record_history(spark, messy_dir, str(tmp_path)), expected)
+    assert_rows(jobs.record_history(spark, any_dir, str(tmp_path)), expected)
 
 
-def test_selector_drift(spark, messy_dir, web, small_slices):
+def test_selector_drift(spark, any_dir, web, small_slices):
     expected = []
     for host, fetches in records_by(web, "host").items():
         for field in fetches[0][0].keys() - {"repo_name"}:
@@ -159,7 +153,7 @@ def test_selector_drift(spark, messy_dir, web, small_slices):
                 expected.append(
                     (host, field, last["fetched_at"], first["fetched_at"], len(empty), first["url"])
                 )
-    assert_rows(jobs.selector_drift(spark, messy_dir), expected)
+    assert_rows(jobs.selector_drift(spark, any_dir), expected)
 
 
 def test_page_files_are_written_unchanged_and_inside_their_folder(spark, tmp_path):
@@ -192,7 +186,7 @@ def test_redirect_chains_of_every_length_and_ending(spark, tmp_path):
     assert_rows(jobs.redirect_resolve(spark, data), expected)
 
 
-def test_broken_links(spark, messy_dir, web, small_slices):
+def test_broken_links(spark, any_dir, web, small_slices):
     expected = []
     for source in web.pages:
         for url, occurrences in Counter(web.links(source)).items():
@@ -201,10 +195,10 @@ def test_broken_links(spark, messy_dir, web, small_slices):
                 ending = "gone" if status in (404, 410) else "error"
             if ending not in ("resolved", "missing"):
                 expected.append((source, url, ending, final_url, status, occurrences))
-    assert_rows(jobs.broken_links(spark, messy_dir), expected)
+    assert_rows(jobs.broken_links(spark, any_dir), expected)
 
 
-def test_a_stopped_site_crawl_resumes(spark, messy_dir, web, starts, tmp_path, monkeypatch):
+def test_a_stopped_site_crawl_resumes(spark, any_dir, web, starts, tmp_path, monkeypatch):
     expected = [
         (start["crawl_id"], url, depth, web.status(url))
         for start in starts
@@ -214,10 +208,10 @@ def test_a_stopped_site_crawl_resumes(spark, messy_dir, web, starts, tmp_path, m
         ).items()
     ]
     with stopping(monkeypatch, "crawl_progress", on_write=3):
-        jobs.site_crawl(spark, messy_dir, str(tmp_path))
+        jobs.site_crawl(spark, any_dir, str(tmp_path))
     progress = Table(spark, f"{tmp_path}/crawl_progress")
     saved = progress.commits()
-    assert_rows(jobs.site_crawl(spark, messy_dir, str(tmp_path)), expected)
+    assert_rows(jobs.site_crawl(spark, any_dir, str(tmp_path)), expected)
     assert len(saved) == 2 and progress.commits()[:2] == saved
 
 
@@ -235,14 +229,14 @@ def test_a_crawl_without_allowed_hosts_goes_everywhere(spark, tmp_path):
     assert visited == {0: 2, 1: 2, 2: 1}
 
 
-def test_frontier(spark, messy_dir, web, starts):
+def test_frontier(spark, any_dir, web, starts):
     hosts = {host for start in starts for host in start["allowed_hosts"] or []}
     reached = breadth_first([start["start_url"] for start in starts], web.links, hosts)
     expected = [(url, *way) for url, way in reached.items() if way[0] <= 6 and url not in web.pages]
-    assert_rows(jobs.crawl_frontier(spark, messy_dir), expected)
+    assert_rows(jobs.crawl_frontier(spark, any_dir), expected)
 
 
-def test_listings_are_scraped_and_saved_once(spark, messy_dir, web, starts, tmp_path):
+def test_listings_are_scraped_and_saved_once(spark, any_dir, web, starts, tmp_path):
     expected, without_record = [], []
     for start in (start for start in starts if start["kind"] == "listing"):
         listed = {}
@@ -258,14 +252,14 @@ def test_listings_are_scraped_and_saved_once(spark, messy_dir, web, starts, tmp_
             else:
                 without_record.append((start["crawl_id"], url, page_no))
     for _ in range(2):
-        assert_rows(jobs.listing_scrape(spark, messy_dir, str(tmp_path)), expected)
+        assert_rows(jobs.listing_scrape(spark, any_dir, str(tmp_path)), expected)
     assert Table(
         spark, f"{tmp_path}/listed_records", file_format="json"
     ).read().count() == len(expected)
     assert_rows(Table(spark, f"{tmp_path}/items_without_record").read(), without_record)
 
 
-def test_link_rank(spark, messy_dir, web):
+def test_link_rank(spark, any_dir, web):
     targets = {url: set(web.links(url)) & web.pages.keys() - {url} for url in web.pages}
     scores = dict.fromkeys(targets, 1 / len(targets))
     for _ in range(20):
@@ -277,7 +271,7 @@ def test_link_rank(spark, messy_dir, web):
     in_links = Counter(url for linked in targets.values() for url in linked)
     found = {
         url: tuple(row.values())[1:]
-        for url, row in by_key(jobs.link_rank(spark, messy_dir), "url").items()
+        for url, row in by_key(jobs.link_rank(spark, any_dir), "url").items()
     }
     assert found == {
         url: (pytest.approx(scores[url], rel=1e-10), in_links[url], len(targets[url]))
@@ -285,7 +279,7 @@ def test_link_rank(spark, messy_dir, web):
     }
 
 
-def test_link_islands(spark, messy_dir, web, starts):
+def test_link_islands(spark, any_dir, web, starts):
     neighbours = defaultdict(list)
     for source in web.pages:
         for url in set(web.leads_to(source)) & web.pages.keys():
@@ -297,10 +291,10 @@ def test_link_islands(spark, messy_dir, web, starts):
             island = breadth_first([lowest], lambda url: neighbours[url], [])
             seeded = any(start["start_url"] in island for start in starts)
             expected |= {url: (url, lowest, len(island), seeded) for url in island}
-    assert_rows(jobs.link_islands(spark, messy_dir), expected.values())
+    assert_rows(jobs.link_islands(spark, any_dir), expected.values())
 
 
-def test_the_live_queue_holds_what_is_linked_and_not_fetched(spark, messy_dir, web):
+def test_the_live_queue_holds_what_is_linked_and_not_fetched(spark, any_dir, web):
     sightings = defaultdict(list)
     for row in web.served:
         for link in row["document"].findall(".//a[@href]"):
@@ -310,4 +304,4 @@ def test_the_live_queue_holds_what_is_linked_and_not_fetched(spark, messy_dir, w
         for url, rows in sightings.items()
         if url and url not in web.pages
     ]
-    assert_rows(stream_link_discovery(spark, messy_dir), expected)
+    assert_rows(stream_link_discovery(spark, any_dir), expected)

@@ -160,18 +160,18 @@ def test_a_replay_is_logged_once_and_continues_logged_sessions(spark, restart, t
     assert (log["cached"]["session_json"], log["cached"]["status"]) == (None, "200 OK")
 
 
-def test_outbound_requests_keep_saved_and_new_sessions(spark, messy_dir, tmp_path, small_slices):
-    queued = {row["rid"]: row for row in stored_rows(messy_dir, "queued_requests")}
+def test_outbound_requests_keep_saved_and_new_sessions(spark, any_dir, tmp_path, small_slices):
+    queued = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
     sessions = {
-        (s["instance"], s["session_id"]): s for s in stated_rows(messy_dir, "session_restore")
+        (s["instance"], s["session_id"]): s for s in stated_rows(any_dir, "session_restore")
     }
     pools = defaultdict(set)
-    for line in stated_rows(messy_dir, "list_entries"):
+    for line in stated_rows(any_dir, "list_entries"):
         pools[line["list_name"]].add(line["value"])
-    planned = {row["rid"] for row in stated_rows(messy_dir, "resume_plan")}
+    planned = {row["rid"] for row in stated_rows(any_dir, "resume_plan")}
     unknown = {r for r in planned if queued[r]["force_ua"] and queued[r]["ua_type"] not in pools}
 
-    fetches = by_key(jobs.outbound_requests(spark, messy_dir, str(tmp_path)))
+    fetches = by_key(jobs.outbound_requests(spark, any_dir, str(tmp_path)))
     assert unknown and set(fetches) == planned - unknown
     assert set(by_key(Table(spark, f"{tmp_path}/unsendable").read())) == unknown
 

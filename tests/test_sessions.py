@@ -38,11 +38,11 @@ def assert_drawn_evenly(draws, pool):
         assert abs(drawn[entry] - expected) <= 3 + 5 * math.sqrt(expected)
 
 
-def test_proxies_rotate_evenly_and_stay_with_a_session(spark, messy_dir):
-    assigned, pool, draws = by_key(jobs.proxy_assign(spark, messy_dir)), pool_lines(
-        messy_dir, "proxies"
+def test_proxies_rotate_evenly_and_stay_with_a_session(spark, any_dir):
+    assigned, pool, draws = by_key(jobs.proxy_assign(spark, any_dir)), pool_lines(
+        any_dir, "proxies"
     ), {}
-    for row in stored_rows(messy_dir, "queued_requests"):
+    for row in stored_rows(any_dir, "queued_requests"):
         _, basis, line_id, host = assigned.pop(row["rid"]).values()
         if not row["use_proxy"]:
             assert (basis, line_id, host) == ("none", None, None)
@@ -68,12 +68,12 @@ def test_a_proxy_file_is_read_by_line_and_must_not_be_empty(spark, tmp_path):
 
 
 def test_user_agents_are_drawn_by_type_and_pinned_by_the_first_request(
-    spark, messy_dir, small_slices
+    spark, any_dir, small_slices
 ):
-    assigned = by_key(jobs.user_agent_assign(spark, messy_dir))
-    assert assigned == by_key(jobs.user_agent_assign(spark, messy_dir))
+    assigned = by_key(jobs.user_agent_assign(spark, any_dir))
+    assert assigned == by_key(jobs.user_agent_assign(spark, any_dir))
     draws, pinned = {"desktop": [], "mobile": []}, {}
-    for row in sorted(stored_rows(messy_dir, "queued_requests"), key=lambda r: (r["ts"], r["rid"])):
+    for row in sorted(stored_rows(any_dir, "queued_requests"), key=lambda r: (r["ts"], r["rid"])):
         _, basis, agent = assigned.pop(row["rid"]).values()
         session = (row["instance"], row["session_id"] or row["rid"])
         if not row["force_ua"]:
@@ -89,7 +89,7 @@ def test_user_agents_are_drawn_by_type_and_pinned_by_the_first_request(
             pinned.setdefault(session, row["sticky_ua"] and agent)
     assert not assigned
     for name, drawn in draws.items():
-        assert_drawn_evenly(drawn, list(pool_lines(messy_dir, name).values()))
+        assert_drawn_evenly(drawn, list(pool_lines(any_dir, name).values()))
 
 
 def test_only_a_needed_pool_of_agents_must_have_entries(spark, tmp_path):
@@ -171,13 +171,13 @@ def test_a_site_is_its_public_suffix_and_one_label(spark):
     assert by_key(found, "host", "site") == sites
 
 
-def test_a_browser_sends_only_cookies_that_the_session_received_earlier(spark, messy_dir):
-    requests = {row["rid"]: row for row in stored_rows(messy_dir, "queued_requests")}
+def test_a_browser_sends_only_cookies_that_the_session_received_earlier(spark, any_dir):
+    requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
     received = {}
-    for write in sorted(stated_rows(messy_dir, "cookie_writes"), key=lambda w: (w["ts"], w["rid"])):
+    for write in sorted(stated_rows(any_dir, "cookie_writes"), key=lambda w: (w["ts"], w["rid"])):
         cookie = (write["instance"], write["session_id"], f"{write['name']}={write['value']}")
         received.setdefault(cookie, (write["ts"], write["rid"]))
-    attached = by_key(jobs.cookie_jar_full(spark, messy_dir))
+    attached = by_key(jobs.cookie_jar_full(spark, any_dir))
     assert set(attached) == {
         r for r, row in requests.items() if row["session_id"] and row["sticky_cookies"]
     }

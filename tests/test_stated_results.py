@@ -7,7 +7,8 @@ import pytest
 
 from crawlframe import plans
 from crawlframe.cli import all_jobs
-from tests.support import as_bag, configured, run_sql, write_tables
+from crawlframe.session import configured
+from tests.support import as_bag, run_sql, write_tables
 
 JOBS = all_jobs()
 STATED = sorted(

@@ -7,10 +7,11 @@ import pytest
 from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
 from crawlframe.operators.proxy.counters import COUNTERS
 from crawlframe.plans.live import jobs
+from crawlframe.session import configured
 from crawlframe.sources.config import load_identities
 from crawlframe.sources.inputs import read_files, stream_files
 from crawlframe.streaming import aggregates
-from crawlframe.streaming.backfill import drain
+from crawlframe.streaming.backfill import Backfill
 from crawlframe.streaming.cache import LiveCache
 from crawlframe.streaming.pairing import ResponsePairing
 from crawlframe.streaming.sessions import LiveSessions
@@ -21,7 +22,6 @@ from tests.support import (
     at,
     attempt,
     by_key,
-    configured,
     frame,
     records,
     request,
@@ -34,6 +34,11 @@ from tests.support import (
 )
 
 
+def drain(writer):
+    """Start or resume a job, let it handle everything that has arrived, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 class Inbox:
     """A folder that rows of one input table arrive in."""
 
@@ -101,6 +106,16 @@ def test_a_backfill_can_be_stopped_and_run_again(spark, tmp_path, monkeypatch):
     assert as_bag(records(deltas)) == as_bag(stated_rows(data, "stream_counter_deltas"))
 
 
+def test_a_large_backfill_keeps_its_state_on_disk(spark, tmp_path):
+    data = write_tables(tmp_path / "in", request_log=[attempt(f"r{n}", n) for n in range(60)] * 2)
+    deltas = LiveTable(spark, str(tmp_path), ["instance", "window_end"])
+    Backfill(spark, data, str(tmp_path), heap_state_bytes=0).in_any_order(
+        "request_log", lambda log: deltas.follow(aggregates.counter_deltas(log))
+    )
+    assert as_bag(records(deltas.read())) == as_bag(stated_rows(data, "stream_counter_deltas"))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/2").read_text()
+
+
 def test_pairs_are_appended_once_their_timeout_has_passed(spark, tmp_path, monkeypatch):
     requests, results = (
         Inbox(spark, tmp_path, name) for name in ("queued_requests", "fetch_results")
@@ -165,10 +180,10 @@ def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, mo
     assert creator == "new" and agent and proxy
 
 
-def test_streamed_sessions_equal_the_batch_result(spark, messy_dir):
-    streamed = records(jobs.stream_sessions(spark, messy_dir))
-    requests = {row["rid"]: row for row in stored_rows(messy_dir, "queued_requests")}
-    listed = stated_rows(messy_dir, "list_entries")
+def test_streamed_sessions_equal_the_batch_result(spark, any_dir):
+    streamed = records(jobs.stream_sessions(spark, any_dir))
+    requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
+    listed = stated_rows(any_dir, "list_entries")
     pool, kept = {
         urlsplit(line["value"]).hostname for line in listed if line["list_name"] == "proxies"
     }, {}
@@ -176,4 +191,4 @@ def test_streamed_sessions_equal_the_batch_result(spark, messy_dir):
         proxy = row.pop("proxy_host")
         assert proxy == kept.setdefault(row["creator_rid"], proxy)
         assert proxy in pool if requests[row["creator_rid"]]["use_proxy"] else proxy is None
-    assert as_bag(streamed) == as_bag(stated_rows(messy_dir, "session_steps"))
+    assert as_bag(streamed) == as_bag(stated_rows(any_dir, "session_steps"))

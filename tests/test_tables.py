@@ -2,12 +2,13 @@
 
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from crawlframe.operators.core.versions import newest
 from crawlframe.sources.request_log import RequestLog
-from crawlframe.sources.scratch import materialize
+from crawlframe.sources.scratch import materialize, materialize_together, scratch_scope
 from crawlframe.sources.tables import Table, UpsertTable
 from tests.support import attempt, by_key, frame, records, stopping
 
@@ -60,6 +61,17 @@ def test_intermediate_rows_go_to_the_shared_folder(spark, pairs):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(pairs):
+    def file_of(rows):
+        return Path(urlsplit(rows.inputFiles()[0]).path)
+
+    outside = file_of(materialize(pairs(a=1)))
+    with scratch_scope():
+        inside = [file_of(rows) for rows in materialize_together(pairs(b=2), pairs(c=3))]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
 def test_the_log_keeps_odd_instance_names(spark, tmp_path):
     names = ["007", "", "a/b=c %", "Größe"]
     log = RequestLog(spark, f"{tmp_path}/log")
