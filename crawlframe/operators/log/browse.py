@@ -1,32 +1,27 @@
 """Answering a whole table of log searches, each with one page.
 
 While every instance has few searches, they are all tested in one pass over the log. Beyond that,
-testing every search on every row would be quadratic. The log is then cut into numbered blocks, and
-each search reads blocks outward from its cursor, in growing strides, until its page is full.
+testing every search on every row would be quadratic, and each reads only the blocks it needs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from crawlframe.functions.columns import non_empty, or_else
 from crawlframe.functions.responses import body_digest
-from crawlframe.functions.times import EXACT_JSON_TIMES, floor_div
+from crawlframe.functions.times import EXACT_JSON_TIMES
 from crawlframe.operators.core.skew import Lookup
-from crawlframe.operators.core.timeline import Timeline, count_before, max_before, min_after
+from crawlframe.operators.log.blocks import BLOCK_KEY, cut_into_blocks
 from crawlframe.operators.log.search import FILTER_NAMES, PAGE_SIZE, passes
 from crawlframe.sources.scratch import materialize
 
 _SEARCHED = "rid ts url gid session_id cache_hit method status_code response_length".split()
-_SHELF = ("instance", "shelf")
 _STRIDE_GROWTH = 8
-_GRAM = 6
-_MAX_GRAMS = 20_000
-_LOWER_BOUND, _EXTREME, _UPPER_BOUND = range(3)
 
 
 def browse(
@@ -37,17 +32,7 @@ def browse(
     block_rows: int = 256,
 ) -> DataFrame:
     """The page of every lookup that has `filters`, with `pos` counting from its newest row."""
-    fields = lookups.schema["filters"].dataType
-    values = {field.name: F.col("filters")[field.name] for field in fields}
-    values |= {f.name: non_empty(values[f.name]) for f in fields if f.dataType == StringType()}
-    searches = lookups.where(F.col("filters").isNotNull()).select(
-        "lookup_id",
-        "instance",
-        F.struct(*(value.alias(name) for name, value in values.items())).alias("filters"),
-        values["start_after"].isNotNull().alias("upward"),
-    )
-
-    rows = log.select("instance", *_SEARCHED)
+    searches, rows = _searches(lookups), log.select("instance", *_SEARCHED)
     crowded = searches.groupBy("instance").count().where(F.col("count") > one_pass_up_to)
     if crowded.isEmpty():
         pairs = Lookup(rows, ["instance"]).join(rows.distinct(), searches, "inner")
@@ -57,20 +42,21 @@ def browse(
     checksum = body_digest(F.to_json(F.struct("instance", "filters"), EXACT_JSON_TIMES))
     askers = searches.select(F.col("lookup_id").alias("asker"), checksum.alias("lookup_id"))
     different = searches.withColumn("lookup_id", checksum).distinct()
-    pages = _pages(_scan_outward(different, rows, size + 1, block_rows), size)
+    pages = _pages(_read_outward(*cut_into_blocks(different, rows, block_rows), size + 1), size)
     answered = Lookup(askers, ["lookup_id"]).join(askers, pages, "inner", spread_by="asker")
     return answered.withColumn("lookup_id", F.col("asker")).select(pages.columns)
 
 
-def _pages(found: DataFrame, size: int) -> DataFrame:
-    # At most `size` + 1 rows per search are left for these windows.
-    of_search = Window.partitionBy("lookup_id")
-    return (
-        _nearest(found, size + 1)
-        .withColumn("has_more", F.count("*").over(of_search) > size)
-        .where(F.col("nearness") <= size)
-        .withColumn("pos", F.row_number().over(of_search.orderBy(F.desc("rid"))))
-        .select("lookup_id", "pos", "rid", "status_code", "has_more")
+def _searches(lookups: DataFrame) -> DataFrame:
+    """The lookups that have filters, with empty ones unset. `upward` ones page to newer rows."""
+    fields = lookups.schema["filters"].dataType
+    values = {field.name: F.col("filters")[field.name] for field in fields}
+    values |= {f.name: non_empty(values[f.name]) for f in fields if f.dataType == StringType()}
+    return lookups.where(F.col("filters").isNotNull()).select(
+        "lookup_id",
+        "instance",
+        F.struct(*(value.alias(name) for name, value in values.items())).alias("filters"),
+        values["start_after"].isNotNull().alias("upward"),
     )
 
 
@@ -81,66 +67,36 @@ def _matches(pairs: DataFrame) -> DataFrame:
 
 def _nearest(found: DataFrame, wanted: int) -> DataFrame:
     """The matches nearest to each search's cursor. Each task cuts its own before the shuffle."""
-    outward = Window.partitionBy("lookup_id").orderBy(
-        F.when(F.col("upward"), F.col("rid")), F.desc("rid")
-    )
-    return found.withColumn("nearness", F.row_number().over(outward)).where(
-        F.col("nearness") <= wanted
-    )
+    outward = [F.when(F.col("upward"), F.col("rid")), F.desc("rid")]
+    nearness = F.row_number().over(Window.partitionBy("lookup_id").orderBy(outward))
+    return found.withColumn("nearness", nearness).where(F.col("nearness") <= wanted)
 
 
-def _shelves(gid: Column, session: Column, grams: Column, code: Column, method: Column) -> Column:
-    """The subsets of an instance's log that hold all rows with these values, smallest first."""
-
-    def named(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}:"), value)
-
-    rare_code = F.when((code != "200") & ~code.startswith("!"), code)
-    rare_method = F.when(method != "GET", method)
-    shelves = F.concat(
-        F.array(named("gid", gid), named("session", session)),
-        F.transform(grams, lambda gram: named("text", gram)),
-        F.array(named("code", rare_code), named("method", rare_method), F.lit("all")),
+def _pages(found: DataFrame, size: int) -> DataFrame:
+    # At most `size` + 1 rows per search are left for these windows.
+    of_search = Window.partitionBy("lookup_id")
+    return (
+        _nearest(found, size + 1)
+        .withColumn("has_more", F.count("*").over(of_search) > size)
+        .where(F.col("nearness") <= size)
+        .withColumn("pos", F.row_number().over(of_search.orderBy(F.desc("rid"))))
+        .select("lookup_id", "pos", "rid", "status_code", "has_more")
     )
-    return F.array_compact(shelves)
 
 
-def _shelve(searches: DataFrame) -> tuple[DataFrame, Column]:
-    """The searches with the `shelf` that each reads, and the shelves that a log row belongs on.
+def _read_outward(searches: DataFrame, blocks: DataFrame, wanted: int) -> DataFrame:
+    """At least the `wanted` matches nearest to each search's cursor, or all that it has.
 
-    A search for part of a URL reads the rows whose URL has the few characters from its middle.
+    Each pass reads a longer stride of blocks, for the searches that are still short of matches.
     """
-    asked = F.col("filters")
-    middle = F.shiftright(F.length(asked["url"]) - _GRAM, 1) + 1
-    gram = F.when(middle > 0, F.substring(asked["url"], middle, _GRAM))
-    listed = searches.select(gram.alias("gram")).dropna().distinct().limit(_MAX_GRAMS).collect()
-
-    def indexed(grams: Column) -> Column:
-        # A search whose gram found no room in the list just reads a larger shelf.
-        return F.array_distinct(F.filter(grams, lambda text: text.isin([row[0] for row in listed])))
-
-    in_url = indexed(F.regexp_extract_all("url", F.lit(f"(?s)(?=(.{{{_GRAM}}}))")))
-    code = F.col("status_code").cast("string")
-    of_row = _shelves(F.col("gid"), F.col("session_id"), in_url, code, F.col("method"))
-    of_search = _shelves(
-        asked["gid"], asked["session_id"], indexed(F.array(gram)), asked["code"], asked["method"]
-    )
-    return materialize(searches.withColumn("shelf", of_search[0])), of_row
-
-
-def _scan_outward(searches: DataFrame, log: DataFrame, wanted: int, block_rows: int) -> DataFrame:
-    """At least the `wanted` matches nearest to each search's cursor, or all that it has."""
-    searches, shelves = _shelve(searches)
-    blocks = _cut_into_blocks(log.withColumn("shelf", F.explode(shelves)), searches, block_rows)
-    pending = materialize(_with_block_range(searches, blocks).withColumn("missing", F.lit(wanted)))
-
     upward, first, last = F.col("upward"), F.col("first"), F.col("last")
+    pending = materialize(searches.withColumn("missing", F.lit(wanted)))
     found, stride = [], 2
     while not found or not pending.isEmpty():
         low = F.when(upward, first).otherwise(F.greatest(first, last - stride + 1))
         high = F.when(upward, F.least(last, first + stride - 1)).otherwise(last)
         probes = pending.withColumn("block", F.explode(F.sequence(low, high)))
-        pairs = Lookup(probes, [*_SHELF, "block"]).join(probes, blocks, "inner", "lookup_id")
+        pairs = Lookup(probes, BLOCK_KEY).join(probes, blocks, "inner", spread_by="lookup_id")
         found.append(materialize(_nearest(_matches(pairs), wanted).drop("nearness")))
         rest = {
             "first": F.when(upward, high + 1).otherwise(first),
@@ -151,64 +107,3 @@ def _scan_outward(searches: DataFrame, log: DataFrame, wanted: int, block_rows:
         unfinished = progress.withColumns(rest).where((first <= last) & (F.col("missing") > 0))
         pending, stride = materialize(unfinished.drop("count")), stride * _STRIDE_GROWTH
     return reduce(DataFrame.unionByName, found)
-
-
-def _cut_into_blocks(shelved: DataFrame, searches: DataFrame, block_rows: int) -> DataFrame:
-    """The rows of each shelf that is read, numbered by `block` in rid order."""
-    read = materialize(searches.select(*_SHELF).distinct())
-    # Both sides of this join are plain shuffles, so adaptive execution splits a large shelf.
-    needed = materialize(shelved.distinct().join(read, list(_SHELF), "semi"))
-    numbered = Timeline(needed, _SHELF, ["rid"]).scan(needed, block=count_before())
-    blocks = numbered.withColumn("block", floor_div("block", block_rows))
-    # Scattering the blocks spreads the much-read ones of a busy instance over all files and tasks.
-    return materialize(blocks.repartition(*_SHELF, "block"))
-
-
-def _marks(tie: int, rid: Column, time: Column) -> list[Column]:
-    """A place on the rid axis and one on the time axis. A missing bound is at the axis's end."""
-    return [
-        F.struct(
-            F.lit(axis).alias("axis"),
-            (value.isNull() & F.lit(tie == _UPPER_BOUND)).alias("unbounded"),
-            F.when(F.lit(axis == "rid"), rid).alias("rid"),
-            F.when(F.lit(axis == "ts"), time).alias("ts"),
-            F.lit(tie).alias("tie"),
-        )
-        for axis, value in (("rid", rid), ("ts", time))
-    ]
-
-
-def _with_block_range(searches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add the `first` and `last` block that each search's cursors and times leave possible.
-
-    The searches' bounds are sorted in among the blocks' extremes. A lower bound admits the blocks
-    whose highest value follows it, and an upper bound those whose lowest value precedes it.
-    """
-    extremes = [
-        *_marks(_EXTREME, F.min("rid"), F.min("ts")),
-        *_marks(_EXTREME, F.max("rid"), F.max("ts")),
-    ]
-    zones = blocks.groupBy(*_SHELF, "block").agg(F.array(*extremes).alias("marks"))
-    bounds = F.array(
-        *_marks(_LOWER_BOUND, F.col("filters.start_after"), F.col("filters.from_time")),
-        *_marks(_UPPER_BOUND, F.col("filters.end_before"), F.col("filters.to_time")),
-    )
-    both = zones.unionByName(searches.select(*_SHELF, "lookup_id", bounds.alias("marks")), True)
-    placed = materialize(both.select(*_SHELF, "block", "lookup_id", F.inline("marks")))
-    scanned = Timeline(
-        placed, [*_SHELF, "axis"], ["unbounded", "rid", "ts", "tie", "lookup_id"]
-    ).scan(placed, above=min_after("block"), below=max_before("block"))
-
-    is_lower = F.col("tie") == _LOWER_BOUND
-    limit = F.when(is_lower, F.col("above")).otherwise(F.col("below"))
-    ranges = (
-        scanned.where(F.col("tie") != _EXTREME)
-        .groupBy("lookup_id")
-        .agg(
-            F.max(F.when(is_lower, limit)).alias("first"),
-            F.min(F.when(~is_lower, limit)).alias("last"),
-            F.every(limit.isNotNull()).alias("possible"),
-        )
-        .where(F.col("possible") & (F.col("first") <= F.col("last")))
-    )
-    return searches.join(ranges.drop("possible"), "lookup_id")

@@ -129,25 +129,21 @@ def audit(log: DataFrame, versions: DataFrame) -> DataFrame:
     stored = versions.select(*CACHE_KEY, *VERSION_ORDER, "status_code", digest)
     same = F.struct("version.status_code", "version.digest") == F.struct("status_code", "digest")
     hit_finding = F.when(F.col("version").isNull(), "hit_without_entry").when(~same, "hit_differs")
-    of_hits = as_of(hits, F.col("ts"), stored, CACHE_KEY, VERSION_ORDER).select(
-        "rid", hit_finding.alias("finding"), *CACHE_KEY
+    of_hits = (
+        as_of(hits, F.col("ts"), stored, CACHE_KEY, VERSION_ORDER)
+        .select("rid", hit_finding.alias("finding"), *CACHE_KEY)
+        .where(F.col("finding").isNotNull())
     )
 
-    # Each side says what it would mean if the other had no row with its rid.
-    while_logging = F.col("stored_at") >= log.agg(F.min("ts")).scalar()
-    unmatched = [
-        side.select("rid", F.when(matters, F.struct(F.lit(name).alias("finding"), *CACHE_KEY)))
-        .toDF("rid", "if_alone")
-        .withColumn("side", F.lit(name))
-        for side, matters, name in (
-            (log, is_fetch(), "not_stored"),
-            (versions, while_logging, "not_logged"),
-        )
-    ]
-    alone = (F.min("side") == F.max("side")).alias("alone")
-    of_rids = newest(unmatched[0].union(unmatched[1]), ["rid"], ["side"], alone).where("alone")
-    findings = of_hits.unionByName(of_rids.select("rid", "if_alone.*"))
-    return findings.where(F.col("finding").isNotNull())
+    def missing_from(table: DataFrame, rows: DataFrame, finding: str) -> DataFrame:
+        once = rows.select(
+            "rid", F.lit(finding).alias("finding"), *CACHE_KEY
+        ).dropDuplicates(["rid"])
+        return once.join(table.select("rid").distinct(), "rid", "anti")
+
+    while_logging = versions.where(F.col("stored_at") >= log.agg(F.min("ts")).scalar())
+    not_stored = missing_from(versions, log.where(is_fetch()), "not_stored")
+    return of_hits.union(not_stored).union(missing_from(log, while_logging, "not_logged"))
 
 
 def json_responses(versions: DataFrame) -> DataFrame:

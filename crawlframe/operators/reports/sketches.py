@@ -171,7 +171,7 @@ def _candidate_pairs(signatures: DataFrame, min_overlap: float, floor: float) ->
 
     def shared_needed(size: Column, share: float) -> Column:
         when_sampled = int(floor * _SIGNATURE_PARTS * _PART_SIZE)
-        return F.greatest(F.least(F.floor(size * share), F.lit(when_sampled)), F.lit(1))
+        return F.least(F.ceil(F.round(size * share, 9)), F.lit(max(when_sampled, 1)))
 
     visits = signatures.select("instance", F.explode("hashes").alias("hash"))
     popularity = visits.groupBy("hash").agg(F.count("*").alias("visitors"))

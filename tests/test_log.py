@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import re
 from collections import defaultdict
 from datetime import datetime
@@ -22,6 +23,7 @@ from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.tables import Table
 from tests.support import (
     as_bag,
+    at,
     attempt,
     by_key,
     frame,
@@ -95,6 +97,32 @@ def test_crowded_instances_are_searched_block_by_block_with_the_same_result(spar
     assert as_bag(records(pages)) == as_bag(stated_rows(messy_dir, "log_browse"))
 
 
+def test_searches_at_the_very_edges_of_blocks_lose_no_row(spark, tmp_path):
+    chance = random.Random(4)
+    urls = ["http://a.example/𝔘-é/long-name", "http://b.example/%_", "http://c"]
+    rows = [
+        attempt(f"r{n:02}", n + chance.choice([0, 0, -9]), url=chance.choice(urls))
+        for n in range(40)
+    ]
+    choices = {
+        "from_time": [at(n) for n in range(-9, 41)],
+        "to_time": [at(n) for n in range(41)],
+        "start_after": ["", "r", *(row["rid"] for row in rows)],
+        "end_before": ["", "s", *(row["rid"] for row in rows)],
+        "url": ["𝔘-é/long", "%_", "http://c", "ng-name", "nowhere"],
+        "code": ["200", "!200", "!", "0200"],
+    }
+    filters = [
+        {name: chance.choice(choices[name]) for name in chance.sample(sorted(choices), 2)}
+        for _ in range(150)
+    ]
+    lookups = [{"lookup_id": n, "instance": "main", "filters": f} for n, f in enumerate(filters)]
+    data = write_tables(tmp_path / "in", request_log=rows * 2, log_lookups=lookups)
+    tables = read_tables(spark, data, "log_lookups", "request_log")
+    pages = browse(*tables, one_pass_up_to=0, block_rows=3)
+    assert as_bag(records(pages)) == as_bag(stated_rows(data, "log_browse"))
+
+
 def test_exported_bodies_are_unchanged_and_misses_are_listed(spark, tmp_path):
     stored = {"response_body": b"\xff\xfe", "response_headers": '{"A":["1","2"]}'}
     asked = [{"gid": "g"}, {"rid": "lost"}, {"gid": "g", "instance": "other"}]
