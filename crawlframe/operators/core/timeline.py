@@ -123,10 +123,29 @@ class Timeline:
             found = bind(position, lambda bound: _count_up_to(bound, table, len(cuts)))
             self.slice_number = F.when(self._is_hot, found)
 
+    @property
+    def part(self) -> list[str]:
+        """The columns by which sliced rows are grouped into tasks."""
+        return self.key if self.slice_number is None else [*self.key, SLICE]
+
     def settled(self, rows: DataFrame) -> DataFrame:
         """Prepare rows that are costly to compute for `scan`, which with hot keys reads twice."""
         return rows if self.slice_number is None else materialize(rows)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows in a shuffle that also brings each key, or slice of one, together."""
+        return self._sliced(rows, distinct=True).drop(SLICE)
+
+    def _sliced(self, rows: DataFrame, distinct: bool) -> DataFrame:
+        if self.slice_number is not None:
+            rows = rows.withColumn(SLICE, self.slice_number)
+        if not distinct:
+            return rows
+        # Copies of a row cannot be cut apart, so very many of them need a shuffle of their own.
+        if self._has_hot_copies:
+            return rows.distinct().repartition(*self.part)
+        return rows.repartition(*self.part).distinct()
+
     def scan(
         self,
         rows: DataFrame,
@@ -137,13 +156,10 @@ class Timeline:
         """Add one column per running aggregate.
 
         `then_by` orders rows that would otherwise tie. `distinct` first drops repeated rows, in the
-        window's own shuffle unless one row has so many copies that they need reducing before it.
+        window's own shuffle.
         """
-        order, part = [*self.order, *then_by], self.key
-        if self.slice_number is not None:
-            rows, part = rows.withColumn(SLICE, self.slice_number), [*self.key, SLICE]
-        if distinct:
-            rows = (rows if self._has_hot_copies else rows.repartition(*part)).distinct()
+        order, part = [*self.order, *then_by], self.part
+        rows = self._sliced(rows, distinct)
         near = {name: running.over(running.value, part, order) for name, running in values.items()}
         if self.slice_number is None:
             return rows.withColumns({n: r.combine(near[n], F.lit(None)) for n, r in values.items()})

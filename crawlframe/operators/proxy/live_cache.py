@@ -37,9 +37,8 @@ def run_through_cache(timeline: Timeline, requests: DataFrame) -> DataFrame:
     """
     if "entry" not in requests.columns:
         requests = requests.withColumn("entry", F.when(F.lit(False), F.col("response")))
-    part = timeline.key
+    part = timeline.part
     if timeline.slice_number is not None:
-        part = [*part, SLICE]
         sliced = materialize(requests.withColumn(SLICE, timeline.slice_number))
         openings = _opening_entries(sliced.where(F.col(SLICE).isNotNull()), timeline.key)
         # One row per slice of a hot key, so `MAX_SLICES` bounds this broadcast.

@@ -183,7 +183,8 @@ def request_log_write(
     logged = earlier.select("rid", F.lit(True).alias("logged")).distinct()
     entries = log_entries(answered, snapshots, pools, settings).join(logged, "rid", "anti")
     log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
-    log.append_new(earlier.unionByName(entries))
+    inputs = earlier.unionByName(restart.requests, allowMissingColumns=True)
+    log.append_new(earlier.unionByName(entries), like=inputs)
     return (
         log.read()
         .join(logged, "rid", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import is_answered, is_success
 from crawlframe.functions.times import utc_day
+from crawlframe.operators.core.timeline import Timeline
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import COMMIT, Table
 
@@ -50,10 +51,18 @@ class RequestLog:
         by_day = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *DAY_KEY)
         self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"), label)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add one row for each rid that is not in the log yet."""
-        rows = rows.dropDuplicates(["rid"])
-        self.append(rows.join(self.rows.read(), "rid", "anti") if self.rows.exists() else rows)
+    def append_new(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Add the rows whose rid is not in the log yet, without repeats.
+
+        If the rows are costly to compute, `like` is a cheap table with their `rid`, `instance` and
+        `ts`, which is sampled for days too large for one task.
+        """
+        day = utc_day("ts")
+        days = Timeline((rows if like is None else like).withColumn("dt", day), DAY_KEY, ["rid"])
+        if self.rows.exists():
+            rows = rows.join(self.rows.read(), "rid", "anti")
+        by_day = days.distinct(rows.withColumn("dt", day))
+        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"))
 
     def complete(self, rows: DataFrame) -> None:
         """Put answered rows in the place of the unanswered ones with the same rid."""

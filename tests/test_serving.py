@@ -7,6 +7,7 @@ import pytest
 
 from crawlframe.operators.proxy.cookies import live_cookies
 from crawlframe.operators.proxy.sessions import restore_sessions
+from crawlframe.plans.live.jobs import stream_serve_requests
 from crawlframe.plans.serving import jobs
 from crawlframe.settings import ConfigError, ProxySettings
 from crawlframe.sources.config import Identities
@@ -102,6 +103,15 @@ def test_a_stopped_job_goes_on_without_doing_anything_twice(
     assert [cookie["name"] for cookie in restored["cookies"]] == ["far", "cart", "sid"]
 
 
+def test_a_stream_carries_sessions_from_batch_to_batch(spark, small_crawl, tmp_path):
+    stream_serve_requests(spark, small_crawl, str(tmp_path), with_sessions=True)
+    job = ProxyJob(spark, str(tmp_path), [], Identities())
+    commits = by_key(job.replies.read_with_commit(), value="commit")
+    assert commits["login"] < commits["cart"]
+    sent = by_key(job.log.read(), value="request_headers")
+    assert json.loads(sent["cart"]) == json.loads(sent["login"]) | {"Cookie": ["own=1; sid=1"]}
+
+
 def test_cache_log_and_sessions_can_be_turned_off(spark, small_crawl, tmp_path):
     settings = ProxySettings(cache_enabled=False, log_enabled=False, sessions_enabled=False)
     served = jobs.serve_requests(spark, small_crawl, f"{tmp_path}/out", settings)
