@@ -37,6 +37,10 @@ _ENDED_BY = {
     "body": ({"head"}, ()),
 }
 
+# As in browsers, elements nested deeper than this become siblings. No content is lost, and a page
+# with endless unclosed tags still reads in linear time.
+_MAX_DEPTH = 512
+
 _TOKEN = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+)        # a tag, whose quoted values may hold a '>'
              ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+) )*+) >
@@ -125,6 +129,7 @@ class _Builder:
             self._end_formatting("a")
         if self.resuming and tag not in _SPECIAL and tag not in _RAW_TEXT:
             self._resume_formatting()
+        del self.open[_MAX_DEPTH:]
         element = Element(tag, attribute_text, self.open[-1])
         if tag not in _VOID:
             self.open.append(element)
@@ -157,12 +162,12 @@ class _Builder:
         closed = self.open[depth:]
         del self.open[depth:]
         for element in reversed(closed):
-            formatting = (element.tag, element.attribute_text)
             if element.tag in _SCOPES:
                 self.resuming.clear()
             elif element is not closed[0] and element.tag in _FORMATTING:
-                if self.resuming.count(formatting) < 3:
-                    self.resuming.insert(0, formatting)
+                # Three of a tag resume at most, or each unclosed one would multiply the elements.
+                if sum(tag == element.tag for tag, _ in self.resuming) < 3:
+                    self.resuming.insert(0, (element.tag, element.attribute_text))
 
     def _resume_formatting(self) -> None:
         for tag, attribute_text in self.resuming:

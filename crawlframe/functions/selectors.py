@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import Literal, NamedTuple
 
 from crawlframe.functions.markup import Element
 from crawlframe.settings import ConfigError
 
-_TEST = r"""([.#])([\w-]+)|\[([\w-]+)(?:=([^\]]*))?\]|:(contains|nth-of-type)\(([^)]*)\)"""
+_TEST = (
+    r"([.#])([\w-]+)"
+    r"|\[([\w-]+)(?:=([^\]]*))?\]"
+    r"|:(contains|nth-of-type(?=\([1-9][0-9]*\)))\(([^)]*)\)"
+)
 _STEP = re.compile(rf"(\s*>\s*|\s+|\A)(?=\S)([\w-]+|\*|(?=[.#\[:]))((?:{_TEST})*)")
 
 # A word of an attribute value stands in the page as it is, unless one of its letters is an entity.
@@ -40,8 +45,8 @@ class _Step(NamedTuple):
             elif kind == ":contains":
                 passed = value in element.text()
             elif kind == ":nth-of-type":
-                alike = [e for e in element.parent.children if getattr(e, "tag", "") == element.tag]
-                passed = str(alike.index(element) + 1) == value
+                alike = (e for e in element.parent.children if getattr(e, "tag", "") == element.tag)
+                passed = element in islice(alike, int(value) - 1, int(value))
             else:
                 actual = element.attribute(kind)
                 passed = actual is not None and value in (None, actual)

@@ -45,6 +45,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._known_finished: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table now, oldest first."""
@@ -121,7 +122,10 @@ class Table:
         return [Commit(match[1], int(match[2]), match[3] == "all", match[4]) for match in matches]
 
     def _is_finished(self, commit: Commit) -> bool:
-        return self.folder.has(f"{COMMIT}={commit.name}/_SUCCESS")
+        known = self._known_finished
+        if commit not in known and self.folder.has(f"{COMMIT}={commit.name}/_SUCCESS"):
+            known.add(commit)
+        return commit in known
 
     def _labelled(self, label: str) -> list[Commit]:
         return [c for c in self._started() if c.label == label and self._is_finished(c)]

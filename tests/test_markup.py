@@ -61,8 +61,11 @@ def test_any_markup_gives_a_consistent_tree(markup):
     assert all(element in element.parent.children for element in elements)
 
 
-def test_very_deep_nesting_is_read_whole():
-    assert parse_html("<span>x" * 20_000).text() == "x" * 20_000
+@pytest.mark.parametrize("piece", ["<span>x", "<div>x</nothing>", "<a>x", "<p><b>x"])
+def test_endless_unclosed_tags_are_read_whole(piece):
+    document = parse_html(piece * 20_000)
+    assert document.text() == "x" * 20_000
+    assert len(Selector("a:nth-of-type(2)").select(document)) == piece.count("<a>")
 
 
 PAGE = parse_html(
@@ -88,7 +91,9 @@ def test_selectors(selector, expected):
     assert " ".join(element.text() for element in Selector(selector).select(PAGE)) == expected
 
 
-@pytest.mark.parametrize("selector", ["", "a >", "a, b", "a + b", "a[href", "a:hover"])
+@pytest.mark.parametrize(
+    "selector", ["", "a >", "a, b", "a + b", "a[href", "a:hover", ":nth-of-type(0)"]
+)
 def test_unsupported_selectors_are_refused(selector):
     with pytest.raises(ConfigError):
         Field("field", selector)
