@@ -17,6 +17,7 @@ from crawlframe.sources.inputs import read_files, read_table, stream_files
 from crawlframe.sources.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BYTES_PER_PARTITION = 2**20
@@ -71,7 +72,8 @@ class Backfill:
             spans = (partial(_deliver, inboxes[n], tables[n], times[n], end) for n in times)
             run_together(self.spark, *spans)
             streams = (stream_files(self.spark, inboxes[n].folder.path, n) for n in times)
-            self._drain(job(*streams), settings)
+            # What a span's watermark releases can wait for the next span, if there is one.
+            self._drain(job(*streams), settings | {_EMPTY_BATCHES: end == _END_OF_TIME})
 
     def _inbox(self, name: str) -> Table:
         return Table(self.spark, f"{self.output_dir}/inbox/{name}")
