@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components are named after an arbitrary member. This is randomised contraction (Boegeholz, Brand
     and Todor, 2020): every node merges into the neighbour with the lowest hash, which shrinks the
     graph by a constant factor per pass; the merges are then composed from the last to the first.
+    Every other pass prefers the lowest node instead, which folds a star around it in one go.
     """
     merges = []
     edges = _simplified(edges)
@@ -48,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = F.array("src", "dst")
         closed = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         closed = closed.select("node", F.explode("ends").alias("near"))
-        lowest = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
+        order = F.xxhash64(F.lit(len(merges)), "near") if len(merges) % 2 else "near"
+        lowest = F.min_by("near", order)
         merge = materialize(closed.groupBy("node").agg(lowest.alias("next")))
         edges = _simplified(_follow(_follow(edges, "src", merge), "dst", merge))
         merges.append(merge)
