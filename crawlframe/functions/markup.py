@@ -1,12 +1,13 @@
 """Reading one page of HTML into elements, repairing common faults the way browsers do.
 
-Covered are unclosed and stray tags, overlapping formatting, comments, scripts and entities. Content
-that strays into a table is left where it stands, and implied `tbody` elements are not added.
+Covered are unclosed and stray tags, overlapping formatting, implied and misplaced table content,
+templates, comments, scripts and entities. Elements may nest to any depth.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
@@ -14,7 +15,7 @@ from html.entities import html5
 # Groups of elements from the HTML standard's parsing rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ESCAPED_TEXT = {"textarea", "title"}
-_RAW_TEXT = _ESCAPED_TEXT | set("iframe noembed noframes script style xmp".split())
+_RAW_TEXT = _ESCAPED_TEXT | set("iframe noembed noframes plaintext script style xmp".split())
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
@@ -37,9 +38,15 @@ _ENDED_BY = {
     "body": ({"head"}, ()),
 }
 
-# As in browsers, elements nested deeper than this become siblings. No content is lost, and a page
-# with endless unclosed tags still reads in linear time.
-_MAX_DEPTH = 512
+# Only table parts may stand directly in a table's frame, and these need a parent that is implied.
+_TABLE_FRAME = set("table tbody tfoot thead tr".split())
+_IN_TABLE_FRAME = _TABLE_PARTS | set("col colgroup form script style template".split())
+_IMPLIED = {("table", tag): "tbody" for tag in ("tr", "td", "th")} | {
+    (section, cell): "tr" for section in ("tbody", "tfoot", "thead") for cell in ("td", "th")
+}
+
+# The standard lets a formatting end tag reach through this many open blocks.
+_BLOCKS_ADOPTED = 8
 
 _TOKEN = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+)        # a tag, whose quoted values may hold a '>'
@@ -108,12 +115,16 @@ class _Builder:
     def __init__(self) -> None:
         self.document = Element("")
         self.open = [Element("html", parent=self.document)]
+        self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self.resuming: list[tuple[str, str]] = []
 
     def add_text(self, text: str) -> None:
+        if self.open[-1].tag in _TABLE_FRAME and text.isspace():
+            self.open[-1].children.append(text)
+            return
         if self.resuming:
             self._resume_formatting()
-        self.open[-1].children.append(unescape(text))
+        self._insert(unescape(text))
 
     def start(self, tag: str, attribute_text: str) -> Element:
         if tag == "html":
@@ -121,46 +132,71 @@ class _Builder:
             return self.open[0]
         if tag in _ENDED_BY:
             self._close(self._find(*_ENDED_BY[tag]))
+            if tag in _TABLE_PARTS and (frame := self._find(_TABLE_FRAME, ("template",))):
+                self._pop_to(frame + 1)
+                while implied := _IMPLIED.get((self.open[-1].tag, tag)):
+                    self._push(Element(implied, parent=self.open[-1]))
         if tag in _BLOCKS:
             self._close(self._find(("p",), _SCOPES))
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self.open.pop()
+                self._pop_to(-1)
         elif tag == "a":
             self._end_formatting("a")
         if self.resuming and tag not in _SPECIAL and tag not in _RAW_TEXT:
             self._resume_formatting()
-        del self.open[_MAX_DEPTH:]
-        element = Element(tag, attribute_text, self.open[-1])
-        if tag not in _VOID:
-            self.open.append(element)
+        element = Element(tag, attribute_text)
+        element.parent = self._insert(element, tag in _IN_TABLE_FRAME)
+        if tag == "template":
+            # Its content goes into a twin that is not part of the document.
+            self._push(Element(tag))
+        elif tag not in _VOID:
+            self._push(element)
             if attribute_text.endswith("/") and self._find(("svg", "math"), _SCOPES):
-                self.open.pop()
+                self._pop_to(-1)
         return element
 
     def end(self, tag: str) -> None:
         if tag in _FORMATTING:
             self._end_formatting(tag)
+        elif tag == "template":
+            self._close(self._find((tag,), ()))
         elif tag in _TABLE_PARTS:
-            self._close(self._find((tag,), ("table",)))
+            self._close(self._find((tag,), ("table", "template")))
         elif tag not in ("body", "html"):
             tags = _HEADINGS if tag in _HEADINGS else (tag,)
             self._close(self._find(tags, _SCOPES if tag in _SPECIAL else _SPECIAL))
 
+    def _insert(self, node: Element | str, fits_table: bool = False) -> Element:
+        """Add a node and return its parent. What strays into a table goes before that table."""
+        parent = self.open[-1]
+        if parent.tag in _TABLE_FRAME and not fits_table:
+            if depth := self._find(("table",), ("template",)):
+                parent = self.open[depth].parent
+                parent.children.insert(-1, node)
+                return parent
+        parent.children.append(node)
+        return parent
+
+    def _push(self, element: Element) -> None:
+        self.depths[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _pop_to(self, depth: int) -> list[Element]:
+        popped = self.open[depth:]
+        del self.open[depth:]
+        for element in popped:
+            self.depths[element.tag].pop()
+        return popped
+
     def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element with one of these tags; 0 if none is in reach."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = max([self.depths[tag][-1] for tag in tags])
+        return 0 if depth and any(self.depths[tag][-1] > depth for tag in barriers) else depth
 
     def _close(self, depth: int) -> None:
-        if not depth:
-            return
-        closed = self.open[depth:]
-        del self.open[depth:]
+        closed = self._pop_to(depth) if depth else []
         for element in reversed(closed):
             if element.tag in _SCOPES:
                 self.resuming.clear()
@@ -171,7 +207,9 @@ class _Builder:
 
     def _resume_formatting(self) -> None:
         for tag, attribute_text in self.resuming:
-            self.open.append(Element(tag, attribute_text, self.open[-1]))
+            element = Element(tag, attribute_text)
+            element.parent = self._insert(element)
+            self._push(element)
         self.resuming.clear()
 
     def _end_formatting(self, tag: str) -> None:
@@ -179,20 +217,24 @@ class _Builder:
             if formatting[0] == tag:
                 self.resuming.remove(formatting)
                 return
-        depth = self._find((tag,), _SCOPES)
         # A block that is still open moves out, and a copy of the element wraps its content so far.
-        while depth and (blocks := [e for e in self.open[depth + 1 :] if e.tag in _SPECIAL]):
-            block, copy = blocks[0], Element(tag, self.open[depth].attribute_text)
+        for _ in range(_BLOCKS_ADOPTED):
+            if not (depth := self._find((tag,), _SCOPES)):
+                return
+            inner = range(depth + 1, len(self.open))
+            if not (at := next((at for at in inner if self.open[at].tag in _SPECIAL), 0)):
+                self._close(depth)
+                return
+            block, *inside = self._pop_to(at)
+            copy = Element(tag, self._pop_to(depth)[0].attribute_text)
             block.parent.children.remove(block)
-            block.parent = self.open[depth - 1]
-            block.parent.children.append(block)
+            block.parent = self._insert(block)
             copy.parent, copy.children, block.children = block, block.children, [copy]
             for child in copy.children:
                 if not isinstance(child, str):
                     child.parent = copy
-            self.open[depth : self.open.index(block) + 1] = [block, copy]
-            depth += 1
-        self._close(depth)
+            for element in (block, copy, *inside):
+                self._push(element)
 
 
 def parse_html(text: str) -> Element:
@@ -210,6 +252,7 @@ def parse_html(text: str) -> Element:
             element = builder.start(name.lower(), attribute_text)
             if element.tag in _RAW_TEXT:
                 end = re.compile(rf"(?ai)</{element.tag}[\s/>]|\Z").search(text, position).start()
+                end = len(text) if element.tag == "plaintext" else end
                 raw, position = text[position:end], end
                 element.children.append(unescape(raw) if element.tag in _ESCAPED_TEXT else raw)
     if position < len(text):

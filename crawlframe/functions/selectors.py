@@ -18,6 +18,9 @@ _TEST = (
 )
 _STEP = re.compile(rf"(\s*>\s*|\s+|\A)(?=\S)([\w-]+|\*|(?=[.#\[:]))((?:{_TEST})*)")
 
+# An element can match these without its tag being written in the page.
+_UNWRITTEN_TAGS = ("*", "html", "tbody", "tr")
+
 # A word of an attribute value stands in the page as it is, unless one of its letters is an entity.
 _PLAIN_WORD = re.compile(r"[A-Za-z]{3,}")
 _ESCAPED_LETTER = r"(?i)&(#0*([6-9]\d|1[0-2]\d)(?!\d)|#x0*[4-7][\da-f](?![\da-f])|fjlig)"
@@ -84,7 +87,7 @@ class Selector:
 
     def required_patterns(self) -> list[str]:
         """Regular expressions that are found in the text of every page that has a match."""
-        tags = {f"(?i)<{step.tag}" for step in self.steps if step.tag not in ("*", "html")}
+        tags = {f"(?i)<{step.tag}" for step in self.steps if step.tag not in _UNWRITTEN_TAGS}
         tests = [test for step in self.steps for test in step.tests if test[0][0] != ":"]
         names = {f"(?i){name}" for name, _ in tests if name != "."}
         words = {word for _, value in tests for word in _PLAIN_WORD.findall(value or "")}
@@ -92,19 +95,26 @@ class Selector:
 
     def select(self, scope: Element) -> list[Element]:
         """The matching elements inside `scope`, in document order."""
-        last = len(self.steps) - 1
-        return [e for e in scope.descendants(self.steps[last].tag) if self._matches(e, last)]
+        last, known = len(self.steps) - 1, [{None: False} for _ in self.steps]
+        return [e for e in scope.descendants(self.steps[last].tag) if self._matches(e, last, known)]
+
+    def _matches(self, element: Element, at: int, known: list[dict]) -> bool:
+        """Whether the steps up to `at` lead to an element.
 
-    def _matches(self, element: Element, at: int) -> bool:
+        `known` remembers, per step, which elements lie in a match, so none is climbed twice.
+        """
         step = self.steps[at]
         if not step.accepts(element):
             return False
-        ancestor = element.parent
-        while at and not self._matches(ancestor, at - 1):
+        if not at or step.is_child:
+            return not at or self._matches(element.parent, at - 1, known)
+        within, climbed, ancestor = known[at - 1], [], element.parent
+        while ancestor not in within and not self._matches(ancestor, at - 1, known):
+            climbed.append(ancestor)
             ancestor = ancestor.parent
-            if step.is_child or ancestor is None:
-                return False
-        return True
+        found = within.setdefault(ancestor, True)
+        within.update(dict.fromkeys(climbed, found))
+        return found
 
 
 @dataclass(frozen=True)

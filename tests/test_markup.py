@@ -27,7 +27,10 @@ def outline(node):
         ("<b>1<i>2</b>3</i>4", "b(1i(2))i(3)4"),
         ("<a>1<div>2</a>3</div>", "a(1)div(a(2)3)"),
         ("<span>1<div>2</span>3</div>", "span(1div(23))"),
-        ("<table><tr><td><a>1<td>2<tr><td>3</table>4", "table(tr(td(a(1))td(2))tr(td(3)))4"),
+        ("<table><td><a>1<td>2<tr><td>3</table>4", "table(tbody(tr(td(a(1))td(2))tr(td(3))))4"),
+        ("0<table> <tr><td>1</td>2<a>3<td>4</table>", "02a(3)table( tbody(tr(td(1)td(4))))"),
+        ("1<template><td><a>2</template>3", "1template()3"),
+        ("<plaintext><a>&lt;</plaintext>", "plaintext(<a>&lt;</plaintext>)"),
         ("1<br>2<img src=x>3<div/>4", "1br()2img()3div(4)"),
         ("<svg><path/><g></g></svg>", "svg(path()g())"),
         ("1<!-- <a>2</a> -->3<!-->4<!-- open", "134"),
@@ -49,7 +52,7 @@ def test_attributes_are_decoded_and_the_first_of_a_name_wins():
     assert found == ["a > b", "?a=1&b=2&copy=3", "x/y", "", None]
 
 
-TAGS = "a b p div li td table span script h1 html svg".split()
+TAGS = "a b p div li td tr table template span script h1 html svg".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + list("<>=\"'&x ") + ["<!--"]
 
 
@@ -61,13 +64,19 @@ def test_any_markup_gives_a_consistent_tree(markup):
     assert all(element in element.parent.children for element in elements)
 
 
-@pytest.mark.parametrize("piece", ["<span>x", "<div>x</nothing>", "<a>x", "<p><b>x"])
+@pytest.mark.parametrize("piece", ["<span>x", "<div>x</no>", "<a>x", "<p><b>x", "<table><td>x"])
 def test_endless_unclosed_tags_are_read_whole(piece):
     document = parse_html(piece * 20_000)
     assert document.text() == "x" * 20_000
     assert len(Selector("a:nth-of-type(2)").select(document)) == piece.count("<a>")
 
 
+def test_elements_keep_their_content_at_any_depth():
+    document = parse_html("<main>" + "<div><a>link <b>text</b></a>" * 20_000)
+    assert [link.text() for link in Selector("main div a").select(document)] == ["link text"] * 20_000
+    assert Selector("nav div div a").select(document) == []
+
+
 PAGE = parse_html(
     """<ul class="menu wide" id=top><li>Star <a>one</a> <b><a>deep</a></b> <a rel="x y">two</a>
     <li>Fork <a>three</a></ul><a class=menus>four</a>"""
