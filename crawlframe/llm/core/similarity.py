@@ -32,7 +32,8 @@ class Folded(NamedTuple):
 def fold_copies(rows: DataFrame, content: Column) -> Folded:
     """Let the lowest `id` stand for all rows whose non-null `content` has the same SHA-256.
 
-    Rows without an id are left out. Of several rows with one id, that with the lowest digest counts.
+    Rows without an id are left out. Of several rows with one id, that with the lowest digest
+    counts.
     """
     rows = rows.where(F.col("id").isNotNull()).withColumn("digest", F.unhex(F.sha2(content, 256)))
     digests = stage(rows.groupBy("id").agg(F.min("digest").alias("digest")))

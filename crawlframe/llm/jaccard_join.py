@@ -73,7 +73,7 @@ _ENTRY = np.dtype([("list", "u8"), ("id", "i8"), ("flags", "u1")])
 def jaccard_groups(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_words: int = 300_000
 ) -> DataFrame:
-    """Group (doc_id, text) rows whose shingle sets have a Jaccard similarity of `threshold` or more.
+    """Group (doc_id, text) rows whose shingle sets reach a Jaccard similarity of `threshold`.
 
     Returns per doc_id: `n_shingles`, the size of its set; `component_id`, the lowest id that links
     lead to; and `n_links`, the other documents linked directly. No link is missed, and each is
@@ -150,7 +150,9 @@ class _Scheme:
         # larger than a set lie in its own band or in the one below.
         tops = [0]
         while tops[-1] < 2**31:
-            tops.append((tops[-1] + 1) * max(10 * self.whole, 11 * self.shared) // (10 * self.shared))
+            tops.append(
+                (tops[-1] + 1) * max(10 * self.whole, 11 * self.shared) // (10 * self.shared)
+            )
         self.tops = np.array(tops)
         self.segment_counts = self.tops * (self.whole - self.shared) // self.shared + 1
 
@@ -172,7 +174,9 @@ class _Scheme:
     def hashed_sets(self, texts: pa.Array) -> _Sets:
         """Shingles as 64-bit hashes, which agree between tasks."""
         words = split_words(texts)
-        return self._sets(words.hashes(), words.counts, lambda head, word: head * GOLDEN + word, mix)
+        return self._sets(
+            words.hashes(), words.counts, lambda head, word: head * GOLDEN + word, mix
+        )
 
     def exact_sets(self, texts: pa.Array) -> _Sets:
         """Shingles as numbers from 0 that are equal exactly if their words are."""
@@ -210,7 +214,9 @@ class _Scheme:
         first = costs[segments.whole]
         second = costs[_neighbourhood(segments.whole)] + 1
         second += part_sums(costs[segments.shortened] + 1, segments.sizes)
-        prices = np.stack([first, np.maximum(first, second)], axis=1) + (segments.owner << 44)[:, None]
+        prices = np.stack([first, np.maximum(first, second)], axis=1) + (
+            segments.owner << 44
+        )[:, None]
         offered = bounds_of(2 * np.bincount(segments.owner))[:-1]
         bought = np.argsort(prices.ravel(), kind="stable")[ranges(offered, needed)]
         return np.bincount(bought >> 1, minlength=len(first))
@@ -223,7 +229,7 @@ class _Scheme:
 
 
 def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: int) -> Broadcast:
-    """The lengths of the longest inverted lists. They steer the search but cannot change its result.
+    """The lengths of the longest inverted lists. They steer the search, but not its result.
 
     Segments are counted exactly. Their far more numerous neighbours are counted only where a block
     of documents has them twice, which the long lists do.
@@ -308,7 +314,9 @@ def _entries(
         segment_ids, is_own = ids[segments.owner], bands_down == 0
         yield entries(segments.whole, segment_ids, _ASKS * (points > 0) + _ANSWERS * is_own)
         yield entries(_neighbourhood(segments.whole), segment_ids, _ASKS * (points == 2))
-        yield entries(segments.shortened, item_ids, np.repeat(_ASKS * (points == 2), segments.sizes))
+        yield entries(
+            segments.shortened, item_ids, np.repeat(_ASKS * (points == 2), segments.sizes)
+        )
         if is_own:
             neighbours = _neighbourhood(segments.shortened)
             yield entries(neighbours, item_ids, _ANSWERS * in_demand(neighbours))
@@ -370,7 +378,7 @@ def _verification_units(entries: DataFrame) -> DataFrame:
 
 
 def _verify(tile: pa.Table, scheme: _Scheme) -> pa.Table:
-    """The links within one tile. A pair is decided where its larger set, or else its later id, asks."""
+    """The links within one tile. A pair is decided where its larger, or else later, set asks."""
     asks, answers, ids = (column(tile, name) for name in ("asks", "answers", "id"))
     sets = scheme.exact_sets(tile["text"].combine_chunks())
     common = _overlaps(sets, asks, answers)

@@ -39,15 +39,15 @@ _BITS = 15
 _MAX_CENTROIDS = 1_024
 _KMEANS_ROUNDS = 6
 
-# A short text strays from its centroid by chance: the squared tangent of the angle falls as one over
-# its number of n-grams, until topic and style take over at about this many.
+# A short text strays from its centroid by chance: the squared tangent of the angle falls as one
+# over its number of n-grams, until topic and style take over at about this many.
 _SETTLED_GRAMS = 1_000
 _RADIUS_QUANTILE = 0.8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit `centroids` as columns, each with its language and its `radius`, and the `idf` weights."""
+    """Unit `centroids` as columns, each with its language and `radius`, and the `idf` weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -157,7 +157,9 @@ def _with_grams(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced(batches):
             grams = character_grams(rows["text"], _LENGTHS, _BITS)
-            lists = {name: list_array(getattr(grams, name), grams.sizes) for name in Grams._fields[:2]}
+            lists = {
+                name: list_array(getattr(grams, name), grams.sizes) for name in Grams._fields[:2]
+            }
             yield pa.record_batch({"lang": rows["lang"], "place": rows["place"], **lists})
 
     rows = examples.select("lang", "place", readable("text").alias("text"))
@@ -174,7 +176,8 @@ def _fit_language(examples: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
         groups = vectors.cosines(_unit_columns(vectors.sums(groups))).argmax(axis=1)
     centroids = _unit_columns(vectors.sums(groups))
 
-    # The radius comes from each example's angle to the sum of all the others, as a new text sees it.
+    # The radius comes from each example's angle to the sum of all the others, as a new text sees
+    # it.
     total = vectors.sums(np.zeros(len(sizes), int))[:, 0]
     along = np.bincount(owners(sizes), vectors.weights * total[features])
     others = np.sqrt((total @ total - 2 * along + 1).clip(1e-3))

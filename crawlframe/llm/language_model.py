@@ -1,11 +1,12 @@
 """Scoring texts with a word n-gram model whose counts live in a log-frequency Bloom filter.
 
-Every n-gram of the training texts is counted; nothing is pruned. Each bucket of the count builds its
-own block of the filter, at a little over a byte per n-gram. Workers get the filter by broadcast and
-probe it for the counts of each token's n-grams. A filter too large for that stays where it is, and
-the probes are shuffled to its blocks, with the same result.
+Every n-gram of the training texts is counted; nothing is pruned. Each bucket of the count builds
+its own block of the filter, at a little over a byte per n-gram. Workers get the filter by broadcast
+and probe it for the counts of each token's n-grams. A filter too large for that stays where it is,
+and the probes are shuffled to its blocks, with the same result.
 
-Tokens are the words with A-Z in lower case, then an end token. They are told apart by 63-bit hashes.
+Tokens are the words with A-Z in lower case, then an end token. They are told apart by 63-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -102,7 +103,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
         )
 
     schema = "bucket long, block binary, words array<long>, counts array<long>"
-    blocks = stage(per_bucket(docs.select("text").mapInArrow(count, PACKED), COUNTED, build, schema))
+    blocks = stage(
+        per_bucket(docs.select("text").mapInArrow(count, PACKED), COUNTED, build, schema)
+    )
     counts = blocks.select(F.explode("counts").alias("count"))
     tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
     return NgramModel(order, buckets, blocks, tokens or 0, vocabulary)
@@ -150,7 +153,9 @@ def score_texts(
         order = smoothing.order
         return {"score": smoothing.log_probabilities(levels.reshape(-1, order), sizes // order)}
 
-    rare = _ask(rows, "rare_words", model, _exact_counts, sum_rare, "rare_known long, rare_logs double")
+    rare = _ask(
+        rows, "rare_words", model, _exact_counts, sum_rare, "rare_known long, rare_logs double"
+    )
     if bloom is None:
         scores = _ask(rows, "grams", model, _block_levels, sum_levels, "score double")
         rows = rows.drop("score").join(scores, "row")
@@ -211,7 +216,10 @@ def _unigram_sums(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _score_slice(
-    rows: pa.RecordBatch, smoothing: _Smoothing, frequent: KeyTable, bloom: LogFrequencyFilter | None
+    rows: pa.RecordBatch,
+    smoothing: _Smoothing,
+    frequent: KeyTable,
+    bloom: LogFrequencyFilter | None,
 ) -> pa.RecordBatch:
     """Sum up what the broadcasts can tell of some texts, and list the keys for the rest."""
     keys, sizes = _gram_keys(rows["text"], smoothing.order)
@@ -306,5 +314,7 @@ def _ask(
     questions = rows.select("row", F.col(keys).alias("text")).mapInArrow(scatter, PACKED)
     first = F.col("bucket") * copies
     copied = model.blocks.withColumn("bucket", F.explode(F.sequence(first, first + copies - 1)))
-    answers = questions.groupBy("bucket").cogroup(copied.groupBy("bucket")).applyInArrow(reply, PACKED)
+    answers = questions.groupBy("bucket").cogroup(
+        copied.groupBy("bucket")
+    ).applyInArrow(reply, PACKED)
     return per_bucket(answers, _QUESTION, gather, f"row long, {schema}")

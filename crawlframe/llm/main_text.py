@@ -72,7 +72,9 @@ def extract_main_text(
     same visible text count as one, so copies do not erase each other. Every row gets a result,
     whatever its page_id; other columns are ignored, and no rows give no rows.
     """
-    if boilerplate.min_tokens < 1 or min(boilerplate.min_pages, boilerplate.min_pages_in_article) < 2:
+    if boilerplate.min_tokens < 1 or min(
+        boilerplate.min_pages, boilerplate.min_pages_in_article
+    ) < 2:
         raise ConfigError("a repeat needs at least one token and two pages")
     draw = F.xxhash64("page_id", "url", F.octet_length("html"))
     rows = pages.select(
@@ -147,7 +149,9 @@ def _extract(shard: pa.Table, rule: Boilerplate) -> pa.Table:
         {
             "page_id": shard["page_id"],
             "url": shard["url"],
-            "text": pc.binary_join(list_array(blocks.filter(kept), part_sums(kept, block_counts)), " "),
+            "text": pc.binary_join(
+                list_array(blocks.filter(kept), part_sums(kept, block_counts)), " "
+            ),
             "n_blocks": block_counts.astype(np.int64),
             "n_repeated_blocks": part_sums(repeated, block_counts),
             "n_furniture_blocks": part_sums(~repeated & ~kept, block_counts),

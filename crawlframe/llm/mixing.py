@@ -1,9 +1,9 @@
 """Mixing the sources of a corpus to target weights by systematic sampling.
 
-Each document of a source is expected target / size times. Those expectations are summed up along the
-source, one random offset is added, and a document is taken once for each integer that its stretch
-of the sum crosses. So it gets its expectation rounded up or down. The sum runs in order of size,
-which keeps a source's taken words within one document of its target.
+Each document of a source is expected target / size times. Those expectations are summed up along
+the source, one random offset is added, and a document is taken once for each integer that its
+stretch of the sum crosses. So it gets its expectation rounded up or down. The sum runs in order of
+size, which keeps a source's taken words within one document of its target.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Decide how many `copies` of each (doc_id, text, source) row the mix takes.
 
     Also returns the row's `size` in words and `fingerprint`, and its source's `source_size` and
-    `target`. Null is a source of its own, a null text has no words, and a source without words gives
-    nothing. Repeated rows and null ids count like any others. Other columns are ignored, no rows
-    give no rows, and the result does not depend on the order or partitioning of the input.
+    `target`. Null is a source of its own, a null text has no words, and a source without words
+    gives nothing. Repeated rows and null ids count like any others. Other columns are ignored, no
+    rows give no rows, and the result does not depend on the order or partitioning of the input.
     """
     sizes = stage(
         docs.select(
@@ -120,7 +120,9 @@ def _source_table(sizes: DataFrame, mix: Mix) -> DataFrame:
     for number, (source, target) in enumerate(mix.targets(totals).items()):
         epochs, fraction = divmod(target / max(totals[source], 1), 1)
         offset = random.Random(repr((mix.seed, source))).random()
-        rows.append((source, number, totals[source], float(target), epochs, float(fraction), offset))
+        rows.append(
+            (source, number, totals[source], float(target), epochs, float(fraction), offset)
+        )
     fields = {
         "name": pa.string(),
         "number": pa.int64(),

@@ -1,10 +1,10 @@
 """Packing pieces of documents into as few training sequences as possible, by minimum bin slack.
 
 A bin starts with the longest piece left. Subset-sum over the other lengths, on a bit set, finds the
-combination that leaves the least room, and those pieces are removed (Gupta and Ho, 1999; Fleszar and
-Hindi, 2002). Pieces of one length are interchangeable, so the search needs only the histogram of
-lengths and repeats each bin as often as the counts allow. Its cost depends on the capacity, not on
-the corpus, and the whole corpus is packed as one problem.
+combination that leaves the least room, and those pieces are removed (Gupta and Ho, 1999; Fleszar
+and Hindi, 2002). Pieces of one length are interchangeable, so the search needs only the histogram
+of lengths and repeats each bin as often as the counts allow. Its cost depends on the capacity, not
+on the corpus, and the whole corpus is packed as one problem.
 """
 
 from __future__ import annotations
@@ -111,5 +111,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join up the packed pieces' `ids`, and list each sequence's `pieces` for attention masks."""
     return packed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
-        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
+        F.sort_array(
+            F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
+        ).alias("pieces"),
     )

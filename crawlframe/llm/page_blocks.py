@@ -23,7 +23,8 @@ _ROOTS = ("html", "body")
 # Elements, ARIA roles, and words in a class or id, by which sites name what is not the article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent

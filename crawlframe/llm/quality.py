@@ -80,7 +80,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
         "doc_id",
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # What is left of ordinary prose is short, so the counts by kind of character scan only that.
+        # What is left of ordinary prose is short, so the counts by kind of character scan only
+        # that.
         F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
     )
 
@@ -110,7 +111,9 @@ def with_failure_bits(measurements: DataFrame) -> DataFrame:
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the `policy` version, whether it has each document `kept`, and the `reasons` if not."""
-    reasons = (F.when(policy.violations().bitwiseAND(bit) != 0, name) for name, bit in _BITS.items())
+    reasons = (
+        F.when(policy.violations().bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()
+    )
     return ledger.withColumns(
         {
             "policy": F.lit(policy.version),
@@ -180,6 +183,8 @@ def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - 3)
     keys = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
     likely = _with_equal_neighbour(F.sort_array(keys), lambda key: F.shiftright(key, 32))
-    repeated = _with_equal_neighbour(F.sort_array(F.transform(likely, spelled)), lambda w: w["text"])
+    repeated = _with_equal_neighbour(
+        F.sort_array(F.transform(likely, spelled)), lambda w: w["text"]
+    )
     covered = F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)

@@ -139,7 +139,9 @@ def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return place_documents(read_corpus(spark, data_dir), tokenizer_dir)
 

@@ -112,13 +112,17 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
-        texts = [None if data is None else data.decode(errors="ignore") for data in kept.to_pylist()]
+        texts = [
+            None if data is None else data.decode(errors="ignore") for data in kept.to_pylist()
+        ]
         return pa.array(texts, pa.string())
 
     kept = F.col("kept_bytes").cast("string")
     mended = whole_characters(F.when(~F.is_valid_utf8(kept), F.col("kept_bytes")))
     text = F.when(F.col("text").isNotNull(), F.coalesce(mended, kept))
-    left = cut_repeated_passages(rows, min_bytes).where("length(kept_bytes) > 0 OR size(removed) = 0")
+    left = cut_repeated_passages(rows, min_bytes).where(
+        "length(kept_bytes) > 0 OR size(removed) = 0"
+    )
     columns = (text if name.lower() == "text" else F.col("others")[name] for name in docs.columns)
     return left.select(*columns).toDF(*docs.columns)
 
@@ -186,7 +190,7 @@ class _Windows:
         )
 
     def unfold(self, suffixes: np.ndarray, longest_match: np.ndarray) -> Iterator[np.ndarray]:
-        """For each distance from the anchor, the windows that a match of this length could reach."""
+        """For each distance from the anchor, the windows that a match this long could reach."""
         first = suffixes["key"][:, self.context].astype(np.int64)
         last = np.minimum(first + suffixes["count"] - 1, longest_match - self.anchor_bytes)
         for offset in range(self.reach):

@@ -109,7 +109,9 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(
+            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 A text is the set of its hashed n-grams, so one insult weighs the same in a line as in a book. Each
-n-gram is scaled by the log of how much likelier it is in toxic texts, and a logistic regression then
-decides how far to trust that (Wang and Manning, 2012).
+n-gram is scaled by the log of how much likelier it is in toxic texts, and a logistic regression
+then decides how far to trust that (Wang and Manning, 2012).
 """
 
 from __future__ import annotations
@@ -66,7 +66,9 @@ def fit_toxicity_model(
             features, ratios = _telling_features(frequencies, clean, toxic, max_features)
             if len(features):
                 strength = regularisation / (clean + toxic)
-                fitted = LogisticRegression(regParam=strength, standardization=False, maxIter=40).fit(
+                fitted = LogisticRegression(
+                    regParam=strength, standardization=False, maxIter=40
+                ).fit(
                     _scaled_vectors(examples, lengths, features, ratios)
                 )
                 weights = ratios * fitted.coefficients.toArray()
@@ -109,7 +111,9 @@ def _document_frequencies(examples: DataFrame, lengths: tuple[int, ...]) -> np.n
             if part.any():
                 yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
 
-    def add_up(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         parts = (part.as_buffer() for batch in rows for part in batch["counts"])
         total = sum(np.frombuffer(part, np.int32) for part in parts)
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.tobytes()]})

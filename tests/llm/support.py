@@ -29,7 +29,9 @@ ODD_TEXTS = [
 
 
 def prose(chance, words, syllables=("ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "é")):
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(chance, text, edits):

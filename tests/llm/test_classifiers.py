@@ -26,9 +26,13 @@ def labelled(spark, toxic):
 @pytest.fixture(scope="module")
 def insult_model(spark):
     chance = random.Random(1)
-    texts = [f"{prose(chance, 30)} {'zorgbutt' * (n % 4 == 0)} {prose(chance, 9)}" for n in range(200)]
+    texts = [
+        f"{prose(chance, 30)} {'zorgbutt' * (n % 4 == 0)} {prose(chance, 9)}" for n in range(200)
+    ]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (1, None), (4, 0), (200, 0)]
-    return fit_toxicity_model(with_clashing_columns(documents(spark, [*texts, None])), labelled(spark, labels))
+    return fit_toxicity_model(
+        with_clashing_columns(documents(spark, [*texts, None])), labelled(spark, labels)
+    )
 
 
 def test_one_insult_is_found_at_the_end_of_a_long_text(spark, insult_model):
@@ -41,13 +45,17 @@ def test_one_insult_is_found_at_the_end_of_a_long_text(spark, insult_model):
 
 
 def test_repeated_rows_and_null_ids_are_scored_alike(spark, insult_model):
-    docs = documents(spark, ["zorgbutt"] * 3, doc_id=[1, 1, None]).withColumn("toxicity", F.lit("old"))
+    docs = documents(spark, ["zorgbutt"] * 3, doc_id=[1, 1, None]).withColumn(
+        "toxicity", F.lit("old")
+    )
     first, *others = (row["toxicity"] for row in records(score_toxicity(docs, insult_model)))
     assert others == [first, first]
     assert records(score_toxicity(documents(spark, []), insult_model)) == []
 
 
-@pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(0, 0)], False), ([(0, 1), (1, 1)], True)])
+@pytest.mark.parametrize(
+    ("labels", "toxic"), [([], False), ([(0, 0)], False), ([(0, 1), (1, 1)], True)]
+)
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, toxic):
     docs = documents(spark, ["a", "b", None])
     scored = score_toxicity(docs, fit_toxicity_model(docs, labelled(spark, labels)))
@@ -56,7 +64,9 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, toxic):
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir, stored_labels):
-    found = by_key(queries.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
+    found = by_key(
+        queries.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted"
+    )
     pairs = [(found[doc], row["toxic"]) for doc, row in stored_labels.items() if doc in found]
     assert sum(ours == theirs for ours, theirs in pairs) >= 0.95 * len(pairs)
     assert pairs.count((1, 1)) > pairs.count((0, 1))
@@ -80,7 +90,9 @@ def test_a_language_with_two_scripts_has_a_centroid_near_each(spark, language_mo
     assert all(row["lang_score"] > 0.9 and not row["lang_rejected"] for row in found.values())
 
 
-def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(spark, language_model):
+def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(
+    spark, language_model
+):
     texts = [*ODD_TEXTS, prose(random.Random(5), 80, ("wy", "fe", "qi", "la", "zz"))]
     docs = with_clashing_columns(documents(spark, texts * 2, doc_id=[None] * 2 * len(texts)))
     found = records(identify_language(docs.withColumn("lang_score", F.lit("old")), language_model))
@@ -93,13 +105,16 @@ def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(s
 
 def test_without_examples_no_language_is_known(spark):
     model = fit_language_model(documents(spark, []))
-    assert by_key(identify_language(documents(spark, ["abc"]), model), "doc_id", "lang_pred") == {0: "und"}
+    assert by_key(
+        identify_language(documents(spark, ["abc"]), model), "doc_id", "lang_pred"
+    ) == {0: "und"}
     assert records(identify_language(documents(spark, []), model)) == []
 
 
 def test_languages_of_held_out_documents(spark, data_dir, stored_documents, stored_labels):
     found = by_key(queries.document_languages(spark, data_dir), "doc_id")
-    right = [row["lang_pred"] == stored_documents[doc]["lang"] for doc, row in found.items() if row["held_out"]]
+    held_out = {doc: row["lang_pred"] for doc, row in found.items() if row["held_out"]}
+    right = [lang == stored_documents[doc]["lang"] for doc, lang in held_out.items()]
     assert sum(right) >= 0.97 * len(right)
     rejected = [found[doc]["rejected"] for doc, row in stored_labels.items() if row["quality"]]
     assert sum(rejected) <= 0.01 * len(rejected)

@@ -65,7 +65,9 @@ def test_a_suffix_array_orders_suffixes_to_its_depth(tokens, depth):
 
 
 @quickly
-@given(st.permutations(range(12)), st.sets(st.frozensets(st.integers(0, 11), min_size=2, max_size=2)))
+@given(
+    st.permutations(range(12)), st.sets(st.frozensets(st.integers(0, 11), min_size=2, max_size=2))
+)
 def test_a_tile_reports_its_groups_and_link_counts(ids, pairs):
     one, other = np.array([[*pair] for pair in pairs], int).reshape(-1, 2).T
     found = summarise_links(pa.table({"id": ids, "copies": [1] * 12}), one, other).to_pylist()
@@ -86,9 +88,12 @@ def test_bloom_levels_are_never_too_low_and_rarely_too_high():
 
 
 def test_every_pair_meets_in_exactly_one_small_tile(spark, as_if_large):
-    rows = spark.range(150).selectExpr("id", "id < 140 AS hot", "id % 3 > 0 AS asks", "id % 2 = 0 AS answers")
+    rows = spark.range(150).selectExpr(
+        "id", "id < 140 AS hot", "id % 3 > 0 AS asks", "id % 2 = 0 AS answers"
+    )
     tiles = in_tiles(stage(rows), ["hot"], F.lit(1), 15).groupBy("hot", "tile")
-    sides = records(tiles.agg(*(F.collect_list(F.when(F.col(s), F.col("id"))).alias(s) for s in ("asks", "answers"))))
+    lists = (F.expr(f"collect_list(id) FILTER (WHERE {s}) AS {s}") for s in ("asks", "answers"))
+    sides = records(tiles.agg(*lists))
     met = Counter(pair for tile in sides for pair in product(tile["asks"], tile["answers"]))
     pairs = product(range(150), repeat=2)
     assert met == {(a, b): 1 for a, b in pairs if a % 3 and not b % 2 and (a < 140) == (b < 140)}
@@ -99,11 +104,15 @@ def test_ranks_run_on_across_the_parts_of_a_hot_key(spark, as_if_large):
     rows = spark.range(500).selectExpr("greatest(id % 9, 5) AS key", "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        ranked = sorted(map(tuple, with_rank(rows, "key", "id").select("key", "id", "_rank").collect()))
+        ranked = sorted(
+            map(tuple, with_rank(rows, "key", "id").select("key", "id", "_rank").collect())
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     sizes = Counter(key for key, _, _ in ranked)
-    assert [rank for _, _, rank in ranked] == [n for key in sorted(sizes) for n in range(sizes[key])]
+    assert [rank for _, _, rank in ranked] == [
+        n for key in sorted(sizes) for n in range(sizes[key])
+    ]
 
 
 def test_a_staged_operator_leaves_only_its_result(spark):

@@ -28,7 +28,9 @@ def true_links(vectors, labels):
 
 
 def groups(found):
-    return {vec: (row["component_id"], row["n_links"]) for vec, row in by_key(found, "vec_id").items()}
+    return {
+        vec: (row["component_id"], row["n_links"]) for vec, row in by_key(found, "vec_id").items()
+    }
 
 
 def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_links(spark):
@@ -38,7 +40,9 @@ def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_links(
     cosines = np.where(np.arange(2_000) % 4, 0.9301, 0.9299)[:, None]
     vectors = np.vstack([originals, 7 * (cosines * originals + np.sqrt(1 - cosines**2) * sideways)])
     found = groups(near_duplicate_vectors(embeddings(spark, vectors.tolist(), [1] * 4_000)))
-    counts, expected = np.array([found[n][1] for n in range(4_000)]), true_links(vectors, [1] * 4_000)
+    counts, expected = np.array([found[n][1] for n in range(4_000)]), true_links(
+        vectors, [1] * 4_000
+    )
     assert (counts <= expected.sum(axis=1)).all()
     assert counts.sum() >= 0.98 * expected.sum() == 0.98 * 3_000
 
@@ -49,7 +53,9 @@ def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
     vectors[:150] = vectors[0] + chance.normal(size=(150, 32)) * 0.05
     vectors[150:250] = vectors[1]
     vectors, labels = chance.permutation(vectors), [n % 7 // 6 for n in range(450)]
-    found = near_duplicate_vectors(embeddings(spark, vectors.tolist(), labels), index=PivotIndex(tile_rows=40))
+    found = near_duplicate_vectors(
+        embeddings(spark, vectors.tolist(), labels), index=PivotIndex(tile_rows=40)
+    )
     links = true_links(vectors, labels)
     assert groups(found) == linked_groups(range(450), lambda one, other: links[one, other])
 
@@ -57,7 +63,13 @@ def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(vector, 1) for vector in odd * 2] + [([1.0, 2.0], None)] * 2
-    rows += [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 1), ([1e30, 2e30], 1), ([1e-30, 2e-30], 1)]
+    rows += [
+        ([1.0, 2.0], 2),
+        ([1.0, 2.0, 0.0], 1),
+        ([1.0, 2.0], 1),
+        ([1e30, 2e30], 1),
+        ([1e-30, 2e-30], 1),
+    ]
     found = near_duplicate_vectors(with_clashing_columns(embeddings(spark, *zip(*rows))))
     assert groups(found) == {n: (n, 0) for n in range(16)} | dict.fromkeys((16, 17, 18), (16, 2))
     assert sorted(row["vec_id"] for row in records(found) if not row["kept"]) == [17, 18]

@@ -37,7 +37,9 @@ def found_groups(docs, *settings, **options):
 @pytest.mark.parametrize(("threshold", "length"), [(0.9, 3), (0.5, 1), (1.0, 2)])
 def test_every_link_is_found_and_counted_once(spark, threshold, length):
     texts = knotty_texts(length)
-    assert found_groups(documents(spark, texts), threshold, length) == by_brute_force(texts, threshold, length)
+    assert found_groups(documents(spark, texts), threshold, length) == by_brute_force(
+        texts, threshold, length
+    )
 
 
 def test_splitting_hot_lists_and_large_groups_changes_nothing(spark, as_if_large, monkeypatch):

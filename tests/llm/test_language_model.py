@@ -54,7 +54,9 @@ def test_a_roomy_filter_gives_the_scores_of_quantised_counts(spark, texts, order
     model = fit_ngram_model(documents(spark, texts[::2]), order, bits_per_entry=4_000)
     counts = Counter(g for text in texts[::2] for grams, _ in grams_of(text, order) for g in grams)
     found = by_key(score_texts(documents(spark, texts), model), "doc_id", "score")
-    assert found == pytest.approx({n: plain_score(text, counts, order) for n, text in enumerate(texts)})
+    assert found == pytest.approx(
+        {n: plain_score(text, counts, order) for n, text in enumerate(texts)}
+    )
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts, as_if_large):

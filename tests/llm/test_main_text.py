@@ -34,7 +34,9 @@ def unmarked(text, number=0):
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 10_000])
-def test_a_template_that_no_markup_gives_away_is_found_by_repetition(spark, as_if_large, shard_bytes):
+def test_a_template_that_no_markup_gives_away_is_found_by_repetition(
+    spark, as_if_large, shard_bytes
+):
     chance = random.Random(1)
     texts = [prose(chance, chance.randint(3, 60)) for _ in range(120)]
     texts[0] = f"{prose(chance, 30)} {NOTICE} {prose(chance, 30)}"
@@ -58,7 +60,9 @@ def test_copies_of_a_page_do_not_erase_each_other(spark):
 def test_an_article_keeps_what_it_shares_with_a_few_others_but_not_its_template(spark):
     chance = random.Random(2)
     original = prose(chance, 80)
-    articles = [[prose(chance, 50), IMPRINT] for _ in range(5)] + [[prose(chance, 50)] for _ in range(5)]
+    articles = [[prose(chance, 50), IMPRINT] for _ in range(5)] + [
+        [prose(chance, 50)] for _ in range(5)
+    ]
     copies = [[edited(chance, original, 1)] for _ in range(8)]
     bodies = [f"<article><p>{'<p>'.join(parts)}<p>{NOTICE}</article>" for parts in articles]
     bodies += [f"<article>{text}</article>" for (text,) in copies]
@@ -67,13 +71,19 @@ def test_an_article_keeps_what_it_shares_with_a_few_others_but_not_its_template(
 
 
 def test_markup_removes_what_is_unique_but_not_the_article(spark):
-    article = """<header><h1>The  title</h1></header><p>One <b>bo</b>ld &amp;\n &#233;<br>line.<!-- no -->
+    article = """<header><h1>The  title</h1></header><p>One <b>bo</b>ld &amp;
+        &#233;<br>line.<!-- no -->
         <div class="ad-slot">Buy</div><ul><li>a<li>b</ul><p hidden>no<script>"</p>no"</script>
         <pre><span class=comment># kept</span></pre><form>Your mail</form>"""
     around = """<title>no</title><style>p{}</style><body class="has-sidebar"><header>Site</header>
         <div><a href=/>Home</a> <a href=/b>Blog</a></div><div id="cookieBar">Accept</div>%s
-        <section class="comments"><article><p>First!</article></section><aside>More</aside><footer>c"""
-    wrappers = ["<article>%s</article>By the way", "<div role=main>%s</div>", "<div class='with-sidebar'>%s</div>"]
+        <section class="comments"><article><p>First!</article></section>
+        <aside>More</aside><footer>c"""
+    wrappers = [
+        "<article>%s</article>By the way",
+        "<div role=main>%s</div>",
+        "<div class='with-sidebar'>%s</div>",
+    ]
     found = texts_of(spark, [around % (wrapper % article) for wrapper in wrappers], [None] * 3)
     assert found == ["The title One bold & é line. a b # kept"] * 3
 
@@ -81,8 +91,12 @@ def test_markup_removes_what_is_unique_but_not_the_article(spark):
 def test_odd_pages(spark):
     long = prose(random.Random(3), 200_000)
     bodies = [None, "", "<", "<p", "plain", "plain", "<div>" * 5_000 + "deep", f"<p>{long}"]
-    found = extract_main_text(with_clashing_columns(pages(spark, bodies, ids=[None, 1, 2, 3, 4, 4, 5, 6])))
-    expected = [(None, ""), (1, ""), (2, "<"), (3, ""), (4, "plain"), (4, "plain"), (5, "deep"), (6, long)]
+    found = extract_main_text(
+        with_clashing_columns(pages(spark, bodies, ids=[None, 1, 2, 3, 4, 4, 5, 6]))
+    )
+    expected = [
+        (None, ""), (1, ""), (2, "<"), (3, ""), (4, "plain"), (4, "plain"), (5, "deep"), (6, long)
+    ]
     assert as_bag(records(found.select("page_id", "text"))) == as_bag(expected)
     assert texts_of(spark, [None, None]) == ["", ""]
     assert texts_of(spark, []) == []
@@ -95,4 +109,6 @@ def test_the_stored_pages_give_their_articles(spark, data_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>?", " ", article.replace("<b>", ""))).split())
         expected[page["page_id"]] = (page["url"], text, len(text))
     found = by_key(queries.page_main_text(spark, data_dir), "page_id")
-    assert {page: (row["url"], row["text"], row["n_chars"]) for page, row in found.items()} == expected
+    assert {
+        page: (row["url"], row["text"], row["n_chars"]) for page, row in found.items()
+    } == expected

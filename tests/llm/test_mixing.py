@@ -17,7 +17,9 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_over():
     sizes = {None: 500, "b": 10, "a": 400, "B": 90, "c": 0}
     # In order the weights are B 1, a 2, b 3, c 1 and null 2; b and c fill up.
     assert queries.TRAINING_MIX.targets(sizes) == {"B": 194, "a": 388, "b": 30, "c": 0, None: 388}
-    assert Mix({"a": 1, "b": 1}, budget=10).targets(sizes) == dict.fromkeys(sizes, 0) | {"a": 1200, "b": 30}
+    assert Mix({"a": 1, "b": 1}, budget=10).targets(sizes) == dict.fromkeys(sizes, 0) | {
+        "a": 1200, "b": 30
+    }
 
 
 def test_a_negative_weight_is_refused():
@@ -31,7 +33,9 @@ def docs(spark):
     texts = [*ODD_TEXTS, *("w " * int(chance.paretovariate(1.5) * 5) for _ in range(900))]
     sources = chance.choices(["hot", "mid", "", None, "é"], [60, 20, 10, 8, 2], k=len(texts))
     ids = [chance.choice([None, 1, n, n, n]) for n in range(len(texts))]
-    return with_clashing_columns(documents(spark, [*texts, None], source=[*sources, "blank"], doc_id=[*ids, 0]))
+    return with_clashing_columns(
+        documents(spark, [*texts, None], source=[*sources, "blank"], doc_id=[*ids, 0])
+    )
 
 
 def test_copies_are_the_integers_that_the_running_sum_crosses(docs, as_if_large):
@@ -72,6 +76,8 @@ def test_the_stored_documents(spark, data_dir, stored_documents):
     rows = records(queries.source_mix(spark, data_dir))
     sizes = {doc: len(row["text"].encode().split()) for doc, row in stored_documents.items()}
     assert {row["doc_id"]: row["size"] for row in rows} == sizes
-    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(sum(sizes.values()))
+    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(
+        sum(sizes.values())
+    )
     assert sum(row["taken"] for row in rows) == pytest.approx(sum(sizes.values()), rel=0.03)
     assert all(row["taken"] <= 3 * row["size"] for row in rows)

@@ -70,7 +70,9 @@ def test_the_sequences_give_back_every_document(spark, as_if_large):
     chance = random.Random(2)
     texts = [*ODD_TEXTS, *(" a" * n for n in (62, 63, 64, 127, 128))]
     texts += [prose(chance, chance.randint(1, 40)) for _ in range(200)]
-    pieces = token_pieces(with_clashing_columns(documents(spark, texts)), tokenizer_file(), 64, end_id=7)
+    pieces = token_pieces(
+        with_clashing_columns(documents(spark, texts)), tokenizer_file(), 64, end_id=7
+    )
     found = defaultdict(dict)
     for sequence in records(assemble_sequences(pack_pieces(pieces, 64))):
         ids = np.frombuffer(sequence["ids"], "<u4").tolist()
@@ -85,9 +87,13 @@ def test_the_sequences_give_back_every_document(spark, as_if_large):
 
 
 def test_repeated_rows_are_packed_apart_and_reruns_agree(spark):
-    pieces = spark.range(60).selectExpr("nullif(id % 3, 0) AS row", "id % 2 + 4 AS length", "'old' AS offset")
+    pieces = spark.range(60).selectExpr(
+        "nullif(id % 3, 0) AS row", "id % 2 + 4 AS length", "'old' AS offset"
+    )
     packed = records(pack_pieces(pieces, 9))
-    assert {(row["sequence_id"], row["offset"]) for row in packed} == {(n, at) for n in range(30) for at in (0, 5)}
+    assert {(row["sequence_id"], row["offset"]) for row in packed} == {
+        (n, at) for n in range(30) for at in (0, 5)
+    }
     assert as_bag(packed) == as_bag(records(pack_pieces(pieces.repartition(5), 9)))
 
 

@@ -14,7 +14,9 @@ from tests.support import as_bag, by_key, records
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(1)
     passage, texts = prose(chance, 60), [prose(chance, 200) for _ in range(60)]
-    texts += [None, "123", prose(chance, 90, ("wy", "fq", "zz")), texts[0], edited(chance, texts[1], 1)]
+    texts += [
+        None, "123", prose(chance, 90, ("wy", "fq", "zz")), texts[0], edited(chance, texts[1], 1)
+    ]
     own = prose(chance, 100)
     texts += [f"{prose(chance, 100)}:{passage}", f"{own};{passage}", passage]
     sources = ["b" if n % 4 == 0 else "a" for n in range(len(texts))]
@@ -28,7 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     known, distinct, cut = (by_key(result, "doc_id") for result in results[:3])
     assert set(range(68)) - known.keys() == {60, 61, 62}
     assert known.keys() - distinct.keys() == {63, 64}
-    assert {doc: row["text"] for doc, row in cut.items()} == {n: texts[n] for n in (*range(60), 65)} | {66: f"{own};"}
+    assert {
+        doc: row["text"] for doc, row in cut.items()
+    } == {n: texts[n] for n in (*range(60), 65)} | {66: f"{own};"}
     assert cut[66]["n_chars"] == len(own) + 1
 
     mixed, words = records(results[3]), Counter()
@@ -43,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_every_stage_takes_odd_rows_and_no_rows(spark):
     texts = ODD_TEXTS * 2
     ids = [None, *range(1, len(ODD_TEXTS))] * 2
-    odd = with_clashing_columns(documents(spark, texts, doc_id=ids, lang=["xx", None] * len(ODD_TEXTS)))
+    odd = with_clashing_columns(
+        documents(spark, texts, doc_id=ids, lang=["xx", None] * len(ODD_TEXTS))
+    )
     for name, function in corpus_pipeline.STAGES:
         assert records(function(spark, odd, "")), name
         assert records(function(spark, documents(spark, []), "")) == [], name

@@ -37,7 +37,9 @@ def ledger(spark):
 
 
 def test_measurements_by_hand(spark):
-    docs = documents(spark, ["a b c d\n\n \na b c d\n \na b c d \né😀<#", "a a a a"] * 2, doc_id=[1, None] * 2)
+    docs = documents(
+        spark, ["a b c d\n\n \na b c d\n \na b c d \né😀<#", "a a a a"] * 2, doc_id=[1, None] * 2
+    )
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = as_bag(records(build_ledger(docs).select(*names)))
     assert found == {(1, 13, 16, 2, 1, 12): 2, (None, 4, 4, 0, 0, 4): 2}
@@ -70,7 +72,9 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(ledger):
     for rule, row in found.items():
         without = Policy("trial", tuple(set(STANDARD.rules) - {rule}))
         assert row["rescued"] == apply_policy(ledger, without).where("kept").count() - kept
-    assert found["duplicate_lines"]["implied_bits"] == Policy("both", ("repeated_words", "shouting")).mask
+    assert found["duplicate_lines"]["implied_bits"] == Policy(
+        "both", ("repeated_words", "shouting")
+    ).mask
 
 
 def test_comparing_two_policies(ledger):

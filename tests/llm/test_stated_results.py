@@ -33,4 +33,6 @@ def test_a_query_equals_its_sql(spark, request, folder, query, name):
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         expected = database.sql(queries.stated_sql(name)).to_arrow_table()
-    assert as_bag(records(query(spark, folder).select(expected.column_names))) == as_bag(expected.to_pylist())
+    assert as_bag(records(query(spark, folder).select(expected.column_names))) == as_bag(
+        expected.to_pylist()
+    )

@@ -50,7 +50,9 @@ def test_matches_are_found_across_bucket_boundaries(spark, as_if_large, monkeypa
 def test_texts_of_few_letters_that_mostly_repeat_themselves(spark, as_if_large):
     chance = random.Random(3)
     parts = ["a" * 9, "ab" * 7, "\0" * 11, "b"]
-    assert_exact(spark, ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(60)], 30)
+    assert_exact(
+        spark, ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(60)], 30
+    )
 
 
 def test_a_match_must_be_long_enough_and_lie_in_one_document(spark):
@@ -66,7 +68,9 @@ def test_null_and_repeated_ids(spark):
 
 def test_what_is_left_is_valid_text_with_its_columns(spark):
     passage = prose(random.Random(5), 30)
-    docs = with_clashing_columns(documents(spark, [f"{passage}é", f"a{passage}èb", passage, None, ""]))
+    docs = with_clashing_columns(
+        documents(spark, [f"{passage}é", f"a{passage}èb", passage, None, ""])
+    )
     left = remove_repeated_passages(docs)
     assert left.columns == docs.columns
     assert by_key(left, "doc_id", "text") == {0: f"{passage}é", 1: "ab", 3: None, 4: ""}
@@ -79,8 +83,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_stored_documents(spark, data_dir, stored_documents):
     rows = [(doc, row["text"]) for doc, row in stored_documents.items()]
-    expected = [
-        (doc, len(kept) + (gone := sum(n for _, n in runs)), gone, len(runs), hashlib.sha256(kept).hexdigest())
-        for doc, runs, kept in by_brute_force(rows, 50)
-    ]
+    expected = []
+    for doc, runs, kept in by_brute_force(rows, 50):
+        gone = sum(length for _, length in runs)
+        expected.append((doc, len(kept) + gone, gone, len(runs), hashlib.sha256(kept).hexdigest()))
     assert as_bag(records(queries.repeated_passages(spark, data_dir))) == as_bag(expected)
