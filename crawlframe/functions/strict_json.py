@@ -6,17 +6,31 @@ text has no fields at all, and a field of the wrong type is missing. Values are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import ColumnOrName, as_column, bind
 
+_END_MARK = uuid.uuid4().hex
+
 
 def parse(text: ColumnOrName) -> Column:
-    """The value of well-formed JSON text, else null. An object must not repeat a name."""
-    # The parser stops after one value. Inside brackets, whatever follows that value is an error.
-    enclosed = F.concat(F.lit('{"v":[{"v":'), as_column(text), F.lit("}]}"))
-    return value_at(F.try_parse_json(enclosed), "$.v[0].v")
+    """The value of well-formed JSON text, else null. Of a repeated name, the last value counts.
+
+    Spark accepts repeated names only through a setting of the session, which this turns on.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops after one value. A mark that no text can guess comes second in this list
+    # exactly if the text is one value and nothing else.
+    listed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+
+    def first(values: Column) -> Column:
+        is_whole = F.try_variant_get(values, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, value_at(values, "$[0]"))
+
+    return bind(listed, first)
 
 
 def with_parsed(rows: DataFrame, **texts: str) -> DataFrame:
@@ -72,7 +86,14 @@ def fields_at(value: ColumnOrName, path: str = "$") -> Column:
 def fields_in_order(text: ColumnOrName) -> Column:
     """The (key, value) pairs of an object's text as they are written, not sorted by key."""
     well_formed = F.when(is_object(parse(text)), as_column(text))
-    return F.map_entries(F.from_json(well_formed, "map<string,variant>"))
+
+    def last_of_each(fields: Column) -> Column:
+        def is_last(field: Column, at: Column) -> Column:
+            return ~F.array_contains(F.slice(fields["key"], at + 2, F.size(fields)), field["key"])
+
+        return F.filter(fields, is_last)
+
+    return bind(F.map_entries(F.from_json(well_formed, "map<string,variant>")), last_of_each)
 
 
 def is_object(value: ColumnOrName) -> Column:

@@ -85,10 +85,12 @@ def test_sizes_names_and_fingerprints_are_shortened(check):
 
 def test_malformed_json_has_no_fields_and_types_are_not_coerced(check):
     malformed = ['{"a":"x","b":', '{"a":"x"} more', '{"a":"x"}}', "{'a':'x'}", "", None]
+    malformed += ['{"a":"x"},"y":1', '{"a":"x"}}]} junk', '{"a":"x"},1', '{"a":"x"}]', '{"a":"x"},']
+    repeating = ['{"a":"first","a":"é"}', '{"m":{"b":1,"b":2},"a":"é"}']
     mistyped = ['{"a":1}', '{"a":["x"]}', '{"a":null}', '{"A":"x"}', '["a"]']
     check(
         lambda text: strict_json.text_at(strict_json.parse(text), "$.a"),
-        {' {"a":"\\u00e9"} ': "é"} | dict.fromkeys(malformed + mistyped),
+        dict.fromkeys([' {"a":"\\u00e9"} ', *repeating], "é") | dict.fromkeys(malformed + mistyped),
     )
     check(
         lambda text: strict_json.integer_at(strict_json.parse(text)),
