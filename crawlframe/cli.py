@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from crawlframe import plans
 from crawlframe.operators.log.search import LogFilter
 from crawlframe.session import build_session
-from crawlframe.settings import ConfigError, ProxySettings, refuse
+from crawlframe.settings import ConfigError, ProxySettings, StreamSettings, refuse
 from crawlframe.sources.tables import Table
 
 
@@ -46,11 +46,12 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     )
     pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("job", choices=jobs, metavar="JOB")
-    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--data", required=True, help="folders of input tables, with commas")
     parser.add_argument("--output", help="where to write; without it, the first rows are shown")
     parser.add_argument("--settings", help="a TOML file of proxy settings")
     parser.add_argument("--set", help="a parameter of the job, such as keep_days=30", **pairs)
     parser.add_argument("--filter", help="a log filter, such as code=!404", **pairs)
+    parser.add_argument("--stream", help="a stream setting, such as min_batches=20", **pairs)
     return parser
 
 
@@ -68,6 +69,8 @@ def _parameters(job: Callable[..., DataFrame], arguments: argparse.Namespace) ->
         given["settings"] = ProxySettings.from_file(arguments.settings)
     if arguments.filter:
         given["filters"] = LogFilter.parse(**dict(arguments.filter))
+    if arguments.stream:
+        given["stream"] = StreamSettings.of({n: _as_value(text) for n, text in arguments.stream})
     if "output_dir" in known:
         given["output_dir"] = arguments.output
     refuse("arguments", (f"{job.__name__} takes no {name}" for name in given if name not in known))

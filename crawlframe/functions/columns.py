@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -30,12 +29,18 @@ def non_empty(text: ColumnOrName) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether all the conditions hold; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return _balanced(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return _balanced(or_, list(conditions) or [F.lit(False)])
+
+
+def _balanced(join: Callable[[Column, Column], Column], parts: list[Column]) -> Column:
+    """Join pairwise, since the time to plan a long chain grows with the square of its depth."""
+    half = len(parts) // 2
+    return join(_balanced(join, parts[:half]), _balanced(join, parts[half:])) if half else parts[0]
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.columns import all_of
 from crawlframe.functions.times import floor_div
+from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_before, max_before, min_after
 from crawlframe.sources.scratch import materialize, materialize_together
 
 _SHELF_KEY = ["instance", "shelf"]
 BLOCK_KEY = [*_SHELF_KEY, "block"]
 
-# A search for part of a URL reads the rows that have the 6 characters from its middle. Beyond this
-# many different pieces, the other searches just read a larger shelf.
+# A search for part of a URL reads the rows that have the 6 characters from its middle.
 _PIECE_LENGTH = 6
-_MAX_PIECES = 20_000
+# The pieces in demand are marked in a table of this many slots, by hash. It turns most others away
+# before the join that decides which are needed.
+_PIECE_SLOTS = 1 << 16
 
 # The order of marks that have the same value.
 _LOWER_BOUND, _BLOCK_EXTREME, _UPPER_BOUND = range(3)
@@ -33,16 +36,36 @@ def cut_into_blocks(
     shelf_of_search, shelves_of_row = _shelving(searches)
     searches = searches.withColumn("shelf", shelf_of_search)
     searches, read = materialize_together(searches, searches.select(_SHELF_KEY).distinct())
-    shelved = log.withColumn("shelf", F.explode(shelves_of_row)).distinct()
-    # Both sides of this join are plain shuffles, so adaptive execution splits a large shelf.
-    needed = materialize(shelved.join(read, _SHELF_KEY, "semi"))
-    numbered = Timeline(needed, _SHELF_KEY, ["rid"]).scan(needed, block=count_before())
+    shelved = log.withColumn("shelf", F.explode(shelves_of_row))
+    needed = materialize(Lookup(shelved, _SHELF_KEY).join(shelved, read, "semi"))
+    by_rid = Timeline(needed, _SHELF_KEY, ["rid"])
+    numbered = by_rid.scan(needed, distinct=True, block=count_before())
     blocks = numbered.withColumn("block", floor_div("block", block_rows))
     # Scattering the blocks spreads the much-read ones of a busy instance over all files and tasks.
     blocks = materialize(blocks.repartition(*BLOCK_KEY))
     return searches.join(_block_ranges(searches, blocks), "lookup_id"), blocks
 
 
+def summarise(blocks: DataFrame) -> DataFrame:
+    """What `may_hold_matches` needs to know of each block."""
+    return blocks.groupBy(BLOCK_KEY).agg(
+        F.min("response_length").alias("shortest"),
+        F.max("response_length").alias("longest"),
+        F.collect_set("cache_hit").alias("cache_flags"),
+    )
+
+
+def may_hold_matches() -> Column:
+    """Whether a block's summary leaves room for a row that passes a search's `filters`."""
+    asked = F.col("filters")
+    tests = {
+        "from_length": F.col("longest") >= asked["from_length"],
+        "to_length": F.col("shortest") <= asked["to_length"],
+        "cache_hit": F.array_contains("cache_flags", asked["cache_hit"]),
+    }
+    return all_of(asked[name].isNull() | test for name, test in tests.items())
+
+
 def _shelves(gid: Column, session: Column, pieces: Column, code: Column, method: Column) -> Column:
     """The shelves that hold all rows with these values, the likely smallest first."""
 
@@ -63,17 +86,24 @@ def _shelving(searches: DataFrame) -> tuple[Column, Column]:
     """The shelf that a search reads, and the shelves that a log row belongs on."""
     asked = F.col("filters")
     start = F.shiftright(F.length(asked["url"]) - _PIECE_LENGTH, 1) + 1
-    middle = F.when(start > 0, F.substring(asked["url"], start, _PIECE_LENGTH)).alias("piece")
-    listed = searches.select(middle).dropna().distinct().limit(_MAX_PIECES).collect()
+    middle = F.when(start > 0, F.substring(asked["url"], start, _PIECE_LENGTH))
+
+    def slot(piece: Column) -> Column:
+        return F.pmod(F.hash(piece), F.lit(_PIECE_SLOTS))
+
+    marks = bytearray(_PIECE_SLOTS)
+    for (taken,) in searches.select(slot(middle)).distinct().collect():
+        marks[taken] = 1
 
-    def known(pieces: Column) -> Column:
-        return F.filter(pieces, lambda piece: piece.isin([row.piece for row in listed]))
+    def is_marked(piece: Column) -> Column:
+        return F.substring(F.lit(bytes(marks)), slot(piece) + 1, 1) == F.lit(b"\1")
 
     in_url = F.regexp_extract_all("url", F.lit(f"(?s)(?=(.{{{_PIECE_LENGTH}}}))"))
     code = F.col("status_code").cast("string")
-    of_row = _shelves(F.col("gid"), F.col("session_id"), known(in_url), code, F.col("method"))
+    pieces = F.filter(in_url, is_marked)
+    of_row = _shelves(F.col("gid"), F.col("session_id"), pieces, code, F.col("method"))
     of_search = _shelves(
-        asked["gid"], asked["session_id"], known(F.array(middle)), asked["code"], asked["method"]
+        asked["gid"], asked["session_id"], F.array(middle), asked["code"], asked["method"]
     )
     return of_search[0], of_row
 

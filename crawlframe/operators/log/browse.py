@@ -1,12 +1,12 @@
 """Answering a whole table of log searches, each with one page.
 
-While every instance has few searches, they are all tested in one pass over the log. Beyond that,
-testing every search on every row would be quadratic, and each reads only the blocks it needs.
+Testing every search on every row would be quadratic. So the log is cut into blocks, and each search
+reads outward from its cursor, skipping blocks that cannot match, until its page is full.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from crawlframe.functions.columns import non_empty, or_else
 from crawlframe.functions.responses import body_digest
 from crawlframe.functions.times import EXACT_JSON_TIMES
 from crawlframe.operators.core.skew import Lookup
-from crawlframe.operators.log.blocks import BLOCK_KEY, cut_into_blocks
+from crawlframe.operators.log.blocks import BLOCK_KEY, cut_into_blocks, may_hold_matches, summarise
 from crawlframe.operators.log.search import FILTER_NAMES, PAGE_SIZE, passes
 from crawlframe.sources.scratch import materialize
 
@@ -25,19 +25,10 @@ _STRIDE_GROWTH = 8
 
 
 def browse(
-    lookups: DataFrame,
-    log: DataFrame,
-    size: int = PAGE_SIZE,
-    one_pass_up_to: int = 256,
-    block_rows: int = 256,
+    lookups: DataFrame, log: DataFrame, size: int = PAGE_SIZE, block_rows: int = 256
 ) -> DataFrame:
     """The page of every lookup that has `filters`, with `pos` counting from its newest row."""
     searches, rows = _searches(lookups), log.select("instance", *_SEARCHED)
-    crowded = searches.groupBy("instance").count().where(F.col("count") > one_pass_up_to)
-    if crowded.isEmpty():
-        pairs = Lookup(rows, ["instance"]).join(rows.distinct(), searches, "inner")
-        return _pages(_matches(pairs), size)
-
     # Equal searches are run once, under a checksum of the search as their id.
     checksum = body_digest(F.to_json(F.struct("instance", "filters"), EXACT_JSON_TIMES))
     askers = searches.select(F.col("lookup_id").alias("asker"), checksum.alias("lookup_id"))
@@ -91,12 +82,13 @@ def _read_outward(searches: DataFrame, blocks: DataFrame, wanted: int) -> DataFr
     """
     upward, first, last = F.col("upward"), F.col("first"), F.col("last")
     pending = materialize(searches.withColumn("missing", F.lit(wanted)))
-    found, stride = [], 2
+    found, stride, summaries = [], 2, materialize(summarise(blocks))
     while not found or not pending.isEmpty():
         low = F.when(upward, first).otherwise(F.greatest(first, last - stride + 1))
         high = F.when(upward, F.least(last, first + stride - 1)).otherwise(last)
         probes = pending.withColumn("block", F.explode(F.sequence(low, high)))
-        pairs = Lookup(probes, BLOCK_KEY).join(probes, blocks, "inner", spread_by="lookup_id")
+        join = partial(Lookup(probes, BLOCK_KEY).join, how="inner", spread_by="lookup_id")
+        pairs = join(join(probes, summaries).where(may_hold_matches()), blocks)
         found.append(materialize(_nearest(_matches(pairs), wanted).drop("nearness")))
         rest = {
             "first": F.when(upward, high + 1).otherwise(first),

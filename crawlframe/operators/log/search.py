@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import all_of
@@ -141,23 +141,49 @@ def fetch_page(
     end_before: str | None = None,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One page, newest first: just newer than `start_after`, or just older than `end_before`."""
+    """One page, newest first: just newer than `start_after`, or just older than `end_before`.
+
+    Every row has the page's own `start_after` and `end_before`, null where no page lies beyond.
+    """
     cursors = _set_values({"start_after": start_after, "end_before": end_before})
-    within = log.where(passes(cursors))
     nearest = F.asc("rid") if start_after else F.desc("rid")
-    rids = within.select("rid").distinct().orderBy(nearest).limit(size)
-    page = within.join(F.broadcast(rids), "rid", "semi").dropDuplicates(["rid"])
-    return page.orderBy(F.desc("rid"))
+    rids = log.where(passes(cursors)).select("rid").distinct().orderBy(nearest).limit(size)
+    oldest, newest = rids.agg(F.min("rid"), F.max("rid")).first()
+
+    def cursor(rid: str | None, beyond: Column) -> Column:
+        return F.lit(None if log.where(beyond).isEmpty() else rid).cast("string")
+
+    page = log.where(F.col("rid").between(oldest, newest)).dropDuplicates(["rid"])
+    return page.withColumns(
+        {
+            "start_after": cursor(newest, F.col("rid") > newest),
+            "end_before": cursor(oldest, F.col("rid") < oldest),
+        }
+    ).orderBy(F.desc("rid"))
+
+
+def _numbered(rows: DataFrame, like: DataFrame, size: int) -> DataFrame:
+    numbered = Timeline(like, ["instance"], ["rid"]).scan(
+        rows, distinct=True, newer=count_after(), older=count_before()
+    )
+    return numbered.withColumn("page_no", floor_div("newer", size) + 1)
+
+
+def with_pages(rows: DataFrame, like: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Add to rows made from the log `like` their `page_no` and the cursors of that page."""
+    page = Window.partitionBy("instance", "page_no")
+    cursors = {
+        "start_after": F.when(F.min("newer").over(page) > 0, F.max("rid").over(page)),
+        "end_before": F.when(F.min("older").over(page) > 0, F.min("rid").over(page)),
+    }
+    return _numbered(rows, like, size).withColumns(cursors).drop("newer", "older")
 
 
 def page_index(log: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Every page of each instance's log, with the cursors to its newer and older neighbours."""
     rids = log.select("instance", "rid")
-    numbered = Timeline(rids, ["instance"], ["rid"]).scan(
-        rids, distinct=True, newer=count_after(), older=count_before()
-    )
-    page_no = (floor_div("newer", size) + 1).alias("page_no")
-    return numbered.groupBy("instance", page_no).agg(
+    pages = _numbered(rids, rids, size).groupBy("instance", "page_no")
+    return pages.agg(
         F.count("*").cast("int").alias("items"),
         F.max("rid").alias("newest_rid"),
         F.min("rid").alias("oldest_rid"),

@@ -13,8 +13,8 @@ from crawlframe.keys import CACHE_KEY, REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_before, last_before
 from crawlframe.operators.core.versions import newest
-from crawlframe.operators.proxy.cookies import has_session
-from crawlframe.operators.proxy.sessions import snapshot_cookies
+from crawlframe.operators.proxy.cookies import cookie_lines, has_session
+from crawlframe.operators.proxy.sessions import snapshot_cookies, snapshot_fields
 
 _ROW_KEY = ["instance", "rid"]
 
@@ -68,6 +68,18 @@ def decode(log: DataFrame) -> DataFrame:
     )
 
 
+def with_session(log: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the log, with each snapshot's created_at, cookies and proxy_host."""
+    parsed = strict_json.with_parsed(log, session="session_json")
+    readable = strict_json.is_object("session").alias("readable")
+    return parsed.select(*columns, readable, *snapshot_fields("session")).select(
+        *columns,
+        "created_at",
+        F.when(F.col("readable"), cookie_lines("cookies")).alias("cookies"),
+        urls.host_of("proxy_url").alias("proxy_host"),
+    )
+
+
 def details(lookups: DataFrame, log: DataFrame) -> DataFrame:
     """The decoded log row of every lookup that has a rid, if it is `found` in its instance."""
     asked = lookups.where(F.col("rid").isNotNull()).select("lookup_id", *_ROW_KEY)

@@ -1,15 +1,13 @@
-"""Crawlers that run over stored pages: whole sites, paged listings, and what to fetch next."""
+"""Crawlers that run over stored pages: paged listings, and what to fetch next."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import or_else
 from crawlframe.functions.markup import Element
 from crawlframe.functions.selectors import Selector
 from crawlframe.functions.urls import host_of
@@ -17,11 +15,10 @@ from crawlframe.operators.core.graphs import follow_chains
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import oldest
 from crawlframe.operators.pages.link_graph import link_edges
-from crawlframe.operators.pages.parsing import current_pages, link_target, map_pages, readable_pages
+from crawlframe.operators.pages.parsing import link_target, map_pages, readable_pages
 from crawlframe.operators.pages.records import DETAIL_NAME, detail_records
 from crawlframe.operators.proxy.rules import allowed_hosts
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table
 
 # Where a listing page has its items, and the link to the next page.
 LISTED_ITEM = "ul[class=repo-list] > div h3 > a"
@@ -41,39 +38,6 @@ def _next_levels(
     return oldest(reduce(DataFrame.unionByName, reached), key, ["depth"])
 
 
-def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Table) -> DataFrame:
-    """Every URL that each crawl reaches within its allowed hosts, with its least `depth`.
-
-    All crawls advance together, one level per join. The pages' `links` are saved once, and every
-    few levels are a commit of `progress`, so a stopped crawl goes on from the last of these.
-    """
-    key = ["crawl_id", "url"]
-    hosts = F.col("allowed_hosts")
-    unrestricted = or_else(F.array_size(hosts), 0) == 0
-    is_allowed = unrestricted | F.array_contains(hosts, host_of("dst_url"))
-    visit = ["crawl_id", F.col("dst_url").alias("url"), hosts, (F.col("depth") + 1).alias("depth")]
-    links.append(link_edges(pages, follow_redirects=True), "links")
-    edges = links.read().withColumnRenamed("src_url", "url")
-
-    def step(level: DataFrame, visited: DataFrame) -> DataFrame:
-        # Both sides of this join are plain shuffles, so adaptive execution splits a hot URL.
-        reached = level.join(edges, "url").where(is_allowed).select(visit).distinct()
-        return reached.join(visited, key, "anti")
-
-    seeds = starts.withColumns({"dst_url": F.col("start_url"), "depth": F.lit(-1)})
-    progress.append(seeds.where(is_allowed).select(visit), "depth0")
-    for depth in count(0, _LEVELS_PER_WRITE):
-        visited = progress.read()
-        level = progress.read_label(f"depth{depth}").where(F.col("depth") == depth)
-        if level.isEmpty():
-            break
-        onward = _next_levels(level, partial(step, visited=visited), key, _LEVELS_PER_WRITE)
-        progress.append(onward, f"depth{depth + _LEVELS_PER_WRITE}")
-
-    joined = Lookup(visited, ["url"]).join(visited, current_pages(pages), spread_by="crawl_id")
-    return joined.select(*key, "depth", "status_code")
-
-
 def find_frontier(starts: DataFrame, pages: DataFrame, max_depth: int = 6) -> DataFrame:
     """The allowed URLs within `max_depth` links of any seed that were never fetched."""
     seeds = starts.select(

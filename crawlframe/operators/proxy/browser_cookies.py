@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,43 +9,49 @@ from crawlframe.functions import urls
 from crawlframe.functions.columns import non_empty, or_else
 from crawlframe.functions.times import SECOND_US
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
+from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.proxy import cookies
 from crawlframe.sources.scratch import materialize
 
-# Common public suffixes of two labels. Every top-level domain is one as well. Callers can pass the
-# rules of the whole Public Suffix List instead, including its '*.' and '!' forms.
-COMMON_PUBLIC_SUFFIXES = (
-    "ac.uk",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "gov.uk",
-    "org.uk",
-)
-
 _SITE_JAR = (*SESSION_KEY, "site")
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def site_of(host: Column, public_suffixes: Collection[str]) -> Column:
-    """The widest domain that a host may set cookies for: its public suffix plus one label."""
-    rules = list(public_suffixes)
+def sites_of(hosts: DataFrame, suffix_lines: DataFrame | None) -> DataFrame:
+    """The `site` of each distinct `host`: the widest domain that it may set cookies for.
+
+    That is its public suffix plus one label, by the `entry` lines of a Public Suffix List. Without
+    a list no domain is known to have a single owner, so every host is a site of its own.
+    """
+    host = F.col("host")
+    if suffix_lines is None:
+        return hosts.withColumn("site", host)
+    rule = F.lower(F.regexp_extract("entry", r"\A\S*", 0))
+    rules = suffix_lines.where((rule != "") & ~rule.startswith("//")).select(
+        rule.startswith("!").alias("excepts"),
+        _labels(F.ltrim(rule, F.lit("!"))).alias("rule"),
+        F.regexp_replace(rule, r"\A!?(.*\*\.?)?", "").alias("tail"),
+    )
+
+    def last(labels: Column) -> Column:
+        return F.call_function("substring_index", host, F.lit("."), -labels)
+
+    def fits(wanted: Column, label: Column) -> Column:
+        return wanted.isNull() | (label.isNotNull() & wanted.isin("*", label))
+
+    # A rule is looked up by the labels after its last wildcard, and then checked in full.
+    endings = F.transform(F.sequence(F.lit(0), F.size(_labels(host))), last)
+    tails = hosts.withColumn("tail", F.explode(endings))
+    matches = F.forall(F.zip_with("rule", _labels(host), fits), lambda fit: fit)
+    length = F.when(matches, F.size("rule"))
+    suffix = F.coalesce(F.max(F.when(F.col("excepts"), length - 1)), F.max(length), F.lit(1))
+    site = F.when(host.rlike(r":|\A[0-9.]+\z"), host).otherwise(last(suffix + 1))
+    ruled = Lookup(tails, ["tail"]).join(tails, rules, spread_by="host")
+    return ruled.groupBy("host").agg(site.alias("site"))
 
-    def is_suffix(labels: Column) -> Column:
-        name = F.call_function("substring_index", host, F.lit("."), -labels)
-        listed = name.isin(rules) | F.regexp_replace(name, r"\A[^.]*", "*").isin(rules)
-        return (labels == 1) | (listed & ~F.concat(F.lit("!"), name).isin(rules))
 
-    suffixes = F.filter(F.sequence(F.lit(1), F.size(F.split(host, r"\."))), is_suffix)
-    site = F.call_function("substring_index", host, F.lit("."), -F.array_max(suffixes) - 1)
-    return F.when(host.rlike(r":|\A[0-9.]+\z"), host).otherwise(site)
+def _labels(domain: Column) -> Column:
+    return F.reverse(F.split(domain, r"\."))
 
 
 def _is_within(host: Column, domain: Column) -> Column:
@@ -113,22 +117,21 @@ def _is_sent(cookie: Column) -> Column:
 
 
 def attach_browser_cookies(
-    requests: DataFrame,
-    results: DataFrame,
-    public_suffixes: Collection[str] = COMMON_PUBLIC_SUFFIXES,
+    requests: DataFrame, results: DataFrame, suffix_lines: DataFrame | None
 ) -> DataFrame:
     """The Cookie header that a browser would send with each request that has sticky cookies.
 
-    Cookies with longer paths come first, then by name.
+    Cookies with longer paths come first, then by name. For `suffix_lines`, see `sites_of`.
     """
     users = requests.where(cookies.uses_jar()).select(
         *SESSION_KEY,
         *REQUEST_ORDER,
         "host",
-        site_of(F.col("host"), public_suffixes).alias("site"),
         urls.path_of("url").alias("request_path"),
         F.col("url").ilike("https:%").alias("encrypted"),
     )
+    sites = sites_of(users.select("host").distinct(), suffix_lines)
+    users = Lookup(users, ["host"]).join(users, sites)
     exchanges = materialize(cookies.with_set_cookies(users, results))
     found = cookies.cookies_in_force(
         exchanges.drop("set_cookies"),

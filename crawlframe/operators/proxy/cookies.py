@@ -138,21 +138,49 @@ def with_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
     return found.withColumn("cookies", F.sort_array(pairs))
 
 
-def jar_after(before: ColumnOrName) -> Column:
-    """The cookies for a request's host once its own response has been applied to them."""
+def with_whole_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add to distinct requests the sorted (host, name, value) `cookies` of their whole session."""
+    triples = F.transform("cookies", lambda cookie: cookie.dropFields("deletes"))
+    ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "deletes")
+    found = cookies_in_force(requests, ordered, SESSION_KEY, ["host", "name"])
+    return found.withColumn("cookies", F.sort_array(triples))
+
+
+def for_own_host(whole_jar: ColumnOrName) -> Column:
+    """The cookies of a session that go to a request's `host`."""
+    return F.filter(whole_jar, lambda cookie: cookie["host"] == F.col("host"))
+
+
+def jar_after(whole_jar: ColumnOrName) -> Column:
+    """A session's sorted cookies once a request's own response has been applied to them."""
 
     def apply(writes: Column) -> Column:
         def stands(write: Column, position: Column) -> Column:
             later = F.slice(writes["name"], position + 2, F.size(writes))
             return ~write["deletes"] & ~F.array_contains(later, write["name"])
 
-        fresh = F.transform(F.filter(writes, stands), lambda write: write.dropFields("deletes"))
-        kept = F.filter(before, lambda cookie: ~F.array_contains(writes["name"], cookie["name"]))
-        return F.sort_array(F.coalesce(F.concat(kept, fresh), fresh))
+        def untouched(cookie: Column) -> Column:
+            is_written = F.array_contains(writes["name"], cookie["name"])
+            return (cookie["host"] != F.col("host")) | ~is_written
+
+        def as_cookie(write: Column) -> Column:
+            return F.struct("host", write["name"].alias("name"), write["value"].alias("value"))
+
+        fresh = F.transform(F.filter(writes, stands), as_cookie)
+        return F.sort_array(F.concat(F.filter(whole_jar, untouched), fresh))
 
     return bind(_own_writes(), apply)
 
 
+def cookie_lines(whole_jar: ColumnOrName) -> Column:
+    """A session's cookies as sorted lines of 'host name=value'."""
+
+    def line(cookie: Column) -> Column:
+        return F.concat(cookie["host"], F.lit(" "), cookie["name"], F.lit("="), cookie["value"])
+
+    return F.array_join(F.sort_array(F.transform(whole_jar, line)), "\n")
+
+
 def cookie_header(cookies: ColumnOrName) -> Column:
     """Cookies as the value of a Cookie header; '' without any."""
     pairs = F.transform(cookies, lambda cookie: F.concat_ws("=", cookie["name"], cookie["value"]))

@@ -8,27 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import headers
+from crawlframe.functions.columns import constant
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import oldest
 from crawlframe.operators.proxy.cookies import has_session
-from crawlframe.sources.config import Pool
+from crawlframe.sources.config import Identities, Pool
 
 
-def draw_proxy(pool: Pool, seed: int) -> Column:
-    """The (line_id, entry) of a request's proxy, null if it uses none.
+def with_drawn_proxy(requests: DataFrame, pool: Pool, seed: int) -> DataFrame:
+    """Add the `line_id` and `proxy_url` of each request's proxy, null if it uses none.
 
     A session's requests all hash to the same line, so keeping its proxy takes no shuffle.
     """
     drawn_for = F.when(has_session(), F.col("session_id")).otherwise(F.col("rid"))
-    return F.when(F.col("use_proxy"), pool.draw(seed, "instance", drawn_for))
+    slot = F.when(F.col("use_proxy"), pool.draw(seed, "instance", drawn_for))
+    proxies = pool.table(requests.sparkSession).withColumnRenamed("entry", "proxy_url")
+    return requests.withColumn("slot", slot).join(proxies, "slot", "left").drop("slot")
 
 
 def draw_agent(pools: Sequence[Pool], seed: int) -> Column:
     """A user agent of the request's `ua_type`; null if it keeps its own or the type is unknown."""
     agent = F.when(~F.col("force_ua"), F.lit(None).cast("string"))
     for pool in pools:
-        agent = agent.when(F.col("ua_type") == pool.name, pool.draw(seed, "rid")["entry"])
+        drawn = F.get(constant(pool.entries, "array<string>"), pool.draw(seed, "rid"))
+        agent = agent.when(F.col("ua_type") == pool.name, drawn)
     return agent
 
 
@@ -39,23 +43,43 @@ def has_unknown_agent_type(pools: Sequence[Pool]) -> Column:
 
 def assign_proxies(requests: DataFrame, pool: Pool, seed: int = 0) -> DataFrame:
     """Each rid's `line_id` and `proxy_url`, and the `basis` of the draw: session or request."""
-    proxy = F.col("proxy")
-    basis = F.when(proxy.isNull(), "none").when(has_session(), "session").otherwise("request")
-    return (
-        requests.withColumn("proxy", draw_proxy(pool, seed))
-        .select("rid", basis.alias("basis"), "proxy.line_id", proxy["entry"].alias("proxy_url"))
-        .distinct()
-    )
+    basis = F.when(F.isnull("line_id"), "none").when(has_session(), "session").otherwise("request")
+    narrow = requests.select("rid", *SESSION_KEY, "use_proxy").distinct()
+    drawn = with_drawn_proxy(narrow, pool, seed)
+    return drawn.select("rid", basis.alias("basis"), "line_id", "proxy_url")
 
 
-def pinned_agents(
-    requests: DataFrame, pools: Sequence[Pool], seed: int, within: Sequence[str] = SESSION_KEY
-) -> DataFrame:
+def pinned_agents(requests: DataFrame, pools: Sequence[Pool], seed: int) -> DataFrame:
     """The `pinned_agent` of each session whose first draw, that of `pinned_by`, was sticky."""
     draws = requests.where(has_session() & F.col("force_ua") & ~has_unknown_agent_type(pools))
     agent = draw_agent(pools, seed).alias("pinned_agent")
-    first = oldest(draws.select(*within, *REQUEST_ORDER, "sticky_ua", agent), within, REQUEST_ORDER)
-    return first.where("sticky_ua").select(*within, "pinned_agent", F.col("rid").alias("pinned_by"))
+    narrow = draws.select(*SESSION_KEY, *REQUEST_ORDER, "sticky_ua", agent)
+    first = oldest(narrow, SESSION_KEY, REQUEST_ORDER).where("sticky_ua")
+    return first.select(*SESSION_KEY, "pinned_agent", F.col("rid").alias("pinned_by"))
+
+
+def kept_identities(
+    planned: DataFrame, restored: DataFrame, pools: Identities, seed: int
+) -> DataFrame:
+    """The `kept_agent` and `kept_proxy` of each session that a restart's planned requests use.
+
+    A restored session keeps what it has, and gets a proxy if it lacks one. A new session keeps its
+    first proxy and, if that draw was sticky, its first user agent, whatever type is asked for
+    later.
+    """
+    sendable = planned.where(has_session() & ~has_unknown_agent_type(pools.agents))
+    used = sendable.groupBy(*SESSION_KEY).agg(
+        F.min("rid").alias("rid"), F.bool_or("use_proxy").alias("use_proxy")
+    )
+    saved = restored.select(*SESSION_KEY, F.struct("user_agent", "proxy_url").alias("saved"))
+    agent = F.when(F.isnull("saved"), F.col("pinned_agent")).otherwise(F.col("saved.user_agent"))
+    proxy = F.coalesce("saved.proxy_url", "proxy_url")
+    return (
+        with_drawn_proxy(used, pools.proxies, seed)
+        .join(pinned_agents(sendable, pools.agents, seed), list(SESSION_KEY), "left")
+        .join(saved, list(SESSION_KEY), "left")
+        .select(*SESSION_KEY, agent.alias("kept_agent"), proxy.alias("kept_proxy"))
+    )
 
 
 def assign_user_agents(requests: DataFrame, pools: Sequence[Pool], seed: int = 0) -> DataFrame:

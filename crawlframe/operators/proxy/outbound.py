@@ -40,28 +40,20 @@ def prepare_fetches(
 ) -> DataFrame:
     """What fetchers need to send distinct planned requests, given the restored sessions.
 
-    A restored session keeps its user agent, proxy and cookies. A new one keeps its first proxy
-    and, if that draw was sticky, its first user agent of each type.
+    A restored session keeps its cookies; for user agents and proxies, see `kept_identities`.
     """
-    saved = sessions.select(*SESSION_KEY, F.struct("user_agent", "proxy_url").alias("saved"))
     jars = (
         sessions.select(*SESSION_KEY, F.inline("cookies"))
         .groupBy(*JAR_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("name", "value"))).alias("cookies"))
     )
-    by_type = (*SESSION_KEY, "ua_type")
-    pinned = identity.pinned_agents(planned, pools.agents, settings.seed, within=by_type)
-    rows = planned
-    for key, table in ((SESSION_KEY, saved), (by_type, pinned), (JAR_KEY, jars)):
+    kept = identity.kept_identities(planned, sessions, pools, settings.seed)
+    rows = identity.with_drawn_proxy(planned, pools.proxies, settings.seed)
+    for key, table in ((SESSION_KEY, kept), (JAR_KEY, jars)):
         rows = Lookup(planned, key).join(rows, table)
 
-    agent = F.coalesce(
-        F.when(F.col("saved").isNull(), F.col("pinned_agent")).otherwise(F.col("saved.user_agent")),
-        identity.draw_agent(pools.agents, settings.seed),
-    )
-    proxy = F.coalesce(
-        "saved.proxy_url", identity.draw_proxy(pools.proxies, settings.seed)["entry"]
-    )
+    agent = F.coalesce("kept_agent", identity.draw_agent(pools.agents, settings.seed))
+    proxy = F.coalesce("kept_proxy", "proxy_url")
     return rows.select(
         "rid",
         "instance",

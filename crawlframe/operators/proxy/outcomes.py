@@ -75,7 +75,12 @@ def resume_plan(requests: DataFrame, rules: Sequence[Rule], versions: DataFrame)
 
 
 def _outcomes(
-    rows: DataFrame, rules: Sequence[Rule], served: Column, fetched: Column, from_cache: Column
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    served: Column,
+    fetched: Column,
+    from_cache: Column,
+    *also: Column,
 ) -> DataFrame:
     """Outcome rows from the entry that `served` a request and the one it `fetched`, if any."""
     stubbed = F.col("rule_no").isNotNull()
@@ -94,6 +99,7 @@ def _outcomes(
         source["rid"].alias("source_rid"),
         from_cache.alias("from_cache"),
         "rule_no",
+        *also,
     )
 
 
@@ -104,6 +110,7 @@ def replay(
 
     The stored cache stays as it is. A folded request is a hit on the first miss of its key if that
     response passes its own cache test; otherwise it has no response and belongs in the next plan.
+    `planned` marks the requests of this plan.
     """
     exchanges = _with_response(_narrow(requests, rules), results, "response_ts")
     looked_up = Lookup(requests, CACHE_KEY).join(exchanges, cache.current_entries(versions))
@@ -114,8 +121,9 @@ def replay(
     stored_hit = F.col("verdict") == "hit"
     folded_hit = cache.verdict("first.response") == "hit"
     served = F.when(stored_hit, F.col("entry")).when(folded_hit, F.col("first.response"))
-    planned = F.col("first").isNull() | (F.col("verdict") == "forced")
-    return _outcomes(rows, rules, served, F.when(planned, F.col("response")), stored_hit)
+    planned = _is_miss() & (F.col("first").isNull() | (F.col("verdict") == "forced"))
+    fetched = F.when(planned, F.col("response"))
+    return _outcomes(rows, rules, served, fetched, stored_hit, planned.alias("planned"))
 
 
 def pass_through_cache(

@@ -16,7 +16,10 @@ _LINE = r"(?is)\A\uFEFF?\s*(user-agent|allow|disallow)\s*:\s*([^#]*[^#\s])?"
 
 
 def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
-    """One row per `origin` with the `rules` for a user agent, the one that prevails first."""
+    """One row per `origin` with the `rules` for a user agent, the one that prevails first.
+
+    A file that does not name the agent gives it the rules for '*'.
+    """
     files = pages.where(F.col("url").endswith(_FILE))
     current = newest(files.select("url", *PAGE_ORDER, "status_code", "body"), ["url"], PAGE_ORDER)
     lines = (
@@ -32,7 +35,10 @@ def robots_rules(pages: DataFrame, agent: str = "*") -> DataFrame:
     names_agent = F.col("field") == "user-agent"
     lines = lines.withColumn("opens", names_agent & ~F.lag(names_agent, 1, False).over(in_file))
     opened_at = F.max(F.when(F.col("opens"), F.col("line_no"))).over(in_file)
-    names_ours = names_agent & (F.lower("value") == agent.lower())
+    is_named = F.bool_or(names_agent & (F.lower("value") == agent.lower()))
+    ours = F.when(is_named.over(Window.partitionBy("url")), agent.lower()).otherwise("*")
+    lines = lines.withColumn("ours", ours)
+    names_ours = names_agent & (F.lower("value") == F.col("ours"))
     named_at = F.max(F.when(names_ours, F.col("line_no"))).over(in_file)
     rule = F.struct(
         (-F.length("value")).alias("brevity"),

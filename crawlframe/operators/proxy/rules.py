@@ -9,25 +9,35 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import any_of, constant, sum_if
+from crawlframe.functions.columns import constant, sum_if
 from crawlframe.functions.responses import known_bytes
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.settings import refuse
-from crawlframe.sources.config import Rule, found_in, invalid_patterns
+from crawlframe.sources.config import Rule, any_found_in, invalid_patterns
 from crawlframe.sources.inputs import SCHEMAS
 
 
-def matches(rule: Rule) -> Column:
-    """Whether a rule applies to a row's `method` and `url`."""
-    found = found_in("url", rule.url_regex)
-    on_url = ~found if rule.negate else found
-    return (F.col("method") == rule.method) & on_url if rule.method else on_url
+def _over_rules(function: str, rules: Sequence[Rule]) -> Column:
+    """A SQL function of each rule's position, or of null where it misses `method` and `url`.
+
+    Written as one text and kept in a lambda, thousands of rules cost one call into the JVM and no
+    generated code, and each pattern is still compiled once.
+    """
+
+    def text(value: str) -> str:
+        return f"string(X'{value.encode().hex()}')"
+
+    def applies(rule: Rule) -> str:
+        on_url = f"{'NOT ' * bool(rule.negate)}address RLIKE {text(f'(?d){rule.url_regex}')}"
+        return f"method = {text(rule.method)} AND {on_url}" if rule.method else on_url
+
+    positions = "".join(f"if({applies(rule)}, {at}, NULL), " for at, rule in enumerate(rules))
+    return F.expr(f"transform(array(url), address -> {function}({positions}int(NULL)))[0]")
 
 
 def winning_rule(rules: Sequence[Rule]) -> Column:
     """The position of the first matching rule, or null. The rules must be in order of priority."""
-    positions = [F.when(matches(rule), position) for position, rule in enumerate(rules)]
-    return F.coalesce(*positions, F.lit(None).cast("int"))
+    return _over_rules("coalesce", rules)
 
 
 def stub_of(rules: Sequence[Rule]) -> Column:
@@ -41,12 +51,11 @@ def stub_of(rules: Sequence[Rule]) -> Column:
 
 def rule_usage(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Try the rules on logged traffic: what each matches, wins and would have saved."""
-    positions = [F.when(matches(rule), position) for position, rule in enumerate(rules)]
     matching = log.select(
         "rid",
         "host",
         F.when(~F.col("cache_hit"), known_bytes()).alias("bytes"),
-        F.posexplode(F.array_compact(F.array(*positions))).alias("rank", "rule_no"),
+        F.posexplode(F.array_compact(_over_rules("array", rules))).alias("rank", "rule_no"),
     ).distinct()
     every_rule = log.sparkSession.range(len(rules)).select(F.col("id").cast("int").alias("rule_no"))
     wins = F.col("rank") == 0
@@ -86,9 +95,9 @@ def keep_in_scope(
     """
     broken = invalid_patterns(requests.sparkSession, [*allow, *deny])
     refuse("scope patterns", map(repr, broken))
-    candidates = requests.where(~any_of(found_in("url", pattern) for pattern in deny)).distinct()
+    candidates = requests.where(~any_found_in("url", deny)).distinct()
     by_host = hosts.select("host", F.lit("host").alias("allowed_by")).distinct()
-    by_pattern = F.when(any_of(found_in("url", pattern) for pattern in allow), "pattern")
+    by_pattern = F.when(any_found_in("url", allow), "pattern")
     return (
         Lookup(requests, ["host"])
         .join(candidates, by_host)

@@ -1,6 +1,7 @@
 """Sticky sessions: requests that share a name keep one proxy, user agent and set of cookies.
 
-A session is named by the scraper and never expires. Only cache misses create or touch one.
+A session is named by the scraper and lasts until it is expired. Only cache misses create or touch
+one.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import strict_json
-from crawlframe.functions.columns import non_empty, or_else
-from crawlframe.functions.times import from_rfc_3339, utc_text
+from crawlframe.functions.columns import bind, non_empty, or_else
+from crawlframe.functions.times import EXACT_JSON_TIMES, from_rfc_3339
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_after, count_before, min_before
 from crawlframe.operators.core.versions import newest, oldest
 from crawlframe.operators.proxy import cache, cookies
 from crawlframe.operators.proxy.cookies import has_session
-from crawlframe.operators.proxy.identity import draw_agent, draw_proxy
+from crawlframe.operators.proxy.identity import draw_agent, with_drawn_proxy
 from crawlframe.sources.config import Identities
 from crawlframe.sources.scratch import materialize
 
@@ -28,13 +29,14 @@ EXCHANGE_COLUMNS = (*cookies.JAR_KEY, *REQUEST_ORDER, *IDENTITY_OPTIONS, "sticky
 
 _MISSED = ("fetched", "no_response")
 _IDENTITY = ("creator_rid", "created_at", "user_agent", "proxy_url")
+_LAST_USE = ("last_used_at", "last_rid")
 
 
 class SessionState(NamedTuple):
     """What is remembered of sessions.
 
-    `identities` has each session's creator_rid, created_at, user_agent, proxy_url and number of
-    requests; `cookies` has cookie writes.
+    `identities` has each session's creator_rid, created_at, user_agent, proxy_url, last_used_at,
+    last_rid and number of requests; `cookies` has cookie writes.
     """
 
     identities: DataFrame
@@ -80,19 +82,36 @@ def snapshot_cookies(session: Column) -> Column:
     return F.sort_array(F.coalesce(found, F.array()))
 
 
+def snapshot_fields(session: str) -> list[Column]:
+    """The user_agent, proxy_url, created_at and cookies of a parsed session snapshot."""
+    return [
+        non_empty(strict_json.text_at(session, "$.UserAgent")).alias("user_agent"),
+        non_empty(strict_json.text_at(session, "$.ProxyURL")).alias("proxy_url"),
+        from_rfc_3339(strict_json.text_at(session, "$.CreatedAt")).alias("created_at"),
+        snapshot_cookies(F.col(session)).alias("cookies"),
+    ]
+
+
 def restore_sessions(log: DataFrame) -> DataFrame:
-    """Each session as its newest readable snapshot in the log shows it."""
+    """Each session as its newest readable snapshot in the log shows it.
+
+    `last_used_at` is the time of that snapshot or of a later cache miss.
+    """
     session = strict_json.parse("session_json")
-    readable = log.where(has_session() & strict_json.is_object(session))
-    snapshots = readable.select(*SESSION_KEY, *REQUEST_ORDER, "session_json")
-    latest = newest(snapshots, SESSION_KEY, REQUEST_ORDER).withColumn("session", session)
-    return latest.select(
+    rows = log.where(has_session()).select(
+        *SESSION_KEY,
+        *REQUEST_ORDER,
+        "cache_hit",
+        "session_json",
+        strict_json.is_object(session).alias("readable"),
+    )
+    last_miss = F.max(F.when(~F.col("cache_hit"), F.col("ts"))).alias("last_miss")
+    latest = newest(rows, SESSION_KEY, ["readable", *REQUEST_ORDER], last_miss).where("readable")
+    return latest.withColumn("session", session).select(
         *SESSION_KEY,
         F.col("rid").alias("last_rid"),
-        non_empty(strict_json.text_at("session", "$.UserAgent")).alias("user_agent"),
-        non_empty(strict_json.text_at("session", "$.ProxyURL")).alias("proxy_url"),
-        from_rfc_3339(strict_json.text_at("session", "$.CreatedAt")).alias("created_at"),
-        snapshot_cookies(F.col("session")).alias("cookies"),
+        *snapshot_fields("session"),
+        F.greatest("ts", "last_miss").alias("last_used_at"),
     )
 
 
@@ -104,6 +123,8 @@ def as_state(restored: DataFrame) -> SessionState:
         "created_at",
         "user_agent",
         "proxy_url",
+        "last_used_at",
+        "last_rid",
         F.lit(0).cast("long").alias("requests"),
     )
     # Without a time, these writes come before those of any request.
@@ -117,14 +138,34 @@ def as_state(restored: DataFrame) -> SessionState:
     return SessionState(identities, writes.select("*", "cookie.*").drop("cookie"))
 
 
+def as_sessions(state: SessionState) -> DataFrame:
+    """Saved state in the form of `restore_sessions`: one row per session, with its cookies."""
+    jar = F.sort_array(F.collect_list(F.struct("host", "name", "value"))).alias("cookies")
+    jars = state.cookies.where(~F.col("deletes")).groupBy(*SESSION_KEY).agg(jar)
+    joined = state.identities.drop("creator_rid", "requests").join(jars, list(SESSION_KEY), "left")
+    return joined.withColumn("cookies", F.coalesce("cookies", F.array()))
+
+
+def keeping(state: SessionState, kept: DataFrame) -> SessionState:
+    """The state with the user agents and proxies that `kept_identities` settled on."""
+    settled = kept.select(*SESSION_KEY, F.struct("kept_agent", "kept_proxy").alias("kept"))
+    identities = state.identities.join(settled, list(SESSION_KEY), "left").withColumns(
+        {
+            name: F.when(F.isnull("kept"), F.col(name)).otherwise(F.col("kept")[field])
+            for name, field in (("user_agent", "kept_agent"), ("proxy_url", "kept_proxy"))
+        }
+    )
+    return SessionState(identities.drop("kept"), state.cookies)
+
+
 def missed_exchanges(outcomes: DataFrame, requests: DataFrame, results: DataFrame) -> DataFrame:
-    """The cache misses that have a session, materialized as input for `advance_state`."""
-    missed = outcomes.where(F.col("outcome").isin(*_MISSED)).select("rid", "outcome")
+    """A replay's cache misses that have a session, materialized as input for `advance_state`."""
+    missed = outcomes.where(F.col("outcome").isin(*_MISSED)).select("rid", "outcome", "planned")
     exchanges = cookies.with_set_cookies(
         requests.where(has_session()).select(*EXCHANGE_COLUMNS), results
     )
     received = F.when(F.col("outcome") == "fetched", F.col("set_cookies")).alias("set_cookies")
-    return materialize(exchanges.join(missed, "rid").select(*EXCHANGE_COLUMNS, received))
+    return materialize(exchanges.join(missed, "rid").select(*EXCHANGE_COLUMNS, "planned", received))
 
 
 def replied_exchanges(replies: DataFrame) -> DataFrame:
@@ -139,100 +180,90 @@ def advance_state(
     """The state of the sessions that some requests touch, once these are done.
 
     `exchanges` are distinct requests that have a session, with `EXCHANGE_COLUMNS` and
-    `set_cookies`. A saved identity is kept, and cookie writes keep their own times, so a request
-    that comes late never overwrites anything newer.
+    `set_cookies`, and `saved` is the earlier state of just their sessions. A saved identity is
+    kept, and cookie writes keep their own times, so a request that comes late overwrites nothing
+    newer.
     """
     narrow = exchanges.select(*SESSION_KEY, *REQUEST_ORDER, *IDENTITY_OPTIONS)
-    identities = oldest(narrow, SESSION_KEY, REQUEST_ORDER, F.count("*").alias("requests")).select(
+    totals = F.count("*").alias("requests"), F.max(F.struct(*REQUEST_ORDER)).alias("last")
+    first = oldest(narrow, SESSION_KEY, REQUEST_ORDER, *totals)
+    identities = with_drawn_proxy(first, pools.proxies, seed).select(
         *SESSION_KEY,
         F.col("rid").alias("creator_rid"),
         F.col("ts").alias("created_at"),
         F.when(F.col("sticky_ua"), draw_agent(pools.agents, seed)).alias("user_agent"),
-        draw_proxy(pools.proxies, seed)["entry"].alias("proxy_url"),
+        "proxy_url",
+        F.col("last.ts").alias("last_used_at"),
+        F.col("last.rid").alias("last_rid"),
         "requests",
     )
     writes = cookies.cookie_writes(exchanges)
     if saved is None:
         return SessionState(identities, writes)
 
-    touched = exchanges.select(*SESSION_KEY).distinct()
-    known = saved.identities.join(touched, list(SESSION_KEY), "semi")
-    both = known.withColumn("new", F.lit(0)).unionByName(identities.withColumn("new", F.lit(1)))
-    merged = oldest(both, SESSION_KEY, ["new"], F.sum("requests").alias("total"))
+    known = saved.identities.withColumn("new", F.lit(0))
+    both = known.unionByName(identities.withColumn("new", F.lit(1)))
+    totals = F.sum("requests").alias("total"), F.max(F.struct(*_LAST_USE)).alias("last")
+    merged = oldest(both, SESSION_KEY, ["new"], *totals)
     return SessionState(
-        merged.withColumn("requests", F.col("total")).drop("new", "total"),
-        saved.cookies.join(touched, list(SESSION_KEY), "semi").unionByName(writes),
+        merged.select(*SESSION_KEY, *_IDENTITY, "last.*", F.col("total").alias("requests")),
+        saved.cookies.unionByName(writes),
     )
 
 
-def in_sessions(exchanges: DataFrame, state: SessionState) -> DataFrame:
-    """Add each request's `seq`, its session's identity and the `cookies` it finds for its host.
+def in_sessions(exchanges: DataFrame, state: SessionState, all_hosts: bool = False) -> DataFrame:
+    """Add each request's `seq`, its session's identity, and the `cookie` header that it sends.
 
-    `state` is what `advance_state` gave for these exchanges.
+    `state` is what `advance_state` gave for these exchanges. Also added are the `cookies` that the
+    request finds for its host, or for `all_hosts`.
     """
     timeline = Timeline(exchanges, SESSION_KEY, REQUEST_ORDER)
-    with_cookies = timeline.settled(cookies.with_jars(exchanges, state.cookies))
+    with_jars = cookies.with_whole_jars if all_hosts else cookies.with_jars
+    with_cookies = timeline.settled(with_jars(exchanges, state.cookies))
+    own = cookies.for_own_host("cookies") if all_hosts else F.col("cookies")
     return (
         Lookup(exchanges, SESSION_KEY)
         .join(timeline.scan(with_cookies, later=count_after()), state.identities, "inner")
         .withColumn("seq", F.col("requests") - F.col("later"))
+        .withColumn("cookie", cookies.cookie_header(F.when(F.col("sticky_cookies"), own)))
         .drop("requests", "later")
     )
 
 
 def state_after(carried: DataFrame) -> SessionState:
     """What rows of `in_sessions` add to the saved state."""
-    identities = carried.groupBy(*SESSION_KEY, *_IDENTITY).agg(F.max("seq").alias("requests"))
-    return SessionState(identities, cookies.cookie_writes(carried))
-
-
-def sent_cookie() -> Column:
-    """The Cookie header of a row of `in_sessions`; '' unless it has sticky cookies."""
-    return cookies.cookie_header(F.when(F.col("sticky_cookies"), F.col("cookies")))
+    sessions = carried.groupBy(*SESSION_KEY, *_IDENTITY, *_LAST_USE)
+    return SessionState(
+        sessions.agg(F.max("seq").alias("requests")), cookies.cookie_writes(carried)
+    )
 
 
 def session_snapshots(exchanges: DataFrame, state: SessionState) -> DataFrame:
-    """Like `in_sessions`, with the `cookie` that each request sends and its `session_json`.
-
-    The last request of a session lists the cookies of all hosts, which is what `restore_sessions`
-    reads. Earlier ones list those of their own host: a session that roams over many hosts would
-    otherwise make the log grow with the square of its length.
-    """
-
-    def host_entry(listed: Column) -> Column:
-        renamed = listed.cast("array<struct<Name: string, Value: string>>")
-        return F.struct("host", renamed.alias("cookies"))
-
-    last_rids = exchanges.groupBy(*SESSION_KEY).agg(
-        F.max_by("rid", F.struct(*REQUEST_ORDER)).alias("rid")
-    )
-    whole_jars = (
-        cookies.live_cookies(state.cookies)
-        .groupBy(*cookies.JAR_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("name", "value"))).alias("listed"))
-        .groupBy(*SESSION_KEY)
-        .agg(F.sort_array(F.collect_list(host_entry(F.col("listed")))).alias("all_hosts"))
-        .join(last_rids, list(SESSION_KEY))
-        .select("rid", "all_hosts")
-    )
-    own_host = F.filter(
-        F.array(host_entry(cookies.jar_after("cookies"))), lambda host: F.size(host["cookies"]) > 0
-    )
+    """Like `in_sessions`, with the whole session just after each request as `session_json`."""
     snapshot = F.struct(
         F.col("session_id").alias("ID"),
         or_else("user_agent", "").alias("UserAgent"),
         or_else("proxy_url", "").alias("ProxyURL"),
-        F.map_from_entries(F.coalesce("all_hosts", own_host)).alias("Cookies"),
-        utc_text("created_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("CreatedAt"),
-    )
-    return (
-        in_sessions(exchanges, state)
-        .join(whole_jars, "rid", "left")
-        .select(
-            *exchanges.columns,
-            *_IDENTITY,
-            "seq",
-            sent_cookie().alias("cookie"),
-            F.to_json(snapshot).alias("session_json"),
-        )
+        bind(cookies.jar_after("cookies"), _by_host).alias("Cookies"),
+        F.col("created_at").alias("CreatedAt"),
     )
+    rows = in_sessions(exchanges, state, all_hosts=True)
+    return rows.withColumn("session_json", F.to_json(snapshot, EXACT_JSON_TIMES)).drop("cookies")
+
+
+def _by_host(jar: Column) -> Column:
+    """Sorted cookies as a map from each host to its list, cut where the host changes."""
+
+    def is_edge(at: Column) -> Column:
+        return ~F.get(jar, at)["host"].eqNullSafe(F.get(jar, at - 1)["host"])
+
+    def entry(start: Column, end: Column) -> Column:
+        listed = F.transform(F.slice(jar, start + 1, end - start), lambda c: c.dropFields("host"))
+        named = listed.cast("array<struct<Name: string, Value: string>>")
+        return F.struct(F.get(jar, start)["host"].alias("host"), named.alias("cookies"))
+
+    def between(edges: Column) -> Column:
+        hosts = F.greatest(F.size(edges) - 1, F.lit(0))
+        return F.zip_with(F.slice(edges, 1, hosts), F.slice(edges, 2, hosts), entry)
+
+    return F.map_from_entries(bind(F.filter(F.sequence(F.lit(0), F.size(jar)), is_edge), between))

@@ -29,6 +29,11 @@ _SIGNATURE_PARTS = 4
 _PART_SIZE = 1_000
 _MAX_HASH = 2**63 - 1
 
+# Candidates are sought among so few of those hashes that a pair at the threshold is expected to
+# share this many. That it shares fewer than the second number has a chance of about one in 10^8.
+_EXPECTED_SHARED = 40
+_CERTAINLY_SHARED = 10
+
 
 def daily_summaries(log: DataFrame) -> DataFrame:
     """A HyperLogLog `summary` of the fingerprints of each instance and day."""
@@ -132,7 +137,7 @@ def instance_overlap(log: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     """
     signatures = materialize(_signatures(log))
     floor = 0.7 * min_overlap
-    pairs = materialize(_candidate_pairs(signatures, min_overlap, floor))
+    pairs = materialize(_candidate_pairs(signatures, min_overlap))
     joined = pairs
     for side, other in (("a", "b"), ("b", "a")):
         named = signatures.toDF(*(f"{name}_{side}" for name in signatures.columns))
@@ -162,18 +167,19 @@ def _signatures(log: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(signatures: DataFrame, min_overlap: float, floor: float) -> DataFrame:
+def _candidate_pairs(signatures: DataFrame, min_overlap: float) -> DataFrame:
     """Pairs that may overlap enough, by prefix filtering (Bayardo, Ma and Srikant, 2007).
 
-    Such a pair shares a known number of hashes, so it still meets if each instance leaves out one
-    fewer than that. Each leaves out its most widely visited, which would pair up everybody.
+    Such a pair shares a known number of its lowest hashes, so it still meets if each instance
+    leaves out one fewer than that. Each leaves out its most widely visited, which would pair up
+    everybody.
     """
 
     def shared_needed(size: Column, share: float) -> Column:
-        when_sampled = int(floor * _SIGNATURE_PARTS * _PART_SIZE)
-        return F.least(F.ceil(F.round(size * share, 9)), F.lit(max(when_sampled, 1)))
+        return F.least(F.ceil(F.round(size * share, 9)), F.lit(_CERTAINLY_SHARED))
 
-    visits = signatures.select("instance", F.explode("hashes").alias("hash"))
+    lowest = F.slice(F.sort_array("hashes"), 1, math.ceil(_EXPECTED_SHARED / min_overlap))
+    visits = signatures.select("instance", F.explode(lowest).alias("hash"))
     popularity = visits.groupBy("hash").agg(F.count("*").alias("visitors"))
     # This window spans one signature.
     of_instance = Window.partitionBy("instance")

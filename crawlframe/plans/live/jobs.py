@@ -14,7 +14,7 @@ from crawlframe.functions.urls import host_of
 from crawlframe.keys import CACHE_KEY, SESSION_KEY
 from crawlframe.operators.proxy import captures, counters
 from crawlframe.plans import output_folder
-from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
+from crawlframe.settings import DEFAULT_SETTINGS, DEFAULT_STREAM, ProxySettings, StreamSettings
 from crawlframe.sources.config import Identities, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.tables import Table
@@ -26,17 +26,21 @@ from crawlframe.streaming.proxy import ProxyJob
 from crawlframe.streaming.sessions import LiveSessions
 from crawlframe.streaming.sinks import LiveTable
 
+# The wide columns, which only the whole proxy job needs.
+_CONTENT = ("headers", "body", "response_headers", "response_body")
+
 
 def _filled(
     spark: SparkSession,
     table: LiveTable,
     data_dir: str,
+    stream: StreamSettings,
     source: str,
     aggregate: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """A live table once it has followed an aggregate over the whole of one input table."""
-    backfill = Backfill(spark, data_dir, table.output_dir)
-    backfill.in_any_order(source, lambda stream: table.follow(aggregate(stream)))
+    backfill = Backfill(spark, data_dir, table.output_dir, stream)
+    backfill.in_any_order(source, lambda rows: table.follow(aggregate(rows)))
     return table.read()
 
 
@@ -46,6 +50,7 @@ def stream_serve_requests(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
     with_sessions: bool = False,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Run the proxy on captures as they arrive, and return each instance's counters.
 
@@ -62,11 +67,16 @@ def stream_serve_requests(
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(job.follow, versions=versions, read_results=results)
     times = {"raw_requests": captures.capture_time()}
-    Backfill(spark, data_dir, out).in_order(times, follow, versions, results())
+    Backfill(spark, data_dir, out, stream).in_order(times, follow)
     return job.totals()
 
 
-def stream_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cache(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
+) -> DataFrame:
     """Judge arriving requests against a cache that their own misses keep filling.
 
     It starts as the stored cache. There is one verdict per rid.
@@ -76,12 +86,15 @@ def stream_cache(spark: SparkSession, data_dir: str, output_dir: str | None = No
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(cache.follow, versions=versions, read_results=results)
     times = {"queued_requests": F.col("ts")}
-    Backfill(spark, data_dir, out).in_order(times, follow, versions, results())
+    Backfill(spark, data_dir, out, stream).in_order(times, follow, without=_CONTENT)
     return cache.verdicts.read().select("rid", *CACHE_KEY, "verdict", "entry_rid")
 
 
 def stream_cache_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Maintain the newest version of every cache key while versions stream in.
 
@@ -89,7 +102,7 @@ def stream_cache_upsert(
     """
     out = output_folder(spark, output_dir)
     entries = CurrentEntries(spark, out)
-    Backfill(spark, data_dir, out).in_any_order("cache_versions", entries.follow)
+    Backfill(spark, data_dir, out, stream).in_any_order("cache_versions", entries.follow)
     return entries.table.read().select(
         *CACHE_KEY,
         "rid",
@@ -102,7 +115,11 @@ def stream_cache_upsert(
 
 
 def stream_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Give arriving requests the proxy and cookies of their session, across batches."""
     pools = load_identities(read_table(spark, data_dir, "config_lines"))
@@ -110,7 +127,8 @@ def stream_sessions(
     sessions = LiveSessions(spark, out, pools, seed)
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(sessions.follow, read_results=results)
-    Backfill(spark, data_dir, out).in_order({"queued_requests": F.col("ts")}, follow, results())
+    times = {"queued_requests": F.col("ts")}
+    Backfill(spark, data_dir, out, stream).in_order(times, follow, without=_CONTENT)
     proxy_host = host_of("proxy_url").alias("proxy_host")
     return sessions.requests.read().select(
         "rid", *SESSION_KEY, "seq", "creator_rid", "created_at", "cookie", proxy_host
@@ -118,34 +136,46 @@ def stream_sessions(
 
 
 def stream_log_attach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Join the stream of requests to the stream of fetch results.
 
     Every request is logged once: with its first response within 120 seconds, or as timed out.
+    That is final, so a second run into the same folder refuses input that has changed.
     """
     out = output_folder(spark, output_dir)
     pairing = ResponsePairing(spark, out)
     times = {"queued_requests": F.col("ts"), "fetch_results": F.col("response_ts")}
+    backfill = Backfill(spark, data_dir, out, stream)
+    backfill.refuse_changes(*times)
     if not pairing.is_closed():
-        Backfill(spark, data_dir, out).in_order(times, pairing.follow)
+        backfill.in_order(times, pairing.follow, without=_CONTENT)
         pairing.close(*read_tables(spark, data_dir, *times))
     return pairing.pairs.read()
 
 
 def stream_counter_deltas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Count arriving log rows per instance in five-second windows of their own time.
 
     A late row corrects the window it belongs to.
     """
     deltas = LiveTable(spark, output_folder(spark, output_dir), ["instance", "window_end"])
-    return _filled(spark, deltas, data_dir, "request_log", aggregates.counter_deltas)
+    return _filled(spark, deltas, data_dir, stream, "request_log", aggregates.counter_deltas)
 
 
 def stream_counter_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Keep each instance's lifetime counters current as log rows arrive.
 
@@ -157,11 +187,14 @@ def stream_counter_totals(
     snapshots = start.read()
     totals.table.upsert(snapshots.select("instance", *counters.COUNTERS), "start")
     aggregate = partial(aggregates.counter_totals, snapshots=snapshots)
-    return _filled(spark, totals, data_dir, "request_log", aggregate)
+    return _filled(spark, totals, data_dir, stream, "request_log", aggregate)
 
 
 def stream_block_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Alert while a host is blocking most of an instance's fetches.
 
@@ -169,15 +202,18 @@ def stream_block_alerts(
     """
     key = ["instance", "host", "window_start"]
     alerts = LiveTable(spark, output_folder(spark, output_dir), key)
-    return _filled(spark, alerts, data_dir, "request_log", aggregates.block_alerts)
+    return _filled(spark, alerts, data_dir, stream, "request_log", aggregates.block_alerts)
 
 
 def stream_link_discovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Grow a to-do list of URLs from the links on arriving pages.
 
     A URL leaves the list when its own page comes in.
     """
     queue = LiveTable(spark, output_folder(spark, output_dir), ["url"])
-    return _filled(spark, queue, data_dir, "crawled_pages", aggregates.link_queue)
+    return _filled(spark, queue, data_dir, stream, "crawled_pages", aggregates.link_queue)

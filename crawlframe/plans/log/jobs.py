@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from crawlframe.actions import run_together
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import body_digest, body_size
-from crawlframe.operators.log import browse, entries, search, views
+from crawlframe.functions.urls import host_of
+from crawlframe.operators.core.skew import Lookup
+from crawlframe.operators.log import browse, entries, reproduce, search, views
 from crawlframe.operators.log.search import PAGE_SIZE, LogFilter
 from crawlframe.plans import output_folder
+from crawlframe.sources.folders import input_version
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog, daily_counts
 from crawlframe.sources.scratch import materialize
@@ -33,10 +36,10 @@ MISSES = LogFilter(cache_hit=False)
 
 
 def _working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> RequestLog:
-    """The log under `output_dir`, which the input log is copied into on the first run."""
+    """The log under `output_dir`, with any rows of the input log that it did not have yet."""
     log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
-    if not log.rows.exists():
-        log.append_new(read_table(spark, data_dir, "request_log"))
+    rows = read_table(spark, data_dir, "request_log")
+    log.append_new(rows, label=input_version(rows))
     return log
 
 
@@ -54,13 +57,32 @@ def log_page(
 ) -> DataFrame:
     """Index the pages of each instance's filtered log, newest first.
 
-    Every page comes with the cursors by which `fetch_page` gets its neighbours.
+    Every page comes with the cursors by which `log_cursor_page` gets its neighbours.
     """
     return search.page_index(
         search.search(read_table(spark, data_dir, "request_log"), filters), size
     )
 
 
+def log_cursor_page(
+    spark: SparkSession,
+    data_dir: str,
+    filters: LogFilter = LogFilter(),
+    instance: str = "default",
+    start_after: str | None = None,
+    end_before: str | None = None,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Show one page of an instance's filtered log; without a cursor, the newest.
+
+    The page's `start_after` leads to newer rows and its `end_before` to older ones.
+    """
+    log = read_table(spark, data_dir, "request_log").where(F.col("instance") == str(instance))
+    shown = "rid ts gid session_id cache_hit method url status_code response_length".split()
+    cursors = (None if rid is None else str(rid) for rid in (start_after, end_before))
+    return search.fetch_page(search.search(log, filters).select(shown), *cursors, size)
+
+
 def log_browse(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
     """Serve many users' log searches at once, one page each.
 
@@ -95,6 +117,36 @@ def log_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.header_rows(*read_tables(spark, data_dir, "log_lookups", "request_log"))
 
 
+def attempt_reproduce(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the attempts that are looked up by rid, so that they can be sent again as they were.
+
+    The written requests have headers, body, cookies and the full proxy URL. The result has all nine
+    options and the session's identity, but no credentials. Lookups that find nothing are listed.
+    """
+    out, key = output_folder(spark, output_dir), ["instance", "rid"]
+    lookups, log = read_tables(spark, data_dir, "log_lookups", "request_log")
+    asked = lookups.where(F.col("rid").isNotNull()).select("lookup_id", *key)
+    rebuilt = Table(spark, f"{out}/rebuilt_requests").replace(
+        reproduce.rebuild_attempts(log, asked)
+    )
+    shown = rebuilt.select(
+        *key,
+        "method",
+        "url",
+        body_digest("body").alias("body_sha256"),
+        *reproduce.OPTIONS,
+        "user_agent",
+        host_of("proxy_url").alias("proxy_host"),
+        "created_at",
+        "cookie",
+    )
+    join = partial(Lookup(asked, key).join, asked, shown, spread_by="lookup_id")
+    Table(spark, f"{out}/attempts_not_found").replace(join("anti"))
+    return join("inner").select("lookup_id", *shown.columns[1:])
+
+
 def log_triage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, only_2xx: bool = False
 ) -> DataFrame:
@@ -156,11 +208,14 @@ def log_retention(
 ) -> DataFrame:
     """Drop all but the last `keep_days` days from a written copy of the log.
 
-    The counts of an expired day are saved for good. The result has every day with its counts and
-    the rows that can still be read.
+    The counts of an expired day are saved for good, and its files are listed in `expired_files` for
+    the owner of the storage to delete. The result has every day with its counts and the rows that
+    can still be read.
     """
-    log = _working_copy(spark, data_dir, output_dir)
+    out = output_folder(spark, output_dir)
+    log = _working_copy(spark, data_dir, out)
     log.expire(keep_days)
+    Table(spark, f"{out}/expired_files").replace(log.expired_files())
     days = daily_counts(log.read()).withColumn("rows_left", F.col("attempts"))
     if log.expired_counts.exists():
         days = days.unionByName(log.expired_counts.read(), allowMissingColumns=True)

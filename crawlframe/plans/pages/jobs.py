@@ -13,6 +13,7 @@ from crawlframe.functions.responses import body_digest, body_size
 from crawlframe.functions.selectors import Field
 from crawlframe.functions.urls import host_of
 from crawlframe.operators.pages import crawlers, link_graph, parsing, records, redirects
+from crawlframe.operators.pages.site_crawler import crawl_sites
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.page_files import write_files
@@ -70,10 +71,13 @@ def custom_page_parser(
     """Try a scraper's own parse callback on stored pages, with no network.
 
     The callback gets a `Page` and yields mappings of `record_schema` and `Follow` requests. The
-    result has a row for each, or an error row for a page on which it failed.
+    result has a row for each, or an error row for a page on which it failed. A record's fields
+    have the prefix 'record_', so that they can have any name.
     """
     results = parsing.run_callback(_readable_pages(spark, data_dir), callback, record_schema)
-    return results.select("url", "pos", "kind", "record.*", "follow_url", "error")
+    names = results.schema["record"].dataType.names
+    fields = (F.col("record")[name].alias(f"record_{name}") for name in names)
+    return results.select("url", "pos", "kind", *fields, "follow_url", "error")
 
 
 def record_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,12 +130,12 @@ def site_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Crawl whole sites from their seeds, following links and redirects among stored pages.
 
     The result has each crawl's URLs with their depth. Progress is saved under `output_dir`, and a
-    run with the same folder resumes it.
+    run with the same folder and input resumes it.
     """
     out = output_folder(spark, output_dir)
     starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
     links, progress = Table(spark, f"{out}/crawl_links"), Table(spark, f"{out}/crawl_progress")
-    visited = crawlers.crawl_sites(starts.where(F.col("kind") == "site"), pages, links, progress)
+    visited = crawl_sites(starts.where(F.col("kind") == "site"), pages, links, progress)
     return Table(spark, f"{out}/visited_urls").replace(visited)
 
 

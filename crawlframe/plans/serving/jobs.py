@@ -12,6 +12,8 @@ from crawlframe.actions import run_together
 from crawlframe.functions import headers
 from crawlframe.functions.responses import is_answered
 from crawlframe.functions.urls import host_of
+from crawlframe.keys import SESSION_KEY
+from crawlframe.operators.log import search, views
 from crawlframe.operators.log.entries import log_entries
 from crawlframe.operators.proxy import counters, identity, outbound, outcomes, sessions
 from crawlframe.plans import output_folder
@@ -45,6 +47,7 @@ def serve_requests(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
+    agent_file: str | None = None,
 ) -> DataFrame:
     """Take captured requests all the way through the proxy.
 
@@ -53,12 +56,34 @@ def serve_requests(
     versions, sessions and counters are written; see `ProxyJob`.
     """
     rules, lines = read_tables(spark, data_dir, "intercept_rules", "config_lines")
-    checked = load_rules(rules), load_identities(lines, proxy_file)
+    checked = load_rules(rules), load_identities(lines, proxy_file, agent_file)
     job = ProxyJob(spark, output_folder(spark, output_dir), *checked, settings)
     job.serve(*read_tables(spark, data_dir, "raw_requests", "cache_versions", "fetch_results"))
     return job.replies.read().select(*_OUTCOME)
 
 
+def serve_and_inspect(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ProxySettings = DEFAULT_SETTINGS,
+    proxy_file: str | None = None,
+    agent_file: str | None = None,
+) -> DataFrame:
+    """Run `serve_requests`, then go through the log that it wrote.
+
+    Every attempt comes with its page of the instance's log, that page's cursors, and the whole
+    session as it stood just after the attempt. Proxy credentials stay in the written log.
+    """
+    out = output_folder(spark, output_dir)
+    serve_requests(spark, data_dir, out, settings, proxy_file, agent_file)
+    log = read_table(spark, out, "request_log")
+    shown = ("rid", "instance", "gid", "cache_hit", "status_code")
+    paged = search.with_pages(views.with_session(log, *shown), like=log)
+    cursors = ("page_no", "start_after", "end_before")
+    return paged.select(*shown, *cursors, "created_at", "cookies", "proxy_host")
+
+
 def resume_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show what restarting a stopped crawl would cost, host by host.
 
@@ -86,6 +111,7 @@ def outbound_requests(
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
+    agent_file: str | None = None,
 ) -> DataFrame:
     """Turn the plan of a restart into requests that fetchers can send.
 
@@ -95,7 +121,7 @@ def outbound_requests(
     """
     out, restart = output_folder(spark, output_dir), _read_restart(spark, data_dir)
     log, lines = read_tables(spark, data_dir, "request_log", "config_lines")
-    pools = load_identities(lines, proxy_file)
+    pools = load_identities(lines, proxy_file, agent_file)
     plan = outcomes.resume_plan(*restart).select("rid")
     planned, saved = materialize_together(
         outcomes.with_requests(plan, restart.requests), sessions.restore_sessions(log)
@@ -162,20 +188,27 @@ def request_log_write(
     data_dir: str,
     output_dir: str | None = None,
     settings: ProxySettings = DEFAULT_SETTINGS,
-    pools: Identities | None = None,
+    proxy_file: str | None = None,
+    agent_file: str | None = None,
 ) -> DataFrame:
     """Carry the log on with a replayed crawl, in folders by instance and day.
 
-    Sessions continue from their last snapshot, and new ones draw from `pools` if given. No rid is
-    logged twice. The result sums up each day of the written log.
+    Each fetch is logged with the user agent and session proxy that `outbound_requests` gave it. No
+    rid is logged twice. The result sums up each day of the written log.
     """
-    restart, pools = _read_restart(spark, data_dir), pools or Identities()
-    results, earlier = read_tables(spark, data_dir, "fetch_results", "request_log")
+    restart, names = _read_restart(spark, data_dir), (
+        "fetch_results", "request_log", "config_lines"
+    )
+    results, earlier, lines = read_tables(spark, data_dir, *names)
+    pools = load_identities(lines, proxy_file, agent_file)
     decided, restored = materialize_together(
         outcomes.replay(*restart, results), sessions.restore_sessions(earlier)
     )
     exchanges = sessions.missed_exchanges(decided, restart.requests, results)
-    state = sessions.advance_state(exchanges, sessions.as_state(restored), pools, settings.seed)
+    kept = identity.kept_identities(exchanges.where("planned"), restored, pools, settings.seed)
+    touched = exchanges.select(*SESSION_KEY).distinct()
+    saved = sessions.as_state(restored.join(touched, list(SESSION_KEY), "semi"))
+    state = sessions.keeping(sessions.advance_state(exchanges, saved, pools, settings.seed), kept)
     content = outcomes.attach_content(decided, restart.rules, restart.versions, results)
     answered = outcomes.with_requests(content, restart.requests)
     snapshots = sessions.session_snapshots(exchanges, state)
@@ -184,7 +217,7 @@ def request_log_write(
     entries = log_entries(answered, snapshots, pools, settings).join(logged, "rid", "anti")
     log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
     inputs = earlier.unionByName(restart.requests, allowMissingColumns=True)
-    log.append_new(earlier.unionByName(entries), like=inputs)
+    log.append_new(earlier.select(entries.columns).union(entries), like=inputs)
     return (
         log.read()
         .join(logged, "rid", "left")

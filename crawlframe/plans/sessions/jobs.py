@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.times import DAY_S, SECOND_US
 from crawlframe.functions.urls import host_of
 from crawlframe.keys import SESSION_KEY
-from crawlframe.operators.proxy import browser_cookies, cookies, identity, sessions
+from crawlframe.operators.proxy import cookies, identity, sessions
+from crawlframe.operators.proxy.browser_cookies import attach_browser_cookies
 from crawlframe.plans import output_folder
-from crawlframe.settings import UA_TYPES
+from crawlframe.settings import UA_TYPES, refuse
 from crawlframe.sources.config import load_pools, read_proxy_file
-from crawlframe.sources.inputs import read_table, read_tables
+from crawlframe.sources.inputs import find_table, read_table, read_tables
+from crawlframe.sources.scratch import materialize
+from crawlframe.sources.session_store import SessionStore
 from crawlframe.sources.tables import Table
 
 
@@ -69,14 +75,44 @@ def cookie_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     return cookies.attach_cookies(*read_tables(spark, data_dir, "queued_requests", "fetch_results"))
 
 
-def cookie_jar_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def _suffix_lines(spark: SparkSession, data_dir: str, suffix_file: str | None) -> DataFrame | None:
+    if suffix_file:
+        return spark.read.text(suffix_file).toDF("entry")
+    return find_table(spark, data_dir, "public_suffixes")
+
+
+def cookie_jar_full(
+    spark: SparkSession, data_dir: str, suffix_file: str | None = None
+) -> DataFrame:
     """Work out the Cookie header that a real browser would send.
 
     Unlike `cookie_attach`, this honours domains, paths, expiry, the secure flag and public
     suffixes. There is one row per request with sticky cookies and a session.
+
+    The Public Suffix List is `suffix_file`, or else the table `public_suffixes`. With neither, a
+    cookie goes back only to the very host that set it.
     """
-    requests, results = read_tables(spark, data_dir, "queued_requests", "fetch_results")
-    return browser_cookies.attach_browser_cookies(requests, results)
+    tables = read_tables(spark, data_dir, "queued_requests", "fetch_results")
+    return attach_browser_cookies(*tables, _suffix_lines(spark, data_dir, suffix_file))
+
+
+def browser_cookie_attach(
+    spark: SparkSession, data_dir: str, suffix_file: str | None = None
+) -> DataFrame:
+    """Like `cookie_jar_full`, for the scrapers that drive a browser across a site's subdomains."""
+    tables = read_tables(spark, data_dir, "browser_requests", "browser_results")
+    return attach_browser_cookies(*tables, _suffix_lines(spark, data_dir, suffix_file))
+
+
+def _without_credentials(restored: DataFrame) -> DataFrame:
+    return restored.select(
+        *SESSION_KEY,
+        "last_rid",
+        "user_agent",
+        host_of("proxy_url").alias("proxy_host"),
+        "created_at",
+        cookies.cookie_lines("cookies").alias("cookies"),
+    )
 
 
 def session_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,14 +123,57 @@ def session_restore(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     restored = sessions.restore_sessions(read_table(spark, data_dir, "request_log"))
     table = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions")
-    lines = F.transform(
-        "cookies", lambda c: F.concat(c["host"], F.lit(" "), c["name"], F.lit("="), c["value"])
-    )
-    return table.replace(restored).select(
-        *SESSION_KEY,
-        "last_rid",
-        "user_agent",
-        host_of("proxy_url").alias("proxy_host"),
-        "created_at",
-        F.array_join(F.sort_array(lines), "\n").alias("cookies"),
-    )
+    return _without_credentials(table.replace(restored))
+
+
+def session_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    idle_limit_s: int = 7 * DAY_S,
+    clock: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Drop the sessions that have been idle for over `idle_limit_s`, so the store stops growing.
+
+    Only cache misses keep a session in use. The store is rebuilt from the log, unless `store_dir`
+    names the `sessions` folder of a proxy job, which then starts a dropped session afresh. `clock`
+    is an RFC 3339 time; by default it is the last one in the log, or in that store. The result has
+    every session, with what the store holds of it afterwards.
+    """
+    now = _checked_clock(idle_limit_s, clock)
+    if store_dir is None:
+        log = read_table(spark, data_dir, "request_log")
+        before, times = materialize(sessions.restore_sessions(log)), log.select("ts")
+    else:
+        store = SessionStore(spark, store_dir)
+        refuse("store_dir", [] if store.table.exists() else [f"{store_dir} holds no sessions"])
+        before = materialize(store.read().identities)
+        times = before.select(F.col("last_used_at").alias("ts"))
+    if now is None:
+        now = times.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
+    expired = F.unix_micros("last_used_at") < max(now - idle_limit_s * SECOND_US, -(2**63))
+
+    if store_dir is None:
+        table = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions")
+        after = table.replace(before.where(~expired))
+    else:
+        store.drop(expired)
+        after = sessions.as_sessions(store.read())
+    verdicts = before.select(*SESSION_KEY, "last_used_at", expired.alias("expired"))
+    return verdicts.join(_without_credentials(after), list(SESSION_KEY), "left")
+
+
+def _checked_clock(idle_limit_s: int, clock: str | None) -> int | None:
+    """The clock in epoch microseconds, if one is set. Refuses a bad clock or limit."""
+    problems, now = [], None
+    if type(idle_limit_s) is not int or idle_limit_s < 0:
+        problems.append("idle_limit_s must be a whole number of seconds, 0 or more")
+    if clock is not None:
+        try:
+            since_epoch = datetime.fromisoformat(clock) - datetime.fromtimestamp(0, UTC)
+            now = since_epoch // timedelta(microseconds=1)
+        except (TypeError, ValueError):
+            problems.append(f"clock must be a time with its offset, not {clock!r}")
+    refuse("expiry settings", problems)
+    return now

@@ -113,6 +113,36 @@ class ProxySettings:
         return _build(cls, values)
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How stored tables are fed through a streaming job.
+
+    A batch has about `batch_bytes` of input, and there are `min_batches` at least. Spark fixes the
+    `state_partitions` at a job's first start; by default there is one per core of the cluster. With
+    `state_on_disk`, state is kept in RocksDB and not in the session's own state store.
+    """
+
+    batch_bytes: int = 2**30
+    min_batches: int = 3
+    state_partitions: int | None = None
+    state_on_disk: bool = False
+
+    def __post_init__(self) -> None:
+        partitions = 1 if self.state_partitions is None else self.state_partitions
+        counts = asdict(self) | {"state_partitions": partitions, "state_on_disk": 1}
+        problems = [
+            f"{name} must be a whole number, 1 or more"
+            for name, count in counts.items()
+            if type(count) is not int or count < 1
+        ]
+        refuse("stream settings", problems + _non_boolean_flags(self))
+
+    @classmethod
+    def of(cls, values: Mapping[str, object]) -> StreamSettings:
+        """Settings from their names and values; refuses unknown names."""
+        return _build(cls, values)
+
+
 def _build(section: type, values: Mapping[str, object]):
     known = {setting.name for setting in fields(section)}
     refuse("settings", (f"unknown setting {name!r}" for name in values if name not in known))
@@ -120,3 +150,4 @@ def _build(section: type, values: Mapping[str, object]):
 
 
 DEFAULT_SETTINGS = ProxySettings()
+DEFAULT_STREAM = StreamSettings()

@@ -1,33 +1,41 @@
 """Hand-kept configuration: interception rules, URL patterns, and proxy and user-agent lists.
 
-These are loaded, checked and compiled into expressions, so applying them needs no join. Their
-size is checked as they are loaded.
+These are loaded and checked before a job starts, and travel to every task as an expression or a
+broadcast table. Their rows and bytes are bounded as they are loaded.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import ColumnOrName, as_column, constant
+from crawlframe.functions.columns import ColumnOrName, any_of, as_column, constant
 from crawlframe.settings import UA_TYPES, ConfigError, refuse
 
 MAX_RULES = 10_000
 MAX_LINES = 1_000_000
+MAX_BYTES = 32 << 20
 
 _ASCII_SPACE = " \t\n\v\f\r"
 
+# Back-references, named groups, open quoting and comments change their meaning in an alternation.
+_STANDS_ALONE = re.compile(r"\\[1-9kQ]|\(\?<[A-Za-z]|\(\?[A-Za-z]*x")
+
 
 def _load(rows: DataFrame, limit: int, subject: str) -> list[Row]:
-    loaded = rows.limit(limit + 1).collect()
-    if len(loaded) > limit:
-        raise ConfigError(f"there are more than {limit} {subject}")
-    return loaded
+    table = rows.limit(limit + 1).toArrow()
+    if len(table) > limit or table.nbytes > MAX_BYTES:
+        raise ConfigError(f"the {subject} have more than {limit} rows or {MAX_BYTES} bytes")
+    return [Row(**row) for row in table.to_pylist()]
 
 
 def found_in(text: ColumnOrName, pattern: str) -> Column:
@@ -35,20 +43,24 @@ def found_in(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(f"(?d){pattern}")
 
 
-def invalid_patterns(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    """The patterns that Spark's own regular-expression engine rejects."""
+def any_found_in(text: ColumnOrName, patterns: Sequence[str]) -> Column:
+    """Whether any of many valid patterns matches. They share one expression where they can."""
+    alone = [pattern for pattern in patterns if _STANDS_ALONE.search(pattern)]
+    joined = "|".join(f"(?:{p})" for p in dict.fromkeys(patterns) if not _STANDS_ALONE.search(p))
+    return any_of(found_in(text, pattern) for pattern in filter(None, [joined, *alone]))
 
-    def compile_together(candidates: Sequence[str]) -> bool:
-        tests = [found_in("text", pattern) for pattern in candidates]
-        try:
-            spark.sql("VALUES ('') AS probe(text)").select(F.array(*tests)).collect()
-        except PySparkException:
-            return False
-        return True
 
-    if compile_together(patterns):
-        return []
-    return [pattern for pattern in patterns if not compile_together([pattern])]
+def invalid_patterns(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """The patterns that Spark's own regular-expression engine rejects, found by halving."""
+    listed = F.explode(constant(list(patterns), "array<string>")).alias("pattern")
+    try:
+        spark.range(0, 1, 1, 1).select(listed).where("'' RLIKE pattern").collect()
+    except (PySparkException, Py4JJavaError):
+        if len(patterns) <= 1:
+            return list(patterns)
+        half = len(patterns) // 2
+        return invalid_patterns(spark, patterns[:half]) + invalid_patterns(spark, patterns[half:])
+    return []
 
 
 @dataclass(frozen=True)
@@ -70,7 +82,7 @@ class Rule:
 
 def load_rules(table: DataFrame) -> list[Rule]:
     """The rules of a table in order of priority. Refuses to go on, naming every invalid rule."""
-    rules = [Rule(**row.asDict(recursive=True)) for row in _load(table, MAX_RULES, "rules")]
+    rules = [Rule(**row.asDict()) for row in _load(table, MAX_RULES, "rules")]
     patterns = [rule.url_regex for rule in rules if rule.url_regex is not None]
     broken = {None, *invalid_patterns(table.sparkSession, patterns)}
     priorities = Counter(rule.priority for rule in rules)
@@ -112,14 +124,21 @@ class Pool:
         return self
 
     def draw(self, seed: int, *by: ColumnOrName) -> Column:
-        """A uniformly drawn (line_id, entry), null from an empty pool.
+        """The `slot` of a uniformly drawn entry.
 
         The draw is a hash of the columns `by`, so retried tasks and reruns draw the same.
         """
-        lines = [{"line_id": number, "entry": entry} for number, entry in self.lines.items()]
-        slot = F.pmod(F.xxhash64(F.lit(f"{seed}:{self.name}"), *by), F.lit(max(len(lines), 1)))
-        table = constant(lines, "array<struct<line_id: bigint, entry: string>>")
-        return F.get(table, slot.cast("int"))
+        drawn = F.xxhash64(F.lit(f"{seed}:{self.name}"), *by)
+        return F.pmod(drawn, F.lit(max(len(self.lines), 1))).cast("int")
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The (slot, line_id, entry) rows. Unlike a literal, a table never shows in a plan."""
+        columns = {
+            "slot": pa.array(range(len(self.lines)), pa.int32()),
+            "line_id": pa.array(list(self.lines), pa.int64()),
+            "entry": pa.array(self.entries, pa.string()),
+        }
+        return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
 def list_entries(config_lines: DataFrame, name: str) -> DataFrame:
@@ -148,6 +167,18 @@ def read_proxy_file(spark: SparkSession, path: str | None) -> Pool:
     return Pool.of("proxies", numbered).required()
 
 
+def read_agent_file(spark: SparkSession, path: str) -> list[Pool]:
+    """The user agents of a JSON file like {"desktop": ["…"], "mobile": ["…"]}."""
+    try:
+        ((text,),) = _load(spark.read.text(path, wholetext=True), 1, "user agents")
+        listed = json.loads(text)
+        if not all(isinstance(listed[name], list) for name in UA_TYPES):
+            raise ValueError("each type needs a list")
+        return [Pool.of(name, dict(enumerate(listed[name], start=1))) for name in UA_TYPES]
+    except (PySparkException, ValueError, LookupError, TypeError, AttributeError) as error:
+        raise ConfigError(f"the user agents in {path} are unreadable: {error}") from error
+
+
 @dataclass(frozen=True)
 class Identities:
     """The proxies and, by type, the user agents that requests go out with.
@@ -159,9 +190,13 @@ class Identities:
     agents: Sequence[Pool] = field(default_factory=lambda: [Pool(name) for name in UA_TYPES])
 
 
-def load_identities(config_lines: DataFrame, proxy_file: str | None = None) -> Identities:
-    """The lists 'proxies', 'desktop' and 'mobile', none of which may be empty."""
+def load_identities(
+    config_lines: DataFrame, proxy_file: str | None = None, agent_file: str | None = None
+) -> Identities:
+    """The lists 'proxies', 'desktop' and 'mobile', or files in their place. None may be empty."""
     proxies, *agents = load_pools(config_lines, "proxies", *UA_TYPES)
     if proxy_file is not None:
         proxies = read_proxy_file(config_lines.sparkSession, proxy_file)
+    if agent_file is not None:
+        agents = read_agent_file(config_lines.sparkSession, agent_file)
     return Identities(proxies.required(), [pool.required() for pool in agents])

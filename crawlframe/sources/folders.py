@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _FILES_WORTH_MEASURING = 64
 
@@ -30,6 +32,10 @@ class Folder:
         """Whether a path below the folder exists."""
         return self.file_system.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files of a path below the folder."""
+        return self.file_system.getContentSummary(self._child(name)).getLength()
+
     def create_text(self, name: str, text: str) -> None:
         """Write a new text file; fails if it exists."""
         stream = self.file_system.create(self._child(name), False)
@@ -64,3 +70,28 @@ def input_bytes(rows: DataFrame) -> float:
     settings = spark._jsc.hadoopConfiguration()
     paths = [to_path(to_uri(name)) for name in rows.inputFiles()]
     return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that rows are read from, as Spark's listing has it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
+def input_version(*tables: DataFrame) -> str:
+    """A word that changes when a file behind any of these tables is added, removed or rewritten.
+
+    A table that is not read straight from files is judged by its rows.
+    """
+
+    def stamps(rows: DataFrame) -> DataFrame:
+        names = ("file_path", "file_size", "file_modification_time")
+        facts = [f"_metadata.{name}" for name in names] if _has_file_facts(rows) else ["*"]
+        return rows.select(F.xxhash64(*facts).alias("stamp"))
+
+    distinct = reduce(DataFrame.union, map(stamps, tables)).distinct()
+    return f"input{(distinct.agg(F.bit_xor('stamp')).first()[0] or 0) % 2**64}"
+
+
+def _has_file_facts(rows: DataFrame) -> bool:
+    return "_metadata" in rows._jdf.queryExecution().analyzed().metadataOutput().toString()

@@ -7,8 +7,13 @@ job drops repeats with `distinct` over that id and the few columns it needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crawlframe.functions.headers import HEADERS
+from crawlframe.settings import ConfigError
+from crawlframe.sources.folders import Folder
+from crawlframe.sources.request_log import RequestLog
+from crawlframe.sources.tables import Table
 
 _RESPONSE = f"response_headers {HEADERS}, response_length bigint, response_body binary"
 
@@ -53,15 +58,43 @@ SCHEMAS = {
         priority bigint, rule_name string, url_regex string, method string, negate boolean,
         status_code int, response_headers {HEADERS}, response_body binary""",
     "config_lines": "line_id bigint, list_name string, entry string",
+    "browser_requests": """
+        rid string, instance string, ts timestamp, url string, host string, session_id string,
+        sticky_cookies boolean""",
+    "browser_results": f"""
+        result_id bigint, rid string, response_ts timestamp, status_code int,
+        response_headers {HEADERS}""",
+    "public_suffixes": "line_id bigint, entry string",
 }
 
 # Holds the text of a JSON line that does not fit the schema, so that it can be set aside.
 UNREADABLE_LINE = "unreadable_line"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table `<name>.parquet`, or one that a job wrote as `<name>`; None if there is neither.
+
+    `data_dir` may list several folders with commas, and the first that has the table counts. So
+    'served,crawl' takes the log from a job's output and everything else from its input.
+    """
+    for folder in (Folder(spark, path) for path in str(data_dir).split(",")):
+        path = f"{folder.path}/{name}"
+        if folder.has(f"{name}.parquet"):
+            return read_files(spark, f"{path}.parquet", name)
+        if Table(spark, path).exists():
+            names = StructType.fromDDL(SCHEMAS[name]).names
+            if name == "request_log":
+                # The log keeps its day, by which searches skip whole folders.
+                return RequestLog(spark, path).read().select(*names, "dt")
+            return Table(spark, path).read().select(names)
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return read_files(spark, f"{data_dir}/{name}.parquet", name)
+    """Like `find_table`, but refuses to go on without the table."""
+    if (rows := find_table(spark, data_dir, name)) is None:
+        raise ConfigError(f"there is no table {name!r} in {data_dir}")
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -33,6 +33,7 @@ class RequestLog:
         self.rows = Table(spark, path, partition_by=DAY_KEY)
         self.completions = Table(spark, f"{path}_completions", partition_by=["dt"])
         self.expired_counts = Table(spark, f"{path}_expired_counts")
+        self.expired_rids = Table(spark, f"{path}_expired_rids")
 
     def read(self) -> DataFrame:
         """The rows that have not expired, with their day `dt`."""
@@ -51,18 +52,23 @@ class RequestLog:
         by_day = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *DAY_KEY)
         self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"), label)
 
-    def append_new(self, rows: DataFrame, like: DataFrame | None = None) -> None:
-        """Add the rows whose rid is not in the log yet, without repeats.
+    def append_new(self, rows: DataFrame, like: DataFrame | None = None, label: str = "") -> None:
+        """Add the rows whose rid the log has never held, without repeats.
 
         If the rows are costly to compute, `like` is a cheap table with their `rid`, `instance` and
-        `ts`, which is sampled for days too large for one task.
+        `ts`. It shows which days are too large for one task, and which of the log's can have a
+        copy.
         """
+        if label and self.rows.has(label):
+            return
         day = utc_day("ts")
-        days = Timeline((rows if like is None else like).withColumn("dt", day), DAY_KEY, ["rid"])
+        like = (rows if like is None else like).withColumn("dt", day)
         if self.rows.exists():
-            rows = rows.join(self.rows.read(), "rid", "anti")
-        by_day = days.distinct(rows.withColumn("dt", day))
-        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"))
+            same_days = F.col("dt").between(*like.agg(F.min("dt"), F.max("dt")).first())
+            for held in filter(Table.exists, (self.rows, self.expired_rids)):
+                rows = rows.join(held.read().where(same_days), "rid", "anti")
+        by_day = Timeline(like, DAY_KEY, ["rid"]).distinct(rows.withColumn("dt", day))
+        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"), label)
 
     def complete(self, rows: DataFrame) -> None:
         """Put answered rows in the place of the unanswered ones with the same rid."""
@@ -80,6 +86,8 @@ class RequestLog:
         if last_day is None:
             return
         first_kept = max(last_day - timedelta(days=keep_days - 1), self._horizon()[1])
+        # These keep a row from being taken in, and counted, again once its file is cleared away.
+        self.expired_rids.append(self.read().where(F.col("dt") < first_kept).select("rid", "dt"))
         counts = days.where(F.col("dt") < first_kept)
         self.expired_counts.append(counts, f"{last_commit.number}_{first_kept}")
 

@@ -4,35 +4,44 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crawlframe.actions import run_together
 from crawlframe.keys import SESSION_KEY
 from crawlframe.operators.core.versions import newest
-from crawlframe.operators.proxy.cookies import last_writes
+from crawlframe.operators.proxy.cookies import JAR_KEY, WRITE_ORDER, last_writes
 from crawlframe.operators.proxy.sessions import SessionState
+from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import UpsertTable
 
 
 class SessionStore:
-    """Keeps user agents, proxies and cookies across batches and restarts."""
+    """Keeps user agents, proxies and cookies across batches and restarts.
+
+    Both kinds of row share one table, so that a save or an expiry happens whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        furthest_on = partial(newest, key=SESSION_KEY, order=["requests"])
-        self.identities = UpsertTable(spark, f"{path}/identities", furthest_on)
-        self.cookies = UpsertTable(spark, f"{path}/cookies", last_writes)
-
-    def read(self) -> SessionState | None:
-        """All saved sessions; None before the first save."""
-        if not (self.identities.exists() and self.cookies.exists()):
+        latest = partial(newest, key=[*JAR_KEY, "name"], order=["identity.requests", *WRITE_ORDER])
+        self.table = UpsertTable(spark, path, latest, looked_up_by=SESSION_KEY)
+
+    def read(self, requests: DataFrame | None = None) -> SessionState | None:
+        """All saved sessions, or those that some requests name; None before the first save."""
+        if not self.table.exists():
             return None
-        return SessionState(self.identities.read(), self.cookies.read())
+        rows = self.table.read() if requests is None else materialize(self.table.look_up(requests))
+        return SessionState(
+            rows.where(F.isnull("name")).select(*SESSION_KEY, "identity.*"),
+            rows.where(F.isnotnull("name")).drop("identity"),
+        )
 
     def save(self, state: SessionState, label: str) -> None:
         """Merge the state of some sessions into the store, once per label."""
-        run_together(
-            self.spark,
-            partial(self.identities.upsert, state.identities, label),
-            partial(self.cookies.upsert, last_writes(state.cookies), label),
-        )
+        identity = F.struct(*state.identities.drop(*SESSION_KEY).columns).alias("identity")
+        identities = state.identities.select(*SESSION_KEY, identity)
+        self.table.upsert(identities.unionByName(last_writes(state.cookies), True), label)
+
+    def drop(self, condition: Column) -> None:
+        """Drop the sessions whose identity meets a condition, and their cookies."""
+        dropped = self.read().identities.where(condition)
+        self.table.replace(self.table.read().join(dropped, list(SESSION_KEY), "anti"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,22 +12,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.actions import run_together
 from crawlframe.session import configured
-from crawlframe.sources.folders import input_bytes, input_file_count
-from crawlframe.sources.inputs import read_files, read_table, stream_files
+from crawlframe.settings import DEFAULT_STREAM, ConfigError, StreamSettings
+from crawlframe.sources.folders import Folder, input_file_count, input_version, stored_bytes
+from crawlframe.sources.inputs import read_table, stream_files
 from crawlframe.sources.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_BYTES_PER_PARTITION = 2**20
 _END_OF_TIME = 2**63 - 1
 
 
 class Backfill:
-    """Delivers the tables of a folder to streaming jobs. A stopped backfill can be run again.
+    """Delivers the tables of a folder to streaming jobs.
 
-    With more than `heap_state_bytes` of input, state is kept on disk unless the session says where.
+    Run again, it goes on where it stopped, and then delivers the rows that the tables have gained.
     """
 
     def __init__(
@@ -35,66 +35,92 @@ class Backfill:
         spark: SparkSession,
         data_dir: str,
         output_dir: str,
-        batches: int = 3,
-        heap_state_bytes: int = 2**30,
+        settings: StreamSettings = DEFAULT_STREAM,
     ) -> None:
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
-        self.batches, self.heap_state_bytes = batches, heap_state_bytes
+        self.settings = settings
 
     def in_any_order(self, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
         """Stream a table through a job: where it lies, or split first if it has too few files."""
-        path = f"{self.data_dir}/{name}.parquet"
-        rows = read_files(self.spark, path, name)
-        settings = self._settings_for(rows)
-        if input_file_count(rows) < self.batches:
-            inbox = self._inbox(name)
-            inbox.append(rows.repartition(self.batches * settings[_PARTITIONS]), "whole")
-            path, rows = inbox.path_of(inbox.commits()[-1]), inbox.read()
-        per_batch = math.ceil(input_file_count(rows) / self.batches)
-        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)), settings)
+        rows, inbox = read_table(self.spark, self.data_dir, name), self._inbox(name)
+        batches, path = self._batches(rows), f"{self.data_dir}/{name}.parquet"
+        is_split = input_file_count(rows) >= max(batches, 2) and Folder(self.spark, path).names()
+        # Spark remembers the files that it has read by their path, so the source must not move.
+        source = self._first_seen(f"{name}_source", path if is_split else "inbox")
+        if source == "inbox":
+            version = input_version(rows)
+            inbox.append(_undelivered(inbox, rows, version).repartition(batches), version)
+            path, rows = inbox.folder.path, inbox.read_label(version)
+        elif source != path:
+            raise ConfigError(f"{self.output_dir} follows {source}; use a new folder for {path}")
+        per_batch = math.ceil(input_file_count(rows) / batches)
+        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)))
 
     def in_order(
-        self, times: Mapping[str, Column], job: Callable[..., DataStreamWriter], *joined: DataFrame
+        self,
+        times: Mapping[str, Column],
+        job: Callable[..., DataStreamWriter],
+        without: Sequence[str] = (),
     ) -> None:
         """Stream tables through a job in order of time. `times` has each table's name and time.
 
-        The first table is cut into spans of about equal size. Every span is delivered as files and
-        then drained, so the job also stops and resumes between spans. `joined` are any large tables
-        that the job reads besides the streams.
+        The first table is cut into spans of about equal size. Every span is delivered as files,
+        `without` the columns that the job has no use for, and then drained. So the job also stops
+        and resumes between spans.
         """
         tables = {name: read_table(self.spark, self.data_dir, name) for name in times}
-        inboxes = {name: self._inbox(name) for name in times}
-        settings = self._settings_for(*tables.values(), *joined)
-        leader = next(iter(times))
-        shares = [number / self.batches for number in range(1, self.batches)]
-        instants = tables[leader].select(F.unix_micros(times[leader]).alias("at"))
-        for end in [*map(int, instants.approxQuantile("at", shares, 0.01)), _END_OF_TIME]:
-            spans = (partial(_deliver, inboxes[n], tables[n], times[n], end) for n in times)
+        inboxes, leader = {name: self._inbox(name) for name in times}, next(iter(times))
+        version, batches = input_version(*tables.values()), self._batches(tables[leader])
+        new = {n: _undelivered(inboxes[n], tables[n].drop(*without), version) for n in times}
+        instants = new[leader].select(F.unix_micros(times[leader]).alias("at"))
+        shares = [number / batches for number in range(1, batches)]
+        for end in [*map(int, instants.approxQuantile("at", shares, 0.03 / batches)), _END_OF_TIME]:
+            spans = (partial(_deliver, inboxes[n], new[n], times[n], version, end) for n in times)
             run_together(self.spark, *spans)
             streams = (stream_files(self.spark, inboxes[n].folder.path, n) for n in times)
             # What a span's watermark releases can wait for the next span, if there is one.
-            self._drain(job(*streams), settings | {_EMPTY_BATCHES: end == _END_OF_TIME})
+            self._drain(job(*streams), {_EMPTY_BATCHES: end == _END_OF_TIME})
+
+    def refuse_changes(self, *names: str) -> None:
+        """For a job that ends for good: refuse tables that differ from those of its first run."""
+        version = input_version(*(read_table(self.spark, self.data_dir, name) for name in names))
+        if self._first_seen("version", version) != version:
+            raise ConfigError(f"{self.output_dir} was made from other input; use a new folder")
+
+    def _first_seen(self, name: str, value: str) -> str:
+        """The value that the first run into the output folder had under this name."""
+        notes = Folder(self.spark, f"{self.output_dir}/inbox")
+        if not notes.has(name):
+            notes.create_text(name, value)
+        return notes.read_text(name) or value
 
     def _inbox(self, name: str) -> Table:
         return Table(self.spark, f"{self.output_dir}/inbox/{name}")
 
-    def _settings_for(self, *tables: DataFrame) -> dict[str, int | str]:
-        """Spark never merges the partitions of a stream's state, so small inputs get fewer."""
-        size, usual = sum(map(input_bytes, tables)), int(self.spark.conf.get(_PARTITIONS))
-        settings = {_PARTITIONS: math.ceil(min(max(size / _BYTES_PER_PARTITION, 2), usual))}
-        if size > self.heap_state_bytes:
-            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ON_DISK)
-        return settings
+    def _batches(self, rows: DataFrame) -> int:
+        needed = math.ceil(stored_bytes(rows) / self.settings.batch_bytes)
+        return max(needed, self.settings.min_batches)
 
-    def _drain(self, writer: DataStreamWriter, settings: Mapping[str, object]) -> None:
+    def _drain(self, writer: DataStreamWriter, also: Mapping[str, object] | None = None) -> None:
         """Start or resume a job, which keeps the settings, and let it handle what has arrived."""
+        partitions = self.settings.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = {_PARTITIONS: partitions, **(also or {})}
+        if self.settings.state_on_disk:
+            settings[_STATE_STORE] = _ON_DISK
         with configured(self.spark, settings):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 
 
-def _deliver(inbox: Table, rows: DataFrame, time: Column, end: int) -> None:
+def _undelivered(inbox: Table, rows: DataFrame, version: str) -> DataFrame:
+    """The rows whose id, their first column, came with no other version of the input."""
+    earlier = [commit for commit in inbox.commits() if commit.label.split("_")[0] != version]
+    return rows.join(inbox.read(earlier), rows.columns[0], "anti") if earlier else rows
+
+
+def _deliver(inbox: Table, rows: DataFrame, time: Column, version: str, end: int) -> None:
     """Deliver the rows up to `end`, in epoch microseconds. Labels tell how far delivery has got."""
-    start = max((int(commit.label) for commit in inbox.commits()), default=-_END_OF_TIME)
+    delivered = (label.split("_") for label in inbox.labels())
+    start = max((int(to) for of, to in delivered if of == version), default=-_END_OF_TIME)
     if start < end:
-        inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), str(end))
+        inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), f"{version}_{end}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crawlframe.keys import CACHE_KEY, VERSION_ORDER
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.proxy import cache, outcomes
+from crawlframe.sources.folders import input_version
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table, UpsertTable
 from crawlframe.streaming.sinks import each_batch, unseen
@@ -38,6 +40,27 @@ class CurrentEntries:
         return each_batch(versions, self.output_dir, merge)
 
 
+class EntryStore:
+    """The current entry of every key, laid out so that a batch reads little more than its own.
+
+    A job's own versions beat those of the cache that it started from.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *details: str) -> None:
+        self.columns = [*CACHE_KEY, *VERSION_ORDER, "status_code", *details]
+        self.current = partial(newest, key=CACHE_KEY, order=["is_own", *VERSION_ORDER])
+        self.table = UpsertTable(spark, path, self.current, looked_up_by=CACHE_KEY)
+
+    def start_from(self, versions: DataFrame) -> None:
+        """Take in the stored cache: once, and again only if it changes."""
+        self.add(versions, input_version(versions), is_own=False)
+
+    def add(self, versions: DataFrame, label: str, is_own: bool = True) -> None:
+        """Merge versions in, once per label."""
+        rows = versions.select(*self.columns, F.lit(is_own).alias("is_own"))
+        self.table.upsert(self.current(rows), label)
+
+
 class LiveCache:
     """Labels arriving requests as hits or misses, against a cache that the misses fill.
 
@@ -48,9 +71,7 @@ class LiveCache:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.output_dir = output_dir
         self.verdicts = Table(spark, f"{output_dir}/verdicts")
-        self.stored = UpsertTable(
-            spark, f"{output_dir}/entries", lambda rows: newest(rows, CACHE_KEY, VERSION_ORDER)
-        )
+        self.entries = EntryStore(spark, f"{output_dir}/entries")
 
     def follow(
         self, requests: DataFrame, versions: DataFrame, read_results: Callable[[], DataFrame]
@@ -59,17 +80,18 @@ class LiveCache:
 
         def handle(batch: DataFrame, label: str) -> None:
             if not self.verdicts.has(label):
-                self.verdicts.append(self._judge(batch, versions, read_results()), label)
+                self.verdicts.compact()
+                self.verdicts.append(self._judge(batch, read_results()), label)
             missed = self.verdicts.read_label(label).where(F.col("stored").isNotNull())
-            self.stored.upsert(missed.select(*CACHE_KEY, "stored.*"), label)
+            self.entries.add(missed.select(*CACHE_KEY, "stored.*"), label)
 
+        self.entries.start_from(versions)
         return each_batch(requests.select(*cache.LOOKUP_COLUMNS), self.output_dir, handle)
 
-    def _judge(self, batch: DataFrame, versions: DataFrame, results: DataFrame) -> DataFrame:
+    def _judge(self, batch: DataFrame, results: DataFrame) -> DataFrame:
         requests, results = unseen(batch, self.verdicts, results)
         requests = materialize(requests)
-        own = self.stored.read() if self.stored.exists() else None
-        entries = cache.entries_for(requests, versions, own)
+        entries = cache.current_entries(self.entries.table.look_up(requests))
         return outcomes.pass_through_cache(requests, results, entries).select(
             "rid",
             *CACHE_KEY,

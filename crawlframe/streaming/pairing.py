@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crawlframe.functions.responses import is_answered
 from crawlframe.functions.times import micros_between
 from crawlframe.operators.reports.traffic import FETCH_TIMEOUT_S
+from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table
 from crawlframe.streaming.sinks import consume, each_batch
 
@@ -45,7 +46,10 @@ class ResponsePairing:
         left_open = requests.select("rid", "instance", "ts").distinct()
         if self.pairs.exists():
             left_open = left_open.join(self.pairs.read(), "rid", "anti")
-        self.pairs.append(self._pair(left_open, results), _CLOSING)
+        left_open = materialize(left_open)
+        earliest = left_open.agg(F.unix_micros(F.min("ts"))).first()[0]
+        recent = results.where(F.col("response_ts") >= F.timestamp_micros(F.lit(earliest or 0)))
+        self.pairs.append(self._pair(left_open, recent), _CLOSING)
 
     def is_closed(self) -> bool:
         """Whether `close` has run, after which the streams must not be resumed."""
@@ -58,8 +62,7 @@ class ResponsePairing:
         in_time = F.col("response_ts").between(F.col("ts"), F.col("ts") + F.lit(self.timeout))
         latency = micros_between("ts", "response_ts").alias("latency_us")
         return (
-            requests.distinct()
-            .join(answers, (F.col("rid") == F.col("answered_rid")) & in_time, "left")
+            requests.join(answers, (F.col("rid") == F.col("answered_rid")) & in_time, "left")
             .groupBy("rid", "instance", *also_by)
             .agg(F.min(F.struct(latency, "result_id", "status_code")).alias("first"))
             .select(
@@ -76,4 +79,5 @@ class ResponsePairing:
         if self.pairs.has(label):
             consume(rows)
         else:
+            self.pairs.compact()
             self.pairs.append(rows, label)

@@ -20,9 +20,13 @@ from crawlframe.sources.config import Identities, Rule
 from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.session_store import SessionStore
-from crawlframe.sources.tables import Commit, Table
+from crawlframe.sources.tables import Table
+from crawlframe.streaming.cache import EntryStore
 from crawlframe.streaming.sinks import each_batch, unseen
 
+# Gives the entries for some requests, and a table of versions that has their content.
+_Entries = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 class ProxyJob:
     """Checks and identifies captures, answers each by stub, cache or fetch, and records all that.
@@ -48,6 +52,7 @@ class ProxyJob:
         self.replies = Table(spark, f"{output_dir}/replies")
         self.log = RequestLog(spark, f"{output_dir}/request_log")
         self.cache = Table(spark, f"{output_dir}/cache_versions")
+        self.entries = EntryStore(spark, f"{output_dir}/entries", *cache.CONTENT)
         self.sessions = SessionStore(spark, f"{output_dir}/sessions")
         self.session_requests = Table(spark, f"{output_dir}/session_requests")
         self.counters = Table(spark, f"{output_dir}/counters")
@@ -57,24 +62,35 @@ class ProxyJob:
 
         `versions` is the cache from before this job, and `results` is what the fetchers reported.
         """
-        self._record_replies()
-        checked = captures.check_captures(captured)
-        run_together(
-            self.spark,
-            partial(
-                self.quarantine.append_new, captures.rejected_captures(checked), ["capture_id"]
-            ),
-            partial(self._reply, captures.identify(checked, self.settings), versions, results),
-        )
-        self._record_replies()
+
+        def entries_for(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+            own = self.cache.read() if self.cache.exists() else None
+            stored = versions if own is None else versions.unionByName(own)
+            return cache.entries_for(requests, versions, own), stored
+
+        self._serve(captured, entries_for, results)
 
     def follow(
         self, captured: DataFrame, versions: DataFrame, read_results: Callable[[], DataFrame]
     ) -> DataStreamWriter:
-        """A writer that serves each batch of a stream. Fetch results are read anew per batch."""
-        return each_batch(
-            captured, self.output_dir, lambda batch, _: self.serve(batch, versions, read_results())
-        )
+        """A writer that serves each batch of a stream. Fetch results are read anew per batch.
+
+        The cache is copied once into a store of current entries, in which a batch looks up its own.
+        """
+
+        def entries_for(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+            labels = self.entries.table.changes.labels()
+            merged = max((int(label) for label in labels if label.isdigit()), default=0)
+            if fetched := [commit for commit in self.cache.commits() if commit.number > merged]:
+                self.entries.add(self.cache.read(fetched), str(fetched[-1].number))
+            found = materialize(self.entries.table.look_up(requests))
+            return cache.current_entries(found), found
+
+        def handle(batch: DataFrame, _: str) -> None:
+            self._serve(batch, entries_for, read_results())
+
+        self.entries.start_from(versions)
+        return each_batch(captured, self.output_dir, handle)
 
     def totals(self) -> DataFrame:
         """Per instance, the six counters and the `unanswered` and `rejected` requests."""
@@ -85,27 +101,37 @@ class ProxyJob:
             *(or_else(F.sum(name), 0).alias(name) for name in names)
         )
 
-    def _reply(self, identified: DataFrame, versions: DataFrame, results: DataFrame) -> None:
+    def _serve(self, captured: DataFrame, entries_for: _Entries, results: DataFrame) -> None:
+        self._record_replies()
+        checked = captures.check_captures(captured)
+        rejected = captures.rejected_captures(checked)
+        identified = captures.identify(checked, self.settings)
+        run_together(
+            self.spark,
+            partial(self.quarantine.append_new, rejected, ["capture_id"]),
+            partial(self._reply, identified, entries_for, results),
+        )
+        self._record_replies()
+        self.quarantine.compact()
+        self.counters.compact()
+
+    def _reply(self, identified: DataFrame, entries_for: _Entries, results: DataFrame) -> None:
         requests, results = unseen(identified, self.replies, results)
         requests = materialize(requests)
-        own = self.cache.read() if self.cache.exists() else None
-        entries = cache.entries_for(requests, versions, own)
+        entries, stored = entries_for(requests)
         asking = (
             requests if self.settings.cache_enabled else requests.withColumn("max_age_s", F.lit(0))
         )
         decided = materialize(outcomes.serve_in_order(asking, self.rules, entries, results))
-
-        stored = versions if own is None else versions.unionByName(own)
         answered = outcomes.attach_content(decided, self.rules, stored, results)
         replies = requests.join(answered.drop(*CACHE_KEY), "rid")
         self.replies.append(outcomes.as_replies(replies, self.settings))
 
     def _record_replies(self) -> None:
-        # Counters are written last, so their labels show which commits are fully recorded.
-        recorded = {commit.label for commit in self.counters.commits()}
-        for commit in self.replies.commits():
-            if _label(commit) not in recorded:
-                replies, label = self.replies.read([commit]), _label(commit)
+        # Counters are written last, and only the newest replies can still lack them.
+        for commit in self.replies.commits()[-1:]:
+            if not self.counters.has(label := f"replies{commit.number}"):
+                replies = self.replies.read([commit])
                 steps = (self._store_fetched, self._log_with_sessions)
                 run_together(self.spark, *(partial(step, replies, label) for step in steps))
                 caching = self.settings.cache_enabled
@@ -130,11 +156,8 @@ class ProxyJob:
     def _session_snapshots(self, replies: DataFrame, label: str) -> DataFrame:
         """Written before the saved sessions move on, after which they could not be worked out."""
         if not self.session_requests.has(label):
-            exchanges, saved = sessions.replied_exchanges(replies), self.sessions.read()
+            exchanges = sessions.replied_exchanges(replies)
+            saved = self.sessions.read(exchanges)
             state = sessions.advance_state(exchanges, saved, self.pools, self.settings.seed)
             self.session_requests.append(sessions.session_snapshots(exchanges, state), label)
         return self.session_requests.read_label(label)
-
-
-def _label(commit: Commit) -> str:
-    return f"replies{commit.number}"

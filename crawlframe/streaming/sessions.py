@@ -36,6 +36,7 @@ class LiveSessions:
 
         def handle(batch: DataFrame, label: str) -> None:
             if not self.requests.has(label):
+                self.requests.compact()
                 self.requests.append(self._carry(batch, read_results()), label)
             self.store.save(sessions.state_after(self.requests.read_label(label)), label)
 
@@ -44,6 +45,5 @@ class LiveSessions:
 
     def _carry(self, batch: DataFrame, results: DataFrame) -> DataFrame:
         exchanges = materialize(cookies.with_set_cookies(*unseen(batch, self.requests, results)))
-        state = sessions.advance_state(exchanges, self.store.read(), self.pools, self.seed)
-        carried = sessions.in_sessions(exchanges, state)
-        return carried.withColumn("cookie", sessions.sent_cookie()).drop("cookies")
+        state = sessions.advance_state(exchanges, self.store.read(exchanges), self.pools, self.seed)
+        return sessions.in_sessions(exchanges, state).drop("cookies")

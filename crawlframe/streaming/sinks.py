@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,9 @@ class LiveTable:
     """A table that follows a streaming aggregate. A change that is `deleted` removes its key."""
 
     def __init__(self, spark: SparkSession, output_dir: str, key: Sequence[str]) -> None:
-        def merge(changes: DataFrame) -> DataFrame:
-            current = newest(changes, key, [COMMIT])
-            return current.where(~F.col(DELETED)) if DELETED in changes.columns else current
-
         self.output_dir = output_dir
-        self.table = UpsertTable(spark, f"{output_dir}/table", merge)
+        latest = partial(newest, key=key, order=[COMMIT])
+        self.table = UpsertTable(spark, f"{output_dir}/table", latest)
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         """A writer that upserts the rows which each batch changes."""
@@ -62,7 +60,8 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read().drop(DELETED)
+        rows = self.table.read()
+        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def _upsert(self, rows: DataFrame, label: str) -> None:
         if self.table.changes.has(label):

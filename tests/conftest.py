@@ -27,8 +27,12 @@ NULLABLE = {
     "crawled_pages": "redirect_to body is_challenge",
     "crawl_starts": "allowed_hosts",
     "pages": "url html",
+    "browser_requests": "session_id",
+    "browser_results": "status_code response_headers",
 }
-NEVER_REPEATED = {"log_lookups", "crawl_starts", "pages", "intercept_rules", "config_lines"}
+NEVER_REPEATED = set(
+    "log_lookups crawl_starts pages intercept_rules config_lines public_suffixes".split()
+)
 
 
 @pytest.fixture(scope="session")

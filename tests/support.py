@@ -163,13 +163,13 @@ def stopping(monkeypatch, table_name, on_write=1, finished=False):
     """Crash at a write to a table: just after it has `finished`, or with its files half there."""
     write, seen = Table._write, []
 
-    def failing_write(table, rows, kind, label):
+    def failing_write(table, *arguments):
+        commit = write(table, *arguments)
         if not table.folder.path.endswith(f"/{table_name}"):
-            return write(table, rows, kind, label)
-        seen.append(label)
+            return commit
+        seen.append(commit)
         if len(seen) != on_write:
-            return write(table, rows, kind, label)
-        commit = write(table, rows, kind, label)
+            return commit
         if not finished:
             Path(table.path_of(commit), "_SUCCESS").unlink()
         raise Stopped

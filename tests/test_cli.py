@@ -5,7 +5,17 @@ import pytest
 from crawlframe import cli
 from crawlframe.settings import ConfigError, ProxySettings
 from crawlframe.sources.tables import Table
-from tests.support import as_bag, attempt, by_key, capture, records, stated_rows, write_tables
+from tests.support import (
+    as_bag,
+    attempt,
+    by_key,
+    capture,
+    records,
+    request,
+    result,
+    stated_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -55,3 +65,33 @@ def test_invalid_settings_are_refused(tmp_path, text):
     (tmp_path / "proxy.toml").write_text(text)
     with pytest.raises(ConfigError):
         ProxySettings.from_file(tmp_path / "proxy.toml")
+
+
+def test_jobs_read_the_log_and_cache_that_the_proxy_job_wrote(spark, tmp_path):
+    session = ("X-CP-Session-ID", "s")
+    data = write_tables(
+        tmp_path / "in",
+        raw_requests=[capture(f"r{n}", n, session, target=f"/{n}") for n in range(5)],
+        fetch_results=[result(f"r{n}", n, f"step={n}", status_code=200 + n) for n in range(5)],
+        log_lookups=[{"lookup_id": 1, "instance": "main", "rid": "r3"}],
+    )
+    cli.main(["serve_requests", "--data", data, "--output", f"{tmp_path}/served"])
+
+    def run(job, *options, questions=data):
+        out = f"{tmp_path}/{job}"
+        cli.main([job, "--data", f"{tmp_path}/served,{questions}", "--output", out, *options])
+        return by_key(
+            Table(spark, f"{out}/result").read(), "last_rid" if "session" in job else "rid"
+        )
+
+    assert set(run("log_search", "--filter", "code=202")) == {"r2"}
+    page = run("log_cursor_page", "--set", "instance=main", "--set", "end_before=r2")
+    assert [
+        (page[rid]["start_after"], page[rid]["end_before"]) for rid in page
+    ] == [("r1", None)] * 2
+    assert run("log_detail")["r3"]["cookie_count"] == 1
+    assert run("attempt_reproduce")["r3"]["cookie"] == "step=2"
+    assert run("content_export")["r3"]["body_bytes"] == len("fetched for r3")
+    assert run("session_restore")["r4"]["cookies"] == "shop.example step=4"
+    again = write_tables(tmp_path / "again", queued_requests=[request("q", gid=page["r1"]["gid"])])
+    assert run("cache_lookup", questions=again)["q"]["entry_rid"] == "r1"

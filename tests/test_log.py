@@ -88,12 +88,14 @@ def test_any_page_can_be_fetched_from_either_neighbour(spark, messy_dir):
     for cursor in (
         {"end_before": pages[1]["end_before"]}, {"start_after": pages[3]["start_after"]}
     ):
-        assert [row["rid"] for row in records(fetch_page(log, **cursor))] == second
+        page = records(fetch_page(log, **cursor))
+        assert [row["rid"] for row in page] == second
+        assert (page[0]["start_after"], page[0]["end_before"]) == (second[0], second[-1])
 
 
-def test_crowded_instances_are_searched_block_by_block_with_the_same_result(spark, messy_dir):
+def test_smaller_blocks_give_the_same_pages(spark, messy_dir):
     lookups, log = read_tables(spark, messy_dir, "log_lookups", "request_log")
-    pages = browse(lookups, log, one_pass_up_to=0, block_rows=16)
+    pages = browse(lookups, log, block_rows=16)
     assert as_bag(records(pages)) == as_bag(stated_rows(messy_dir, "log_browse"))
 
 
@@ -119,7 +121,7 @@ def test_searches_at_the_very_edges_of_blocks_lose_no_row(spark, tmp_path):
     lookups = [{"lookup_id": n, "instance": "main", "filters": f} for n, f in enumerate(filters)]
     data = write_tables(tmp_path / "in", request_log=rows * 2, log_lookups=lookups)
     tables = read_tables(spark, data, "log_lookups", "request_log")
-    pages = browse(*tables, one_pass_up_to=0, block_rows=3)
+    pages = browse(*tables, block_rows=3)
     assert as_bag(records(pages)) == as_bag(stated_rows(data, "log_browse"))
 
 

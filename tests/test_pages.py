@@ -6,9 +6,11 @@ from itertools import groupby
 import pytest
 
 from crawlframe.functions.selectors import Field
+from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
 from crawlframe.operators.pages.parsing import Follow
 from crawlframe.plans.live.jobs import stream_link_discovery
 from crawlframe.plans.pages import jobs
+from crawlframe.session import configured
 from crawlframe.sources.tables import Table
 from tests.odd_tables import SITE, page
 from tests.plain_crawler import Web, breadth_first, detail_record, read, target, text, words
@@ -90,6 +92,17 @@ def test_pages_are_not_skipped_for_spelling_a_class_with_entities(spark, tmp_pat
     assert_rows(found, [(f"{SITE}/{n}", 1, None, None, "") for n in range(3)])
 
 
+def test_deeply_nested_pages_lose_nothing(spark, tmp_path):
+    quote = "<div><div class=quote><span class=text>said</span><a href=/x>link</a></div>"
+    detail = "<div>" * 5_000 + "<h1><strong itemprop=name><a>deep</a></strong></h1>"
+    data = write_tables(
+        tmp_path / "in", crawled_pages=[page(1, "/page/1/", quote * 600), page(2, "/d", detail)]
+    )
+    assert_rows(jobs.quote_extract(spark, data).select("quote_text"), [("said",)] * 600)
+    assert_rows(jobs.link_extract(spark, data).select("anchor"), [("link",)] * 600)
+    assert_rows(jobs.detail_records(spark, data).select("repo_name"), [("deep",)])
+
+
 def test_a_callback_yields_records_and_requests_and_may_fail_on_a_page(spark, tmp_path):
     def parse(fetched):
         for link in fetched.select("a"):
@@ -102,9 +115,10 @@ def test_a_callback_yields_records_and_requests_and_may_fail_on_a_page(spark, tm
         page(3, "/empty"),
     ]
     data = write_tables(tmp_path / "in", crawled_pages=pages * 2)
-    found = jobs.custom_page_parser(spark, data, parse, "price int")
+    found = jobs.custom_page_parser(spark, data, parse, "price int, url string")
+    found = Table(spark, f"{tmp_path}/out").replace(found)
     assert_rows(
-        found.selectExpr("url", "kind", "price", "follow_url", "left(error, 10)"),
+        found.selectExpr("url", "kind", "record_price", "follow_url", "left(error, 10)"),
         [
             (f"{SITE}/a/", "record", 1, None, None),
             (f"{SITE}/a/", "follow", None, f"{SITE}/b", None),
@@ -207,7 +221,9 @@ def test_a_stopped_site_crawl_resumes(spark, any_dir, web, starts, tmp_path, mon
             [start["start_url"]], web.leads_to, start["allowed_hosts"]
         ).items()
     ]
-    with stopping(monkeypatch, "crawl_progress", on_write=3):
+    # Small blocks make the crawl take several passes.
+    in_small_blocks = configured(spark, {SLICE_ROWS_SETTING: 3})
+    with in_small_blocks, stopping(monkeypatch, "crawl_progress", on_write=3):
         jobs.site_crawl(spark, any_dir, str(tmp_path))
     progress = Table(spark, f"{tmp_path}/crawl_progress")
     saved = progress.commits()
@@ -215,6 +231,22 @@ def test_a_stopped_site_crawl_resumes(spark, any_dir, web, starts, tmp_path, mon
     assert len(saved) == 2 and progress.commits()[:2] == saved
 
 
+@pytest.mark.parametrize(("slice_rows", "passes"), [(50_000, 3), (400, 25)])
+def test_a_long_paged_list_takes_few_passes_and_a_short_cut_still_counts(
+    spark, tmp_path, slice_rows, passes
+):
+    pages = [page(n, f"/{n}", f"<a href=/0></a><a href=/{n + 1}></a>") for n in range(1, 1_000)]
+    pages.append(page(0, "/0", "<a href=/1></a><a href=//far.example/></a>"))
+    far = SITE.replace("site", "far") + "/"
+    pages.append(page(-1, "", f"<a href={SITE}/990></a>") | {"url": far})
+    starts = [{"crawl_id": 1, "kind": "site", "start_url": f"{SITE}/0"}]
+    data = write_tables(tmp_path / "in", crawled_pages=pages, crawl_starts=starts)
+    with configured(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        depths = by_key(jobs.site_crawl(spark, data, str(tmp_path)), "url", "depth")
+    assert depths == {f"{SITE}/{n}": n if n < 990 else n - 988 for n in range(1_001)} | {far: 1}
+    assert len(Table(spark, f"{tmp_path}/crawl_progress").commits()) <= passes + 1
+
+
 def test_a_crawl_without_allowed_hosts_goes_everywhere(spark, tmp_path):
     hosts = [None, [], ["site.example", None], ["far.example"]]
     data = write_tables(

@@ -164,3 +164,37 @@ def test_the_longest_robots_rule_of_the_catch_all_groups_decides(spark):
         frame(spark, "crawled_pages", [page | {"body": robots}]),
     )
     assert {rid: (r["allowed"], r["pattern"]) for rid, r in by_key(checked).items()} == expected
+
+
+def test_an_agent_that_robots_do_not_name_gets_the_catch_all_rules(spark):
+    body = "User-agent: *\nDisallow: /\nUser-agent: Friend\nDisallow:"
+    page = {"page_id": 1, "url": "http://shop.example/robots.txt", "status_code": 200, "body": body}
+    tables = frame(spark, "queued_requests", [request("r")]), frame(spark, "crawled_pages", [page])
+    for agent, allowed in (("friend", True), ("stranger", False)):
+        assert by_key(check_robots(*tables, agent), value="allowed") == {"r": allowed}
+
+
+def test_ten_thousand_scope_patterns_each_keep_their_meaning(spark, tmp_path):
+    odd = [
+        "(?i)/LOUD", "/quiet", r"/(x)y", r"/(.)\1\1", r"/\Q(open", "(?x)/spaced out # note", "/last"
+    ]
+    deny = [f"/tracker{n}/" for n in range(10_000)] + odd
+    lines = [{"line_id": n, "list_name": "deny", "entry": entry} for n, entry in enumerate(deny)]
+    kept, dropped = ["QUIET", "aab", "tracker10000/"], [
+        "tracker9999/", "loud", "aaa", "(open", "last"
+    ]
+    data = write_tables(
+        tmp_path / "in",
+        config_lines=[*lines, {"line_id": -1, "list_name": "allow", "entry": "."}],
+        queued_requests=[request(path, url=f"http://h/{path}") for path in kept + dropped],
+    )
+    assert set(by_key(jobs.scope_filter(spark, data))) == set(kept)
+
+
+def test_two_thousand_rules(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        intercept_rules=[rule(-n, f"rule{n}", f"/it's-{n}") for n in range(2_000)],
+        queued_requests=[request("r", url="http://h/it's-1234"), request("free")],
+    )
+    assert by_key(jobs.intercept_requests(spark, data), value="rule_name") == {"r": "rule1234"}

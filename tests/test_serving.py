@@ -1,14 +1,18 @@
 """The whole proxy job, and restarts of a stopped crawl."""
 
 import json
+import re
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from crawlframe.operators.log.views import with_session
 from crawlframe.operators.proxy.cookies import live_cookies
 from crawlframe.operators.proxy.sessions import restore_sessions
 from crawlframe.plans.live.jobs import stream_serve_requests
 from crawlframe.plans.serving import jobs
+from crawlframe.plans.sessions.jobs import session_expiry
 from crawlframe.settings import ConfigError, ProxySettings
 from crawlframe.sources.config import Identities
 from crawlframe.sources.inputs import read_table
@@ -16,6 +20,7 @@ from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.tables import Table
 from crawlframe.streaming.proxy import ProxyJob
 from tests.support import (
+    at,
     attempt,
     by_key,
     capture,
@@ -208,8 +213,127 @@ def test_outbound_requests_keep_saved_and_new_sessions(spark, any_dir, tmp_path,
             assert sent["user_agent"] is None
         elif saved["user_agent"]:
             assert sent["user_agent"] == saved["user_agent"]
+        elif agents.get(session):
+            assert sent["user_agent"] == agents[session]
         else:
             assert sent["user_agent"] in pools[asked["ua_type"]]
             pins = asked["sticky_ua"] and session not in sessions
-            pinned = agents.setdefault((session, asked["ua_type"]), pins and sent["user_agent"])
-            assert pinned in (False, sent["user_agent"])
+            agents.setdefault(session, pins and sent["user_agent"])
+
+
+def test_the_log_shows_the_agent_and_proxy_that_each_fetch_went_out_with(spark, any_dir, tmp_path):
+    jobs.outbound_requests(spark, any_dir, str(tmp_path))
+    jobs.request_log_write(spark, any_dir, str(tmp_path))
+    log, proxied = by_key(read_table(spark, str(tmp_path), "request_log")), 0
+    for rid, sent in by_key(Table(spark, f"{tmp_path}/fetches").read()).items():
+        session = json.loads(log[rid]["session_json"] or "{}")
+        if sent["user_agent"]:
+            assert json.loads(log[rid]["request_headers"])["User-Agent"] == [sent["user_agent"]]
+            assert session.get("UserAgent", "") in ("", sent["user_agent"])
+        if sent["proxy_url"] and session:
+            assert session["ProxyURL"] == sent["proxy_url"]
+            proxied += 1
+    assert proxied
+
+
+@pytest.mark.parametrize(
+    "serve", [jobs.serve_requests, partial(stream_serve_requests, with_sessions=True)]
+)
+def test_every_snapshot_holds_the_cookies_of_all_hosts(spark, tmp_path, serve):
+    steps = [
+        ("a", "x=1"), ("b", "x=2"), ("c", "y=3"), ("a", "x=; Max-Age=0"), ("b", "a=4"), ("c", "")
+    ]
+    data = write_tables(
+        tmp_path / "in",
+        raw_requests=[
+            capture(f"r{n}", n, SESSION, host=host, target=f"/{n}")
+            for n, (host, _) in enumerate(steps)
+        ],
+        fetch_results=[result(f"r{n}", n, cookie) for n, (_, cookie) in enumerate(steps)],
+    )
+    serve(spark, data, str(tmp_path))
+    log = read_table(spark, str(tmp_path), "request_log")
+    assert by_key(with_session(log, "rid"), value="cookies") == {
+        "r0": "a x=1",
+        "r1": "a x=1\nb x=2",
+        "r2": "a x=1\nb x=2\nc y=3",
+        "r3": "b x=2\nc y=3",
+        "r4": "b a=4\nb x=2\nc y=3",
+        "r5": "b a=4\nb x=2\nc y=3",
+    }
+
+
+def test_inspecting_the_written_log_shows_pages_and_whole_sessions(spark, messy_dir, small_slices):
+    found = by_key(jobs.serve_and_inspect(spark, messy_dir))
+    served = {}
+    for name in ("request_ingest", "request_options", "serve_requests"):
+        served = {
+            row["rid"]: served.get(row["rid"], {}) | row for row in stated_rows(messy_dir, name)
+        }
+    served = {rid: row for rid, row in served.items() if row["outcome"] != "intercepted"}
+    responses = {row["rid"]: row for row in stated_rows(messy_dir, "first_responses")}
+    assert found.keys() == served.keys()
+
+    sessions = {}
+    for rid, row in sorted(served.items(), key=lambda item: (item[1]["ts"], item[0])):
+        expected = (None, None, None)
+        if row["session_id"] and row["outcome"] != "hit":
+            first = (row["ts"], {}, found[rid]["proxy_host"])
+            created_at, jar, proxy = sessions.setdefault(
+                (row["instance"], row["session_id"]), first
+            )
+            if row["outcome"] == "fetched" and row["sticky_cookies"]:
+                apply_set_cookies(jar, row["host"], responses[rid]["response_headers"])
+            lines = sorted(f"{host} {name}={value}" for (host, name), value in jar.items())
+            expected = (created_at, "\n".join(lines), proxy)
+            assert proxy and "@" not in proxy
+        assert tuple(found[rid].values())[-3:] == expected
+        assert found[rid]["status_code"] == row["status_code"]
+
+    for instance in {row["instance"] for row in served.values()}:
+        rids = sorted((rid for rid in served if served[rid]["instance"] == instance), reverse=True)
+        pages = [rids[start : start + 100] for start in range(0, len(rids), 100)]
+        for number, page in enumerate(pages, start=1):
+            cursors = (page[0] if number > 1 else None, page[-1] if number < len(pages) else None)
+            assert {tuple(found[rid].values())[5:8] for rid in page} == {(number, *cursors)}
+
+
+def apply_set_cookies(jar, host, headers):
+    for header in headers or []:
+        pair, *attributes = (header["value"] or "").split(";")
+        name, equals, value = (part.strip(" ") for part in pair.partition("="))
+        if (header["name"] or "").lower() == "set-cookie" and name and equals:
+            jar[host, name] = value
+            if any(re.fullmatch(r"(?i) *max-age *= *(-\d+|0+) *", text) for text in attributes):
+                del jar[host, name]
+
+
+def test_user_agents_can_come_from_a_file_that_must_be_readable(spark, small_crawl, tmp_path):
+    (tmp_path / "agents.json").write_text('{"desktop": ["own/1"], "mobile": ["own/2"]}')
+    jobs.serve_requests(spark, small_crawl, str(tmp_path), agent_file=f"{tmp_path}/agents.json")
+    sent = by_key(read_table(spark, str(tmp_path), "request_log"), value="request_headers")
+    assert json.loads(sent["lost"]) == {"User-Agent": ["own/1"]}
+    for name, text in {
+        "cut": '{"desktop": [', "half": '{"desktop": ["a"]}', "absent": None
+    }.items():
+        if text:
+            (tmp_path / name).write_text(text)
+        with pytest.raises(ConfigError, match="unreadable"):
+            jobs.serve_requests(spark, small_crawl, agent_file=f"{tmp_path}/{name}")
+
+
+def test_a_session_that_left_the_store_starts_afresh(spark, small_crawl, tmp_path, monkeypatch):
+    jobs.serve_requests(spark, small_crawl, str(tmp_path))
+    expire = partial(
+        session_expiry, spark, "", store_dir=f"{tmp_path}/sessions", clock="2024-04-01T00:01:03Z"
+    )
+    with stopping(monkeypatch, "sessions"):
+        expire(idle_limit_s=59)
+    (kept,) = records(expire(idle_limit_s=60))
+    assert (kept["expired"], kept["last_rid"], kept["cookies"].count("=")) == (False, "cart", 3)
+    (dropped,) = records(expire(idle_limit_s=59))
+    assert (dropped["expired"], dropped["cookies"]) == (True, None)
+
+    later = write_tables(tmp_path / "later", raw_requests=[capture("z", 99, SESSION, target="/z")])
+    back = by_key(jobs.serve_and_inspect(spark, later, str(tmp_path)))["z"]
+    assert (back["created_at"], back["cookies"]) == (at(99), "")

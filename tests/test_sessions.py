@@ -7,10 +7,11 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframe.operators.proxy.browser_cookies import attach_browser_cookies, site_of
+from crawlframe.operators.proxy.browser_cookies import attach_browser_cookies, sites_of
 from crawlframe.operators.proxy.cookies import attach_cookies
 from crawlframe.plans.sessions import jobs
 from crawlframe.settings import ConfigError
+from crawlframe.sources.inputs import read_tables
 from crawlframe.sources.tables import Table
 from tests.support import (
     CONFIG_LINES,
@@ -153,7 +154,9 @@ def test_browser_rules_scope_cookies_by_domain_path_time_and_scheme(spark):
     ]
     results = [result("r0", 1, *received), result("r80", 81, "wide=; Domain=shop.co.uk; Max-Age=0")]
     attached = attach_browser_cookies(
-        frame(spark, "queued_requests", requests * 2), frame(spark, "fetch_results", results)
+        frame(spark, "queued_requests", requests * 2),
+        frame(spark, "fetch_results", results),
+        frame(spark, "public_suffixes", [{"entry": "co.uk"}]),
     )
     assert by_key(attached, value="cookie") == {f"r{time}": sent for time, _, sent in visits}
 
@@ -165,12 +168,39 @@ def test_a_site_is_its_public_suffix_and_one_label(spark):
         "10.0.0.1": "10.0.0.1",
         "a.b.c.ck": "b.c.ck",
         "a.www.ck": "www.ck",
+        "c.ck": "c.ck",
+        "z.y.in.any.zone": "y.in.any.zone",
+        "z.y.out.any.zone": "any.zone",
     }
-    hosts = frame(spark, "host string", [{"host": host} for host in sites])
-    found = hosts.withColumn("site", site_of(F.col("host"), ["*.ck", "!www.ck"]))
+    lines = ["*.CK\r", "!www.ck \tnote", "", "// b.example", " b.example", "in.*.zone", "*.ck"]
+    found = sites_of(
+        frame(spark, "host string", [{"host": host} for host in sites]),
+        frame(spark, "public_suffixes", [{"entry": line} for line in lines]),
+    )
     assert by_key(found, "host", "site") == sites
 
 
+def test_no_cookie_crosses_a_public_suffix_with_a_list_or_without(spark, tmp_path):
+    hosts = ["www.one.com.sg", "img.one.com.sg", "two.com.sg"]
+    requests = [
+        request(f"r{n}", n, session_id="s", host=host, url=f"http://{host}/")
+        for n, host in enumerate(hosts)
+    ]
+    results = [result("r0", 0, "leak=1; Domain=com.sg", "own=2; Domain=one.com.sg")]
+    data = write_tables(tmp_path / "in", browser_requests=requests, browser_results=results)
+    (tmp_path / "suffixes.dat").write_text("// Singapore\nsg\ncom.sg\n")
+    sent = jobs.browser_cookie_attach(spark, data, f"{tmp_path}/suffixes.dat")
+    assert by_key(sent, value="cookie") == {"r0": "", "r1": "own=2", "r2": ""}
+    tables = read_tables(spark, data, "browser_requests", "browser_results")
+    assert set(by_key(attach_browser_cookies(*tables, None), value="cookie").values()) == {""}
+
+
+def test_proxy_credentials_never_show_in_a_plan(spark, tmp_path, capsys):
+    data = write_tables(tmp_path / "in", queued_requests=[request("r")])
+    jobs.proxy_assign(spark, data).explain(extended=True)
+    assert "made-up" not in capsys.readouterr().out
+
+
 def test_a_browser_sends_only_cookies_that_the_session_received_earlier(spark, any_dir):
     requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
     received = {}

@@ -8,6 +8,7 @@ from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
 from crawlframe.operators.proxy.counters import COUNTERS
 from crawlframe.plans.live import jobs
 from crawlframe.session import configured
+from crawlframe.settings import StreamSettings
 from crawlframe.sources.config import load_identities
 from crawlframe.sources.inputs import read_files, stream_files
 from crawlframe.streaming import aggregates
@@ -106,10 +107,11 @@ def test_a_backfill_can_be_stopped_and_run_again(spark, tmp_path, monkeypatch):
     assert as_bag(records(deltas)) == as_bag(stated_rows(data, "stream_counter_deltas"))
 
 
-def test_a_large_backfill_keeps_its_state_on_disk(spark, tmp_path):
+def test_a_backfill_can_keep_its_state_on_disk(spark, tmp_path):
     data = write_tables(tmp_path / "in", request_log=[attempt(f"r{n}", n) for n in range(60)] * 2)
     deltas = LiveTable(spark, str(tmp_path), ["instance", "window_end"])
-    Backfill(spark, data, str(tmp_path), heap_state_bytes=0).in_any_order(
+    settings = StreamSettings(state_partitions=2, state_on_disk=True)
+    Backfill(spark, data, str(tmp_path), settings).in_any_order(
         "request_log", lambda log: deltas.follow(aggregates.counter_deltas(log))
     )
     assert as_bag(records(deltas.read())) == as_bag(stated_rows(data, "stream_counter_deltas"))
@@ -166,7 +168,7 @@ def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, mo
     ]
     writer = live.follow(requests.stream(), lambda: frame(spark, "fetch_results", answers))
     requests.deliver(request("new", 50, session_id="s"))
-    with stopping(monkeypatch, "cookies"):
+    with stopping(monkeypatch, "sessions"):
         drain(writer)
     for rid, seconds in (("late", 10), ("last", 60)):
         requests.deliver(request(rid, seconds, session_id="s", use_proxy=False))
