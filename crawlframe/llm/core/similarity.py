@@ -18,6 +18,7 @@ from crawlframe.functions.columns import or_else, sum_if
 from crawlframe.llm.core.arrays import column
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.operators.core.graphs import connected_components
+from crawlframe.operators.core.skew import Lookup
 
 LINKS = "id long, n_links long, leader long"
 
@@ -29,6 +30,11 @@ class Folded(NamedTuple):
     distinct: DataFrame
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join staged rows to a table that grows with the corpus, spreading hot keys by `id`."""
+    return Lookup(rows, [key]).join(rows, table, how, spread_by="id")
+
+
 def fold_copies(rows: DataFrame, content: Column) -> Folded:
     """Let the lowest `id` stand for all rows whose non-null `content` has the same SHA-256.
 
@@ -40,9 +46,7 @@ def fold_copies(rows: DataFrame, content: Column) -> Folded:
     groups = digests.groupBy("digest").agg(
         F.min("id").alias("representative"), F.count("*").alias("copies")
     )
-    members = attach(digests, stage(groups.where("copies > 1")), ["digest"], "id").withColumns(
-        {"representative": F.coalesce("representative", "id"), "copies": or_else("copies", 1)}
-    )
+    members = stage(join_spread(digests, groups, "digest"))
     chosen = members.where("id = representative").drop("representative")
     distinct = rows.join(chosen, ["id", "digest"]).dropDuplicates(["id", "digest"])
     return Folded(members.drop("digest"), stage(distinct.drop("digest")))
@@ -102,16 +106,16 @@ def close_links(members: DataFrame, comparable: DataFrame, links: DataFrame) ->
     links = stage(links)
     edges = links.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
     nodes = stage(connected_components(edges).withColumnRenamed("node", "id"))
-    lowest = stage(nodes.groupBy("component").agg(F.min("id").alias("component_id")))
+    lowest = nodes.groupBy("component").agg(F.min("id").alias("component_id"))
     found = (
-        comparable.join(attach(nodes, lowest, ["component"], "id").drop("component"), "id", "left")
+        comparable.join(join_spread(nodes, lowest, "component").drop("component"), "id", "left")
         .join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         .withColumns(
             {"component_id": F.coalesce("component_id", "id"), "n_links": or_else("n_links", 0)}
         )
     )
-    found = stage(found.withColumnRenamed("id", "representative"))
-    return attach(members, found, ["representative"], "id").withColumns(
+    found = found.withColumnRenamed("id", "representative")
+    return join_spread(members, found, "representative").withColumns(
         {
             "n_links": or_else(F.col("n_links") + F.col("copies") - 1, 0),
             "component_id": F.coalesce("component_id", "id"),

@@ -50,9 +50,10 @@ from crawlframe.llm.core.similarity import (
     close_links,
     fold_copies,
     in_tiles,
+    join_spread,
     summarise_links,
 )
-from crawlframe.llm.core.staging import attach, stage, staged
+from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.texts import WORD, sliced, split_words, total_bytes
 from crawlframe.settings import ConfigError
 
@@ -360,15 +361,15 @@ def _verification_units(entries: DataFrame) -> DataFrame:
     list, so they mostly land together and a text is sent a few times, not once per candidate.
     """
     lists = entries.groupBy("list").agg(F.min("id").alias("unit"), F.count("*").alias("length"))
-    asking = attach(entries.where("asks"), stage(lists), ["list"], "id")
+    asking = join_spread(entries.where("asks"), lists, "list")
     homes = stage(
         asking.groupBy("id").agg(
             F.min_by("unit", F.struct(-F.col("length"), "unit")).alias("unit"),
             F.collect_list("list").alias("lists"),
         )
     )
-    asked = stage(homes.select("unit", F.explode("lists").alias("list")).distinct())
-    answering = attach(entries.where("answers"), asked, ["list"], "id", "inner")
+    asked = homes.select("unit", F.explode("lists").alias("list")).distinct()
+    answering = join_spread(entries.where("answers"), asked, "list", "inner")
     roles = homes.select("unit", "id", F.lit(True).alias("asks")).unionByName(
         answering.select("unit", "id", F.lit(False).alias("asks"))
     )
