@@ -37,7 +37,7 @@ def _over_rules(function: str, rules: Sequence[Rule]) -> Column:
 
 def winning_rule(rules: Sequence[Rule]) -> Column:
     """The position of the first matching rule, or null. The rules must be in order of priority."""
-    return _over_rules("coalesce", rules)
+    return _over_rules("coalesce", rules) if rules else F.lit(None).cast("int")
 
 
 def stub_of(rules: Sequence[Rule]) -> Column:

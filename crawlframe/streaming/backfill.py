@@ -74,7 +74,8 @@ class Backfill:
         new = {n: _undelivered(inboxes[n], tables[n].drop(*without), version) for n in times}
         instants = new[leader].select(F.unix_micros(times[leader]).alias("at"))
         shares = [number / batches for number in range(1, batches)]
-        for end in [*map(int, instants.approxQuantile("at", shares, 0.03 / batches)), _END_OF_TIME]:
+        cuts = instants.approxQuantile("at", shares, 0.03 / batches) if shares else []
+        for end in [*map(int, cuts), _END_OF_TIME]:
             spans = (partial(_deliver, inboxes[n], new[n], times[n], version, end) for n in times)
             run_together(self.spark, *spans)
             streams = (stream_files(self.spark, inboxes[n].folder.path, n) for n in times)
