@@ -77,9 +77,11 @@ def _parameters(job: Callable[..., DataFrame], arguments: argparse.Namespace) ->
     return given
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job, and write its result to `<output>/result` or show it."""
-    jobs = all_jobs()
+def main(
+    argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None
+) -> None:
+    """Run one of the jobs, and write its result to `<output>/result` or show it."""
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]

@@ -17,9 +17,7 @@ from crawlframe.functions.markup import Element, parse_html
 from crawlframe.functions.selectors import Field, Selector
 from crawlframe.keys import PAGE_ORDER
 from crawlframe.operators.core.versions import newest
-from crawlframe.sources.folders import input_bytes
-
-_BYTES_PER_CORE = 16 * 2**20
+from crawlframe.sources.folders import on_all_cores
 
 
 def current_pages(pages: DataFrame, *details: str | Column) -> DataFrame:
@@ -78,15 +76,7 @@ def map_pages(
             yield pa.record_batch([*repeated.columns, *added], [*kept.names, "pos", *found.names])
 
     result = StructType([*kept, *StructType.fromDDL("pos int"), *found])
-    return _on_all_cores(pages).mapInArrow(read_batches, result)
-
-
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so a table of a few splits is worth spreading out."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or input_bytes(pages) > cores * _BYTES_PER_CORE:
-        return pages
-    return pages.repartition(cores)
+    return on_all_cores(pages).mapInArrow(read_batches, result)
 
 
 def extract_records(

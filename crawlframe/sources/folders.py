@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FILES_WORTH_MEASURING = 64
+_BYTES_PER_CORE = 16 * 2**20
 
 
 class Folder:
@@ -72,6 +73,14 @@ def input_bytes(rows: DataFrame) -> float:
     return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread out a table of a few splits, for work that costs far more than reading it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or input_bytes(rows) > cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the largest table that rows are read from, as Spark's listing has it."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
