@@ -4,8 +4,12 @@ A site's template is what its pages repeat. The token streams of a host's pages
 and their suffixes sorted; neighbours with a long common prefix on enough different pages mark
 boilerplate, and the blocks that it covers are removed. The unique runs remain.
 
+A host too large for one task is dealt into shards, each with its own suffix array. What is frequent
+in the whole host is frequent in at least one shard, so counting every shard's finds in all the
+others misses nothing (Savasere, Omiecinski and Navathe, 1995).
+
 Repetition cannot reveal reader comments or an advert that changes with every page, so markup is
-checked afterwards: of the unique runs, those stay that stand in the page's content zone.
+checked afterwards: of the unique runs, those stay that stand where the page has its content.
 """
 
 from __future__ import annotations
@@ -17,15 +21,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import or_else
 from crawlframe.functions.urls import host_of
 from crawlframe.llm.core.arrays import (
+    GOLDEN,
+    KeyTable,
     bounds_of,
+    column,
     list_array,
     list_values,
+    mix,
     owners,
     part_sums,
     ranges,
@@ -37,6 +45,14 @@ from crawlframe.llm.core.texts import readable, sliced, split_words
 from crawlframe.llm.page_blocks import ARTICLE, BODY, FURNITURE, MAIN, visible_blocks
 from crawlframe.settings import ConfigError
 
+_MIN_SHARD_PAGES = 100
+# The name under which a host's pages as such are counted.
+_ANY_PAGE = 0
+
+_BLOCKS = """page_id long, url string, host long, shards long, shard long, lines string,
+    zone array<tinyint>, is_title array<tinyint>, box array<array<int>>"""
+_BYTES, _RANGES = pa.list_(pa.int8()), pa.list_(pa.list_(pa.int32()))
+_REPEATS = "host long, shards long, substring long"
 _RESULT = """page_id long, url string, text string, n_blocks long, n_repeated_blocks long,
     n_furniture_blocks long"""
 
@@ -65,12 +81,11 @@ def extract_main_text(
     """The main `text` of each (page_id, url, html) row: its kept blocks, joined by one space.
 
     Also counts the page's blocks, those removed as repeats, and those then removed by their markup.
-    A host with more than `shard_bytes` of HTML is dealt at random into shards of that size, each
-    with its own suffix array; a template is as frequent in each of them as in the whole host.
+    One suffix array covers about `shard_bytes` of HTML, or a hundred pages if that is more.
 
     Null HTML gives an empty text. Pages without a host are compared with no others. Pages with the
-    same visible text count as one, so copies do not erase each other. Every row gets a result,
-    whatever its page_id; other columns are ignored, and no rows give no rows.
+    same visible text count once per shard, so copies do not erase each other. Every row gets a
+    result, whatever its page_id; other columns are ignored, and no rows give no rows.
     """
     if boilerplate.min_tokens < 1 or min(
         boilerplate.min_pages, boilerplate.min_pages_in_article
@@ -84,99 +99,185 @@ def extract_main_text(
         draw.alias("draw"),
         F.when(host_of("url") != "", F.xxhash64(host_of("url"))).otherwise(draw).alias("host"),
     )
-    shards = F.ceil(F.sum(or_else(F.octet_length("text"), 0) + 100) / shard_bytes)
+    by_size = F.ceil(F.sum(or_else(F.octet_length("text"), 0) + 100) / shard_bytes)
+    shards = F.least(by_size, F.floor(F.count("*") / _MIN_SHARD_PAGES))
     large = stage(rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
     sharded = attach(rows, large, ["host"], "draw").select(
         "page_id",
         "url",
         "host",
+        or_else("shards", 1).alias("shards"),
         F.pmod("draw", or_else("shards", 1)).alias("shard"),
         readable("text").alias("text"),
     )
-    blocks = sharded.mapInArrow(
-        _read_blocks,
-        "page_id long, url string, host long, shard long, lines string, zones array<tinyint>",
+    # All three steps read the same shuffle, so a page is parsed and sent once.
+    blocks = sharded.mapInArrow(_read_blocks, _BLOCKS).groupBy("host", "shard")
+
+    def for_each_shard(table: DataFrame) -> GroupedData:
+        numbers = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        return table.withColumn("shard", numbers).groupBy("host", "shard")
+
+    repeats = blocks.applyInArrow(lambda shard: _find_repeats(shard, boilerplate), _REPEATS)
+    counts = blocks.cogroup(for_each_shard(repeats.distinct())).applyInArrow(
+        lambda shard, repeats: _count_pages(shard, repeats, boilerplate), f"{_REPEATS}, pages long"
     )
-    return blocks.groupBy("host", "shard").applyInArrow(
-        lambda shard: _extract(shard, boilerplate), _RESULT
+    totals = counts.groupBy(repeats.columns).agg(F.sum("pages").alias("pages"))
+    return blocks.cogroup(for_each_shard(totals)).applyInArrow(
+        lambda shard, totals: _extract(shard, totals, boilerplate), _RESULT
     )
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's HTML, before the shuffle, by one line and one zone per block."""
+    """Replace each page's HTML, before the shuffle, by one line and a few facts per block."""
     for rows in sliced(batches):
         pages = [visible_blocks(html) for html in rows["text"].to_pylist()]
-        lines = pa.array(["\n".join(text for text, _ in blocks) for blocks in pages])
-        zones = pa.array([[zone for _, zone in blocks] for blocks in pages], pa.list_(pa.int8()))
-        yield rows.drop_columns("text").append_column("lines", lines).append_column("zones", zones)
+        lines = pa.array(["\n".join(block.text for block in blocks) for blocks in pages])
+        facts = {
+            "zone": pa.array([[block.zone for block in blocks] for blocks in pages], _BYTES),
+            "is_title": pa.array([[int(b.is_title) for b in blocks] for blocks in pages], _BYTES),
+            "box": pa.array([[block.box for block in blocks] for blocks in pages], _RANGES),
+        }
+        kept = rows.drop_columns("text")
+        yield pa.record_batch(dict(zip(kept.column_names, kept.columns), lines=lines, **facts))
 
 
-def _extract(shard: pa.Table, rule: Boilerplate) -> pa.Table:
-    lines = shard["lines"].combine_chunks()
-    zones, block_counts = list_values(shard["zones"])
-    blocks = pc.split_pattern(lines.filter(block_counts > 0), "\n").flatten()
-    page = owners(block_counts)
-    versions = lines.dictionary_encode().indices.to_numpy().astype(np.int64)[page]
-    pages = len(tally(versions)[0])
+class _Stream:
+    """The tokens of a shard's pages end to end, and its substrings of one `length`.
 
-    sizes, spread = _token_spread(blocks, page, versions, rule.min_tokens)
-    bars = np.where(
-        zones == ARTICLE,
-        max(rule.min_pages_in_article, math.ceil(rule.min_share_in_article * pages)),
-        max(rule.min_pages, math.ceil(rule.min_share * pages)),
-    )
-    repeated = part_sums(spread >= np.repeat(bars, sizes), sizes) >= rule.min_coverage * sizes
+    For each block, `page` and `sizes` tell its page and number of tokens. For each token, `version`
+    numbers its page among the different ones, and `is_whole` tells whether the substring that
+    starts there stays within the page.
+    """
 
-    def tokens(chosen: np.ndarray) -> np.ndarray:
-        """For each block, the size of the chosen blocks of its page."""
-        return part_sums(sizes * chosen, block_counts)[page]
+    def __init__(self, shard: pa.Table, length: int) -> None:
+        lines = shard["lines"].combine_chunks()
+        self.zones, self.block_counts = list_values(shard["zone"])
+        self.blocks = pc.split_pattern(lines.filter(self.block_counts > 0), "\n").flatten()
+        self.length, self.page = length, owners(self.block_counts)
+        self.words = split_words(self.blocks)
+        self.sizes = self.words.counts + 2
 
-    # An article that is mostly repeats is a near copy of other pages, and not their template.
-    in_article = zones == ARTICLE
-    repeated &= ~in_article | (2 * tokens(in_article & repeated) <= tokens(in_article))
-    # Likewise a page that would lose everything keeps what the fewest other pages have.
-    least = np.where(zones > FURNITURE, part_sums(spread, sizes) // sizes, pages + 1)
-    lowest = np.full(len(shard), pages)
-    np.minimum.at(lowest, page, least)
-    repeated &= (tokens(~repeated & (zones > FURNITURE)) > 0) | (2 * least > lowest[page] + pages)
+        versions = lines.dictionary_encode().indices.to_numpy().astype(np.int64)
+        page_sizes = part_sums(self.sizes, self.block_counts)
+        self.different_pages = len(tally(versions[page_sizes > 0])[0])
+        self.version = np.repeat(versions, page_sizes)
+        self.is_whole = ranges(length - page_sizes, page_sizes) <= 0
 
-    # The content zone is the innermost one that holds a fair part of the page's unique text.
-    content, unique = np.full(len(zones), BODY), tokens(~repeated & (zones >= BODY))
-    for zone in (MAIN, ARTICLE):
-        content[10 * tokens(~repeated & (zones >= zone)) > unique] = zone
-    kept = ~repeated & (zones >= content)
+    def tokens(self, words: np.ndarray) -> np.ndarray:
+        """A value for each word, with a 1 at the start and end of each block."""
+        tokens = np.ones(len(self.version), words.dtype)
+        tokens[ranges(bounds_of(self.sizes)[:-1] + 1, self.words.counts)] += words
+        return tokens
+
+    def page_tokens(self, chosen: np.ndarray) -> np.ndarray:
+        """For each block, the number of tokens in the chosen blocks of its page."""
+        return part_sums(self.sizes * chosen, self.block_counts)[self.page]
+
+    def names(self) -> np.ndarray:
+        """A 64-bit hash of each substring, by which other shards know it."""
+        tokens = np.pad(self.tokens(self.words.hashes()), (0, self.length))
+        names = np.zeros(len(self.version), np.uint64)
+        for step in range(self.length):
+            names *= GOLDEN
+            names += tokens[step : step + len(names)]
+        return mix(names)
+
+    def count_pages(self, starts: np.ndarray, substring: np.ndarray, total: int) -> np.ndarray:
+        """On how many different pages each of some numbered substrings occurs."""
+        sightings = tally((substring << 32 | self.version[starts])[self.is_whole[starts]])[0]
+        return np.bincount(sightings >> 32, minlength=total)
+
+
+def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+    count = len(columns["substring"]) if len(shard) else 0
+    keys = {name: shard[name].take(np.zeros(count, int)) for name in ("host", "shards")}
+    return pa.table(keys | {name: values[:count] for name, values in columns.items()})
+
+
+def _find_repeats(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The substrings that are frequent enough in one shard to be boilerplate of its host."""
+    stream = _Stream(shard, rule.min_tokens)
+    order, heads = suffix_array(stream.tokens(stream.words.numbers()), rule.min_tokens)
+    pages = stream.count_pages(order, np.cumsum(heads) - 1, heads.sum())
+    share = min(rule.min_share, rule.min_share_in_article)
+    needed = max(share * stream.different_pages, 2 if shard["shards"][0].as_py() == 1 else 1)
+    return _of_host(shard, substring=stream.names()[order[heads][pages >= needed]].view(np.int64))
+
+
+def _count_pages(shard: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The number of one shard's different pages that have each repeat, and of all of them."""
+    stream, names = _Stream(shard, rule.min_tokens), column(repeats, "substring")
+    numbers = KeyTable(names, np.arange(1, len(names) + 1))[stream.names()]
+    starts = np.flatnonzero(numbers)
+    pages = stream.count_pages(starts, numbers[starts], len(names) + 1)
+    pages[0], names = stream.different_pages, np.insert(names, 0, _ANY_PAGE)
+    return _of_host(shard, substring=names[pages > 0], pages=pages[pages > 0])
+
+
+def _extract(shard: pa.Table, totals: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The results for one shard, given on how many pages of the host each repeat occurs."""
+    stream = _Stream(shard, rule.min_tokens)
+    repeated = _repeated_blocks(stream, totals, rule)
+    kept = _in_content(shard, stream, ~repeated)
+    texts = list_array(stream.blocks.filter(kept), part_sums(kept, stream.block_counts))
     return pa.table(
         {
             "page_id": shard["page_id"],
             "url": shard["url"],
-            "text": pc.binary_join(
-                list_array(blocks.filter(kept), part_sums(kept, block_counts)), " "
-            ),
-            "n_blocks": block_counts.astype(np.int64),
-            "n_repeated_blocks": part_sums(repeated, block_counts),
-            "n_furniture_blocks": part_sums(~repeated & ~kept, block_counts),
+            "text": pc.binary_join(texts, " "),
+            "n_blocks": stream.block_counts.astype(np.int64),
+            "n_repeated_blocks": part_sums(repeated, stream.block_counts),
+            "n_furniture_blocks": part_sums(~repeated & ~kept, stream.block_counts),
         }
     )
 
 
-def _token_spread(
-    blocks: pa.Array, page: np.ndarray, version: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens in each block, and for each token the most pages that share a substring
-    of this `length` around it. Pages of one `version` count once.
+def _repeated_blocks(stream: _Stream, totals: pa.Table, rule: Boilerplate) -> np.ndarray:
+    """Mark the blocks that the host's boilerplate covers."""
+    names, counts = column(totals, "substring"), column(totals, "pages")
+    pages, sizes = counts[names == _ANY_PAGE].sum(), stream.sizes
+    in_article, unmarked = stream.zones == ARTICLE, stream.zones > FURNITURE
+
+    # A token's spread is the most pages that share any substring around it.
+    sharing = KeyTable(names, counts)[stream.names()] * stream.is_whole
+    starts, spread = np.flatnonzero(sharing), np.ones(len(sharing), np.int64)
+    for step in range(rule.min_tokens):
+        spread[starts + step] = np.maximum(spread[starts + step], sharing[starts])
+    bars = np.where(
+        in_article,
+        max(rule.min_pages_in_article, math.ceil(rule.min_share_in_article * pages)),
+        max(rule.min_pages, math.ceil(rule.min_share * pages)),
+    )
+    repeated = part_sums(spread >= np.repeat(bars, sizes), sizes) >= rule.min_coverage * sizes
+
+    # An article that is mostly repeats is a near copy of other pages, and not their template.
+    is_copy = 2 * stream.page_tokens(in_article & repeated) > stream.page_tokens(in_article)
+    repeated &= ~(in_article & is_copy)
+    # Likewise a page that would lose everything keeps what the fewest other pages have.
+    least = np.where(unmarked, part_sums(spread, sizes) // sizes, pages + 1)
+    lowest = np.full(len(stream.block_counts), pages)
+    np.minimum.at(lowest, stream.page, least)
+    has_own = stream.page_tokens(~repeated & unmarked) > 0
+    return repeated & (has_own | (2 * least > lowest[stream.page] + pages))
+
+
+def _in_content(shard: pa.Table, stream: _Stream, unique: np.ndarray) -> np.ndarray:
+    """Mark the unique blocks that stand where their page has its content.
+
+    That is the innermost zone with a fair part of the unique text. Short of a declared article, it
+    narrows to the title and to one box, if that box by itself has most of the text.
     """
-    words = split_words(blocks)
-    sizes = words.counts + 2
-    tokens = np.ones(sizes.sum(), np.int64)
-    tokens[ranges(bounds_of(sizes)[:-1] + 1, words.counts)] += words.numbers()
-    order, heads = suffix_array(tokens, length)
-
-    page_ends = np.cumsum(np.bincount(page, sizes)).astype(np.int64)
-    is_inside = (np.arange(len(tokens)) + length <= np.repeat(page_ends[page], sizes))[order]
-    shared = np.flatnonzero(is_inside & ~(heads & np.roll(heads, -1)))
-    starts, substring = order[shared], np.cumsum(heads)[shared]
-    sightings = tally(substring << 32 | np.repeat(version, sizes)[starts])[0]
-    pages, spread = np.bincount(sightings >> 32)[substring], np.ones(len(tokens), np.int64)
-    for step in range(length):
-        spread[starts + step] = np.maximum(spread[starts + step], pages)
-    return sizes, spread
+    content = np.full(len(unique), BODY)
+    total = stream.page_tokens(unique & (stream.zones >= BODY))
+    for zone in (MAIN, ARTICLE):
+        content[10 * stream.page_tokens(unique & (stream.zones >= zone)) > total] = zone
+    kept = unique & (stream.zones >= content)
+
+    spans = pc.list_flatten(shard["box"], recursive=True).to_numpy().reshape(-1, 2)
+    first, end = spans.T + bounds_of(stream.block_counts)[stream.page]
+    _, sample, box = np.unique(first << 32 | end, return_index=True, return_inverse=True)
+    main = sample[2 * np.bincount(box, stream.sizes * kept) > stream.page_tokens(kept)[sample]]
+    main = main[content[main] < ARTICLE]
+    outside = np.isin(stream.page, stream.page[main]) & (list_values(shard["is_title"])[0] == 0)
+    outside[ranges(first[main], end[main] - first[main])] = False
+    return kept & ~outside

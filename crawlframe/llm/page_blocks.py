@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from typing import NamedTuple
 
 from crawlframe.functions.markup import Element, parse_html
 
@@ -36,23 +38,37 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def visible_blocks(html: str) -> list[tuple[str, int]]:
-    """The page's blocks in order, each as its text with single spaces and its zone."""
+class Block(NamedTuple):
+    """A stretch of `text` with single spaces, and where it stands.
+
+    `box` is the range of block numbers in the innermost container that is the only one of its kind
+    among its siblings. Such a container sets a part of the page apart, unlike one of many sections.
+    """
+
+    text: str
+    zone: int
+    is_title: bool
+    box: list[int]
+
+
+def visible_blocks(html: str) -> list[Block]:
+    """The page's blocks in order."""
     document = parse_html(html)
     blocks, pieces, linked = [], [], 0
-    frames = _page_frames(document)
+    frames, boxes = _page_frames(document), _boxes(document)
 
-    def end_block(zone: int) -> None:
+    def end_block(element: Element, zone: int, box: list[int]) -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            is_menu = zone < ARTICLE and linked > 0.8 * (len(text) - text.count(" "))
-            blocks.append((text, FURNITURE if is_menu else zone))
+            is_title = element.tag == "h1"
+            is_menu = zone < ARTICLE and not is_title and linked > 0.8 * len(text.replace(" ", ""))
+            blocks.append(Block(text, FURNITURE if is_menu else zone, is_title, box))
         pieces.clear()
         linked = 0
 
-    stack = [(iter(document.children), BODY, False, True)]
+    stack = [(document, iter(document.children), BODY, [0], False, True)]
     while stack:
-        children, zone, in_link, is_block = stack[-1]
+        element, children, zone, box, in_link, is_block = stack[-1]
         for node in children:
             if isinstance(node, str):
                 pieces.append(node)
@@ -63,16 +79,34 @@ def visible_blocks(html: str) -> list[tuple[str, int]]:
                 inner = _zone(node, zone, frames)
                 starts_block = node.tag not in _INLINE or inner != zone
                 if starts_block and pieces:
-                    end_block(zone)
-                stack.append((iter(node.children), inner, in_link or node.tag == "a", starts_block))
+                    end_block(element, zone, box)
+                state = [len(blocks)] if node in boxes else box, in_link or node.tag == "a"
+                stack.append((node, iter(node.children), inner, *state, starts_block))
                 break
         else:
             if is_block and pieces:
-                end_block(zone)
+                end_block(element, zone, box)
+            if element in boxes:
+                box.append(len(blocks))
             stack.pop()
     return blocks
 
 
+def _boxes(document: Element) -> set[Element]:
+    kinds = {
+        element: (element.parent, tag, element.attribute("class") or _id_stem(element))
+        for tag in ("div", "section")
+        for element in document.descendants(tag)
+    }
+    counts = Counter(kinds.values())
+    return {document, *(element for element, kind in kinds.items() if counts[kind] == 1)}
+
+
+def _id_stem(element: Element) -> str:
+    """What a container's id says of its kind. Sections take theirs from their headings."""
+    return (element.attribute("id") or "").rstrip("0123456789") if element.tag == "div" else ""
+
+
 def _page_frames(document: Element) -> set[Element]:
     """The elements around both the title and most of the paragraphs, whatever they are named.
 

@@ -38,12 +38,25 @@ def test_a_template_that_no_markup_gives_away_is_found_by_repetition(
     spark, as_if_large, shard_bytes
 ):
     chance = random.Random(1)
-    texts = [prose(chance, chance.randint(3, 60)) for _ in range(120)]
+    texts = [prose(chance, chance.randint(3, 60)) for _ in range(320)]
     texts[0] = f"{prose(chance, 30)} {NOTICE} {prose(chance, 30)}"
     bodies = [unmarked(text, number) for number, text in enumerate(texts)]
     assert texts_of(spark, bodies, shard_bytes=shard_bytes) == texts
 
 
+def test_a_repeat_is_counted_across_all_shards_of_its_host(spark, capsys):
+    chance = random.Random(4)
+    texts = [prose(chance, 20) for _ in range(1_000)]
+    # Two in a hundred pages make a repeat boilerplate: the notice has just enough, the imprint not.
+    extras = [NOTICE] * 20 + [IMPRINT] * 19 + [""] * 961
+    bodies = [f"<p>{text}<p>{extra}" for text, extra in zip(texts, extras)]
+    found = extract_main_text(pages(spark, bodies), shard_bytes=1)
+    texts[20:39] = [f"{text} {IMPRINT}" for text in texts[20:39]]
+    assert {row.page_id: row.text for row in found.collect()} == dict(enumerate(texts))
+    found.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("_read_blocks") == 1
+
+
 def test_only_other_pages_of_the_same_host_count(spark):
     texts = [prose(random.Random(seed), 20) for seed in range(5)]
     bodies = [f"<p>{NOTICE}<p>{text}<p>{NOTICE}" for text in texts]
@@ -88,6 +101,14 @@ def test_markup_removes_what_is_unique_but_not_the_article(spark):
     assert found == ["The title One bold & é line. a b # kept"] * 3
 
 
+def test_without_telling_names_the_box_with_most_unique_text_is_the_article(spark):
+    one, two, remark = (prose(random.Random(words), words) for words in (90, 20, 15))
+    body = f"""<div class=x1><h1><a href=/>Title</a></h1>{remark}</div><div class=x2>
+        <section id=a><p>{one}</section><section id=b><div class=x3>{two}</div></section></div>
+        <div class=x4><div class=x5><p>{remark}</div><div class=x5><p>{remark}</div></div>"""
+    assert texts_of(spark, [body]) == [f"Title {one} {two}"]
+
+
 def test_odd_pages(spark):
     long = prose(random.Random(3), 200_000)
     bodies = [None, "", "<", "<p", "plain", "plain", "<div>" * 5_000 + "deep", f"<p>{long}"]
