@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.cli import main
 from crawlframe.llm.core.staging import staged
 from crawlframe.llm.jaccard_join import drop_near_duplicates
-from crawlframe.llm.language_id import fit_language_model, identify_language
+from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.mixing import mix_sources
 from crawlframe.llm.queries import TRAINING_MIX, place_documents, read_corpus
 from crawlframe.llm.substring_dedup import remove_repeated_passages
@@ -25,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows with a null `lang` are judged like any others, and repeated rows all stay.
     """
-    judged = identify_language(docs.select(COLUMNS), fit_language_model(docs))
+    judged = identify_language(docs.select(COLUMNS), fit_languages(docs))
     return judged.where(~F.col("lang_rejected")).select(COLUMNS)
 
 
@@ -71,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = staged(lambda rows, step=function: step(spark, rows, sf_dir))(docs)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

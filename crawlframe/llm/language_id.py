@@ -46,7 +46,7 @@ _RADIUS_QUANTILE = 0.8
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageCentroids:
     """Unit `centroids` as columns, each with its language and `radius`, and the `idf` weights."""
 
     languages: list[str]
@@ -55,9 +55,9 @@ class LanguageModel:
     idf: np.ndarray
 
 
-def fit_language_model(
+def fit_languages(
     docs: DataFrame, centroids_per_language: int = 4, max_rows_per_language: int = 1_000
-) -> LanguageModel:
+) -> LanguageCentroids:
     """Learn from the (text, lang) rows that have a language and a letter.
 
     At most `max_rows_per_language` different texts of each language are used, drawn by hash, each
@@ -87,10 +87,12 @@ def fit_language_model(
         )
         fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
     centroids = list_values(fitted["centroid"])[0].reshape(-1, 1 << _BITS).T.copy()
-    return LanguageModel(fitted["lang"].to_pylist(), centroids, column(fitted, "radius"), idf)
+    return LanguageCentroids(fitted["lang"].to_pylist(), centroids, column(fitted, "radius"), idf)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, tolerance: float = 5.0) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageCentroids, tolerance: float = 5.0
+) -> DataFrame:
     """Add `lang_pred`, `lang_score` and `lang_rejected`, replacing any columns of those names.
 
     They tell the language of the centroid nearest to the whole `text`, the cosine from 0 to 1, and
@@ -193,7 +195,7 @@ def _fit_language(examples: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
     )
 
 
-def _classify(texts: pa.Array, model: LanguageModel, tolerance: float) -> pa.StructArray:
+def _classify(texts: pa.Array, model: LanguageCentroids, tolerance: float) -> pa.StructArray:
     """The verdict on each text; null for a null text or a model without languages."""
     names = ["lang_pred", "lang_score", "lang_rejected"]
     if not model.languages:

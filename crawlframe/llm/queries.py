@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crawlframe.llm.core.staging import stage
 from crawlframe.llm.embedding_dedup import near_duplicate_vectors
 from crawlframe.llm.jaccard_join import jaccard_groups
-from crawlframe.llm.language_id import fit_language_model, identify_language
+from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.language_model import fit_ngram_model, score_texts
 from crawlframe.llm.main_text import extract_main_text
 from crawlframe.llm.mixing import Mix, Source, plan_mix
@@ -26,6 +26,7 @@ from crawlframe.llm.substring_dedup import cut_repeated_passages
 from crawlframe.llm.tokenizing import token_pieces
 from crawlframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from crawlframe.settings import ConfigError
+from crawlframe.sources.folders import input_file_count, on_all_cores
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -47,7 +48,9 @@ TRAINING_MIX = Mix(rotating_weights, budget=1.0, max_epochs=3.0)
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    # A lone small file is often one row group, which Spark would leave to one task.
+    return on_all_cores(rows) if input_file_count(rows) == 1 else rows
 
 
 def stated_sql(name: str) -> str:
@@ -118,7 +121,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a fifth of the labels out for evaluation."""
     docs, held_out = read_corpus(spark, data_dir), _held_out(5, 0)
-    return identify_language(docs, fit_language_model(docs.where(~held_out))).select(
+    return identify_language(docs, fit_languages(docs.where(~held_out))).select(
         "doc_id",
         held_out,
         "lang_pred",

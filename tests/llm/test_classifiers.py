@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.llm import queries
-from crawlframe.llm.language_id import fit_language_model, identify_language
+from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import by_key, frame, records
@@ -73,29 +73,29 @@ def test_toxicity_on_held_out_documents(spark, data_dir, stored_labels):
 
 
 @pytest.fixture(scope="module")
-def language_model(spark):
+def centroids(spark):
     chance = random.Random(3)
     kinds = chance.choices(list(SYLLABLES), k=150)
     texts = [prose(chance, chance.randint(5, 200), SYLLABLES[kind]) for kind in kinds]
     languages = [kind[:4] for kind in kinds]
     docs = documents(spark, [*texts, None, "123", "abc"], lang=[*languages, "none", "none", None])
-    return fit_language_model(with_clashing_columns(docs), max_rows_per_language=60)
+    return fit_languages(with_clashing_columns(docs), max_rows_per_language=60)
 
 
-def test_a_language_with_two_scripts_has_a_centroid_near_each(spark, language_model):
+def test_a_language_with_two_scripts_has_a_centroid_near_each(spark, centroids):
     chance = random.Random(4)
     texts = [prose(chance, words, SYLLABLES[kind]) for words in (30, 100_000) for kind in SYLLABLES]
-    found = by_key(identify_language(documents(spark, texts), language_model), "doc_id")
+    found = by_key(identify_language(documents(spark, texts), centroids), "doc_id")
     assert [found[n]["lang_pred"] for n in range(6)] == ["soft", "hard", "hard"] * 2
     assert all(row["lang_score"] > 0.9 and not row["lang_rejected"] for row in found.values())
 
 
 def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(
-    spark, language_model
+    spark, centroids
 ):
     texts = [*ODD_TEXTS, prose(random.Random(5), 80, ("wy", "fe", "qi", "la", "zz"))]
     docs = with_clashing_columns(documents(spark, texts * 2, doc_id=[None] * 2 * len(texts)))
-    found = records(identify_language(docs.withColumn("lang_score", F.lit("old")), language_model))
+    found = records(identify_language(docs.withColumn("lang_score", F.lit("old")), centroids))
     assert len(found) == 2 * len(texts)
     for row in found:
         has_letter = any(map(str.isalpha, row["text"] or ""))
@@ -104,7 +104,7 @@ def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(
 
 
 def test_without_examples_no_language_is_known(spark):
-    model = fit_language_model(documents(spark, []))
+    model = fit_languages(documents(spark, []))
     assert by_key(
         identify_language(documents(spark, ["abc"]), model), "doc_id", "lang_pred"
     ) == {0: "und"}
