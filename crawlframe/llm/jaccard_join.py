@@ -57,9 +57,13 @@ from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.texts import WORD, sliced, split_words, total_bytes
 from crawlframe.settings import ConfigError
 
-# The lengths of at most this many lists are broadcast as costs; shorter lists count as free.
+# The lengths of at most this many lists are broadcast as costs.
 _MAX_COSTED_LISTS = 1 << 20
 _MIN_COSTED_LENGTH = 8
+# The price of meeting one entry, and that of a probe by the items in its segment. Unrelated sets
+# meet in the lists of empty segments, even where these are too short for their length to be known.
+_ENTRY_PRICE = 64
+_PROBE_PRICES = np.array([_MIN_COSTED_LENGTH * _ENTRY_PRICE, 8, 4, 2, 1])
 # The entries of a list of this length are spread over all buckets.
 _CROWDED_LENGTH = 200
 # The size of the bit set that tells which lists are probed.
@@ -212,12 +216,15 @@ class _Scheme:
         distance = (sets.sizes + partner) * (self.whole - self.shared) // (self.whole + self.shared)
         needed = np.where(partner * self.whole >= sets.sizes * self.shared, distance + 1, 0)
 
-        first = costs[segments.whole]
-        second = costs[_neighbourhood(segments.whole)] + 1
-        second += part_sums(costs[segments.shortened] + 1, segments.sizes)
-        prices = np.stack([first, np.maximum(first, second)], axis=1) + (
-            segments.owner << 44
-        )[:, None]
+        def price(lists: np.ndarray, items: np.ndarray) -> np.ndarray:
+            return _ENTRY_PRICE * costs[lists] + _PROBE_PRICES.take(items, mode="clip")
+
+        sizes = segments.sizes
+        first = price(segments.whole, sizes)
+        second = price(_neighbourhood(segments.whole), sizes)
+        second += part_sums(price(segments.shortened, np.repeat(sizes - 1, sizes)), sizes)
+        prices = np.stack([first, np.maximum(first, second)], axis=1)
+        prices += (segments.owner << 50)[:, None]
         offered = bounds_of(2 * np.bincount(segments.owner))[:-1]
         bought = np.argsort(prices.ravel(), kind="stable")[ranges(offered, needed)]
         return np.bincount(bought >> 1, minlength=len(first))
