@@ -73,11 +73,14 @@ _PLACE = [("doc", "i8"), ("checksum", "u4"), ("start", "i4"), ("count", "u1")]
 _MARK = np.dtype([*_PLACE, ("source", "i4")])
 
 
-def cut_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, min_bytes: int = 50, whole_characters: bool = False
+) -> DataFrame:
     """Cut from (doc_id, text) rows every string of `min_bytes` that a lower doc_id also has.
 
     Adds `removed`, the maximal (start, length) runs of UTF-8 bytes that such strings cover, and
     `kept_bytes`, the rest of the text. Strings are judged on the input and never span documents.
+    With `whole_characters`, a character that is covered in part goes as a whole.
 
     A null text is empty. A text loses nothing for repeating itself or a row with the same doc_id,
     and rows without a doc_id take no part. Every input row is returned with its other columns, of
@@ -91,7 +94,8 @@ def cut_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     @F.arrow_udf("removed array<struct<start: long, length: long>>, kept_bytes binary")
     def cut(text: pa.Array, records: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(text[at], records[at], min_bytes) for at in slices(text)])
+        parts = (_cut(text[at], records[at], min_bytes, whole_characters) for at in slices(text))
+        return pa.concat_arrays(list(parts))
 
     rows = docs.select(F.struct("*").alias("row"))
     marked = rows.join(marks, rows["row.doc_id"] == marks["doc"], "left")
@@ -109,20 +113,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     out; those that had none stay as they are.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        texts = [
-            None if data is None else data.decode(errors="ignore") for data in kept.to_pylist()
-        ]
-        return pa.array(texts, pa.string())
-
-    kept = F.col("kept_bytes").cast("string")
-    mended = whole_characters(F.when(~F.is_valid_utf8(kept), F.col("kept_bytes")))
-    text = F.when(F.col("text").isNotNull(), F.coalesce(mended, kept))
-    left = cut_repeated_passages(rows, min_bytes).where(
-        "length(kept_bytes) > 0 OR size(removed) = 0"
-    )
+    cut = cut_repeated_passages(rows, min_bytes, whole_characters=True)
+    left = cut.where("length(kept_bytes) > 0 OR size(removed) = 0")
+    text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     columns = (text if name.lower() == "text" else F.col("others")[name] for name in docs.columns)
     return left.select(*columns).toDF(*docs.columns)
 
@@ -385,7 +378,7 @@ def _settle(records: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.nd
     return records.compress(~(is_repeat | is_echo)), marks
 
 
-def _cut(texts: pa.Array, records: pa.Array, length: int) -> pa.StructArray:
+def _cut(texts: pa.Array, records: pa.Array, length: int, whole_characters: bool) -> pa.StructArray:
     """Apply their marks to some texts."""
     data, sizes = flat_bytes(texts)
     marks, mark_bytes = flat_bytes(records)
@@ -403,11 +396,21 @@ def _cut(texts: pa.Array, records: pa.Array, length: int) -> pa.StructArray:
 
     repeats = np.flatnonzero(is_repeat)
     rows = owners(np.diff(np.searchsorted(repeats, bounds)))
-    heads = run_heads(rows)
-    heads[1:] |= np.diff(repeats) > length
-    starts, rows = repeats[heads], rows[heads]
-    lengths = repeats[np.roll(heads, -1)] + length - starts
-    spans = np.bincount(rows, minlength=len(sizes))
+    rows, starts, ends = _merged(rows, repeats, repeats + length)
+    if whole_characters:
+        continues = np.append(data & 0xC0 == 0x80, False)
+        continues[bounds] = False
+        for _ in range(3):
+            starts, ends = starts - continues[starts], ends + continues[ends]
+        rows, starts, ends = _merged(rows, starts, ends)
+    lengths, spans = ends - starts, np.bincount(rows, minlength=len(sizes))
     removed = pa.StructArray.from_arrays([starts - bounds[rows], lengths], ["start", "length"])
     kept = binary_array(np.delete(data, ranges(starts, lengths)), sizes - part_sums(lengths, spans))
     return pa.StructArray.from_arrays([list_array(removed, spans), kept], ["removed", "kept_bytes"])
+
+
+def _merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the ascending spans of each text where they touch or overlap."""
+    heads = run_heads(rows)
+    heads[1:] |= starts[1:] > ends[:-1]
+    return rows[heads], starts[heads], ends[np.roll(heads, -1)]

@@ -77,6 +77,12 @@ def test_what_is_left_is_valid_text_with_its_columns(spark):
     assert by_key(cut_repeated_passages(docs), "doc_id", "kept_bytes")[1] == b"a\xa8b"
 
 
+def test_the_remains_of_two_cut_characters_do_not_fuse_into_a_third(spark):
+    passage = prose(random.Random(6), 30)
+    left = remove_repeated_passages(documents(spark, [f"©{passage}é", f"aé{passage}èb"]))
+    assert by_key(left, "doc_id", "text")[1] == "ab"
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(cut_repeated_passages(documents(spark, []))) == []
 
