@@ -18,7 +18,7 @@ from crawlframe.operators.log.entries import log_entries
 from crawlframe.operators.proxy import counters, identity, outbound, outcomes, sessions
 from crawlframe.plans import output_folder
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
-from crawlframe.sources.config import Identities, Rule, load_identities, load_rules
+from crawlframe.sources.config import Rule, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog
 from crawlframe.sources.scratch import materialize, materialize_together

@@ -189,9 +189,8 @@ def test_a_rebuilt_attempt_sends_the_cookies_held_before_it(spark, answer, tmp_p
     ]
     asked = lookups(*({"rid": rid} for rid in "acdx"), {"rid": "a", "instance": "other"}, {})
     columns, options = "rid force_ua proxy_host cookie", {"output_dir": f"{tmp_path}/out"}
-    assert answer(
-        "attempt_reproduce", columns, options, request_log=log * 2, log_lookups=asked
-    ) == {
+    tables = {"request_log": log * 2, "log_lookups": asked}
+    assert answer("attempt_reproduce", columns, options, **tables) == {
         ("a", False, "px.example", ""),
         ("c", False, "px.example", "a=1; b=2"),
         ("d", False, None, ""),

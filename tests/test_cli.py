@@ -86,9 +86,7 @@ def test_jobs_read_the_log_and_cache_that_the_proxy_job_wrote(spark, tmp_path):
 
     assert set(run("log_search", "--filter", "code=202")) == {"r2"}
     page = run("log_cursor_page", "--set", "instance=main", "--set", "end_before=r2")
-    assert [
-        (page[rid]["start_after"], page[rid]["end_before"]) for rid in page
-    ] == [("r1", None)] * 2
+    assert [(row["start_after"], row["end_before"]) for row in page.values()] == [("r1", None)] * 2
     assert run("log_detail")["r3"]["cookie_count"] == 1
     assert run("attempt_reproduce")["r3"]["cookie"] == "step=2"
     assert run("content_export")["r3"]["body_bytes"] == len("fetched for r3")

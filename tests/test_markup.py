@@ -73,9 +73,8 @@ def test_endless_unclosed_tags_are_read_whole(piece):
 
 def test_elements_keep_their_content_at_any_depth():
     document = parse_html("<main>" + "<div><a>link <b>text</b></a>" * 20_000)
-    assert [
-        link.text() for link in Selector("main div a").select(document)
-    ] == ["link text"] * 20_000
+    links = Selector("main div a").select(document)
+    assert [link.text() for link in links] == ["link text"] * 20_000
     assert Selector("nav div div a").select(document) == []
 
 

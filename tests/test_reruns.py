@@ -39,9 +39,8 @@ def crawl_so_far(folder, steps):
         ],
         fetch_results=[result(rid, n + 1, f"c{n % 2}={n}") for n, rid in rids.items()],
         request_log=[
-            attempt(
-                rid, 10 * n * DAY + 1, status_code=n % 2 * 200 or None
-            ) for n, rid in rids.items()
+            attempt(rid, 10 * n * DAY + 1, status_code=200 if n % 2 else None)
+            for n, rid in rids.items()
         ],
         instance_feed=[
             {"feed_id": 1, "payload": '{"name":"main","updated_at":1711929600,"requests":50}'}

@@ -313,9 +313,8 @@ def test_user_agents_can_come_from_a_file_that_must_be_readable(spark, small_cra
     jobs.serve_requests(spark, small_crawl, str(tmp_path), agent_file=f"{tmp_path}/agents.json")
     sent = by_key(read_table(spark, str(tmp_path), "request_log"), value="request_headers")
     assert json.loads(sent["lost"]) == {"User-Agent": ["own/1"]}
-    for name, text in {
-        "cut": '{"desktop": [', "half": '{"desktop": ["a"]}', "absent": None
-    }.items():
+    broken = {"cut": '{"desktop": [', "half": '{"desktop": ["a"]}', "absent": None}
+    for name, text in broken.items():
         if text:
             (tmp_path / name).write_text(text)
         with pytest.raises(ConfigError, match="unreadable"):
