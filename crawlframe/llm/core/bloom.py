@@ -47,20 +47,19 @@ class LogFrequencyFilter:
     def __init__(self, block_bytes: Sequence[int]) -> None:
         self.sizes = np.maximum(np.asarray(block_bytes, np.int64) // 8, 1)
         self.starts = bounds_of(self.sizes)
-        self.bits = bytearray(8 * int(self.starts[-1]))
+        self.words = np.zeros(self.starts[-1], np.uint64)
 
     def fill(self, bucket: int, block: bytes) -> None:
         """Put a bucket's block in its place."""
-        start = 8 * int(self.starts[bucket])
-        self.bits[start : start + len(block)] = block
+        self.words[self.starts[bucket] : self.starts[bucket + 1]] = np.frombuffer(block, np.uint64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 proves that it was never inserted."""
-        words, levels = np.frombuffer(self.bits, np.uint64), np.zeros(len(keys), np.uint8)
+        levels = np.zeros(len(keys), np.uint8)
         at, blocks = np.arange(len(keys)), bucket_of(keys, len(self.sizes))
         for salt in _LEVEL_SALTS:
             word, bits = _probe(keys, salt, self.sizes[blocks])
-            found = np.flatnonzero(words[self.starts[blocks] + word] & bits == bits)
+            found = np.flatnonzero(self.words[self.starts[blocks] + word] & bits == bits)
             if not len(found):
                 break
             at, keys, blocks = at[found], keys[found], blocks[found]

@@ -26,9 +26,8 @@ def multikey_quicksort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         letter = letters[np.repeat(levels * count, sizes) + rows]
         drawn = bounds_of(sizes)[:-1] + (chance.random() * sizes).astype(np.int64)
         pivot = np.repeat(letter[drawn], sizes)
-        side = np.repeat(np.arange(0, 4 * len(sizes), 4), sizes) + (letter >= pivot) + (
-            letter > pivot
-        )
+        part = np.repeat(np.arange(0, 4 * len(sizes), 4), sizes)
+        side = part + (letter >= pivot) + (letter > pivot)
         moved = np.sort(side << 32 | rows)
         order[places], side = moved & 0xFFFFFFFF, moved >> 32
         first = np.flatnonzero(run_heads(side))

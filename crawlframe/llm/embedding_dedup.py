@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.core.arrays import column, list_array, list_values, owners, ranges
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import (
     LINKS,
     close_links,
@@ -120,7 +121,7 @@ def _choose_pivots(vectors: DataFrame, index: PivotIndex, min_cosine: float) ->
 
 def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
     """Add `pivots`: the numbers of each vector's nearest pivots, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = share(vectors.sparkSession, pivots)
     depth, step = min(index.described, len(pivots)), _MAX_DISTANCES // max(pivots.shape) + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,7 @@ from crawlframe.llm.core.buckets import (
     records_of,
     sum_counts,
 )
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import (
     LINKS,
     close_links,
@@ -260,7 +261,7 @@ def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: int) -> Broadcast:
     shortest = (lists.agg(F.sum("length")).first()[0] or 0) / _MAX_COSTED_LISTS
     longest = lists.where(F.col("length") >= shortest).toArrow()
     table = KeyTable(column(longest, "list"), column(longest, "length"))
-    return texts.sparkSession.sparkContext.broadcast(table)
+    return share(texts.sparkSession, table)
 
 
 def _plan_probes(
@@ -294,7 +295,7 @@ def _plan_probes(
     )
     words, probed = words.toArrow(), np.zeros(_PROBED_BITS // 64, np.int64)
     probed[column(words, "at")] = column(words, "word")
-    return plans.drop("bits"), texts.sparkSession.sparkContext.broadcast(probed)
+    return plans.drop("bits"), share(texts.sparkSession, probed)
 
 
 def _bit_of(lists: np.ndarray) -> np.ndarray:

@@ -26,6 +26,7 @@ from crawlframe.llm.core.arrays import (
     owners,
     part_sums,
 )
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.llm.core.texts import Grams, character_grams, readable, sliced, slices
 from crawlframe.settings import ConfigError
@@ -100,7 +101,7 @@ def identify_language(
     language by code point. A text that is null or has no letter is 'und', 0 and rejected. Every row
     is judged on its own, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, lang_score double, lang_rejected boolean")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,8 +5,7 @@ its own block of the filter, at a little over a byte per n-gram. Workers get the
 and probe it for the counts of each token's n-grams. A filter too large for that stays where it is,
 and the probes are shuffled to its blocks, with the same result.
 
-Tokens are the words with A-Z in lower case, then an end token. They are told apart by 63-bit
-hashes.
+Tokens are the words with A-Z in lower case, then an end token; 63-bit hashes tell them apart.
 """
 
 from __future__ import annotations
@@ -49,6 +48,7 @@ from crawlframe.llm.core.buckets import (
     sum_counts,
     unpack,
 )
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.texts import binary_array, flat_bytes, sliced, split_words, total_bytes
 from crawlframe.settings import ConfigError
@@ -253,7 +253,7 @@ def _frequent_words(model: NgramModel, limit: int) -> Broadcast:
     words = model.blocks.select(F.inline(F.arrays_zip("words", "counts")))
     words = words.where(F.col("counts") >= model.tokens / limit).toArrow()
     table = KeyTable(column(words, "words"), column(words, "counts"))
-    return model.blocks.sparkSession.sparkContext.broadcast(table)
+    return share(model.blocks.sparkSession, table)
 
 
 def _broadcast_filter(model: NgramModel, max_bytes: int) -> Broadcast | None:
@@ -264,7 +264,7 @@ def _broadcast_filter(model: NgramModel, max_bytes: int) -> Broadcast | None:
     bloom = LogFrequencyFilter([sizes.get(bucket, 0) for bucket in range(model.buckets)])
     for bucket, block in model.blocks.select("bucket", "block").toLocalIterator(True):
         bloom.fill(bucket, block)
-    return model.blocks.sparkSession.sparkContext.broadcast(bloom)
+    return share(model.blocks.sparkSession, bloom)
 
 
 def _exact_counts(block: pa.Table, keys: np.ndarray) -> np.ndarray:
@@ -314,7 +314,6 @@ def _ask(
     questions = rows.select("row", F.col(keys).alias("text")).mapInArrow(scatter, PACKED)
     first = F.col("bucket") * copies
     copied = model.blocks.withColumn("bucket", F.explode(F.sequence(first, first + copies - 1)))
-    answers = questions.groupBy("bucket").cogroup(
-        copied.groupBy("bucket")
-    ).applyInArrow(reply, PACKED)
+    with_blocks = questions.groupBy("bucket").cogroup(copied.groupBy("bucket"))
+    answers = with_blocks.applyInArrow(reply, PACKED)
     return per_bucket(answers, _QUESTION, gather, f"row long, {schema}")

@@ -74,6 +74,10 @@ class Boilerplate:
     min_share_in_article: float = 0.8
     min_coverage: float = 0.7
 
+    def __post_init__(self) -> None:
+        if self.min_tokens < 1 or min(self.min_pages, self.min_pages_in_article) < 2:
+            raise ConfigError("a repeat needs at least one token and two pages")
+
 
 def extract_main_text(
     pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = 4 << 20
@@ -87,10 +91,6 @@ def extract_main_text(
     same visible text count once per shard, so copies do not erase each other. Every row gets a
     result, whatever its page_id; other columns are ignored, and no rows give no rows.
     """
-    if boilerplate.min_tokens < 1 or min(
-        boilerplate.min_pages, boilerplate.min_pages_in_article
-    ) < 2:
-        raise ConfigError("a repeat needs at least one token and two pages")
     draw = F.xxhash64("page_id", "url", F.octet_length("html"))
     rows = pages.select(
         F.col("page_id").cast("long"),

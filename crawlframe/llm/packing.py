@@ -109,9 +109,8 @@ def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join up the packed pieces' `ids`, and list each sequence's `pieces` for attention masks."""
+    place = F.struct("offset", "length", "doc_id", "piece")
     return packed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
-        F.sort_array(
-            F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
-        ).alias("pieces"),
+        F.sort_array(F.collect_list(place)).alias("pieces"),
     )

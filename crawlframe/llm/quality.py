@@ -80,8 +80,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
         "doc_id",
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # What is left of ordinary prose is short, so the counts by kind of character scan only
-        # that.
+        # What is left of ordinary prose is short, and the counts by kind of character scan that.
         F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
     )
 

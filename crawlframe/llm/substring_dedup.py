@@ -48,6 +48,7 @@ from crawlframe.llm.core.buckets import (
     per_bucket,
     records_of,
 )
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.suffixes import multikey_quicksort
 from crawlframe.llm.core.texts import (
@@ -205,7 +206,7 @@ def _find_repeats(texts: DataFrame, windows: _Windows) -> DataFrame:
     shared = _shared_anchors(texts, windows, bucket_count(spark, anchors * _SIGHTING.itemsize))
     total = total_bytes(shared, "records") // 4
     buckets = bucket_count(spark, total * windows.suffix.itemsize)
-    ranges_ = spark.sparkContext.broadcast(_sample_ranges(texts, shared, total, windows, buckets))
+    ranges_ = share(spark, _sample_ranges(texts, shared, total, windows, buckets))
 
     # Marks travel beside the suffixes, in negative buckets by document.
     def pack_marks(marks: np.ndarray) -> pa.RecordBatch:

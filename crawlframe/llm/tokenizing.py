@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crawlframe.llm.core.arrays import bounds_of, owners, part_sums, ranges
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.texts import binary_array, flat_bytes, readable, sliced
 from crawlframe.settings import ConfigError
 
@@ -35,7 +36,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ConfigError("the capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = share(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlframe.llm.core.arrays import column, list_array, part_sums
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.llm.core.texts import character_grams, readable, sliced, slices
 from crawlframe.sources.scratch import scratch_scope
@@ -60,20 +61,19 @@ def fit_toxicity_model(
         examples = attach(docs.select("doc_id", "text"), drawn, ["doc_id"], "text", "inner")
         examples = stage(examples.select("label", readable("text").alias("text")))
         clean, toxic = examples.agg(*(F.count_if(F.col("label") == c) for c in (0, 1))).first()
-        prior = math.log((toxic + 0.5) / (clean + 1))
-        if clean and toxic:
-            frequencies = _document_frequencies(examples, lengths)
-            features, ratios = _telling_features(frequencies, clean, toxic, max_features)
-            if len(features):
-                strength = regularisation / (clean + toxic)
-                fitted = LogisticRegression(
-                    regParam=strength, standardization=False, maxIter=40
-                ).fit(
-                    _scaled_vectors(examples, lengths, features, ratios)
-                )
-                weights = ratios * fitted.coefficients.toArray()
-                return ToxicityModel(lengths, features, weights, fitted.intercept)
-        return ToxicityModel(lengths, np.empty(0, np.int64), np.empty(0), prior)
+        log_odds = math.log((toxic + 0.5) / (clean + 1))
+        constant = ToxicityModel(lengths, np.empty(0, np.int64), np.empty(0), log_odds)
+        if not (clean and toxic):
+            return constant
+        frequencies = _document_frequencies(examples, lengths)
+        features, ratios = _telling_features(frequencies, clean, toxic, max_features)
+        if not len(features):
+            return constant
+        strength = regularisation / (clean + toxic)
+        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=40)
+        fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios))
+    weights = ratios * fitted.coefficients.toArray()
+    return ToxicityModel(lengths, features, weights, fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,7 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every row is scored on its own. A null or empty text gets the score of the intercept alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

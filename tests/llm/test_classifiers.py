@@ -105,9 +105,8 @@ def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(
 
 def test_without_examples_no_language_is_known(spark):
     model = fit_languages(documents(spark, []))
-    assert by_key(
-        identify_language(documents(spark, ["abc"]), model), "doc_id", "lang_pred"
-    ) == {0: "und"}
+    judged = identify_language(documents(spark, ["abc"]), model)
+    assert by_key(judged, "doc_id", "lang_pred") == {0: "und"}
     assert records(identify_language(documents(spark, []), model)) == []
 
 

@@ -1,6 +1,8 @@
 """The building blocks, against plain Python."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 from itertools import product
 
@@ -10,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crawlframe.llm.core.arrays import mix
+from crawlframe.llm.core.arrays import KeyTable, mix
 from crawlframe.llm.core.bloom import LogFrequencyFilter, build_block
 from crawlframe.llm.core.ranks import with_rank
+from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import in_tiles, summarise_links
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.suffixes import multikey_quicksort, suffix_array
@@ -125,3 +128,12 @@ def test_a_staged_operator_leaves_only_its_result(spark):
 
     assert sorted(row.id for row in doubled(spark.range(3)).collect()) == [0, 2, 4]
     assert not Folder(spark, steps[0].inputFiles()[0].rpartition("/")[0]).names()
+
+
+def test_a_shared_value_can_be_read_without_this_package(spark, tmp_path):
+    table = share(spark, KeyTable(np.array([5]), np.array([7])))
+    script = """import pickle, sys, numpy
+sys.modules["crawlframe"] = None
+print(pickle.load(open(sys.argv[1], "rb"))[numpy.array([5, 6], "u8")])"""
+    printed = subprocess.check_output([sys.executable, "-c", script, table._path], cwd=tmp_path)
+    assert printed.strip() == b"[7 0]"

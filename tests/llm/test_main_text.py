@@ -130,6 +130,4 @@ def test_the_stored_pages_give_their_articles(spark, data_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>?", " ", article.replace("<b>", ""))).split())
         expected[page["page_id"]] = (page["url"], text, len(text))
     found = by_key(queries.page_main_text(spark, data_dir), "page_id")
-    assert {
-        page: (row["url"], row["text"], row["n_chars"]) for page, row in found.items()
-    } == expected
+    assert {page: tuple(row.values())[1:4] for page, row in found.items()} == expected

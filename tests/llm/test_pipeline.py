@@ -30,9 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     known, distinct, cut = (by_key(result, "doc_id") for result in results[:3])
     assert set(range(68)) - known.keys() == {60, 61, 62}
     assert known.keys() - distinct.keys() == {63, 64}
-    assert {
-        doc: row["text"] for doc, row in cut.items()
-    } == {n: texts[n] for n in (*range(60), 65)} | {66: f"{own};"}
+    unchanged = {n: texts[n] for n in (*range(60), 65)}
+    assert {doc: row["text"] for doc, row in cut.items()} == unchanged | {66: f"{own};"}
     assert cut[66]["n_chars"] == len(own) + 1
 
     mixed, words = records(results[3]), Counter()

@@ -72,9 +72,8 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(ledger):
     for rule, row in found.items():
         without = Policy("trial", tuple(set(STANDARD.rules) - {rule}))
         assert row["rescued"] == apply_policy(ledger, without).where("kept").count() - kept
-    assert found["duplicate_lines"]["implied_bits"] == Policy(
-        "both", ("repeated_words", "shouting")
-    ).mask
+    both = Policy("both", ("repeated_words", "shouting"))
+    assert found["duplicate_lines"]["implied_bits"] == both.mask
 
 
 def test_comparing_two_policies(ledger):
