@@ -108,7 +108,7 @@ def _id_stem(element: Element) -> str:
 
 
 def _page_frames(document: Element) -> set[Element]:
-    """The elements around both the title and most of the paragraphs, whatever they are named.
+    """The elements around the title and the middle or longest paragraph, whatever their names.
 
     Sites wrap whole pages in a form, or in a class such as 'has-sidebar'.
     """
@@ -116,12 +116,15 @@ def _page_frames(document: Element) -> set[Element]:
     titles = document.descendants("main") or document.descendants("h1")
     if not (paragraphs and titles):
         return set()
-    around = []
-    for element in (titles[-1], paragraphs[len(paragraphs) // 2]):
-        around.append({element})
-        while element := element.parent:
-            around[-1].add(element)
-    return around[0] & around[1]
+    longest = max(paragraphs, key=lambda p: sum(len(c) for c in p.children if isinstance(c, str)))
+    return _around(titles[-1]) & (_around(paragraphs[len(paragraphs) // 2]) | _around(longest))
+
+
+def _around(element: Element) -> set[Element]:
+    around = {element}
+    while element := element.parent:
+        around.add(element)
+    return around
 
 
 def _is_hidden(element: Element) -> bool:

@@ -109,6 +109,12 @@ def test_without_telling_names_the_box_with_most_unique_text_is_the_article(spar
     assert texts_of(spark, [body]) == [f"Title {one} {two}"]
 
 
+def test_an_article_is_not_dropped_for_a_word_in_its_class(spark):
+    comments = "<div class=comment><p>Me too</div>" * 5
+    body = f"<article class='post has-comments'><h1>Title</h1><p>{IMPRINT}</article>{comments}"
+    assert texts_of(spark, [body]) == [f"Title {IMPRINT}"]
+
+
 def test_odd_pages(spark):
     long = prose(random.Random(3), 200_000)
     bodies = [None, "", "<", "<p", "plain", "plain", "<div>" * 5_000 + "deep", f"<p>{long}"]
