@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crawlframe.llm.core.arrays import bounds_of, owners, part_sums, ranges
 from crawlframe.llm.core.sharing import share
@@ -19,7 +23,8 @@ from crawlframe.llm.core.texts import binary_array, flat_bytes, readable, sliced
 from crawlframe.settings import ConfigError
 
 _SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 2_000
 
 
 def token_pieces(
@@ -36,13 +41,15 @@ def token_pieces(
     """
     if capacity < 1:
         raise ConfigError("the capacity must be at least 1")
-    definition = share(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder = share(docs.sparkSession, Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # Spark already runs one task per core; the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for rows in sliced(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, counts = encoder.encode(rows["text"])
+            ids, counts = encoder.value.encode(rows["text"])
             ids, pieces = np.insert(ids, bounds_of(counts)[1:], end_id), counts // capacity + 1
             row, piece = owners(pieces), ranges(0, pieces)
             end = counts[row] % capacity + 1 + piece * capacity
@@ -65,7 +72,8 @@ class Encoder:
     """Gives exactly a tokenizer's ids, but encodes each distinct word once where that is safe.
 
     It is safe for plain byte-level BPE, whose own splitting never joins a space to what precedes
-    it unless that is white space too. Any other tokenizer is given the whole texts.
+    it unless that is white space too, nor a full stop or comma to a letter. Any other tokenizer is
+    given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -73,30 +81,51 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_spaces(json.loads(definition))
-        self.remembered: dict[str, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.binary())
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts end to end, and how many each has."""
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
         data, sizes = flat_bytes(texts)
-        starts = np.flatnonzero(_word_heads(data, sizes))
+        heads = _safe_cuts(data)
+        heads[bounds_of(sizes)[:-1][sizes > 0]] = True
+        starts = np.flatnonzero(heads)
         words = binary_array(data, np.diff(starts, append=len(data))).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-
-        if len(self.remembered) > _MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        new = [word for word in distinct if word not in self.remembered]
-        for start in range(0, len(new), 2_000):
-            part = new[start : start + 2_000]
-            encoded = binary_array(*self._encode_each(part)).to_numpy(zero_copy_only=False)
-            self.remembered.update(zip(part, encoded))
-
-        encoded = pa.array([self.remembered[word] for word in distinct], pa.binary())
-        ids, id_bytes = flat_bytes(encoded.take(words.indices))
+        ids, id_bytes = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         words_per_text = np.diff(np.searchsorted(starts, bounds_of(sizes)))
         return ids.view("<u4"), part_sums(id_bytes // 4, words_per_text)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words as bytes, from memory where possible."""
+        # The words that came first are mostly the frequent ones, so those are the ones to keep.
+        known_words = self.known_words[:_MAX_REMEMBERED_WORDS]
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new))
+        parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = map(self._encode_words, parts)
+        self.known_ids = pa.concat_arrays([self.known_ids[: len(known_words)], *encoded])
+        self.known_words = pa.concat_arrays([known_words, new])
+        return self.known_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Words go to the tokenizer in runs, which halves its overhead.
+
+        A run goes on wherever it could be cut, and its ids are dealt out again by their bytes.
+        """
+        data, sizes = flat_bytes(words)
+        starts = bounds_of(sizes)[:-1]
+        runs = starts[~_safe_cuts(data)[starts]]
+        texts = binary_array(data, np.diff(runs, append=len(data))).cast(pa.string())
+        ids = self._encode_each(texts.to_pylist())[0]
+        first_ids = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of(sizes))
+        return binary_array(ids, np.diff(first_ids))
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, False, False)]
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.array([*map(len, ids)], np.int64)
@@ -109,19 +138,27 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]
+        and definition["model"].get("type") == "BPE"
         and not definition["model"].get("dropout")
-        and not any(
-            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
-        )
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
+        and set(ByteLevel.alphabet()) <= set(definition["model"]["vocab"])
+        and all(map(_is_plain, definition["added_tokens"]))
     )
 
 
-def _word_heads(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Mark where a text starts, and each space that certainly follows no white space."""
-    heads = data == ord(" ")
-    heads[1:] &= data[:-1] > ord(" ")
+def _is_plain(added_token: dict) -> bool:
+    is_fussy = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not is_fussy and bool(re.fullmatch(r"[\w<|>/\[\]]+", added_token["content"], re.ASCII))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark each space that certainly follows no white space, and each '.' or ',' after a-z."""
+    cuts = data == ord(" ")
+    cuts[:1] = False
+    cuts[1:] &= data[:-1] > ord(" ")
     # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
-    after_wide = np.flatnonzero(heads[2:] & (data[1:-1] >= 0x80))
-    heads[after_wide + 2] = ~np.isin(data[after_wide], (0x80, 0x81, 0x9A, 0xA0, 0xC2))
-    heads[bounds_of(sizes)[:-1][sizes > 0]] = True
-    return heads
+    after_wide = np.flatnonzero(cuts[2:] & (data[1:-1] >= 0x80))
+    cuts[after_wide + 2] = ~np.isin(data[after_wide], (0x80, 0x81, 0x9A, 0xA0, 0xC2))
+    cuts[1:] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return cuts

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from crawlframe.llm import queries
+from crawlframe.llm import queries, tokenizing
 from crawlframe.llm.packing import assemble_sequences, minimum_slack_bins, pack_pieces
 from crawlframe.llm.tokenizing import Encoder, token_pieces
 from crawlframe.settings import ConfigError
@@ -44,6 +44,15 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder_and_tokenize
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_a_full_memory_of_words_changes_no_id(encoder_and_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 20)
+    encoder, tokenizer = encoder_and_tokenizer
+    for seed in range(3):
+        text = prose(random.Random(seed), 5_000)
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=10))
 def test_each_bin_is_the_fullest_that_the_pieces_left_allow(lengths):
