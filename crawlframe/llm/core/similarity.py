@@ -1,12 +1,14 @@
 """The frame of a similarity join: fold copies, compare in tiles, and close the links into groups.
 
 No step lists pairs. A tile reports, for each row, how many links it found and one row to which
-they lead, so a group of n near copies makes on the order of n rows and not n squared.
+they lead, so a group of n near copies makes on the order of n rows and not n squared. In a large
+group, the rows within half the linking distance of one leader all link with each other by the
+triangle inequality. Such a clique is counted, and its pairs are never compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +20,9 @@ from crawlframe.functions.columns import or_else, sum_if
 from crawlframe.llm.core.arrays import column
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.operators.core.graphs import connected_components
-from crawlframe.operators.core.skew import Lookup
+from crawlframe.operators.core.skew import Lookup, row_count
 
-LINKS = "id long, n_links long, leader long"
+_LINKS = "id long, n_links long, leader long"
 
 
 class Folded(NamedTuple):
@@ -52,12 +54,90 @@ def fold_copies(rows: DataFrame, content: Column) -> Folded:
     return Folded(members.drop("digest"), stage(distinct.drop("digest")))
 
 
+class Comparison(NamedTuple):
+    """How the rows of a tile are compared, once they are joined to their `content` by id.
+
+    `links` gives the pairs of row numbers that link. `within_half` marks the rows that lie within
+    half the linking distance of one given row. A side of a tile has about `limit` of `weight`.
+    """
+
+    content: DataFrame
+    links: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    within_half: Callable[[pa.Table, int], np.ndarray]
+    weight: Column
+    limit: int
+
+
+def find_links(rows: DataFrame, key: Sequence[str], is_home: Column, how: Comparison) -> DataFrame:
+    """Compare the staged rows that ask with those that answer in each group, for `close_links`.
+
+    `is_home` picks at most one group for each id: the one in which it may join a clique.
+    """
+    cliques, links = _find_cliques(rows.where(is_home), key, how), how.links
+
+    def compare(tile: pa.Table) -> pa.Table:
+        one, other = links(tile)
+        apart = column(tile, "clique")[one] != column(tile, "clique")[other]
+        return summarise_links(tile, one[apart], other[apart])
+
+    if cliques is None:
+        rows = rows.withColumns({"clique": F.col("id"), "part": F.lit(0)})
+    else:
+        rows = _around_cliques(rows, key, cliques)
+    tiles = in_tiles(rows, [*key, "part"], how.weight, how.limit).join(how.content, "id")
+    found = tiles.groupBy(*key, "part", "tile").applyInArrow(compare, _LINKS)
+    if cliques is None:
+        return found
+    sizes = stage(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
+    sized = attach(cliques, sizes, ["clique"], "id")
+    return found.union(sized.select("id", F.col("size") - F.col("copies"), "clique"))
+
+
+def _find_cliques(rows: DataFrame, key: Sequence[str], how: Comparison) -> DataFrame | None:
+    """The (id, copies, clique) rows near the lowest id of each group that outgrows a tile."""
+    groups = rows.groupBy(*key).agg(F.min("id").alias("clique"), F.sum(how.weight).alias("_weight"))
+    large, within_half = stage(groups.where(F.col("_weight") > how.limit)), how.within_half
+    if not row_count(large):
+        return None
+
+    def near_leader(tile: pa.Table) -> pa.Table:
+        is_near = within_half(tile, int(column(tile, "answers").argmax()))
+        return tile.select(["id", "copies", "clique"]).filter(is_near & column(tile, "asks"))
+
+    sides = {"asks": F.lit(True), "answers": F.col("id") == F.col("clique")}
+    members = stage(attach(rows, large, key, "id", "inner").withColumns(sides))
+    tiles = in_tiles(members, ["clique"], how.weight, how.limit).join(how.content, "id")
+    schema = "id long, copies long, clique long"
+    return stage(tiles.groupBy("clique", "tile").applyInArrow(near_leader, schema))
+
+
+def _around_cliques(rows: DataFrame, key: Sequence[str], cliques: DataFrame) -> DataFrame:
+    """Split each group in two parts that have all its pairs but those within its largest clique.
+
+    In `part` 0 the other rows ask everyone, and in `part` 1 the clique asks the other rows.
+    """
+    rows = stage(rows.join(cliques.drop("copies"), "id", "left"))
+    largest = rows.dropna(subset="clique").groupBy(*key).agg(F.mode("clique", True).alias("_main"))
+    rows = attach(rows, stage(largest), key, "id").withColumn("clique", F.coalesce("clique", "id"))
+    parts = rows.withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.isnotnull("_main").cast("int")))
+    )
+    inside, second = F.col("clique").eqNullSafe(F.col("_main")), F.col("part") == 1
+    sides = {
+        "asks": F.col("asks") & (inside == second),
+        "answers": F.col("answers") & ~(inside & second),
+    }
+    return parts.withColumns(sides).where("asks OR answers").drop("_main")
+
+
 def in_tiles(rows: DataFrame, key: Sequence[str], weight: Column, limit: int) -> DataFrame:
     """Split each group of staged rows into numbered tiles of about `limit` weight a side.
 
     Rows have an `id` and the flags `asks` and `answers`. Each row that asks meets each row of its
     group that answers in exactly one `tile`, where both have their flag set.
     """
+    # A row cannot be split, so even the heaviest counts as one side of one tile.
+    weight = F.least(weight, F.lit(limit))
     sizes = rows.groupBy(*key).agg(
         *(
             F.greatest(F.ceil(sum_if(F.col(side), weight) / limit), F.lit(1)).alias(name)
@@ -79,7 +159,7 @@ def in_tiles(rows: DataFrame, key: Sequence[str], weight: Column, limit: int) ->
 
 
 def summarise_links(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """`LINKS` rows for pairs of row numbers in a tile with the columns `id` and `copies`."""
+    """(id, n_links, leader) rows for pairs of row numbers in a tile with `id` and `copies`."""
     ids, copies = column(tile, "id"), column(tile, "copies")
     ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
     n_links = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)

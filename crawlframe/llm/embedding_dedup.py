@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.core.arrays import column, list_array, list_values, owners, ranges
 from crawlframe.llm.core.sharing import share
-from crawlframe.llm.core.similarity import (
-    LINKS,
-    close_links,
-    fold_copies,
-    in_tiles,
-    summarise_links,
-)
+from crawlframe.llm.core.similarity import Comparison, close_links, find_links, fold_copies
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.settings import ConfigError
 
@@ -68,7 +63,9 @@ def near_duplicate_vectors(
     rows that share one count once. Other columns are ignored, and no rows give no rows.
     """
     embedding = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").alias("id"), "label", embedding.alias("embedding"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("id"), "label", embedding.alias("embedding")
+    )
     members, distinct = fold_copies(rows, F.to_json(F.struct("label", "embedding")))
     usable = distinct.where(
         F.col("label").isNotNull()
@@ -78,16 +75,21 @@ def near_duplicate_vectors(
 
     described = stage(_describe(usable, _choose_pivots(usable, index, min_cosine), index))
     postings = described.select(
-        "*",
+        "id",
+        "label",
         F.size("embedding").alias("dimensions"),
         F.posexplode(F.slice("pivots", 1, index.listed)).alias("place", "pivot"),
         F.lit(True).alias("asks"),
         F.lit(True).alias("answers"),
     )
-    list_key = ["label", "dimensions", "pivot"]
-    tiles = in_tiles(postings, list_key, F.lit(1), index.tile_rows).groupBy(*list_key, "tile")
-    links = tiles.applyInArrow(lambda tile: _search_list(tile, index, min_cosine), LINKS)
-
+    how = Comparison(
+        described.drop("label"),
+        partial(_search_list, index, min_cosine),
+        partial(_within_half, min_cosine),
+        F.lit(1),
+        index.tile_rows,
+    )
+    links = find_links(postings, ["label", "dimensions", "pivot"], F.col("place") == 0, how)
     return close_links(members, described.select("id"), links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -139,7 +141,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Data
     return vectors.mapInArrow(describe, schema)
 
 
-def _search_list(tile: pa.Table, index: PivotIndex, min_cosine: float) -> pa.Table:
+def _search_list(index: PivotIndex, min_cosine: float, tile: pa.Table) -> tuple[np.ndarray, ...]:
     """The links within one tile of an inverted list."""
     ids, places = column(tile, "id"), column(tile, "place")
     asking, answering = (np.flatnonzero(column(tile, side)) for side in ("asks", "answers"))
@@ -164,4 +166,12 @@ def _search_list(tile: pa.Table, index: PivotIndex, min_cosine: float) -> pa.Tab
     asking, answering = asking[rows], answering[columns]
     cosines = directions[asking] @ directions[answering].T
     one, other = np.nonzero(candidates[rows][:, columns] & (cosines >= min_cosine))
-    return summarise_links(tile, asking[one], answering[other])
+    return asking[one], answering[other]
+
+
+def _within_half(min_cosine: float, tile: pa.Table, leader: int) -> np.ndarray:
+    """Whether each vector's angle to the leader is clearly under half of what still links."""
+    directions = _directions(tile["embedding"], tile["dimensions"][0].as_py())
+    is_near = directions @ directions[leader] >= math.sqrt((1 + min_cosine) / 2) + 1e-9
+    is_near[leader] = True
+    return is_near

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -47,12 +48,11 @@ from crawlframe.llm.core.buckets import (
 )
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import (
-    LINKS,
+    Comparison,
     close_links,
+    find_links,
     fold_copies,
-    in_tiles,
     join_spread,
-    summarise_links,
 )
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.texts import WORD, sliced, split_words, total_bytes
@@ -104,8 +104,10 @@ def jaccard_groups(
 
     # Each document also weighs a fixed amount, which bounds the rows of a tile of short texts.
     weight = F.col("n_shingles") + tile_words // 1_000
-    tiles = in_tiles(stage(units.join(sizes, "id")), ["unit"], weight, tile_words).join(texts, "id")
-    links = tiles.groupBy("unit", "tile").applyInArrow(lambda tile: _verify(tile, scheme), LINKS)
+    how = Comparison(
+        texts, partial(_verify, scheme), partial(_within_half, scheme), weight, tile_words
+    )
+    links = find_links(stage(units.join(sizes, "id")), ["unit"], F.col("asks"), how)
     return close_links(members, sizes, links).select(
         F.col("id").alias("doc_id"),
         or_else("n_shingles", 0).alias("n_shingles"),
@@ -386,7 +388,7 @@ def _verification_units(entries: DataFrame) -> DataFrame:
     )
 
 
-def _verify(tile: pa.Table, scheme: _Scheme) -> pa.Table:
+def _verify(scheme: _Scheme, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The links within one tile. A pair is decided where its larger, or else later, set asks."""
     asks, answers, ids = (column(tile, name) for name in ("asks", "answers", "id"))
     sets = scheme.exact_sets(tile["text"].combine_chunks())
@@ -394,8 +396,17 @@ def _verify(tile: pa.Table, scheme: _Scheme) -> pa.Table:
     ours, theirs = sets.sizes[asks, None], sets.sizes[answers]
     similar = common * scheme.whole >= (ours + theirs - common) * scheme.shared
     decided_here = (ours > theirs) | (ours == theirs) & (ids[asks, None] > ids[answers])
-    one, other = np.nonzero(similar & decided_here & (ids[asks, None] != ids[answers]))
-    return summarise_links(tile, np.flatnonzero(asks)[one], np.flatnonzero(answers)[other])
+    one, other = np.nonzero(similar & decided_here)
+    return np.flatnonzero(asks)[one], np.flatnonzero(answers)[other]
+
+
+def _within_half(scheme: _Scheme, tile: pa.Table, leader: int) -> np.ndarray:
+    """Whether each set's Jaccard distance from the leader's is at most half of what still links."""
+    sets = scheme.exact_sets(tile["text"].combine_chunks())
+    theirs = sets.items[owners(sets.sizes) == leader]
+    common = part_sums(np.isin(sets.items, theirs, kind="table"), sets.sizes)
+    either = sets.sizes + len(theirs) - common
+    return 2 * common * scheme.whole >= either * (scheme.whole + scheme.shared)
 
 
 def _overlaps(sets: _Sets, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:

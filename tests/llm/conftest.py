@@ -2,7 +2,7 @@
 
 import pytest
 
-from crawlframe.llm.core import staging
+from crawlframe.llm.core import similarity, staging
 from crawlframe.llm.core.buckets import BUCKET_BYTES_SETTING
 from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
 from crawlframe.session import configured
@@ -17,6 +17,20 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """The number of rows that each step of a similarity join sends to its tiles."""
+    counts, in_tiles = [], similarity.in_tiles
+
+    def counting(*arguments):
+        tiles = in_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(similarity, "in_tiles", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def stored_documents(data_dir):
     return {row["doc_id"]: row for row in stored_rows(data_dir, "documents")}

@@ -50,7 +50,7 @@ def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_links(
 def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(450, 32))
-    vectors[:150] = vectors[0] + chance.normal(size=(150, 32)) * 0.05
+    vectors[:150] = vectors[0] + chance.normal(size=(150, 32)) * np.linspace(0, 0.25, 150)[:, None]
     vectors[150:250] = vectors[1]
     vectors, labels = chance.permutation(vectors), [n % 7 // 6 for n in range(450)]
     found = near_duplicate_vectors(
@@ -60,6 +60,14 @@ def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
     assert groups(found) == linked_groups(range(450), lambda one, other: links[one, other])
 
 
+def test_the_work_for_a_large_tight_group_is_in_proportion_to_its_size(spark, tiled_rows):
+    vectors = 1 + np.random.default_rng(3).normal(size=(2_000, 16)) * 0.02
+    rows = embeddings(spark, vectors.tolist(), [1] * 2_000)
+    found = groups(near_duplicate_vectors(rows, index=PivotIndex(tile_rows=20)))
+    assert set(found.values()) == {(0, 1_999)}
+    assert sum(tiled_rows) < 4 * 2_000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(vector, 1) for vector in odd * 2] + [([1.0, 2.0], None)] * 2

@@ -61,17 +61,24 @@ def test_a_shared_passage_alone_makes_few_candidates(spark, monkeypatch):
     chance, verified = random.Random(1), []
     passage = prose(chance, 80)
     texts = [f"{passage} {prose(chance, 40)}" for _ in range(600)]
-    in_tiles = jaccard_join.in_tiles
+    find_links = jaccard_join.find_links
 
     def counting(units, *arguments):
         verified.append(units.count())
-        return in_tiles(units, *arguments)
+        return find_links(units, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "in_tiles", counting)
+    monkeypatch.setattr(jaccard_join, "find_links", counting)
     assert jaccard_groups(documents(spark, texts), 0.9, 3).where("n_links > 0").isEmpty()
     assert verified[0] < 60
 
 
+def test_the_work_for_a_large_tight_group_is_in_proportion_to_its_size(spark, tiled_rows):
+    page = prose(random.Random(2), 200)
+    found = found_groups(documents(spark, [f"{page} {n}" for n in range(600)]), tile_words=4_000)
+    assert {(component, links) for _, component, links in found.values()} == {(0, 599)}
+    assert sum(tiled_rows) < 4 * 600
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = ["a b c", "A b  C", "a b c", "x", "y", "z", None, None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[2, 3, 2, 4, 4, None, 6, -7]))
