@@ -27,7 +27,7 @@ from crawlframe.llm.core.arrays import (
     part_sums,
 )
 from crawlframe.llm.core.sharing import share
-from crawlframe.llm.core.staging import attach, stage
+from crawlframe.llm.core.staging import stage
 from crawlframe.llm.core.texts import Grams, character_grams, readable, sliced, slices
 from crawlframe.settings import ConfigError
 from crawlframe.sources.scratch import scratch_scope
@@ -65,22 +65,23 @@ def fit_languages(
     of them whole. With no such rows, the model calls every text undetermined.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    rows = rows.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    rows = rows.select(F.col("lang").cast("string"), "text", draw.alias("draw"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    sizes = sizes.limit(_MAX_CENTROIDS + 1).collect()
+    if not 0 <= len(sizes) * centroids_per_language <= _MAX_CENTROIDS:
+        raise ConfigError(f"these languages need more than {_MAX_CENTROIDS} centroids")
+    # Thinning to a little more than is wanted keeps a large language out of the window's one task.
+    shares = [value for lang, size in sizes for value in (lang, 1.5 * max_rows_per_language / size)]
+    cut = F.create_map(*map(F.lit, shares or ["", 0.0]))[F.col("lang")]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.where(F.col("draw") < cut).distinct().withColumn("place", place)
     with scratch_scope():
-        # Spark keeps only the first rows of each language in every task before it shuffles them.
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-        drawn = stage(drawn.where(F.col("place") <= max_rows_per_language))
-        total, languages = drawn.agg(F.count("*"), F.count_distinct("lang")).first()
-        if not 0 <= languages * centroids_per_language <= _MAX_CENTROIDS:
-            raise ConfigError(f"{languages} languages need more than {_MAX_CENTROIDS} centroids")
-        examples = attach(rows, drawn, ["lang", "draw"], "draw", "inner")
-        examples = stage(_with_grams(examples.dropDuplicates(["lang", "place"])))
-
+        examples = stage(_with_grams(drawn.where(F.col("place") <= max_rows_per_language)))
         seen = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
         seen, frequency = seen.toArrow(), np.zeros(1 << _BITS)
         frequency[column(seen, "feature")] = column(seen, "count")
-        idf = (1 + np.log((1 + total) / (1 + frequency))).astype(np.float32)
+        idf = (1 + np.log((1 + examples.count()) / (1 + frequency))).astype(np.float32)
 
         fitted = examples.groupBy("lang").applyInArrow(
             lambda rows: _fit_language(rows.sort_by("place"), idf, centroids_per_language),
