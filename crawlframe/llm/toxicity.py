@@ -27,6 +27,8 @@ from crawlframe.sources.scratch import scratch_scope
 
 _BITS = 22
 _COUNT_BLOCKS = 64
+# The kept n-grams occur this often per example at most, which bounds the training vectors.
+_FEATURES_PER_EXAMPLE = 100
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    lengths: tuple[int, ...] = (3, 4, 5),
+    lengths: tuple[int, ...] = (4, 5, 6),
     max_training_rows: int = 200_000,
     max_features: int = 50_000,
     regularisation: float = 1.0,
@@ -51,7 +53,7 @@ def fit_toxicity_model(
 
     At most `max_training_rows` labelled ids are used, drawn by hash, each with its whole text. Null
     labels and ids are ignored, and an id that has both labels is toxic. Of the n-grams, those whose
-    tie to the label is beyond chance are kept, up to `max_features`. Without examples of both
+    tie to the label is hardly chance are kept, up to `max_features`. Without examples of both
     classes, the model gives every text the smoothed share of toxic examples.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
@@ -136,11 +138,15 @@ def _telling_features(
     for observed in (having, sizes - having):
         expected = observed.sum(axis=0) * sizes / sizes.sum()
         evidence += 2 * (observed * np.log(observed.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
-    # Among n unrelated features the highest G is about 2 ln n. A handful of examples cannot reach
-    # that, so features that come close to the best one always pass.
-    bar = min(2 * math.log(len(features) + 1), evidence.max(initial=0) / 3)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    best = np.sort(best[evidence[best] > bar])
+    # Of n unrelated features, fewer than the root of n reach a G of ln n. A handful of examples
+    # cannot reach it at all, so features that come close to the best one always pass.
+    bar = min(math.log(len(features) + 1), evidence.max(initial=0) / 3)
+    passing = np.flatnonzero(evidence > bar)
+    occurrences = having[:, passing].sum(axis=0)
+    order = np.argsort(-evidence[passing] / occurrences, kind="stable")
+    budget = _FEATURES_PER_EXAMPLE * sizes.sum()
+    affordable = passing[order][np.cumsum(occurrences[order]) <= budget]
+    best = np.sort(affordable[np.argsort(-evidence[affordable], kind="stable")[:limit]])
     shares = (having[:, best] + sizes / sizes.sum()) / sizes
     return features[best], np.log(shares[1] / shares[0])
 
