@@ -65,6 +65,8 @@ from crawlframe.settings import ConfigError
 # Beyond this many ranges, each is split further by hash, which bounds the broadcast splitters.
 _MAX_RANGES = 1 << 14
 _SAMPLES_PER_RANGE = 32
+# In a run of one letter every byte is an anchor, so a long text is taken this much at a time.
+_STRETCH_BYTES = 1 << 18
 
 _SIGHTING = np.dtype([("fingerprint", "u4"), ("doc", "i8"), ("is_shared", "?")])
 
@@ -136,6 +138,18 @@ class _Windows:
         self.suffix = np.dtype([("key", "u1", (self.context + 9) // 8 * 8), *_PLACE])
         self.window = np.dtype([("key", "u1", (length + 7) // 8 * 8), *_PLACE])
 
+    def stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Small batches of texts with their `checksum`. Long ones come in parts, by `offset`."""
+        for rows in sliced(batches, _STRETCH_BYTES):
+            texts = [text.as_buffer() for text in rows["text"]]
+            columns = dict(zip(rows.column_names, rows.columns), checksum=[*map(zlib.crc32, texts)])
+            if len(texts) > 1:
+                yield pa.record_batch(columns | {"offset": [0] * len(texts)})
+                continue
+            for offset in range(0, len(texts[0]), _STRETCH_BYTES):
+                part = texts[0][offset : offset + _STRETCH_BYTES + self.length - 1]
+                yield pa.record_batch(columns | {"text": [part.to_pybytes()], "offset": [offset]})
+
     def anchors(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each run of windows with one anchor: its text, first window, length and anchor."""
         lowest = (octets(data) << max(64 - 8 * self.anchor_bytes, 0)) * GOLDEN
@@ -176,12 +190,9 @@ class _Windows:
         keys[:, : self.context] = np.roll(context, -before, axis=1)
         keys[:, self.context], keys[:, self.context + 1] = first, counts
 
-        bounds = bounds_of(sizes)
-        checksums = np.array([zlib.crc32(text) for text in np.split(data, bounds[1:-1])])
-        docs, starts = column(texts, "doc")[rows], starts - bounds[rows]
-        return records_of(
-            self.suffix, key=keys, doc=docs, checksum=checksums[rows], start=starts, count=counts
-        )
+        starts += (column(texts, "offset") - bounds_of(sizes)[:-1])[rows]
+        places = {name: column(texts, name)[rows] for name in ("doc", "checksum")}
+        return records_of(self.suffix, key=keys, start=starts, count=counts, **places)
 
     def unfold(self, suffixes: np.ndarray, longest_match: np.ndarray) -> Iterator[np.ndarray]:
         """For each distance from the anchor, the windows that a match this long could reach."""
@@ -213,7 +224,7 @@ def _find_repeats(texts: DataFrame, windows: _Windows) -> DataFrame:
         return pack(marks, ~bucket_of(mix(marks["doc"]), buckets))
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(windows.suffixes(rows) for rows in sliced(batches)):
+        for block in in_blocks(map(windows.suffixes, windows.stretches(batches))):
             equal = pa.array(_as_strings(block["key"]), pa.binary(block["key"].shape[1]))
             suffixes, marks = _settle(block, equal.dictionary_encode().indices.to_numpy())
             yield pack_marks(marks)
@@ -256,7 +267,7 @@ def _shared_anchors(texts: DataFrame, windows: _Windows, buckets: int) -> DataFr
         return np.stack([hashes, column(rows, "doc")[row]], axis=1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(map(sight, sliced(batches))):
+        for block in in_blocks(map(sight, windows.stretches(batches))):
             hashes, docs = block[:, 0].astype(np.uint64), block[:, 1]
             is_first, is_shared = _first_and_shared(hashes, docs)
             # One sighting per block goes to the fingerprint's bucket. The others are already known
@@ -337,7 +348,7 @@ def _sample_ranges(
     stride = max(total // (doc_stride * wanted), 1)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(windows.suffixes(rows) for rows in sliced(batches)):
+        for block in in_blocks(map(windows.suffixes, windows.stretches(batches))):
             drawn = block.compress(mix(mix(block["doc"]) + mix(block["start"])) % stride == 0)
             yield pa.record_batch({"records": binary_array(drawn, np.ones(len(drawn), int))})
 

@@ -55,6 +55,11 @@ def test_texts_of_few_letters_that_mostly_repeat_themselves(spark, as_if_large):
     )
 
 
+def test_no_match_is_lost_where_a_long_text_is_taken_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_STRETCH_BYTES", 211)
+    assert_exact(spark, knotty_texts(7))
+
+
 def test_a_match_must_be_long_enough_and_lie_in_one_document(spark):
     text = prose(random.Random(4), 40, "abcdefgh")
     assert_exact(spark, [text[:30], text[30:60], text[:60], text[:49] + "!", "?" + text[10:60]])
