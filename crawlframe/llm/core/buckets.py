@@ -71,6 +71,18 @@ def unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
 
 
+def compress(packed: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress `PACKED` records that hold text, more tightly than the shuffle's own codec."""
+    codec = pa.Codec("zstd", 1)
+    frames = [codec.compress(records.as_buffer(), asbytes=True) for records in packed["records"]]
+    return packed.set_column(1, "records", pa.array(frames, pa.binary()))
+
+
+def decompress(data: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """The records in the bytes of some compressed rows."""
+    return np.frombuffer(pa.input_stream(pa.py_buffer(data), "zstd").read(), dtype)
+
+
 def per_bucket(
     packed: DataFrame,
     dtype: np.dtype,

@@ -43,6 +43,8 @@ from crawlframe.llm.core.buckets import (
     PACKED,
     bucket_count,
     bucket_of,
+    compress,
+    decompress,
     in_blocks,
     pack,
     per_bucket,
@@ -228,13 +230,13 @@ def _find_repeats(texts: DataFrame, windows: _Windows) -> DataFrame:
             equal = pa.array(_as_strings(block["key"]), pa.binary(block["key"].shape[1]))
             suffixes, marks = _settle(block, equal.dictionary_encode().indices.to_numpy())
             yield pack_marks(marks)
-            yield pack(suffixes, ranges_.value.buckets(suffixes))
+            yield compress(pack(suffixes, ranges_.value.buckets(suffixes)))
 
     def sort_bucket(bucket: int, data: np.ndarray) -> Iterator[pa.RecordBatch]:
         if bucket < 0:
             yield pack_marks(data.view(_MARK))
             return
-        suffixes, marks = _sort_and_settle(data.view(windows.suffix))
+        suffixes, marks = _sort_and_settle(decompress(data, windows.suffix))
         is_cut = ranges_.value.cuts(suffixes)
         inside = suffixes.compress(~is_cut)
         unfolded = windows.unfold(inside, _longest_match(inside["key"][:, : windows.length]))
