@@ -12,7 +12,11 @@ from crawlframe.operators.core.skew import Lookup, row_count
 from crawlframe.session import configured
 from crawlframe.sources.scratch import scratch_folder, scratch_scope
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small slices, so larger batches would only sit in memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -23,7 +27,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    with configured(spark, _FREE_SHUFFLE_FILES):
+    with configured(spark, _WHILE_WRITING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
