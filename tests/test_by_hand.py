@@ -11,7 +11,17 @@ import pytest
 from crawlframe.cli import all_jobs
 from crawlframe.settings import ConfigError
 from crawlframe.sources.tables import Table
-from tests.support import as_bag, at, attempt, header_list, records, request, version, write_tables
+from tests.support import (
+    as_bag,
+    at,
+    attempt,
+    header_list,
+    records,
+    request,
+    result,
+    version,
+    write_tables,
+)
 
 DAY = 86_400
 
@@ -229,3 +239,128 @@ def test_only_text_that_is_one_json_value_is_read(answer):
         ("2", True, ""),
         ("x", False, None),
     }
+
+
+def test_the_resume_report_counts_each_request_under_its_first_reason(answer):
+    versions = [version("v", response_length=10), version("w", gid="bad", status_code=500)]
+    requests = [
+        request("forced", gid="none", max_age_s=0),
+        request("absent", gid="none"),
+        request("stale", 6, gid="bad", max_age_s=5),
+        request("failure", gid="bad"),
+        request("wanted", gid="bad", serve_failures=True),
+        request("hit"),
+        request("again"),
+    ]
+    columns = "total forced absent stale failure hits bytes_saved"
+    found = answer("resume_report", columns, queued_requests=requests * 2, cache_versions=versions)
+    assert found == {(7, 1, 1, 1, 1, 3, 20)}
+
+
+# One fingerprint that is blocked three times, around a lost attempt and a hit, and later recovers.
+TROUBLE = [
+    attempt(f"r{n}", n, status_code=status, cache_hit=n == 3)
+    for n, status in enumerate([403, 429, None, 200, 403, 500, 404, 403, None])
+]
+
+
+def test_hits_and_lost_attempts_do_not_break_an_episode(answer):
+    columns = "first_rid ended_at fetches recovered_at"
+    assert answer("block_episodes", columns, request_log=TROUBLE * 2) == {("r0", at(4), 3, at(6))}
+
+
+def test_a_retry_counts_the_failures_since_the_last_success(answer):
+    columns = "last_rid last_status failures failing_since last_success_at"
+    assert answer("retry_queue", columns, request_log=TROUBLE) == {("r8", None, 2, at(7), at(6))}
+
+
+def test_a_postmortem_finds_the_good_version_before_and_the_fetch_after(answer):
+    versions = [version("good", 1), version("bad", 2, status_code=500)]
+    tables = {"request_log": TROUBLE, "cache_versions": versions}
+    assert answer("failure_postmortem", "rid last_good_rid recovered_rid", **tables) == {
+        ("r0", None, "r6"),
+        *((rid, "good", "r6") for rid in ("r1", "r2", "r4", "r5")),
+        *((rid, "good", None) for rid in ("r7", "r8")),
+    }
+
+
+def test_a_body_that_comes_back_starts_a_new_period(answer):
+    bodies = [None, b"", b"error", b"", b"new", b""]
+    versions = [
+        version(f"v{n}", n, response_body=body, response_length=5, status_code=200 + (n == 2))
+        for n, body in enumerate(bodies)
+    ]
+    columns = "period_no valid_to versions wasted_bytes"
+    found = answer("content_changes", columns, cache_versions=versions * 2)
+    assert found == {(1, at(4), 3, 10), (2, at(5), 1, 0), (3, None, 1, 0)}
+
+
+def test_only_hits_on_another_sessions_fetch_are_leaks(answer):
+    hit = {"cache_hit": True, "response_headers": '{"Set-Cookie":["a=1","b=2"]}'}
+    log = [attempt("a", session_id="s"), attempt("b", session_id="t", status_code=None)]
+    log += [attempt(f"c{name}", session_id=name, **hit) for name in ("s", "S", "")]
+    log += [attempt("d"), attempt("e", session_id="t", **hit)]
+    found = answer("cross_session_hits", "session_id source_rid cookies_exposed", request_log=log)
+    assert found == {("S", "a", 2), (None, "a", 2)}
+
+
+def test_the_hardest_minute_leaves_out_its_first_instant(answer):
+    log = [attempt(f"r{n}", time) for n, time in enumerate([0, 1, 60, 60, 61])]
+    log.append(attempt("hit", 60, cache_hit=True))
+    found = answer("host_peak_rate", "attempts peak_load peak_at", request_log=log * 2)
+    assert found == {(5, 3, at(60))}
+
+
+def test_bandwidth_by_media_type(answer):
+    html = {"response_headers": '{"Content-Type":[" Text/HTML ; charset=x","other"]}'}
+    log = [
+        attempt("a", response_length=30, **html),
+        attempt("b", response_length=7, cache_hit=True, **html),
+        attempt("c", response_length=-1, **html),
+        attempt("d", response_length=10, response_headers="{cut"),
+        attempt("e", response_length=99, status_code=None),
+    ]
+    columns = "media_type fetches bytes_saved unknown_lengths share"
+    found = answer("bandwidth_report", columns, request_log=log * 2)
+    assert found == {("text/html", 2, 7, 1, 0.75), ("unknown", 1, 0, 0, 0.25)}
+
+
+def test_the_weeks_of_a_crawl_part_at_midnight(answer):
+    statuses = {"new": (None, 200), "gone": (200, None), "broken": (404, 500), "fixed": (500, 301)}
+    statuses |= {"changed": (200, 200), "same": (200, 404), "still-bad": (500, 503)}
+    log = [attempt("end", 13 * DAY, status_code=None), attempt("too-old", -1)]
+    for gid, (old, new) in statuses.items():
+        body = b"" if gid == "same" else b"new"
+        log.append(attempt(f"{gid}1", 7 * DAY - 1, gid=gid, status_code=old))
+        log.append(attempt(f"{gid}2", 7 * DAY, gid=gid, status_code=new, response_body=body))
+    found = answer("crawl_week_diff", "gid difference", request_log=log)
+    assert found == {(name, name) for name in ("new", "gone", "broken", "fixed", "changed")}
+
+
+def test_an_audit_finds_each_kind_of_damage(answer):
+    log = [attempt("unsaved"), attempt("early", 4, cache_hit=True)]
+    log += [attempt(rid, 5, cache_hit=True, response_body=rid.encode()) for rid in ("same", "off")]
+    versions = [version("stray", 5, response_body=b"same"), version("ancient", -1, gid="other")]
+    assert answer("cache_log_audit", "rid finding", request_log=log, cache_versions=versions) == {
+        ("unsaved", "not_stored"),
+        ("stray", "not_logged"),
+        ("early", "hit_without_entry"),
+        ("off", "hit_differs"),
+    }
+
+
+def test_a_hit_does_not_refresh_its_entry(answer):
+    log = [attempt(f"r{time:03}", time, response_length=time + 1) for time in (0, 40, 60, 80, 140)]
+    found = answer("freshness_sweep", "max_age_s hits bytes_saved", request_log=log * 2)
+    assert found == {(60, 3, 83), (3_600, 4, 4), (DAY, 4, 4), (7 * DAY, 4, 4)}
+
+
+def test_a_fetch_is_no_longer_in_flight_at_its_response(answer):
+    spans = {"a": (0, 1), "b": (1, 3), "c": (2, 122), "d": (3, 124), "instant": (2, 2)}
+    found = answer(
+        "fetch_timing",
+        "fetches p50_us p95_us over_timeout peak_in_flight",
+        queued_requests=[request(rid, start) for rid, (start, _) in spans.items()],
+        fetch_results=[result(rid, end) for rid, (_, end) in spans.items()],
+    )
+    assert found == {(4, 2_000_000, 121_000_000, 1, 2)}
