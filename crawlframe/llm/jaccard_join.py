@@ -101,13 +101,16 @@ def jaccard_groups(
     costs = _list_costs(texts, scheme, buckets)
     sizes, probed = _plan_probes(texts, scheme, costs)
     units = _verification_units(_shared_lists(texts, scheme, costs, probed, buckets))
+    units = stage(units.join(sizes, "id"))
+    # A hash join picks the candidates out without sorting every text.
+    candidates = stage(texts.join(units.select("id").distinct().hint("shuffle_hash"), "id", "semi"))
 
     # Each document also weighs a fixed amount, which bounds the rows of a tile of short texts.
     weight = F.col("n_shingles") + tile_words // 1_000
     how = Comparison(
-        texts, partial(_verify, scheme), partial(_within_half, scheme), weight, tile_words
+        candidates, partial(_verify, scheme), partial(_within_half, scheme), weight, tile_words
     )
-    links = find_links(stage(units.join(sizes, "id")), ["unit"], F.col("asks"), how)
+    links = find_links(units, ["unit"], F.col("asks"), how)
     return close_links(members, sizes, links).select(
         F.col("id").alias("doc_id"),
         or_else("n_shingles", 0).alias("n_shingles"),
