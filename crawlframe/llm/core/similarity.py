@@ -33,8 +33,11 @@ class Folded(NamedTuple):
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join staged rows to a table that grows with the corpus, spreading hot keys by `id`."""
-    return Lookup(rows, [key]).join(rows, table, how, spread_by="id")
+    """Join staged rows to a table that grows with the corpus, spreading hot keys by `id`.
+
+    The table is staged too. That leaves two plain shuffles, whose lesser skew Spark evens out.
+    """
+    return Lookup(rows, [key]).join(rows, stage(table), how, spread_by="id")
 
 
 def fold_copies(rows: DataFrame, content: Column) -> Folded:
