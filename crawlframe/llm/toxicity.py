@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlframe.llm.core.arrays import column, list_array, part_sums
+from crawlframe.functions.columns import or_else
+from crawlframe.llm.core.arrays import GOLDEN, bounds_of, column, list_array, mix, part_sums
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.llm.core.texts import character_grams, readable, sliced, slices
@@ -27,8 +28,9 @@ from crawlframe.sources.scratch import scratch_scope
 
 _BITS = 22
 _COUNT_BLOCKS = 64
-# The kept n-grams occur this often per example at most, which bounds the training vectors.
-_FEATURES_PER_EXAMPLE = 100
+# Near copies are known by this many fingerprints, drawn from their shingles of this length.
+_FINGERPRINTS = 31
+_SHINGLE_LETTERS = 12
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,19 @@ def fit_toxicity_model(
     """Learn from the (doc_id, text) rows for which (doc_id, toxic) `labels` say 0 or 1.
 
     At most `max_training_rows` labelled ids are used, drawn by hash, each with its whole text. Null
-    labels and ids are ignored, and an id that has both labels is toxic. Of the n-grams, those whose
-    tie to the label is hardly chance are kept, up to `max_features`. Without examples of both
-    classes, the model gives every text the smoothed share of toxic examples.
+    labels and ids are ignored, and an id that has both labels is toxic. Copies and near copies with
+    the same label weigh as one example together. Of the n-grams, those whose tie to the label is
+    hardly chance are kept, up to `max_features`. Without examples of both classes, the model gives
+    every text the smoothed share of toxic examples.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
     with scratch_scope():
         drawn = stage(known.orderBy(F.xxhash64("doc_id")).limit(max_training_rows))
         examples = attach(docs.select("doc_id", "text"), drawn, ["doc_id"], "text", "inner")
-        examples = stage(examples.select("label", readable("text").alias("text")))
-        clean, toxic = examples.agg(*(F.count_if(F.col("label") == c) for c in (0, 1))).first()
+        examples = _weigh_copies(examples.select("label", readable("text").alias("text")))
+        totals = dict(examples.groupBy("label").sum("weight").collect())
+        clean, toxic = totals.get(0, 0), totals.get(1, 0)
         log_odds = math.log((toxic + 0.5) / (clean + 1))
         constant = ToxicityModel(lengths, np.empty(0, np.int64), np.empty(0), log_odds)
         if not (clean and toxic):
@@ -72,7 +76,9 @@ def fit_toxicity_model(
         if not len(features):
             return constant
         strength = regularisation / (clean + toxic)
-        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=40)
+        learner = LogisticRegression(
+            regParam=strength, standardization=False, maxIter=40, weightCol="weight"
+        )
         fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios))
     weights = ratios * fitted.coefficients.toArray()
     return ToxicityModel(lengths, features, weights, fitted.intercept)
@@ -100,15 +106,53 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", toxicity.asNondeterministic()(readable("text")))
 
 
+def _weigh_copies(examples: DataFrame) -> DataFrame:
+    """Give each (label, text) row a `weight` of one over its number of near copies of that label.
+
+    That number is the median, over the text's fingerprints, of the examples that have the same. No
+    pairs are compared, and a passage that makes up under two thirds of a text seldom counts.
+    """
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches):
+            yield rows.select(["id", "label"]).append_column("prints", _fingerprints(rows))
+
+    examples = stage(examples.withColumn("id", F.xxhash64("label", "text")))
+    prints = stage(examples.mapInArrow(fingerprint, "id long, label double, prints array<long>"))
+    prints = prints.select("id", "label", F.explode("prints").alias("print"))
+    shared = stage(prints.groupBy("label", "print").count().where("count > 1"))
+    sharing = attach(prints, shared, ["label", "print"], "id")
+    weights = sharing.groupBy("id").agg((1 / F.median(or_else("count", 1))).alias("weight"))
+    return attach(examples, stage(weights), ["id"], "text", "inner")
+
+
+def _fingerprints(rows: pa.RecordBatch) -> pa.ListArray:
+    """Sums of two min-hashes of each text's shingles. Texts of Jaccard similarity 0.7 share half.
+
+    A text too short for a shingle has its `id` for one, and so is like its exact copies only.
+    """
+    grams = character_grams(rows["text"], (_SHINGLE_LETTERS,), _BITS)
+    filled = grams.sizes > 0
+    shingles, starts = mix(grams.features), bounds_of(grams.sizes)[:-1][filled]
+    prints = mix(column(rows, "id")[:, None] + np.arange(_FINGERPRINTS))
+    prints[filled] = 0
+    for draw in range(2 * _FINGERPRINTS):
+        shingles += GOLDEN
+        shingles *= GOLDEN
+        prints[filled, draw // 2] += np.minimum.reduceat(shingles, starts)
+    return list_array(prints.view(np.int64).ravel(), np.full(len(rows), _FINGERPRINTS))
+
+
 def _document_frequencies(examples: DataFrame, lengths: tuple[int, ...]) -> np.ndarray:
-    """For both classes, the number of examples that have each feature."""
+    """For both classes, the weight of the examples that have each feature."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << _BITS, np.int32)
+        counts = np.zeros(2 << _BITS, np.float32)
         for rows in sliced(batches):
             grams = character_grams(rows["text"], lengths, _BITS)
             label = np.repeat(column(rows, "label").astype(np.int64), grams.sizes)
-            np.add.at(counts, label << _BITS | grams.features, np.int32(1))
+            weight = np.repeat(column(rows, "weight").astype(np.float32), grams.sizes)
+            np.add.at(counts, label << _BITS | grams.features, weight)
         for block, part in enumerate(np.split(counts, _COUNT_BLOCKS)):
             if part.any():
                 yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
@@ -117,36 +161,32 @@ def _document_frequencies(examples: DataFrame, lengths: tuple[int, ...]) -> np.n
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         parts = (part.as_buffer() for batch in rows for part in batch["counts"])
-        total = sum(np.frombuffer(part, np.int32) for part in parts)
+        total = sum(np.frombuffer(part, np.float32) for part in parts)
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.tobytes()]})
 
     schema = "block long, counts binary"
     totals = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
-    counts = np.zeros((_COUNT_BLOCKS, (2 << _BITS) // _COUNT_BLOCKS), np.int32)
+    counts = np.zeros((_COUNT_BLOCKS, (2 << _BITS) // _COUNT_BLOCKS), np.float32)
     for block, total in totals.collect():
-        counts[block] = np.frombuffer(total, np.int32)
+        counts[block] = np.frombuffer(total, np.float32)
     return counts.reshape(2, -1)
 
 
 def _telling_features(
-    frequencies: np.ndarray, clean: int, toxic: int, limit: int
+    frequencies: np.ndarray, clean: float, toxic: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features most tied to the label by a G-test, in order, and their log-count ratios."""
     features = np.flatnonzero(frequencies.any(axis=0))
     having, sizes = frequencies[:, features], np.array([[clean], [toxic]])
     evidence = np.zeros(len(features))
-    for observed in (having, sizes - having):
+    for observed in (having, (sizes - having).clip(0)):
         expected = observed.sum(axis=0) * sizes / sizes.sum()
         evidence += 2 * (observed * np.log(observed.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
     # Of n unrelated features, fewer than the root of n reach a G of ln n. A handful of examples
     # cannot reach it at all, so features that come close to the best one always pass.
     bar = min(math.log(len(features) + 1), evidence.max(initial=0) / 3)
     passing = np.flatnonzero(evidence > bar)
-    occurrences = having[:, passing].sum(axis=0)
-    order = np.argsort(-evidence[passing] / occurrences, kind="stable")
-    budget = _FEATURES_PER_EXAMPLE * sizes.sum()
-    affordable = passing[order][np.cumsum(occurrences[order]) <= budget]
-    best = np.sort(affordable[np.argsort(-evidence[affordable], kind="stable")[:limit]])
+    best = np.sort(passing[np.argsort(-evidence[passing], kind="stable")[:limit]])
     shares = (having[:, best] + sizes / sizes.sum()) / sizes
     return features[best], np.log(shares[1] / shares[0])
 
@@ -154,7 +194,7 @@ def _telling_features(
 def _scaled_vectors(
     examples: DataFrame, lengths: tuple[int, ...], features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    """Each example's `label` and its `features` as a sparse vector of log-count ratios."""
+    """Each example's `label`, `weight` and `features`, a sparse vector of log-count ratios."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(1 << _BITS, bool)
@@ -169,7 +209,7 @@ def _scaled_vectors(
                 "values": list_array(ratios[indices], grams.sizes),
             }
             vectors = pa.record_batch(sparse).to_struct_array()
-            yield pa.record_batch({"label": rows["label"], "features": vectors})
+            yield rows.select(["label", "weight"]).append_column("features", vectors)
 
-    schema = StructType().add("label", "double").add("features", VectorUDT())
+    schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
     return stage(examples.mapInArrow(vectorise, schema))

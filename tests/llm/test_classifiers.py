@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.llm import queries
 from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import by_key, frame, records
 
 SYLLABLES = {
@@ -63,6 +63,38 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, toxic):
     assert (score >= 0.5) == toxic
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_much_copied_toxic_text_does_not_hide_other_insults(spark, edits):
+    chance = random.Random(5)
+    # The insults are random letters, made up for this test.
+    insults = ["".join(chance.choices("bcdfghjpqwxz", k=8)) for _ in range(10)]
+
+    def text_with(word):
+        return f"{prose(chance, 30)} {word} {prose(chance, 30)}"
+
+    original = text_with("zorgbutt")
+    texts = [text_with(word) for word in [""] * 360 + insults * 4]
+    held_out = documents(spark, [text_with(word) for word in insults + [""] * 50])
+
+    def scores_with(copies):
+        labels = labelled(spark, [(n, int(n >= 360)) for n in range(len(texts + copies))])
+        model = fit_toxicity_model(documents(spark, texts + copies), labels)
+        return by_key(score_toxicity(held_out, model), "doc_id", "toxicity")
+
+    scores = scores_with([edited(chance, original, edits) for _ in range(200)])
+    found = {doc for doc, score in scores.items() if score >= 0.5}
+    assert found <= set(range(len(insults))) and len(found) >= 0.9 * len(insults)
+    assert scores == pytest.approx(scores_with([original]), abs=0.02)
+
+
+def test_near_copies_with_different_labels_teach_what_sets_them_apart(spark):
+    clean = [prose(random.Random(seed), 60) for seed in range(20)]
+    docs = documents(spark, clean + [f"{text} zorgbutt" for text in clean])
+    model = fit_toxicity_model(docs, labelled(spark, [(n, n // 20) for n in range(40)]))
+    scores = by_key(score_toxicity(docs, model), "doc_id", "toxicity")
+    assert {doc for doc, score in scores.items() if score >= 0.5} == set(range(20, 40))
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir, stored_labels):
     found = by_key(
         queries.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted"
