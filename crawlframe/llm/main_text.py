@@ -6,7 +6,8 @@ boilerplate, and the blocks that it covers are removed. The unique runs remain.
 
 A host too large for one task is dealt into shards, each with its own suffix array. What is frequent
 in the whole host is frequent in at least one shard, so counting every shard's finds in all the
-others misses nothing (Savasere, Omiecinski and Navathe, 1995).
+others misses nothing (Savasere, Omiecinski and Navathe, 1995). A notice on a small part of a large
+host is frequent in no shard, so substrings outside articles are also counted through a shuffle.
 
 Repetition cannot reveal reader comments or an advert that changes with every page, so markup is
 checked afterwards: of the unique runs, those stay that stand where the page has its content.
@@ -37,6 +38,8 @@ from crawlframe.llm.core.arrays import (
     owners,
     part_sums,
     ranges,
+    run_heads,
+    run_lengths,
     tally,
 )
 from crawlframe.llm.core.staging import attach, stage
@@ -63,7 +66,8 @@ class Boilerplate:
 
     A repeat has `min_tokens` tokens, which are words and the starts and ends of blocks. It must be
     on `min_pages` different pages and on `min_share` of them all. Articles quote and copy each
-    other, so inside a declared article the bar is higher. A block goes when repeats cover
+    other, so inside a declared article the bar is higher. Outside one, `enough_pages` suffice on a
+    host of any size, unless such repeats are most of a page's text. A block goes when repeats cover
     `min_coverage` of it, so a stock phrase never leaves a hole in a paragraph.
     """
 
@@ -73,9 +77,11 @@ class Boilerplate:
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
     min_coverage: float = 0.7
+    enough_pages: int = 10
 
     def __post_init__(self) -> None:
-        if self.min_tokens < 1 or min(self.min_pages, self.min_pages_in_article) < 2:
+        fewest_pages = min(self.min_pages, self.min_pages_in_article, self.enough_pages)
+        if self.min_tokens < 1 or fewest_pages < 2:
             raise ConfigError("a repeat needs at least one token and two pages")
 
 
@@ -110,23 +116,39 @@ def extract_main_text(
         F.pmod("draw", or_else("shards", 1)).alias("shard"),
         readable("text").alias("text"),
     )
-    # All three steps read the same shuffle, so a page is parsed and sent once.
-    blocks = sharded.mapInArrow(_read_blocks, _BLOCKS).groupBy("host", "shard")
+    # All four steps read the same shuffle, so a page is parsed and sent once.
+    parsed = sharded.mapInArrow(_read_blocks, _BLOCKS).withColumn("digest", F.xxhash64("lines"))
+    blocks = parsed.groupBy("host", "shard")
 
-    def for_each_shard(table: DataFrame) -> GroupedData:
+    def for_each_shard(table: DataFrame) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return table.withColumn("shard", numbers).groupBy("host", "shard")
+        return table.withColumn("shard", numbers)
 
     repeats = blocks.applyInArrow(lambda shard: _find_repeats(shard, boilerplate), _REPEATS)
-    counts = blocks.cogroup(for_each_shard(repeats.distinct())).applyInArrow(
+    candidates = for_each_shard(repeats.distinct()).groupBy("host", "shard")
+    counts = blocks.cogroup(candidates).applyInArrow(
         lambda shard, repeats: _count_pages(shard, repeats, boilerplate), f"{_REPEATS}, pages long"
     )
     totals = counts.groupBy(repeats.columns).agg(F.sum("pages").alias("pages"))
-    return blocks.cogroup(for_each_shard(totals)).applyInArrow(
-        lambda shard, totals: _extract(shard, totals, boilerplate), _RESULT
+    found = for_each_shard(totals).withColumn("is_notice", F.lit(False))
+    found = found.unionByName(_find_notices(blocks, boilerplate))
+    return blocks.cogroup(found.groupBy("host", "shard")).applyInArrow(
+        lambda shard, found: _extract(shard, found, boilerplate), _RESULT
     )
 
 
+def _find_notices(blocks: GroupedData, rule: Boilerplate) -> DataFrame:
+    """The substrings outside articles on `enough_pages` of a host, for each shard that has them."""
+    sightings = blocks.applyInArrow(
+        lambda shard: _list_sightings(shard, rule), f"{_REPEATS}, shard long, digest long"
+    )
+    counts = sightings.groupBy("host", "shards", "substring").agg(
+        F.size(F.collect_set("digest")).alias("pages"), F.collect_set("shard").alias("shard")
+    )
+    notices = counts.where(F.col("pages") >= rule.enough_pages)
+    return notices.withColumn("shard", F.explode("shard")).withColumn("is_notice", F.lit(True))
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page's HTML, before the shuffle, by one line and a few facts per block."""
     for rows in sliced(batches):
@@ -182,13 +204,22 @@ class _Stream:
             names += tokens[step : step + len(names)]
         return mix(names)
 
+    def spread(self, repeats: pa.Table) -> np.ndarray:
+        """For each token, the most `pages` that share any `substring` around it."""
+        counts = KeyTable(column(repeats, "substring"), column(repeats, "pages"))
+        sharing = counts[self.names()] * self.is_whole
+        starts, spread = np.flatnonzero(sharing), np.ones(len(sharing), np.int64)
+        for step in range(self.length):
+            spread[starts + step] = np.maximum(spread[starts + step], sharing[starts])
+        return spread
+
     def count_pages(self, starts: np.ndarray, substring: np.ndarray, total: int) -> np.ndarray:
         """On how many different pages each of some numbered substrings occurs."""
         sightings = tally((substring << 32 | self.version[starts])[self.is_whole[starts]])[0]
         return np.bincount(sightings >> 32, minlength=total)
 
 
-def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+def _of_host(shard: pa.Table, /, **columns: np.ndarray) -> pa.Table:
     count = len(columns["substring"]) if len(shard) else 0
     keys = {name: shard[name].take(np.zeros(count, int)) for name in ("host", "shards")}
     return pa.table(keys | {name: values[:count] for name, values in columns.items()})
@@ -214,10 +245,32 @@ def _count_pages(shard: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Ta
     return _of_host(shard, substring=names[pages > 0], pages=pages[pages > 0])
 
 
-def _extract(shard: pa.Table, totals: pa.Table, rule: Boilerplate) -> pa.Table:
+def _list_sightings(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The different pages of one shard on which each substring touches text outside an article.
+
+    More than `enough_pages` of them would decide nothing, and neither would fewer in a lone shard.
+    """
+    stream = _Stream(shard, rule.min_tokens)
+    outside = bounds_of(np.repeat(np.isin(stream.zones, (BODY, MAIN)), stream.sizes))
+    starts = np.flatnonzero(stream.is_whole)
+    starts = starts[outside[starts + rule.min_tokens] > outside[starts]]
+    names = stream.names()[starts].view(np.int64)
+    digests = np.repeat(column(shard, "digest")[stream.page], stream.sizes)[starts]
+
+    order = np.lexsort((digests, names))
+    order = order[run_heads(names[order], digests[order])]
+    pages = run_lengths(run_heads(names[order]))
+    needed = rule.enough_pages if shard["shards"][0].as_py() == 1 else 1
+    order = order[(ranges(0, pages) < rule.enough_pages) & np.repeat(pages >= needed, pages)]
+    number = np.full(len(order), shard["shard"][0].as_py())
+    return _of_host(shard, substring=names[order], shard=number, digest=digests[order])
+
+
+def _extract(shard: pa.Table, found: pa.Table, rule: Boilerplate) -> pa.Table:
     """The results for one shard, given on how many pages of the host each repeat occurs."""
     stream = _Stream(shard, rule.min_tokens)
-    repeated = _repeated_blocks(stream, totals, rule)
+    totals, notices = found.filter(pc.invert(found["is_notice"])), found.filter(found["is_notice"])
+    repeated = _repeated_blocks(stream, totals, notices, rule)
     kept = _in_content(shard, stream, ~repeated)
     texts = list_array(stream.blocks.filter(kept), part_sums(kept, stream.block_counts))
     return pa.table(
@@ -232,23 +285,22 @@ def _extract(shard: pa.Table, totals: pa.Table, rule: Boilerplate) -> pa.Table:
     )
 
 
-def _repeated_blocks(stream: _Stream, totals: pa.Table, rule: Boilerplate) -> np.ndarray:
+def _repeated_blocks(
+    stream: _Stream, totals: pa.Table, notices: pa.Table, rule: Boilerplate
+) -> np.ndarray:
     """Mark the blocks that the host's boilerplate covers."""
     names, counts = column(totals, "substring"), column(totals, "pages")
     pages, sizes = counts[names == _ANY_PAGE].sum(), stream.sizes
     in_article, unmarked = stream.zones == ARTICLE, stream.zones > FURNITURE
 
-    # A token's spread is the most pages that share any substring around it.
-    sharing = KeyTable(names, counts)[stream.names()] * stream.is_whole
-    starts, spread = np.flatnonzero(sharing), np.ones(len(sharing), np.int64)
-    for step in range(rule.min_tokens):
-        spread[starts + step] = np.maximum(spread[starts + step], sharing[starts])
+    spread = stream.spread(totals)
     bars = np.where(
         in_article,
         max(rule.min_pages_in_article, math.ceil(rule.min_share_in_article * pages)),
         max(rule.min_pages, math.ceil(rule.min_share * pages)),
     )
-    repeated = part_sums(spread >= np.repeat(bars, sizes), sizes) >= rule.min_coverage * sizes
+    covered = spread >= np.repeat(bars, sizes)
+    repeated = part_sums(covered, sizes) >= rule.min_coverage * sizes
 
     # An article that is mostly repeats is a near copy of other pages, and not their template.
     is_copy = 2 * stream.page_tokens(in_article & repeated) > stream.page_tokens(in_article)
@@ -258,7 +310,13 @@ def _repeated_blocks(stream: _Stream, totals: pa.Table, rule: Boilerplate) -> np
     lowest = np.full(len(stream.block_counts), pages)
     np.minimum.at(lowest, stream.page, least)
     has_own = stream.page_tokens(~repeated & unmarked) > 0
-    return repeated & (has_own | (2 * least > lowest[stream.page] + pages))
+    repeated &= has_own | (2 * least > lowest[stream.page] + pages)
+
+    # Notices stand beside a text. Where they would be most of it, the page is a near copy.
+    covered |= stream.spread(notices) >= rule.enough_pages
+    remaining = unmarked & ~repeated
+    beside = remaining & ~in_article & (part_sums(covered, sizes) >= rule.min_coverage * sizes)
+    return repeated | beside & (2 * stream.page_tokens(beside) <= stream.page_tokens(remaining))
 
 
 def _in_content(shard: pa.Table, stream: _Stream, unique: np.ndarray) -> np.ndarray:

@@ -47,16 +47,38 @@ def test_a_template_that_no_markup_gives_away_is_found_by_repetition(
 def test_a_repeat_is_counted_across_all_shards_of_its_host(spark, capsys):
     chance = random.Random(4)
     texts = [prose(chance, 20) for _ in range(1_000)]
-    # Two in a hundred pages make a repeat boilerplate: the notice has just enough, the imprint not.
+    # The notice is on two in a hundred pages. The imprint is not, but has over ten pages.
     extras = [NOTICE] * 20 + [IMPRINT] * 19 + [""] * 961
     bodies = [f"<p>{text}<p>{extra}" for text, extra in zip(texts, extras)]
     found = extract_main_text(pages(spark, bodies), shard_bytes=1)
-    texts[20:39] = [f"{text} {IMPRINT}" for text in texts[20:39]]
     assert {row.page_id: row.text for row in found.collect()} == dict(enumerate(texts))
     found.explain()
     assert capsys.readouterr().out.partition("Initial Plan")[0].count("_read_blocks") == 1
 
 
+@pytest.mark.parametrize(
+    ("size", "bar", "shard_bytes"), [(400, 8, 1), (1_200, 10, 1), (1_200, 10, 1 << 20)]
+)
+def test_two_in_a_hundred_pages_or_ten_make_a_repeat_boilerplate(spark, size, bar, shard_bytes):
+    chance = random.Random(5)
+    texts = [prose(chance, 20) for _ in range(size)]
+    extras = [f"{n}: {NOTICE}" for n in range(bar)] + [IMPRINT] * (bar - 1) + [""] * size
+    bodies = [f"<p>{text}<p>{extra}" for text, extra in zip(texts, extras)]
+    texts[bar : 2 * bar - 1] = [f"{text} {IMPRINT}" for text in texts[bar : 2 * bar - 1]]
+    assert texts_of(spark, bodies, shard_bytes=shard_bytes) == texts
+
+
+def test_copies_and_quotes_on_a_small_part_of_a_large_host_stay(spark):
+    chance = random.Random(6)
+    copied, story = prose(chance, 40), prose(chance, 60)
+    parts = [(copied, IMPRINT)] * 30 + [(f"Edition {n}", story) for n in range(15)]
+    parts += [(prose(chance, 20),) for _ in range(2_000)]
+    quoting = [(prose(chance, 40), NOTICE) for _ in range(15)]
+    bodies = ["<p>".join(page) for page in parts]
+    bodies += [f"<article>{'<p>'.join(page)}</article>" for page in quoting]
+    assert texts_of(spark, bodies, shard_bytes=1) == [" ".join(page) for page in parts + quoting]
+
+
 def test_only_other_pages_of_the_same_host_count(spark):
     texts = [prose(random.Random(seed), 20) for seed in range(5)]
     bodies = [f"<p>{NOTICE}<p>{text}<p>{NOTICE}" for text in texts]
