@@ -46,8 +46,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
-            # The tests write thousands of tiny files, and this spares each a checksum file.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     )
     session.sparkContext.setLogLevel("OFF")
