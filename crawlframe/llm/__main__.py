@@ -14,6 +14,9 @@ QUERIES = (
     queries.repeated_passages,
     queries.source_mix,
     queries.sequence_packing,
+    queries.filter_interactions,
+    queries.training_triplets,
+    queries.top_neighbours,
 )
 
 if __name__ == "__main__":

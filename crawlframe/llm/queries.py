@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.core.staging import stage
+from crawlframe.llm.core.vectors import quantise
 from crawlframe.llm.embedding_dedup import near_duplicate_vectors
+from crawlframe.llm.exact_search import build_index
+from crawlframe.llm.filter_audit import audit_filters
+from crawlframe.llm.hard_negatives import mine_hard_negatives
 from crawlframe.llm.jaccard_join import jaccard_groups
 from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.language_model import fit_ngram_model, score_texts
@@ -163,3 +167,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failure_bits",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in each of their 120 orders."""
+    return audit_filters(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding.
+
+    Every seventh row first moves to the next of the ten labels, as a noisy annotator would put it.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    vectors = quantise(read_corpus(spark, data_dir, "embeddings").withColumn("label", noisy), 256)
+    return mine_hard_negatives(vectors, is_anchor=vec_id % 100 == 0)
+
+
+def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all the others."""
+    vectors = quantise(read_corpus(spark, data_dir, "embeddings"), 1024)
+    return build_index(vectors).top_scores(vectors.where(F.col("vec_id") % 100 == 0), k=10)

@@ -1,5 +1,7 @@
 """The queries whose results SQL can state, on the stored documents and on odd ones."""
 
+import math
+import random
 import zlib
 
 import duckdb
@@ -8,13 +10,26 @@ import pytest
 
 from crawlframe.llm import queries
 from tests.llm.support import documents, knotty_texts
-from tests.support import as_bag, records
+from tests.support import as_bag, frame, records
 
 
 @pytest.fixture(scope="module")
 def knotty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("knotty")
+    folder, chance = tmp_path_factory.mktemp("knotty"), random.Random(1)
     pq.write_table(documents(spark, knotty_texts(1)).toArrow(), folder / "documents.parquet")
+    vectors = [[chance.randint(-3, 3) / 7 for _ in range(3)] for _ in range(30)]
+    vectors += [None, [], [0.0] * 3, [1.0], [1.0, None, 1.0], [math.nan] * 3, [math.inf] * 3]
+    labels = [None, -1, 0, 1, 9, 2**31 - 1]
+    tables = {
+        "labels": [{"doc_id": n, "quality": n % 2, "toxic": n % 5 // 4} for n in range(0, 600, 3)],
+        "embeddings": [
+            {"vec_id": 20 * n, "embedding": chance.choice(vectors), "label": chance.choice(labels)}
+            for n in range(-20, 200)
+        ],
+    }
+    for name, rows in tables.items():
+        table = frame(spark, queries.SCHEMAS[name], rows).toArrow()
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -25,14 +40,19 @@ def knotty_dir(spark, tmp_path_factory):
         (queries.quality_verdicts, "quality_verdicts"),
         (queries.shingle_groups, "shingle_groups"),
         (queries.ngram_scores, "unigram_scores"),
+        (queries.filter_interactions, "filter_interactions"),
+        (queries.training_triplets, "training_triplets"),
+        (queries.top_neighbours, "top_neighbours"),
     ],
 )
 def test_a_query_equals_its_sql(spark, request, folder, query, name):
     folder = request.getfixturevalue(folder)
     with duckdb.connect() as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "labels", "embeddings"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(queries.stated_sql(name)).to_arrow_table()
+    assert len(expected) > 0
     assert as_bag(records(query(spark, folder).select(expected.column_names))) == as_bag(
         expected.to_pylist()
     )
