@@ -53,6 +53,17 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_text(value: str) -> str:
+    """A text as a SQL constant that no quote, backslash or setting of the parser can change."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def is_among(expression: str, texts: Iterable[str]) -> Column:
+    """Whether a SQL expression is one of many texts, built in one call into the JVM."""
+    listed = ", ".join(map(sql_text, sorted(texts)))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of a value over the rows that meet a condition, 0 if none does."""
     return or_else(F.sum(F.when(condition, as_column(value))), 0)

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import headers
-from crawlframe.functions.columns import sum_if
-from crawlframe.functions.responses import body_size, known_bytes
+from crawlframe.functions.columns import constant, sum_if
+from crawlframe.functions.responses import known_bytes
 from crawlframe.keys import CACHE_KEY, REQUEST_ORDER
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_after, count_before, min_before
 from crawlframe.operators.proxy import cache
 from crawlframe.operators.proxy.live_cache import run_through_cache
-from crawlframe.operators.proxy.rules import stub_of, winning_rule
+from crawlframe.operators.proxy.rules import of_rule, with_winning_rule
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Rule
 
@@ -27,7 +27,7 @@ _MISS_VERDICTS = ("forced", "absent", "stale", "failure")
 
 
 def _narrow(requests: DataFrame, rules: Sequence[Rule], *details: str) -> DataFrame:
-    return requests.select(*cache.LOOKUP_COLUMNS, *details, winning_rule(rules).alias("rule_no"))
+    return with_winning_rule(requests, rules, *cache.LOOKUP_COLUMNS, *details)
 
 
 def _with_response(requests: DataFrame, results: DataFrame, stored_at: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _outcomes(
         "rid",
         *CACHE_KEY,
         outcome.alias("outcome"),
-        F.coalesce(stub_of(rules)["status_code"], source["status_code"]).alias("status_code"),
+        F.coalesce(of_rule(rules, "status_code"), source["status_code"]).alias("status_code"),
         source["rid"].alias("source_rid"),
         from_cache.alias("from_cache"),
         "rule_no",
@@ -195,19 +195,18 @@ def with_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _stub_content(rules: Sequence[Rule]) -> dict[str, Column]:
-    stub = stub_of(rules)
+    lengths = constant([len(rule.response_body or b"") for rule in rules], "array<bigint>")
     return {
-        "response_headers": stub["response_headers"],
-        "response_length": body_size(stub["response_body"]),
-        "response_body": stub["response_body"],
+        "response_headers": of_rule(rules, "response_headers"),
+        "response_length": F.get(lengths, "rule_no"),
+        "response_body": of_rule(rules, "response_body"),
     }
 
 
 def intercept(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The distinct requests that match a rule, with that rule's name and stub response."""
-    matched = requests.select("rid", *CACHE_KEY, winning_rule(rules).alias("rule_no"))
-    stub = stub_of(rules)
-    described = {name: stub[name] for name in ("priority", "rule_name", "status_code")}
+    matched = with_winning_rule(requests, rules, "rid", *CACHE_KEY)
+    described = {name: of_rule(rules, name) for name in ("priority", "rule_name", "status_code")}
     return (
         matched.where(F.col("rule_no").isNotNull())
         .distinct()

@@ -4,59 +4,92 @@ from __future__ import annotations
 
 from base64 import b64encode
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crawlframe.functions.columns import constant, sum_if
+from crawlframe.functions.columns import ColumnOrName, constant, or_else, sql_text, sum_if
 from crawlframe.functions.responses import known_bytes
+from crawlframe.operators.core.patterns import PatternIndex
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.settings import refuse
-from crawlframe.sources.config import Rule, any_found_in, invalid_patterns
+from crawlframe.sources.config import ONLY_NEWLINE_ENDS_LINES, Rule, any_found_in, invalid_patterns
 from crawlframe.sources.inputs import SCHEMAS
 
 
-def _over_rules(function: str, rules: Sequence[Rule]) -> Column:
-    """A SQL function of each rule's position, or of null where it misses `method` and `url`.
+def _rule_index(rules: Sequence[Rule]) -> PatternIndex:
+    """A negated rule matches where its literal is absent, so no index can lead to it."""
+    return PatternIndex({at: rule.url_regex for at, rule in enumerate(rules) if not rule.negate})
+
+
+def _over_unindexed(function: str, rules: Sequence[Rule], index: PatternIndex) -> Column:
+    """A SQL function of each unindexed rule's position, or of null where it misses the request.
 
     Written as one text and kept in a lambda, thousands of rules cost one call into the JVM and no
     generated code, and each pattern is still compiled once.
     """
 
-    def text(value: str) -> str:
-        return f"string(X'{value.encode().hex()}')"
-
     def applies(rule: Rule) -> str:
-        on_url = f"{'NOT ' * bool(rule.negate)}address RLIKE {text(f'(?d){rule.url_regex}')}"
-        return f"method = {text(rule.method)} AND {on_url}" if rule.method else on_url
+        pattern = sql_text(ONLY_NEWLINE_ENDS_LINES + rule.url_regex)
+        on_url = f"{'NOT ' * bool(rule.negate)}address RLIKE {pattern}"
+        return f"method = {sql_text(rule.method)} AND {on_url}" if rule.method else on_url
 
-    positions = "".join(f"if({applies(rule)}, {at}, NULL), " for at, rule in enumerate(rules))
+    left = ((at, rule) for at, rule in enumerate(rules) if at not in index.numbers)
+    positions = "".join(f"if({applies(rule)}, {at}, NULL), " for at, rule in left)
     return F.expr(f"transform(array(url), address -> {function}({positions}int(NULL)))[0]")
 
 
-def winning_rule(rules: Sequence[Rule]) -> Column:
-    """The position of the first matching rule, or null. The rules must be in order of priority."""
-    return _over_rules("coalesce", rules) if rules else F.lit(None).cast("int")
+def _indexed_match(rules: Sequence[Rule]) -> Column:
+    """On the rows of `PatternIndex.matches`, the rule's position if its method applies too."""
+    methods = constant([rule.method or None for rule in rules], "array<string>")
+    applies = or_else(F.get(methods, "pattern_no") == F.col("method"), True)
+    return F.when(applies, F.col("pattern_no"))
 
 
-def stub_of(rules: Sequence[Rule]) -> Column:
-    """The rule at position `rule_no`, with its stub response, as a struct."""
-    rows = [
-        {**asdict(rule), "response_body": b64encode(rule.response_body or b"").decode()}
-        for rule in rules
-    ]
-    return F.get(constant(rows, f"array<struct<{SCHEMAS['intercept_rules']}>>"), "rule_no")
+def with_winning_rule(
+    requests: DataFrame, rules: Sequence[Rule], *columns: ColumnOrName
+) -> DataFrame:
+    """Some columns of requests, and as `rule_no` the position of the first matching rule or null.
+
+    The rules must be in order of priority. A few are simply tried in turn. Of many, only the
+    negated ones and those without a literal are; the rest meet their candidates in a join, whose
+    matches an aggregate then reduces to the one of lowest priority.
+    """
+    index = _rule_index(rules)
+    tried = _over_unindexed("coalesce", rules, index) if rules else F.lit(None).cast("int")
+    if not index.numbers:
+        return requests.select(*columns, tried.alias("rule_no"))
+    # Spark would work out a projected value anew for each candidate, but not a generated one.
+    once = F.explode(F.array(F.struct(*columns, tried.alias("rule_no")))).alias("request")
+    candidates = index.matches(requests.select(once, "method", "url"), "url")
+    best = candidates.groupBy("request").agg(F.min(_indexed_match(rules)).alias("indexed"))
+    winner = F.least("request.rule_no", "indexed")
+    return best.select(F.col("request").withField("rule_no", winner).alias("row")).select("row.*")
+
+
+def of_rule(rules: Sequence[Rule], name: str) -> Column:
+    """One field of the rule at position `rule_no`. A missing body is empty."""
+    values = [getattr(rule, name) for rule in rules]
+    if name == "response_body":
+        values = [b64encode(body or b"").decode() for body in values]
+    kind = StructType.fromDDL(SCHEMAS["intercept_rules"])[name].dataType.simpleString()
+    return F.get(constant(values, f"array<{kind}>"), "rule_no")
 
 
 def rule_usage(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Try the rules on logged traffic: what each matches, wins and would have saved."""
-    matching = log.select(
-        "rid",
-        "host",
-        F.when(~F.col("cache_hit"), known_bytes()).alias("bytes"),
-        F.posexplode(F.array_compact(_over_rules("array", rules))).alias("rank", "rule_no"),
-    ).distinct()
+    index, saved = _rule_index(rules), F.when(~F.col("cache_hit"), known_bytes()).alias("bytes")
+    tried = F.array_compact(_over_unindexed("array", rules, index)).alias("tried")
+    once = F.explode(F.array(F.struct("rid", "host", saved, tried))).alias("attempt")
+    matches = F.sort_array(F.concat("attempt.tried", "indexed"))
+    matching = (
+        index.matches(log.select(once, "method", "url"), "url")
+        .where(F.isnotnull("pattern_no") | (F.size("attempt.tried") > 0))
+        .groupBy("attempt")
+        .agg(F.collect_set(_indexed_match(rules)).alias("indexed"))
+        .select("attempt.host", "attempt.bytes", F.posexplode(matches).alias("rank", "rule_no"))
+    )
     every_rule = log.sparkSession.range(len(rules)).select(F.col("id").cast("int").alias("rule_no"))
     wins = F.col("rank") == 0
     usage = (
@@ -70,9 +103,8 @@ def rule_usage(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
     )
     state = F.when(F.col("matched") == 0, "unused").when(F.col("won") == 0, "shadowed")
-    return usage.withColumn("rule", stub_of(rules)).select(
-        "rule.priority",
-        "rule.rule_name",
+    return usage.select(
+        *(of_rule(rules, name).alias(name) for name in ("priority", "rule_name")),
         "matched",
         "won",
         "hosts",
@@ -91,16 +123,30 @@ def keep_in_scope(
 ) -> DataFrame:
     """The distinct requests that have an allowed host or URL pattern, and no denied pattern.
 
-    `allowed_by` tells which of the two let a request in.
+    `allowed_by` tells which of the two let a request in. Many patterns cost little more than a few,
+    since a `PatternIndex` finds the ones worth running.
     """
     broken = invalid_patterns(requests.sparkSession, [*allow, *deny])
     refuse("scope patterns", map(repr, broken))
-    candidates = requests.where(~any_found_in("url", deny)).distinct()
+    index = PatternIndex(dict(enumerate([*allow, *deny])))
+
+    def unindexed(patterns: Sequence[str], first: int) -> Column:
+        left = [pattern for at, pattern in enumerate(patterns, first) if at not in index.numbers]
+        return any_found_in("url", left)
+
+    judged = requests.where(~unindexed(deny, len(allow)))
+    if index.numbers:
+        # Deny patterns are numbered last, so the highest match tells whether any of them matched.
+        matches = index.matches(judged, "url").groupBy(requests.columns)
+        judged = matches.agg((F.max("pattern_no") < len(allow)).alias("allowed"))
+        judged = judged.where(or_else("allowed", True))
+    else:
+        judged = judged.distinct().withColumn("allowed", F.lit(False))
     by_host = hosts.select("host", F.lit("host").alias("allowed_by")).distinct()
-    by_pattern = F.when(any_found_in("url", allow), "pattern")
+    by_pattern = F.when(F.col("allowed") | unindexed(allow, 0), "pattern")
     return (
         Lookup(requests, ["host"])
-        .join(candidates, by_host)
+        .join(judged, by_host)
         .select(*requests.columns, F.coalesce("allowed_by", by_pattern).alias("allowed_by"))
         .where(F.col("allowed_by").isNotNull())
     )

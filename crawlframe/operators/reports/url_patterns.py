@@ -11,7 +11,7 @@ from crawlframe.functions import headers, urls
 from crawlframe.functions.columns import or_else, sum_if
 from crawlframe.functions.responses import is_success, known_bytes
 from crawlframe.operators.core.skew import Lookup
-from crawlframe.operators.proxy.rules import winning_rule
+from crawlframe.operators.proxy.rules import with_winning_rule
 from crawlframe.sources.config import Rule
 from crawlframe.sources.scratch import materialize
 
@@ -25,14 +25,15 @@ def _literally(text: Column) -> Column:
 
 def _traffic_by_path(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     media_type = headers.media_type(headers.logged_value("response_headers", "Content-Type"))
-    attempts = log.where(~F.col("cache_hit")).select(
+    attempts = with_winning_rule(
+        log.where(~F.col("cache_hit")),
+        rules,
         "rid",
         urls.origin_of("url").alias("site"),
         urls.path_of("url").alias("path"),
         "status_code",
         known_bytes().alias("bytes"),
         (~media_type.rlike("html|json|xml|text/plain|text/csv")).alias("is_asset"),
-        winning_rule(rules).alias("rule_no"),
     )
     return (
         attempts.distinct()

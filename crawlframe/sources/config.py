@@ -25,6 +25,8 @@ MAX_RULES = 10_000
 MAX_LINES = 1_000_000
 MAX_BYTES = 32 << 20
 
+ONLY_NEWLINE_ENDS_LINES = "(?d)"
+
 _ASCII_SPACE = " \t\n\v\f\r"
 
 # Back-references, named groups, open quoting and comments change their meaning in an alternation.
@@ -40,7 +42,7 @@ def _load(rows: DataFrame, limit: int, subject: str) -> list[Row]:
 
 def found_in(text: ColumnOrName, pattern: str) -> Column:
     """Whether a configured regular expression matches anywhere. Only a newline ends a line."""
-    return as_column(text).rlike(f"(?d){pattern}")
+    return as_column(text).rlike(ONLY_NEWLINE_ENDS_LINES + pattern)
 
 
 def any_found_in(text: ColumnOrName, patterns: Sequence[str]) -> Column:
