@@ -22,12 +22,3 @@ def in_days_before(end: int, time: str, days: int) -> Column:
 def in_last_days(rows: DataFrame, time: str, days: int) -> Column:
     """Whether a row's `time` lies in the `days` UTC days that end with the latest one of `rows`."""
     return in_days_before(end_of_last_day(rows, time), time, days)
-
-
-def among_rids_of(requests: DataFrame) -> Column:
-    """Whether a row's rid lies between the lowest and the highest of some requests.
-
-    Rids sort by time, so for one batch of a stream this rules out nearly all of a large table.
-    """
-    lowest, highest = requests.agg(F.min("rid"), F.max("rid")).first()
-    return F.col("rid").between(lowest, highest)

@@ -41,7 +41,7 @@ def _options_json() -> Column:
 
 def _logged_response() -> dict[str, Column]:
     return {
-        "status": status_text(),
+        "status": F.coalesce("status", status_text()),
         "response_headers": F.when(is_answered(), headers.to_json("response_headers")),
     }
 
@@ -72,8 +72,6 @@ def log_entries(
         "request_headers": headers.to_json(sent),
         "request_body": F.col("body"),
         "options_json": _options_json(),
-        "proto": no_text,
-        "transfer_encoding": no_text,
         **_logged_response(),
     }
     return rows.withColumns(columns).select(StructType.fromDDL(SCHEMAS["request_log"]).names)
@@ -86,6 +84,22 @@ def completed_rows(log: DataFrame, results: DataFrame) -> DataFrame:
     return filled.withColumns(_logged_response()).select(*log.columns)
 
 
+def with_completions(log: DataFrame, results: DataFrame) -> DataFrame:
+    """The log with its `completed_rows` in the place of their unanswered ones."""
+    response = F.struct("status_code", *CONTENT).alias("response")
+    responses = first_responses(results, *CONTENT).withColumns(_logged_response())
+    waiting = log.where(~is_answered()).dropDuplicates(["rid"])
+    # When few rows wait, Spark picks their responses out before it shuffles any body.
+    wanted = responses.join(waiting.select("rid"), "rid", "semi").select("rid", response)
+    filled = waiting.join(wanted, "rid", "left").withColumns(
+        {
+            name: F.when(F.isnull("response"), F.col(name)).otherwise(F.col("response")[name])
+            for name in ("status_code", *CONTENT)
+        }
+    )
+    return log.where(is_answered()).unionByName(filled.drop("response"))
+
+
 def completion_report(log: DataFrame, results: DataFrame) -> DataFrame:
     """Whether each log row is 'kept' as it is, gets a response 'attached', or stays unanswered.
 

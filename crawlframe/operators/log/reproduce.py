@@ -12,6 +12,7 @@ from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, last_before
 from crawlframe.operators.proxy.cookies import cookie_header, for_own_host, has_session
 from crawlframe.operators.proxy.sessions import snapshot_fields
+from crawlframe.sources.pruning import files_holding, rows_of
 from crawlframe.sources.scratch import materialize
 
 _ROW_KEY = ["instance", "rid"]
@@ -48,10 +49,8 @@ def rebuild_attempts(log: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A snapshot shows the session after its attempt, so the cookies come from the one before.
     """
-    found = log.join(wanted.select(_ROW_KEY).distinct(), _ROW_KEY, "semi").drop("response_body")
-    parsed = strict_json.with_parsed(
-        found.dropDuplicates(_ROW_KEY), options="options_json", session="session_json"
-    )
+    found = rows_of(log.drop("response_body"), wanted.select(_ROW_KEY))
+    parsed = strict_json.with_parsed(found, options="options_json", session="session_json")
     attempts = parsed.select(
         *SESSION_KEY,
         "rid",
@@ -71,8 +70,9 @@ def rebuild_attempts(log: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _cookies_before(attempts: DataFrame, log: DataFrame) -> DataFrame:
     """For each rid, the `cookies` in the last readable snapshot of its session before it."""
-    sessions = attempts.select(*SESSION_KEY).distinct()
-    theirs = Lookup(log, SESSION_KEY).join(log, sessions, "semi")
+    sessions = attempts.select(*SESSION_KEY)
+    log = files_holding(log, sessions)
+    theirs = Lookup(log, SESSION_KEY).join(log, sessions.distinct(), "semi")
     snapshots = strict_json.with_parsed(theirs, session="session_json").select(
         *SESSION_KEY, *REQUEST_ORDER, *snapshot_fields("session")
     )
@@ -82,9 +82,10 @@ def _cookies_before(attempts: DataFrame, log: DataFrame) -> DataFrame:
     earlier = Timeline(steps, SESSION_KEY, REQUEST_ORDER).scan(
         steps, distinct=True, source_rid=last_before("readable")
     )
-    needs = materialize(earlier.join(attempts, "rid", "semi").select("rid", "source_rid").dropna())
-    sources = log.select(F.col("rid").alias("source_rid"), "session_json")
-    sources = sources.join(needs.select("source_rid").distinct(), "source_rid", "semi").distinct()
+    needs = earlier.join(attempts, "rid", "semi").select("rid", "instance", "source_rid")
+    needs = materialize(needs.dropna())
+    wanted = needs.select("instance", F.col("source_rid").alias("rid"))
+    sources = rows_of(log, wanted).select(F.col("rid").alias("source_rid"), "session_json")
     jars = strict_json.with_parsed(sources, session="session_json")
     jars = jars.select("source_rid", *snapshot_fields("session"))
     return Lookup(needs, ["source_rid"]).join(needs, jars, "inner").select("rid", "cookies")

@@ -15,6 +15,7 @@ from crawlframe.operators.core.timeline import Timeline, count_before, last_befo
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.proxy.cookies import cookie_lines, has_session
 from crawlframe.operators.proxy.sessions import snapshot_cookies, snapshot_fields
+from crawlframe.sources.pruning import rows_of
 
 _ROW_KEY = ["instance", "rid"]
 
@@ -83,8 +84,7 @@ def with_session(log: DataFrame, *columns: str) -> DataFrame:
 def details(lookups: DataFrame, log: DataFrame) -> DataFrame:
     """The decoded log row of every lookup that has a rid, if it is `found` in its instance."""
     asked = lookups.where(F.col("rid").isNotNull()).select("lookup_id", *_ROW_KEY)
-    wanted = asked.select(_ROW_KEY).distinct()
-    decoded = decode(log.dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY, "semi"))
+    decoded = decode(rows_of(log, asked.select(_ROW_KEY)))
     joined = Lookup(asked, _ROW_KEY).join(asked, decoded, spread_by="lookup_id")
     found = F.col("url").isNotNull().alias("found")
     return joined.select("lookup_id", "rid", found, *decoded.columns[len(_ROW_KEY) :])
@@ -113,8 +113,7 @@ def header_rows(lookups: DataFrame, log: DataFrame) -> DataFrame:
         entries("response", headers.from_json("response_headers")),
         entries("cookie", cookies),
     )
-    wanted = lookups.select(_ROW_KEY).dropna().distinct()
-    found = log.dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY, "semi")
+    found = rows_of(log, lookups.select(_ROW_KEY).dropna())
     return found.select("rid", "instance", F.inline(listed))
 
 
@@ -134,20 +133,17 @@ def select_responses(lookups: DataFrame, log: DataFrame) -> DataFrame:
     return resolved_by("rid").unionByName(resolved_by("gid"))
 
 
-def export_content(log: DataFrame, rids: DataFrame) -> DataFrame:
-    """The stored responses of some rids, rebuilt with status line, headers and unchanged body."""
+def export_content(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored response of each (instance, rid), with status line, headers and unchanged body."""
     path = F.concat(F.lit("/requests/"), "rid", F.lit("/content"), urls.relative_part("url"))
-    return (
-        log.dropDuplicates(["rid"])
-        .join(rids.select("rid").distinct(), "rid", "semi")
-        .select(
-            "rid",
-            "instance",
-            path.alias("content_path"),
-            F.concat_ws(" ", or_else("proto", ""), or_else("status", "")).alias("status_line"),
-            headers.from_json("response_headers").alias("headers"),
-            F.col("response_body").alias("body"),
-        )
+    return rows_of(log, wanted.select(_ROW_KEY)).select(
+        "rid",
+        "instance",
+        path.alias("content_path"),
+        F.concat_ws(" ", or_else("proto", ""), or_else("status", "")).alias("status_line"),
+        headers.from_json("response_headers").alias("headers"),
+        strict_json.texts_at(strict_json.parse("transfer_encoding")).alias("transfer_encoding"),
+        F.col("response_body").alias("body"),
     )
 
 

@@ -6,26 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls
-from crawlframe.functions.columns import non_empty, or_else
+from crawlframe.functions.columns import bind, non_empty, or_else
 from crawlframe.functions.times import SECOND_US
 from crawlframe.keys import REQUEST_ORDER, SESSION_KEY
 from crawlframe.operators.core.skew import Lookup
+from crawlframe.operators.core.timeline import Timeline, last_before
 from crawlframe.operators.proxy import cookies
+from crawlframe.operators.proxy.cache import END_OF_TIME_US
 from crawlframe.sources.scratch import materialize
 
 _SITE_JAR = (*SESSION_KEY, "site")
+_COOKIE_KEY = ("domain", "path", "name")
+
+# About 30,000 years: later than any request, and short enough to add to a time in microseconds.
+_LONGEST_AGE_S = 1e12
+
+# What separates the tokens of a cookie's date, and what each part of the date looks like.
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_DATE_DELIMITERS = r"[\x09\x20-\x2F\x3B-\x40\x5B-\x60\x7B-\x7E]+"
+_DATE_PARTS = {
+    "time": r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?![0-9])",
+    "day": r"[0-9]{1,2}(?![0-9])",
+    "month": f"(?i:{'|'.join(_MONTHS)})",
+    "year": r"[0-9]{2,4}(?![0-9])",
+}
 
 
 def sites_of(hosts: DataFrame, suffix_lines: DataFrame | None) -> DataFrame:
-    """The `site` of each distinct `host`: the widest domain that it may set cookies for.
+    """The `site` of each distinct `host`, and whether the host `is_public` suffix itself.
 
-    That is its public suffix plus one label, by the `entry` lines of a Public Suffix List. Without
-    a list no domain is known to have a single owner, so every host is a site of its own.
+    A site is a public suffix plus one label, by the `entry` lines of a Public Suffix List. Without
+    a list no domain is known to have a single owner, so every one counts as public.
     """
     host = F.col("host")
     if suffix_lines is None:
-        return hosts.withColumn("site", host)
+        return hosts.withColumns({"site": host, "is_public": F.lit(True)})
     rule = F.lower(F.regexp_extract("entry", r"\A\S*", 0))
     rules = suffix_lines.where((rule != "") & ~rule.startswith("//")).select(
         rule.startswith("!").alias("excepts"),
@@ -33,75 +48,149 @@ def sites_of(hosts: DataFrame, suffix_lines: DataFrame | None) -> DataFrame:
         F.regexp_replace(rule, r"\A!?(.*\*\.?)?", "").alias("tail"),
     )
 
-    def last(labels: Column) -> Column:
-        return F.call_function("substring_index", host, F.lit("."), -labels)
-
     def fits(wanted: Column, label: Column) -> Column:
         return wanted.isNull() | (label.isNotNull() & wanted.isin("*", label))
 
     # A rule is looked up by the labels after its last wildcard, and then checked in full.
-    endings = F.transform(F.sequence(F.lit(0), F.size(_labels(host))), last)
-    tails = hosts.withColumn("tail", F.explode(endings))
+    tails = hosts.withColumn("tail", F.explode(_endings(host, shortest=0)))
     matches = F.forall(F.zip_with("rule", _labels(host), fits), lambda fit: fit)
     length = F.when(matches, F.size("rule"))
     suffix = F.coalesce(F.max(F.when(F.col("excepts"), length - 1)), F.max(length), F.lit(1))
-    site = F.when(host.rlike(r":|\A[0-9.]+\z"), host).otherwise(last(suffix + 1))
+    site = F.when(_is_address(host), host).otherwise(_last_labels(host, suffix + 1))
+    is_public = suffix >= F.size(_labels(host))
     ruled = Lookup(tails, ["tail"]).join(tails, rules, spread_by="host")
-    return ruled.groupBy("host").agg(site.alias("site"))
+    return ruled.groupBy("host").agg(site.alias("site"), is_public.alias("is_public"))
+
+
+def _domains_of(hosts: DataFrame, suffix_lines: DataFrame | None) -> DataFrame:
+    """The `domains` that end each distinct host and are no public suffix. The widest is its `site`.
+
+    Two hosts can share a cookie only if they share that site.
+    """
+    endings = hosts.select(F.col("host").alias("of"), F.explode(_endings("host")).alias("host"))
+    known = sites_of(endings.select("host").distinct(), suffix_lines)
+    owned = F.when(~F.col("is_public"), F.col("host"))
+    widest = F.coalesce(F.min_by("host", F.length(owned)), "of")
+    return (
+        Lookup(endings, ["host"])
+        .join(endings, known, spread_by="of")
+        .groupBy("of")
+        .agg(F.collect_list(owned).alias("domains"), widest.alias("site"))
+        .withColumnRenamed("of", "host")
+    )
 
 
-def _labels(domain: Column) -> Column:
+def _labels(domain: Column | str) -> Column:
     return F.reverse(F.split(domain, r"\."))
 
 
+def _last_labels(domain: Column | str, count: Column) -> Column:
+    return F.call_function("substring_index", domain, F.lit("."), -count)
+
+
+def _endings(domain: Column | str, shortest: int = 1) -> Column:
+    counts = F.sequence(F.lit(shortest), F.size(_labels(domain)))
+    return F.transform(counts, lambda count: _last_labels(domain, count))
+
+
+def _is_address(host: Column) -> Column:
+    return host.rlike(r":|\A[0-9.]+\z")
+
+
 def _is_within(host: Column, domain: Column) -> Column:
-    return (host == domain) | host.endswith(F.concat(F.lit("."), domain))
+    return (host == domain) | (host.endswith(F.concat(F.lit("."), domain)) & ~_is_address(host))
+
 
+def _attributes(name: str) -> Column:
+    """The trimmed values of an attribute in the Set-Cookie value `text`; '' where it has none."""
+    pattern = rf"(?i);[ \t]*{name}[ \t]*(?:=([^;]*))?(?=;|\z)"
+    return F.transform(F.regexp_extract_all("text", F.lit(pattern)), lambda value: _trimmed(value))
 
-def _attribute(name: str, value: str = "[^;]*?") -> Column:
-    """The last well-formed value of an attribute in the Set-Cookie value `text`."""
-    pattern = rf"(?i);[ \t]*{name}[ \t]*=[ \t]*({value})[ \t]*(?=;|\z)"
-    return F.try_element_at(F.regexp_extract_all("text", F.lit(pattern)), F.lit(-1))
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t"))
+
+
+def _last(values: Column) -> Column:
+    return F.try_element_at(F.array_compact(values), F.lit(-1))
 
 
 def _cookie_date(text: Column) -> Column:
-    """A date in any of the forms that sites use, in epoch microseconds; null if unreadable."""
-    clock = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    numbers = F.regexp_extract_all(F.regexp_replace(text, clock, ""), F.lit("([0-9]{1,4})"))
-    day, year = (F.get(numbers, position).cast("int") for position in (0, 1))
-    century = F.when(year < 70, 2000).when(year < 100, 1900).otherwise(0)
-    month_name = F.regexp_extract(F.lower(text), "|".join(_MONTHS), 0)
-    month = F.array_position(F.lit(list(_MONTHS)), month_name).cast("int")
-    time = (F.regexp_extract(text, clock, part).try_cast("int") for part in (1, 2, 3))
-    return F.unix_micros(F.try_make_timestamp(year + century, month, day, *time, F.lit("UTC")))
+    """A date in any of the forms that sites use, in epoch microseconds; null if unreadable.
+
+    Each token supplies the first part that it looks like and that is still missing.
+    """
+
+    def take(parts: Column, token: Column) -> Column:
+        taken = parts
+        for name, pattern in reversed(_DATE_PARTS.items()):
+            value = F.regexp_substr(token, F.lit(rf"\A{pattern}"))
+            is_due = parts[name].isNull() & value.isNotNull()
+            taken = F.when(is_due, parts.withField(name, value)).otherwise(taken)
+        return taken
+
+    def instant(parts: Column) -> Column:
+        year, day = parts["year"].cast("int"), parts["day"].cast("int")
+        year = year + F.when(year < 70, 2000).when(year < 100, 1900).otherwise(0)
+        month = F.array_position(F.lit(list(_MONTHS)), F.lower(parts["month"])).cast("int")
+        time = [F.get(F.split(parts["time"], ":"), at).cast("int") for at in range(3)]
+        found = F.try_make_timestamp(year, month, day, *time, F.lit("UTC"))
+        return F.when((year > 1600) & (time[2] < 60), F.unix_micros(found))
+
+    nothing = F.struct(*(F.lit(None).cast("string").alias(name) for name in _DATE_PARTS))
+    return F.aggregate(F.split(text, _DATE_DELIMITERS), nothing, take, instant)
+
+
+def _expiry() -> Column:
+    """When the cookie in `text` ends, in epoch microseconds. Max-Age beats Expires."""
+
+    def after(seconds: Column) -> Column:
+        age = F.greatest(F.least(seconds.cast("double"), F.lit(_LONGEST_AGE_S)), F.lit(0))
+        ends = F.unix_micros("ts") + age.cast("long") * SECOND_US
+        return F.when(seconds.rlike(r"\A-?[0-9]+\z"), ends)
+
+    return F.coalesce(
+        _last(F.transform(_attributes("max-age"), after)),
+        _last(F.transform(_attributes("expires"), _cookie_date)),
+        F.lit(END_OF_TIME_US),
+    )
 
 
 def _scoped_writes(exchanges: DataFrame) -> DataFrame:
-    host, now = F.col("host"), F.unix_micros("ts")
-    domain = non_empty(F.lower(F.regexp_replace(_attribute("domain", r"[^;\s]+"), r"\A\.", "")))
+    """The cookies that a browser accepts from each response, with their scope and end."""
+    host, asked, pair = F.col("host"), F.col("asked"), F.substring_index("text", ";", 1)
+    named = _last(F.transform(_attributes("domain"), lambda value: non_empty(value)))
+    shared = or_else(F.array_contains("domains", asked) & _is_within(host, asked), False)
     folder = or_else(non_empty(F.regexp_replace("request_path", r"/[^/]*\z", "")), "/")
-    path = _attribute("path")
-    max_age = _attribute("max-age", "-?[0-9]+").cast("double")
-    writes = (
+    path = bind(_last(_attributes("path")), lambda given: F.when(given.startswith("/"), given))
+    name, value = (_trimmed(F.get(F.split(pair, "=", 2), side)) for side in (0, 1))
+    return (
         exchanges.select("*", F.posexplode("set_cookies").alias("pos", "text"))
-        .where(domain.isNull() | (_is_within(host, domain) & _is_within(domain, F.col("site"))))
-        .withColumn("write", cookies.parse_write(F.col("text")))
+        .withColumn("asked", non_empty(F.lower(F.regexp_replace(named, r"\A\.", ""))))
+        .where((name != "") & value.isNotNull() & (asked.isNull() | (asked == host) | shared))
         .select(
             *_SITE_JAR,
             *cookies.WRITE_ORDER,
-            "write.name",
-            "write.value",
-            F.coalesce(domain, host).alias("domain"),
-            domain.isNull().alias("host_only"),
-            F.when(path.startswith("/"), path).otherwise(folder).alias("path"),
-            F.col("text").rlike(r"(?i);[ \t]*secure[ \t]*(;|=|\z)").alias("secure"),
-            F.coalesce(
-                now + max_age * SECOND_US, _cookie_date(_attribute("expires"))
-            ).alias("ends"),
+            name.alias("name"),
+            value.alias("value"),
+            F.coalesce(asked, host).alias("domain"),
+            (~shared).alias("host_only"),
+            F.coalesce(path, folder).alias("path"),
+            (F.size(_attributes("secure")) > 0).alias("secure"),
+            _expiry().alias("ends"),
         )
+        .withColumn("deletes", F.col("ends") <= F.unix_micros("ts"))
     )
-    expired = or_else(F.col("ends") <= now, False)
-    return writes.where(F.col("name") != "").withColumn("deletes", expired)
+
+
+def _with_creation(writes: DataFrame) -> DataFrame:
+    """Add the write that `created` each cookie. One that replaces a live cookie inherits it."""
+    history = Timeline(writes, [*_SITE_JAR, *_COOKIE_KEY], cookies.WRITE_ORDER)
+    replaces = or_else(F.col("old_ends") > F.unix_micros("ts"), False)
+    rows = history.scan(writes, old_ends=last_before("ends"))
+    rows = rows.withColumn("created", F.when(~replaces, F.struct(*cookies.WRITE_ORDER)))
+    rows = history.scan(history.settled(rows), inherited=last_before("created"))
+    return rows.select(*writes.columns, F.coalesce("created", "inherited").alias("created"))
 
 
 def _is_sent(cookie: Column) -> Column:
@@ -112,7 +201,7 @@ def _is_sent(cookie: Column) -> Column:
         to_host.otherwise(_is_within(host, cookie["domain"]))
         & ((path == cookie["path"]) | below_path)
         & (F.col("encrypted") | ~cookie["secure"])
-        & or_else(F.unix_micros("ts") < cookie["ends"], True)
+        & (F.unix_micros("ts") < cookie["ends"])
     )
 
 
@@ -121,7 +210,7 @@ def attach_browser_cookies(
 ) -> DataFrame:
     """The Cookie header that a browser would send with each request that has sticky cookies.
 
-    Cookies with longer paths come first, then by name. For `suffix_lines`, see `sites_of`.
+    Cookies with longer paths come first, then the older ones. For `suffix_lines`, see `sites_of`.
     """
     users = requests.where(cookies.uses_jar()).select(
         *SESSION_KEY,
@@ -130,18 +219,15 @@ def attach_browser_cookies(
         urls.path_of("url").alias("request_path"),
         F.col("url").ilike("https:%").alias("encrypted"),
     )
-    sites = sites_of(users.select("host").distinct(), suffix_lines)
-    users = Lookup(users, ["host"]).join(users, sites)
+    domains = _domains_of(users.select("host").distinct(), suffix_lines)
+    users = Lookup(users, ["host"]).join(users, domains)
     exchanges = materialize(cookies.with_set_cookies(users, results))
-    found = cookies.cookies_in_force(
-        exchanges.drop("set_cookies"),
-        _scoped_writes(exchanges),
-        _SITE_JAR,
-        ("domain", "path", "name"),
-    )
+    writes = materialize(_with_creation(materialize(_scoped_writes(exchanges))))
+    asking = exchanges.drop("set_cookies", "domains")
+    found = cookies.cookies_in_force(asking, writes, _SITE_JAR, _COOKIE_KEY)
 
     def ranked(cookie: Column) -> Column:
-        named = (cookie[field].alias(field) for field in ("name", "value"))
+        named = (cookie[field].alias(field) for field in ("created", "name", "value"))
         return F.struct(-F.length(cookie["path"]), *named)
 
     sent = F.sort_array(F.transform(F.filter("cookies", _is_sent), ranked))
@@ -151,3 +237,12 @@ def attach_browser_cookies(
         cookies.cookie_header("cookies").alias("cookie"),
         or_else(F.array_size("cookies"), 0).alias("cookie_count"),
     )
+
+
+def browser_cookie_headers(
+    requests: DataFrame, results: DataFrame, suffix_lines: DataFrame | None
+) -> DataFrame:
+    """The `cookie` and `cookie_count` of every request: '' and 0 for one that uses no jar."""
+    attached = attach_browser_cookies(requests, results, suffix_lines)
+    others = requests.where(~cookies.uses_jar()).select("rid", F.lit(""), F.lit(0)).distinct()
+    return attached.select("rid", "cookie", "cookie_count").union(others)

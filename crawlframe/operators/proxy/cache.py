@@ -16,7 +16,8 @@ from crawlframe.keys import CACHE_KEY, RESULT_ORDER, VERSION_ORDER
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import as_of, newest, oldest
 
-CONTENT = ("response_headers", "response_length", "response_body")
+WIRE_DETAILS = ("proto", "status", "transfer_encoding")
+CONTENT = ("response_headers", "response_length", "response_body", *WIRE_DETAILS)
 LOOKUP_COLUMNS = ("rid", *CACHE_KEY, "ts", "max_age_s", "serve_failures")
 
 # About 70,000 years: longer than any age, and short enough to add to a time in microseconds.

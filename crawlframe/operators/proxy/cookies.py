@@ -60,10 +60,14 @@ def _own_writes() -> Column:
 
 
 def cookie_writes(exchanges: DataFrame) -> DataFrame:
-    """One row per well-formed Set-Cookie value that a request with sticky cookies received."""
+    """One row per well-formed Set-Cookie value that a request with sticky cookies received.
+
+    `twins` is null here. It holds the further values of a name that a snapshot lists repeatedly.
+    """
     exploded = F.posexplode(_own_writes()).alias("pos", "write")
     writes = exchanges.select(*JAR_KEY, *REQUEST_ORDER, exploded)
-    return writes.select(*JAR_KEY, *WRITE_ORDER, "write.*")
+    twins = F.lit(None).cast("array<string>").alias("twins")
+    return writes.select(*JAR_KEY, *WRITE_ORDER, "write.*", twins)
 
 
 def last_writes(writes: DataFrame) -> DataFrame:
@@ -130,20 +134,33 @@ def _split_spans(spans: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def sorted_jar(writes: ColumnOrName, *named_by: str) -> Column:
+    """An array of writes as sorted cookies, of the fields `named_by` and one `value` each."""
+
+    def cookies(write: Column) -> Column:
+        names = [write[name].alias(name) for name in named_by]
+        values = F.concat(F.array(write["value"]), F.coalesce(write["twins"], F.array()))
+        return F.transform(values, lambda value: F.struct(*names, value.alias("value")))
+
+    return F.sort_array(F.flatten(F.transform(writes, cookies)))
+
+
+def _with_cookies(
+    requests: DataFrame, writes: DataFrame, jar: Sequence[str], *named_by: str
+) -> DataFrame:
+    ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "twins", "deletes")
+    found = cookies_in_force(requests, ordered, jar, named_by)
+    return found.withColumn("cookies", sorted_jar("cookies", *named_by))
+
+
 def with_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """Add to distinct requests the sorted (name, value) `cookies` they find for their host."""
-    pairs = F.transform("cookies", lambda cookie: cookie.dropFields("deletes"))
-    ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "deletes")
-    found = cookies_in_force(requests, ordered, JAR_KEY, ["name"])
-    return found.withColumn("cookies", F.sort_array(pairs))
+    return _with_cookies(requests, writes, JAR_KEY, "name")
 
 
 def with_whole_jars(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """Add to distinct requests the sorted (host, name, value) `cookies` of their whole session."""
-    triples = F.transform("cookies", lambda cookie: cookie.dropFields("deletes"))
-    ordered = writes.select(*JAR_KEY, *WRITE_ORDER, "name", "value", "deletes")
-    found = cookies_in_force(requests, ordered, SESSION_KEY, ["host", "name"])
-    return found.withColumn("cookies", F.sort_array(triples))
+    return _with_cookies(requests, writes, SESSION_KEY, "host", "name")
 
 
 def for_own_host(whole_jar: ColumnOrName) -> Column:

@@ -31,6 +31,11 @@ def logged_outcome() -> Column:
     )
 
 
+def logged_outcomes(log: DataFrame) -> DataFrame:
+    """What `count_outcomes` needs of log rows, with their rid, instance and time."""
+    return log.select("rid", "instance", "ts", "status_code", logged_outcome().alias("outcome"))
+
+
 def count_outcomes(outcomes: DataFrame, *by: ColumnOrName, cache_enabled: bool = True) -> DataFrame:
     """The six counters and `unanswered`, in batch or in a stream.
 

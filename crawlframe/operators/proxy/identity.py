@@ -28,12 +28,15 @@ def with_drawn_proxy(requests: DataFrame, pool: Pool, seed: int) -> DataFrame:
 
 
 def draw_agent(pools: Sequence[Pool], seed: int) -> Column:
-    """A user agent of the request's `ua_type`; null if it keeps its own or the type is unknown."""
+    """A user agent of the request's `ua_type`, else of the first; null if it keeps its own."""
+
+    def drawn(pool: Pool) -> Column:
+        return F.get(constant(pool.entries, "array<string>"), pool.draw(seed, "rid"))
+
     agent = F.when(~F.col("force_ua"), F.lit(None).cast("string"))
-    for pool in pools:
-        drawn = F.get(constant(pool.entries, "array<string>"), pool.draw(seed, "rid"))
-        agent = agent.when(F.col("ua_type") == pool.name, drawn)
-    return agent
+    for pool in pools[1:]:
+        agent = agent.when(F.col("ua_type") == pool.name, drawn(pool))
+    return agent.otherwise(drawn(pools[0]))
 
 
 def has_unknown_agent_type(pools: Sequence[Pool]) -> Column:
@@ -101,7 +104,7 @@ def assign_user_agents(requests: DataFrame, pools: Sequence[Pool], seed: int = 0
         .otherwise("drawn")
     )
     pinned = F.when(F.col("basis") == "session", F.col("pinned_agent"))
-    agent = F.coalesce("own", pinned, draw_agent(pools, seed))
+    agent = F.coalesce("own", pinned, F.when(F.col("basis") == "drawn", draw_agent(pools, seed)))
     return (
         Lookup(requests, SESSION_KEY)
         .join(narrow, pinned_agents(requests, pools, seed))

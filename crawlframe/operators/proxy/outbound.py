@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlframe.functions import headers
+from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import body_size
 from crawlframe.keys import SESSION_KEY
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.proxy import identity
 from crawlframe.operators.proxy.cookies import JAR_KEY, cookie_header
+from crawlframe.operators.proxy.sessions import MISSED
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Identities
 
+_CARRIED = """creator_rid string, created_at timestamp, cookie string, user_agent string,
+    proxy_url string"""
+
 
 def passed_on_headers(settings: ProxySettings, replaces_agent: Column) -> Column:
     """A request's headers without those meant for the proxy, and without a replaced user agent."""
@@ -67,3 +73,32 @@ def prepare_fetches(
         F.when(F.col("force_ua"), agent).alias("user_agent"),
         F.when(F.col("use_proxy"), proxy).alias("proxy_url"),
     )
+
+
+def as_sent(
+    replies: DataFrame, carried: DataFrame | None, pools: Identities, seed: int
+) -> DataFrame:
+    """The misses of the proxy job as they went out, given its rows of `in_sessions`, if any.
+
+    The `basis` of a miss is 'none' without a session, else 'restored' or 'new'.
+    """
+    fields = StructType.fromDDL(_CARRIED)
+    missed = replies.where(F.col("outcome").isin(*MISSED))
+    rows = identity.with_drawn_proxy(missed, pools.proxies, seed)
+    if carried is None:
+        rows = rows.withColumn("session", F.lit(None).cast(fields))
+    else:
+        sessions = carried.select("rid", F.struct(*fields.names).alias("session"))
+        rows = rows.join(sessions, "rid", "left")
+    basis = F.when(F.isnull("session"), "none").when(F.isnull("session.creator_rid"), "restored")
+    agent = F.coalesce("session.user_agent", identity.draw_agent(pools.agents, seed))
+    return rows.select(
+        "rid",
+        *SESSION_KEY,
+        "outcome",
+        basis.otherwise("new").alias("basis"),
+        "session.created_at",
+        or_else("session.cookie", "").alias("cookie"),
+        F.when(F.col("force_ua"), agent).alias("user_agent"),
+        F.when(F.col("use_proxy"), F.coalesce("session.proxy_url", "proxy_url")).alias("proxy_url"),
+    )

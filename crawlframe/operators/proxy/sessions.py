@@ -26,8 +26,8 @@ from crawlframe.sources.scratch import materialize
 
 IDENTITY_OPTIONS = ("force_ua", "ua_type", "sticky_ua", "use_proxy")
 EXCHANGE_COLUMNS = (*cookies.JAR_KEY, *REQUEST_ORDER, *IDENTITY_OPTIONS, "sticky_cookies")
+MISSED = ("fetched", "no_response")
 
-_MISSED = ("fetched", "no_response")
 _IDENTITY = ("creator_rid", "created_at", "user_agent", "proxy_url")
 _LAST_USE = ("last_used_at", "last_rid")
 
@@ -132,15 +132,30 @@ def as_state(restored: DataFrame) -> SessionState:
         *SESSION_KEY,
         F.lit(None).cast("timestamp").alias("ts"),
         F.col("last_rid").alias("rid"),
-        F.posexplode("cookies").alias("pos", "cookie"),
+        F.posexplode(_one_per_name(F.col("cookies"))).alias("pos", "cookie"),
         F.lit(False).alias("deletes"),
     )
     return SessionState(identities, writes.select("*", "cookie.*").drop("cookie"))
 
 
+def _one_per_name(jar: Column) -> Column:
+    """The first of the sorted cookies of each host and name, with the other values as `twins`."""
+
+    def alike(one: Column, other: Column) -> Column:
+        return or_else((one["host"] == other["host"]) & (one["name"] == other["name"]), False)
+
+    def first(cookie: Column, at: Column) -> Column:
+        others = F.filter(jar, lambda other, place: (place > at) & alike(cookie, other))["value"]
+        twins = F.when(alike(cookie, F.get(jar, at + 1)), others)
+        return F.when(~alike(cookie, F.get(jar, at - 1)), cookie.withField("twins", twins))
+
+    return F.array_compact(F.transform(jar, first))
+
+
 def as_sessions(state: SessionState) -> DataFrame:
     """Saved state in the form of `restore_sessions`: one row per session, with its cookies."""
-    jar = F.sort_array(F.collect_list(F.struct("host", "name", "value"))).alias("cookies")
+    writes = F.collect_list(F.struct("host", "name", "value", "twins"))
+    jar = cookies.sorted_jar(writes, "host", "name").alias("cookies")
     jars = state.cookies.where(~F.col("deletes")).groupBy(*SESSION_KEY).agg(jar)
     joined = state.identities.drop("creator_rid", "requests").join(jars, list(SESSION_KEY), "left")
     return joined.withColumn("cookies", F.coalesce("cookies", F.array()))
@@ -160,7 +175,7 @@ def keeping(state: SessionState, kept: DataFrame) -> SessionState:
 
 def missed_exchanges(outcomes: DataFrame, requests: DataFrame, results: DataFrame) -> DataFrame:
     """A replay's cache misses that have a session, materialized as input for `advance_state`."""
-    missed = outcomes.where(F.col("outcome").isin(*_MISSED)).select("rid", "outcome", "planned")
+    missed = outcomes.where(F.col("outcome").isin(*MISSED)).select("rid", "outcome", "planned")
     exchanges = cookies.with_set_cookies(
         requests.where(has_session()).select(*EXCHANGE_COLUMNS), results
     )
@@ -170,7 +185,7 @@ def missed_exchanges(outcomes: DataFrame, requests: DataFrame, results: DataFram
 
 def replied_exchanges(replies: DataFrame) -> DataFrame:
     """Like `missed_exchanges`, from stored rows that have the request, outcome and response."""
-    missed = replies.where(F.col("outcome").isin(*_MISSED) & has_session())
+    missed = replies.where(F.col("outcome").isin(*MISSED) & has_session())
     return missed.select(*EXCHANGE_COLUMNS, cookies.set_cookies())
 
 
@@ -181,8 +196,8 @@ def advance_state(
 
     `exchanges` are distinct requests that have a session, with `EXCHANGE_COLUMNS` and
     `set_cookies`, and `saved` is the earlier state of just their sessions. A saved identity is
-    kept, and cookie writes keep their own times, so a request that comes late overwrites nothing
-    newer.
+    kept, but for a restored one's missing proxy. Cookie writes keep their own times, so a request
+    that comes late overwrites nothing newer.
     """
     narrow = exchanges.select(*SESSION_KEY, *REQUEST_ORDER, *IDENTITY_OPTIONS)
     totals = F.count("*").alias("requests"), F.max(F.struct(*REQUEST_ORDER)).alias("last")
@@ -204,7 +219,9 @@ def advance_state(
     known = saved.identities.withColumn("new", F.lit(0))
     both = known.unionByName(identities.withColumn("new", F.lit(1)))
     totals = F.sum("requests").alias("total"), F.max(F.struct(*_LAST_USE)).alias("last")
-    merged = oldest(both, SESSION_KEY, ["new"], *totals)
+    drawn = F.when(F.isnull("creator_rid"), F.col("any_proxy"))
+    merged = oldest(both, SESSION_KEY, ["new"], *totals, F.max("proxy_url").alias("any_proxy"))
+    merged = merged.withColumn("proxy_url", F.coalesce("proxy_url", drawn))
     return SessionState(
         merged.select(*SESSION_KEY, *_IDENTITY, "last.*", F.col("total").alias("requests")),
         saved.cookies.unionByName(writes),

@@ -13,7 +13,7 @@ from crawlframe.operators.reports import traffic
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, UpsertTable
+from crawlframe.sources.tables import Table
 
 
 def instance_snapshot_ingest(
@@ -25,14 +25,16 @@ def instance_snapshot_ingest(
     arrives, and unusable payloads are quarantined.
     """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "instance_feed")
-    instances = UpsertTable(spark, f"{out}/instances", counters.newest_snapshots)
-    parsed = counters.parse_snapshots(feed)
+    instances, parsed = Table(spark, f"{out}/instances"), counters.parse_snapshots(feed)
+    current = counters.current_snapshots(parsed)
+    if instances.exists():
+        current = counters.newest_snapshots(instances.read().unionByName(current))
     unusable = parsed.where(F.col("reject_reason").isNotNull()).select(
         *feed.columns, "reject_reason"
     )
     run_together(
         spark,
-        partial(instances.upsert, counters.current_snapshots(parsed)),
+        partial(instances.replace, current),
         partial(Table(spark, f"{out}/unusable_payloads").append_new, unusable, ["feed_id"]),
     )
     return instances.read().drop("features")

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.functions.responses import body_digest
 from crawlframe.functions.urls import host_of
@@ -17,30 +18,38 @@ from crawlframe.plans import output_folder
 from crawlframe.settings import DEFAULT_SETTINGS, DEFAULT_STREAM, ProxySettings, StreamSettings
 from crawlframe.sources.config import Identities, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
-from crawlframe.sources.tables import Table
 from crawlframe.streaming import aggregates
 from crawlframe.streaming.backfill import Backfill
 from crawlframe.streaming.cache import CurrentEntries, LiveCache
-from crawlframe.streaming.pairing import ResponsePairing
+from crawlframe.streaming.pairing import DEFAULT_LATENESS, ResponsePairing
 from crawlframe.streaming.proxy import ProxyJob
 from crawlframe.streaming.sessions import LiveSessions
 from crawlframe.streaming.sinks import LiveTable
+from crawlframe.streaming.totals import LiveTotals
 
 # The wide columns, which only the whole proxy job needs.
-_CONTENT = ("headers", "body", "response_headers", "response_body")
+_CONTENT = """headers body request_headers request_body options_json session_json response_headers
+    response_body""".split()
 
 
-def _filled(
+def _windowed(
     spark: SparkSession,
     table: LiveTable,
     data_dir: str,
     stream: StreamSettings,
-    source: str,
-    aggregate: Callable[[DataFrame], DataFrame],
+    aggregate: Callable[..., DataFrame],
 ) -> DataFrame:
-    """A live table once it has followed an aggregate over the whole of one input table."""
+    """A live table once it has followed a windowed aggregate over the whole log."""
+
+    def follow(log: DataFrame) -> DataStreamWriter:
+        return table.follow(aggregate(log, lateness=stream.lateness))
+
     backfill = Backfill(spark, data_dir, table.output_dir, stream)
-    backfill.in_any_order(source, lambda rows: table.follow(aggregate(rows)))
+    if stream.lateness:
+        # Stored rows must not count as late merely for the file that they are in.
+        backfill.in_order({"request_log": F.col("ts")}, follow, _CONTENT)
+    else:
+        backfill.in_any_order("request_log", follow, _CONTENT)
     return table.read()
 
 
@@ -152,7 +161,8 @@ def stream_log_attach(
     backfill = Backfill(spark, data_dir, out, stream)
     backfill.refuse_changes(*times)
     if not pairing.is_closed():
-        backfill.in_order(times, pairing.follow, without=_CONTENT)
+        follow = partial(pairing.follow, lateness=stream.lateness or DEFAULT_LATENESS)
+        backfill.in_order(times, follow, without=_CONTENT)
         pairing.close(*read_tables(spark, data_dir, *times))
     return pairing.pairs.read()
 
@@ -165,10 +175,10 @@ def stream_counter_deltas(
 ) -> DataFrame:
     """Count arriving log rows per instance in five-second windows of their own time.
 
-    A late row corrects the window it belongs to.
+    A late row corrects the window it belongs to, unless it exceeds the `lateness` of `stream`.
     """
     deltas = LiveTable(spark, output_folder(spark, output_dir), ["instance", "window_end"])
-    return _filled(spark, deltas, data_dir, stream, "request_log", aggregates.counter_deltas)
+    return _windowed(spark, deltas, data_dir, stream, aggregates.counter_deltas)
 
 
 def stream_counter_totals(
@@ -182,12 +192,11 @@ def stream_counter_totals(
     They build on the snapshots that the first run started from.
     """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "instance_feed")
-    start, totals = Table(spark, f"{out}/starting_snapshots"), LiveTable(spark, out, ["instance"])
-    start.append(counters.current_snapshots(counters.parse_snapshots(feed)), "start")
-    snapshots = start.read()
-    totals.table.upsert(snapshots.select("instance", *counters.COUNTERS), "start")
-    aggregate = partial(aggregates.counter_totals, snapshots=snapshots)
-    return _filled(spark, totals, data_dir, stream, "request_log", aggregate)
+    totals = LiveTotals(spark, out)
+    snapshots = counters.current_snapshots(counters.parse_snapshots(feed))
+    follow = partial(totals.follow, snapshots=snapshots)
+    Backfill(spark, data_dir, out, stream).in_any_order("request_log", follow, _CONTENT)
+    return totals.read()
 
 
 def stream_block_alerts(
@@ -202,7 +211,7 @@ def stream_block_alerts(
     """
     key = ["instance", "host", "window_start"]
     alerts = LiveTable(spark, output_folder(spark, output_dir), key)
-    return _filled(spark, alerts, data_dir, stream, "request_log", aggregates.block_alerts)
+    return _windowed(spark, alerts, data_dir, stream, aggregates.block_alerts)
 
 
 def stream_link_discovery(
@@ -216,4 +225,6 @@ def stream_link_discovery(
     A URL leaves the list when its own page comes in.
     """
     queue = LiveTable(spark, output_folder(spark, output_dir), ["url"])
-    return _filled(spark, queue, data_dir, stream, "crawled_pages", aggregates.link_queue)
+    backfill = Backfill(spark, data_dir, queue.output_dir, stream)
+    backfill.in_any_order("crawled_pages", lambda pages: queue.follow(aggregates.link_queue(pages)))
+    return queue.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.log import browse, entries, reproduce, search, views
 from crawlframe.operators.log.search import PAGE_SIZE, LogFilter
 from crawlframe.plans import output_folder
-from crawlframe.sources.folders import input_version
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog, daily_counts
 from crawlframe.sources.scratch import materialize
@@ -35,12 +35,13 @@ WIKI_FETCHES = LogFilter.parse(
 MISSES = LogFilter(cache_hit=False)
 
 
-def _working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> RequestLog:
-    """The log under `output_dir`, with any rows of the input log that it did not have yet."""
-    log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
-    rows = read_table(spark, data_dir, "request_log")
-    log.append_new(rows, label=input_version(rows))
-    return log
+def _take_in(
+    log: RequestLog, earlier: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Add the rows of those files of an earlier log that have not been taken in yet."""
+    if not (rows := log.source_files.untaken(earlier)).isEmpty() or not log.rows.exists():
+        log.append_new(prepare(rows) if prepare else rows, like=rows)
+        log.source_files.take(earlier)
 
 
 def log_search(spark: SparkSession, data_dir: str, filters: LogFilter = WIKI_FETCHES) -> DataFrame:
@@ -184,7 +185,7 @@ def content_export(spark: SparkSession, data_dir: str, output_dir: str | None =
         partial(Table(spark, f"{out}/not_found").replace, selected.where(~found).drop("rid")),
     )
     measures = {"body_bytes": body_size("body"), "body_sha256": body_digest("body")}
-    return exported.withColumns(measures).drop("headers", "body")
+    return exported.withColumns(measures).drop("headers", "transfer_encoding", "body")
 
 
 def log_attach_responses(
@@ -192,14 +193,17 @@ def log_attach_responses(
 ) -> DataFrame:
     """Fill in the responses that arrived after their attempt was logged.
 
-    This works on a written copy of the log and never changes an answered row. The result says for
-    each rid whether it was kept, completed, failed or is still pending.
+    This works on a written copy of the log and never changes an answered row. Days of the copy
+    that gain a response are rewritten, and rows new to it are completed on their way in. The result
+    says for each rid whether it was kept, completed, failed or is still pending.
     """
     earlier, results = read_tables(spark, data_dir, "request_log", "fetch_results")
-    log = _working_copy(spark, data_dir, output_dir)
-    completed = materialize(entries.completed_rows(log.read(), results))
-    if not completed.isEmpty():
-        log.complete(completed)
+    log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
+    if log.rows.exists():
+        completed = materialize(entries.completed_rows(log.read(), results))
+        if not completed.isEmpty():
+            log.complete(completed)
+    _take_in(log, earlier, partial(entries.with_completions, results=results))
     return entries.completion_report(earlier, results)
 
 
@@ -213,7 +217,8 @@ def log_retention(
     can still be read.
     """
     out = output_folder(spark, output_dir)
-    log = _working_copy(spark, data_dir, out)
+    log = RequestLog(spark, f"{out}/request_log")
+    _take_in(log, read_table(spark, data_dir, "request_log"))
     log.expire(keep_days)
     Table(spark, f"{out}/expired_files").replace(log.expired_files())
     days = daily_counts(log.read()).withColumn("rows_left", F.col("attempts"))

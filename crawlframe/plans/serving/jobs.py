@@ -17,15 +17,18 @@ from crawlframe.operators.log import search, views
 from crawlframe.operators.log.entries import log_entries
 from crawlframe.operators.proxy import counters, identity, outbound, outcomes, sessions
 from crawlframe.plans import output_folder
+from crawlframe.plans.sessions.jobs import session_expiry
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Rule, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog
 from crawlframe.sources.scratch import materialize, materialize_together
+from crawlframe.sources.session_store import RESTORED, SessionStore
 from crawlframe.sources.tables import Table
 from crawlframe.streaming.proxy import ProxyJob
 
 _OUTCOME = ("rid", "instance", "gid", "outcome", "status_code", "source_rid")
+_TRAFFIC = ("raw_requests", "cache_versions", "fetch_results")
 
 
 class _Restart(NamedTuple):
@@ -41,6 +44,23 @@ def _read_restart(spark: SparkSession, data_dir: str) -> _Restart:
     return _Restart(requests, load_rules(rules), versions)
 
 
+def _saved_sessions(log: DataFrame, output_dir: str, store_dir: str | None) -> DataFrame:
+    store = SessionStore.for_restart(log.sparkSession, output_dir, store_dir)
+    return sessions.restore_sessions(log) if store is None else store.sessions()
+
+
+def _proxy_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    settings: ProxySettings,
+    *list_files: str | None,
+) -> ProxyJob:
+    rules, lines = read_tables(spark, data_dir, "intercept_rules", "config_lines")
+    checked = load_rules(rules), load_identities(lines, *list_files)
+    return ProxyJob(spark, output_folder(spark, output_dir), *checked, settings)
+
+
 def serve_requests(
     spark: SparkSession,
     data_dir: str,
@@ -48,20 +68,45 @@ def serve_requests(
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
     agent_file: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Take captured requests all the way through the proxy.
 
     Each good capture gets one outcome: a rule's stub, a cached response, its own fetch or nothing.
     A fetched response serves the requests after it. Replies, rejected captures, log rows, new cache
-    versions, sessions and counters are written; see `ProxyJob`.
+    versions, sessions and counters are written; see `ProxyJob`. The sessions start as those of
+    `store_dir`, or those restored into the output folder, or else empty.
     """
-    rules, lines = read_tables(spark, data_dir, "intercept_rules", "config_lines")
-    checked = load_rules(rules), load_identities(lines, proxy_file, agent_file)
-    job = ProxyJob(spark, output_folder(spark, output_dir), *checked, settings)
-    job.serve(*read_tables(spark, data_dir, "raw_requests", "cache_versions", "fetch_results"))
+    job = _proxy_job(spark, data_dir, output_dir, settings, proxy_file, agent_file)
+    job.start_from(SessionStore.for_restart(spark, job.output_dir, store_dir))
+    job.serve(*read_tables(spark, data_dir, *_TRAFFIC))
     return job.replies.read().select(*_OUTCOME)
 
 
+def serve_restart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ProxySettings = DEFAULT_SETTINGS,
+    proxy_file: str | None = None,
+    agent_file: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Restart the proxy from saved sessions, so that live ones stay signed in.
+
+    The store is found as in `serve_requests`; without one, `session_expiry` first makes it from the
+    log. The result shows how each miss went out: in a 'restored' session, a 'new' one or 'none'.
+    The folder `sessions` of the output, unused sessions included, is the store for the next time.
+    """
+    job = _proxy_job(spark, data_dir, output_dir, settings, proxy_file, agent_file)
+    if (store := SessionStore.for_restart(spark, job.output_dir, store_dir)) is None:
+        session_expiry(spark, data_dir, job.output_dir)
+        store = SessionStore(spark, f"{job.output_dir}/{RESTORED}")
+    job.start_from(store)
+    job.serve(*read_tables(spark, data_dir, *_TRAFFIC))
+    return job.sent().withColumn("proxy_host", host_of("proxy_url")).drop("proxy_url")
+
+
 def serve_and_inspect(
     spark: SparkSession,
     data_dir: str,
@@ -112,19 +157,22 @@ def outbound_requests(
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
     agent_file: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Turn the plan of a restart into requests that fetchers can send.
 
-    Control headers are removed, and user agent, proxy and cookies come from the sessions in the log
-    or from a repeatable draw. The written table has bodies and full proxy URLs; the result has no
+    Control headers are removed, and user agent, proxy and cookies come from the saved sessions or
+    from a repeatable draw. The written table has bodies and full proxy URLs; the result has no
     credentials. Requests for an unknown type of user agent are set aside.
+
+    The sessions are those of `store_dir`, or those restored into the output folder, or the log's.
     """
     out, restart = output_folder(spark, output_dir), _read_restart(spark, data_dir)
     log, lines = read_tables(spark, data_dir, "request_log", "config_lines")
     pools = load_identities(lines, proxy_file, agent_file)
     plan = outcomes.resume_plan(*restart).select("rid")
     planned, saved = materialize_together(
-        outcomes.with_requests(plan, restart.requests), sessions.restore_sessions(log)
+        outcomes.with_requests(plan, restart.requests), _saved_sessions(log, out, store_dir)
     )
     unknown = identity.has_unknown_agent_type(pools.agents)
     fetches = outbound.prepare_fetches(planned.where(~unknown), saved, pools, settings)
@@ -190,19 +238,21 @@ def request_log_write(
     settings: ProxySettings = DEFAULT_SETTINGS,
     proxy_file: str | None = None,
     agent_file: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Carry the log on with a replayed crawl, in folders by instance and day.
 
-    Each fetch is logged with the user agent and session proxy that `outbound_requests` gave it. No
-    rid is logged twice. The result sums up each day of the written log.
+    Each fetch is logged with the user agent and session proxy that `outbound_requests` gave it,
+    from the same sessions. Of the earlier log only the files are copied that no run has taken in
+    yet, and no rid is logged twice. The result sums up each day of the written log.
     """
-    restart, names = _read_restart(spark, data_dir), (
-        "fetch_results", "request_log", "config_lines"
+    out, restart = output_folder(spark, output_dir), _read_restart(spark, data_dir)
+    results, earlier, lines = read_tables(
+        spark, data_dir, "fetch_results", "request_log", "config_lines"
     )
-    results, earlier, lines = read_tables(spark, data_dir, *names)
     pools = load_identities(lines, proxy_file, agent_file)
     decided, restored = materialize_together(
-        outcomes.replay(*restart, results), sessions.restore_sessions(earlier)
+        outcomes.replay(*restart, results), _saved_sessions(earlier, out, store_dir)
     )
     exchanges = sessions.missed_exchanges(decided, restart.requests, results)
     kept = identity.kept_identities(exchanges.where("planned"), restored, pools, settings.seed)
@@ -215,9 +265,10 @@ def request_log_write(
 
     logged = earlier.select("rid", F.lit(True).alias("logged")).distinct()
     entries = log_entries(answered, snapshots, pools, settings).join(logged, "rid", "anti")
-    log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
-    inputs = earlier.unionByName(restart.requests, allowMissingColumns=True)
-    log.append_new(earlier.select(entries.columns).union(entries), like=inputs)
+    log = RequestLog(spark, f"{out}/request_log")
+    untaken = log.source_files.untaken(earlier).select(entries.columns)
+    log.append_new(untaken.union(entries), like=untaken.unionByName(restart.requests, True))
+    log.source_files.take(earlier)
     return (
         log.read()
         .join(logged, "rid", "left")

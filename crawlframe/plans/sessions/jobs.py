@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.actions import run_together
 from crawlframe.functions.times import DAY_S, SECOND_US
 from crawlframe.functions.urls import host_of
 from crawlframe.keys import SESSION_KEY
 from crawlframe.operators.proxy import cookies, identity, sessions
-from crawlframe.operators.proxy.browser_cookies import attach_browser_cookies
+from crawlframe.operators.proxy.browser_cookies import (
+    attach_browser_cookies,
+    browser_cookie_headers,
+)
 from crawlframe.plans import output_folder
 from crawlframe.settings import UA_TYPES, refuse
 from crawlframe.sources.config import load_pools, read_proxy_file
 from crawlframe.sources.inputs import find_table, read_table, read_tables
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.session_store import SessionStore
-from crawlframe.sources.tables import Table
+from crawlframe.sources.session_store import RESTORED, SessionStore
 
 
 def proxy_assign(
@@ -87,19 +91,30 @@ def cookie_jar_full(
     """Work out the Cookie header that a real browser would send.
 
     Unlike `cookie_attach`, this honours domains, paths, expiry, the secure flag and public
-    suffixes. There is one row per request with sticky cookies and a session.
+    suffixes. There is one row per request of each `source`, 'queued' and 'browser', and the two
+    share no cookies.
 
     The Public Suffix List is `suffix_file`, or else the table `public_suffixes`. With neither, a
     cookie goes back only to the very host that set it.
     """
-    tables = read_tables(spark, data_dir, "queued_requests", "fetch_results")
-    return attach_browser_cookies(*tables, _suffix_lines(spark, data_dir, suffix_file))
+    suffixes = _suffix_lines(spark, data_dir, suffix_file)
+
+    def replay(source: str, *names: str) -> DataFrame:
+        sent = browser_cookie_headers(*read_tables(spark, data_dir, *names), suffixes)
+        return sent.select(F.lit(source).alias("source"), "*")
+
+    queued, browser = run_together(
+        spark,
+        partial(replay, "queued", "queued_requests", "fetch_results"),
+        partial(replay, "browser", "browser_requests", "browser_results"),
+    )
+    return queued.union(browser)
 
 
 def browser_cookie_attach(
     spark: SparkSession, data_dir: str, suffix_file: str | None = None
 ) -> DataFrame:
-    """Like `cookie_jar_full`, for the scrapers that drive a browser across a site's subdomains."""
+    """Like `cookie_jar_full`, for the browser requests that use a jar, with session and site."""
     tables = read_tables(spark, data_dir, "browser_requests", "browser_results")
     return attach_browser_cookies(*tables, _suffix_lines(spark, data_dir, suffix_file))
 
@@ -118,12 +133,13 @@ def _without_credentials(restored: DataFrame) -> DataFrame:
 def session_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the sessions from the log, so that a restart stays signed in.
 
-    Each session is taken from its newest readable snapshot. Only the written table has the proxy's
-    credentials.
+    Each session is taken from its newest readable snapshot. Only the written store, from which the
+    jobs of a restart can start, has the proxy's credentials.
     """
-    restored = sessions.restore_sessions(read_table(spark, data_dir, "request_log"))
-    table = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions")
-    return _without_credentials(table.replace(restored))
+    store = SessionStore(spark, f"{output_folder(spark, output_dir)}/{RESTORED}")
+    log = read_table(spark, data_dir, "request_log")
+    store.replace(materialize(sessions.restore_sessions(log)))
+    return _without_credentials(store.sessions())
 
 
 def session_expiry(
@@ -137,17 +153,16 @@ def session_expiry(
     """Drop the sessions that have been idle for over `idle_limit_s`, so the store stops growing.
 
     Only cache misses keep a session in use. The store is rebuilt from the log, unless `store_dir`
-    names the `sessions` folder of a proxy job, which then starts a dropped session afresh. `clock`
-    is an RFC 3339 time; by default it is the last one in the log, or in that store. The result has
-    every session, with what the store holds of it afterwards.
+    names one that a job has written. A job that goes on from it starts a dropped session afresh.
+    `clock` is an RFC 3339 time; by default it is the last one in the log, or in that store. The
+    result has every session, with what the store holds of it afterwards.
     """
     now = _checked_clock(idle_limit_s, clock)
     if store_dir is None:
         log = read_table(spark, data_dir, "request_log")
         before, times = materialize(sessions.restore_sessions(log)), log.select("ts")
     else:
-        store = SessionStore(spark, store_dir)
-        refuse("store_dir", [] if store.table.exists() else [f"{store_dir} holds no sessions"])
+        store = SessionStore.checked(spark, store_dir)
         before = materialize(store.read().identities)
         times = before.select(F.col("last_used_at").alias("ts"))
     if now is None:
@@ -155,13 +170,12 @@ def session_expiry(
     expired = F.unix_micros("last_used_at") < max(now - idle_limit_s * SECOND_US, -(2**63))
 
     if store_dir is None:
-        table = Table(spark, f"{output_folder(spark, output_dir)}/restored_sessions")
-        after = table.replace(before.where(~expired))
+        store = SessionStore(spark, f"{output_folder(spark, output_dir)}/{RESTORED}")
+        store.replace(before.where(~expired))
     else:
         store.drop(expired)
-        after = sessions.as_sessions(store.read())
     verdicts = before.select(*SESSION_KEY, "last_used_at", expired.alias("expired"))
-    return verdicts.join(_without_credentials(after), list(SESSION_KEY), "left")
+    return verdicts.join(_without_credentials(store.sessions()), list(SESSION_KEY), "left")
 
 
 def _checked_clock(idle_limit_s: int, clock: str | None) -> int | None:

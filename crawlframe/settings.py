@@ -11,6 +11,7 @@ from pathlib import Path
 UA_TYPES = ("desktop", "mobile")
 
 _HEADER_NAME = re.compile(r"[A-Za-z0-9!#$%&'*+.^_`|~-]+")
+_DURATION = re.compile(r"[0-9]+ (second|minute|hour|day|week)s?")
 
 
 class ConfigError(ValueError):
@@ -117,24 +118,32 @@ class ProxySettings:
 class StreamSettings:
     """How stored tables are fed through a streaming job.
 
-    A batch has about `batch_bytes` of input, and there are `min_batches` at least. Spark fixes the
-    `state_partitions` at a job's first start; by default there is one per core of the cluster. With
-    `state_on_disk`, state is kept in RocksDB and not in the session's own state store.
+    A batch has about `batch_bytes` of input. There are `min_batches` at least, and batches grow
+    rather than pass `max_batches`, which bounds how often a job's state is rewritten.
+
+    Spark fixes the `state_partitions` at a job's first start; by default there is one per core of
+    the cluster. State is kept in RocksDB unless `state_on_disk` is off. With a `lateness` such as
+    '3 days', windowed jobs drop rows that come later than that and free the state of that age.
     """
 
     batch_bytes: int = 2**30
     min_batches: int = 3
+    max_batches: int = 32
     state_partitions: int | None = None
-    state_on_disk: bool = False
+    state_on_disk: bool = True
+    lateness: str | None = None
 
     def __post_init__(self) -> None:
-        partitions = 1 if self.state_partitions is None else self.state_partitions
-        counts = asdict(self) | {"state_partitions": partitions, "state_on_disk": 1}
+        counts = {n: getattr(self, n) for n in ("batch_bytes", "min_batches", "max_batches")}
+        if self.state_partitions is not None:
+            counts["state_partitions"] = self.state_partitions
         problems = [
             f"{name} must be a whole number, 1 or more"
             for name, count in counts.items()
             if type(count) is not int or count < 1
         ]
+        if self.lateness is not None and not _DURATION.fullmatch(str(self.lateness)):
+            problems.append("lateness must be a duration such as '3 days'")
         refuse("stream settings", problems + _non_boolean_flags(self))
 
     @classmethod

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
-from functools import reduce
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILE_FACTS = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 _FILES_WORTH_MEASURING = 64
 _BYTES_PER_CORE = 16 * 2**20
 
@@ -18,16 +22,46 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.location = self._to_path(self.path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def make(self) -> Folder:
+        """Create the folder if it is missing, and return it."""
+        self.file_system.mkdirs(self.location)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self.file_system.exists(self.location):
             return []
-        entries = self.file_system.listStatus(self.location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._tails(self.file_system.listStatus(self.location), 1)
+
+    def matches(self, name: str, levels: Sequence[str]) -> list[str]:
+        """The paths below a subfolder that fit one wildcard pattern per level."""
+        found = self.file_system.globStatus(self._child("/".join([name, *levels])))
+        return self._tails(found, len(levels))
+
+    def data_files(self, name: str = ".") -> list[str]:
+        """The files that Spark wrote into the folder or a subfolder, in order of partition."""
+        return sorted(self.matches(name, ["part-*"]), key=len)
+
+    def publish(self, name: str) -> None:
+        """Move the files of a subfolder up, so that a file stream takes them in order and last.
+
+        A stream goes by time of change. A store that cannot set it renews it on each move.
+        """
+        earlier = (self.file_system.getFileStatus(self._child(f)) for f in self.data_files())
+        clock = max([int(time.time() * 1000), *(file.getModificationTime() for file in earlier)])
+        for place, file in enumerate(self.data_files(name), start=1):
+            hidden = self._child(f"{name}/{file}")
+            self.file_system.setTimes(hidden, clock + 1000 * place, -1)
+            if not self.file_system.rename(hidden, self._child(file)):
+                raise OSError(f"could not move {file} into {self.path}")
+
+    def url_of(self, name: str) -> str:
+        """A path below the folder, made absolute and with its scheme."""
+        return self.file_system.makeQualified(self._child(name)).toString()
 
     def has(self, name: str) -> bool:
         """Whether a path below the folder exists."""
@@ -56,21 +90,32 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def _tails(self, entries, depth: int) -> list[str]:
+        """The last parts of the paths of a listing, which leaves the JVM as one text."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\n") if path)
+
 
 def input_file_count(rows: DataFrame) -> int:
     """The number of files that rows are read from, without copying all their names to Python."""
     return len(rows._jdf.inputFiles())
 
 
+def _few_files(rows: DataFrame) -> list | None:
+    """The status of each file that rows are read from; None if there are none or very many."""
+    if not 0 < input_file_count(rows) <= _FILES_WORTH_MEASURING:
+        return None
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    to_uri, to_path = getattr(jvm, "java.net.URI"), getattr(jvm, "org.apache.hadoop.fs.Path")
+    paths = [to_path(to_uri(name)) for name in sorted(rows.inputFiles())]
+    return [path.getFileSystem(settings).getFileStatus(path) for path in paths]
+
+
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files that rows are read from; infinite if there are none or very many."""
-    if not 0 < input_file_count(rows) <= _FILES_WORTH_MEASURING:
-        return math.inf
-    spark = rows.sparkSession
-    to_uri, to_path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
-    settings = spark._jsc.hadoopConfiguration()
-    paths = [to_path(to_uri(name)) for name in rows.inputFiles()]
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    files = _few_files(rows)
+    return math.inf if files is None else sum(file.getLen() for file in files)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -93,14 +138,16 @@ def input_version(*tables: DataFrame) -> str:
     A table that is not read straight from files is judged by its rows.
     """
 
-    def stamps(rows: DataFrame) -> DataFrame:
-        names = ("file_path", "file_size", "file_modification_time")
-        facts = [f"_metadata.{name}" for name in names] if _has_file_facts(rows) else ["*"]
-        return rows.select(F.xxhash64(*facts).alias("stamp"))
+    def stamp(rows: DataFrame) -> object:
+        from_files = has_file_facts(rows)
+        if from_files and (files := _few_files(rows)):
+            return [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files]
+        hashes = rows.select(F.xxhash64(*(FILE_FACTS if from_files else ["*"])).alias("hash"))
+        return hashes.distinct().agg(F.bit_xor("hash")).first()[0]
 
-    distinct = reduce(DataFrame.union, map(stamps, tables)).distinct()
-    return f"input{(distinct.agg(F.bit_xor('stamp')).first()[0] or 0) % 2**64}"
+    return "input" + hashlib.sha256(repr(list(map(stamp, tables))).encode()).hexdigest()[:16]
 
 
-def _has_file_facts(rows: DataFrame) -> bool:
+def has_file_facts(rows: DataFrame) -> bool:
+    """Whether rows come straight from files, so that they have the `FILE_FACTS`."""
     return "_metadata" in rows._jdf.queryExecution().analyzed().metadataOutput().toString()

@@ -15,7 +15,9 @@ from crawlframe.sources.folders import Folder
 from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.tables import Table
 
-_RESPONSE = f"response_headers {HEADERS}, response_length bigint, response_body binary"
+# Files may lack the last three columns, which then read as null. The encodings are a JSON list.
+_RESPONSE = f"""response_headers {HEADERS}, response_length bigint, response_body binary,
+    proto string, status string, transfer_encoding string"""
 
 SCHEMAS = {
     "raw_requests": f"""
@@ -118,6 +120,8 @@ def stream_files(
 ) -> DataFrame:
     """The files that arrive anywhere under `path`, as a stream with the schema of table `name`."""
     reader = _declare(spark.readStream, name, file_format).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that arrives with a time of change a week old.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)

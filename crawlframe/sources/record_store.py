@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.pages.records import fetched_records, record_history
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import COMMIT, Table, UpsertTable
+from crawlframe.sources.tables import COMMIT, Table
 
 
 class RecordStore:
@@ -22,8 +20,12 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.fetches = Table(spark, f"{path}/fetched_records")
-        last_written = partial(newest, key=["repo_url", "version_no"], order=[COMMIT])
-        self.versions = UpsertTable(spark, f"{path}/record_history", last_written)
+        self.changes = Table(spark, f"{path}/record_history")
+
+    def versions(self) -> DataFrame:
+        """Every version of every record, as it was last worked out."""
+        written = self.changes.read_with_commit()
+        return newest(written, ["repo_url", "version_no"], [COMMIT]).drop(COMMIT)
 
     def merge(self, pages: DataFrame) -> None:
         """Add the records of new fetches, and rework the versions of just their URLs."""
@@ -32,11 +34,11 @@ class RecordStore:
         self.fetches.append(fetched_records(pages))
 
         commits, records = self.fetches.commits(), self.fetches.read()
-        labels = [commit.label for commit in self.versions.changes.commits()]
+        labels = [commit.label for commit in self.changes.commits()]
         merged_up_to = max(map(int, filter(None, labels)), default=0)
         if merged_up_to:
             new = self.fetches.read([commit for commit in commits if commit.number > merged_up_to])
             touched = new.select("repo_url").distinct()
             lookup = Lookup(records, ["repo_url"])
             records = materialize(lookup.join(records, touched, "semi", spread_by="page_id"))
-        self.versions.upsert(record_history(records), str(commits[-1].number))
+        self.changes.append(record_history(records), str(commits[-1].number))

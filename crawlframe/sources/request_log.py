@@ -11,6 +11,7 @@ from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import is_answered, is_success
 from crawlframe.functions.times import utc_day
 from crawlframe.operators.core.timeline import Timeline
+from crawlframe.sources.pruning import DAY_FOLDER, FileCheckpoint, narrowed
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import COMMIT, Table
 
@@ -26,53 +27,59 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    # Rebalancing gives each day few files, yet splits a very large day over many tasks.
+    balanced = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *DAY_KEY)
+    return balanced.sortWithinPartitions(*DAY_KEY, "rid")
+
+
 class RequestLog:
-    """A log that is appended to, completed and expired without rewriting a single stored row."""
+    """A log in which appending, completing and expiring touch only the days that they are about.
+
+    `source_files` records which files of an earlier log have been taken in.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.rows = Table(spark, path, partition_by=DAY_KEY)
-        self.completions = Table(spark, f"{path}_completions", partition_by=["dt"])
+        self.source_files = FileCheckpoint(spark, f"{path}_source_files")
         self.expired_counts = Table(spark, f"{path}_expired_counts")
         self.expired_rids = Table(spark, f"{path}_expired_rids")
 
     def read(self) -> DataFrame:
-        """The rows that have not expired, with their day `dt`."""
-        stored = self._stored().where(~self._is_expired()).drop(COMMIT)
-        if not self.completions.exists():
-            return stored
-        whole_row = F.struct(*stored.columns)
-        completed = self.completions.read().select("rid", whole_row.alias("completed"))
-        waiting = stored.where(~is_answered()).join(completed, "rid", "left")
-        settled = waiting.select(F.coalesce("completed", whole_row).alias("row")).select("row.*")
-        return stored.where(is_answered()).unionByName(settled)
+        """The rows that have not expired, with their day `dt`. This is one scan."""
+        return self._stored().where(~self._is_expired()).drop(COMMIT)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add distinct rows. A labelled write happens once."""
-        # Rebalancing gives each day few files, yet splits a very large day over many tasks.
-        by_day = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *DAY_KEY)
-        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"), label)
+        self.rows.append(_by_day(rows), label)
 
-    def append_new(self, rows: DataFrame, like: DataFrame | None = None, label: str = "") -> None:
+    def append_new(self, rows: DataFrame, like: DataFrame | None = None) -> None:
         """Add the rows whose rid the log has never held, without repeats.
 
         If the rows are costly to compute, `like` is a cheap table with their `rid`, `instance` and
         `ts`. It shows which days are too large for one task, and which of the log's can have a
         copy.
         """
-        if label and self.rows.has(label):
-            return
         day = utc_day("ts")
         like = (rows if like is None else like).withColumn("dt", day)
-        if self.rows.exists():
-            same_days = F.col("dt").between(*like.agg(F.min("dt"), F.max("dt")).first())
-            for held in filter(Table.exists, (self.rows, self.expired_rids)):
-                rows = rows.join(held.read().where(same_days), "rid", "anti")
+        for held in filter(Table.exists, (self.rows, self.expired_rids)):
+            same_days = narrowed(held.read(), "string(dt)", like.selectExpr("string(dt)"))
+            rows = rows.join(same_days, "rid", "anti")
         by_day = Timeline(like, DAY_KEY, ["rid"]).distinct(rows.withColumn("dt", day))
-        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"), label)
+        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"))
 
     def complete(self, rows: DataFrame) -> None:
-        """Put answered rows in the place of the unanswered ones with the same rid."""
-        self.completions.append(rows.withColumn("dt", utc_day("ts")).hint("rebalance", "dt"))
+        """Put materialized, answered rows in the place of the unanswered ones with the same rid.
+
+        Each instance's day that has such a row is written anew, and all of them take effect at
+        once. Other days keep their files.
+        """
+        rows = rows.withColumn("dt", utc_day("ts"))
+        days = narrowed(self.read(), DAY_FOLDER, rows.selectExpr(DAY_FOLDER))
+        # Only rows without a response, and so without its body, go through the join.
+        waiting = days.where(~is_answered()).join(rows, "rid", "anti")
+        merged = days.where(is_answered()).unionByName(waiting).unionByName(rows)
+        self.rows.replace_partitions(_by_day(merged))
 
     def expire(self, keep_days: int) -> None:
         """Take all but the log's last `keep_days` days out of it, keeping their daily counts.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
@@ -15,7 +15,7 @@ from crawlframe.actions import run_together
 from crawlframe.settings import ConfigError
 from crawlframe.sources.folders import Folder
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,36 +29,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _make_folder(spark: SparkSession) -> Folder:
-    folder = Folder(spark, f"{_shared_folder(spark)}/crawlframe-{uuid.uuid4().hex}")
-    folder.file_system.mkdirs(folder.location)
-    return folder
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir`.
 
     It is removed at the end of the enclosing `scratch_scope`, or else when the application ends.
     """
-    folder, made_in_scope = _make_folder(spark), _made_in_scope.get()
-    if made_in_scope is None:
+    folder = Folder(spark, f"{_shared_folder(spark)}/crawlframe-{uuid.uuid4().hex}").make()
+    if not at_end_of_scope(lambda: folder.file_system.delete(folder.location, True)):
         folder.file_system.deleteOnExit(folder.location)
-    else:
-        made_in_scope.append(folder)
     return folder.path
 
 
+def at_end_of_scope(clean_up: Callable[[], object]) -> bool:
+    """Have the enclosing `scratch_scope` call a function when it ends; false if there is none."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(clean_up)
+    return scope is not None
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a block makes, so that a long-running job leaves no trail."""
-    made: list[Folder] = []
-    outer = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(outer)
-        for folder in made:
-            folder.file_system.delete(folder.location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

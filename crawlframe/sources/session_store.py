@@ -2,46 +2,82 @@
 
 from __future__ import annotations
 
-from functools import partial
-
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.keys import SESSION_KEY
-from crawlframe.operators.core.versions import newest
-from crawlframe.operators.proxy.cookies import JAR_KEY, WRITE_ORDER, last_writes
-from crawlframe.operators.proxy.sessions import SessionState
+from crawlframe.operators.proxy.cookies import WRITE_ORDER, last_writes
+from crawlframe.operators.proxy.sessions import SessionState, as_sessions, as_state
+from crawlframe.settings import ConfigError
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import UpsertTable
+from crawlframe.sources.state import StateTable, keep_newest
+
+# The store that is rebuilt from the log, below a job's output folder.
+RESTORED = "restored_sessions"
 
 
 class SessionStore:
     """Keeps user agents, proxies and cookies across batches and restarts.
 
-    Both kinds of row share one table, so that a save or an expiry happens whole or not at all.
+    Both kinds of row share one table, so that a save or an expiry happens whole or not at all. It
+    is bucketed by session, so a batch meets its sessions without any being shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        latest = partial(newest, key=[*JAR_KEY, "name"], order=["identity.requests", *WRITE_ORDER])
-        self.table = UpsertTable(spark, path, latest, looked_up_by=SESSION_KEY)
+        newest = keep_newest("identity.requests", *WRITE_ORDER)
+        self.table = StateTable(spark, path, SESSION_KEY, newest, subkey=["host", "name"])
+
+    @classmethod
+    def checked(cls, spark: SparkSession, path: str) -> SessionStore:
+        """The store that some job left in a folder. Refuses one that is missing or damaged."""
+        store = cls(spark, path)
+        try:
+            rows = store.table.read().select(*SESSION_KEY, "identity", "name", "value")
+            rows.write.format("noop").mode("append").save()
+        except (OSError, ValueError, LookupError, PySparkException, Py4JJavaError) as error:
+            raise ConfigError(f"the sessions in {path} are unreadable") from error
+        return store
+
+    @classmethod
+    def for_restart(
+        cls, spark: SparkSession, output_dir: str, store_dir: str | None
+    ) -> SessionStore | None:
+        """The store in `store_dir`, else one restored into the output folder, else None."""
+        restored = f"{output_dir}/{RESTORED}"
+        if store_dir is None and not cls(spark, restored).table.exists():
+            return None
+        return cls.checked(spark, restored if store_dir is None else store_dir)
 
     def read(self, requests: DataFrame | None = None) -> SessionState | None:
         """All saved sessions, or those that some requests name; None before the first save."""
         if not self.table.exists():
             return None
-        rows = self.table.read() if requests is None else materialize(self.table.look_up(requests))
+        rows = self.table.read() if requests is None else materialize(self.table.matching(requests))
         return SessionState(
             rows.where(F.isnull("name")).select(*SESSION_KEY, "identity.*"),
             rows.where(F.isnotnull("name")).drop("identity"),
         )
 
+    def sessions(self) -> DataFrame:
+        """One row per session, with its typed cookies and full proxy URL."""
+        return as_sessions(self.read())
+
     def save(self, state: SessionState, label: str) -> None:
         """Merge the state of some sessions into the store, once per label."""
-        identity = F.struct(*state.identities.drop(*SESSION_KEY).columns).alias("identity")
-        identities = state.identities.select(*SESSION_KEY, identity)
-        self.table.upsert(identities.unionByName(last_writes(state.cookies), True), label)
+        self.table.merge(_as_rows(state._replace(cookies=last_writes(state.cookies))), label)
+
+    def replace(self, sessions: DataFrame) -> None:
+        """Make rows like those of `sessions` the whole store. Any later request outranks them."""
+        self.table.replace(_as_rows(as_state(sessions)))
 
     def drop(self, condition: Column) -> None:
         """Drop the sessions whose identity meets a condition, and their cookies."""
         dropped = self.read().identities.where(condition)
         self.table.replace(self.table.read().join(dropped, list(SESSION_KEY), "anti"))
+
+
+def _as_rows(state: SessionState) -> DataFrame:
+    identity = F.struct(*state.identities.drop(*SESSION_KEY).columns).alias("identity")
+    return state.identities.select(*SESSION_KEY, identity).unionByName(state.cookies, True)

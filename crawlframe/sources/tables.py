@@ -1,54 +1,38 @@
 """Output tables that a stopped job leaves readable and a rerun does not double.
 
 Every write goes to a new folder `commit=<number>-<kind>-<label>` and counts only once Spark has
-marked it with `_SUCCESS`. The kind `add` supersedes no earlier commit, `all` every one, and `from7`
-those from number 7 on. Nothing is overwritten, renamed or deleted, so this holds on object stores
-too. A table has one writer at a time.
+marked it with `_SUCCESS`. The kinds are Spark's save modes: `add` appends, `all` overwrites, and
+`parts` overwrites only the partitions that it has rows for. Nothing is renamed or deleted, so this
+holds on object stores too. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crawlframe.functions.columns import any_of
 from crawlframe.sources.folders import Folder
 
 COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"{COMMIT}=(([0-9]+)-(add|all|from[0-9]+)-(.*))")
-_SCHEMA_FILE = "_schema.json"
-_LABELS_FILE = "_labels.json"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_KEY_HASH = "key_hash"
-_MAX_RANGES = 256
+_COMMIT_FOLDER = re.compile(rf"{COMMIT}=([0-9]+)-(add|all|parts)-(.*)")
+_SCHEMA_FILE = "_schema.json"
 
 
 class Commit(NamedTuple):
-    """One write to a table. Names sort in the order of writing.
-
-    It holds the rows of the commits from number `first` to its own.
-    """
+    """One write to a table. Folders sort in the order of writing."""
 
-    name: str
+    folder: str
     number: int
-    first: int
+    kind: str
     label: str
 
-    @classmethod
-    def parse(cls, folder: str) -> Commit | None:
-        """The commit that a folder's name stands for, if any."""
-        if not (match := _COMMIT_FOLDER.fullmatch(folder)):
-            return None
-        name, number, kind, label = match.groups()
-        first = {"add": number, "all": 0}.get(kind, kind.removeprefix("from"))
-        return cls(name, int(number), int(first), label)
-
 
 class Table:
     """A folder of Parquet or JSON commits, each optionally split into folders by column."""
@@ -65,57 +49,59 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._known_finished: set[Commit] = set()
+        self._known_partitions: dict[Commit, set[str]] = {}
 
     def commits(self) -> list[Commit]:
-        """The finished commits that make up the table now, oldest first."""
+        """The finished commits since the table was last overwritten, oldest first."""
         live = []
-        for commit in reversed(self._started()):
-            if (not live or commit.number < live[-1].first) and self._is_finished(commit):
-                live.append(commit)
+        for commit in filter(self._is_finished, reversed(self._started())):
+            live.append(commit)
+            if commit.kind == "all":
+                break
         return live[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return any(map(self._is_finished, reversed(self._started())))
 
-    def labels(self) -> list[str]:
-        """The labels of the writes whose rows the table holds, oldest first.
-
-        Of a numbered series such as batch1, batch2 and so on, compaction keeps only the last, since
-        only that one can be asked for again.
-        """
-        return [label for commit in self.commits() for label in self._labels_in(commit)]
-
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return label in self.labels()
+        """Whether one of the `commits` was written under this label."""
+        return any(commit.label == label for commit in self.commits())
 
     def path_of(self, commit: Commit) -> str:
         """The folder of one commit."""
-        return f"{self.folder.path}/{COMMIT}={commit.name}"
+        return f"{self.folder.path}/{commit.folder}"
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned commits, which the owner of the storage may clear away."""
-        live = self.commits()
-        newest = live[-1].number if live else 0
-        return [self.path_of(c) for c in self._started() if c.number < newest and c not in live]
+        """What was overwritten or abandoned, which the owner of the storage may clear away."""
+        replaced = self._replaced_partitions()
+        newest = max((commit.number for commit in replaced), default=0)
+        obsolete = []
+        for commit in (commit for commit in self._started() if commit.number < newest):
+            gone, path = replaced.get(commit), self.path_of(commit)
+            whole = gone is None or (gone and gone == self._partitions(commit))
+            obsolete += [path] if whole else [f"{path}/{name}" for name in sorted(gone)]
+        return obsolete
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its commits."""
+        """The rows of the table, or those that some commits wrote. Either is one plain scan."""
         return self.read_with_commit(commits).drop(COMMIT)
 
     def read_label(self, label: str) -> DataFrame:
-        """The rows that were written under a label, until they are compacted."""
+        """The rows that were written under a label."""
         return self.read([commit for commit in self.commits() if commit.label == label])
 
     def read_with_commit(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """Like `read`, with the name of each row's commit in the column `commit`."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
+        replaced = self._replaced_partitions() if commits is None else dict.fromkeys(commits)
+        if not replaced:
             raise FileNotFoundError(f"no finished write in {self.folder.path}")
-        declared = self.folder.read_text(f"{COMMIT}={commits[-1].name}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(declared)).add(COMMIT, "string")
-        paths = [self.path_of(commit) for commit in commits]
+        paths = [
+            f"{self.path_of(commit)}/{name}"
+            for commit, gone in replaced.items()
+            for name in (sorted(self._partitions(commit) - gone) if gone else [""])
+        ]
+        schema = StructType.fromJson(self._layout(max(replaced))).add(COMMIT, "string")
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
         return rows.select(*schema.names) if self.partition_by else rows
 
@@ -135,116 +121,45 @@ class Table:
         """Make these rows the whole table, and return them as read back."""
         return self.read([self._write(rows, "all", label)])
 
-    def rewrite(self, commits: Sequence[Commit], rows: DataFrame) -> None:
-        """Put rows in the place of the newest commits, whose labels still count as written."""
-        labels = (label for commit in commits for label in self._labels_in(commit))
-        series = {label.rstrip("0123456789"): label for label in labels}
-        self._write(rows, f"from{commits[0].first}", "", list(series.values()))
+    def replace_partitions(self, rows: DataFrame, label: str = "") -> None:
+        """Make these rows the whole of each partition that they fall in, all at once."""
+        self._write(rows, "parts", label)
 
-    def compact(
-        self, merge: Callable[[DataFrame], DataFrame] | None = None, after: int = 16
-    ) -> None:
-        """Once `after` commits have piled up, rewrite the newest of them as one.
-
-        An older commit joins in only if it is not much larger than those after it, so a row is
-        rewritten a logarithmic number of times. `merge` gets the rows with their `commit`.
-        """
-        commits = self.commits()
-        if len(commits) < max(after, 2):
-            return
-        sizes = [self.folder.size_of(f"{COMMIT}={commit.name}") for commit in commits]
-        count = 2
-        while count < len(commits) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
-            count += 1
-        rows = self.read_with_commit(commits[-count:])
-        self.rewrite(commits[-count:], (merge(rows) if merge else rows).drop(COMMIT))
-
-    def _write(self, rows: DataFrame, kind: str, label: str, carried: Sequence[str] = ()) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
         number = max((commit.number for commit in self._started()), default=0) + 1
-        commit = Commit.parse(folder := f"{COMMIT}={number:09d}-{kind}-{label}")
-        self.folder.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-        if carried:
-            self.folder.create_text(f"{folder}/{_LABELS_FILE}", json.dumps(carried))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self.path_of(commit), self.file_format, "append", self.partition_by or None)
+        commit = Commit(f"{COMMIT}={number:09d}-{kind}-{label}", number, kind, label)
+        layout = rows.schema.jsonValue() | {"partitionBy": self.partition_by}
+        self.folder.create_text(f"{commit.folder}/{_SCHEMA_FILE}", json.dumps(layout))
+        self._save(rows, self.path_of(commit))
         return commit
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.option(MARK_SUCCESS, True)
+        writer.save(path, self.file_format, "append", self.partition_by or None)
+
     def _started(self) -> list[Commit]:
-        return list(filter(None, map(Commit.parse, self.folder.names())))
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self.folder.names()))
+        return [Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def _is_finished(self, commit: Commit) -> bool:
-        known = self._known_finished
-        if commit not in known and self.folder.has(f"{COMMIT}={commit.name}/_SUCCESS"):
-            known.add(commit)
-        return commit in known
-
-    def _labels_in(self, commit: Commit) -> list[str]:
-        carried = f"{COMMIT}={commit.name}/{_LABELS_FILE}"
-        if commit.first < commit.number and self.folder.has(carried):
-            return json.loads(self.folder.read_text(carried))
-        return [commit.label] if commit.label else []
-
-
-class UpsertTable:
-    """A table with one row per key. An upsert writes only its own rows; reading merges them.
-
-    `merge` reduces rows, which also have the column `commit`, to one per key. Recent commits are
-    compacted whenever `compact_after` have piled up, so that reading stays cheap. A table that is
-    `looked_up_by` some columns of its key keeps its files sorted by their hash.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
-        looked_up_by: Sequence[str] = (),
-    ) -> None:
-        self.changes = Table(spark, path)
-        self.merge = merge
-        self.compact_after = compact_after
-        self.looked_up_by = list(looked_up_by)
-
-    def exists(self) -> bool:
-        """Whether any upsert has finished."""
-        return self.changes.exists()
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self.changes.read_with_commit())
-
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys of some rows. Only these are shuffled and merged.
-
-        The hashes of the keys are pushed down as a bounded number of ranges, so Parquet skips the
-        row groups and pages between them.
-        """
-        keys = rows.select(self.looked_up_by).distinct()
-        hashes = rows.select(self._key_hash().alias("hash"))
-        ranges = hashes.groupBy(F.shiftright("hash", 65 - _MAX_RANGES.bit_length()))
-        ranges = ranges.agg(F.min("hash").alias("low"), F.max("hash").alias("high")).collect()
-        near = any_of(F.expr(f"{_KEY_HASH} BETWEEN {r.low}L AND {r.high}L") for r in ranges)
-        stored = self.changes.read_with_commit().where(near)
-        return self._merged(stored.join(keys, self.looked_up_by, "semi"))
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Merge rows into the table. A labelled upsert happens once."""
-        if not (label and self.changes.has(label)):
-            self.changes.compact(lambda old: self._stored(self._merged(old)), self.compact_after)
-            self.changes.append(self._stored(rows), label)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole of an existing table. No earlier upsert can happen again."""
-        self.changes.rewrite(self.changes.commits(), self._stored(rows))
-
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*self.looked_up_by)
-
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        return self.merge(stored.drop(_KEY_HASH)).drop(COMMIT)
-
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        if not self.looked_up_by:
-            return rows
-        return rows.withColumn(_KEY_HASH, self._key_hash()).sortWithinPartitions(_KEY_HASH)
+        if commit not in self._known_finished and self.folder.has(f"{commit.folder}/_SUCCESS"):
+            self._known_finished.add(commit)
+        return commit in self._known_finished
+
+    def _layout(self, commit: Commit) -> dict:
+        return json.loads(self.folder.read_text(f"{commit.folder}/{_SCHEMA_FILE}"))
+
+    def _partitions(self, commit: Commit) -> set[str]:
+        if commit not in self._known_partitions:
+            levels = [f"{name}=*" for name in self._layout(commit)["partitionBy"]]
+            self._known_partitions[commit] = set(self.folder.matches(commit.folder, levels))
+        return self._known_partitions[commit]
+
+    def _replaced_partitions(self) -> dict[Commit, set[str]]:
+        """Each of the `commits`, with those of its partitions that a later one has overwritten."""
+        later, replaced = set(), {}
+        for commit in reversed(self.commits()):
+            replaced[commit] = later & self._partitions(commit) if later else set()
+            if commit.kind == "parts":
+                later |= self._partitions(commit)
+        return replaced

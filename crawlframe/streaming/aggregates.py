@@ -1,7 +1,7 @@
 """Streaming aggregates over arriving log rows and pages, for a `LiveTable` to follow.
 
-By default no row is too late, at the price of state that only grows. Where a `lateness` such as
-'3 days' can be given, later rows are dropped and state of that age is freed.
+By default no row is too late, at the price of state on disk that only grows. Where a `lateness`
+such as '3 days' can be given, later rows are dropped and state of that age is freed.
 """
 
 from __future__ import annotations
@@ -9,61 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import or_else
 from crawlframe.functions.responses import is_answered, is_blocked, is_fetch
 from crawlframe.keys import PAGE_ORDER
-from crawlframe.operators.core.skew import sample_slices
 from crawlframe.operators.pages.parsing import extract_links
-from crawlframe.operators.proxy.counters import COUNTERS, count_outcomes, logged_outcome
+from crawlframe.operators.proxy.counters import COUNTERS, count_outcomes, logged_outcomes
 from crawlframe.streaming.sinks import DELETED
 
-_SNAPSHOT_COPIES = 32
-
 
 def _once(log: DataFrame, lateness: str | None) -> DataFrame:
     timed = log.withWatermark("ts", lateness) if lateness else log
     return timed.dropDuplicates(["rid", "ts"])
 
 
-def _outcomes(log: DataFrame) -> DataFrame:
-    return log.select("rid", "instance", "ts", "status_code", logged_outcome().alias("outcome"))
-
-
 def counter_deltas(
     log: DataFrame, period: str = "5 seconds", lateness: str | None = None
 ) -> DataFrame:
     """Each instance's counters per period of event time. Quiet periods have no row."""
-    outcomes = _once(_outcomes(log.where(is_answered())), lateness)
+    outcomes = _once(logged_outcomes(log.where(is_answered())), lateness)
     counted = count_outcomes(outcomes, "instance", F.window("ts", period))
     logged = [name for name in COUNTERS if name != "intercepted_requests"]
     return counted.select("instance", F.col("window.end").alias("window_end"), *logged)
 
 
-def counter_totals(log: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each instance's snapshot, if it has one, plus the log rows that came after it.
-
-    The rows are totals rather than increments, so writing one twice does no harm.
-    """
-    # Spark broadcasts a small table of snapshots. A large one is shuffled, and then copies of it
-    # keep a busy instance's rows out of a single task.
-    copies = 1 if sample_slices(snapshots) is None else _SNAPSHOT_COPIES
-    bases = snapshots.select(
-        "instance",
-        "updated_at",
-        F.struct(*COUNTERS).alias("base"),
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
-    )
-    outcomes = _once(_outcomes(log), None).withColumn("copy", F.pmod(F.hash("rid"), F.lit(copies)))
-    counts = or_else(F.col("ts") > F.col("updated_at"), True)
-    joined = outcomes.join(bases, ["instance", "copy"], "left")
-    added = count_outcomes(
-        joined.withColumn("outcome", F.when(counts, F.col("outcome"))), "instance", "base"
-    )
-    return added.select(
-        "instance", *((or_else(f"base.{c}", 0) + F.col(c)).alias(c) for c in COUNTERS)
-    )
-
-
 def block_alerts(
     log: DataFrame,
     length: str = "10 minutes",

@@ -1,33 +1,29 @@
-"""Feeding stored tables through a streaming job, batch by batch, as if they were arriving."""
+"""Running a streaming job over stored tables, as rate-limited file streams."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.actions import run_together
-from crawlframe.session import configured
 from crawlframe.settings import DEFAULT_STREAM, ConfigError, StreamSettings
 from crawlframe.sources.folders import Folder, input_file_count, input_version, stored_bytes
-from crawlframe.sources.inputs import read_table, stream_files
-from crawlframe.sources.tables import Table
+from crawlframe.sources.inputs import read_files, read_table, stream_files
+from crawlframe.sources.pruning import FileCheckpoint
+from crawlframe.streaming.sinks import start
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_END_OF_TIME = 2**63 - 1
+_FILE_BYTES = 128 << 20
 
 
 class Backfill:
-    """Delivers the tables of a folder to streaming jobs.
+    """Streams the tables of a folder through a job.
 
-    Run again, it goes on where it stopped, and then delivers the rows that the tables have gained.
+    Run again, it goes on where it stopped, and then takes in the rows that the tables have gained.
     """
 
     def __init__(
@@ -40,21 +36,31 @@ class Backfill:
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
         self.settings = settings
 
-    def in_any_order(self, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-        """Stream a table through a job: where it lies, or split first if it has too few files."""
-        rows, inbox = read_table(self.spark, self.data_dir, name), self._inbox(name)
+    def in_any_order(
+        self, name: str, job: Callable[[DataFrame], DataStreamWriter], without: Sequence[str] = ()
+    ) -> None:
+        """Stream a table through a job that counts a repeated row once.
+
+        A table with enough files is streamed where it lies. Spark knows a file by its path alone,
+        so one that was rewritten since the last run comes in through the inbox as well.
+        """
+        rows = read_table(self.spark, self.data_dir, name).drop(*without)
         batches, path = self._batches(rows), f"{self.data_dir}/{name}.parquet"
         is_split = input_file_count(rows) >= max(batches, 2) and Folder(self.spark, path).names()
-        # Spark remembers the files that it has read by their path, so the source must not move.
         source = self._first_seen(f"{name}_source", path if is_split else "inbox")
         if source == "inbox":
-            version = input_version(rows)
-            inbox.append(_undelivered(inbox, rows, version).repartition(batches), version)
-            path, rows = inbox.folder.path, inbox.read_label(version)
-        elif source != path:
+            return self._drain(job(self._through_inbox(name, rows, batches)))
+        if source != path:
             raise ConfigError(f"{self.output_dir} follows {source}; use a new folder for {path}")
+
+        files = FileCheckpoint(self.spark, f"{self.output_dir}/inbox/{name}_files")
+        rewritten, inbox = files.untaken(rows, only_rewritten=True), self._inbox(name)
+        if not rewritten.isEmpty():
+            _deliver(rewritten, inbox)
+        files.take(rows)
         per_batch = math.ceil(input_file_count(rows) / batches)
-        self._drain(job(stream_files(self.spark, path, name, files_per_batch=per_batch)))
+        stream = partial(stream_files, self.spark, name=name, files_per_batch=per_batch)
+        return self._drain(job(stream(path).union(stream(inbox.path))))
 
     def in_order(
         self,
@@ -64,23 +70,16 @@ class Backfill:
     ) -> None:
         """Stream tables through a job in order of time. `times` has each table's name and time.
 
-        The first table is cut into spans of about equal size. Every span is delivered as files,
-        `without` the columns that the job has no use for, and then drained. So the job also stops
-        and resumes between spans.
+        One range-partitioned write sorts a table into files, `without` the columns that the job has
+        no use for, and the stream takes a few files at a time. So the input is read equally often
+        however many batches there are.
         """
-        tables = {name: read_table(self.spark, self.data_dir, name) for name in times}
-        inboxes, leader = {name: self._inbox(name) for name in times}, next(iter(times))
-        version, batches = input_version(*tables.values()), self._batches(tables[leader])
-        new = {n: _undelivered(inboxes[n], tables[n].drop(*without), version) for n in times}
-        instants = new[leader].select(F.unix_micros(times[leader]).alias("at"))
-        shares = [number / batches for number in range(1, batches)]
-        cuts = instants.approxQuantile("at", shares, 0.03 / batches) if shares else []
-        for end in [*map(int, cuts), _END_OF_TIME]:
-            spans = (partial(_deliver, inboxes[n], new[n], times[n], version, end) for n in times)
-            run_together(self.spark, *spans)
-            streams = (stream_files(self.spark, inboxes[n].folder.path, n) for n in times)
-            # What a span's watermark releases can wait for the next span, if there is one.
-            self._drain(job(*streams), {_EMPTY_BATCHES: end == _END_OF_TIME})
+        if any(self._first_seen(f"{name}_source", "inbox") != "inbox" for name in times):
+            raise ConfigError(f"{self.output_dir} follows its input in any order; use a new folder")
+        tables = {n: read_table(self.spark, self.data_dir, n).drop(*without) for n in times}
+        batches = max(map(self._batches, tables.values()))
+        steps = (partial(self._through_inbox, n, tables[n], batches, times[n]) for n in times)
+        self._drain(job(*run_together(self.spark, *steps)))
 
     def refuse_changes(self, *names: str) -> None:
         """For a job that ends for good: refuse tables that differ from those of its first run."""
@@ -88,6 +87,22 @@ class Backfill:
         if self._first_seen("version", version) != version:
             raise ConfigError(f"{self.output_dir} was made from other input; use a new folder")
 
+    def _through_inbox(
+        self, name: str, rows: DataFrame, batches: int, time: Column | None = None
+    ) -> DataFrame:
+        """Deliver the rows whose id, their first column, is new to the inbox, and stream that."""
+        inbox, row_id = self._inbox(name), rows.columns[0]
+        per_batch = max(math.ceil(stored_bytes(rows) / batches / _FILE_BYTES), 1)
+        if not inbox.has(receipt := f"_{input_version(rows)}"):
+            if inbox.data_files():
+                rows = rows.join(read_files(self.spark, inbox.path, name), row_id, "anti")
+            if time is None:
+                _deliver(rows.repartition(batches * per_batch), inbox)
+            else:
+                _deliver(rows.repartitionByRange(batches * per_batch, time, row_id), inbox)
+            inbox.create_text(receipt, "")
+        return stream_files(self.spark, inbox.path, name, files_per_batch=per_batch)
+
     def _first_seen(self, name: str, value: str) -> str:
         """The value that the first run into the output folder had under this name."""
         notes = Folder(self.spark, f"{self.output_dir}/inbox")
@@ -95,33 +110,19 @@ class Backfill:
             notes.create_text(name, value)
         return notes.read_text(name) or value
 
-    def _inbox(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output_dir}/inbox/{name}")
+    def _inbox(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.output_dir}/inbox/{name}").make()
 
     def _batches(self, rows: DataFrame) -> int:
         needed = math.ceil(stored_bytes(rows) / self.settings.batch_bytes)
-        return max(needed, self.settings.min_batches)
-
-    def _drain(self, writer: DataStreamWriter, also: Mapping[str, object] | None = None) -> None:
-        """Start or resume a job, which keeps the settings, and let it handle what has arrived."""
-        partitions = self.settings.state_partitions or self.spark.sparkContext.defaultParallelism
-        settings = {_PARTITIONS: partitions, **(also or {})}
-        if self.settings.state_on_disk:
-            settings[_STATE_STORE] = _ON_DISK
-        with configured(self.spark, settings):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-
-
-def _undelivered(inbox: Table, rows: DataFrame, version: str) -> DataFrame:
-    """The rows whose id, their first column, came with no other version of the input."""
-    earlier = [commit for commit in inbox.commits() if commit.label.split("_")[0] != version]
-    return rows.join(inbox.read(earlier), rows.columns[0], "anti") if earlier else rows
-
-
-def _deliver(inbox: Table, rows: DataFrame, time: Column, version: str, end: int) -> None:
-    """Deliver the rows up to `end`, in epoch microseconds. Labels tell how far delivery has got."""
-    delivered = (label.split("_") for label in inbox.labels())
-    start = max((int(to) for of, to in delivered if of == version), default=-_END_OF_TIME)
-    if start < end:
-        inbox.append(rows.where(F.unix_micros(time).between(start + 1, end)), f"{version}_{end}")
+        return max(min(needed, self.settings.max_batches), self.settings.min_batches)
+
+    def _drain(self, writer: DataStreamWriter) -> None:
+        start(self.spark, writer.trigger(availableNow=True), self.settings).awaitTermination()
+
+
+def _deliver(rows: DataFrame, inbox: Folder) -> None:
+    """Write rows where no stream looks, then show their files in the order of the partitions."""
+    hidden = f"_writing-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{inbox.path}/{hidden}")
+    inbox.publish(hidden)

@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.actions import run_together
 from crawlframe.keys import CACHE_KEY, VERSION_ORDER
 from crawlframe.operators.core.versions import newest
 from crawlframe.operators.proxy import cache, outcomes
 from crawlframe.sources.folders import input_version
 from crawlframe.sources.scratch import materialize
-from crawlframe.sources.tables import Table, UpsertTable
-from crawlframe.streaming.sinks import each_batch, unseen
+from crawlframe.sources.seen import SeenRids
+from crawlframe.sources.state import StateTable, keep_newest
+from crawlframe.sources.tables import Table
+from crawlframe.streaming.sinks import Batch, each_batch
 
 
-def _newest_with_first_time(versions: DataFrame) -> DataFrame:
-    current = newest(versions, CACHE_KEY, VERSION_ORDER, F.min("first_stored_at").alias("earliest"))
-    return current.withColumn("first_stored_at", F.col("earliest")).drop("earliest")
+def _newest_with_first_time(old: Column, new: Column) -> Column:
+    earliest = F.least(old["first_stored_at"], new["first_stored_at"])
+    return keep_newest(*VERSION_ORDER)(old, new).withField("first_stored_at", earliest)
 
 
 class CurrentEntries:
@@ -28,37 +31,43 @@ class CurrentEntries:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.output_dir = output_dir
-        self.table = UpsertTable(spark, f"{output_dir}/entries", _newest_with_first_time)
+        self.table = StateTable(spark, f"{output_dir}/entries", CACHE_KEY, _newest_with_first_time)
 
     def follow(self, versions: DataFrame) -> DataStreamWriter:
         """A writer that merges each batch, with headers and bodies, into the table."""
 
-        def merge(batch: DataFrame, label: str) -> None:
-            timed = batch.withColumn("first_stored_at", F.col("stored_at"))
-            self.table.upsert(_newest_with_first_time(timed), label)
+        def merge(batch: Batch) -> None:
+            earliest = F.min("stored_at").alias("first_stored_at")
+            self.table.merge(newest(batch.rows, CACHE_KEY, VERSION_ORDER, earliest), batch.label)
 
         return each_batch(versions, self.output_dir, merge)
 
 
 class EntryStore:
-    """The current entry of every key, laid out so that a batch reads little more than its own.
+    """The current entry of every key, without its content.
 
     A job's own versions beat those of the cache that it started from.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *details: str) -> None:
-        self.columns = [*CACHE_KEY, *VERSION_ORDER, "status_code", *details]
-        self.current = partial(newest, key=CACHE_KEY, order=["is_own", *VERSION_ORDER])
-        self.table = UpsertTable(spark, path, self.current, looked_up_by=CACHE_KEY)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = StateTable(spark, path, CACHE_KEY, keep_newest("is_own", *VERSION_ORDER))
 
     def start_from(self, versions: DataFrame) -> None:
         """Take in the stored cache: once, and again only if it changes."""
-        self.add(versions, input_version(versions), is_own=False)
+        if not self.table.folder.has(receipt := f"_{input_version(versions)}"):
+            self.add(versions, is_own=False)
+            self.table.folder.create_text(receipt, "")
 
-    def add(self, versions: DataFrame, label: str, is_own: bool = True) -> None:
-        """Merge versions in, once per label."""
-        rows = versions.select(*self.columns, F.lit(is_own).alias("is_own"))
-        self.table.upsert(self.current(rows), label)
+    def add(self, versions: DataFrame, label: str = "", is_own: bool = True) -> None:
+        """Merge versions in. Doing so twice changes nothing, and a label spares the work."""
+        narrow = versions.select(*CACHE_KEY, *VERSION_ORDER, "status_code")
+        current = newest(narrow, CACHE_KEY, VERSION_ORDER)
+        self.table.merge(current.withColumn("is_own", F.lit(is_own)), label)
+
+    def entries_for(self, requests: DataFrame) -> DataFrame:
+        """The `entry` of each requested key that has one."""
+        entry = cache.as_entry("stored_at").alias("entry")
+        return self.table.matching(requests).select(*CACHE_KEY, entry)
 
 
 class LiveCache:
@@ -69,34 +78,37 @@ class LiveCache:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.output_dir = output_dir
+        self.spark, self.output_dir = spark, output_dir
         self.verdicts = Table(spark, f"{output_dir}/verdicts")
         self.entries = EntryStore(spark, f"{output_dir}/entries")
+        self.seen = SeenRids(spark, f"{output_dir}/seen")
 
     def follow(
         self, requests: DataFrame, versions: DataFrame, read_results: Callable[[], DataFrame]
     ) -> DataStreamWriter:
         """A writer that starts from the stored `versions` and reads results anew per batch."""
 
-        def handle(batch: DataFrame, label: str) -> None:
-            if not self.verdicts.has(label):
-                self.verdicts.compact()
-                self.verdicts.append(self._judge(batch, read_results()), label)
-            missed = self.verdicts.read_label(label).where(F.col("stored").isNotNull())
-            self.entries.add(missed.select(*CACHE_KEY, "stored.*"), label)
+        def handle(batch: Batch) -> None:
+            judge = partial(self._judge, batch, read_results())
+            run_together(self.spark, judge, partial(self.seen.remember, *batch))
 
         self.entries.start_from(versions)
         return each_batch(requests.select(*cache.LOOKUP_COLUMNS), self.output_dir, handle)
 
-    def _judge(self, batch: DataFrame, results: DataFrame) -> DataFrame:
-        requests, results = unseen(batch, self.verdicts, results)
-        requests = materialize(requests)
-        entries = cache.current_entries(self.entries.table.look_up(requests))
-        return outcomes.pass_through_cache(requests, results, entries).select(
-            "rid",
-            *CACHE_KEY,
-            "ts",
-            "verdict",
-            F.col("entry.rid").alias("entry_rid"),
-            F.when(F.col("verdict") != "hit", F.col("response")).alias("stored"),
-        )
+    def _judge(self, batch: Batch, results: DataFrame) -> None:
+        """The verdicts are written first, since the entries that they met then move on."""
+        if not self.verdicts.has(batch.label):
+            requests, near = self.seen.unseen(*batch)
+            requests = materialize(requests)
+            entries = self.entries.entries_for(requests)
+            verdicts = outcomes.pass_through_cache(requests, results.where(near), entries).select(
+                "rid",
+                *CACHE_KEY,
+                "ts",
+                "verdict",
+                F.col("entry.rid").alias("entry_rid"),
+                F.when(F.col("verdict") != "hit", F.col("response")).alias("stored"),
+            )
+            self.verdicts.append(verdicts, batch.label)
+        missed = self.verdicts.read_label(batch.label).where(F.col("stored").isNotNull())
+        self.entries.add(missed.select(*CACHE_KEY, "stored.*"), batch.label)

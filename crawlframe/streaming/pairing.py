@@ -13,7 +13,9 @@ from crawlframe.functions.times import micros_between
 from crawlframe.operators.reports.traffic import FETCH_TIMEOUT_S
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table
-from crawlframe.streaming.sinks import consume, each_batch
+from crawlframe.streaming.sinks import append_once, each_batch
+
+DEFAULT_LATENESS = "10 minutes"
 
 _CLOSING = "closing"
 
@@ -29,14 +31,14 @@ class ResponsePairing:
         self.timeout = timedelta(seconds=timeout_s)
 
     def follow(
-        self, requests: DataFrame, results: DataFrame, lateness: str = "10 minutes"
+        self, requests: DataFrame, results: DataFrame, lateness: str = DEFAULT_LATENESS
     ) -> DataStreamWriter:
         """A writer that appends a pair once both streams have moved past the request's timeout."""
         asked = requests.select("rid", "instance", "ts").withWatermark("ts", lateness)
         answers = results.withWatermark("response_ts", lateness)
         # The window adds nothing to the grouping, but tells Spark when a group is complete.
         pairs = self._pair(asked, answers, F.window("ts", "1 second"))
-        return each_batch(pairs, self.output_dir, self._append)
+        return each_batch(pairs, self.output_dir, lambda batch: append_once(self.pairs, batch))
 
     def close(self, requests: DataFrame, results: DataFrame) -> None:
         """After the streams have ended for good, settle the requests that they left open.
@@ -74,10 +76,3 @@ class ResponsePairing:
                 F.col("first.result_id").isNull().alias("timed_out"),
             )
         )
-
-    def _append(self, rows: DataFrame, label: str) -> None:
-        if self.pairs.has(label):
-            consume(rows)
-        else:
-            self.pairs.compact()
-            self.pairs.append(rows, label)

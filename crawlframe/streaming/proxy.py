@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +14,28 @@ from crawlframe.actions import run_together
 from crawlframe.functions.columns import or_else
 from crawlframe.keys import CACHE_KEY
 from crawlframe.operators.log.entries import log_entries
-from crawlframe.operators.proxy import cache, captures, counters, outcomes, sessions
+from crawlframe.operators.proxy import cache, captures, counters, outbound, outcomes, sessions
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Identities, Rule
+from crawlframe.sources.pruning import files_holding
 from crawlframe.sources.request_log import RequestLog
-from crawlframe.sources.scratch import materialize
+from crawlframe.sources.scratch import materialize, scratch_scope
+from crawlframe.sources.seen import SeenRids
 from crawlframe.sources.session_store import SessionStore
 from crawlframe.sources.tables import Table
 from crawlframe.streaming.cache import EntryStore
-from crawlframe.streaming.sinks import each_batch, unseen
+from crawlframe.streaming.sinks import Batch, each_batch
 
-# Gives the entries for some requests, and a table of versions that has their content.
-_Entries = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# Gives the cache entries for some requests.
+_Entries = Callable[[DataFrame], DataFrame]
 
 
 class ProxyJob:
     """Checks and identifies captures, answers each by stub, cache or fetch, and records all that.
 
-    The table `replies` is written first and is the record of which requests are done. The log,
-    cache, sessions and counters are derived from each of its commits under that commit's label. So
-    the job can stop anywhere and be given the same captures again without doing anything twice.
+    The table `replies` is written first. The seen rids, log, cache, sessions and counters are
+    derived from each of its commits, under that commit's label, before the next is made. So the job
+    can stop anywhere and be given the same captures again without doing anything twice.
     """
 
     def __init__(
@@ -52,46 +54,52 @@ class ProxyJob:
         self.replies = Table(spark, f"{output_dir}/replies")
         self.log = RequestLog(spark, f"{output_dir}/request_log")
         self.cache = Table(spark, f"{output_dir}/cache_versions")
-        self.entries = EntryStore(spark, f"{output_dir}/entries", *cache.CONTENT)
+        self.entries = EntryStore(spark, f"{output_dir}/entries")
+        self.seen = SeenRids(spark, f"{output_dir}/seen")
         self.sessions = SessionStore(spark, f"{output_dir}/sessions")
         self.session_requests = Table(spark, f"{output_dir}/session_requests")
         self.counters = Table(spark, f"{output_dir}/counters")
 
+    def start_from(self, store: SessionStore | None) -> None:
+        """Take over saved sessions, unless the job already has its own to go on with."""
+        if store is not None and not self.sessions.table.exists():
+            self.sessions.replace(store.sessions())
+
     def serve(self, captured: DataFrame, versions: DataFrame, results: DataFrame) -> None:
         """Handle captures in order of time, after all earlier calls.
 
         `versions` is the cache from before this job, and `results` is what the fetchers reported.
         """
 
-        def entries_for(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def entries_for(requests: DataFrame) -> DataFrame:
             own = self.cache.read() if self.cache.exists() else None
-            stored = versions if own is None else versions.unionByName(own)
-            return cache.entries_for(requests, versions, own), stored
+            return cache.entries_for(requests, versions, own)
 
-        self._serve(captured, entries_for, results)
+        with scratch_scope():
+            self._serve(captured, entries_for, versions, results)
 
     def follow(
         self, captured: DataFrame, versions: DataFrame, read_results: Callable[[], DataFrame]
     ) -> DataStreamWriter:
         """A writer that serves each batch of a stream. Fetch results are read anew per batch.
 
-        The cache is copied once into a store of current entries, in which a batch looks up its own.
+        The cache is reduced once to a table of current entries, of which a batch joins its own.
+        Bodies stay where they are, and are read only from the files that a batch's hits need.
         """
 
-        def entries_for(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-            labels = self.entries.table.changes.labels()
-            merged = max((int(label) for label in labels if label.isdigit()), default=0)
-            if fetched := [commit for commit in self.cache.commits() if commit.number > merged]:
-                self.entries.add(self.cache.read(fetched), str(fetched[-1].number))
-            found = materialize(self.entries.table.look_up(requests))
-            return cache.current_entries(found), found
-
-        def handle(batch: DataFrame, _: str) -> None:
-            self._serve(batch, entries_for, read_results())
+        def handle(batch: Batch) -> None:
+            self._serve(batch.rows, self.entries.entries_for, versions, read_results())
 
+        if self.cache.exists() and not self.entries.table.exists():
+            self.entries.add(self.cache.read())
         self.entries.start_from(versions)
         return each_batch(captured, self.output_dir, handle)
 
+    def sent(self) -> DataFrame:
+        """Every miss with the session, cookies, user agent and proxy that it went out with."""
+        carried = self.session_requests.read() if self.session_requests.exists() else None
+        return outbound.as_sent(self.replies.read(), carried, self.pools, self.settings.seed)
+
     def totals(self) -> DataFrame:
         """Per instance, the six counters and the `unanswered` and `rejected` requests."""
         rejected = self.quarantine.read().select("instance", F.lit(1).alias("rejected"))
@@ -101,7 +109,9 @@ class ProxyJob:
             *(or_else(F.sum(name), 0).alias(name) for name in names)
         )
 
-    def _serve(self, captured: DataFrame, entries_for: _Entries, results: DataFrame) -> None:
+    def _serve(
+        self, captured: DataFrame, entries_for: _Entries, versions: DataFrame, results: DataFrame
+    ) -> None:
         self._record_replies()
         checked = captures.check_captures(captured)
         rejected = captures.rejected_captures(checked)
@@ -109,20 +119,24 @@ class ProxyJob:
         run_together(
             self.spark,
             partial(self.quarantine.append_new, rejected, ["capture_id"]),
-            partial(self._reply, identified, entries_for, results),
+            partial(self._reply, identified, entries_for, versions, results),
         )
         self._record_replies()
-        self.quarantine.compact()
-        self.counters.compact()
 
-    def _reply(self, identified: DataFrame, entries_for: _Entries, results: DataFrame) -> None:
-        requests, results = unseen(identified, self.replies, results)
-        requests = materialize(requests)
-        entries, stored = entries_for(requests)
+    def _reply(
+        self, identified: DataFrame, entries_for: _Entries, versions: DataFrame, results: DataFrame
+    ) -> None:
+        done = max((commit.number for commit in self.replies.commits()), default=0)
+        requests, near = self.seen.unseen(identified, done + 1)
+        requests, results = materialize(requests), results.where(near)
+        entries = entries_for(requests)
         asking = (
             requests if self.settings.cache_enabled else requests.withColumn("max_age_s", F.lit(0))
         )
         decided = materialize(outcomes.serve_in_order(asking, self.rules, entries, results))
+        hit = decided.where("from_cache").select(F.col("source_rid").alias("rid"))
+        caches = [versions, self.cache.read()] if self.cache.exists() else [versions]
+        stored = reduce(DataFrame.unionByName, (files_holding(table, hit) for table in caches))
         answered = outcomes.attach_content(decided, self.rules, stored, results)
         replies = requests.join(answered.drop(*CACHE_KEY), "rid")
         self.replies.append(outcomes.as_replies(replies, self.settings))
@@ -132,16 +146,22 @@ class ProxyJob:
         for commit in self.replies.commits()[-1:]:
             if not self.counters.has(label := f"replies{commit.number}"):
                 replies = self.replies.read([commit])
-                steps = (self._store_fetched, self._log_with_sessions)
-                run_together(self.spark, *(partial(step, replies, label) for step in steps))
+                run_together(
+                    self.spark,
+                    partial(self._store_fetched, replies, label),
+                    partial(self._log_with_sessions, replies, label),
+                    partial(self.seen.remember, replies, commit.number),
+                )
                 caching = self.settings.cache_enabled
                 counted = counters.count_outcomes(replies, "instance", cache_enabled=caching)
                 self.counters.append(counted, label)
 
     def _store_fetched(self, replies: DataFrame, label: str) -> None:
         if self.settings.cache_enabled:
-            fetched = replies.where(F.col("outcome") == "fetched")
-            self.cache.append(cache.as_versions(fetched, "ts"), label)
+            fetched = cache.as_versions(replies.where(F.col("outcome") == "fetched"), "ts")
+            self.cache.append(fetched, label)
+            if self.entries.table.exists():
+                self.entries.add(fetched, label)
 
     def _log_with_sessions(self, replies: DataFrame, label: str) -> None:
         snapshots, writes = None, []

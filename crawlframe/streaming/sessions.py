@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlframe.actions import run_together
 from crawlframe.operators.proxy import cookies, sessions
 from crawlframe.sources.config import Identities
 from crawlframe.sources.scratch import materialize
+from crawlframe.sources.seen import SeenRids
 from crawlframe.sources.session_store import SessionStore
 from crawlframe.sources.tables import Table
-from crawlframe.streaming.sinks import each_batch, unseen
+from crawlframe.streaming.sinks import Batch, each_batch
 
 
 class LiveSessions:
@@ -25,25 +28,33 @@ class LiveSessions:
     def __init__(
         self, spark: SparkSession, output_dir: str, pools: Identities, seed: int = 0
     ) -> None:
-        self.output_dir, self.pools, self.seed = output_dir, pools, seed
+        self.spark, self.output_dir, self.pools, self.seed = spark, output_dir, pools, seed
         self.requests = Table(spark, f"{output_dir}/requests")
         self.store = SessionStore(spark, f"{output_dir}/sessions")
+        self.seen = SeenRids(spark, f"{output_dir}/seen")
 
     def follow(
         self, requests: DataFrame, read_results: Callable[[], DataFrame]
     ) -> DataStreamWriter:
         """A writer for the requests that have a session. Fetch results are read anew per batch."""
 
-        def handle(batch: DataFrame, label: str) -> None:
-            if not self.requests.has(label):
-                self.requests.compact()
-                self.requests.append(self._carry(batch, read_results()), label)
-            self.store.save(sessions.state_after(self.requests.read_label(label)), label)
+        def handle(batch: Batch) -> None:
+            if not self.requests.has(batch.label):
+                self.requests.append(self._carry(batch, read_results()), batch.label)
+            state = sessions.state_after(self.requests.read_label(batch.label))
+            save = partial(self.store.save, state, batch.label)
+            run_together(self.spark, save, partial(self.seen.remember, *batch))
 
         narrow = requests.where(cookies.has_session()).select(*sessions.EXCHANGE_COLUMNS)
         return each_batch(narrow, self.output_dir, handle)
 
-    def _carry(self, batch: DataFrame, results: DataFrame) -> DataFrame:
-        exchanges = materialize(cookies.with_set_cookies(*unseen(batch, self.requests, results)))
-        state = sessions.advance_state(exchanges, self.store.read(exchanges), self.pools, self.seed)
+    def _carry(self, batch: Batch, results: DataFrame) -> DataFrame:
+        def with_responses() -> DataFrame:
+            requests, near = self.seen.unseen(*batch)
+            return materialize(cookies.with_set_cookies(requests, results.where(near)))
+
+        exchanges, saved = run_together(
+            self.spark, with_responses, partial(self.store.read, batch.rows)
+        )
+        state = sessions.advance_state(exchanges, saved, self.pools, self.seed)
         return sessions.in_sessions(exchanges, state).drop("cookies")

@@ -4,67 +4,90 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crawlframe.operators.core.ranges import among_rids_of
 from crawlframe.operators.core.versions import newest
+from crawlframe.session import configured
+from crawlframe.settings import DEFAULT_STREAM, StreamSettings
 from crawlframe.sources.scratch import scratch_scope
-from crawlframe.sources.tables import COMMIT, Table, UpsertTable
+from crawlframe.sources.tables import COMMIT, Table
 
 DELETED = "deleted"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves what it changed, and not the files of the whole store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then needs one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": 3,
+}
+
+
+class Batch(NamedTuple):
+    """The `rows` of one batch. Run again after a failure, it has the same `number` and `label`."""
+
+    rows: DataFrame
+    number: int
+
+    @property
+    def label(self) -> str:
+        """The label under which its writes happen once."""
+        return f"batch{self.number}"
+
 
 def each_batch(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, output_dir: str, handle: Callable[[Batch], None]
 ) -> DataStreamWriter:
-    """A writer that calls `handle(rows, label)` per batch. The caller has to start it.
-
-    A batch that is run again after a failure has the same label, so labelled writes happen once.
-    """
+    """A writer that hands every batch to a function. The caller has to start it."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(rows, f"batch{number}")
+            handle(Batch(rows, number))
 
     writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
     return writer.foreachBatch(handle_batch)
 
 
-def consume(rows: DataFrame) -> None:
-    """Run a batch whose output is already written, so that it still saves its state."""
-    rows.write.format("noop").mode("append").save()
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings = DEFAULT_STREAM
+) -> StreamingQuery:
+    """Start or resume a job with the state store of the settings. The session stays as it is."""
+    partitions = settings.state_partitions or spark.sparkContext.defaultParallelism
+    store = _STATE_ON_DISK if settings.state_on_disk else {}
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions, **store}):
+        return writer.start()
 
 
-def unseen(batch: DataFrame, done: Table, results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch's requests that are not `done` yet, once each, and the fetch results near them."""
-    near, requests = among_rids_of(batch), batch.dropDuplicates(["rid"])
-    if done.exists():
-        requests = requests.join(done.read().where(near), "rid", "anti")
-    return requests, results.where(near)
+def append_once(table: Table, batch: Batch) -> None:
+    """Append a stateful job's batch. One already written is still run, to save its state."""
+    if table.has(batch.label):
+        batch.rows.write.format("noop").mode("append").save()
+    else:
+        table.append(batch.rows, batch.label)
 
 
 class LiveTable:
-    """A table that follows a streaming aggregate. A change that is `deleted` removes its key."""
+    """The changes of a streaming aggregate, of which each key's last one counts.
+
+    A change that is `deleted` removes its key.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, key: Sequence[str]) -> None:
-        self.output_dir = output_dir
-        latest = partial(newest, key=key, order=[COMMIT])
-        self.table = UpsertTable(spark, f"{output_dir}/table", latest)
+        self.output_dir, self.key = output_dir, key
+        self.changes = Table(spark, f"{output_dir}/table")
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
-        """A writer that upserts the rows which each batch changes."""
-        return each_batch(changes, self.output_dir, self._upsert).outputMode("update")
+        """A writer that appends the rows which each batch changes."""
+        writer = each_batch(changes, self.output_dir, partial(append_once, self.changes))
+        return writer.outputMode("update")
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        rows = self.table.read()
+        """The aggregate as of the last finished batch."""
+        rows = newest(self.changes.read_with_commit(), self.key, [COMMIT]).drop(COMMIT)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
-
-    def _upsert(self, rows: DataFrame, label: str) -> None:
-        if self.table.changes.has(label):
-            consume(rows)
-        else:
-            self.table.upsert(rows, label)

@@ -3,6 +3,7 @@
 All hosts, agents, cookies and proxy credentials here are made up for the tests.
 """
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -154,6 +155,45 @@ def stated_rows(data_dir, name):
     return run_sql(data_dir, result_sql(name)).to_pylist()
 
 
+def apply_set_cookies(jar, host, headers):
+    for header in headers or []:
+        pair, *attributes = (header["value"] or "").split(";")
+        name, equals, value = (part.strip(" ") for part in pair.partition("="))
+        if (header["name"] or "").lower() == "set-cookie" and name and equals:
+            jar[host, name] = value
+            if any(re.fullmatch(r"(?i) *max-age *= *(-\d+|0+) *", text) for text in attributes):
+                del jar[host, name]
+
+
+def plan_nodes(node):
+    """All nodes of a physical plan, through its adaptive stages."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        children = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        children = [node.plan()]
+    else:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+    for child in children:
+        yield from plan_nodes(child)
+
+
+def scans(rows):
+    """Run a DataFrame, and give what the plan says of each file scan and how much that read."""
+    rows.collect()
+    nodes = plan_nodes(rows._jdf.queryExecution().executedPlan())
+    return [
+        {name: scan.metadata().apply(name) for name in ("ReadSchema", "PartitionFilters")}
+        | {
+            name: scan.metrics().apply(name).value()
+            for name in ("numFiles", "numPartitions")
+            if scan.metrics().contains(name)
+        }
+        for scan in nodes
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+    ]
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

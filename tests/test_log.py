@@ -151,15 +151,16 @@ def test_triage_can_narrow_success_to_2xx(spark, tmp_path):
 
 
 def test_merging_responses_survives_a_stop_and_happens_once(spark, tmp_path, monkeypatch):
+    logged = [attempt("done"), *(attempt(rid, status_code=None) for rid in ("open", "lost"))]
+    before = write_tables(tmp_path / "before", request_log=logged)
+    jobs.log_attach_responses(spark, before, f"{tmp_path}/out")
     data = write_tables(
         tmp_path / "in",
-        request_log=[
-            attempt("done"), *(attempt(rid, status_code=None) for rid in ("open", "lost"))
-        ],
+        request_log=logged,
         fetch_results=[result("open", 1, "a=1", status_code=201), result("done", status_code=500)],
     )
     log = RequestLog(spark, f"{tmp_path}/out/request_log")
-    with stopping(monkeypatch, "request_log_completions"):
+    with stopping(monkeypatch, "request_log"):
         jobs.log_attach_responses(spark, data, f"{tmp_path}/out")
     assert by_key(log.read(), value="status_code") == {"done": 200, "open": None, "lost": None}
 
@@ -170,6 +171,8 @@ def test_merging_responses_survives_a_stop_and_happens_once(spark, tmp_path, mon
     assert merged["open"]["response_body"] == b"fetched for open"
     jobs.log_attach_responses(spark, data, f"{tmp_path}/out")
     assert log.rows.commits() == commits
+    jobs.log_attach_responses(spark, data, f"{tmp_path}/at-once")
+    assert by_key(RequestLog(spark, f"{tmp_path}/at-once/request_log").read()) == merged
 
 
 def test_retention_loses_and_doubles_no_counts(spark, tmp_path, monkeypatch):

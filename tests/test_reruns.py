@@ -1,8 +1,10 @@
 """Running a job again into the same folder, after its input has grown or its output was tidied."""
 
+import os
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crawlframe.cli import all_jobs
@@ -17,11 +19,13 @@ from tests.support import (
     attempt,
     by_key,
     capture,
+    frame,
     records,
     request,
     result,
     stated_rows,
     stopping,
+    version,
     write_tables,
 )
 
@@ -89,27 +93,51 @@ def test_a_pairing_that_has_ended_refuses_other_input(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "tables"),
-    [("stream_counter_totals", ["table"]), ("stream_cache", ["entries", "verdicts"])],
+    ("name", "state"), [("stream_counter_totals", "table"), ("stream_cache", "entries")]
 )
-def test_many_batches_pass_through_compaction_tidying_and_a_restart(
-    spark, tmp_path, monkeypatch, name, tables
-):
-    data, out, stream = crawl_so_far(tmp_path, 80), f"{tmp_path}/out", StreamSettings(
-        min_batches=20
-    )
-    with stopping(monkeypatch, tables[0], on_write=19, finished=True):
+def test_many_batches_pass_through_tidying_and_a_restart(spark, tmp_path, monkeypatch, name, state):
+    data, out = crawl_so_far(tmp_path, 80), f"{tmp_path}/out"
+    stream = StreamSettings(min_batches=20)
+    with stopping(monkeypatch, state, on_write=19, finished=True):
         all_jobs()[name](spark, data, out, stream=stream)
-    for table in tables:
-        obsolete = Table(spark, f"{out}/{table}").obsolete_folders()
-        assert obsolete
-        for folder in obsolete:
-            shutil.rmtree(folder)
+    obsolete = Table(spark, f"{out}/{state}").obsolete_folders()
+    assert len(obsolete) == 18
+    for folder in obsolete:
+        shutil.rmtree(folder)
     found = all_jobs()[name](spark, data, out, stream=stream)
     assert as_bag(records(found)) == as_bag(stated_rows(data, name))
 
 
-@pytest.mark.parametrize("values", [{"batch_bytes": 0}, {"state_on_disk": 1}, {"batches": 2}])
+@pytest.mark.parametrize("files", [1, 3])
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_cache_upsert", "cache_versions", version),
+        ("stream_counter_deltas", "request_log", attempt),
+    ],
+)
+def test_files_rewritten_in_place_or_added_with_an_old_time_are_taken_in(
+    spark, tmp_path, files, name, table, row
+):
+    (folder := tmp_path / f"{table}.parquet").mkdir()
+
+    def ship(number, *steps):
+        rows = [row(f"r{step}", 10 * step, gid=f"g{step}") for step in steps]
+        pq.write_table(frame(spark, table, rows).toArrow(), folder / f"{number}.parquet")
+
+    for number in range(files):
+        ship(number, number)
+    assert all_jobs()[name](spark, str(tmp_path), f"{tmp_path}/out").count() == files
+    ship(0, 0, 7)
+    ship(8, 8)
+    os.utime(folder / "8.parquet", (1e9, 1e9))
+    found = records(all_jobs()[name](spark, str(tmp_path), f"{tmp_path}/out"))
+    assert [row.get("requests", 1) for row in found] == [1] * (files + 2)
+
+
+@pytest.mark.parametrize(
+    "values", [{"batch_bytes": 0}, {"state_on_disk": 1}, {"batches": 2}, {"lateness": "soon"}]
+)
 def test_invalid_stream_settings_are_refused(values):
     with pytest.raises(ConfigError):
         StreamSettings.of(values)

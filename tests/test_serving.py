@@ -1,7 +1,6 @@
 """The whole proxy job, and restarts of a stopped crawl."""
 
 import json
-import re
 from collections import defaultdict
 from functools import partial
 
@@ -20,6 +19,7 @@ from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.tables import Table
 from crawlframe.streaming.proxy import ProxyJob
 from tests.support import (
+    apply_set_cookies,
     at,
     attempt,
     by_key,
@@ -298,16 +298,6 @@ def test_inspecting_the_written_log_shows_pages_and_whole_sessions(spark, messy_
             assert {tuple(found[rid].values())[5:8] for rid in page} == {(number, *cursors)}
 
 
-def apply_set_cookies(jar, host, headers):
-    for header in headers or []:
-        pair, *attributes = (header["value"] or "").split(";")
-        name, equals, value = (part.strip(" ") for part in pair.partition("="))
-        if (header["name"] or "").lower() == "set-cookie" and name and equals:
-            jar[host, name] = value
-            if any(re.fullmatch(r"(?i) *max-age *= *(-\d+|0+) *", text) for text in attributes):
-                del jar[host, name]
-
-
 def test_user_agents_can_come_from_a_file_that_must_be_readable(spark, small_crawl, tmp_path):
     (tmp_path / "agents.json").write_text('{"desktop": ["own/1"], "mobile": ["own/2"]}')
     jobs.serve_requests(spark, small_crawl, str(tmp_path), agent_file=f"{tmp_path}/agents.json")

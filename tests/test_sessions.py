@@ -1,6 +1,7 @@
 """Proxies, user agents and cookies. All credentials and cookies are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -12,9 +13,11 @@ from crawlframe.operators.proxy.cookies import attach_cookies
 from crawlframe.plans.sessions import jobs
 from crawlframe.settings import ConfigError
 from crawlframe.sources.inputs import read_tables
-from crawlframe.sources.tables import Table
+from crawlframe.sources.session_store import SessionStore
+from tests.plain_browser import replay
 from tests.support import (
     CONFIG_LINES,
+    as_bag,
     by_key,
     frame,
     records,
@@ -106,7 +109,7 @@ def test_only_a_needed_pool_of_agents_must_have_entries(spark, tmp_path):
 
 def test_only_the_written_sessions_have_proxy_credentials(spark, data_dir, tmp_path):
     assert "@" not in str(records(jobs.session_restore(spark, data_dir, str(tmp_path))))
-    written = Table(spark, f"{tmp_path}/restored_sessions").read()
+    written = SessionStore(spark, f"{tmp_path}/restored_sessions").sessions()
     assert not written.where(F.col("proxy_url").contains("@")).isEmpty()
 
 
@@ -140,11 +143,11 @@ def test_browser_rules_scope_cookies_by_domain_path_time_and_scheme(spark):
     ]
     visits = [
         (0, "https://www.shop.co.uk/cart/add", ""),
-        (1, "https://www.shop.co.uk/cart?x", "own=1; brief=6; dated=7; safe=5; wide=2"),
-        (2, "http://www.shop.co.uk/cartoon", "brief=6; dated=7; wide=2"),
+        (1, "https://www.shop.co.uk/cart?x", "own=1; wide=2; safe=5; brief=6; dated=7"),
+        (2, "http://www.shop.co.uk/cartoon", "wide=2; brief=6; dated=7"),
         (3, "https://img.www.shop.co.uk/cart/", "wide=2"),
         (4, "https://other.co.uk/", ""),
-        (60, "http://www.shop.co.uk/", "dated=7; wide=2"),
+        (60, "http://www.shop.co.uk/", "wide=2; dated=7"),
         (80, "http://shop.co.uk/", "wide=2"),
         (90, "http://www.shop.co.uk/cart/x", "own=1"),
     ]
@@ -201,17 +204,40 @@ def test_proxy_credentials_never_show_in_a_plan(spark, tmp_path, capsys):
     assert "made-up" not in capsys.readouterr().out
 
 
-def test_a_browser_sends_only_cookies_that_the_session_received_earlier(spark, any_dir):
-    requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
-    received = {}
-    for write in sorted(stated_rows(any_dir, "cookie_writes"), key=lambda w: (w["ts"], w["rid"])):
-        cookie = (write["instance"], write["session_id"], f"{write['name']}={write['value']}")
-        received.setdefault(cookie, (write["ts"], write["rid"]))
-    attached = by_key(jobs.cookie_jar_full(spark, any_dir))
-    assert set(attached) == {
-        r for r, row in requests.items() if row["session_id"] and row["sticky_cookies"]
-    }
-    assert any(row["cookie"] for row in attached.values())
-    for rid, row in attached.items():
-        for cookie in filter(None, row["cookie"].split("; ")):
-            assert received[row["instance"], row["session_id"], cookie] < (requests[rid]["ts"], rid)
+def assert_as_a_plain_browser(spark, data_dir):
+    sources = {"queued": "fetch_results", "browser": "browser_results"}
+    expected = [
+        (source, rid, *sent)
+        for source, results in sources.items()
+        for rid, sent in replay(
+            *(stored_rows(data_dir, n) for n in (f"{source}_requests", results, "public_suffixes"))
+        ).items()
+    ]
+    assert any(count > 1 for *_, count in expected)
+    assert as_bag(records(jobs.cookie_jar_full(spark, data_dir))) == as_bag(expected)
+
+
+def test_full_cookie_rules_equal_a_plain_browser(spark, any_dir):
+    assert_as_a_plain_browser(spark, any_dir)
+
+
+def test_odd_attributes_equal_a_plain_browser_in_a_split_session(spark, tmp_path, small_slices):
+    chance = random.Random(8)
+    hosts = ["a.x.city.zone", "b.y.city.zone", "x.city.zone", "m.city.zone", "zone", "10.0.0.1"]
+    dates = ["Mon, 01 Apr 2024 00:02:30 GMT", "1-apr-24 0:1:0x", "Apr  1 00:03:00 2024", "soon"]
+    dates += ["31 Apr 2024 0:0:0", "1 Jan 1600 0:0:0", "1 Apr 2024 0:0:60", "2024 April 1st 0:2:0"]
+    attributes = [f"Domain={d}" for d in [*hosts, ".CITY.zone", "city.zone", "", ".", "0.0.1"]]
+    attributes += [f"expires={date}" for date in dates]
+    attributes += [f"Max-Age = {age}" for age in (0, -1, 5, 40, "9" * 30, "-", "+5", "")]
+    attributes += "Path=/ Path=/ path=/a PATH=/a/ Path=a Path Secure secure=no".split()
+    requests, results = [], []
+    for number in range(500):
+        host, path = chance.choice(hosts), chance.choice(["", "/", "/a", "/a/b?c/d", "/ab"])
+        url = f"{chance.choice(['http', 'https'])}://{host}{path}"
+        requests.append(request(f"r{number:03}", number // 2, session_id="s", host=host, url=url))
+        pairs = chance.choices([f"a={number}", f"\tb = {number}=x ", "c=", "bare", "=x"], k=2)
+        texts = [";".join([p, *chance.choices(attributes, k=chance.randrange(5))]) for p in pairs]
+        results.append(result(f"r{number:03}", 999, *texts))
+    suffixes = [{"line_id": n, "entry": e} for n, e in enumerate(["*.city.zone", "!m.city.zone"])]
+    tables = {"browser_requests": requests, "browser_results": results, "public_suffixes": suffixes}
+    assert_as_a_plain_browser(spark, write_tables(tmp_path / "in", **tables))

@@ -1,24 +1,30 @@
 """Streaming jobs across failures, restarts and late rows."""
 
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
-from crawlframe.operators.proxy.counters import COUNTERS
+from crawlframe.operators.proxy.counters import COUNTERS, current_snapshots, parse_snapshots
 from crawlframe.plans.live import jobs
 from crawlframe.session import configured
 from crawlframe.settings import StreamSettings
 from crawlframe.sources.config import load_identities
+from crawlframe.sources.folders import Folder
 from crawlframe.sources.inputs import read_files, stream_files
+from crawlframe.sources.state import BUCKET_BYTES_SETTING
 from crawlframe.streaming import aggregates
 from crawlframe.streaming.backfill import Backfill
 from crawlframe.streaming.cache import LiveCache
 from crawlframe.streaming.pairing import ResponsePairing
 from crawlframe.streaming.sessions import LiveSessions
-from crawlframe.streaming.sinks import LiveTable
+from crawlframe.streaming.sinks import LiveTable, each_batch, start
+from crawlframe.streaming.totals import LiveTotals
 from tests.support import (
     CONFIG_LINES,
+    Stopped,
     as_bag,
     at,
     attempt,
@@ -37,7 +43,9 @@ from tests.support import (
 
 def drain(writer):
     """Start or resume a job, let it handle everything that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 class Inbox:
@@ -65,24 +73,101 @@ def few_state_partitions(spark):
 
 @pytest.mark.parametrize("finished", [False, True], ids=["failed flush", "repeated flush"])
 def test_totals_lose_and_double_nothing(spark, tmp_path, monkeypatch, finished):
-    log, totals = Inbox(spark, tmp_path, "request_log"), LiveTable(
-        spark, str(tmp_path), ["instance"]
-    )
-    start = [
+    log, totals = Inbox(spark, tmp_path, "request_log"), LiveTotals(spark, str(tmp_path))
+    snapshots = [
         {"instance": name, "updated_at": at(0)} | dict.fromkeys(COUNTERS, 10)
         for name in ("main", "b")
     ]
     schema = "instance string, updated_at timestamp, " + ", ".join(f"{c} bigint" for c in COUNTERS)
-    with configured(spark, {SLICE_ROWS_SETTING: 1}):
-        writer = totals.follow(aggregates.counter_totals(log.stream(), frame(spark, schema, start)))
+    writer = totals.follow(log.stream(), frame(spark, schema, snapshots))
     log.deliver(attempt("included", 0), attempt("a", 9))
     with stopping(monkeypatch, "table", finished=finished):
         drain(writer)
     log.deliver(attempt("a", 9), attempt("b", 1, cache_hit=True, status_code=500))
-    drain(writer)
-    assert [tuple(row.values()) for row in records(totals.read())] == [
-        ("main", 12, 11, 11, 10, 11, 11)
-    ]
+    with configured(spark, {SLICE_ROWS_SETTING: 1}):
+        drain(writer)
+    assert as_bag(records(totals.read())) == as_bag(
+        [("main", 12, 11, 11, 10, 11, 11), ("b", *[10] * 6)]
+    )
+
+
+def test_totals_keep_no_state_per_row_and_count_a_very_late_repeat_once(spark, tmp_path):
+    log, totals = Inbox(spark, tmp_path, "request_log"), LiveTotals(spark, str(tmp_path))
+    nothing = current_snapshots(parse_snapshots(frame(spark, "instance_feed", [])))
+    writer = totals.follow(log.stream(), nothing)
+    for days in ([0, 1], [400], [0, 2, 2]):
+        log.deliver(*(attempt(f"r{day}", day * 86_400) for day in days))
+        assert not drain(writer).lastProgress.stateOperators
+    assert by_key(totals.table.read(), "instance", "requests") == {"main": 4}
+    fresh = totals.seen.unseen(frame(spark, "request_log", [attempt("r1", 86_400)]), 9).rows
+    assert fresh.isEmpty() and ["dt=2024-04-02" in file for file in fresh.inputFiles()] == [True]
+
+
+@pytest.mark.parametrize(("lateness", "kept"), [(None, 102), ("1 hour", 2)])
+def test_a_lateness_frees_the_state_of_old_rows(spark, tmp_path, lateness, kept):
+    log = Inbox(spark, tmp_path, "request_log")
+    deltas = LiveTable(spark, str(tmp_path), ["instance", "window_end"])
+    writer = deltas.follow(aggregates.counter_deltas(log.stream(), lateness=lateness))
+    log.deliver(*(attempt(f"r{n}", 5 * n) for n in range(50)), attempt("tomorrow", 86_400))
+    (query := start(spark, writer.trigger(availableNow=True))).awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == kept
+    assert deltas.read().count() == 51
+
+
+def test_a_backfill_with_a_lateness_loses_no_stored_row(spark, tmp_path):
+    rows = [attempt(f"r{n}", n * 37 % 60 * 3_600) for n in range(60)]
+    data = write_tables(tmp_path / "in", request_log=rows * 2)
+    deltas = jobs.stream_counter_deltas(spark, data, stream=StreamSettings(lateness="1 minute"))
+    assert as_bag(records(deltas)) == as_bag(stated_rows(data, "stream_counter_deltas"))
+
+
+def test_ordered_batches_cost_the_same_reads_however_many_they_are(spark, tmp_path):
+    rows = [request(f"r{n:03}", n * 37 % 100) for n in range(300)]
+    data, reads = write_tables(tmp_path / "in", queued_requests=rows), {}
+    for count in (3, 30):
+        scanned, batches, out = spark.sparkContext.accumulator(0), [], f"{tmp_path}/{count}"
+
+        def counting(times):
+            scanned.add(len(times))
+            return times
+
+        def job(requests):
+            return each_batch(requests, out, lambda batch: batches.append(records(batch.rows)))
+
+        times = {"queued_requests": F.arrow_udf(counting, "timestamp")("ts")}
+        Backfill(spark, data, out, StreamSettings(min_batches=count)).in_order(times, job)
+        ordered = [sorted((row["ts"], row["rid"]) for row in batch) for batch in batches]
+        assert len(batches) == count
+        assert sum(ordered, []) == sorted((row["ts"], row["rid"]) for row in rows)
+        reads[count] = scanned.value
+    assert reads == {3: 600, 30: 600}
+
+
+def test_a_delivery_that_stopped_half_way_is_finished_in_order(spark, tmp_path, monkeypatch):
+    rows = [request(f"r{n}", n, max_age_s=2) for n in range(9)]
+    results = [result(row["rid"]) for row in rows]
+    data = write_tables(tmp_path / "in", queued_requests=rows * 2, fetch_results=results)
+    publish = Folder.publish
+
+    def half_way(inbox, name):
+        publish(inbox, name)
+        for file in inbox.data_files()[1:]:
+            Path(inbox.path, file).unlink()
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "publish", half_way)
+        jobs.stream_cache(spark, data, f"{tmp_path}/out")
+    verdicts = jobs.stream_cache(spark, data, f"{tmp_path}/out")
+    assert as_bag(records(verdicts)) == as_bag(stated_rows(data, "stream_cache"))
+
+
+@pytest.mark.parametrize("name", ["stream_cache", "stream_cache_upsert"])
+def test_state_in_many_buckets_gives_the_stated_result(spark, messy_dir, tmp_path, name):
+    with configured(spark, {BUCKET_BYTES_SETTING: 60_000}):
+        found = records(getattr(jobs, name)(spark, messy_dir, str(tmp_path)))
+    assert as_bag(found) == as_bag(stated_rows(messy_dir, name))
+    assert list(tmp_path.glob("entries/*/bucket=3"))
 
 
 def test_late_rows_overturn_an_alert(spark, tmp_path):
@@ -110,12 +195,13 @@ def test_a_backfill_can_be_stopped_and_run_again(spark, tmp_path, monkeypatch):
 def test_a_backfill_can_keep_its_state_on_disk(spark, tmp_path):
     data = write_tables(tmp_path / "in", request_log=[attempt(f"r{n}", n) for n in range(60)] * 2)
     deltas = LiveTable(spark, str(tmp_path), ["instance", "window_end"])
-    settings = StreamSettings(state_partitions=2, state_on_disk=True)
+    settings = StreamSettings(state_partitions=2)
     Backfill(spark, data, str(tmp_path), settings).in_any_order(
         "request_log", lambda log: deltas.follow(aggregates.counter_deltas(log))
     )
     assert as_bag(records(deltas.read())) == as_bag(stated_rows(data, "stream_counter_deltas"))
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/2").read_text()
+    assert list(tmp_path.glob("checkpoint/state/*/*/3*.changelog"))
 
 
 def test_pairs_are_appended_once_their_timeout_has_passed(spark, tmp_path, monkeypatch):
@@ -183,7 +269,8 @@ def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, mo
 
 
 def test_streamed_sessions_equal_the_batch_result(spark, any_dir):
-    streamed = records(jobs.stream_sessions(spark, any_dir))
+    with configured(spark, {BUCKET_BYTES_SETTING: 10_000}):
+        streamed = records(jobs.stream_sessions(spark, any_dir))
     requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
     listed = stated_rows(any_dir, "list_entries")
     pool, kept = {

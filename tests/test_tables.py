@@ -1,18 +1,15 @@
 """Written tables survive stops and reruns."""
 
-import re
-from functools import partial
+import shutil
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
 
-from crawlframe.operators.core.versions import newest
-from crawlframe.session import configured
 from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.scratch import materialize, materialize_together, scratch_scope
-from crawlframe.sources.tables import Table, UpsertTable
-from tests.support import attempt, by_key, frame, records, stopping
+from crawlframe.sources.tables import Table
+from tests.support import as_bag, attempt, by_key, frame, records, stopping
 
 DAY = 86_400
 
@@ -48,13 +45,21 @@ def test_labels_and_keys_keep_rows_from_being_added_twice(spark, tmp_path, pairs
     assert content(table) == {"a": 1, "b": 2}
 
 
-def test_upserts_survive_compaction(spark, tmp_path, pairs):
-    highest = partial(newest, key=["key"], order=["value"])
-    table = UpsertTable(spark, f"{tmp_path}/values", highest, compact_after=2)
-    for rows in (pairs(a=5), pairs(a=1, b=1), pairs(b=2), pairs(c=3)):
-        table.upsert(rows)
-    assert content(table) == {"a": 5, "b": 2, "c": 3}
-    assert len(table.changes.commits()) == 2
+def test_overwriting_partitions_leaves_the_others_and_any_later_rows(
+    spark, tmp_path, monkeypatch, pairs
+):
+    table = Table(spark, f"{tmp_path}/values", partition_by=["key"])
+    table.append(pairs(a=1, b=1, c=1))
+    with stopping(monkeypatch, "values"):
+        table.replace_partitions(pairs(c=9))
+    for rows in (pairs(a=2), pairs(a=3, b=3), pairs()):
+        table.replace_partitions(rows)
+    table.append(pairs(a=4))
+    assert len(table.obsolete_folders()) == 4
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder)
+    found = records(Table(spark, f"{tmp_path}/values").read().select("key", "value"))
+    assert as_bag(found) == as_bag([("a", 3), ("a", 4), ("b", 3), ("c", 1)])
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark, pairs):
@@ -93,27 +98,3 @@ def test_rows_that_come_late_for_an_expired_day_are_counted_once(spark, tmp_path
     assert set(by_key(log.read())) == {"new"}
     assert sum(row["attempts"] for row in records(log.expired_counts.read())) == 2
     assert ["dt=2024-04-01" in row["path"] for row in records(log.expired_files())] == [True, True]
-
-
-def test_compaction_leaves_a_large_old_commit_alone_and_remembers_labels(spark, tmp_path, pairs):
-    table = Table(spark, f"{tmp_path}/values")
-    table.append(spark.range(50_000).selectExpr("md5(string(id)) AS key", "0 AS value"), "start")
-    (large,) = table.commits()
-    for number in range(6):
-        table.compact(after=3)
-        table.append(pairs(a=number), f"batch{number}")
-    assert table.commits()[0] == large and len(table.commits()) == 3
-    assert table.labels() == ["start", "batch4", "batch5"]
-    assert table.read().count() == 50_006
-
-
-def test_a_lookup_pushes_the_hashes_of_its_keys_down(spark, tmp_path, pairs, capsys):
-    highest = partial(newest, key=["key"], order=["value"])
-    table = UpsertTable(spark, f"{tmp_path}/values", highest, looked_up_by=["key"])
-    table.upsert(pairs(a=1, b=2, c=3))
-    table.upsert(pairs(a=4))
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        found = table.look_up(pairs(a=0, absent=0))
-        found.explain()
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(key_hash", capsys.readouterr().out)
-    assert by_key(found, "key", "value") == {"a": 4}
