@@ -6,6 +6,8 @@ so these helpers split URLs by the permissive grammar of RFC 3986, appendix B.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +91,27 @@ def _without_dot_segments(url: Column) -> Column:
     segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), step)
     return F.when(url.contains("/."), F.concat(root, F.array_join(kept, "/"), query)).otherwise(url)
+
+
+def resolved_link(base: str, href: str) -> str | None:
+    """For a parse callback: `resolve` for one link, or None if it leads to no other web page."""
+    base, href = base.partition("#")[0], href.strip(" \t\n\f\r")
+    reference, (root, path, _) = href.partition("#")[0], re.match(_ROOT_PATH_QUERY, base).groups()
+    if reference[:1] in ("", "?"):
+        url = root + path + reference if reference else base
+    else:
+        if re.match(_SCHEME, reference):
+            inherited = ""
+        elif reference.startswith("/"):
+            inherited = root.partition("//")[0] if reference.startswith("//") else root
+        else:
+            inherited = root + path.rpartition("/")[0] + "/"
+        root, path, query = re.match(_ROOT_PATH_QUERY, inherited + reference).groups()
+        kept = []
+        for segment in (path + "/" * path.endswith(("/.", "/.."))).split("/"):
+            if segment == "..":
+                del kept[max(len(kept) - 1, 1) :]
+            elif segment != ".":
+                kept.append(segment)
+        url = root + "/".join(kept) + query
+    return url if re.match("(?ai)https?://", url) and not href.startswith("#") else None

@@ -131,36 +131,58 @@ class Page(NamedTuple):
         """The elements of the page that match a selector."""
         return Selector(selector).select(self.document)
 
+    def links(self) -> list[tuple[str, str]]:
+        """The href and the absolute URL of each link that leads somewhere on the web."""
+        hrefs = (element.attribute("href") for element in self.document.descendants("a"))
+        found = ((href, urls.resolved_link(self.url, href)) for href in hrefs if href is not None)
+        return [(href, url) for href, url in found if url]
+
 
 class Follow(NamedTuple):
-    """A parse callback's request to fetch another page. `href` may be relative."""
+    """A parse callback's request to fetch another page. `href` may be relative.
 
-    href: str
+    In a spider it names the `callback` for that page and the `data` that travels on to its records.
+    Both are by default those of the request at hand.
+    """
 
+    href: str | None
+    callback: str | None = None
+    data: str | None = None
 
-def run_callback(
-    pages: DataFrame, callback: Callable[[Page], Iterable[Mapping | Follow]], record_schema: str
-) -> DataFrame:
-    """Run a scraper's own callback, which yields records and `Follow` requests, over pages.
 
-    Each result row has a `kind` and with it a `record`, a `follow_url` or an `error`. A callback
-    that fails on a page gives only the error for it, so one odd page cannot stop a long run.
-    """
+def callback_reader(
+    callback: Callable[[Page], Iterable[Mapping | Follow]], record_schema: str
+) -> Callable[[str, Element], list[Mapping]]:
+    """A `read` for `map_pages` that gives a row for all that a callback yields, or one error."""
     record_type = to_arrow_type(StructType.fromDDL(record_schema))
 
     def as_row(result: Mapping | Follow) -> Mapping:
         if isinstance(result, Mapping):
             return {"kind": "record", "record": result}
-        return {"kind": "follow", "href": result.href and str(result.href)}
+        given = {"href": result.href, "follow_with": result.callback, "data": result.data}
+        return {"kind": "follow"} | {k: str(text) for k, text in given.items() if text is not None}
 
     def read(url: str, document: Element) -> list[Mapping]:
         try:
             rows = [as_row(result) for result in callback(Page(url, document)) or ()]
-            pa.array([row.get("record") for row in rows], record_type)
+            if records := [row["record"] for row in rows if "record" in row]:
+                pa.array(records, record_type)
         except Exception as error:
             return [{"kind": "error", "error": f"{type(error).__name__}: {error}"}]
         return rows
 
+    return read
+
+
+def run_callback(
+    pages: DataFrame, callback: Callable[[Page], Iterable[Mapping | Follow]], record_schema: str
+) -> DataFrame:
+    """Run a scraper's own callback, which yields records and `Follow` requests, over pages.
+
+    Each result row has a `kind` and with it a `record`, a `follow_url` or an `error`. A callback
+    that fails on a page gives only the error for it, so one odd page cannot stop a long run.
+    """
     schema = f"kind string, record struct<{record_schema}>, href string, error string"
-    rows = map_pages(pages, read, schema).withColumn("follow_url", link_target("url", "href"))
+    rows = map_pages(pages, callback_reader(callback, record_schema), schema)
+    rows = rows.withColumn("follow_url", link_target("url", "href"))
     return rows.where((F.col("kind") != "follow") | F.col("follow_url").isNotNull()).drop("href")

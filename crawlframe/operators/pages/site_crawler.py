@@ -26,8 +26,8 @@ from crawlframe.operators.pages.parsing import current_pages
 from crawlframe.sources.folders import input_version
 from crawlframe.sources.tables import Table
 
-_KEY = ["crawl_id", "url"]
-_REACHED = "crawl_id long, url string, depth int, via long"
+_KEY = ["crawl_id", "callback", "url"]
+_REACHED = "crawl_id long, callback string, url string, depth int, data string, via long"
 
 
 def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Table) -> DataFrame:
@@ -39,7 +39,25 @@ def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Tab
     version = input_version(starts, pages)
     if not links.has(version):
         links.replace(link_edges(pages, follow_redirects=True), version)
-    edges = links.read().withColumnRenamed("src_url", "url")
+    edges = links.read().selectExpr(
+        "'' AS callback", "src_url AS url", "'' AS dst_callback", "dst_url", "'' AS data"
+    )
+    visited = follow_links(starts, "", edges, progress, version)
+    joined = Lookup(progress.read(), ["url"]).join(
+        visited, current_pages(pages), "left", "crawl_id"
+    )
+    return joined.select("crawl_id", "url", "depth", "status_code")
+
+
+def follow_links(
+    starts: DataFrame, first_callback: str, edges: DataFrame, progress: Table, version: str
+) -> DataFrame:
+    """Each crawl's allowed (callback, url) requests, with their least `depth` and lowest `data`.
+
+    An edge leads from a (callback, url) to a (dst_callback, dst_url) with its own `data`, or if
+    that is null, with the data that its source got. Seeds start with ''. The `progress` of an
+    earlier run counts if it was made under the same `version`.
+    """
     slices = Timeline(edges.withColumn("host", host_of("url")), ["host"], ["url"]).slice_number
 
     def with_block(rows: DataFrame) -> DataFrame:
@@ -48,7 +66,8 @@ def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Tab
 
     if not progress.has(version):
         seeds = starts.where(_is_allowed("start_url")).withColumnRenamed("start_url", "url")
-        progress.replace(seeds.selectExpr(*_KEY, "0 AS depth", "true AS open"), version)
+        seeds = seeds.withColumns({"callback": F.lit(first_callback), "data": F.lit("")})
+        progress.replace(seeds.selectExpr(*_KEY, "0 AS depth", "data", "true AS open"), version)
     edges = with_block(edges)
     by_block = Lookup(edges, ["block"])
 
@@ -61,15 +80,11 @@ def crawl_sites(starts: DataFrame, pages: DataFrame, links: Table, progress: Tab
         walks = parts.unionByName(known, True).groupBy(entered.columns)
         reached = with_block(walks.applyInArrow(_walk, _REACHED))
         # What the crawl already knew wins a tie, and so does a visit whose links are followed.
-        found = reached.selectExpr(*_KEY, "depth", "block != via AS open", "true AS new")
+        found = reached.selectExpr(*_KEY, "depth", "data", "block != via AS open", "true AS new")
         both = found.unionByName(progress.read().withColumn("new", F.lit(False)))
-        progress.append(oldest(both, _KEY, ["depth", "new", "open"]).where("new").drop("new"))
-
-    visited = progress.read().groupBy(_KEY).agg(F.min("depth").alias("depth"))
-    joined = Lookup(progress.read(), ["url"]).join(
-        visited, current_pages(pages), "left", "crawl_id"
-    )
-    return joined.select(*_KEY, "depth", "status_code")
+        best = oldest(both, _KEY, ["depth", "data", "new", "open"])
+        progress.append(best.where("new").drop("new"))
+    return oldest(progress.read().drop("open"), _KEY, ["depth", "data"])
 
 
 def _is_allowed(url: str) -> Column:
@@ -78,27 +93,31 @@ def _is_allowed(url: str) -> Column:
 
 
 def _walk(rows: pa.Table) -> pa.Table:
-    """From one crawl's open URLs in one block, the URLs to which its links are a shorter way."""
-    leads_to, depths, waiting, improved = defaultdict(list), {}, [], {}
-    columns = (rows[name].to_pylist() for name in ("url", "dst_url", "depth", "open"))
-    for url, target, depth, is_open in zip(*columns):
+    """From one crawl's open requests in one block, those to which its links are a better way."""
+    leads_to, best, waiting, improved = defaultdict(list), {}, [], {}
+    names = ("callback", "url", "dst_callback", "dst_url", "depth", "data", "open")
+    for callback, url, *target, depth, data, is_open in zip(*(rows[n].to_pylist() for n in names)):
+        request = callback, url
         if depth is None:
-            leads_to[url].append(target)
+            leads_to[request].append((tuple(target), data))
         else:
-            depths[url] = min(depth, depths.get(url, depth))
+            best[request] = min((depth, data), best.get(request, (math.inf,)))
             if is_open:
-                heapq.heappush(waiting, (depth, url))
+                heapq.heappush(waiting, (depth, data, request))
     while waiting:
-        depth, url = heapq.heappop(waiting)
-        for target in leads_to.pop(url, ()):
-            if depth + 1 < depths.get(target, math.inf):
-                depths[target] = improved[target] = depth + 1
-                heapq.heappush(waiting, (depth + 1, target))
+        depth, carried, request = heapq.heappop(waiting)
+        for target, data in leads_to.pop(request, ()):
+            way = depth + 1, carried if data is None else data
+            if way < best.get(target, (math.inf,)):
+                best[target] = improved[target] = way
+                heapq.heappush(waiting, (*way, target))
     return pa.table(
         {
             "crawl_id": pa.repeat(rows["crawl_id"][0], len(improved)),
-            "url": pa.array(list(improved), pa.string()),
-            "depth": pa.array(list(improved.values()), pa.int32()),
+            "callback": pa.array((callback for callback, _ in improved), pa.string()),
+            "url": pa.array((url for _, url in improved), pa.string()),
+            "depth": pa.array((depth for depth, _ in improved.values()), pa.int32()),
+            "data": pa.array((data for _, data in improved.values()), pa.string()),
             "via": pa.repeat(rows["block"][0], len(improved)),
         }
     )

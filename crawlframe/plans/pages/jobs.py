@@ -14,6 +14,7 @@ from crawlframe.functions.selectors import Field
 from crawlframe.functions.urls import host_of
 from crawlframe.operators.pages import crawlers, link_graph, parsing, records, redirects
 from crawlframe.operators.pages.site_crawler import crawl_sites
+from crawlframe.operators.pages.spiders import SITE_SPIDER, Spider, SpiderRun
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.page_files import write_files
@@ -88,7 +89,7 @@ def record_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = RecordStore(spark, output_folder(spark, output_dir))
     store.merge(read_table(spark, data_dir, "crawled_pages"))
-    return store.versions.read().select(
+    return store.versions().select(
         "repo_url",
         "version_no",
         "valid_from",
@@ -139,6 +140,32 @@ def site_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Table(spark, f"{out}/visited_urls").replace(visited)
 
 
+def spider_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spider: Spider = SITE_SPIDER
+) -> DataFrame:
+    """Run a scraper of chained parse callbacks over stored pages until nothing is left to follow.
+
+    Each site crawl starts with the spider's first callback and keeps to its allowed hosts. Every
+    callback's records are saved as JSON, and the requests without a readable page are listed for
+    fetching. The result has a row per record. A stopped run resumes from `output_dir`.
+    """
+    out = output_folder(spark, output_dir)
+    starts, pages = read_tables(spark, data_dir, "crawl_starts", "crawled_pages")
+    run = SpiderRun(spider, starts.where(F.col("kind") == "site"), pages, out)
+
+    def save(name: str) -> DataFrame:
+        return Table(spark, f"{out}/{name}_records", file_format="json").replace(run.records(name))
+
+    names = [name for name, callback in spider.callbacks.items() if callback.record_schema]
+    written = run_together(
+        spark,
+        *(partial(save, name) for name in names),
+        partial(Table(spark, f"{out}/requests_to_fetch").replace, run.unread()),
+        partial(Table(spark, f"{out}/callback_errors").replace, run.errors()),
+    )
+    return run.summary(dict(zip(names, written)))
+
+
 def listing_scrape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Walk paged listings and scrape the project page of every item on them.
 
