@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.responses import body_size
 from crawlframe.keys import CACHE_KEY, VERSION_ORDER
 from crawlframe.operators.core.timeline import Timeline, count_after
-from crawlframe.operators.proxy import cache, outcomes
+from crawlframe.operators.proxy import cache, outcomes, repair
 from crawlframe.operators.reports import caching
 from crawlframe.plans import output_folder
 from crawlframe.sources.inputs import read_table, read_tables
@@ -126,6 +126,20 @@ def cache_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return caching.audit(*read_tables(spark, data_dir, "request_log", "cache_versions"))
 
 
+def cache_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the cache from the log after a crash, so that hits replay whole responses again.
+
+    Lost fetches are put back, and stored ones gain their protocol, status text and transfer
+    encoding. The mended `cache_versions` take effect at once when fully written, and any job can
+    read them. Lost responses with unreadable headers are listed. The result has every version.
+    """
+    out = output_folder(spark, output_dir)
+    found = repair.repair_cache(*read_tables(spark, data_dir, "cache_versions", "request_log"))
+    Table(spark, f"{out}/unrestorable_responses").replace(found.unreadable)
+    mended = Table(spark, f"{out}/cache_versions").replace(found.mended)
+    return repair.repair_report(mended, found.actions)
+
+
 def api_items_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
