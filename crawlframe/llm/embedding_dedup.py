@@ -3,30 +3,39 @@
 A vector is described by its nearest pivots, nearest first, and is filed in the inverted lists of
 the first few (Amato and Savino, 2008). Vectors that meet in a list and share enough pivots are
 candidates, and only their exact cosine makes them a link.
+
+Where vectors crowd, near ones need not agree on their nearest pivots. So the true links of a sample
+are found first, and the index is made coarser until it finds enough of those.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.llm.core.arrays import column, list_array, list_values, owners, ranges
+from crawlframe.llm.core.arrays import column, list_array, list_values, mix, owners, ranges
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import Comparison, close_links, find_links, fold_copies
 from crawlframe.llm.core.staging import stage, staged
+from crawlframe.operators.core.skew import row_count
 from crawlframe.settings import ConfigError
 
 # Bounds on the numbers in the broadcast pivots, and on the distances that a task holds at once.
 _MAX_PIVOT_VALUES = 1 << 23
 _MAX_DISTANCES = 1 << 22
 
+# Recall is measured on this many links of each probe, and for a label by itself from this many on.
+_LINKS_PER_PROBE = 8
+_MIN_LINKS = 20
+_WEIGHTS = ("by_link", "by_probe")
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -36,6 +45,9 @@ class PivotIndex:
     have `min_shared` describing pivots in common. Pivots are a sample of at most `max_pivots`
     vectors, growing with the square root of the largest label. Lists that are longer than
     `tile_rows` are compared tile by tile, in full.
+
+    Up to `probes` vectors, drawn by hash, are compared with all rows of their label. Until the
+    index finds `min_recall` of their links, `min_shared` and then the number of pivots are halved.
     """
 
     described: int = 16
@@ -43,6 +55,8 @@ class PivotIndex:
     min_shared: int = 4
     max_pivots: int = 65_536
     tile_rows: int = 1_000
+    probes: int = 2_048
+    min_recall: float = 0.97
 
     def __post_init__(self) -> None:
         if not (0 < self.listed <= self.described and 0 < self.min_shared <= self.described):
@@ -73,7 +87,10 @@ def near_duplicate_vectors(
         & F.exists("embedding", lambda value: value != 0)
     )
 
-    described = stage(_describe(usable, _choose_pivots(usable, index, min_cosine), index))
+    pivots = _choose_pivots(usable, index, min_cosine)
+    true_links = _sample_links(usable, pivots.shape[1], index.probes, min_cosine)
+    pivots, index = _widened(pivots, index, true_links)
+    described = stage(_describe(usable, pivots, index))
     postings = described.select(
         "id",
         "label",
@@ -121,21 +138,99 @@ def _choose_pivots(vectors: DataFrame, index: PivotIndex, min_cosine: float) ->
     return pivots[np.array(is_new, bool)]
 
 
+def _sample_links(vectors: DataFrame, width: int, count: int, min_cosine: float) -> pa.Table:
+    """A few true links of each of some probes, as (label, one, other) with two weights.
+
+    `by_link` makes all links of the probes count equally, and `by_probe` all probes that have any.
+    """
+    label = F.xxhash64("label", F.size("embedding")).alias("label")
+    rows = vectors.select("id", label, "embedding")
+    count = max(min(count, _MAX_DISTANCES // (width * _LINKS_PER_PROBE)), 1)
+    probes = rows.orderBy(F.hash("id"), "id").limit(count).toArrow()
+    facts = column(probes, "id"), column(probes, "label"), _directions(probes["embedding"], width)
+    shared = share(vectors.sparkSession, facts)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, directions = shared.value
+        for part in (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256)):
+            links = directions @ _directions(part["embedding"], width).T >= min_cosine
+            probe = np.flatnonzero(links.any(axis=1))
+            links = links[probe] & (labels[probe, None] == column(part, "label"))
+            links &= ids[probe, None] != column(part, "id")
+            draws = np.outer(mix(ids[probe]) | 1, mix(column(part, "id")) | 1) * links >> 1
+            drawn = {
+                "probe": probe,
+                "links": links.sum(axis=1),
+                "draw": draws.max(axis=1).view(np.int64),
+                "id": part["id"].take(draws.argmax(axis=1)),
+            }
+            yield pa.record_batch(drawn).filter(drawn["links"] > 0)
+
+    found = stage(rows.mapInArrow(link, "probe long, links long, draw long, id long"))
+    if not row_count(found):
+        return pa.table({})
+    place = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("draw")))
+    drawn = found.withColumn("place", place).where(F.col("place") <= _LINKS_PER_PROBE)
+    by_probe = 1 / F.least(F.count("*"), F.lit(_LINKS_PER_PROBE))
+    weights = found.groupBy("probe").agg(
+        by_probe.alias("by_probe"), (F.sum("links") * by_probe).alias("by_link")
+    )
+    # A few rows per probe, which bounds both this broadcast and the table that is returned.
+    drawn = F.broadcast(drawn.select("probe", "id").join(weights, "probe"))
+    links = rows.withColumnRenamed("embedding", "other").join(drawn, "id").toArrow()
+    return links.append_column("one", probes["embedding"].take(links["probe"]))
+
+
+def _widened(
+    pivots: np.ndarray, index: PivotIndex, links: pa.Table
+) -> tuple[np.ndarray, PivotIndex]:
+    """The finest index that finds enough of the sampled links, in all and in each crowded label.
+
+    With no more pivots than a vector is listed under, every pair is a candidate, so this ends.
+    """
+    if not len(links):
+        return pivots, index
+    ends = [_directions(links[end], pivots.shape[1]) for end in ("one", "other")]
+    _, label, sizes = np.unique(column(links, "label"), return_inverse=True, return_counts=True)
+    group = np.where(sizes[label] >= _MIN_LINKS, label + 1, 0)
+    while len(pivots) > index.listed:
+        one, other = (_nearest_pivots(end, pivots, index.described) for end in ends)
+        same = one[:, :, None] == other[:, None, :]
+        found = same[:, : index.listed, : index.listed].any(axis=(1, 2))
+        found &= same.sum(axis=(1, 2)) >= min(index.min_shared, len(pivots))
+        surplus = (column(links, name) * (found - index.min_recall) for name in _WEIGHTS)
+        if all((np.bincount(group, weighed) >= 0).all() for weighed in surplus):
+            break
+        if index.min_shared > 2:
+            index = replace(index, min_shared=index.min_shared // 2)
+        else:
+            pivots = pivots[: len(pivots) // 2]
+    return pivots, index
+
+
+def _nearest_pivots(directions: np.ndarray, pivots: np.ndarray, described: int) -> np.ndarray:
+    """For each vector, the numbers of its nearest pivots, nearest first."""
+    depth, step, parts = min(described, len(pivots)), _MAX_DISTANCES // len(pivots) + 1, []
+    for start in range(0, len(directions), step):
+        distances = -directions[start : start + step].astype(np.float32) @ pivots.T
+        nearest = np.argpartition(distances, depth - 1)[:, :depth]
+        order = np.argsort(np.take_along_axis(distances, nearest, 1))
+        parts.append(np.take_along_axis(nearest, order, 1).astype(np.int32))
+    return np.concatenate(parts)
+
+
 def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
     """Add `pivots`: the numbers of each vector's nearest pivots, nearest first."""
-    shared = share(vectors.sparkSession, pivots)
-    depth, step = min(index.described, len(pivots)), _MAX_DISTANCES // max(pivots.shape) + 1
+    shared, step = share(vectors.sparkSession, pivots), _MAX_DISTANCES // pivots.shape[1] + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), step):
                 rows = batch.slice(start, step)
                 directions = _directions(rows["embedding"], shared.value.shape[1])
-                distances = -directions.astype(np.float32) @ shared.value.T
-                nearest = np.argpartition(distances, depth - 1)[:, :depth]
-                order = np.argsort(np.take_along_axis(distances, nearest, 1))
-                nearest = np.take_along_axis(nearest, order, 1).astype(np.int32).ravel()
-                yield rows.append_column("pivots", list_array(nearest, np.full(len(rows), depth)))
+                nearest = _nearest_pivots(directions, shared.value, index.described)
+                depths = np.full(len(rows), nearest.shape[1])
+                yield rows.append_column("pivots", list_array(nearest.ravel(), depths))
 
     schema = vectors.withColumn("pivots", F.lit(None).cast("array<int>")).schema
     return vectors.mapInArrow(describe, schema)

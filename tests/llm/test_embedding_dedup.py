@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from crawlframe.llm import queries
 from crawlframe.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
@@ -47,6 +48,18 @@ def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_links(
     assert counts.sum() >= 0.98 * expected.sum() == 0.98 * 3_000
 
 
+@pytest.mark.parametrize(("width", "cosine"), [(64, 0.88), (256, 0.915)])
+def test_recall_is_high_in_a_crowded_label_beside_an_easy_one(spark, width, cosine):
+    chance = np.random.default_rng(4)
+    crowd = 1 + chance.normal(size=(6_000, width)) * math.sqrt(1 / cosine - 1)
+    near_copies = chance.normal(size=width) + chance.normal(size=(900, width)) * 0.01
+    vectors, labels = np.vstack([crowd, near_copies]), [1] * 6_000 + [2] * 900
+    found = groups(near_duplicate_vectors(embeddings(spark, vectors.tolist(), labels)))
+    counts = np.array([found[n][1] for n in range(6_000)])
+    expected = true_links(crowd, labels[:6_000]).sum(axis=1)
+    assert (counts <= expected).all() and counts.sum() >= 0.95 * expected.sum() > 10_000
+
+
 def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(450, 32))
