@@ -4,10 +4,11 @@ A site's template is what its pages repeat. The token streams of a host's pages
 and their suffixes sorted; neighbours with a long common prefix on enough different pages mark
 boilerplate, and the blocks that it covers are removed. The unique runs remain.
 
-A host too large for one task is dealt into shards, each with its own suffix array. What is frequent
-in the whole host is frequent in at least one shard, so counting every shard's finds in all the
-others misses nothing (Savasere, Omiecinski and Navathe, 1995). A notice on a small part of a large
-host is frequent in no shard, so substrings outside articles are also counted through a shuffle.
+A host too large for one task is dealt into shards, each with its own suffix array, and a page with
+copies in several counts in the first. What is frequent in the whole host is frequent in enough
+shards, so counting those finds in all shards misses nothing (after Savasere and others, 1995). A
+notice on a small part of a large host is frequent in no shard, so substrings outside articles
+are also counted through a shuffle.
 
 Repetition cannot reveal reader comments or an advert that changes with every page, so markup is
 checked afterwards: of the unique runs, those stay that stand where the page has its content.
@@ -15,14 +16,13 @@ checked afterwards: of the unique runs, those stay that stand where the page has
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import or_else
@@ -38,24 +38,25 @@ from crawlframe.llm.core.arrays import (
     owners,
     part_sums,
     ranges,
-    run_heads,
-    run_lengths,
     tally,
 )
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.llm.core.suffixes import suffix_array
 from crawlframe.llm.core.texts import readable, sliced, split_words
-from crawlframe.llm.page_blocks import ARTICLE, BODY, FURNITURE, MAIN, visible_blocks
+from crawlframe.llm.page_blocks import ARTICLE, BODY, FURNITURE, ITEM, MAIN, TITLE, visible_blocks
 from crawlframe.settings import ConfigError
 
 _MIN_SHARD_PAGES = 100
+_CONTENT_ZONES = (BODY, MAIN, ARTICLE)
 # The name under which a host's pages as such are counted.
 _ANY_PAGE = 0
+# A shard reports a repeat from this part of the share that it needs in the whole host.
+_REPORTED_FROM = 0.75
 
 _BLOCKS = """page_id long, url string, host long, shards long, shard long, lines string,
-    zone array<tinyint>, is_title array<tinyint>, box array<array<int>>"""
+    zone array<tinyint>, kind array<tinyint>, box array<array<int>>"""
 _BYTES, _RANGES = pa.list_(pa.int8()), pa.list_(pa.list_(pa.int32()))
-_REPEATS = "host long, shards long, substring long"
+_REPEATS = "host long, shards long, shard long, substring long, pages long"
 _RESULT = """page_id long, url string, text string, n_blocks long, n_repeated_blocks long,
     n_furniture_blocks long"""
 
@@ -66,9 +67,10 @@ class Boilerplate:
 
     A repeat has `min_tokens` tokens, which are words and the starts and ends of blocks. It must be
     on `min_pages` different pages and on `min_share` of them all. Articles quote and copy each
-    other, so inside a declared article the bar is higher. Outside one, `enough_pages` suffice on a
-    host of any size, unless such repeats are most of a page's text. A block goes when repeats cover
-    `min_coverage` of it, so a stock phrase never leaves a hole in a paragraph.
+    other, so a declared article has a higher bar, and a main element has its number of pages.
+    Outside articles, `enough_pages` suffice on a host of any size, unless such repeats are most of
+    a page's text. A block goes when repeats cover `min_coverage` of it, so a stock phrase never
+    leaves a hole in a paragraph.
     """
 
     min_tokens: int = 8
@@ -94,7 +96,7 @@ def extract_main_text(
     One suffix array covers about `shard_bytes` of HTML, or a hundred pages if that is more.
 
     Null HTML gives an empty text. Pages without a host are compared with no others. Pages with the
-    same visible text count once per shard, so copies do not erase each other. Every row gets a
+    same visible text count once per host, so copies do not erase each other. Every row gets a
     result, whatever its page_id; other columns are ignored, and no rows give no rows.
     """
     draw = F.xxhash64("page_id", "url", F.octet_length("html"))
@@ -116,37 +118,50 @@ def extract_main_text(
         F.pmod("draw", or_else("shards", 1)).alias("shard"),
         readable("text").alias("text"),
     )
-    # All four steps read the same shuffle, so a page is parsed and sent once.
+    # All steps read the same shuffle, so a page is parsed and sent once.
     parsed = sharded.mapInArrow(_read_blocks, _BLOCKS).withColumn("digest", F.xxhash64("lines"))
     blocks = parsed.groupBy("host", "shard")
+    notes = _shard_notes(blocks.applyInArrow(_list_pages, "host long, shard long, digest long"))
 
-    def for_each_shard(table: DataFrame) -> DataFrame:
-        numbers = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return table.withColumn("shard", numbers)
+    def in_each_shard(step: Callable[..., pa.Table], given: DataFrame, schema: str) -> DataFrame:
+        both = blocks.cogroup(given.groupBy("host", "shard"))
+        return both.applyInArrow(lambda shard, rows: step(shard, rows, boilerplate), schema)
 
-    repeats = blocks.applyInArrow(lambda shard: _find_repeats(shard, boilerplate), _REPEATS)
-    candidates = for_each_shard(repeats.distinct()).groupBy("host", "shard")
-    counts = blocks.cogroup(candidates).applyInArrow(
-        lambda shard, repeats: _count_pages(shard, repeats, boilerplate), f"{_REPEATS}, pages long"
-    )
-    totals = counts.groupBy(repeats.columns).agg(F.sum("pages").alias("pages"))
-    found = for_each_shard(totals).withColumn("is_notice", F.lit(False))
-    found = found.unionByName(_find_notices(blocks, boilerplate))
-    return blocks.cogroup(found.groupBy("host", "shard")).applyInArrow(
-        lambda shard, found: _extract(shard, found, boilerplate), _RESULT
+    def for_each_shard(table: DataFrame) -> DataFrame:
+        return table.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+
+    repeat, total = ["host", "shards", "substring"], F.sum("pages").alias("pages")
+    reported = in_each_shard(_find_repeats, notes, f"{_REPEATS}, needed double").groupBy(repeat)
+    # Only what is frequent in the whole host goes to all its shards, and that is a bounded number.
+    candidates = reported.agg(total, F.max("needed").alias("needed")).where("pages >= needed")
+    given = for_each_shard(candidates.select(repeat)).unionByName(notes, True)
+    totals = in_each_shard(_count_pages, given, _REPEATS).groupBy(repeat).agg(total)
+    notices = (
+        in_each_shard(_count_outside_articles, notes, _REPEATS)
+        .withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "substring")))
+        .where(F.col("pages") >= boilerplate.enough_pages)
+        .withColumn("is_notice", F.lit(True))
     )
+    found = for_each_shard(totals).withColumn("is_notice", F.lit(False)).unionByName(notices)
+    return in_each_shard(_extract, found, _RESULT)
 
 
-def _find_notices(blocks: GroupedData, rule: Boilerplate) -> DataFrame:
-    """The substrings outside articles on `enough_pages` of a host, for each shard that has them."""
-    sightings = blocks.applyInArrow(
-        lambda shard: _list_sightings(shard, rule), f"{_REPEATS}, shard long, digest long"
-    )
-    counts = sightings.groupBy("host", "shards", "substring").agg(
-        F.size(F.collect_set("digest")).alias("pages"), F.collect_set("shard").alias("shard")
+def _list_pages(shard: pa.Table) -> pa.Table:
+    """The different pages with any text in one shard, if its host has several."""
+    listed = shard.filter((pc.field("shards") > 1) & (pc.field("lines") != ""))
+    return listed.group_by(["host", "shard", "digest"], use_threads=False).aggregate([])
+
+
+def _shard_notes(pages: DataFrame) -> DataFrame:
+    """For each shard, the digests of the pages that count `elsewhere`, and the `host_pages`."""
+    is_copy = F.col("shard") > F.min("shard").over(Window.partitionBy("host", "digest"))
+    return (
+        pages.withColumn("copy", F.when(is_copy, F.col("digest")))
+        .groupBy("host", "shard")
+        .agg(F.collect_list("copy").alias("elsewhere"), F.count_if(F.isnull("copy")).alias("own"))
+        .withColumn("host_pages", F.sum("own").over(Window.partitionBy("host")))
+        .drop("own")
     )
-    notices = counts.where(F.col("pages") >= rule.enough_pages)
-    return notices.withColumn("shard", F.explode("shard")).withColumn("is_notice", F.lit(True))
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +171,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = pa.array(["\n".join(block.text for block in blocks) for blocks in pages])
         facts = {
             "zone": pa.array([[block.zone for block in blocks] for blocks in pages], _BYTES),
-            "is_title": pa.array([[int(b.is_title) for b in blocks] for blocks in pages], _BYTES),
+            "kind": pa.array([[block.kind for block in blocks] for blocks in pages], _BYTES),
             "box": pa.array([[block.box for block in blocks] for blocks in pages], _RANGES),
         }
         kept = rows.drop_columns("text")
@@ -168,10 +183,11 @@ class _Stream:
 
     For each block, `page` and `sizes` tell its page and number of tokens. For each token, `version`
     numbers its page among the different ones, and `is_whole` tells whether the substring that
-    starts there stays within the page.
+    starts there stays within the page. Given the shard's `notes`, it is false on the pages that
+    count in another shard.
     """
 
-    def __init__(self, shard: pa.Table, length: int) -> None:
+    def __init__(self, shard: pa.Table, length: int, notes: pa.Table | None = None) -> None:
         lines = shard["lines"].combine_chunks()
         self.zones, self.block_counts = list_values(shard["zone"])
         self.blocks = pc.split_pattern(lines.filter(self.block_counts > 0), "\n").flatten()
@@ -179,11 +195,13 @@ class _Stream:
         self.words = split_words(self.blocks)
         self.sizes = self.words.counts + 2
 
+        elsewhere = [] if notes is None else pc.list_flatten(notes["elsewhere"]).to_numpy()
+        counted = ~np.isin(column(shard, "digest"), elsewhere)
         versions = lines.dictionary_encode().indices.to_numpy().astype(np.int64)
-        page_sizes = part_sums(self.sizes, self.block_counts)
-        self.different_pages = len(tally(versions[page_sizes > 0])[0])
-        self.version = np.repeat(versions, page_sizes)
-        self.is_whole = ranges(length - page_sizes, page_sizes) <= 0
+        sizes = part_sums(self.sizes, self.block_counts)
+        self.different_pages = len(tally(versions[counted & (sizes > 0)])[0])
+        self.version = np.repeat(versions, sizes)
+        self.is_whole = (ranges(length - sizes, sizes) <= 0) & np.repeat(counted, sizes)
 
     def tokens(self, words: np.ndarray) -> np.ndarray:
         """A value for each word, with a 1 at the start and end of each block."""
@@ -219,51 +237,52 @@ class _Stream:
         return np.bincount(sightings >> 32, minlength=total)
 
 
-def _of_host(shard: pa.Table, /, **columns: np.ndarray) -> pa.Table:
-    count = len(columns["substring"]) if len(shard) else 0
-    keys = {name: shard[name].take(np.zeros(count, int)) for name in ("host", "shards")}
-    return pa.table(keys | {name: values[:count] for name, values in columns.items()})
+def _of_shard(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+    first = np.zeros(len(columns["substring"]), int)
+    return pa.table({key: shard[key].take(first) for key in ("host", "shards", "shard")} | columns)
 
 
-def _find_repeats(shard: pa.Table, rule: Boilerplate) -> pa.Table:
-    """The substrings that are frequent enough in one shard to be boilerplate of its host."""
-    stream = _Stream(shard, rule.min_tokens)
+def _find_repeats(shard: pa.Table, notes: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The substrings that are frequent in one shard, with the `pages` that all reports must reach.
+
+    The shards that do not report a substring can hide only so many of its pages.
+    """
+    stream, is_alone = _Stream(shard, rule.min_tokens, notes), shard["shards"][0].as_py() == 1
     order, heads = suffix_array(stream.tokens(stream.words.numbers()), rule.min_tokens)
     pages = stream.count_pages(order, np.cumsum(heads) - 1, heads.sum())
     share = min(rule.min_share, rule.min_share_in_article)
-    needed = max(share * stream.different_pages, 2 if shard["shards"][0].as_py() == 1 else 1)
-    return _of_host(shard, substring=stream.names()[order[heads][pages >= needed]].view(np.int64))
-
-
-def _count_pages(shard: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
-    """The number of one shard's different pages that have each repeat, and of all of them."""
-    stream, names = _Stream(shard, rule.min_tokens), column(repeats, "substring")
+    host_pages = column(notes, "host_pages").max(initial=stream.different_pages)
+    needed = max(2, share * host_pages) - (0 if is_alone else _REPORTED_FROM * share * host_pages)
+    least = needed if is_alone else _REPORTED_FROM * share * stream.different_pages
+    reported = pages >= max(least, 1)
+    names = stream.names()[order[heads][reported]].view(np.int64)
+    needed = np.full(len(names), float(needed))
+    return _of_shard(shard, substring=names, pages=pages[reported], needed=needed)
+
+
+def _count_pages(shard: pa.Table, given: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The number of one shard's different pages that have each candidate, and of all of them."""
+    stream = _Stream(shard, rule.min_tokens, given)
+    names = given["substring"].drop_null().to_numpy()
     numbers = KeyTable(names, np.arange(1, len(names) + 1))[stream.names()]
     starts = np.flatnonzero(numbers)
     pages = stream.count_pages(starts, numbers[starts], len(names) + 1)
     pages[0], names = stream.different_pages, np.insert(names, 0, _ANY_PAGE)
-    return _of_host(shard, substring=names[pages > 0], pages=pages[pages > 0])
+    return _of_shard(shard, substring=names[pages > 0], pages=pages[pages > 0])
 
 
-def _list_sightings(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+def _count_outside_articles(shard: pa.Table, notes: pa.Table, rule: Boilerplate) -> pa.Table:
     """The different pages of one shard on which each substring touches text outside an article.
 
-    More than `enough_pages` of them would decide nothing, and neither would fewer in a lone shard.
+    One that only copies have is listed with no pages, so that the shard still learns its total.
     """
-    stream = _Stream(shard, rule.min_tokens)
+    stream = _Stream(shard, rule.min_tokens, notes)
     outside = bounds_of(np.repeat(np.isin(stream.zones, (BODY, MAIN)), stream.sizes))
-    starts = np.flatnonzero(stream.is_whole)
-    starts = starts[outside[starts + rule.min_tokens] > outside[starts]]
-    names = stream.names()[starts].view(np.int64)
-    digests = np.repeat(column(shard, "digest")[stream.page], stream.sizes)[starts]
-
-    order = np.lexsort((digests, names))
-    order = order[run_heads(names[order], digests[order])]
-    pages = run_lengths(run_heads(names[order]))
-    needed = rule.enough_pages if shard["shards"][0].as_py() == 1 else 1
-    order = order[(ranges(0, pages) < rule.enough_pages) & np.repeat(pages >= needed, pages)]
-    number = np.full(len(order), shard["shard"][0].as_py())
-    return _of_host(shard, substring=names[order], shard=number, digest=digests[order])
+    starts = np.flatnonzero(outside[rule.min_tokens :] > outside[: -rule.min_tokens])
+    names, numbers = np.unique(stream.names()[starts].view(np.int64), return_inverse=True)
+    pages = stream.count_pages(starts, numbers, len(names))
+    listed = pages >= (rule.enough_pages if shard["shards"][0].as_py() == 1 else 0)
+    return _of_shard(shard, substring=names[listed], pages=pages[listed])
 
 
 def _extract(shard: pa.Table, found: pa.Table, rule: Boilerplate) -> pa.Table:
@@ -294,10 +313,9 @@ def _repeated_blocks(
     in_article, unmarked = stream.zones == ARTICLE, stream.zones > FURNITURE
 
     spread = stream.spread(totals)
-    bars = np.where(
-        in_article,
-        max(rule.min_pages_in_article, math.ceil(rule.min_share_in_article * pages)),
-        max(rule.min_pages, math.ceil(rule.min_share * pages)),
+    bars = np.maximum(
+        np.where(stream.zones >= MAIN, rule.min_pages_in_article, rule.min_pages),
+        np.where(in_article, rule.min_share_in_article, rule.min_share) * pages,
     )
     covered = spread >= np.repeat(bars, sizes)
     repeated = part_sums(covered, sizes) >= rule.min_coverage * sizes
@@ -305,12 +323,17 @@ def _repeated_blocks(
     # An article that is mostly repeats is a near copy of other pages, and not their template.
     is_copy = 2 * stream.page_tokens(in_article & repeated) > stream.page_tokens(in_article)
     repeated &= ~(in_article & is_copy)
-    # Likewise a page that would lose everything keeps what the fewest other pages have.
-    least = np.where(unmarked, part_sums(spread, sizes) // sizes, pages + 1)
+    # Likewise a page that would lose all its content keeps what the fewest other pages have.
+    declared = stream.zones >= MAIN
+    content = np.where(stream.page_tokens(declared) > 0, declared, unmarked)
+    least = np.where(content, part_sums(spread, sizes) // sizes, pages + 1)
     lowest = np.full(len(stream.block_counts), pages)
     np.minimum.at(lowest, stream.page, least)
-    has_own = stream.page_tokens(~repeated & unmarked) > 0
-    repeated &= has_own | (2 * least > lowest[stream.page] + pages)
+    own = stream.page_tokens(~repeated & content)
+    repeated &= (own > 0) | (2 * least > lowest[stream.page] + pages)
+    # And what under half of the pages have is a copied story where it dwarfs a page's own text.
+    story = repeated & (2 * least < pages)
+    repeated &= ~story | (stream.page_tokens(story) <= 3 * own)
 
     # Notices stand beside a text. Where they would be most of it, the page is a near copy.
     covered |= stream.spread(notices) >= rule.enough_pages
@@ -322,20 +345,24 @@ def _repeated_blocks(
 def _in_content(shard: pa.Table, stream: _Stream, unique: np.ndarray) -> np.ndarray:
     """Mark the unique blocks that stand where their page has its content.
 
-    That is the innermost zone with a fair part of the unique text. Short of a declared article, it
-    narrows to the title and to one box, if that box by itself has most of the text.
+    That is the innermost zone with a fair part of the unique text; an article must have the title
+    or outweigh the main element around it. Short of an article, one box may have most of the text.
+    Then the title stays beside it, and in a main element all but a series after it, like comments.
     """
-    content = np.full(len(unique), BODY)
-    total = stream.page_tokens(unique & (stream.zones >= BODY))
-    for zone in (MAIN, ARTICLE):
-        content[10 * stream.page_tokens(unique & (stream.zones >= zone)) > total] = zone
+    kinds, content = list_values(shard["kind"])[0], np.full(len(unique), BODY)
+    body, main, article = (stream.page_tokens(unique & (stream.zones >= z)) for z in _CONTENT_ZONES)
+    has_title = stream.page_tokens((stream.zones == ARTICLE) & (kinds == TITLE)) > 0
+    content[10 * main > body] = MAIN
+    content[(10 * article > body) & (has_title | (2 * article >= main))] = ARTICLE
     kept = unique & (stream.zones >= content)
 
     spans = pc.list_flatten(shard["box"], recursive=True).to_numpy().reshape(-1, 2)
     first, end = spans.T + bounds_of(stream.block_counts)[stream.page]
     _, sample, box = np.unique(first << 32 | end, return_index=True, return_inverse=True)
-    main = sample[2 * np.bincount(box, stream.sizes * kept) > stream.page_tokens(kept)[sample]]
-    main = main[content[main] < ARTICLE]
-    outside = np.isin(stream.page, stream.page[main]) & (list_values(shard["is_title"])[0] == 0)
-    outside[ranges(first[main], end[main] - first[main])] = False
-    return kept & ~outside
+    chief = sample[2 * np.bincount(box, stream.sizes * kept) > stream.page_tokens(kept)[sample]]
+    starts, ends = np.full((2, len(stream.block_counts)), [[0], [len(unique)]])
+    starts[stream.page[chief]], ends[stream.page[chief]] = first[chief], end[chief]
+    place = np.arange(len(unique))
+    before, after = place < starts[stream.page], place >= ends[stream.page]
+    aside = (content == BODY) & (before | after) & (kinds != TITLE)
+    return kept & ~aside & ~((content == MAIN) & after & (kinds == ITEM))

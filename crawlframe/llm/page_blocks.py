@@ -11,6 +11,9 @@ from crawlframe.functions.markup import Element, parse_html
 # Where a block stands, from the least likely to be content to the most.
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
 
+# What a block is: plain, the page's title, or part of one of a series of like containers.
+PLAIN, TITLE, ITEM = range(3)
+
 # Elements of the HTML standard: those that show no text of the page, and those within a line.
 _UNSEEN = set(
     """audio canvas datalist embed iframe noembed noframes noscript object script select style svg
@@ -21,6 +24,7 @@ _INLINE = set(
     picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _ROOTS = ("html", "body")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Elements, ARIA roles, and words in a class or id, by which sites name what is not the article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
@@ -34,6 +38,7 @@ _FURNITURE_WORDS = set(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+_COMMENT_WORDS = {"comment", "comments", "replies"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,7 +52,7 @@ class Block(NamedTuple):
 
     text: str
     zone: int
-    is_title: bool
+    kind: int
     box: list[int]
 
 
@@ -55,20 +60,21 @@ def visible_blocks(html: str) -> list[Block]:
     """The page's blocks in order."""
     document = parse_html(html)
     blocks, pieces, linked = [], [], 0
-    frames, boxes = _page_frames(document), _boxes(document)
+    frames, (boxes, series), teasers = _page_frames(document), _boxes(document), _teasers(document)
 
-    def end_block(element: Element, zone: int, box: list[int]) -> None:
+    def end_block(element: Element, zone: int, box: list[int], in_series: bool) -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
             is_title = element.tag == "h1"
             is_menu = zone < ARTICLE and not is_title and linked > 0.8 * len(text.replace(" ", ""))
-            blocks.append(Block(text, FURNITURE if is_menu else zone, is_title, box))
+            kind = TITLE if is_title else ITEM if in_series else PLAIN
+            blocks.append(Block(text, FURNITURE if is_menu else zone, kind, box))
         pieces.clear()
         linked = 0
 
-    stack = [(document, iter(document.children), BODY, [0], False, True)]
+    stack = [(document, iter(document.children), BODY, [0], False, False, True)]
     while stack:
-        element, children, zone, box, in_link, is_block = stack[-1]
+        element, children, zone, box, in_series, in_link, is_block = stack[-1]
         for node in children:
             if isinstance(node, str):
                 pieces.append(node)
@@ -76,30 +82,42 @@ def visible_blocks(html: str) -> list[Block]:
             elif node.tag == "br":
                 pieces.append(" ")
             elif node.tag not in _UNSEEN and not _is_hidden(node):
-                inner = _zone(node, zone, frames)
+                inner = FURNITURE if node in teasers else _zone(node, zone, frames)
                 starts_block = node.tag not in _INLINE or inner != zone
                 if starts_block and pieces:
-                    end_block(element, zone, box)
-                state = [len(blocks)] if node in boxes else box, in_link or node.tag == "a"
-                stack.append((node, iter(node.children), inner, *state, starts_block))
+                    end_block(element, zone, box, in_series)
+                place = inner, [len(blocks)] if node in boxes else box, in_series or node in series
+                state = in_link or node.tag == "a", starts_block
+                stack.append((node, iter(node.children), *place, *state))
                 break
         else:
             if is_block and pieces:
-                end_block(element, zone, box)
+                end_block(element, zone, box, in_series)
             if element in boxes:
                 box.append(len(blocks))
             stack.pop()
     return blocks
 
 
-def _boxes(document: Element) -> set[Element]:
+def _boxes(document: Element) -> tuple[set[Element], set[Element]]:
+    """The containers that are alone of their kind among their siblings, and the other divs."""
     kinds = {
         element: (element.parent, tag, element.attribute("class") or _id_stem(element))
         for tag in ("div", "section")
         for element in document.descendants(tag)
     }
     counts = Counter(kinds.values())
-    return {document, *(element for element, kind in kinds.items() if counts[kind] == 1)}
+    boxes = {document, *(element for element, kind in kinds.items() if counts[kind] == 1)}
+    return boxes, {element for element in kinds.keys() - boxes if element.tag == "div"}
+
+
+def _teasers(document: Element) -> set[Element]:
+    """The articles beside a page's main element that have less text than it."""
+    if not (mains := document.descendants("main")):
+        return set()
+    size, holders = sum(len(main.text().split()) for main in mains), _around(mains[0])
+    beside = (a for a in document.descendants("article") if _around(a).isdisjoint(mains))
+    return {a for a in beside if a not in holders and len(a.text().split()) < size}
 
 
 def _id_stem(element: Element) -> str:
@@ -134,6 +152,19 @@ def _is_hidden(element: Element) -> bool:
     )
 
 
+def _name_words(name: str | None) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name or "")]
+
+
+def _is_anchor(element: Element, words: list[str], outer: int) -> bool:
+    """Whether an id such as 'related-work' only spells a heading in the content's prose."""
+    if not words or element.tag not in (*_HEADINGS, "section") or _COMMENT_WORDS & set(words):
+        return False
+    linked = sum(len(link.text()) for link in element.descendants("a"))
+    is_prose = 3 * linked < len(element.text()) and not element.descendants("form")
+    return is_prose and not _FURNITURE_WORDS.issuperset(words) and outer > BODY
+
+
 def _zone(element: Element, outer: int, frames: set[Element]) -> int:
     """The zone inside an element."""
     tag, role, names = element.tag, "", ()
@@ -143,13 +174,14 @@ def _zone(element: Element, outer: int, frames: set[Element]) -> int:
         role = (element.attribute("role") or "").lower()
         # Within a line, names such as 'comment' style the text; they do not set it apart.
         if tag not in _INLINE:
-            named = f"{element.attribute('class') or ''} {element.attribute('id') or ''}"
-            names = [word.lower() for word in _NAME_WORD.findall(named)]
+            names, own = (_name_words(element.attribute(name)) for name in ("class", "id"))
+            names += [] if _is_anchor(element, own, outer) else own
     signs = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
     if (signs or role in _FURNITURE_ROLES) and element not in frames:
-        # The header that holds the title, within the content, is the article's and not the site's.
+        # A header that holds a heading, within the content, is the article's and not the site's.
         in_content = outer > BODY or element.parent in frames and element.parent.tag not in _ROOTS
-        if not (signs == {"header"} and (tag == "h1" or in_content and element.descendants("h1"))):
+        is_heading = in_content and (tag in _HEADINGS or any(map(element.descendants, _HEADINGS)))
+        if not (signs == {"header"} and (tag == "h1" or is_heading)):
             return FURNITURE
     if "article" in (tag, role) or names and element.attribute("itemprop") == "articleBody":
         return ARTICLE

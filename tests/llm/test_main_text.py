@@ -3,10 +3,11 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from crawlframe.llm import queries
+from crawlframe.llm import main_text, queries
 from crawlframe.llm.main_text import extract_main_text
 from tests.llm.support import edited, prose, with_clashing_columns
 from tests.support import as_bag, by_key, frame, records, stored_rows
@@ -137,6 +138,84 @@ def test_an_article_is_not_dropped_for_a_word_in_its_class(spark):
     assert texts_of(spark, [body]) == [f"Title {IMPRINT}"]
 
 
+def test_no_part_of_a_story_is_lost_to_its_markup(spark):
+    chance = random.Random(7)
+    story, lead, teaser = prose(chance, 130), prose(chance, 30), prose(chance, 20)
+    links = f"<a href=/a>{teaser}</a>"
+    cases = {
+        f"<main><p>{story}</main><article>{teaser}</article>": story,
+        f"<main><p>{teaser}</main><article>{story}</article>": story,
+        f"<main><p>{story}<article>{teaser}</article></main>": f"{story} {teaser}",
+        f"""<main><div class=lead>{lead}</div><div class=body>{story}</div>
+            <div class=x><div class=y>Nice</div><div class=y>Agreed</div></div></main>""": (
+            f"{lead} {story}"
+        ),
+        f"""<article><h2 id=share-prices>Prices</h2><p>{story}<section id=related-work>{lead}
+            </section><section id=related-posts>{links}</section>
+            <section id=reader-comments>First!</section></article>""": f"Prices {story} {lead}",
+        f"<article><section><header><h2>Part</h2></header><p>{story}": f"Part {story}",
+    }
+    assert texts_of(spark, list(cases), [None] * len(cases)) == list(cases.values())
+
+
+def test_a_story_on_many_pages_and_a_quote_on_two_stay(spark):
+    chance = random.Random(8)
+    story, other, quote = (prose(chance, words) for words in (130, 130, 30))
+    parts = [f"<main>{story}</main>"] * 60 + [f"<div class=z>{other}</div>"] * 60
+    parts += [f"<main>{prose(chance, 40)}</main>" for _ in range(880)]
+    parts += [f"<main><p>{prose(chance, 80)} <p>{quote}</main>" for _ in range(2)]
+    bodies = [f"<p>{NOTICE}<p>You are visitor {n}</p>{part}" for n, part in enumerate(parts)]
+    found = texts_of(spark, bodies, ["a.example"] * 1_000 + ["b.example"] * 2)
+    assert found == [re.sub("<[^>]*>", "", part) for part in parts]
+
+
+def repeated_blocks_by_hand(site):
+    """For pages given as tuples of blocks: how many blocks of each the host's repeats cover."""
+
+    def tokens(page):
+        return [(at, word) for at, block in enumerate(page) for word in ["", *block.split(), ""]]
+
+    def substrings(page):
+        words = [word.lower() for _, word in tokens(page)]
+        return [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+
+    pages = Counter(substring for page in set(site) for substring in set(substrings(page)))
+    bar = min(max(2, 0.02 * len(set(site))), 10)
+    for page in site:
+        starts = (at for at, substring in enumerate(substrings(page)) if pages[substring] >= bar)
+        blocks = [block for block, _ in tokens(page)]
+        covered = Counter(blocks[at] for at in {at + step for at in starts for step in range(8)})
+        yield sum(covered[block] >= 0.7 * size for block, size in Counter(blocks).items())
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 1 << 20])
+def test_repeats_on_a_host_with_copies_equal_counting_every_substring(spark, shard_bytes):
+    chance = random.Random(9)
+    extras = [text for n in range(1, 13) for text in [prose(chance, 12)] * n]
+    site = [(prose(chance, 30), extra) for extra in extras + [prose(chance, 9) for _ in range(220)]]
+    site += [site[1]] * 300 + [site[70]] * 40
+    rows = pages(spark, ["<p>".join(page) for page in site])
+    found = by_key(extract_main_text(rows, shard_bytes=shard_bytes), "page_id", "n_repeated_blocks")
+    assert found == dict(enumerate(repeated_blocks_by_hand(site)))
+    assert (found[2], found[70]) == (0, 1)
+
+
+def test_the_rows_sent_to_shards_grow_in_proportion_to_the_host(spark, monkeypatch):
+    chance, count_pages, sent = random.Random(10), main_text._count_pages, []
+    for size in (1_000, 4_000):
+        received = spark.sparkContext.accumulator(0)
+
+        def counting(shard, given, rule):
+            received.add(len(given))
+            return count_pages(shard, given, rule)
+
+        monkeypatch.setattr(main_text, "_count_pages", counting)
+        texts = [prose(chance, 80) if n % 5 < 2 else "Sorry, no such page" for n in range(size)]
+        assert texts_of(spark, list(map(unmarked, texts)), shard_bytes=1) == texts
+        sent.append(received.value)
+    assert sent[0] < 1_000 and sent[1] < 5 * sent[0]
+
+
 def test_odd_pages(spark):
     long = prose(random.Random(3), 200_000)
     bodies = [None, "", "<", "<p", "plain", "plain", "<div>" * 5_000 + "deep", f"<p>{long}"]
