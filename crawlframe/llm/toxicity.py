@@ -1,8 +1,8 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-A text is the set of its hashed n-grams, so one insult weighs the same in a line as in a book. Each
-n-gram is scaled by the log of how much likelier it is in toxic texts, and a logistic regression
-then decides how far to trust that (Wang and Manning, 2012).
+A text is the set of its hashed n-grams. Each n-gram is scaled by the log of how much likelier it is
+in toxic texts, and a logistic regression then decides how far to trust that (Wang and Manning,
+2012). A long text is as toxic as its worst window, so clean chapters cannot outweigh an insult.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from crawlframe.llm.core.arrays import GOLDEN, bounds_of, column, list_array, mi
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.llm.core.texts import character_grams, readable, sliced, slices
+from crawlframe.settings import ConfigError
 from crawlframe.sources.scratch import scratch_scope
 
 _BITS = 22
@@ -48,7 +49,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     lengths: tuple[int, ...] = (4, 5, 6),
     max_training_rows: int = 200_000,
-    max_features: int = 50_000,
+    max_features: int | None = None,
     regularisation: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the (doc_id, text) rows for which (doc_id, toxic) `labels` say 0 or 1.
@@ -56,8 +57,8 @@ def fit_toxicity_model(
     At most `max_training_rows` labelled ids are used, drawn by hash, each with its whole text. Null
     labels and ids are ignored, and an id that has both labels is toxic. Copies and near copies with
     the same label weigh as one example together. Of the n-grams, those whose tie to the label is
-    hardly chance are kept, up to `max_features`. Without examples of both classes, the model gives
-    every text the smoothed share of toxic examples.
+    hardly chance are kept: all, or the best `max_features`. Without examples of both classes, the
+    model gives every text the smoothed share of toxic examples.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
@@ -84,11 +85,15 @@ def fit_toxicity_model(
     return ToxicityModel(lengths, features, weights, fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, window: int = 4_000) -> DataFrame:
     """Add `toxicity`, from 0 to 1, judged on the whole `text`; a column of that name is replaced.
 
-    Every row is scored on its own. A null or empty text gets the score of the intercept alone.
+    It is the highest score of the stretches of `window` characters that cover the text, overlapping
+    by half. Every row is scored on its own. A null or empty text gets the score of the intercept
+    alone, and no rows give no rows.
     """
+    if window < 2:
+        raise ConfigError("the window must have at least two characters")
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
@@ -96,16 +101,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model, weights = shared.value, np.zeros(1 << _BITS, np.float32)
         weights[model.features] = model.weights
         wanted = weights != 0
+
+        def margins(windows: pa.Array) -> Iterator[np.ndarray]:
+            for part in slices(windows):
+                grams = character_grams(windows[part], model.lengths, _BITS, wanted)
+                yield part_sums(weights[grams.features].astype(float), grams.sizes)
+
         for texts in batches:
             for part in slices(texts):
-                grams = character_grams(texts[part], model.lengths, _BITS, wanted)
-                margin = part_sums(weights[grams.features].astype(float), grams.sizes)
-                yield pa.array((1 + np.tanh((margin + model.intercept) / 2)) / 2)
+                windows, firsts = _windows(texts[part], window)
+                worst = np.maximum.reduceat(np.concatenate(list(margins(windows))), firsts)
+                yield pa.array((1 + np.tanh((worst + model.intercept) / 2)) / 2)
 
     # Declared non-deterministic, so that a later filter on the score does not compute it twice.
     return docs.withColumn("toxicity", toxicity.asNondeterministic()(readable("text")))
 
 
+def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The windows of some non-null texts, at least one each, and where each text's begin."""
+    windows, firsts, step = [], [], size // 2
+    for text in texts.to_pylist():
+        firsts.append(len(windows))
+        windows += (text[at : at + size] for at in range(0, max(len(text) - step, 1), step))
+    return pa.array(windows), np.array(firsts)
+
+
 def _weigh_copies(examples: DataFrame) -> DataFrame:
     """Give each (label, text) row a `weight` of one over its number of near copies of that label.
 
@@ -173,7 +193,7 @@ def _document_frequencies(examples: DataFrame, lengths: tuple[int, ...]) -> np.n
 
 
 def _telling_features(
-    frequencies: np.ndarray, clean: float, toxic: float, limit: int
+    frequencies: np.ndarray, clean: float, toxic: float, limit: int | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features most tied to the label by a G-test, in order, and their log-count ratios."""
     features = np.flatnonzero(frequencies.any(axis=0))

@@ -1,13 +1,18 @@
 """Toxicity and language, on held-out rows. The insults and languages here are made up."""
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.llm import queries
+from crawlframe.llm.core.texts import character_grams
 from crawlframe.llm.language_id import fit_languages, identify_language
-from crawlframe.llm.toxicity import fit_toxicity_model, score_toxicity
+from crawlframe.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import by_key, frame, records
 
@@ -44,6 +49,29 @@ def test_one_insult_is_found_at_the_end_of_a_long_text(spark, insult_model):
     assert all(0 <= scores[doc] <= 1 for doc in range(len(texts)))
 
 
+def test_scores_equal_adding_up_each_windows_n_grams_by_hand(spark):
+    chance = random.Random(6)
+    clean = prose(chance, 3_000)
+    weights = {word[:4]: -0.01 for word in clean.split() if len(word) >= 4}
+    weights |= {"zorg": 1.5, "butt": 1.0}
+
+    def feature(gram):
+        one, other = (character_grams(pa.array([f"{c}{gram}{c}"]), (4,), 22) for c in "xy")
+        return np.intersect1d(one.features, other.features).item()
+
+    def by_hand(text):
+        windows = [text[at : at + 200].lower() for at in range(0, max(len(text) - 100, 1), 100)]
+        grams = (set(re.findall("(?=(....))", window)) for window in windows)
+        return 1 / (1 + math.exp(2 - max(sum(weights.get(g, 0) for g in own) for own in grams)))
+
+    features = np.array([feature(gram) for gram in weights])
+    model = ToxicityModel((4,), features, np.array(list(weights.values())), -2)
+    texts = ["", clean, *(f"{clean[:at]} ZorgButt {clean[at:]}" for at in (0, 195, len(clean)))]
+    scores = by_key(score_toxicity(documents(spark, texts), model, 200), "doc_id", "toxicity")
+    assert scores == pytest.approx(dict(enumerate(map(by_hand, texts))))
+    assert sum(weights.values()) < 2 and [scores[n] >= 0.5 for n in range(5)] == [0, 0, 1, 1, 1]
+
+
 def test_repeated_rows_and_null_ids_are_scored_alike(spark, insult_model):
     docs = documents(spark, ["zorgbutt"] * 3, doc_id=[1, 1, None]).withColumn(
         "toxicity", F.lit("old")
