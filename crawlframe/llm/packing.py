@@ -92,6 +92,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """`pack_pieces` for (doc_id, piece, ids) rows, whose ids then take one shuffle and not several.
+
+    The pieces are computed twice: for their lengths, and again to meet their places.
+    """
+    keyed = pieces.withColumn("_piece", F.struct("doc_id", "piece", F.xxhash64("ids")))
+    ids = keyed.select("_piece", "ids").repartition("_piece").dropDuplicates(["_piece"])
+    places = pack_pieces(keyed.drop("ids"), capacity)
+    # Spark cannot know the size of computed ids, and must never broadcast them.
+    return places.join(ids.hint("merge"), "_piece").drop("_piece")
+
+
 def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
     """For each length in each kind of bin: which pieces go there, by rank, and to what places."""
     names = ("size", "first_rank", "pieces", "per_bin", "first_sequence", "first_offset")

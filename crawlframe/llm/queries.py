@@ -134,8 +134,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum of its ids.
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of each document, with a checksum of their ids.
 
     The tokenizer is read from `tokenizer_dir`, by default the environment's TOKENIZER_DIR.
     """
@@ -143,14 +143,15 @@ def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     if not folder:
         raise ConfigError("pass tokenizer_dir or set TOKENIZER_DIR")
     pieces = token_pieces(docs, f"{folder}/byte_bpe_50k.json", SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    return place_documents(read_corpus(spark, data_dir), tokenizer_dir)
+    pieces = training_pieces(read_corpus(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

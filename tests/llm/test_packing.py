@@ -16,7 +16,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crawlframe.llm import queries, tokenizing
-from crawlframe.llm.packing import assemble_sequences, minimum_slack_bins, pack_pieces
+from crawlframe.llm.packing import (
+    assemble_sequences,
+    minimum_slack_bins,
+    pack_pieces,
+    pack_with_ids,
+)
 from crawlframe.llm.tokenizing import Encoder, token_pieces
 from crawlframe.settings import ConfigError
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -106,6 +111,15 @@ def test_repeated_rows_are_packed_apart_and_reruns_agree(spark):
     assert as_bag(packed) == as_bag(records(pack_pieces(pieces.repartition(5), 9)))
 
 
+def test_rows_with_repeated_or_null_ids_each_keep_their_own_tokens(spark):
+    texts, ids = ["a b c", "a b c", "d e f", "a b c", None], [1, 1, 1, None, None]
+    pieces = token_pieces(documents(spark, texts, doc_id=ids), tokenizer_file(), 8)
+    packed = pack_with_ids(pieces, 8)
+    assert as_bag(records(packed.select(pieces.columns))) == as_bag(records(pieces))
+    places = records(packed.select("sequence_id", "offset", "length"))
+    assert as_bag(places) == as_bag([(0, 0, 4), (0, 4, 4), (1, 0, 4), (1, 4, 4), (2, 0, 1)])
+
+
 @pytest.mark.parametrize("length", ["0", "10", "int(NULL)"])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ConfigError):
@@ -113,7 +127,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert records(queries.place_documents(documents(spark, []))) == []
+    assert records(pack_pieces(queries.training_pieces(documents(spark, [])))) == []
 
 
 def test_the_stored_documents(spark, data_dir, stored_documents):

@@ -1,12 +1,17 @@
 """The corpus pipeline, stage by stage."""
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crawlframe.llm.core.staging import stage
+from crawlframe.sources.scratch import scratch_scope
+from crawlframe.sources.tables import Table
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import as_bag, by_key, records
 
@@ -40,7 +45,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert 1.8 < words["b"] / words["a"] < 2.2
     placed = records(results[4])
     assert Counter(row["doc_id"] for row in placed) == Counter(row["doc_id"] for row in mixed)
-    assert as_bag(records(corpus_pipeline.run(spark, str(tmp_path)))) == as_bag(placed)
+    with scratch_scope():
+        whole = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        assert as_bag(records(whole)) == as_bag(placed)
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    decoded = []
+    for sequence in records(Table(spark, f"{tmp_path}/out/sequences").read()):
+        ids = np.frombuffer(sequence["ids"], "<u4").tolist()
+        for piece in sequence["pieces"]:
+            *own, end = ids[piece["offset"] : piece["offset"] + piece["length"]]
+            decoded.append((piece["doc_id"], tokenizer.decode(own), end))
+    assert as_bag(decoded) == as_bag((row["doc_id"], row["text"], 0) for row in mixed)
+    assert as_bag(records(Table(spark, f"{tmp_path}/out/mixed_documents").read())) == as_bag(mixed)
+
+
+def test_a_corpus_without_language_labels_passes_the_first_stage_whole(spark):
+    docs = documents(spark, ["some words", None, "123"])
+    kept = corpus_pipeline.keep_known_languages(spark, with_clashing_columns(docs), "")
+    assert as_bag(records(kept)) == as_bag(records(docs))
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark):
@@ -49,6 +72,13 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark):
     odd = with_clashing_columns(
         documents(spark, texts, doc_id=ids, lang=["xx", None] * len(ODD_TEXTS))
     )
+    kept = []
     for name, function in corpus_pipeline.STAGES:
-        assert records(function(spark, odd, "")), name
+        rows = records(function(spark, odd, ""))
+        kept.append(Counter(row["doc_id"] for row in rows if not row.get("piece")))
         assert records(function(spark, documents(spark, []), "")) == [], name
+    known, distinct, cut, mixed, packed = kept
+    assert known and not known.keys() & {None, 1, 2, 7} and set(known.values()) == {2}
+    assert distinct == Counter(range(1, len(ODD_TEXTS))) - Counter([ODD_TEXTS.index("ONE")])
+    assert cut == packed == Counter(ids)
+    assert all(mixed[doc_id] == 2 for doc_id in range(3, len(ODD_TEXTS)))
