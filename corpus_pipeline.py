@@ -15,8 +15,10 @@ from crawlframe.llm.core.staging import staged
 from crawlframe.llm.jaccard_join import drop_near_duplicates
 from crawlframe.llm.language_id import fit_languages, identify_language
 from crawlframe.llm.mixing import mix_sources
-from crawlframe.llm.queries import TRAINING_MIX, place_documents, read_corpus
+from crawlframe.llm.packing import assemble_sequences, pack_with_ids
+from crawlframe.llm.queries import SEQUENCE_TOKENS, TRAINING_MIX, read_corpus, training_pieces
 from crawlframe.llm.substring_dedup import remove_repeated_passages
+from crawlframe.sources.tables import Table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -24,9 +26,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or are far from every labelled language.
 
-    Rows with a null `lang` are judged like any others, and repeated rows all stay.
+    Rows with a null `lang` are judged like any others, and repeated rows all stay. If no text has a
+    label, there is nothing to judge by and every row stays.
     """
-    judged = identify_language(docs.select(COLUMNS), fit_languages(docs))
+    if not (model := fit_languages(docs)).languages:
+        return docs.select(COLUMNS)
+    judged = identify_language(docs.select(COLUMNS), model)
     return judged.where(~F.col("lang_rejected")).select(COLUMNS)
 
 
@@ -53,8 +58,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, repeats and null texts included, its place in a sequence."""
-    return place_documents(docs)
+    """Give each piece of each row its token `ids` and its place in a sequence.
+
+    Repeated rows and null texts are packed like any others.
+    """
+    return pack_with_ids(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -66,11 +74,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in the folder `sf_dir`."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` in the folder `sf_dir`, and return the pieces.
+
+    An `output_dir` also gets the tables `mixed_documents`, with the texts that were packed, and
+    `sequences`, with the ids of each training sequence.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, function in STAGES:
-        docs = staged(lambda rows, step=function: step(spark, rows, sf_dir))(docs)
+        texts, docs = docs, staged(lambda rows, step=function: step(spark, rows, sf_dir))(docs)
+    if output_dir:
+        Table(spark, f"{output_dir}/mixed_documents").replace(texts)
+        Table(spark, f"{output_dir}/sequences").replace(assemble_sequences(docs))
     return docs
 
 
