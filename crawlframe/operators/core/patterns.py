@@ -2,7 +2,7 @@
 
 Most patterns cannot match unless the text holds some literal, as `/ads?/banner` needs '/banner'. An
 inverted index lists such a pattern under a few rare bytes of that literal. The rows' own bytes are
-joined to the index, and a pattern is run only on the rows that the join brings to it.
+joined to the index, and a pattern is run only on the rows that have its whole literal.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.sources.config import ONLY_NEWLINE_ENDS_LINES
+from crawlframe.sources.folders import on_all_cores
 
 # Up to this many patterns, running them all is cheaper than the join.
 MAX_UNINDEXED = 32
@@ -25,7 +27,7 @@ _SHORT_GRAM, _LONG_GRAM = 3, 8
 
 # The common syntax of Java's regular expressions. A pattern with anything `unknown` has no literal.
 _TOKEN = re.compile(
-    r"""(?P<text>(?:(?:[^\\\[(){|.^$*+?�]|\\[ -/:-@\[-`{-~])(?![*+?{]))+)
+    r"""(?P<text>(?:(?:[^\\\[(){|.^$*+?\ufffd]|\\[ -/:-@\[-`{-~])(?![*+?{]))+)
       | (?P<other>[^\\\[(){|*+?]|\\[ -/:-@\[-`{-~dDsSwWbBAzZtnrf]
           |\[\^?+(?:[^\[\]\\]|\\[^Qc])+\]|\(\?[dims-]*\))
       | (?P<repeat>[*+?]|\{[0-9]+(?:,[0-9]*)?\})
@@ -84,49 +86,53 @@ class PatternIndex:
         required = {number: choices for number, choices in required.items() if choices}
         if len(required) <= MAX_UNINDEXED:
             required = {}
-        literals = [lit for choices in required.values() for choice in choices for lit in choice]
-        uses = Counter(gram for literal in literals for gram in _grams(literal))
-        # A gram that few patterns have is likely to be rare in the rows too.
-        rarest = {literal: min(_grams(literal), key=uses.get) for literal in set(literals)}
-
-        def grams_of(choices: list[set[bytes]]) -> list[bytes]:
-            options = ({rarest[literal] for literal in choice} for choice in choices)
-            return sorted(min(options, key=lambda grams: sum(uses[g] / len(g) for g in grams)))
-
-        self._patterns = patterns
-        self._grams = {number: grams_of(choices) for number, choices in required.items()}
-        self.numbers = self._grams.keys()
+        literals = {lit for choices in required.values() for choice in choices for lit in choice}
+        grams = {literal: _grams(literal) for literal in literals}
+        uses = Counter(chain.from_iterable(grams.values()))
+        # A gram that few literals have is likely to be rare in the rows too.
+        rarest = {literal: min(own, key=uses.get) for literal, own in grams.items()}
+        shared = Counter(lit for choices in required.values() for lit in set().union(*choices))
+
+        def cost(choice: set[bytes]) -> float:
+            return sum((uses[rarest[lit]] + shared[lit]) / len(rarest[lit]) for lit in choice)
+
+        self.numbers = required.keys()
+        self._patterns = [ONLY_NEWLINE_ENDS_LINES + patterns[number] for number in self.numbers]
+        self._postings = [
+            (rarest[literal], literal, number)
+            for number, choices in required.items()
+            for literal in min(choices, key=cost)
+        ]
 
     def matches(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row at least once, with the `pattern_no` of each indexed pattern found in `text`.
 
-        A number can repeat, and is null on a row that stands only for itself. Nothing is shuffled.
+        A number can repeat, and is null on a row that stands only for itself.
         """
         if not self.numbers:
             return rows.withColumn("pattern_no", F.lit(None).cast("int"))
-        postings = [(gram, number) for number, grams in self._grams.items() for gram in grams]
-        grams, numbers = zip(*postings)
-        patterns = [ONLY_NEWLINE_ENDS_LINES + self._patterns[number] for number in self.numbers]
+        grams, literals, numbers = zip(*self._postings)
         # Both tables come from configuration, whose rows and bytes were bounded as it was loaded.
-        listed, sources = (
+        postings, patterns = (
             F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
             for columns in (
-                {"_gram": grams, "_candidate": pa.array(numbers, pa.int32())},
-                {"_candidate": pa.array(list(self.numbers), pa.int32()), "_pattern": patterns},
+                {"_gram": grams, "_literal": literals, "_number": pa.array(numbers, pa.int32())},
+                {"_number": pa.array(list(self.numbers), pa.int32()), "_pattern": self._patterns},
             )
         )
         sizes = sorted(set(map(len, grams)))
         lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase).cast("binary")
         last = F.greatest(F.length("_bytes") - F.col("_size") + 1, F.lit(1))
+        has_gram = F.substring("_bytes", "_at", "_size") == F.col("_gram")
         is_first = (F.col("_size") == sizes[0]) & (F.col("_at") == 1)
-        found = F.when(F.rlike(text, "_pattern"), F.col("_candidate"))
+        found = F.when(F.rlike(text, "_pattern"), F.col("_number"))
         return (
-            rows.withColumn("_bytes", lowered)
+            on_all_cores(rows)
+            .withColumn("_bytes", lowered)
             .withColumn("_size", F.explode(F.lit(sizes)))
             .withColumn("_at", F.explode(F.sequence(F.lit(1), last)))
-            .withColumn("_gram", F.substring("_bytes", "_at", "_size"))
-            .join(listed, "_gram", "left")
-            .where(is_first | F.isnotnull("_candidate"))
-            .join(sources, "_candidate", "left")
+            .join(postings, has_gram & F.contains("_bytes", "_literal"), "left")
+            .where(is_first | F.isnotnull("_number"))
+            .join(patterns, "_number", "left")
             .select(*rows.columns, found.alias("pattern_no"))
         )

@@ -126,6 +126,7 @@ def keep_in_scope(
     `allowed_by` tells which of the two let a request in. Many patterns cost little more than a few,
     since a `PatternIndex` finds the ones worth running.
     """
+    allow, deny = list(dict.fromkeys(allow)), list(dict.fromkeys(deny))
     broken = invalid_patterns(requests.sparkSession, [*allow, *deny])
     refuse("scope patterns", map(repr, broken))
     index = PatternIndex(dict(enumerate([*allow, *deny])))

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A batch of the streaming proxy job needs more generated classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's case tables take every JVM seconds to build, and hosts and headers do not need them.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows down planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
