@@ -105,11 +105,18 @@ class Matrix(NamedTuple):
         return products.astype(np.int64)
 
 
+def draw_rows(rows: DataFrame, count: int, size: int, seed: int = 0) -> pa.Table:
+    """At most `size` of `count` rows, drawn by a hash of their `id`, in the order of that hash."""
+    draw = F.xxhash64("id", F.lit(seed))
+    # Without thinning first, every task would send `size` rows to be merged.
+    thinned = rows.where(F.pmod(draw, F.lit(max(count // (2 * size + 64), 1))) == 0)
+    return thinned.orderBy(draw, "id").limit(size).toArrow()
+
+
 def draw_sample(vectors: Vectors, size: int) -> Matrix:
-    """At most `size` vectors and `MAX_CELLS` numbers, drawn by a hash of their ids."""
-    drawn = vectors.rows.orderBy(F.xxhash64("id"), "id").select("vector", "norm")
-    rows = drawn.limit(max(min(size, MAX_CELLS // vectors.width), 1)).toArrow()
-    return Matrix.of(rows, vectors.width)
+    """At most `size` vectors and `MAX_CELLS` numbers, in random order."""
+    size = max(min(size, MAX_CELLS // vectors.width), 1)
+    return Matrix.of(draw_rows(vectors.rows, vectors.count, size), vectors.width)
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ from crawlframe.llm.core.arrays import column, list_array, list_values, mix, own
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import Comparison, close_links, find_links, fold_copies
 from crawlframe.llm.core.staging import stage, staged
+from crawlframe.llm.core.vectors import draw_rows
 from crawlframe.operators.core.skew import row_count
 from crawlframe.settings import ConfigError
 
@@ -131,7 +132,7 @@ def _choose_pivots(vectors: DataFrame, index: PivotIndex, min_cosine: float) ->
     )
     rows, width = (value or 1 for value in labels.agg(F.max("rows"), F.max("width")).first())
     wanted = min(8 * math.isqrt(rows), index.max_pivots, max(_MAX_PIVOT_VALUES // width, 1))
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").toArrow()
+    sample = draw_rows(vectors, row_count(vectors), wanted)
     pivots = _directions(sample["embedding"], width).astype(np.float32)
     # Near copies of one pivot would fill a description without telling vectors apart.
     is_new = [not (pivots[:at] @ pivot >= min_cosine).any() for at, pivot in enumerate(pivots)]
@@ -146,7 +147,7 @@ def _sample_links(vectors: DataFrame, width: int, count: int, min_cosine: float)
     label = F.xxhash64("label", F.size("embedding")).alias("label")
     rows = vectors.select("id", label, "embedding")
     count = max(min(count, _MAX_DISTANCES // (width * _LINKS_PER_PROBE)), 1)
-    probes = rows.orderBy(F.hash("id"), "id").limit(count).toArrow()
+    probes = draw_rows(rows, row_count(vectors), count, seed=1)
     facts = column(probes, "id"), column(probes, "label"), _directions(probes["embedding"], width)
     shared = share(vectors.sparkSession, facts)
 

@@ -150,6 +150,29 @@ def test_a_language_with_two_scripts_has_a_centroid_near_each(spark, centroids):
     assert all(row["lang_score"] > 0.9 and not row["lang_rejected"] for row in found.values())
 
 
+def test_languages_equal_dense_tf_idf_cosines_with_mean_vectors(spark):
+    chance = random.Random(7)
+    kinds = chance.choices(list(SYLLABLES), k=30)
+    texts = [prose(chance, chance.randint(5, 60), SYLLABLES[kind]) for kind in kinds]
+    texts += [f"{one} {other}" for one, other in zip(texts, texts[1:])]
+    counts = np.zeros((len(texts), 1 << 15))
+    for row, text in zip(counts, texts):
+        grams = character_grams(pa.array([text]), (1, 2, 3), 15)
+        row[grams.features] = grams.counts
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    vectors = unit(np.sqrt(counts) * (1 + np.log(31 / (1 + (counts[:30] > 0).sum(axis=0)))))
+    members = np.array([[kind == name for kind in kinds] for name in SYLLABLES])
+    cosines = vectors @ unit(members @ vectors[:30]).T
+    docs = documents(spark, texts, lang=kinds + [None] * 29)
+    found = by_key(identify_language(docs, fit_languages(docs, centroids_per_language=1)), "doc_id")
+    for doc, row in found.items():
+        assert row["lang_pred"] == list(SYLLABLES)[cosines[doc].argmax()]
+        assert row["lang_score"] == pytest.approx(cosines[doc].max(), abs=1e-5)
+
+
 def test_strange_texts_are_rejected_and_those_without_letters_have_no_language(
     spark, centroids
 ):

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -53,6 +54,23 @@ def test_copies_are_the_integers_that_the_running_sum_crosses(docs, as_if_large)
             assert abs(sum(shorter) - rate * len(shorter)) < 1
 
 
+def test_the_plan_equals_adding_up_exact_expectations_one_by_one(docs):
+    plan = records(plan_mix(docs, queries.TRAINING_MIX))
+    sizes = {row["source"]: row["source_size"] for row in plan}
+    for source, target in queries.TRAINING_MIX.targets(sizes).items():
+        found, expected = Counter(), Counter()
+        total = Fraction(random.Random(repr((0, source))).random())
+        rows = (row for row in plan if row["source"] == source)
+        for *place, copies in sorted(
+            (r["size"], r["fingerprint"], r["doc_id"] is not None, r["doc_id"], r["copies"])
+            for r in rows
+        ):
+            before, total = total, total + target / max(sizes[source], 1)
+            expected[tuple(place)] += math.floor(total) - math.floor(before)
+            found[tuple(place)] += copies
+        assert found == expected
+
+
 def test_only_the_seed_changes_the_plan(docs):
     def plan(rows, seed):
         return as_bag(records(plan_mix(rows, Mix(queries.rotating_weights, seed=seed))))

@@ -1,5 +1,8 @@
 """The ledger of quality rules. The junk texts here are made up for the tests."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from crawlframe.llm.core.staging import stage
@@ -14,7 +17,7 @@ from crawlframe.llm.quality import (
     compare_policies,
 )
 from crawlframe.settings import ConfigError
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import documents, knotty_texts, with_clashing_columns
 from tests.support import as_bag, by_key, records
 
 WORDS = ["".join("abcdefghij"[int(digit)] for digit in f"{n:06}") for n in range(100_001)]
@@ -36,6 +39,22 @@ def ledger(spark):
     return stage(build_ledger(with_clashing_columns(documents(spark, TEXTS))))
 
 
+def test_measurements_equal_counting_in_plain_python(spark):
+    def measured(text):
+        words = re.findall(r"[^ \t-\r]+", text)
+        lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        repeated = {at + n for at, one in enumerate(windows) if counts[one] > 1 for n in range(3)}
+        symbols, doubled = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return len(words), len("".join(words)), symbols, doubled, len(repeated)
+
+    texts = [*TEXTS[:-1], *knotty_texts(2)]
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = records(build_ledger(documents(spark, texts)).select(*names))
+    assert as_bag(found) == as_bag((n, *measured(text or "")) for n, text in enumerate(texts))
+
+
 def test_measurements_by_hand(spark):
     docs = documents(
         spark, ["a b c d\n\n \na b c d\n \na b c d \né😀<#", "a a a a"] * 2, doc_id=[1, None] * 2

@@ -35,7 +35,7 @@ def knotty_rows(seed):
     """Odd vectors, many ties, lengths of all sizes, and one vector in a third of the rows."""
     chance = random.Random(seed)
     odd = [None, [], [0.0] * 4, [1.0, None], [math.nan], [math.inf, 1.0], [-0.01], [1.0] * 9]
-    odd += [[3e7, 1.0, -3e7], [3e7, 2.0, -3e7], [1e12, 1.0], [-1e12, 1e12]]
+    odd += [[3e7, 1.0, -3e7], [3e7, 2.0, -3e7], [1e12, 1.0], [-1e12, 1e12], [0.0, 3e38]]
     vectors = [*odd * 3, *[[0.5, -0.25, 1.0, 0.0]] * 90]
     vectors += [[chance.randint(-2, 2) / 4 for _ in range(4)] for _ in range(70)]
     vectors += [[chance.gauss(0, size) for _ in range(4)] for size in [0.2, 1, 9] * 25]
@@ -57,7 +57,7 @@ def ranked_by_hand(rows):
     usable = {}
     for vec_id, vector, label in rows:
         if None not in (vec_id, vector) and None not in vector and all(map(math.isfinite, vector)):
-            own = [math.floor(SCALE * x) for x in vector], label
+            own = [min(math.floor(SCALE * x), MAX_SCORE) for x in vector], label
             usable[vec_id] = min(usable.get(vec_id, own), own, key=lambda row: row[0])
 
     def score(one, other):
