@@ -77,27 +77,27 @@ def log_entries(
     return rows.withColumns(columns).select(StructType.fromDDL(SCHEMAS["request_log"]).names)
 
 
+def _waiting_rows(log: DataFrame, results: DataFrame) -> DataFrame:
+    """The distinct unanswered log rows, with their response filled in if it has come since."""
+    names, waiting = ("status_code", *CONTENT), log.where(~is_answered())
+    responses = first_responses(results, *CONTENT).withColumns(_logged_response())
+    # When few rows wait, Spark picks their responses out before it shuffles any body.
+    wanted = responses.join(waiting.select("rid"), "rid", "semi")
+    joined = waiting.dropDuplicates(["rid"]).join(
+        wanted.select("rid", F.struct(*names).alias("response")), "rid", "left"
+    )
+    best = F.coalesce("response", F.struct(*names))
+    return joined.withColumns({name: best[name] for name in names}).select(log.columns)
+
+
 def completed_rows(log: DataFrame, results: DataFrame) -> DataFrame:
     """The unanswered log rows whose response has come in since, with that response filled in."""
-    waiting = log.where(~is_answered()).drop("status_code", *CONTENT)
-    filled = waiting.join(first_responses(results, *CONTENT), "rid")
-    return filled.withColumns(_logged_response()).select(*log.columns)
+    return _waiting_rows(log, results).where(is_answered())
 
 
 def with_completions(log: DataFrame, results: DataFrame) -> DataFrame:
     """The log with its `completed_rows` in the place of their unanswered ones."""
-    response = F.struct("status_code", *CONTENT).alias("response")
-    responses = first_responses(results, *CONTENT).withColumns(_logged_response())
-    waiting = log.where(~is_answered()).dropDuplicates(["rid"])
-    # When few rows wait, Spark picks their responses out before it shuffles any body.
-    wanted = responses.join(waiting.select("rid"), "rid", "semi").select("rid", response)
-    filled = waiting.join(wanted, "rid", "left").withColumns(
-        {
-            name: F.when(F.isnull("response"), F.col(name)).otherwise(F.col("response")[name])
-            for name in ("status_code", *CONTENT)
-        }
-    )
-    return log.where(is_answered()).unionByName(filled.drop("response"))
+    return log.where(is_answered()).union(_waiting_rows(log, results))
 
 
 def completion_report(log: DataFrame, results: DataFrame) -> DataFrame:

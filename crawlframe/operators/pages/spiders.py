@@ -36,7 +36,7 @@ from crawlframe.operators.pages.records import DETAIL_FIELDS, DETAIL_NAME, QUOTE
 from crawlframe.operators.pages.redirects import page_states, resolve_redirects
 from crawlframe.operators.pages.site_crawler import follow_links
 from crawlframe.settings import refuse
-from crawlframe.sources.folders import input_version
+from crawlframe.sources.folders import Folder, input_version
 from crawlframe.sources.scratch import materialize
 from crawlframe.sources.tables import Table
 
@@ -83,13 +83,16 @@ class Spider:
 class SpiderRun:
     """A spider's run, whose steps are saved in a folder.
 
-    With the same pages, seeds and callbacks it goes on from the last step that was saved. The
+    If it stops before `finish`, a run with the same pages, seeds and callbacks goes on from there.
     `requests` are each crawl's (callback, url), once, at their least depth and with the lowest data
     passed at that depth. `page_url` is the page that one reads after any redirects, or null.
     """
 
     def __init__(self, spider: Spider, starts: DataFrame, pages: DataFrame, folder: str) -> None:
-        spark, version = pages.sparkSession, f"{input_version(starts, pages)}_{spider.version()}"
+        spark = pages.sparkSession
+        self._finished = Folder(spark, f"{folder}/finished_runs")
+        attempt = len(self._finished.names())
+        self._version = version = f"{input_version(starts, pages)}_{spider.version()}_{attempt}"
         names = ("parsed_pages", "readable_urls", "follow_ups", "spider_progress")
         parsed, readable, follow_ups, progress = (Table(spark, f"{folder}/{n}") for n in names)
 
@@ -135,6 +138,10 @@ class SpiderRun:
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return together.withColumnRenamed("data", self.spider.data_name)
 
+    def finish(self) -> None:
+        """Make the next run start afresh, since the helpers of a callback may have changed."""
+        self._finished.create_text(self._version, "")
+
     def _yielded(self, parsed: DataFrame) -> DataFrame:
         return self._by_page.join(self.requests, parsed.drop("data"), "inner", spread_by="*")
 

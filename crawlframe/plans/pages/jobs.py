@@ -163,6 +163,7 @@ def spider_run(
         partial(Table(spark, f"{out}/requests_to_fetch").replace, run.unread()),
         partial(Table(spark, f"{out}/callback_errors").replace, run.errors()),
     )
+    run.finish()
     return run.summary(dict(zip(names, written)))
 
 

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # ICU's case tables take every JVM seconds to build, and hosts and headers do not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Spark keeps NumPy to one thread per task on a cluster, but not in local mode.
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Recording the Python call site of every column expression slows down planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,16 +31,17 @@ def files_holding(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A part of a table with rids that has a copy of each row that matches all columns of `keys`.
 
     This is late materialisation. A scan of the key columns finds the files, days and rids, and only
-    there does the caller's own join then read bodies and JSON.
+    there does the caller's own join then read bodies and JSON. The last key column must be text.
     """
     if input_file_count(table) <= 1 or not has_file_facts(table):
         return table
     day = F.expr(DAY_FOLDER if "dt" in table.columns else "''").alias("day")
     places = table.select(*dict.fromkeys([*keys.columns, "rid"]), F.col(_FILE).alias("file"), day)
     # Spark prunes the instances of this scan by the keys only if these pass a comparison.
-    asked = keys.where(F.col(keys.columns[-1]) >= "")
+    asked = keys.where(F.col(finest := keys.columns[-1]) >= "")
     files = (
-        places.join(asked, keys.columns, "semi")
+        narrowed(places, finest, asked.select(finest))
+        .join(asked, keys.columns, "semi")
         .groupBy("rid")
         .agg(F.min(F.struct("file", "day")).alias("place"))
         .groupBy("place.file", "place.day")

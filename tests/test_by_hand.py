@@ -364,3 +364,122 @@ def test_a_fetch_is_no_longer_in_flight_at_its_response(answer):
         fetch_results=[result(rid, end) for rid, (_, end) in spans.items()],
     )
     assert found == {(4, 2_000_000, 121_000_000, 1, 2)}
+
+
+def through(proxy):
+    return json.dumps({"ProxyURL": f"http://user:made-up@{proxy}:1"})
+
+
+def as_agent(name):
+    return json.dumps({"User-Agent": [name, "second"]})
+
+
+def attempts(name, codes, start=0, **changes):
+    """One attempt a second for each status code."""
+    return [attempt(f"{name}{n}", start + n, status_code=c, **changes) for n, c in enumerate(codes)]
+
+
+def day(number):
+    return at(number * DAY).date()
+
+
+def test_counter_reconciliation_carries_the_gap_from_day_to_day(answer):
+    def flush(number, seconds, acked=True, **counts):
+        when = {"flush_id": number, "instance": "main", "flushed_at": at(seconds), "acked": acked}
+        return when | counts
+
+    flushes = [flush(1, DAY - 1, requests=2, failed_requests=1)] * 2
+    flushes += [flush(2, 5, acked=False, requests=9), flush(3, DAY, requests=4, cache_hits=1)]
+    log = attempts("a", [404, 500, None]) * 2 + [attempt("hit", 2 * DAY, cache_hit=True)]
+    columns = "dt reported_requests logged_requests logged_failed logged_hits agrees running_gap"
+    assert answer("counter_reconciliation", columns, counter_flushes=flushes, request_log=log) == {
+        (day(0), 2, 2, 1, 0, True, 0),
+        (day(1), 4, 0, 0, 0, False, 4),
+        (day(2), 0, 1, 0, 1, False, 3),
+    }
+
+
+def test_traffic_rollup_counts_a_fingerprint_once_at_every_level(answer):
+    log = [*attempts("a", [200, 500]) * 2, attempt("hit", DAY, cache_hit=True)]
+    log.append(attempt("lost", instance="other", gid="h", status_code=None))
+    columns = "level instance dt requests unanswered failed_requests gids hit_rate"
+    assert answer("traffic_rollup", columns, request_log=log) == {
+        ("day", "main", day(0), 2, 0, 1, 1, 0.0),
+        ("day", "main", day(1), 1, 0, 0, 1, 1.0),
+        ("day", "other", day(0), 0, 1, 0, 1, None),
+        *((level, "main", None, 3, 0, 1, 1, 0.333333333) for level in ("host", "instance")),
+        *((level, "other", None, 0, 1, 0, 1, None) for level in ("host", "instance")),
+        ("all", None, None, 3, 1, 1, 2, 0.333333333),
+    }
+
+
+def test_proxy_health_lists_idle_and_retired_proxies(answer):
+    log = attempts("a", [404, 429, 500, None], session_json=through("old"), session_id="s") * 2
+    log.append(attempt("hit", cache_hit=True, session_json=through("idle")))
+    log.append(attempt("cut", session_json=through("idle")[:-1]))
+    lines = [{"line_id": n, "list_name": "proxies", "entry": " http://idle:1\r"} for n in (1, 2)]
+    assert answer("proxy_health", "*", request_log=log, config_lines=lines) == {
+        ("old", False, 4, 1, 1, 1, 1, 0.25),
+        ("idle", True, 0, 0, 0, 0, 0, None),
+    }
+
+
+def test_proxy_bans_need_a_final_streak_and_a_later_success_elsewhere(answer):
+    log = attempts("a", [403, 500, 403, None, 429, 403], session_json=through("banned"))
+    log += attempts("b", [200, 200, 404, 200, 403, 403], session_json=through("short"))
+    log += attempts("c", [429, 429, 429], start=4, session_json=through("after-all"))
+    assert answer("proxy_bans", "*", request_log=log * 2) == {
+        ("banned", "shop.example", 3, at(2), at(5), 2)
+    }
+
+
+def test_user_agent_health_allows_for_the_hosts_that_an_agent_visits(answer):
+    log = attempts("a", [403, 429, 200], request_headers=as_agent("suspect")) * 2
+    log += attempts("b", [200, None], request_headers=as_agent("plain"))
+    log += attempts("c", [200], request_headers=as_agent("elsewhere"), host="kind.example")
+    log += attempts("d", [403], request_headers=as_agent("plain"), cache_hit=True)
+    log += attempts("e", [403], request_headers=as_agent(""))
+    assert answer("user_agent_health", "*", request_log=log) == {
+        ("suspect", 3, 2, 1, 1.5, 1.33333333),
+        ("plain", 1, 0, 1, 0.5, 0.0),
+        ("elsewhere", 1, 0, 1, 0.0, None),
+    }
+
+
+def test_session_summary_judges_stickiness_by_misses_alone(answer):
+    same = {"session_json": through("one"), "request_headers": as_agent("one")}
+    log = attempts("a", [200, None], session_id="s", **same) * 2
+    hit = {"cache_hit": True, "request_headers": as_agent("never sent")}
+    log.append(attempt("z", 1, session_id="s", url="z", **hit))
+    log += attempts("b", [500], session_id="S", **same)
+    log += attempts("c", [404], session_id="S", session_json=through("two"), host="other", url="c")
+    log += attempts("d", [200], session_id="")
+    columns = "session_id attempts hits problems hosts last_url proxies user_agents stayed_sticky"
+    assert answer("session_summary", columns, request_log=log) == {
+        ("s", 3, 1, 1, 1, "z", 1, 1, True),
+        ("S", 2, 0, 1, 2, "c", 2, 1, False),
+    }
+
+
+def test_failure_spikes_compare_a_day_with_exactly_the_week_before(answer):
+    log = []
+    for host, base_day, good in (("just", -7, 4), ("under", -7, 5), ("long-ago", -8, 0)):
+        log += attempts(f"{host}-base", [200] * 9 + [500] * 3, base_day * DAY, host=host)
+        log += attempts(host, [200] * good + [None, None, 503, 503], host=host)
+    assert answer("failure_spikes", "*", request_log=log * 2) == {
+        ("just", day(0), 8, 4, 12, 3, "503")
+    }
+
+
+def test_fingerprint_splits_blame_only_headers_that_reach_the_fingerprint(answer):
+    one = header_list(("Accept", "a"), ("accept", "b"), ("X-Nonce", "1"), ("User-Agent", "one"))
+    two = header_list(("ACCEPT", "a,b"), ("X-Nonce", "2"), ("DNT", None), ("Proxy-Connection", "x"))
+    requests = [
+        *[request("a", headers=one)] * 2,
+        request("b", gid="h", headers=two, body=b"", ua_type="mobile"),
+        request("posted", gid="i", body=b"{}"),
+    ]
+    columns = "requests gids ua_types varying_headers"
+    assert answer("fingerprint_splits", columns, queued_requests=requests) == {
+        (2, 2, 2, "dnt,x-nonce")
+    }
