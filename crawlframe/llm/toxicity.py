@@ -72,7 +72,9 @@ def fit_toxicity_model(
         constant = ToxicityModel(lengths, np.empty(0, np.int64), np.empty(0), log_odds)
         if not (clean and toxic):
             return constant
-        frequencies = _document_frequencies(examples, lengths)
+        # Every task sends a whole table of counts or a whole gradient, so use one per core.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        frequencies = _document_frequencies(examples.coalesce(cores), lengths)
         features, ratios = _telling_features(frequencies, clean, toxic, max_features)
         if not len(features):
             return constant
@@ -80,7 +82,7 @@ def fit_toxicity_model(
         learner = LogisticRegression(
             regParam=strength, standardization=False, maxIter=40, weightCol="weight"
         )
-        fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios))
+        fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios).coalesce(cores))
     weights = ratios * fitted.coefficients.toArray()
     return ToxicityModel(lengths, features, weights, fitted.intercept)
 
