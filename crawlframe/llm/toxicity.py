@@ -73,8 +73,8 @@ def fit_toxicity_model(
         if not (clean and toxic):
             return constant
         # Every task sends a whole table of counts or a whole gradient, so use one per core.
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        frequencies = _document_frequencies(examples.coalesce(cores), lengths)
+        examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+        frequencies = _document_frequencies(examples, lengths)
         features, ratios = _telling_features(frequencies, clean, toxic, max_features)
         if not len(features):
             return constant
@@ -82,7 +82,7 @@ def fit_toxicity_model(
         learner = LogisticRegression(
             regParam=strength, standardization=False, maxIter=40, weightCol="weight"
         )
-        fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios).coalesce(cores))
+        fitted = learner.fit(_scaled_vectors(examples, lengths, features, ratios))
     weights = ratios * fitted.coefficients.toArray()
     return ToxicityModel(lengths, features, weights, fitted.intercept)
 
@@ -216,7 +216,10 @@ def _telling_features(
 def _scaled_vectors(
     examples: DataFrame, lengths: tuple[int, ...], features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    """Each example's `label`, `weight` and `features`, a sparse vector of log-count ratios."""
+    """Each example's `label`, `weight` and `features`, a sparse vector of log-count ratios.
+
+    The learner reads these twice, and making them anew is cheaper than storing them.
+    """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(1 << _BITS, bool)
@@ -234,4 +237,4 @@ def _scaled_vectors(
             yield rows.select(["label", "weight"]).append_column("features", vectors)
 
     schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
-    return stage(examples.mapInArrow(vectorise, schema))
+    return examples.mapInArrow(vectorise, schema)
