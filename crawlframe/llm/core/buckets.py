@@ -2,34 +2,40 @@
 
 As Spark rows they would cost several times their size. So the records that a task has for one
 bucket travel as a single binary value, and there are enough buckets for each to fit in a task.
+
+With very many buckets, a block of records would have only one or two for each. So a block is never
+cut into more than `fan_out` rows. Beyond that a row goes to a span of neighbouring buckets, where a
+relay pools the rows of many tasks and cuts them further. One relay serves 67 million buckets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.llm.core.arrays import part_sums, run_heads, run_lengths, tally
 from crawlframe.llm.core.texts import binary_array, flat_bytes
+from crawlframe.settings import ConfigError
 
 BUCKET_BYTES_SETTING = "spark.crawlframe.llm.bucketBytes"
+FAN_OUT_SETTING = "spark.crawlframe.llm.fanOut"
 _DEFAULT_BUCKET_BYTES = 12 << 20
+_DEFAULT_FAN_OUT = 1 << 13
 _BLOCK_BYTES = 8 << 20
+_RELAY_BYTES = 64 << 20
 
-PACKED = "bucket long, records binary"
+# On the way to a relay, `bucket` numbers a span of buckets and `onward` has that of each record.
+PACKED = "bucket long, records binary, onward binary, compressed boolean"
 COUNTED = np.dtype([("key", "u8"), ("count", "u4")])
 
 
-def bucket_count(spark: SparkSession, size: float) -> int:
-    """The number of buckets for records of about this many bytes in all."""
-    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-    return max(math.ceil(size / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Spread 64-bit hashes evenly over buckets by their high bits, which keeps their order."""
     return (hashes >> 32).view(np.int64) * buckets >> 32
@@ -56,52 +62,125 @@ def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def pack(records: np.ndarray, buckets: np.ndarray, name: str = "bucket") -> pa.RecordBatch:
-    """One `PACKED` row for each bucket that gets any of the records, which keep their order."""
-    order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order]
-    heads = run_heads(buckets)
-    packed = binary_array(records.take(order), run_lengths(heads))
-    return pa.record_batch({name: buckets[heads], "records": packed})
+def pack_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the keys, with the bytes of its items of each column, in their order."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    heads = run_heads(keys)
+    lengths = run_lengths(heads)
+    packed = {column: binary_array(items.take(order), lengths) for column, items in columns.items()}
+    return pa.record_batch({name: keys[heads], **packed})
 
 
 def unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
-    """All records of some `PACKED` rows."""
-    parts = [flat_bytes(batch["records"])[0] for batch in batches]
+    """All records of some `PACKED` rows of one bucket."""
+    parts = [_record_bytes(batch) for batch in batches if len(batch)]
     return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
 
 
-def compress(packed: pa.RecordBatch) -> pa.RecordBatch:
-    """Compress `PACKED` records that hold text, more tightly than the shuffle's own codec."""
-    codec = pa.Codec("zstd", 1)
-    frames = [codec.compress(records.as_buffer(), asbytes=True) for records in packed["records"]]
-    return packed.set_column(1, "records", pa.array(frames, pa.binary()))
-
-
-def decompress(data: np.ndarray, dtype: np.dtype) -> np.ndarray:
-    """The records in the bytes of some compressed rows."""
-    return np.frombuffer(pa.input_stream(pa.py_buffer(data), "zstd").read(), dtype)
-
-
-def per_bucket(
-    packed: DataFrame,
-    dtype: np.dtype,
-    work: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str = PACKED,
-) -> DataFrame:
-    """Bring the records of each bucket together and run `work(bucket, records)` on them."""
-
-    def run(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(key[0].as_py(), unpack(rows, dtype))
-
-    return packed.groupBy("bucket").applyInArrow(run, schema)
-
-
-def pack_counts(keys: np.ndarray, buckets: int, at_least: int = 1) -> pa.RecordBatch:
-    """Count a block of hashes before the shuffle, as `COUNTED` records."""
-    keys, counts = tally(keys)
-    records = records_of(COUNTED, key=keys, count=counts).compress(counts >= at_least)
-    return pack(records, bucket_of(records["key"], buckets))
+@dataclass(frozen=True)
+class Buckets:
+    """The `count` buckets of a shuffle of about `size` bytes, and the way to them.
+
+    The numbers -1 to -count are a second set, for another kind of record. Within a set, all records
+    have one width, and either all or none are compressed.
+    """
+
+    count: int
+    size: float
+    fan_out: int = _DEFAULT_FAN_OUT
+
+    @classmethod
+    def for_bytes(cls, spark: SparkSession, size: float) -> Buckets:
+        """Enough buckets for records of about this many bytes in all."""
+        bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT)))
+        if fan_out < 2:
+            raise ConfigError(f"{FAN_OUT_SETTING} must be 2 or more")
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(max(math.ceil(size / bucket_bytes), partitions), size, fan_out)
+
+    def spans(self) -> list[int]:
+        """How many buckets a row is bound for in each shuffle; 1 in the last."""
+        shuffles = 1
+        while self.fan_out**shuffles < self.count:
+            shuffles += 1
+        cuts = min(math.ceil(self.count ** (1 / shuffles)), self.fan_out)
+        return [cuts**left for left in reversed(range(shuffles))]
+
+    def send(self, records: np.ndarray, to: np.ndarray, compressed: bool = False) -> pa.RecordBatch:
+        """`PACKED` rows that take each record `to` its bucket. Text is worth being `compressed`."""
+        return _pack(records, to, self.spans()[0], compressed)
+
+    def spread(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """`send` records to the buckets of their hashes."""
+        return self.send(records, bucket_of(hashes, self.count))
+
+    def send_counts(self, keys: np.ndarray, at_least: int = 1) -> pa.RecordBatch:
+        """Count a block of hashes before the shuffle, as `COUNTED` records."""
+        keys, counts = tally(keys)
+        records = records_of(COUNTED, key=keys, count=counts).compress(counts >= at_least)
+        return self.spread(records, records["key"])
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """Pass rows through any relays, after which each is bound for one bucket."""
+        for span, narrower in pairwise(self.spans()):
+            lanes = math.ceil(self.size * span / self.count / _RELAY_BYTES)
+            sent = _relay(sent, max(lanes, 1), narrower)
+        return sent
+
+    def each(
+        self,
+        sent: DataFrame,
+        dtype: np.dtype,
+        work: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
+        schema: str = PACKED,
+    ) -> DataFrame:
+        """Bring the records of each bucket together and run `work(bucket, records)` on them."""
+
+        def run(
+            key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            yield from work(key[0].as_py(), unpack(rows, dtype))
+
+        return self.relayed(sent).groupBy("bucket").applyInArrow(run, schema)
+
+
+def _pack(records: np.ndarray, to: np.ndarray, span: int, compressed: bool) -> pa.RecordBatch:
+    onward = {"onward": to.astype(np.int32)} if span > 1 else {}
+    rows = pack_by("bucket", to.astype(np.int64) // span, records=records, **onward)
+    if not onward:
+        rows = rows.append_column("onward", pa.nulls(len(rows), pa.binary()))
+    if compressed:
+        codec = pa.Codec("zstd", 1)
+        frames = [codec.compress(value.as_buffer(), asbytes=True) for value in rows["records"]]
+        rows = rows.set_column(1, "records", pa.array(frames, pa.binary()))
+    return rows.append_column("compressed", pa.repeat(compressed, len(rows)))
+
+
+def _record_bytes(rows: pa.RecordBatch) -> np.ndarray:
+    data = flat_bytes(rows["records"])[0]
+    if not rows["compressed"][0].as_py():
+        return data
+    return np.frombuffer(pa.input_stream(pa.py_buffer(data), "zstd").read(), np.uint8)
+
+
+def _relay(sent: DataFrame, lanes: int, span: int) -> DataFrame:
+    """Pool the rows of each span in some lanes, and cut them block by block for a narrower span."""
+
+    def addressed(rows: pa.RecordBatch) -> np.ndarray:
+        data, to = _record_bytes(rows), flat_bytes(rows["onward"])[0].view(np.int32)
+        dtype = np.dtype([("to", "i4"), ("record", f"V{len(data) // len(to)}")])
+        return records_of(dtype, to=to, record=data.view(dtype["record"]))
+
+    def pass_on(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(rows)
+        for block in in_blocks(map(addressed, chain([first], rows))):
+            yield _pack(block["record"], block["to"], span, first["compressed"][0].as_py())
+
+    # A task that runs again may cut its rows differently, but it sends them down the same lane.
+    in_lanes = sent.withColumn("lane", F.spark_partition_id() % lanes)
+    return in_lanes.groupBy("bucket", "lane").applyInArrow(pass_on, PACKED)
 
 
 def sum_counts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

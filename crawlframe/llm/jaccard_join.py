@@ -37,12 +37,9 @@ from crawlframe.llm.core.arrays import (
 from crawlframe.llm.core.buckets import (
     COUNTED,
     PACKED,
-    bucket_count,
+    Buckets,
     bucket_of,
     in_blocks,
-    pack,
-    pack_counts,
-    per_bucket,
     records_of,
     sum_counts,
 )
@@ -97,7 +94,7 @@ def jaccard_groups(
     texts = distinct.where(F.col("text").rlike(WORD))
 
     segments = total_bytes(texts) / _TEXT_BYTES_PER_WORD * max(1 / threshold - 1, 0.05)
-    buckets = bucket_count(docs.sparkSession, 2 * segments * _ENTRY.itemsize)
+    buckets = Buckets.for_bytes(docs.sparkSession, 2 * segments * _ENTRY.itemsize)
     costs = _list_costs(texts, scheme, buckets)
     sizes, probed = _plan_probes(texts, scheme, costs)
     units = _verification_units(_shared_lists(texts, scheme, costs, probed, buckets))
@@ -242,7 +239,7 @@ class _Scheme:
             yield segments, self.allocate(sets, bands_down, segments, costs)
 
 
-def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: int) -> Broadcast:
+def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: Buckets) -> Broadcast:
     """The lengths of the longest inverted lists. They steer the search, but not its result.
 
     Segments are counted exactly. Their far more numerous neighbours are counted only where a block
@@ -252,9 +249,9 @@ def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: int) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sliced(batches, 1 << 22):
             cut = [scheme.segments(scheme.hashed_sets(rows["text"])) for rows in sliced([block])]
-            yield pack_counts(np.concatenate([part.whole for part in cut]), buckets)
+            yield buckets.send_counts(np.concatenate([part.whole for part in cut]))
             shortened = np.concatenate([part.shortened for part in cut])
-            yield pack_counts(_neighbourhood(shortened), buckets, at_least=2)
+            yield buckets.send_counts(_neighbourhood(shortened), at_least=2)
 
     def long_lists(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         lists, lengths = sum_counts(records)
@@ -262,7 +259,7 @@ def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: int) -> Broadcast:
         yield pa.record_batch({"list": lists[long].view(np.int64), "length": lengths[long]})
 
     counted = texts.select("text").mapInArrow(count, PACKED)
-    lists = stage(per_bucket(counted, COUNTED, long_lists, "list long, length long"))
+    lists = stage(buckets.each(counted, COUNTED, long_lists, "list long, length long"))
     shortest = (lists.agg(F.sum("length")).first()[0] or 0) / _MAX_COSTED_LISTS
     longest = lists.where(F.col("length") >= shortest).toArrow()
     table = KeyTable(column(longest, "list"), column(longest, "length"))
@@ -337,7 +334,7 @@ def _entries(
 
 
 def _shared_lists(
-    texts: DataFrame, scheme: _Scheme, costs: Broadcast, probed: Broadcast, buckets: int
+    texts: DataFrame, scheme: _Scheme, costs: Broadcast, probed: Broadcast, buckets: Buckets
 ) -> DataFrame:
     """The entries of the inverted lists in which a document that asks can meet another."""
 
@@ -345,7 +342,7 @@ def _shared_lists(
         made = (_entries(rows, scheme, costs.value, probed.value) for rows in sliced(batches))
         for block in in_blocks(part for parts in made for part in parts):
             spread = np.where(block["flags"] & _CROWDED, mix(block["id"]), block["list"])
-            yield pack(block, bucket_of(spread, buckets))
+            yield buckets.spread(block, spread)
 
     def meet(_: int, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
         entries = entries.take(np.argsort(entries["list"]))
@@ -364,7 +361,7 @@ def _shared_lists(
         )
 
     schema = "list long, id long, asks boolean, answers boolean"
-    return stage(per_bucket(texts.mapInArrow(scatter, PACKED), _ENTRY, meet, schema))
+    return stage(buckets.each(texts.mapInArrow(scatter, PACKED), _ENTRY, meet, schema))
 
 
 def _verification_units(entries: DataFrame) -> DataFrame:

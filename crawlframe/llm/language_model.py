@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +38,9 @@ from crawlframe.llm.core.bloom import LogFrequencyFilter, build_block, expected_
 from crawlframe.llm.core.buckets import (
     COUNTED,
     PACKED,
-    bucket_count,
+    Buckets,
     bucket_of,
     in_blocks,
-    pack,
-    pack_counts,
-    per_bucket,
     records_of,
     sum_counts,
     unpack,
@@ -83,12 +80,12 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
     if order < 1 or bits_per_entry < 4:
         raise ConfigError("the order must be at least 1 and bits_per_entry at least 4")
     grams = order * total_bytes(docs) / _TEXT_BYTES_PER_TOKEN
-    buckets = bucket_count(docs.sparkSession, grams * COUNTED.itemsize / 2)
+    buckets = Buckets.for_bytes(docs.sparkSession, grams * COUNTED.itemsize / 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = (_gram_keys(rows["text"], order)[0].ravel() for rows in sliced(batches))
         for block in in_blocks(keys):
-            yield pack_counts(block, buckets)
+            yield buckets.send_counts(block)
 
     def build(bucket: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         keys, counts = sum_counts(records)
@@ -104,11 +101,11 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
 
     schema = "bucket long, block binary, words array<long>, counts array<long>"
     blocks = stage(
-        per_bucket(docs.select("text").mapInArrow(count, PACKED), COUNTED, build, schema)
+        buckets.each(docs.select("text").mapInArrow(count, PACKED), COUNTED, build, schema)
     )
     counts = blocks.select(F.explode("counts").alias("count"))
     tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
-    return NgramModel(order, buckets, blocks, tokens or 0, vocabulary)
+    return NgramModel(order, buckets.count, blocks, tokens or 0, vocabulary)
 
 
 @staged
@@ -287,22 +284,23 @@ def _ask(
     schema: str,
 ) -> DataFrame:
     """Shuffle the rows' `keys` to the model's blocks and back, and summarise each row's answers."""
-    blocks = model.buckets
-    buckets = bucket_count(rows.sparkSession, total_bytes(rows, keys) / 8 * _QUESTION.itemsize)
+    blocks, size = model.buckets, total_bytes(rows, keys) / 8 * _QUESTION.itemsize
+    back = Buckets.for_bytes(rows.sparkSession, size)
     # Where a block would get more questions than fit in a task, copies of it share them by row.
-    copies = math.ceil(buckets / blocks)
+    copies = math.ceil(back.count / blocks)
+    out = replace(back, count=blocks * copies)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, 1 << 22):
             data, sizes = flat_bytes(part["text"])
             values, row = data.view(np.uint64), np.repeat(column(part, "row"), sizes // 8)
             asked = records_of(_QUESTION, value=values, row=row, place=ranges(0, sizes // 8))
-            yield pack(asked, bucket_of(values, blocks) * copies + bucket_of(mix(row), copies))
+            yield out.send(asked, bucket_of(values, blocks) * copies + bucket_of(mix(row), copies))
 
     def reply(questions: pa.Table, block: pa.Table) -> pa.Table:
         asked = unpack(questions.to_batches(), _QUESTION)
         asked["value"] = answer(block, asked["value"].copy()) if len(block) else 0
-        return pa.table(pack(asked, bucket_of(mix(asked["row"]), buckets)))
+        return pa.table(back.spread(asked, mix(asked["row"])))
 
     def gather(_: int, answers: np.ndarray) -> Iterator[pa.RecordBatch]:
         answers = answers.take(np.argsort(answers["row"]))
@@ -314,6 +312,6 @@ def _ask(
     questions = rows.select("row", F.col(keys).alias("text")).mapInArrow(scatter, PACKED)
     first = F.col("bucket") * copies
     copied = model.blocks.withColumn("bucket", F.explode(F.sequence(first, first + copies - 1)))
-    with_blocks = questions.groupBy("bucket").cogroup(copied.groupBy("bucket"))
+    with_blocks = out.relayed(questions).groupBy("bucket").cogroup(copied.groupBy("bucket"))
     answers = with_blocks.applyInArrow(reply, PACKED)
-    return per_bucket(answers, _QUESTION, gather, f"row long, {schema}")
+    return back.each(answers, _QUESTION, gather, f"row long, {schema}")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +40,7 @@ from crawlframe.llm.core.arrays import (
     run_heads,
     run_lengths,
 )
-from crawlframe.llm.core.buckets import (
-    PACKED,
-    bucket_count,
-    bucket_of,
-    compress,
-    decompress,
-    in_blocks,
-    pack,
-    per_bucket,
-    records_of,
-)
+from crawlframe.llm.core.buckets import PACKED, Buckets, bucket_of, in_blocks, pack_by, records_of
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.suffixes import multikey_quicksort
@@ -215,28 +206,30 @@ class _Windows:
 def _find_repeats(texts: DataFrame, windows: _Windows) -> DataFrame:
     """The marks of each `doc` that has any, as `records`."""
     spark = texts.sparkSession
-    anchors = 2 * total_bytes(texts) / (windows.reach + 1)
-    shared = _shared_anchors(texts, windows, bucket_count(spark, anchors * _SIGHTING.itemsize))
+    sightings = 2 * total_bytes(texts) / (windows.reach + 1) * _SIGHTING.itemsize
+    shared = _shared_anchors(texts, windows, Buckets.for_bytes(spark, sightings))
     total = total_bytes(shared, "records") // 4
-    buckets = bucket_count(spark, total * windows.suffix.itemsize)
-    ranges_ = share(spark, _sample_ranges(texts, shared, total, windows, buckets))
+    buckets = Buckets.for_bytes(spark, total * windows.suffix.itemsize)
+    sampled = _sample_ranges(texts, shared, total, windows, buckets.count)
+    buckets = replace(buckets, count=max(buckets.count, sampled.bucket_count))
+    ranges_ = share(spark, sampled)
 
     # Marks travel beside the suffixes, in negative buckets by document.
     def pack_marks(marks: np.ndarray) -> pa.RecordBatch:
-        return pack(marks, ~bucket_of(mix(marks["doc"]), buckets))
+        return buckets.send(marks, ~bucket_of(mix(marks["doc"]), buckets.count))
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(map(windows.suffixes, windows.stretches(batches))):
             equal = pa.array(_as_strings(block["key"]), pa.binary(block["key"].shape[1]))
             suffixes, marks = _settle(block, equal.dictionary_encode().indices.to_numpy())
             yield pack_marks(marks)
-            yield compress(pack(suffixes, ranges_.value.buckets(suffixes)))
+            yield buckets.send(suffixes, ranges_.value.buckets(suffixes), compressed=True)
 
     def sort_bucket(bucket: int, data: np.ndarray) -> Iterator[pa.RecordBatch]:
         if bucket < 0:
             yield pack_marks(data.view(_MARK))
             return
-        suffixes, marks = _sort_and_settle(decompress(data, windows.suffix))
+        suffixes, marks = _sort_and_settle(data.view(windows.suffix))
         is_cut = ranges_.value.cuts(suffixes)
         inside = suffixes.compress(~is_cut)
         unfolded = windows.unfold(inside, _longest_match(inside["key"][:, : windows.length]))
@@ -244,22 +237,22 @@ def _find_repeats(texts: DataFrame, windows: _Windows) -> DataFrame:
         for part in in_blocks(windows.unfold(suffixes.compress(is_cut), windows.length)):
             earliest, marks = _sort_and_settle(part)
             yield pack_marks(marks)
-            yield pack(earliest, bucket_of(_row_hashes(earliest["key"]), buckets))
+            yield buckets.spread(earliest, _row_hashes(earliest["key"]))
 
     def compare_across(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pack_marks(_sort_and_settle(records)[1])
 
     def by_document(_: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pack(marks, marks["doc"], "doc")
+        yield pack_by("doc", marks["doc"], records=marks)
 
     suffixes = texts.join(shared, "doc").mapInArrow(partition, PACKED)
-    found = stage(per_bucket(suffixes, np.dtype("u1"), sort_bucket))
-    across = per_bucket(found.where("bucket >= 0"), windows.window, compare_across)
+    found = stage(buckets.each(suffixes, np.dtype("u1"), sort_bucket))
+    across = buckets.each(found.where("bucket >= 0"), windows.window, compare_across)
     marks = found.where("bucket < 0").unionByName(across)
-    return per_bucket(marks, _MARK, by_document, "doc long, records binary")
+    return buckets.each(marks, _MARK, by_document, "doc long, records binary")
 
 
-def _shared_anchors(texts: DataFrame, windows: _Windows, buckets: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, windows: _Windows, buckets: Buckets) -> DataFrame:
     """For each `doc`, as `records`, the 32-bit fingerprints that another document also has."""
 
     def sight(rows: pa.RecordBatch) -> np.ndarray:
@@ -277,18 +270,18 @@ def _shared_anchors(texts: DataFrame, windows: _Windows, buckets: int) -> DataFr
             sent = is_first | is_shared
             spread = np.where(is_first, hashes, mix(docs))[sent]
             records = records_of(_SIGHTING, fingerprint=hashes, doc=docs, is_shared=is_shared)
-            yield pack(records.compress(sent), bucket_of(spread, buckets))
+            yield buckets.spread(records.compress(sent), spread)
 
     def keep_shared(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         is_shared = _first_and_shared(records["fingerprint"].copy(), records["doc"])[1]
         records = records.compress(is_shared | records["is_shared"])
-        yield pack(records, bucket_of(mix(records["doc"]), buckets))
+        yield buckets.spread(records, mix(records["doc"]))
 
     def by_document(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pack(records["fingerprint"], records["doc"], "doc")
+        yield pack_by("doc", records["doc"], records=records["fingerprint"])
 
-    shared = per_bucket(texts.mapInArrow(scatter, PACKED), _SIGHTING, keep_shared)
-    return stage(per_bucket(shared, _SIGHTING, by_document, "doc long, records binary"))
+    shared = buckets.each(texts.mapInArrow(scatter, PACKED), _SIGHTING, keep_shared)
+    return stage(buckets.each(shared, _SIGHTING, by_document, "doc long, records binary"))
 
 
 def _first_and_shared(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -322,6 +315,7 @@ class _Ranges:
     def __init__(self, splitters: np.ndarray, fan: int, anchor_bytes: int) -> None:
         self.splitters, self.fan, self.anchor_bytes = splitters, fan, anchor_bytes
         self.cut_anchors = splitters.astype(f"S{anchor_bytes}")
+        self.bucket_count = (len(splitters) + 1) * fan
 
     def cuts(self, suffixes: np.ndarray) -> np.ndarray:
         """Whether a splitter has each suffix's anchor, so that other buckets may have it too."""

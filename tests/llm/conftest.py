@@ -3,7 +3,7 @@
 import pytest
 
 from crawlframe.llm.core import similarity, staging
-from crawlframe.llm.core.buckets import BUCKET_BYTES_SETTING
+from crawlframe.llm.core.buckets import BUCKET_BYTES_SETTING, FAN_OUT_SETTING
 from crawlframe.operators.core.skew import SLICE_ROWS_SETTING
 from crawlframe.session import configured
 from tests.support import stored_rows
@@ -11,9 +11,10 @@ from tests.support import stored_rows
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small tables take the plans of large ones: many buckets, salted keys, no broadcast."""
+    """Give small tables the plans of large ones: relayed buckets, salted keys, no broadcast."""
     monkeypatch.setattr(staging, "_MAX_BROADCAST_ROWS", -1)
-    with configured(spark, {BUCKET_BYTES_SETTING: 8_000, SLICE_ROWS_SETTING: 40}):
+    small = {BUCKET_BYTES_SETTING: 8_000, FAN_OUT_SETTING: 7, SLICE_ROWS_SETTING: 40}
+    with configured(spark, small):
         yield
 
 
