@@ -1,9 +1,9 @@
 """The frame of a similarity join: fold copies, compare in tiles, and close the links into groups.
 
 No step lists pairs. A tile reports, for each row, how many links it found and one row to which
-they lead, so a group of n near copies makes on the order of n rows and not n squared. In a large
-group, the rows within half the linking distance of one leader all link with each other by the
-triangle inequality. Such a clique is counted, and its pairs are never compared.
+they lead, so a group of n near copies makes on the order of n rows and not n squared. A large group
+is also cut into `cells`. Pairs of cells that the triangle inequality settles are counted from their
+sizes, and their rows are never compared.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import or_else, sum_if
+from crawlframe.llm.core import cells
 from crawlframe.llm.core.arrays import column
 from crawlframe.llm.core.staging import attach, stage
 from crawlframe.operators.core.graphs import connected_components
@@ -24,6 +25,9 @@ from crawlframe.operators.core.skew import Lookup, row_count
 
 _LINKS = "id long, n_links long, leader long"
 
+# As sets of cells: the rows that lie in no cell of a group's main family, and all rows.
+_OUTSIDERS, _EVERYONE = -(2**63), -1
+
 
 class Folded(NamedTuple):
     """`members` has (id, representative, copies); `distinct` has the representatives' rows."""
@@ -60,13 +64,13 @@ def fold_copies(rows: DataFrame, content: Column) -> Folded:
 class Comparison(NamedTuple):
     """How the rows of a tile are compared, once they are joined to their `content` by id.
 
-    `links` gives the pairs of row numbers that link. `within_half` marks the rows that lie within
-    half the linking distance of one given row. A side of a tile has about `limit` of `weight`.
+    `links` gives the pairs of row numbers that link. `distances` must be those of a metric in which
+    rows link up to a distance of 1. A side of a tile has about `limit` of `weight`.
     """
 
     content: DataFrame
     links: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-    within_half: Callable[[pa.Table, int], np.ndarray]
+    distances: cells.Distances
     weight: Column
     limit: int
 
@@ -74,81 +78,133 @@ class Comparison(NamedTuple):
 def find_links(rows: DataFrame, key: Sequence[str], is_home: Column, how: Comparison) -> DataFrame:
     """Compare the staged rows that ask with those that answer in each group, for `close_links`.
 
-    `is_home` picks at most one group for each id: the one in which it may join a clique.
+    `is_home` picks at most one group for each id: the one in which it may be given a cell.
     """
-    cliques, links = _find_cliques(rows.where(is_home), key, how), how.links
+    placed, links = _find_cells(rows.where(is_home), key, how), how.links
 
     def compare(tile: pa.Table) -> pa.Table:
         one, other = links(tile)
-        apart = column(tile, "clique")[one] != column(tile, "clique")[other]
-        return summarise_links(tile, one[apart], other[apart])
+        family, cell, linked = (column(tile, name) for name in ("family", "cell", "linked"))
+        is_new = (family[one] != family[other]) | (linked[one] & cell[other] == 0)
+        return summarise_links(tile, one[is_new], other[is_new])
 
-    if cliques is None:
-        rows = rows.withColumns({"clique": F.col("id"), "part": F.lit(0)})
+    if placed is None:
+        rows = rows.withColumns(dict.fromkeys(["family", "cell", "linked", "part"], F.lit(0)))
     else:
-        rows = _around_cliques(rows, key, cliques)
+        placed, settled = _settle(placed)
+        rows = _open_parts(rows, key, placed, how)
     tiles = in_tiles(rows, [*key, "part"], how.weight, how.limit).join(how.content, "id")
     found = tiles.groupBy(*key, "part", "tile").applyInArrow(compare, _LINKS)
-    if cliques is None:
-        return found
-    sizes = stage(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
-    sized = attach(cliques, sizes, ["clique"], "id")
-    return found.union(sized.select("id", F.col("size") - F.col("copies"), "clique"))
+    return found if placed is None else found.union(settled)
 
 
-def _find_cliques(rows: DataFrame, key: Sequence[str], how: Comparison) -> DataFrame | None:
-    """The (id, copies, clique) rows near the lowest id of each group that outgrows a tile."""
-    groups = rows.groupBy(*key).agg(F.min("id").alias("clique"), F.sum(how.weight).alias("_weight"))
-    large, within_half = stage(groups.where(F.col("_weight") > how.limit)), how.within_half
+def _find_cells(rows: DataFrame, key: Sequence[str], how: Comparison) -> DataFrame | None:
+    """Place the rows of each group that outgrows a tile. Its lowest id names their `family`."""
+    # The sample has to fit on one side of one tile.
+    draws = F.least(F.floor(how.limit / F.max(how.weight)), F.lit(cells.SAMPLE_ROWS))
+    groups = rows.groupBy(*key).agg(
+        F.min("id").alias("family"),
+        F.sum(how.weight).alias("_weight"),
+        F.greatest(draws, F.lit(1)).alias("_draws"),
+    )
+    large, distances = stage(groups.where(F.col("_weight") > how.limit)), how.distances
     if not row_count(large):
         return None
 
-    def near_leader(tile: pa.Table) -> pa.Table:
-        is_near = within_half(tile, int(column(tile, "answers").argmax()))
-        return tile.select(["id", "copies", "clique"]).filter(is_near & column(tile, "asks"))
+    def choose(sample: pa.Table) -> pa.Table:
+        return cells.choose_centres(sample, distances)
 
-    sides = {"asks": F.lit(True), "answers": F.col("id") == F.col("clique")}
-    members = stage(attach(rows, large, key, "id", "inner").withColumns(sides))
-    tiles = in_tiles(members, ["clique"], how.weight, how.limit).join(how.content, "id")
-    schema = "id long, copies long, clique long"
-    return stage(tiles.groupBy("clique", "tile").applyInArrow(near_leader, schema))
+    def place(tile: pa.Table) -> pa.Table:
+        return cells.place_in_cells(tile, distances)
 
+    members = stage(attach(rows, large, key, "id", "inner"))
+    lots = members.groupBy("family", F.pmod(F.xxhash64("id"), "_draws").alias("_lot"))
+    sample = stage(lots.agg(F.min_by("id", F.struct(F.hash("id"), "id")).alias("id")))
+    centres = sample.join(how.content, "id").groupBy("family").applyInArrow(choose, cells.CENTRES)
+    sides = {"asks": F.lit(True), "answers": F.isnotnull("centre")}
+    members = members.join(stage(centres), "id", "left").withColumns(sides)
+    tiles = in_tiles(members, ["family"], how.weight, how.limit).join(how.content, "id")
+    return stage(tiles.groupBy("family", "tile").applyInArrow(place, cells.PLACED))
 
-def _around_cliques(rows: DataFrame, key: Sequence[str], cliques: DataFrame) -> DataFrame:
-    """Split each group in two parts that have all its pairs but those within its largest clique.
 
-    In `part` 0 the other rows ask everyone, and in `part` 1 the clique asks the other rows.
-    """
-    rows = stage(rows.join(cliques.drop("copies"), "id", "left"))
-    largest = rows.dropna(subset="clique").groupBy(*key).agg(F.mode("clique", True).alias("_main"))
-    rows = attach(rows, stage(largest), key, "id").withColumn("clique", F.coalesce("clique", "id"))
-    parts = rows.withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.isnotnull("_main").cast("int")))
+def _holds(cell_set: Column, cell: Column) -> Column:
+    return cell_set.bitwiseAND(cell) != 0
+
+
+def _settle(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed rows with only occupied cells `open`, and the links between linked cells."""
+    occupied = placed.groupBy("family", "cell", "linked").agg(
+        F.sum("copies").alias("size"), F.min("id").alias("first")
     )
-    inside, second = F.col("clique").eqNullSafe(F.col("_main")), F.col("part") == 1
+    family = Window.partitionBy("family")
+    others = F.collect_list(F.struct("cell", "size", "first")).over(family)
+    partners = F.filter("others", lambda other: _holds(F.col("linked"), other["cell"]))
+    occupied = stage(
+        occupied.withColumn("others", others).select(
+            "family",
+            "cell",
+            "first",
+            F.bit_or("cell").over(family).alias("occupied"),
+            F.aggregate(partners["size"], F.lit(0).cast("long"), lambda a, b: a + b).alias("reach"),
+            partners["first"].alias("leaders"),
+        )
+    )
+    summary = occupied.withColumn("leader", F.array_min("leaders")).drop("leaders", "first")
+    placed = stage(attach(placed, summary, ["family", "cell"], "id"))
+    own = F.when(_holds(F.col("linked"), F.col("cell")), F.col("copies")).otherwise(0)
+    by_row = placed.dropna(subset="leader").select("id", F.col("reach") - own, "leader")
+    by_cell = occupied.select("first", F.lit(0), F.explode("leaders"))
+    still_open = F.col("open").bitwiseAND(F.col("occupied")).alias("open")
+    return placed.select("id", "family", "cell", "linked", still_open), by_row.union(by_cell)
+
+
+def _open_parts(
+    rows: DataFrame, key: Sequence[str], placed: DataFrame, how: Comparison
+) -> DataFrame:
+    """Split each group into parts that leave out the settled pairs of its main family.
+
+    A `part` is a set of cells. Their rows answer in it, and the rows that have just those left open
+    ask. Parts with too few askers to fill a tile are pooled, which makes fewer copies.
+    """
+    rows = stage(rows.join(placed, "id", "left"))
+    largest = rows.dropna(subset="family").groupBy(*key).agg(F.mode("family", True).alias("_main"))
+    rows, inside = attach(rows, stage(largest), key, "id"), F.col("family") == F.col("_main")
+    wanted = F.when(inside, F.col("open").bitwiseOR(_OUTSIDERS)).otherwise(_EVERYONE)
+    demand = rows.where(F.col("asks") & F.isnotnull("_main")).groupBy(*key, wanted.alias("part"))
+    part, is_full = F.col("part"), F.col("weight") >= how.limit
+    pooled = F.bit_or(F.when(~is_full, part))
+    listed = F.array_compact(F.array_append(F.collect_list(F.when(is_full, part)), pooled))
+    parts = demand.agg(F.sum(how.weight).alias("weight")).groupBy(*key)
+    parts = stage(parts.agg(F.array_distinct(listed).alias("_parts"), pooled.alias("_pooled")))
+
+    offered = F.coalesce("_parts", F.array(F.lit(_EVERYONE)))
+    own_part = F.when(F.array_contains(offered, wanted), wanted).otherwise(F.col("_pooled"))
+    own_cell = F.when(inside, F.col("cell")).otherwise(_OUTSIDERS)
     sides = {
-        "asks": F.col("asks") & (inside == second),
-        "answers": F.col("answers") & ~(inside & second),
+        "asks": F.col("asks") & (part == own_part),
+        "answers": F.col("answers") & _holds(part, own_cell),
     }
-    return parts.withColumns(sides).where("asks OR answers").drop("_main")
+    rows = attach(rows, parts, key, "id").withColumn("part", F.explode(offered)).withColumns(sides)
+    rows = rows.where("asks OR answers").drop("_main", "_parts", "_pooled", "open")
+    return stage(rows.fillna(0, ["family", "cell", "linked"]))
 
 
 def in_tiles(rows: DataFrame, key: Sequence[str], weight: Column, limit: int) -> DataFrame:
     """Split each group of staged rows into numbered tiles of about `limit` weight a side.
 
     Rows have an `id` and the flags `asks` and `answers`. Each row that asks meets each row of its
-    group that answers in exactly one `tile`, where both have their flag set.
+    group that answers in exactly one `tile`, where both have their flag set. A large group in
+    which nobody asks, or nobody answers, gets no tiles.
     """
     # A row cannot be split, so even the heaviest counts as one side of one tile.
     weight = F.least(weight, F.lit(limit))
     sizes = rows.groupBy(*key).agg(
-        *(
-            F.greatest(F.ceil(sum_if(F.col(side), weight) / limit), F.lit(1)).alias(name)
-            for side, name in (("asks", "_down"), ("answers", "_across"))
-        )
+        F.ceil(sum_if(F.col("asks"), weight) / limit).alias("_down"),
+        F.ceil(sum_if(F.col("answers"), weight) / limit).alias("_across"),
     )
-    rows = attach(rows, stage(sizes.where("_down * _across > 1")), key, "id")
     down, across = or_else("_down", 1), or_else("_across", 1)
+    large = stage(sizes.where(F.greatest(down, across) > 1))
+    rows = attach(rows, large, key, "id").where(down * across > 0)
     own_row, own_column = F.pmod(F.xxhash64("id"), down), F.pmod(F.xxhash64("id"), across)
     none = F.array().cast("array<long>")
     asking = F.when(F.col("asks"), F.sequence(own_row * across, own_row * across + across - 1))

@@ -11,7 +11,7 @@ are found first, and the index is made coarser until it finds enough of those.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -37,6 +37,9 @@ _LINKS_PER_PROBE = 8
 _MIN_LINKS = 20
 _WEIGHTS = ("by_link", "by_probe")
 
+# Near zero, an angle has only half the digits of its cosine.
+_ANGLE_MARGIN = 1e-6
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -103,7 +106,7 @@ def near_duplicate_vectors(
     how = Comparison(
         described.drop("label"),
         partial(_search_list, index, min_cosine),
-        partial(_within_half, min_cosine),
+        partial(_angles, min_cosine),
         F.lit(1),
         index.tile_rows,
     )
@@ -265,9 +268,13 @@ def _search_list(index: PivotIndex, min_cosine: float, tile: pa.Table) -> tuple[
     return asking[one], answering[other]
 
 
-def _within_half(min_cosine: float, tile: pa.Table, leader: int) -> np.ndarray:
-    """Whether each vector's angle to the leader is clearly under half of what still links."""
-    directions = _directions(tile["embedding"], tile["dimensions"][0].as_py())
-    is_near = directions @ directions[leader] >= math.sqrt((1 + min_cosine) / 2) + 1e-9
-    is_near[leader] = True
-    return is_near
+def _angles(min_cosine: float, tile: pa.Table, clusters: Sequence[np.ndarray]) -> np.ndarray:
+    """The angles to the mean direction of each cluster, as a share of the widest that links."""
+    directions = _directions(tile["embedding"], len(tile["embedding"][0]))
+    sums = np.stack([directions[rows].sum(axis=0) for rows in clusters])
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    # Vectors that cancel out have no centre. All angles to it are right, which settles nothing.
+    centres = np.divide(sums, lengths, out=np.zeros_like(sums), where=lengths > 0.5)
+    angles = np.arccos((np.vstack([directions, centres]) @ centres.T).clip(-1, 1))
+    widest = max(math.acos(np.clip(min_cosine, -1, 1)), _ANGLE_MARGIN)
+    return (angles + _ANGLE_MARGIN) / widest

@@ -9,7 +9,7 @@ are shortest, which steers around passages that many documents share (Deng, Li,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -33,6 +33,7 @@ from crawlframe.llm.core.arrays import (
     ranges,
     run_heads,
     run_lengths,
+    tally,
 )
 from crawlframe.llm.core.buckets import (
     COUNTED,
@@ -51,7 +52,7 @@ from crawlframe.llm.core.similarity import (
     fold_copies,
     join_spread,
 )
-from crawlframe.llm.core.staging import stage, staged
+from crawlframe.llm.core.staging import attach, stage, staged
 from crawlframe.llm.core.texts import WORD, sliced, split_words, total_bytes
 from crawlframe.settings import ConfigError
 
@@ -105,7 +106,7 @@ def jaccard_groups(
     # Each document also weighs a fixed amount, which bounds the rows of a tile of short texts.
     weight = F.col("n_shingles") + tile_words // 1_000
     how = Comparison(
-        candidates, partial(_verify, scheme), partial(_within_half, scheme), weight, tile_words
+        candidates, partial(_verify, scheme), partial(_distances, scheme), weight, tile_words
     )
     links = find_links(units, ["unit"], F.col("asks"), how)
     return close_links(members, sizes, links).select(
@@ -367,17 +368,21 @@ def _shared_lists(
 def _verification_units(entries: DataFrame) -> DataFrame:
     """Put each document that asks in one `unit`, together with all that answer any of its probes.
 
-    Near copies meet in many lists. Each joins the unit named after the lowest id of its longest
-    list, so they mostly land together and a text is sent a few times, not once per candidate.
+    Near copies meet in many lists. Each joins the unit named after the lowest id in its long lists,
+    and follows that document if it joined a lower one. So they land together whichever lists their
+    edits made them miss, and a text is sent a few times, not once per candidate.
     """
     lists = entries.groupBy("list").agg(F.min("id").alias("unit"), F.count("*").alias("length"))
     asking = join_spread(entries.where("asks"), lists, "list")
-    homes = stage(
-        asking.groupBy("id").agg(
-            F.min_by("unit", F.struct(-F.col("length"), "unit")).alias("unit"),
-            F.collect_list("list").alias("lists"),
-        )
+    probes = asking.groupBy("id").agg(
+        F.collect_list(F.struct("list", "unit", "length")).alias("probes"),
+        F.max("length").alias("longest"),
     )
+    long = F.filter("probes", lambda probe: 2 * probe["length"] > F.col("longest"))
+    unit = F.array_min(long["unit"]).alias("unit")
+    homes = stage(probes.select("id", unit, F.col("probes.list").alias("lists")))
+    moved = stage(homes.where("unit < id").select("id", "unit").toDF("unit", "lower"))
+    homes = attach(homes, moved, ["unit"], "id").withColumn("unit", F.coalesce("lower", "unit"))
     asked = homes.select("unit", F.explode("lists").alias("list")).distinct()
     answering = join_spread(entries.where("answers"), asked, "list", "inner")
     roles = homes.select("unit", "id", F.lit(True).alias("asks")).unionByName(
@@ -400,13 +405,21 @@ def _verify(scheme: _Scheme, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(asks)[one], np.flatnonzero(answers)[other]
 
 
-def _within_half(scheme: _Scheme, tile: pa.Table, leader: int) -> np.ndarray:
-    """Whether each set's Jaccard distance from the leader's is at most half of what still links."""
+def _distances(scheme: _Scheme, tile: pa.Table, clusters: Sequence[np.ndarray]) -> np.ndarray:
+    """The Jaccard distances to each cluster's consensus, as a share of the greatest that links.
+
+    A consensus has the items of more than half the cluster, so it lacks each copy's own edits.
+    """
     sets = scheme.exact_sets(tile["text"].combine_chunks())
-    theirs = sets.items[owners(sets.sizes) == leader]
-    common = part_sums(np.isin(sets.items, theirs, kind="table"), sets.sizes)
-    either = sets.sizes + len(theirs) - common
-    return 2 * common * scheme.whole >= either * (scheme.whole + scheme.shared)
+    starts, centres = bounds_of(sets.sizes), []
+    for rows in clusters:
+        items, counts = tally(sets.items[ranges(starts[rows], sets.sizes[rows])])
+        centres.append(items[2 * counts > len(rows)])
+    items = np.concatenate([sets.items, *centres])
+    sizes = np.append(sets.sizes, [len(centre) for centre in centres])
+    common = np.column_stack([part_sums(np.isin(items, c, kind="table"), sizes) for c in centres])
+    either = sizes[:, None] + sizes[len(tile) :] - common
+    return (either - common) / either.clip(1) / max(1 - scheme.shared / scheme.whole, 1e-12)
 
 
 def _overlaps(sets: _Sets, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.core.arrays import KeyTable, mix
 from crawlframe.llm.core.bloom import LogFrequencyFilter, build_block
+from crawlframe.llm.core.cells import choose_centres, place_in_cells
 from crawlframe.llm.core.ranks import with_rank
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.similarity import in_tiles, summarise_links
@@ -80,6 +81,26 @@ def test_a_tile_reports_its_groups_and_link_counts(ids, pairs):
     }
 
 
+@quickly
+@given(st.lists(st.integers(0, 80), min_size=1, max_size=40), st.integers(1, 20))
+def test_cells_settle_no_pair_wrongly(points, drawn):
+    """The points lie on a line and link up to 16 apart, so many fall on the edge of a ring."""
+
+    def distances(rows, clusters):
+        at = np.array(points)[rows["id"].to_numpy()]
+        centres = np.array([at[members].mean() for members in clusters])
+        return abs(np.append(at, centres)[:, None] - centres) / 16
+
+    rows = [{"id": n, "copies": 1, "family": 0, "asks": True} for n in range(len(points))]
+    sample = choose_centres(pa.Table.from_pylist(rows[:drawn]), distances).to_pylist()
+    chosen, blank = {row["id"]: row for row in sample}, dict.fromkeys(["centre", "gaps"])
+    tile = pa.Table.from_pylist([row | chosen.get(row["id"], blank) for row in rows])
+    for one, other in product(place_in_cells(tile, distances).to_pylist(), repeat=2):
+        if not one["open"] & other["cell"]:
+            is_link = abs(points[one["id"]] - points[other["id"]]) <= 16
+            assert bool(one["linked"] & other["cell"]) == is_link
+
+
 def test_bloom_levels_are_never_too_low_and_rarely_too_high():
     keys, counts = mix(np.arange(40_000)), np.random.default_rng(1).zipf(1.7, 20_000)
     block = build_block(keys[:20_000], counts, 10)

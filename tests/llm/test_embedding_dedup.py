@@ -73,8 +73,9 @@ def test_a_large_group_is_counted_exactly_in_tiles(spark, as_if_large):
     assert groups(found) == linked_groups(range(450), lambda one, other: links[one, other])
 
 
-def test_the_work_for_a_large_tight_group_is_in_proportion_to_its_size(spark, tiled_rows):
-    vectors = 1 + np.random.default_rng(3).normal(size=(2_000, 16)) * 0.02
+@pytest.mark.parametrize(("width", "noise"), [(16, 0.02), (256, 0.15)], ids=["tight", "loose"])
+def test_the_work_for_a_large_group_is_in_proportion_to_its_size(spark, tiled_rows, width, noise):
+    vectors = 1 + np.random.default_rng(3).normal(size=(2_000, width)) * noise
     rows = embeddings(spark, vectors.tolist(), [1] * 2_000)
     found = groups(near_duplicate_vectors(rows, index=PivotIndex(tile_rows=20)))
     assert set(found.values()) == {(0, 1_999)}

@@ -79,6 +79,31 @@ def test_the_work_for_a_large_tight_group_is_in_proportion_to_its_size(spark, ti
     assert sum(tiled_rows) < 4 * 600
 
 
+def edited(chance, page, edits):
+    words = page.split()
+    for at in chance.sample(range(len(words)), edits):
+        words[at] = f"edit{chance.random()}"
+    return " ".join(words)
+
+
+def test_versions_of_a_page_with_edits_in_every_copy_are_settled_by_cells(spark, tiled_rows):
+    chance = random.Random(3)
+    page = prose(chance, 200)
+    versions = [page, edited(chance, page, 12)]
+    texts = [edited(chance, versions[n % 2], 2) for n in range(600)]
+    found = found_groups(documents(spark, texts), tile_words=6_000)
+    assert found == by_brute_force(texts, 0.8, 5)
+    assert sum(tiled_rows) < 4 * 600
+
+
+def test_a_group_that_is_linked_only_in_part_is_counted_exactly(spark):
+    chance = random.Random(4)
+    page = prose(chance, 200)
+    versions = [edited(chance, page, edits) for edits in (0, 2, 5, 9)]
+    texts = [edited(chance, chance.choice(versions), chance.randrange(5)) for _ in range(500)]
+    assert found_groups(documents(spark, texts), tile_words=6_000) == by_brute_force(texts, 0.8, 5)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = ["a b c", "A b  C", "a b c", "x", "y", "z", None, None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[2, 3, 2, 4, 4, None, 6, -7]))
