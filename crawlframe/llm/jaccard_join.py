@@ -65,8 +65,9 @@ _ENTRY_PRICE = 64
 _PROBE_PRICES = np.array([_MIN_COSTED_LENGTH * _ENTRY_PRICE, 8, 4, 2, 1])
 # The entries of a list of this length are spread over all buckets.
 _CROWDED_LENGTH = 200
-# The size of the bit set that tells which lists are probed.
-_PROBED_BITS = 1 << 26
+# The bit set that tells which lists are probed grows with them, from 8 MB to 64 MB.
+_MIN_PROBED_BITS, _MAX_PROBED_BITS = 1 << 26, 1 << 29
+_BITS_PER_PROBE = 8
 _TEXT_BYTES_PER_WORD = 5
 
 _ANSWERS, _ASKS, _CROWDED = 1, 2, 4
@@ -94,10 +95,12 @@ def jaccard_groups(
     members, distinct = fold_copies(rows, F.col("text"))
     texts = distinct.where(F.col("text").rlike(WORD))
 
-    segments = total_bytes(texts) / _TEXT_BYTES_PER_WORD * max(1 / threshold - 1, 0.05)
-    buckets = Buckets.for_bytes(docs.sparkSession, 2 * segments * _ENTRY.itemsize)
-    costs = _list_costs(texts, scheme, buckets)
-    sizes, probed = _plan_probes(texts, scheme, costs)
+    spark, per_word = docs.sparkSession, total_bytes(texts) / _TEXT_BYTES_PER_WORD * _ENTRY.itemsize
+    segment_bytes = 2 * per_word * max(1 / threshold - 1, 0.05)
+    costs = _list_costs(texts, scheme, Buckets.for_bytes(spark, segment_bytes))
+    sizes, probed, fill = _plan_probes(texts, scheme, costs)
+    # Each word has one neighbour, which a set bit lets through whether or not it is wanted.
+    buckets = Buckets.for_bytes(spark, segment_bytes + fill * per_word)
     units = _verification_units(_shared_lists(texts, scheme, costs, probed, buckets))
     units = stage(units.join(sizes, "id"))
     # A hash join picks the candidates out without sorting every text.
@@ -269,10 +272,11 @@ def _list_costs(texts: DataFrame, scheme: _Scheme, buckets: Buckets) -> Broadcas
 
 def _plan_probes(
     texts: DataFrame, scheme: _Scheme, costs: Broadcast
-) -> tuple[DataFrame, Broadcast]:
-    """Each text's `n_shingles`, and a bit set of the neighbour lists and crowded lists in demand.
+) -> tuple[DataFrame, Broadcast, float]:
+    """Each text's `n_shingles`, a bit set of the neighbour and crowded lists in demand, its fill.
 
-    Few of those lists are ever probed, so the bit set saves shuffling most of the index.
+    Few of those lists are ever probed, so the bit set saves shuffling most of the index. Even a
+    full one costs no more than one entry per word.
     """
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,22 +291,25 @@ def _plan_probes(
                 askers += [segments.owner[crowded], segments.owner[points == 2]]
                 askers.append(owners(sets.sizes)[wide])
             askers = np.concatenate(askers)
-            bits = _bit_of(np.concatenate(lists))[np.argsort(askers)]
+            bits = _bit_of(np.concatenate(lists), _MAX_PROBED_BITS)[np.argsort(askers)]
             bits = list_array(bits, np.bincount(askers, minlength=len(rows)))
             yield pa.record_batch({"id": rows["id"], "n_shingles": sets.sizes, "bits": bits})
 
     plans = stage(texts.mapInArrow(plan, "id long, n_shingles long, bits array<long>"))
-    bits = plans.select(F.explode("bits").alias("bit"))
+    wanted = _BITS_PER_PROBE * (plans.agg(F.sum(F.size("bits"))).first()[0] or 0)
+    size = min(max(1 << wanted.bit_length(), _MIN_PROBED_BITS), _MAX_PROBED_BITS)
+    bits = plans.select(F.explode("bits").alias("bit")).withColumn("bit", F.col("bit") % size)
     words = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS word")
     )
-    words, probed = words.toArrow(), np.zeros(_PROBED_BITS // 64, np.int64)
+    words, probed = words.toArrow(), np.zeros(size // 64, np.int64)
     probed[column(words, "at")] = column(words, "word")
-    return plans.drop("bits"), share(texts.sparkSession, probed)
+    fill = float(np.bitwise_count(probed.view(np.uint64)).sum() / size)
+    return plans.drop("bits"), share(texts.sparkSession, probed), fill
 
 
-def _bit_of(lists: np.ndarray) -> np.ndarray:
-    return lists.view(np.int64) & _PROBED_BITS - 1
+def _bit_of(lists: np.ndarray, size: int) -> np.ndarray:
+    return lists.view(np.int64) & size - 1
 
 
 def _entries(
@@ -313,7 +320,7 @@ def _entries(
     item_ids = np.repeat(ids, sets.sizes)
 
     def in_demand(lists: np.ndarray) -> np.ndarray:
-        bits = _bit_of(lists)
+        bits = _bit_of(lists, 64 * len(probed))
         return (probed[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
     def entries(lists: np.ndarray, ids: np.ndarray, flags: np.ndarray) -> np.ndarray:

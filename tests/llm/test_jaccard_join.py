@@ -48,6 +48,12 @@ def test_splitting_hot_lists_and_large_groups_changes_nothing(spark, as_if_large
     assert found_groups(documents(spark, texts), tile_words=4_000) == by_brute_force(texts, 0.8, 5)
 
 
+def test_a_full_bit_set_of_probes_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MAX_PROBED_BITS", 64)
+    texts = knotty_texts(3)
+    assert found_groups(documents(spark, texts), 0.9, 3) == by_brute_force(texts, 0.9, 3)
+
+
 def test_a_pair_exactly_at_the_threshold_links_at_every_size(spark):
     texts = []
     for size in range(10, 600, 10):
