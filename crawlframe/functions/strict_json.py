@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import ColumnOrName, as_column, bind
@@ -19,9 +19,8 @@ _END_MARK = uuid.uuid4().hex
 def parse(text: ColumnOrName) -> Column:
     """The value of well-formed JSON text, else null. Of a repeated name, the last value counts.
 
-    Spark accepts repeated names only through a setting of the session, which this turns on.
+    Spark accepts repeated names only in a session from `build_session` or `session.prepare`.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after one value. A mark that no text can guess comes second in this list
     # exactly if the text is one value and nothing else.
     listed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))

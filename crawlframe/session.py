@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this, Spark takes JSON with a repeated name for malformed. No function has such an option.
+_NEEDED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _SETTINGS = {
+    **_NEEDED,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
@@ -32,6 +36,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     )
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give any session the one setting that results depend on. Opening an input table does so."""
+    for name, value in _NEEDED.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crawlframe.functions.headers import HEADERS
+from crawlframe.session import prepare
 from crawlframe.settings import ConfigError
 from crawlframe.sources.folders import Folder
 from crawlframe.sources.request_log import RequestLog
@@ -79,6 +80,7 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
     `data_dir` may list several folders with commas, and the first that has the table counts. So
     'served,crawl' takes the log from a job's output and everything else from its input.
     """
+    prepare(spark)
     for folder in (Folder(spark, path) for path in str(data_dir).split(",")):
         path = f"{folder.path}/{name}"
         if folder.has(f"{name}.parquet"):
@@ -108,7 +110,7 @@ def read_files(
     spark: SparkSession, path: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Parquet or JSON-lines files with the schema of table `name`. In JSON, bytes are base64."""
-    return _declare(spark.read, name, file_format).load(path)
+    return _declare(prepare(spark).read, name, file_format).load(path)
 
 
 def stream_files(
@@ -119,7 +121,8 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that arrive anywhere under `path`, as a stream with the schema of table `name`."""
-    reader = _declare(spark.readStream, name, file_format).option("recursiveFileLookup", True)
+    reader = _declare(prepare(spark).readStream, name, file_format)
+    reader = reader.option("recursiveFileLookup", True)
     # By default Spark would pass over a file that arrives with a time of change a week old.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import display, headers, strict_json, times, urls
 from crawlframe.functions.responses import is_success, status_text
+from crawlframe.session import configured
+from crawlframe.sources.inputs import read_table
 from tests.support import frame, header_list, records
 
 
@@ -102,6 +104,14 @@ def test_malformed_json_has_no_fields_and_types_are_not_coerced(check):
     )
 
 
+def test_opening_a_table_prepares_the_session_and_building_a_column_does_not(spark, data_dir):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    with configured(spark, {setting: "false"}):
+        last = strict_json.integer_at(strict_json.parse(F.lit('{"a":1,"a":2}')), "$.a")
+        assert spark.conf.get(setting) == "false"
+        assert read_table(spark, data_dir, "instance_feed").select(last).first()[0] == 2
+
+
 def test_logged_headers_are_read_strictly(check):
     check(
         lambda text: headers.logged_value(text, "User-Agent"),
