@@ -11,7 +11,7 @@ Tight clusters stop early. Evenly spread anchors in many dimensions walk their l
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,6 @@ from crawlframe.llm.core.search import Best, Method, Tiling, any_score, in_zones
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import stage, staged
 from crawlframe.llm.core.vectors import (
-    MAX_CELLS,
     SLACK,
     Matrix,
     Vectors,
@@ -39,6 +38,10 @@ from crawlframe.settings import refuse
 
 _SAMPLES_PER_CLUSTER = 32
 
+# So many scores of one step stay in a processor's cache while they are compared with the bars.
+_SCORES_PER_STEP = 1 << 16
+_MIN_STEP = 64
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -46,8 +49,8 @@ class Mining:
 
     An anchor has up to `positives` positives, and each of those up to `negatives` negatives, which
     score from `low_percent` to `high_percent` of it. There is a cluster for every `cluster_rows`
-    anchors, up to `max_clusters`, fitted on a sample of 32 anchors for each. Members go down their
-    list `stride` candidates at a time. These last three shape the work and never the result.
+    anchors, up to `max_clusters`, fitted on a sample of 32 anchors for each. A walk's first step
+    takes `stride` candidates. These last three shape the work and never the result.
     """
 
     positives: int = 5
@@ -56,7 +59,7 @@ class Mining:
     high_percent: int = 90
     cluster_rows: int = 32
     max_clusters: int = 256
-    stride: int = 512
+    stride: int = 64
 
     def __post_init__(self) -> None:
         counts = self.positives, self.negatives, self.cluster_rows, self.max_clusters, self.stride
@@ -121,7 +124,7 @@ def _shared_lists(
     width, shard_rows = vectors.width, tiling.rows(vectors.width)
     wanted = min(math.ceil(anchors.count / mining.cluster_rows), mining.max_clusters)
     sample = draw_sample(anchors, _SAMPLES_PER_CLUSTER * wanted)
-    centres = share(vectors.rows.sparkSession, fit_centres(sample.directions(), wanted))
+    centres = share(vectors.rows.sparkSession, _cluster_centres(sample.directions(), wanted))
 
     def cluster(rows: pa.RecordBatch) -> tuple[np.ndarray]:
         return (nearest_centres(Matrix.of(rows, width).directions(), centres.value),)
@@ -147,6 +150,28 @@ def _shared_lists(
     return find
 
 
+def _cluster_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """k-means centres, each seeded by the direction that is farthest from the seeds before it.
+
+    A cluster's widest angle sets its bound, so one that spans two topics rules out nothing. Such
+    seeds give every topic a centre before any gets a second (Gonzalez, 1985).
+    """
+    seeds, squares = [], (sample**2).sum(axis=1)
+    away = np.full(len(sample), np.inf)
+    for _ in range(min(count, len(sample))):
+        seeds.append(seed := away.argmax())
+        away = np.minimum(away, squares + squares[seed] - 2 * (sample @ sample[seed]))
+    return fit_centres(np.vstack([sample[seeds], sample]), count)
+
+
+def _steps(listed: np.ndarray, first: int, most: int) -> Iterator[np.ndarray]:
+    """A list in stretches that double: short while the bars rise fast, and long once few pass."""
+    start, length = 0, min(first, most)
+    while start < len(listed):
+        yield listed[start : start + length]
+        start, length = start + length, min(2 * length, most)
+
+
 def _angular_bounds(members: Matrix, directions: np.ndarray, norms: np.ndarray) -> np.ndarray:
     """The most that each candidate can score with any of the members, scaled to length 1."""
     own = members.directions()
@@ -172,8 +197,7 @@ def _walk_lists(
         bounds = _angular_bounds(anchors.take(members), directions, vectors.norms)
         listed = np.flatnonzero(np.isin(labels, own_labels[members]) | (not same_label))
         listed = listed[np.argsort(-bounds[listed])]
-        step = min(stride, MAX_CELLS // len(members) + 1)
-        for rows in (listed[start : start + step] for start in range(0, len(listed), step)):
+        for rows in _steps(listed, stride, max(_SCORES_PER_STEP // len(members), _MIN_STEP)):
             ahead = anchors.norms[members, None] * bounds[rows[0]]
             members = members[best.could_gain(members, ahead).ravel()]
             if not len(members):

@@ -126,6 +126,17 @@ def test_clustered_anchors_stop_early_in_their_lists(spark):
     assert 0 < scored.value < 0.25 * 500 * 1500
 
 
+def test_as_many_clusters_as_topics_keep_each_walk_near_its_own_topic(spark):
+    chance, scored = np.random.default_rng(6), spark.sparkContext.accumulator(0)
+    topics = 20 * np.eye(24)[chance.integers(24, size=1200)] * chance.uniform(0.7, 1, (1200, 1))
+    vectors = topics + chance.normal(size=topics.shape) / 4
+    rows = [(at, vector.tolist(), str(at % 4)) for at, vector in enumerate(vectors)]
+    mining = Mining(cluster_rows=1, max_clusters=24, stride=8)
+    found = mine_hard_negatives(table(spark, rows), is_query(), mining, scored=scored)
+    assert as_bag(records(found)) == as_bag(triplets_by_hand(rows, mining))
+    assert 0 < scored.value < 4 * 400 * 1200 / 24
+
+
 def test_copies_of_one_vector_are_cut_into_shards(spark):
     index = build_index(table(spark, [(at, [1.0], "a") for at in range(200)]), tiling=SMALL_TILES)
     sizes = [row["count"] for row in records(index.entries.groupBy("zone", "shard").count())]
