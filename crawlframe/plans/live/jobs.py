@@ -76,7 +76,8 @@ def stream_serve_requests(
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(job.follow, versions=versions, read_results=results)
     times = {"raw_requests": captures.capture_time()}
-    Backfill(spark, data_dir, out, stream).in_order(times, follow)
+    loading = [partial(job.load_entries, versions)]
+    Backfill(spark, data_dir, out, stream).in_order(times, follow, meanwhile=loading)
     return job.totals()
 
 
@@ -95,7 +96,8 @@ def stream_cache(
     results = partial(read_table, spark, data_dir, "fetch_results")
     follow = partial(cache.follow, versions=versions, read_results=results)
     times = {"queued_requests": F.col("ts")}
-    Backfill(spark, data_dir, out, stream).in_order(times, follow, without=_CONTENT)
+    loading = [partial(cache.entries.start_from, versions)]
+    Backfill(spark, data_dir, out, stream).in_order(times, follow, _CONTENT, meanwhile=loading)
     return cache.verdicts.read().select("rid", *CACHE_KEY, "verdict", "entry_rid")
 
 

@@ -67,19 +67,20 @@ class Backfill:
         times: Mapping[str, Column],
         job: Callable[..., DataStreamWriter],
         without: Sequence[str] = (),
+        meanwhile: Sequence[Callable[[], None]] = (),
     ) -> None:
         """Stream tables through a job in order of time. `times` has each table's name and time.
 
         One range-partitioned write sorts a table into files, `without` the columns that the job has
         no use for, and the stream takes a few files at a time. So the input is read equally often
-        however many batches there are.
+        however many batches there are. The job's own preparations can run `meanwhile`.
         """
         if any(self._first_seen(f"{name}_source", "inbox") != "inbox" for name in times):
             raise ConfigError(f"{self.output_dir} follows its input in any order; use a new folder")
         tables = {n: read_table(self.spark, self.data_dir, n).drop(*without) for n in times}
         batches = max(map(self._batches, tables.values()))
         steps = (partial(self._through_inbox, n, tables[n], batches, times[n]) for n in times)
-        self._drain(job(*run_together(self.spark, *steps)))
+        self._drain(job(*run_together(self.spark, *steps, *meanwhile)[: len(times)]))
 
     def refuse_changes(self, *names: str) -> None:
         """For a job that ends for good: refuse tables that differ from those of its first run."""

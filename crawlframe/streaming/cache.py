@@ -46,28 +46,42 @@ class CurrentEntries:
 class EntryStore:
     """The current entry of every key, without its content.
 
-    A job's own versions beat those of the cache that it started from.
+    A job's `own` entries beat the `stored` ones, of the cache that it started from. Each kind has a
+    table to itself, so a batch rewrites nothing of the stored cache, however large that is.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StateTable(spark, path, CACHE_KEY, keep_newest("is_own", *VERSION_ORDER))
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        combine = keep_newest(*VERSION_ORDER)
+        self.stored = StateTable(spark, f"{output_dir}/stored_entries", CACHE_KEY, combine)
+        self.own = StateTable(spark, f"{output_dir}/entries", CACHE_KEY, combine)
+
+    def exists(self) -> bool:
+        """Whether entries of either kind were ever taken in."""
+        return self.stored.exists() or self.own.exists()
 
     def start_from(self, versions: DataFrame) -> None:
         """Take in the stored cache: once, and again only if it changes."""
-        if not self.table.folder.has(receipt := f"_{input_version(versions)}"):
-            self.add(versions, is_own=False)
-            self.table.folder.create_text(receipt, "")
+        if not self.stored.folder.has(receipt := f"_{input_version(versions)}"):
+            self.stored.merge(_current(versions))
+            self.stored.folder.create_text(receipt, "")
 
-    def add(self, versions: DataFrame, label: str = "", is_own: bool = True) -> None:
-        """Merge versions in. Doing so twice changes nothing, and a label spares the work."""
-        narrow = versions.select(*CACHE_KEY, *VERSION_ORDER, "status_code")
-        current = newest(narrow, CACHE_KEY, VERSION_ORDER)
-        self.table.merge(current.withColumn("is_own", F.lit(is_own)), label)
+    def add(self, versions: DataFrame, label: str = "") -> None:
+        """Merge own versions in. Doing so twice changes nothing, and a label spares the work."""
+        self.own.merge(_current(versions), label)
 
     def entries_for(self, requests: DataFrame) -> DataFrame:
         """The `entry` of each requested key that has one."""
-        entry = cache.as_entry("stored_at").alias("entry")
-        return self.table.matching(requests).select(*CACHE_KEY, entry)
+        found = self.stored.matching(requests)
+        if self.own.exists():
+            own = self.own.matching(requests).withColumn("is_own", F.lit(True))
+            both = own.unionByName(found.withColumn("is_own", F.lit(False)))
+            found = newest(both, CACHE_KEY, ["is_own"])
+        return found.select(*CACHE_KEY, cache.as_entry("stored_at").alias("entry"))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    narrow = versions.select(*CACHE_KEY, *VERSION_ORDER, "status_code")
+    return newest(narrow, CACHE_KEY, VERSION_ORDER)
 
 
 class LiveCache:
@@ -80,7 +94,7 @@ class LiveCache:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark, self.output_dir = spark, output_dir
         self.verdicts = Table(spark, f"{output_dir}/verdicts")
-        self.entries = EntryStore(spark, f"{output_dir}/entries")
+        self.entries = EntryStore(spark, output_dir)
         self.seen = SeenRids(spark, f"{output_dir}/seen")
 
     def follow(

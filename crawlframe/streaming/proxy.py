@@ -54,7 +54,7 @@ class ProxyJob:
         self.replies = Table(spark, f"{output_dir}/replies")
         self.log = RequestLog(spark, f"{output_dir}/request_log")
         self.cache = Table(spark, f"{output_dir}/cache_versions")
-        self.entries = EntryStore(spark, f"{output_dir}/entries")
+        self.entries = EntryStore(spark, output_dir)
         self.seen = SeenRids(spark, f"{output_dir}/seen")
         self.sessions = SessionStore(spark, f"{output_dir}/sessions")
         self.session_requests = Table(spark, f"{output_dir}/session_requests")
@@ -90,10 +90,14 @@ class ProxyJob:
         def handle(batch: Batch) -> None:
             self._serve(batch.rows, self.entries.entries_for, versions, read_results())
 
-        if self.cache.exists() and not self.entries.table.exists():
+        self.load_entries(versions)
+        return each_batch(captured, self.output_dir, handle)
+
+    def load_entries(self, versions: DataFrame) -> None:
+        """Take the stored cache, and what `serve` fetched earlier, into the stream's entries."""
+        if self.cache.exists() and not self.entries.exists():
             self.entries.add(self.cache.read())
         self.entries.start_from(versions)
-        return each_batch(captured, self.output_dir, handle)
 
     def sent(self) -> DataFrame:
         """Every miss with the session, cookies, user agent and proxy that it went out with."""
@@ -160,7 +164,7 @@ class ProxyJob:
         if self.settings.cache_enabled:
             fetched = cache.as_versions(replies.where(F.col("outcome") == "fetched"), "ts")
             self.cache.append(fetched, label)
-            if self.entries.table.exists():
+            if self.entries.exists():
                 self.entries.add(fetched, label)
 
     def _log_with_sessions(self, replies: DataFrame, label: str) -> None:

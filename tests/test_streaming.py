@@ -162,12 +162,48 @@ def test_a_delivery_that_stopped_half_way_is_finished_in_order(spark, tmp_path,
     assert as_bag(records(verdicts)) == as_bag(stated_rows(data, "stream_cache"))
 
 
-@pytest.mark.parametrize("name", ["stream_cache", "stream_cache_upsert"])
-def test_state_in_many_buckets_gives_the_stated_result(spark, messy_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "state"), [("stream_cache", "stored_entries"), ("stream_cache_upsert", "entries")]
+)
+def test_state_in_many_buckets_gives_the_stated_result(spark, messy_dir, tmp_path, name, state):
     with configured(spark, {BUCKET_BYTES_SETTING: 60_000}):
         found = records(getattr(jobs, name)(spark, messy_dir, str(tmp_path)))
     assert as_bag(found) == as_bag(stated_rows(messy_dir, name))
-    assert list(tmp_path.glob("entries/*/bucket=3"))
+    assert list(tmp_path.glob(f"{state}/*/bucket=3"))
+
+
+def test_batches_rewrite_nothing_of_the_stored_cache(spark, tmp_path):
+    requests, cache = Inbox(spark, tmp_path, "queued_requests"), LiveCache(spark, str(tmp_path))
+    stored = [version(f"v{n}", 999, gid=f"g{n}") for n in range(600)]
+    forced = [request(f"a{n}", 10, gid=f"g{n}", max_age_s=0) for n in range(200)]
+    later = [request(f"b{n}", 20, gid=f"g{n}") for n in range(400)]
+    results = frame(spark, "fetch_results", [result(row["rid"]) for row in forced])
+    with configured(spark, {BUCKET_BYTES_SETTING: 3_000}):
+        for rows in (forced, later):
+            requests.deliver(*rows)
+            versions = frame(spark, "cache_versions", stored)
+            drain(cache.follow(requests.stream(), versions, lambda: results))
+
+    expected = {f"a{n}": f"v{n}" for n in range(200)}
+    expected |= {f"b{n}": f"a{n}" if n < 200 else f"v{n}" for n in range(400)}
+    assert by_key(cache.verdicts.read(), value="entry_rid") == expected
+    assert len(list(tmp_path.glob("stored_entries/commit=*"))) == 1
+    assert cache.entries.own.read().count() == 200
+    assert cache.entries.stored.buckets() > cache.entries.own.buckets() >= 4
+
+
+def test_a_stored_cache_that_has_grown_is_taken_in_below_own_entries(spark, tmp_path):
+    requests, cache = Inbox(spark, tmp_path, "queued_requests"), LiveCache(spark, str(tmp_path))
+    results = frame(spark, "fetch_results", [result("a")])
+    grown = [version("v1", 999, gid="fetched"), version("v2", 999, gid="other")]
+    for stored, rows in (
+        ([], [request("a", 10, gid="fetched")]),
+        (grown, [request("b", 20, gid="fetched"), request("c", 20, gid="other")]),
+    ):
+        requests.deliver(*rows)
+        versions = frame(spark, "cache_versions", stored)
+        drain(cache.follow(requests.stream(), versions, lambda: results))
+    assert by_key(cache.verdicts.read(), value="entry_rid") == {"a": None, "b": "a", "c": "v2"}
 
 
 def test_late_rows_overturn_an_alert(spark, tmp_path):
@@ -269,7 +305,7 @@ def test_a_late_request_never_overwrites_newer_session_state(spark, tmp_path, mo
 
 
 def test_streamed_sessions_equal_the_batch_result(spark, any_dir):
-    with configured(spark, {BUCKET_BYTES_SETTING: 10_000}):
+    with configured(spark, {BUCKET_BYTES_SETTING: 3_000}):
         streamed = records(jobs.stream_sessions(spark, any_dir))
     requests = {row["rid"]: row for row in stored_rows(any_dir, "queued_requests")}
     listed = stated_rows(any_dir, "list_entries")
