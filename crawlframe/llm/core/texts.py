@@ -38,12 +38,14 @@ def total_bytes(rows: DataFrame, name: str = "text") -> int:
     return rows.agg(F.sum(F.octet_length(name))).first()[0] or 0
 
 
-def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+def slices(
+    texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS
+) -> Iterator[slice]:
     """Cut an array of texts into stretches that are small enough to work on at once."""
     bounds, start = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), 0
     while start < len(texts):
         fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
-        end = min(max(fitting, start + 1), start + _SLICE_ROWS)
+        end = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, end)
         start = end
 

@@ -3,7 +3,8 @@
 Every n-gram of the training texts is counted; nothing is pruned. Each bucket of the count builds
 its own block of the filter, at a little over a byte per n-gram. Workers get the filter by broadcast
 and probe it for the counts of each token's n-grams. A filter too large for that stays where it is,
-and the probes are shuffled to its blocks, with the same result.
+and the probes are shuffled to its blocks, with the same result. Texts wait for their answers in
+compressed parcels, each of which asks once for a key, and only a wave of parcels asks at a time.
 
 Tokens are the words with A-Z in lower case, then an end token; 63-bit hashes tell them apart.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import or_else
 from crawlframe.llm.core.arrays import (
     GOLDEN,
     KeyTable,
@@ -30,9 +31,7 @@ from crawlframe.llm.core.arrays import (
     list_values,
     mix,
     part_sums,
-    ranges,
-    run_heads,
-    run_lengths,
+    tally,
 )
 from crawlframe.llm.core.bloom import LogFrequencyFilter, build_block, expected_counts
 from crawlframe.llm.core.buckets import (
@@ -47,13 +46,31 @@ from crawlframe.llm.core.buckets import (
 )
 from crawlframe.llm.core.sharing import share
 from crawlframe.llm.core.staging import stage, staged
-from crawlframe.llm.core.texts import binary_array, flat_bytes, sliced, split_words, total_bytes
+from crawlframe.llm.core.texts import (
+    binary_array,
+    flat_bytes,
+    sliced,
+    slices,
+    split_words,
+    total_bytes,
+)
+from crawlframe.session import configured
 from crawlframe.settings import ConfigError
 
 # The lowest bit of a key is set for single tokens and clear for longer n-grams.
 _END = np.uint64(GOLDEN | 1)
 _TEXT_BYTES_PER_TOKEN = 6
-_QUESTION = np.dtype([("value", "u8"), ("row", "i8"), ("place", "u4")])
+_QUESTION = np.dtype([("value", "u8"), ("parcel", "u8"), ("place", "u4")])
+# An answer has the key's level in its low bits, and a single token's exact count above them.
+_LEVEL_BITS = 8
+
+_PARCEL_BYTES = 4 << 20
+_PARCEL = "content binary, text_bytes long, questions long"
+# The questions of a wave take about this share of the texts' size, unless they fill few buckets.
+_WAVE_SHARE = 0.5
+_MIN_WAVE_BUCKETS = 16
+
+_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 
 
 @dataclass(frozen=True)
@@ -129,40 +146,18 @@ def score_texts(
     if prior_weight <= 0:
         raise ConfigError("prior_weight must be positive")
     smoothing = _Smoothing(model.order, model.tokens, model.vocabulary, prior_weight)
-    frequent = _frequent_words(model, max_broadcast_words)
-    bloom = _broadcast_filter(model, max_broadcast_bytes)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(batches):
-            yield _score_slice(rows, smoothing, frequent.value, bloom and bloom.value)
-
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = """doc_id long, n_tokens long, n_known long, log_counts double, rare_words binary,
-        score double, grams binary"""
-    rows = stage(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    for broadcast in filter(None, (frequent, bloom)):
-        broadcast.destroy()
-
-    def sum_rare(counts: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-        return dict(zip(("rare_known", "rare_logs"), _unigram_sums(counts, sizes)))
-
-    def sum_levels(levels: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-        order = smoothing.order
-        return {"score": smoothing.log_probabilities(levels.reshape(-1, order), sizes // order)}
-
-    rare = _ask(
-        rows, "rare_words", model, _exact_counts, sum_rare, "rare_known long, rare_logs double"
-    )
-    if bloom is None:
-        scores = _ask(rows, "grams", model, _block_levels, sum_levels, "score double")
-        rows = rows.drop("score").join(scores, "row")
+    if (bloom := _broadcast_filter(model, max_broadcast_bytes)) is None:
+        rows = _score_at_blocks(texts, model, smoothing)
+    else:
+        frequent = _frequent_words(model, max_broadcast_words)
+        rows = _score_by_broadcast(texts, model, smoothing, frequent, bloom)
     log_total = math.log10(model.tokens + model.vocabulary + 1)
-    log_counts = F.col("log_counts") + or_else("rare_logs", 0.0)
-    return rows.join(rare, "row", "left").select(
+    return rows.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + or_else("rare_known", 0)).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
@@ -208,43 +203,82 @@ class _Smoothing:
         return part_sums(np.log10(probability), sizes)
 
 
-def _unigram_sums(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return part_sums(counts > 0, sizes), part_sums(np.log10(counts + 1), sizes)
+def _unigram_sums(counts: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    known, logs = part_sums(counts > 0, sizes), part_sums(np.log10(counts + 1), sizes)
+    return {"n_known": known, "log_counts": logs}
 
 
-def _score_slice(
-    rows: pa.RecordBatch,
+def _score_by_broadcast(
+    texts: DataFrame,
+    model: NgramModel,
     smoothing: _Smoothing,
-    frequent: KeyTable,
-    bloom: LogFrequencyFilter | None,
+    frequent: Broadcast,
+    bloom: Broadcast,
+) -> DataFrame:
+    """Score texts where they are read. Only rare words ask the model's blocks for their counts."""
+
+    def rare_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        data, sizes = flat_bytes(rows["rare_words"].combine_chunks())
+        return data.view(np.uint64), sizes // 8
+
+    def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+        scored = pa.Table.from_batches(
+            _score_slice(part, smoothing, frequent.value, bloom.value) for part in sliced([rows])
+        )
+        return _parcel(scored, rows["text"].nbytes, len(rare_words(scored)[0]))
+
+    def finish(rows: pa.Table, answers: np.ndarray, sizes: np.ndarray) -> dict:
+        rare = _unigram_sums(answers >> _LEVEL_BITS, sizes)
+        sums = {name: column(rows, name) + values for name, values in rare.items()}
+        return {"n_tokens": rows["n_tokens"], **sums, "score": rows["score"]}
+
+    parcels = _stage_parcels(texts, pack)
+    frequent.destroy()
+    bloom.destroy()
+    return _ask(parcels, model, rare_words, finish)
+
+
+def _score_slice(
+    rows: pa.RecordBatch, smoothing: _Smoothing, frequent: KeyTable, bloom: LogFrequencyFilter
 ) -> pa.RecordBatch:
     """Sum up what the broadcasts can tell of some texts, and list the keys for the rest."""
     keys, sizes = _gram_keys(rows["text"], smoothing.order)
     words, word_at = np.unique(keys[:, 0], return_inverse=True)
     counts = frequent[words][word_at]
-    is_rare = counts == 0
-    score, grams = pa.nulls(len(rows), pa.float64()), pa.nulls(len(rows), pa.binary())
-    if bloom is None:
-        grams = binary_array(keys.ravel(), sizes * smoothing.order)
-    else:
-        longer = bloom.levels(keys[:, 1:].ravel()).reshape(len(keys), smoothing.order - 1)
-        levels = np.column_stack([bloom.levels(words)[word_at], longer])
-        score = smoothing.log_probabilities(levels, sizes)
-        is_rare &= levels[:, 0] > 0
-    n_known, log_counts = _unigram_sums(counts, sizes)
+    longer = bloom.levels(keys[:, 1:].ravel()).reshape(len(keys), smoothing.order - 1)
+    levels = np.column_stack([bloom.levels(words)[word_at], longer])
+    is_rare = (counts == 0) & (levels[:, 0] > 0)
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
             "n_tokens": sizes,
-            "n_known": n_known,
-            "log_counts": log_counts,
+            **_unigram_sums(counts, sizes),
+            "score": smoothing.log_probabilities(levels, sizes),
             "rare_words": binary_array(keys[is_rare, 0], part_sums(is_rare, sizes)),
-            "score": score,
-            "grams": grams,
         }
     )
 
 
+def _score_at_blocks(texts: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
+    """Score texts without a broadcast. Keys outweigh their texts, so they are never stored."""
+    order = smoothing.order
+
+    def grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, sizes = zip(*(_gram_keys(part["text"], order) for part in sliced(rows.to_batches())))
+        return np.concatenate(keys), np.concatenate(sizes)
+
+    def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+        size = rows["text"].nbytes
+        return _parcel(rows, size, order * size // _TEXT_BYTES_PER_TOKEN // 2)
+
+    def finish(_: pa.Table, answers: np.ndarray, sizes: np.ndarray) -> dict:
+        score = smoothing.log_probabilities(answers & (1 << _LEVEL_BITS) - 1, sizes)
+        sums = _unigram_sums(answers[:, 0] >> _LEVEL_BITS, sizes)
+        return {"n_tokens": sizes, **sums, "score": score}
+
+    return _ask(_stage_parcels(texts, pack), model, grams, finish)
+
+
 def _frequent_words(model: NgramModel, limit: int) -> Broadcast:
     """The exact counts of the words that make up 1/limit of all tokens; at most `limit` can."""
     words = model.blocks.select(F.inline(F.arrays_zip("words", "counts")))
@@ -264,54 +298,102 @@ def _broadcast_filter(model: NgramModel, max_bytes: int) -> Broadcast | None:
     return share(model.blocks.sparkSession, bloom)
 
 
-def _exact_counts(block: pa.Table, keys: np.ndarray) -> np.ndarray:
-    return KeyTable(list_values(block["words"])[0], list_values(block["counts"])[0])[keys]
+def _parcel(rows: pa.Table | pa.RecordBatch, text_bytes: int, questions: int) -> pa.RecordBatch:
+    """Rows as one compressed value, with the size of their texts and about how much they ask."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    content = sink.getvalue().to_pybytes()
+    return pa.record_batch(
+        {"content": [content], "text_bytes": [text_bytes], "questions": [questions]}
+    )
+
+
+def _opened(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.uint64, pa.Table]]:
+    for parcel, content in zip(column(parcels, "parcel").view(np.uint64), parcels["content"]):
+        yield parcel, pa.ipc.open_stream(content.as_buffer()).read_all()
+
+
+def _stage_parcels(texts: DataFrame, pack: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield from (pack(rows[part]) for part in slices(rows["text"], _PARCEL_BYTES, len(rows)))
+
+    # The hash of a single long is one to one, so the ids are both unique and evenly spread.
+    ids = F.xxhash64(F.monotonically_increasing_id())
+    with configured(texts.sparkSession, {"parquet.page.size.row.check.min": 1}):
+        return stage(texts.mapInArrow(pack_all, _PARCEL).withColumn("parcel", ids))
 
 
-def _block_levels(block: pa.Table, keys: np.ndarray) -> np.ndarray:
+def _answers(block: pa.Table, keys: np.ndarray) -> np.ndarray:
     bits = block["block"][0].as_py()
     bloom = LogFrequencyFilter([len(bits)])
     bloom.fill(0, bits)
-    return bloom.levels(keys)
+    counts = KeyTable(list_values(block["words"])[0], list_values(block["counts"])[0])[keys]
+    return counts << _LEVEL_BITS | bloom.levels(keys)
 
 
 def _ask(
-    rows: DataFrame,
-    keys: str,
+    parcels: DataFrame,
     model: NgramModel,
-    answer: Callable[[pa.Table, np.ndarray], np.ndarray],
-    summarise: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
-    schema: str,
+    keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    finish: Callable[[pa.Table, np.ndarray, np.ndarray], dict],
 ) -> DataFrame:
-    """Shuffle the rows' `keys` to the model's blocks and back, and summarise each row's answers."""
-    blocks, size = model.buckets, total_bytes(rows, keys) / 8 * _QUESTION.itemsize
-    back = Buckets.for_bytes(rows.sparkSession, size)
-    # Where a block would get more questions than fit in a task, copies of it share them by row.
+    """The `_SCORES` of all rows in parcels, once the model's blocks have answered for their keys.
+
+    `keys_of` gives the keys of a parcel's rows and how many each has. `finish` gets the rows, the
+    answers in the shape of the keys, and those numbers. Each wave frees its shuffle for the next.
+    """
+    spark = parcels.sparkSession
+    text_bytes, questions = parcels.agg(F.sum("text_bytes"), F.sum("questions")).first()
+    size = (questions or 0) * _QUESTION.itemsize
+    most = Buckets.for_bytes(spark, size).count // _MIN_WAVE_BUCKETS
+    waves = max(min(math.ceil(size / (text_bytes or 1) / _WAVE_SHARE), most), 1)
+    ask = partial(_ask_wave, model, Buckets.for_bytes(spark, size / waves), keys_of, finish)
+    wave = F.pmod("parcel", F.lit(waves))
+    # A parcel has megabytes, so thousands of them must not be read at once.
+    with configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": 8}):
+        scored = [stage(ask(parcels.where(wave == number))) for number in range(waves)]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _ask_wave(
+    model: NgramModel, back: Buckets, keys_of: Callable, finish: Callable, parcels: DataFrame
+) -> DataFrame:
+    """Shuffle the distinct keys of each parcel to the model's blocks, and the answers back."""
+    blocks = model.buckets
+    # Where a block would get more questions than fit in a task, copies of it share the parcels.
     copies = math.ceil(back.count / blocks)
     out = replace(back, count=blocks * copies)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches, 1 << 22):
-            data, sizes = flat_bytes(part["text"])
-            values, row = data.view(np.uint64), np.repeat(column(part, "row"), sizes // 8)
-            asked = records_of(_QUESTION, value=values, row=row, place=ranges(0, sizes // 8))
-            yield out.send(asked, bucket_of(values, blocks) * copies + bucket_of(mix(row), copies))
+        for parcel, rows in (opened for batch in batches for opened in _opened(batch)):
+            keys = tally(keys_of(rows)[0].ravel())[0]
+            asked = records_of(_QUESTION, value=keys, parcel=parcel, place=np.arange(len(keys)))
+            yield out.send(asked, bucket_of(keys, blocks) * copies + bucket_of(parcel, copies))
 
     def reply(questions: pa.Table, block: pa.Table) -> pa.Table:
         asked = unpack(questions.to_batches(), _QUESTION)
-        asked["value"] = answer(block, asked["value"].copy()) if len(block) else 0
-        return pa.table(back.spread(asked, mix(asked["row"])))
-
-    def gather(_: int, answers: np.ndarray) -> Iterator[pa.RecordBatch]:
-        answers = answers.take(np.argsort(answers["row"]))
-        heads = run_heads(answers["row"])
-        sizes, values = run_lengths(heads), np.empty(len(answers), np.int64)
-        values[np.repeat(np.flatnonzero(heads), sizes) + answers["place"]] = answers["value"]
-        yield pa.record_batch({"row": answers["row"][heads], **summarise(values, sizes)})
-
-    questions = rows.select("row", F.col(keys).alias("text")).mapInArrow(scatter, PACKED)
+        asked["value"] = _answers(block, asked["value"].copy()) if len(block) else 0
+        return pa.table(back.spread(asked, asked["parcel"]))
+
+    def gather(answers: pa.Table, waiting: pa.Table) -> pa.Table:
+        answered, scored = unpack(answers.to_batches(), _QUESTION), []
+        for parcel, rows in _opened(waiting):
+            keys, sizes = keys_of(rows)
+            distinct, places = np.unique(keys.ravel(), return_inverse=True)
+            own, values = answered[answered["parcel"] == parcel], np.empty(len(distinct), np.int64)
+            values[own["place"]] = own["value"]
+            scores = finish(rows, values[places].reshape(keys.shape), sizes)
+            scored.append(pa.table({"doc_id": rows["doc_id"], **scores}))
+        return pa.concat_tables(scored)
+
+    parcels = parcels.select("parcel", "content")
     first = F.col("bucket") * copies
     copied = model.blocks.withColumn("bucket", F.explode(F.sequence(first, first + copies - 1)))
-    with_blocks = out.relayed(questions).groupBy("bucket").cogroup(copied.groupBy("bucket"))
-    answers = with_blocks.applyInArrow(reply, PACKED)
-    return back.each(answers, _QUESTION, gather, f"row long, {schema}")
+    questions = out.relayed(parcels.mapInArrow(scatter, PACKED)).groupBy("bucket")
+    answers = questions.cogroup(copied.groupBy("bucket")).applyInArrow(reply, PACKED)
+    # This is `bucket_of`, by which the answers are spread.
+    home = F.shiftright(F.shiftrightunsigned("parcel", 32) * back.count, 32)
+    waiting = parcels.withColumn("bucket", home).groupBy("bucket")
+    return back.relayed(answers).groupBy("bucket").cogroup(waiting).applyInArrow(gather, _SCORES)

@@ -7,9 +7,12 @@ from collections import Counter
 
 import pytest
 
-from crawlframe.llm import queries
+from crawlframe.llm import language_model, queries
+from crawlframe.llm.core.buckets import BUCKET_BYTES_SETTING
 from crawlframe.llm.core.texts import WORD
 from crawlframe.llm.language_model import fit_ngram_model, score_texts
+from crawlframe.session import configured
+from crawlframe.sources.folders import input_bytes
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import as_bag, by_key, records
 
@@ -69,6 +72,34 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts, as_i
     assert as_bag(records(found)) == as_bag(expected)
 
 
+def test_rare_words_get_their_exact_counts_beside_a_broadcast_filter(spark, texts):
+    docs = documents(spark, texts)
+    model = fit_ngram_model(docs.where("doc_id % 3 > 0"))
+    found = score_texts(docs, model, max_broadcast_words=50)
+    assert as_bag(records(found)) == as_bag(records(score_texts(docs, model)))
+
+
+def test_scoring_without_a_broadcast_keeps_little_on_disk_at_a_time(spark, monkeypatch):
+    chance = random.Random(3)
+    texts = [" ".join(f"w{chance.randrange(9_999)}" for _ in range(400)) for _ in range(200)]
+    docs, size = documents(spark, texts), sum(map(len, texts))
+    model, stage, steps = fit_ngram_model(docs), language_model.stage, []
+    expected = records(score_texts(docs, model))
+
+    def measuring(rows):
+        written = stage(rows)
+        steps.append((input_bytes(written), written.count()))
+        return written
+
+    monkeypatch.setattr(language_model, "stage", measuring)
+    monkeypatch.setattr(language_model, "_PARCEL_BYTES", 10_000, raising=False)
+    with configured(spark, {BUCKET_BYTES_SETTING: 30_000}):
+        found = records(score_texts(docs, model, max_broadcast_bytes=0))
+    assert as_bag(found) == as_bag(expected)
+    assert sum(written for written, _ in steps) < size
+    assert max(rows for _, rows in steps) < len(texts) / 2
+
+
 def test_word_order_counts(spark):
     chance = random.Random(2)
     phrases = [prose(chance, 6) for _ in range(20)]
