@@ -8,6 +8,7 @@ combined. Other keys, and tables without a hot key, pay for the first window onl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -128,6 +129,20 @@ class Timeline:
         """The columns by which sliced rows are grouped into tasks."""
         return self.key if self.slice_number is None else [*self.key, SLICE]
 
+    def finer(self, *names: str) -> Timeline:
+        """The same slices, for rows that are also told apart by further columns."""
+        finer = copy(self)
+        finer.key = [*self.key, *names]
+        return finer
+
+    def apart(self, rows: DataFrame) -> list[tuple[Timeline, DataFrame]]:
+        """The rows of ordinary keys with a timeline that cuts nothing, and any others with this."""
+        if self.slice_number is None:
+            return [(self, rows)]
+        uncut = copy(self)
+        uncut.slice_number = None
+        return [(uncut, rows.where(~self._is_hot)), (self, rows.where(self._is_hot))]
+
     def settled(self, rows: DataFrame) -> DataFrame:
         """Prepare rows that are costly to compute for `scan`, which with hot keys reads twice."""
         return rows if self.slice_number is None else materialize(rows)

@@ -14,7 +14,7 @@ A hot key is walked in slices, side by side, which needs the entry that each sli
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,12 +28,15 @@ from crawlframe.operators.proxy.cache import END_OF_TIME_US, fresh_from, verdict
 from crawlframe.sources.scratch import materialize
 
 
-def run_through_cache(timeline: Timeline, requests: DataFrame) -> DataFrame:
+def run_through_cache(
+    timeline: Timeline, requests: DataFrame, without: Sequence[str] = ()
+) -> DataFrame:
     """Give each request the `entry` as it stands when the request arrives, and its `verdict`.
 
     The requests must be distinct, with `ts`, `rid`, `max_age_s`, `serve_failures` and `response`:
     the entry, stored at `ts`, that a miss would leave, or null. An `entry` column of the same type
-    holds what the key starts with; without that column the cache starts empty.
+    holds what the key starts with; without that column the cache starts empty. Columns that only
+    serve to group and order the requests can be left `without`, which spares the walk their bytes.
     """
     if "entry" not in requests.columns:
         requests = requests.withColumn("entry", F.when(F.lit(False), F.col("response")))
@@ -50,9 +53,8 @@ def run_through_cache(timeline: Timeline, requests: DataFrame) -> DataFrame:
 
     opens = F.row_number().over(Window.partitionBy(*part).orderBy(*timeline.order)) == 1
     ordered = requests.withColumns({"_opens": opens, "_facts": _facts()})
-    walked = ordered.sortWithinPartitions(*part, *timeline.order).mapInArrow(
-        _walk, requests.schema.toNullable()
-    )
+    ordered = ordered.sortWithinPartitions(*part, *timeline.order).drop(*without)
+    walked = ordered.mapInArrow(_walk, requests.drop(*without).schema.toNullable())
     return walked.drop(SLICE).withColumn("verdict", verdict())
 
 

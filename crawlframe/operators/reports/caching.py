@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,33 @@ from crawlframe.keys import CACHE_KEY, REQUEST_ORDER, VERSION_ORDER
 from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, last_before
 from crawlframe.operators.core.versions import as_of, newest, number_runs
-from crawlframe.operators.proxy.cache import as_entry
 from crawlframe.operators.proxy.captures import identifying_headers
 from crawlframe.operators.proxy.live_cache import run_through_cache
 from crawlframe.sources.scratch import materialize
 
 
 def freshness_sweep(log: DataFrame, limits_s: Sequence[int]) -> DataFrame:
-    """The hits and bytes that each age limit would have saved each instance."""
+    """The hits and bytes that each age limit would have saved each instance.
+
+    Rows are multiplied by the limits only after their one shuffle. Just those of hot keys, which
+    are walked in slices, are stored and shuffled again.
+    """
     limits = F.explode(F.lit(list(limits_s)).cast("array<bigint>")).alias("max_age_s")
-    response = as_entry("ts", "response_length").alias("response")
-    answered = log.where(is_answered()).select(*CACHE_KEY, *REQUEST_ORDER, response)
-    trials = answered.distinct().select("*", limits, F.lit(False).alias("serve_failures"))
-    timeline = Timeline(answered.select("*", limits), [*CACHE_KEY, "max_age_s"], REQUEST_ORDER)
+    response = F.struct(F.col("ts").alias("stored_at"), "status_code", "response_length")
+    # Fingerprints of one host begin alike, so a sort is much faster if it starts with a hash.
+    key_hash = F.xxhash64(*CACHE_KEY).alias("key_hash")
+    answered = log.where(is_answered()).select(
+        key_hash, *CACHE_KEY, *REQUEST_ORDER, response.alias("response")
+    )
+
+    def try_limits(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        trials = timeline.distinct(rows).select("*", limits, F.lit(False).alias("serve_failures"))
+        return run_through_cache(timeline.finer("max_age_s"), trials, ["key_hash", "gid", "rid"])
+
+    parts = Timeline(answered, ["key_hash", *CACHE_KEY], REQUEST_ORDER).apart(answered)
     hit = F.col("verdict") == "hit"
     return (
-        run_through_cache(timeline, trials)
+        reduce(DataFrame.unionByName, (try_limits(*part) for part in parts))
         .groupBy("instance", "max_age_s")
         .agg(
             F.count("*").alias("requests"),
