@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import all_of
 from crawlframe.functions.times import floor_div
-from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.core.timeline import Timeline, count_before, max_before, min_after
-from crawlframe.sources.scratch import materialize, materialize_together
+from crawlframe.sources.scratch import materialize
 
 _SHELF_KEY = ["instance", "shelf"]
 BLOCK_KEY = [*_SHELF_KEY, "block"]
@@ -22,8 +21,10 @@ BLOCK_KEY = [*_SHELF_KEY, "block"]
 # A search for part of a URL reads the rows that have the 6 characters from its middle.
 _PIECE_LENGTH = 6
 # The pieces in demand are marked in a table of this many slots, by hash. It turns most others away
-# before the join that decides which are needed.
+# before they are given shelves.
 _PIECE_SLOTS = 1 << 16
+# The bits by which `sifted` knows the wanted keys. In words of 64, they bound its broadcast.
+_SIEVE_BITS = 1 << 26
 
 # The order of marks that have the same value.
 _LOWER_BOUND, _BLOCK_EXTREME, _UPPER_BOUND = range(3)
@@ -32,12 +33,14 @@ _LOWER_BOUND, _BLOCK_EXTREME, _UPPER_BOUND = range(3)
 def cut_into_blocks(
     searches: DataFrame, log: DataFrame, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The searches with their `shelf` and `first` and `last` block, and the rows of all blocks."""
+    """The searches with their `shelf` and `first` and `last` block, and the rows of all blocks.
+
+    The rows leave their long `gid` behind; see `shelf_gid`.
+    """
     shelf_of_search, shelves_of_row = _shelving(searches)
-    searches = searches.withColumn("shelf", shelf_of_search)
-    searches, read = materialize_together(searches, searches.select(_SHELF_KEY).distinct())
-    shelved = log.withColumn("shelf", F.explode(shelves_of_row))
-    needed = materialize(Lookup(shelved, _SHELF_KEY).join(shelved, read, "semi"))
+    searches = materialize(searches.withColumn("shelf", shelf_of_search))
+    shelved = log.withColumn("shelf", F.explode(shelves_of_row)).drop("gid")
+    needed = materialize(sifted(shelved, searches, _SHELF_KEY))
     by_rid = Timeline(needed, _SHELF_KEY, ["rid"])
     numbered = by_rid.scan(needed, distinct=True, block=count_before())
     blocks = numbered.withColumn("block", floor_div("block", block_rows))
@@ -46,6 +49,21 @@ def cut_into_blocks(
     return searches.join(_block_ranges(searches, blocks), "lookup_id"), blocks
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """All rows whose key is among the `wanted`, and those of a few other keys, with no shuffle."""
+    slot = F.pmod(F.xxhash64(*key), F.lit(_SIEVE_BITS))
+    word, place = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+    return rows.join(F.broadcast(words), is_marked, "semi")
+
+
+def shelf_gid() -> Column:
+    """The `gid` of a row on a fingerprint's shelf, where every search for a fingerprint reads."""
+    return F.when(F.col("shelf").startswith("gid:"), F.substr("shelf", F.lit(len("gid:") + 1)))
+
+
 def summarise(blocks: DataFrame) -> DataFrame:
     """What `may_hold_matches` needs to know of each block."""
     return blocks.groupBy(BLOCK_KEY).agg(

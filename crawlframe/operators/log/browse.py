@@ -16,7 +16,14 @@ from crawlframe.functions.columns import non_empty, or_else
 from crawlframe.functions.responses import body_digest
 from crawlframe.functions.times import EXACT_JSON_TIMES
 from crawlframe.operators.core.skew import Lookup
-from crawlframe.operators.log.blocks import BLOCK_KEY, cut_into_blocks, may_hold_matches, summarise
+from crawlframe.operators.log.blocks import (
+    BLOCK_KEY,
+    cut_into_blocks,
+    may_hold_matches,
+    shelf_gid,
+    sifted,
+    summarise,
+)
 from crawlframe.operators.log.search import FILTER_NAMES, PAGE_SIZE, passes
 from crawlframe.sources.scratch import materialize
 
@@ -52,7 +59,8 @@ def _searches(lookups: DataFrame) -> DataFrame:
 
 
 def _matches(pairs: DataFrame) -> DataFrame:
-    passing = pairs.where(passes({name: F.col("filters")[name] for name in FILTER_NAMES}))
+    filters = {name: F.col("filters")[name] for name in FILTER_NAMES}
+    passing = pairs.withColumn("gid", shelf_gid()).where(passes(filters))
     return passing.select("lookup_id", "upward", "rid", "status_code")
 
 
@@ -79,6 +87,7 @@ def _read_outward(searches: DataFrame, blocks: DataFrame, wanted: int) -> DataFr
     """At least the `wanted` matches nearest to each search's cursor, or all that it has.
 
     Each pass reads a longer stride of blocks, for the searches that are still short of matches.
+    Only the blocks of that stride are shuffled for it.
     """
     upward, first, last = F.col("upward"), F.col("first"), F.col("last")
     pending = materialize(searches.withColumn("missing", F.lit(wanted)))
@@ -88,7 +97,8 @@ def _read_outward(searches: DataFrame, blocks: DataFrame, wanted: int) -> DataFr
         high = F.when(upward, F.least(last, first + stride - 1)).otherwise(last)
         probes = pending.withColumn("block", F.explode(F.sequence(low, high)))
         join = partial(Lookup(probes, BLOCK_KEY).join, how="inner", spread_by="lookup_id")
-        pairs = join(join(probes, summaries).where(may_hold_matches()), blocks)
+        read = sifted(blocks, probes, BLOCK_KEY)
+        pairs = join(join(probes, summaries).where(may_hold_matches()), read)
         found.append(materialize(_nearest(_matches(pairs), wanted).drop("nearness")))
         rest = {
             "first": F.when(upward, high + 1).otherwise(first),

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.operators.log import browse as browsing
 from crawlframe.operators.log.browse import browse
 from crawlframe.operators.log.search import LogFilter, fetch_page, page_index, search
 from crawlframe.plans.cache import jobs as cache_jobs
@@ -28,6 +29,7 @@ from tests.support import (
     by_key,
     frame,
     header_list,
+    plan_nodes,
     records,
     request,
     result,
@@ -125,6 +127,27 @@ def test_searches_at_the_very_edges_of_blocks_lose_no_row(spark, tmp_path):
     assert as_bag(records(pages)) == as_bag(stated_rows(data, "log_browse"))
 
 
+def test_browsing_shuffles_only_rows_that_a_search_may_read(spark, tmp_path, monkeypatch):
+    url, shuffled, materialize = "http://shop.example/items", [], browsing.materialize
+    rows = [attempt(f"r{n:03}", n, url=url) for n in range(600)]
+    lookups = [{"lookup_id": 1, "instance": "main", "filters": {"url": "/items"}}]
+    data = write_tables(tmp_path / "in", request_log=rows, log_lookups=lookups)
+
+    def watching(rows):
+        rows.collect()
+        for node in plan_nodes(rows._jdf.queryExecution().executedPlan()):
+            if node.nodeName() == "Exchange" and "url" in node.schema().fieldNames():
+                assert "gid" not in node.schema().fieldNames()
+                shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return materialize(rows)
+
+    monkeypatch.setattr(browsing, "materialize", watching)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pages = browse(*read_tables(spark, data, "log_lookups", "request_log"), block_rows=20)
+    assert as_bag(records(pages)) == as_bag(stated_rows(data, "log_browse"))
+    assert shuffled and sum(shuffled) < len(rows)
+
+
 def test_exported_bodies_are_unchanged_and_misses_are_listed(spark, tmp_path):
     stored = {"response_body": b"\xff\xfe", "response_headers": '{"A":["1","2"]}'}
     asked = [{"gid": "g"}, {"rid": "lost"}, {"gid": "g", "instance": "other"}]
