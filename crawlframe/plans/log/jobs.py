@@ -198,7 +198,7 @@ def log_attach_responses(
     says for each rid whether it was kept, completed, failed or is still pending.
     """
     earlier, results = read_tables(spark, data_dir, "request_log", "fetch_results")
-    log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log")
+    log = RequestLog(spark, f"{output_folder(spark, output_dir)}/request_log", share_folders=True)
     if log.rows.exists():
         completed = materialize(entries.completed_rows(log.read(), results))
         if not completed.isEmpty():

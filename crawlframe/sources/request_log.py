@@ -1,4 +1,4 @@
-"""The stored request log, in folders by instance and day."""
+"""The stored request log, in folders by instance and day, or by day alone."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ from crawlframe.sources.tables import COMMIT, Table
 
 DAY_KEY = ("instance", "dt")
 
+# A folder costs as much as thousands of rows, to write and in every later read.
+MAX_INSTANCE_FOLDERS = 100
+
 
 def daily_counts(log: DataFrame) -> DataFrame:
     """What is remembered of each instance's day after its rows expire."""
@@ -27,20 +30,18 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    # Rebalancing gives each day few files, yet splits a very large day over many tasks.
-    balanced = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *DAY_KEY)
-    return balanced.sortWithinPartitions(*DAY_KEY, "rid")
-
-
 class RequestLog:
     """A log in which appending, completing and expiring touch only the days that they are about.
 
     `source_files` records which files of an earlier log have been taken in.
+
+    With `share_folders`, a new log whose first rows are of more than `MAX_INSTANCE_FOLDERS`
+    instances gets a folder per day, sorted by instance. Any log keeps the layout that it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, share_folders: bool = False) -> None:
         self.rows = Table(spark, path, partition_by=DAY_KEY)
+        self.share_folders = share_folders
         self.source_files = FileCheckpoint(spark, f"{path}_source_files")
         self.expired_counts = Table(spark, f"{path}_expired_counts")
         self.expired_rids = Table(spark, f"{path}_expired_rids")
@@ -51,7 +52,8 @@ class RequestLog:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add distinct rows. A labelled write happens once."""
-        self.rows.append(_by_day(rows), label)
+        self._settle_layout(rows)
+        self.rows.append(self._by_day(rows), label)
 
     def append_new(self, rows: DataFrame, like: DataFrame | None = None) -> None:
         """Add the rows whose rid the log has never held, without repeats.
@@ -65,21 +67,25 @@ class RequestLog:
         for held in filter(Table.exists, (self.rows, self.expired_rids)):
             same_days = narrowed(held.read(), "string(dt)", like.selectExpr("string(dt)"))
             rows = rows.join(same_days, "rid", "anti")
-        by_day = Timeline(like, DAY_KEY, ["rid"]).distinct(rows.withColumn("dt", day))
-        self.rows.append(by_day.sortWithinPartitions(*DAY_KEY, "rid"))
+        self._settle_layout(like)
+        folders, order = self.rows.partition_by, self._order()
+        by_day = Timeline(like, folders, order[len(folders) :]).distinct(rows.withColumn("dt", day))
+        self.rows.append(by_day.sortWithinPartitions(*order))
 
     def complete(self, rows: DataFrame) -> None:
         """Put materialized, answered rows in the place of the unanswered ones with the same rid.
 
-        Each instance's day that has such a row is written anew, and all of them take effect at
-        once. Other days keep their files.
+        Each folder that has such a row is written anew, and all of them take effect at once. Other
+        folders keep their files.
         """
+        self._settle_layout(rows)
+        folder = DAY_FOLDER if "instance" in self.rows.partition_by else "string(dt)"
         rows = rows.withColumn("dt", utc_day("ts"))
-        days = narrowed(self.read(), DAY_FOLDER, rows.selectExpr(DAY_FOLDER))
+        days = narrowed(self.read(), folder, rows.selectExpr(folder))
         # Only rows without a response, and so without its body, go through the join.
         waiting = days.where(~is_answered()).join(rows, "rid", "anti")
         merged = days.where(is_answered()).unionByName(waiting).unionByName(rows)
-        self.rows.replace_partitions(_by_day(merged))
+        self.rows.replace_partitions(self._by_day(merged))
 
     def expire(self, keep_days: int) -> None:
         """Take all but the log's last `keep_days` days out of it, keeping their daily counts.
@@ -103,6 +109,21 @@ class RequestLog:
         files = self.rows.read_with_commit().where(self._is_expired())
         return files.select(F.input_file_name().alias("path")).distinct()
 
+    def _settle_layout(self, rows: DataFrame) -> None:
+        if written := self.rows.written_partitioning():
+            self.rows.partition_by = written
+        elif self.share_folders:
+            instances = rows.select("instance").distinct().limit(MAX_INSTANCE_FOLDERS + 1).count()
+            self.rows.partition_by = ["dt"] if instances > MAX_INSTANCE_FOLDERS else list(DAY_KEY)
+
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self.rows.partition_by, "instance", "rid"]))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each day few files, yet splits a very large day over many tasks.
+        balanced = rows.withColumn("dt", utc_day("ts")).hint("rebalance", *self.rows.partition_by)
+        return balanced.sortWithinPartitions(*self._order())
+
     def _stored(self) -> DataFrame:
         # A folder name cannot tell an empty instance from a null one, and instances are never null.
         return self.rows.read_with_commit().withColumn("instance", or_else("instance", ""))

@@ -68,6 +68,11 @@ class Table:
         """Whether one of the `commits` was written under this label."""
         return any(commit.label == label for commit in self.commits())
 
+    def written_partitioning(self) -> list[str] | None:
+        """The columns by which the last finished write made folders; None before the first."""
+        commits = self.commits()
+        return self._layout(commits[-1])["partitionBy"] if commits else None
+
     def path_of(self, commit: Commit) -> str:
         """The folder of one commit."""
         return f"{self.folder.path}/{commit.folder}"

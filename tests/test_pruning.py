@@ -168,3 +168,23 @@ def test_late_responses_rewrite_only_their_days_and_the_log_stays_one_scan(
     assert (len(before), len(before & set(merged.inputFiles()))) == (6, 4)
     merged.explain()
     assert len(scans(merged)) == 1 and not re.search("Join|Union", capsys.readouterr().out)
+
+
+def test_many_instances_share_the_folders_of_a_merged_log(spark, tmp_path):
+    rows = [
+        attempt(f"r{n}-{day}", day * DAY, instance=f"{n or ''}", status_code=None)
+        for n in range(120)
+        for day in range(2)
+    ]
+    out, log = f"{tmp_path}/out", RequestLog(spark, f"{tmp_path}/out/request_log")
+    jobs.log_attach_responses(spark, write_tables(tmp_path / "first", request_log=rows), out)
+    before = set(log.read().inputFiles())
+    data = write_tables(tmp_path / "late", fetch_results=[result("r7-1", status_code=201)])
+    jobs.log_attach_responses(spark, data, out)
+    assert (len(before), len(before & set(log.read().inputFiles()))) == (2, 1)
+
+    rows.append(attempt("more", instance="other", status_code=None))
+    log.append(frame(spark, "request_log", rows[-1:]))
+    merged = read_table(spark, out, "request_log")
+    assert by_key(merged, value="instance") == {row["rid"]: row["instance"] for row in rows}
+    assert by_key(merged.where("status_code is not null"), value="status_code") == {"r7-1": 201}
