@@ -16,6 +16,7 @@ from crawlframe.operators.core.skew import Lookup
 from crawlframe.operators.log import browse, entries, reproduce, search, views
 from crawlframe.operators.log.search import PAGE_SIZE, LogFilter
 from crawlframe.plans import output_folder
+from crawlframe.session import for_small_files
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import DAY_KEY, RequestLog, daily_counts
 from crawlframe.sources.scratch import materialize
@@ -219,9 +220,9 @@ def log_retention(
     out = output_folder(spark, output_dir)
     log = RequestLog(spark, f"{out}/request_log")
     _take_in(log, read_table(spark, data_dir, "request_log"))
-    log.expire(keep_days)
-    Table(spark, f"{out}/expired_files").replace(log.expired_files())
-    days = daily_counts(log.read()).withColumn("rows_left", F.col("attempts"))
+    with for_small_files(spark):
+        Table(spark, f"{out}/expired_files").replace(log.expire(keep_days))
+        days = materialize(daily_counts(log.read())).withColumn("rows_left", F.col("attempts"))
     if log.expired_counts.exists():
         days = days.unionByName(log.expired_counts.read(), allowMissingColumns=True)
     counts = ("attempts", "hits", "problems", "rows_left")

@@ -30,6 +30,10 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _file_path() -> Column:
+    return F.input_file_name().alias("path")
+
+
 class RequestLog:
     """A log in which appending, completing and expiring touch only the days that they are about.
 
@@ -87,27 +91,31 @@ class RequestLog:
         merged = days.where(is_answered()).unionByName(waiting).unionByName(rows)
         self.rows.replace_partitions(self._by_day(merged))
 
-    def expire(self, keep_days: int) -> None:
+    def expire(self, keep_days: int) -> DataFrame:
         """Take all but the log's last `keep_days` days out of it, keeping their daily counts.
 
         The commit that saves the counts is also what hides the rows, by naming the commits and days
         that it covers. So a stop at any point neither loses nor doubles a count, and rows that
         arrive for an expired day stay visible until the next run has counted them.
+
+        Returns the `expired_files`. The log is listed once for all this, and each file opened once.
         """
-        last_commit, days = self.rows.commits()[-1], materialize(daily_counts(self.read()))
-        last_day = days.agg(F.max("dt")).first()[0]
-        if last_day is None:
-            return
-        first_kept = max(last_day - timedelta(days=keep_days - 1), self._horizon()[1])
-        # These keep a row from being taken in, and counted, again once its file is cleared away.
-        self.expired_rids.append(self.read().where(F.col("dt") < first_kept).select("rid", "dt"))
-        counts = days.where(F.col("dt") < first_kept)
-        self.expired_counts.append(counts, f"{last_commit.number}_{first_kept}")
+        last_commit, stored = self.rows.commits()[-1], self._stored()
+        facts = [*DAY_KEY, "rid", "cache_hit", "status_code", COMMIT, _file_path()]
+        index = materialize(stored.select(facts))
+        visible = index.where(~self._is_expired())
+        if (last_day := visible.agg(F.max("dt")).first()[0]) is not None:
+            first_kept = max(last_day - timedelta(days=keep_days - 1), self._horizon()[1])
+            leaving = visible.where(F.col("dt") < first_kept)
+            # These keep a row from being taken in, and counted, again once its file is gone.
+            self.expired_rids.append(leaving.select("rid", "dt"))
+            self.expired_counts.append(daily_counts(leaving), f"{last_commit.number}_{first_kept}")
+        return index.where(self._is_expired()).select("path").distinct()
 
     def expired_files(self) -> DataFrame:
         """The files of expired days, which the owner of the storage may clear away."""
         files = self.rows.read_with_commit().where(self._is_expired())
-        return files.select(F.input_file_name().alias("path")).distinct()
+        return files.select(_file_path()).distinct()
 
     def _settle_layout(self, rows: DataFrame) -> None:
         if written := self.rows.written_partitioning():

@@ -14,6 +14,7 @@ from crawlframe.plans.serving.jobs import request_log_write
 from crawlframe.sources import pruning
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import RequestLog
+from crawlframe.sources.tables import Table
 from tests.support import (
     as_bag,
     attempt,
@@ -188,3 +189,17 @@ def test_many_instances_share_the_folders_of_a_merged_log(spark, tmp_path):
     merged = read_table(spark, out, "request_log")
     assert by_key(merged, value="instance") == {row["rid"]: row["instance"] for row in rows}
     assert by_key(merged.where("status_code is not null"), value="status_code") == {"r7-1": 201}
+
+
+def test_retention_lists_the_log_once_to_expire_and_once_to_read_back(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "in", request_log=[attempt("old"), attempt("new", 20 * DAY)])
+    listed, read = [], Table.read_with_commit
+
+    def watching(table, *arguments):
+        listed.append(table.folder.path)
+        return read(table, *arguments)
+
+    monkeypatch.setattr(Table, "read_with_commit", watching)
+    days = records(jobs.log_retention(spark, data, f"{tmp_path}/out"))
+    assert as_bag(days) == as_bag(stated_rows(data, "log_retention"))
+    assert listed.count(f"{tmp_path}/out/request_log") == 2
