@@ -18,6 +18,7 @@ from crawlframe.operators.log.entries import log_entries
 from crawlframe.operators.proxy import counters, identity, outbound, outcomes, sessions
 from crawlframe.plans import output_folder
 from crawlframe.plans.sessions.jobs import session_expiry
+from crawlframe.session import for_small_files
 from crawlframe.settings import DEFAULT_SETTINGS, ProxySettings
 from crawlframe.sources.config import Rule, load_identities, load_rules
 from crawlframe.sources.inputs import read_table, read_tables
@@ -269,16 +270,16 @@ def request_log_write(
     untaken = log.source_files.untaken(earlier).select(entries.columns)
     log.append_new(untaken.union(entries), like=untaken.unionByName(restart.requests, True))
     log.source_files.take(earlier)
-    return (
-        log.read()
-        .join(logged, "rid", "left")
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(F.col("logged").isNull()).alias("appended"),
-            F.count_if("cache_hit").alias("hits"),
-            F.count_if(~is_answered()).alias("unanswered"),
-            F.min("rid").alias("first_rid"),
-            F.max("rid").alias("last_rid"),
-        )
+    with for_small_files(spark):
+        return materialize(_summary_of_days(log.read().join(logged, "rid", "left")))
+
+
+def _summary_of_days(log: DataFrame) -> DataFrame:
+    return log.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("logged").isNull()).alias("appended"),
+        F.count_if("cache_hit").alias("hits"),
+        F.count_if(~is_answered()).alias("unanswered"),
+        F.min("rid").alias("first_rid"),
+        F.max("rid").alias("last_rid"),
     )

@@ -11,6 +11,7 @@ import pytest
 from crawlframe.operators.log import reproduce, views
 from crawlframe.plans.log import jobs
 from crawlframe.plans.serving.jobs import request_log_write
+from crawlframe.session import configured
 from crawlframe.sources import pruning
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import RequestLog
@@ -203,3 +204,19 @@ def test_retention_lists_the_log_once_to_expire_and_once_to_read_back(spark, tmp
     days = records(jobs.log_retention(spark, data, f"{tmp_path}/out"))
     assert as_bag(days) == as_bag(stated_rows(data, "log_retention"))
     assert listed.count(f"{tmp_path}/out/request_log") == 2
+
+
+def test_small_files_of_a_written_log_are_read_back_in_few_tasks(spark, tmp_path, monkeypatch):
+    rows = [attempt(f"r{day}", -day * DAY) for day in range(24)]
+    data = write_tables(tmp_path / "in", request_log=rows)
+    tasks, read = [], RequestLog.read
+
+    def watching(log):
+        tasks.append(read(log).rdd.getNumPartitions())
+        return read(log)
+
+    monkeypatch.setattr(RequestLog, "read", watching)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        days = records(request_log_write(spark, data))
+    assert [day["attempts"] for day in days] == [1] * 24
+    assert max(tasks) <= spark.sparkContext.defaultParallelism + 1
