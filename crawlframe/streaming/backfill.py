@@ -18,6 +18,8 @@ from crawlframe.sources.pruning import FileCheckpoint
 from crawlframe.streaming.sinks import start
 
 _FILE_BYTES = 128 << 20
+# A file is one task, so a batch is cut into a file per core unless they would be smaller than this.
+_MIN_FILE_BYTES = 2**18
 
 
 class Backfill:
@@ -93,7 +95,8 @@ class Backfill:
     ) -> DataFrame:
         """Deliver the rows whose id, their first column, is new to the inbox, and stream that."""
         inbox, row_id = self._inbox(name), rows.columns[0]
-        per_batch = max(math.ceil(stored_bytes(rows) / batches / _FILE_BYTES), 1)
+        size, cores = stored_bytes(rows) // batches, self.spark.sparkContext.defaultParallelism
+        per_batch = max(math.ceil(size / _FILE_BYTES), min(size // _MIN_FILE_BYTES, cores), 1)
         if not inbox.has(receipt := f"_{input_version(rows)}"):
             if inbox.data_files():
                 rows = rows.join(read_files(self.spark, inbox.path, name), row_id, "anti")

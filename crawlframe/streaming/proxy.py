@@ -52,7 +52,7 @@ class ProxyJob:
         self.rules, self.pools, self.settings = rules, pools, settings
         self.quarantine = Table(spark, f"{output_dir}/quarantine")
         self.replies = Table(spark, f"{output_dir}/replies")
-        self.log = RequestLog(spark, f"{output_dir}/request_log")
+        self.log = RequestLog(spark, f"{output_dir}/request_log", share_folders=True)
         self.cache = Table(spark, f"{output_dir}/cache_versions")
         self.entries = EntryStore(spark, output_dir)
         self.seen = SeenRids(spark, f"{output_dir}/seen")

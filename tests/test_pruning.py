@@ -9,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlframe.operators.log import reproduce, views
+from crawlframe.plans.live.jobs import stream_serve_requests
 from crawlframe.plans.log import jobs
 from crawlframe.plans.serving.jobs import request_log_write
 from crawlframe.session import configured
+from crawlframe.settings import StreamSettings
 from crawlframe.sources import pruning
 from crawlframe.sources.inputs import read_table, read_tables
 from crawlframe.sources.request_log import RequestLog
 from crawlframe.sources.tables import Table
+from crawlframe.streaming import backfill
 from tests.support import (
     as_bag,
     attempt,
     by_key,
+    capture,
     frame,
     records,
     request,
@@ -220,3 +224,23 @@ def test_small_files_of_a_written_log_are_read_back_in_few_tasks(spark, tmp_path
         days = records(request_log_write(spark, data))
     assert [day["attempts"] for day in days] == [1] * 24
     assert max(tasks) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_a_batch_of_many_instances_adds_one_log_file_per_day(spark, tmp_path):
+    captured = [capture(f"r{n:03}", n, instance=f"i{n}") for n in range(120)]
+    data, out = write_tables(tmp_path / "in", raw_requests=captured), f"{tmp_path}/out"
+    totals = stream_serve_requests(spark, data, out, stream=StreamSettings(min_batches=1))
+    assert as_bag(records(totals)) == as_bag(stated_rows(data, "stream_serve_requests"))
+    log = read_table(spark, out, "request_log")
+    assert by_key(log, value="instance") == {row["rid"]: row["instance"] for row in captured}
+    assert len(log.inputFiles()) == 1
+
+
+def test_a_large_batch_is_read_by_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "_MIN_FILE_BYTES", 1, raising=False)
+    captured = [capture(f"r{n:02}", n) for n in range(40)]
+    data, out = write_tables(tmp_path / "in", raw_requests=captured), tmp_path / "out"
+    totals = stream_serve_requests(spark, data, str(out), stream=StreamSettings(min_batches=1))
+    assert as_bag(records(totals)) == as_bag(stated_rows(data, "stream_serve_requests"))
+    assert len(list(out.glob("inbox/raw_requests/part-*"))) == spark.sparkContext.defaultParallelism
+    assert len(Table(spark, f"{out}/replies").commits()) == 1
